@@ -1,0 +1,140 @@
+"""Judging the movie and user model over many refits: by folds and by years.
+
+All refits share their passes. Each movie's row carries an array with a slot per refit, and a rating is repeated
+for the refits it takes part in only after the join, on its way into a partial aggregate.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from halfstar.concurrency import run_together
+from halfstar.functions.dates import clock_was_set, utc_date
+from halfstar.functions.metrics import rmse
+from halfstar.functions.stars import clamp, on_scale
+from halfstar.operators.effects import DEFAULT_LAM, sql_double
+from halfstar.operators.joins import lookup
+from halfstar.operators.tuning import LAM_GRID, Loss
+from halfstar.sources.scratch import materialize, materialize_and_measure
+from halfstar.sources.tables import small_table
+
+N_FOLDS = 5
+BACKTEST_SCHEMA = "test_year int, n_fit bigint, n bigint, n_cold bigint, rmse_mean double, rmse_model double"
+
+
+def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds: int = N_FOLDS) -> list[Loss]:
+    """Per shrinkage value, the unclamped loss pooled over all folds, on rows whose user and movie were fitted.
+
+    The fold follows from user and movie, so repeated ratings of a pair never land on both sides.
+    """
+    fold = f"int((pmod(user_id, {n_folds}) + pmod(item_id, {n_folds})) % {n_folds}) AS fold"
+    rows = ratings.where(on_scale()).selectExpr("user_id", "item_id", "rating", fold)
+
+    def per_fold(template: str) -> str:
+        return _array(template.format(number) for number in range(n_folds))
+
+    items, overall = materialize_and_measure(
+        rows.groupBy("item_id").agg(
+            F.expr(per_fold("count_if(fold != {})")).alias("counts"),
+            F.expr(per_fold("sum(IF(fold != {}, rating, 0))")).alias("totals"),
+        ),
+        "item-totals",
+        counts=F.expr(per_fold("sum(counts[{}])")),
+        totals=F.expr(per_fold("sum(totals[{}])")),
+    )
+    means = _array(sql_double(total / n if n else None) for n, total in zip(overall["counts"], overall["totals"]))
+    joined = lookup(rows, items, "item_id")
+
+    def in_refits(held_out: str) -> DataFrame:
+        return joined.withColumn("held_out", F.expr(held_out)).selectExpr(
+            "user_id",
+            "fold",
+            "held_out",
+            f"rating - {means}[held_out] AS deviation",
+            "counts[held_out] AS item_n",
+            f"totals[held_out] - counts[held_out] * {means}[held_out] AS item_sum",
+        )
+
+    user_sums = _array(f"sum(deviation - item_sum / (item_n + {sql_double(lam)}))" for lam in lams)
+    users = (
+        in_refits(f"explode(sequence(0, {n_folds - 1}))")
+        .where("fold != held_out")
+        .groupBy("user_id", "held_out")
+        .agg(F.count("*").alias("user_n"), F.expr(user_sums).alias("user_sum"))
+    )
+    tested = lookup(in_refits("fold").where("item_n > 0"), users, ["user_id", "held_out"], "inner")
+    totals = (
+        tested.selectExpr("*", f"posexplode({_array(map(sql_double, lams))}) AS (slot, lam)")
+        .groupBy("slot")
+        .agg(F.count("*"), rmse(F.expr("item_sum / (item_n + lam) + user_sum[slot] / (user_n + lam)"), "deviation"))
+    )
+    losses = {slot: Loss(n, error) for slot, n, error in totals.collect()}
+    return [losses.get(slot, Loss()) for slot in range(len(lams))]
+
+
+def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
+    """For each UTC year but the first, the error of a model fitted on all earlier years.
+
+    ``n_cold`` counts the rows with an unseen user or movie, whose missing effect is taken as 0.
+    """
+    ts = F.col("ts")
+    rows = ratings.where(on_scale() & clock_was_set(ts)).withColumn("year", F.year(utc_date(ts)))
+    # At most one row per calendar year.
+    by_year = sorted(rows.groupBy("year").agg(F.count("*"), F.sum("rating")).collect())
+    if len(by_year) < 2:
+        return small_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
+    years, counts, totals = zip(*by_year)
+    n_fit = [0, *accumulate(counts[:-1])]
+    means = _array(map(sql_double, [None, *(total / n for total, n in zip(accumulate(totals), n_fit[1:]))]))
+    rows = rows.selectExpr("user_id", "item_id", "rating", f"int(array_position({_array(years)}, year)) - 1 AS slot")
+
+    items, active_slots = run_together(
+        rows.sparkSession,
+        [
+            lambda: materialize(_item_effects_by_year(rows, means, lam), "item-effects"),
+            lambda: materialize(rows.groupBy("user_id").agg(F.collect_set("slot").alias("active")), "active-years"),
+        ],
+    )
+    # A user's effect is only needed for the later years in which they rate again.
+    users = (
+        lookup(lookup(rows, active_slots, "user_id").where("slot < array_max(active)"), items, "item_id", keys_like=rows)
+        .withColumn("later", F.explode("active"))
+        .where("later > slot")
+        .groupBy("user_id", F.col("later").alias("slot"))
+        .agg(F.expr(f"sum(rating - {means}[later] - effects[later]) / (count(*) + {sql_double(lam)}) AS user_effect"))
+    )
+    tested = rows.where("slot > 0")
+    scored = lookup(lookup(tested, users, ["user_id", "slot"]), items, "item_id", keys_like=rows)
+    prediction = F.expr(f"{means}[slot] + coalesce(effects[slot], 0) + coalesce(user_effect, 0)")
+    errors = scored.groupBy("slot").agg(
+        F.count("*").alias("n"),
+        F.expr("count_if(effects[slot] IS NULL OR user_effect IS NULL) AS n_cold"),
+        rmse(F.expr(f"{means}[slot]")).alias("rmse_mean"),
+        rmse(clamp(prediction)).alias("rmse_model"),
+    )
+    labels = (f"{_array(years)}[slot] AS test_year", f"bigint({_array(n_fit)}[slot]) AS n_fit")
+    return errors.selectExpr(*labels, "n", "n_cold", "rmse_mean", "rmse_model")
+
+
+def _item_effects_by_year(rows: DataFrame, means: str, lam: float) -> DataFrame:
+    """Per movie an array of ``effects``, each from the years before its slot; null while there are none."""
+    history = (
+        rows.groupBy("item_id", "slot")
+        .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        .groupBy("item_id")
+        .agg(F.min("slot").alias("first_slot"), F.expr("collect_list(struct(slot, n, total)) AS history"))
+    )
+
+    def sum_of_earlier(value: str) -> str:
+        return f"aggregate(history, 0D, (so_far, past) -> so_far + IF(past.slot < slot, {value}, 0D))"
+
+    effect = f"{sum_of_earlier('past.total - past.n * mu')} / ({sum_of_earlier('past.n')} + {sql_double(lam)})"
+    return history.selectExpr("item_id", f"transform({means}, (mu, slot) -> IF(slot > first_slot, {effect}, NULL)) AS effects")
+
+
+def _array(elements: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, elements))})"
