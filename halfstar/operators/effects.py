@@ -238,6 +238,29 @@ def fit_variants(
     return models
 
 
+def absorb_ratings(model: EffectModel, ratings: DataFrame, catalog: DataFrame | None = None) -> list[Effect]:
+    """The effects of the key values in some new ratings, after adding these to the model's counts and sums.
+
+    Terms learn in order, each from what the updated earlier ones leave unexplained. The mean and the residuals of
+    older ratings stay as they are, so the work depends on the new ratings alone.
+    """
+    rows = materialize(model.attach(ratings.where(on_scale()), catalog), "new-ratings")
+    updated: list[Effect] = []
+    for effect in model.effects:
+        term, earlier = effect.term, replace(model, effects=tuple(updated))
+        outdated = [column for known in earlier.terms for column in (known.count_column, known.sum_column)]
+        totals = (
+            earlier.attach(rows.drop(*outdated))
+            .groupBy(term.key)
+            .agg(
+                F.expr(f"coalesce(max({term.count_column}), 0) + count(*) AS {term.count_column}"),
+                F.expr(f"coalesce(max({effect.sum_sql}), 0) + sum(rating - ({earlier.sql})) AS {term.sum_column}"),
+            )
+        )
+        updated.append(Effect(term, effect.lam, materialize(totals, f"{term.name}-totals")))
+    return updated
+
+
 def _check_ignored_terms(neighbours: list[Term]) -> None:
     for position, term in enumerate(neighbours):
         if not set(term.ignores) <= {earlier.name for earlier in neighbours[:position]}:

@@ -35,7 +35,8 @@ problems AS (
                CASE WHEN title <> '' AND NOT regexp_full_match(right(title, 6), '\([0-9]{4}\)') THEN 'no_year' END,
                CASE WHEN title <> '' AND n_sharing > 1 THEN 'shared_title' END,
                CASE WHEN genres IS NULL OR genres = '' THEN 'no_genres' END,
-               CASE WHEN genres <> '' AND ('' IN tokens OR list_unique(tokens) < len(tokens)) THEN 'bad_genres' END,
+               CASE WHEN genres <> '' AND (list_contains(tokens, '') OR list_unique(tokens) < len(tokens))
+                    THEN 'bad_genres' END,
                CASE WHEN n_ratings = 0 THEN 'unrated' END]) AS problem,
            n_ratings
     FROM described)

@@ -51,7 +51,7 @@ def read_valid_ratings(spark: SparkSession, data_dir: str, name: str = "ratings"
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few computed values as a DataFrame. Going through Arrow spares the start of Python workers."""
+    """A few computed rows as a DataFrame, in order. Going through Arrow spares the start of Python workers."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

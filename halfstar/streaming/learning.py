@@ -6,13 +6,13 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
-from halfstar.functions.stars import MAX_RATING, MIN_RATING, clamp
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, EffectModel, attach_effects, sql_double
+from halfstar.functions.stars import MAX_RATING, MIN_RATING
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, absorb_ratings, attach_effects, sql_double
+from halfstar.operators.evaluation import score_requests
 from halfstar.operators.joins import join_matching_nulls
-from halfstar.operators.upsert import KeyedTable, add_up
+from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings
@@ -59,41 +59,37 @@ def stream_online_model(
 ) -> DataFrame:
     """Predict each batch of valid events, append that to ``predictions``, and then learn from the batch.
 
-    The five-effect model of the history is the start. Each event adds its residual to the sums of its five keys,
-    while old residuals and the mean stay as they are, so no refit is needed. A prediction draws on earlier batches
-    only, which makes the error of these predictions an honest test.
+    The five-effect model of the history is the start, and what is learned on top goes to ``learned_<term>``.
+    A prediction draws on earlier batches only, which makes the error of these predictions an honest test.
     """
     store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
     start = starting_model(store, data_dir, ALL_TERMS)
     if start.mu is None:
         start = replace(start, mu=(MIN_RATING + MAX_RATING) / 2)
-    learned = {term: KeyedTable(store.table(f"learned_{term.name}"), [term.key], add_up) for term in start.terms}
     predictions = store.table("predictions")
-
-    def current_effect(effect: Effect, events: DataFrame, batch_no: int) -> Effect:
-        """The totals of history and earlier batches, for just the keys of this batch."""
-        keys = events.select(effect.term.key).distinct()
-        totals = join_matching_nulls(effect.table, keys, keys.columns, "semi")
-        totals = totals.union(learned[effect.term].read_matching(keys, before=batch_no))
-        return replace(effect, table=materialize(add_up(totals, keys.columns), "current-totals"))
-
-    def learn(model: EffectModel, position: int, scored: DataFrame, batch_no: int) -> None:
-        term, residual = model.terms[position], F.col("rating") - model.first(position).fallback
-        additions = scored.select(term.key, F.expr(f"1L AS {term.count_column}"), residual.alias(term.sum_column))
-        learned[term].merge(additions, batch_no)
+    # Counts only grow, so the totals with the highest count are the latest.
+    learned = {
+        term: KeyedTable(store.table(f"learned_{term.name}"), [term.key], keep_greatest(term.count_column))
+        for term in start.terms
+    }
+
+    def current(effect: Effect, events: DataFrame, batch_no: int) -> Effect:
+        """The effect as it stood before this batch, for just the batch's keys."""
+        table, keys = learned[effect.term], events.select(effect.term.key).distinct()
+        totals = join_matching_nulls(effect.table, keys, table.keys, "semi").union(table.read_matching(keys, batch_no))
+        return replace(effect, table=materialize(table.combine(totals, table.keys), "current-totals"))
 
     def predict_and_learn(events: DataFrame, batch_no: int) -> None:
         model = start
+        events = materialize(attach_effects(events, [], catalog, [term.key for term in start.terms]), "keyed")
         if predictions.versions(before=batch_no):
-            events = materialize(attach_effects(events, [], catalog, [term.key for term in start.terms]), "keyed")
-            effects = run_together(spark, [partial(current_effect, effect, events, batch_no) for effect in start.effects])
+            effects = run_together(spark, [partial(current, effect, events, batch_no) for effect in start.effects])
             model = replace(start, effects=tuple(effects))
-        scored = materialize(model.attach(events, catalog), "scored")
-        answers = scored.select(
-            "event_id", *RATING_COLUMNS, F.expr(f"{batch_no}L AS batch_no"), clamp(model.fallback).alias("prediction")
+        answers = score_requests(model, events).selectExpr(
+            "event_id", *RATING_COLUMNS, f"{batch_no}L AS batch_no", "fallback AS prediction"
         )
-        lessons = [partial(learn, model, position, scored, batch_no) for position in range(len(model.effects))]
-        run_together(spark, [partial(predictions.write, answers, batch_no), *lessons])
+        saves = [partial(learned[effect.term].merge, effect.table, batch_no) for effect in absorb_ratings(model, events)]
+        run_together(spark, [partial(predictions.write, answers, batch_no), *saves])
 
     run_stream(stream_valid_events(spark, data_dir), store, predict_and_learn, every)
     return predictions.read_all()

@@ -16,7 +16,10 @@ from halfstar.plans.shared_sql import (
 )
 
 _EVENTS = "(SELECT DISTINCT * FROM rating_feed)"
-_PUNCTUAL = f"(FROM {valid(_EVENTS)} WHERE epoch_us(received_at) - ts::HUGEINT * 1000000 BETWEEN 0 AND 172800000000)"
+_ON_TIME = "coalesce(epoch_us(received_at) - ts::HUGEINT * 1000000 BETWEEN 0 AND 172800000000, false)"
+_PUNCTUAL = f"(FROM {valid(_EVENTS)} WHERE {_ON_TIME})"
+
+LATE_EVENTS = f"FROM {_EVENTS} WHERE NOT {_ON_TIME}"
 
 ENRICHED_FEED = f"""
 SELECT event_id, user_id, item_id, rating, ts, title, genres, release_year, rating_month FROM {featured(_EVENTS)}

@@ -3,27 +3,51 @@
 from __future__ import annotations
 
 import datetime
+import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import warnings
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.tables import SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of each input table that the folder has."""
+    """An in-memory DuckDB with each input table that the folder has.
+
+    The rows are loaded, because on views DuckDB would trust the Parquet statistics, which overlook NaN.
+    """
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
     return connection
 
 
+def fetch(data_dir: str | Path, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def zip_of(*members: tuple[str, bytes]) -> bytes:
+    """A zip of members given as path and content. Short ones are stored plainly, and paths may repeat."""
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive, warnings.catch_warnings(action="ignore"):
+        for path, content in members:
+            archive.writestr(path, content, zipfile.ZIP_DEFLATED if len(content) > 20 else zipfile.ZIP_STORED)
+    return buffer.getvalue()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as tuples, with timestamps in UTC and without a zone, as DuckDB gives them."""
 
@@ -69,6 +93,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def check_side_by_side(request: pytest.FixtureRequest, check: Callable[[Callable], None]) -> dict[Callable, Future]:
+    """Run a check for each ``job`` parameter selected in the requesting module. Small jobs mostly wait, so overlap them."""
+    cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    jobs = [item.callspec.params["job"] for item in cases if "job" in item.callspec.params]
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(check, job) for job in jobs}
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding noise in doubles can't reorder rows that differ elsewhere."""
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
