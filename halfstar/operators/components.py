@@ -54,10 +54,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         order = "candidate" if by_id else f"xxhash64(candidate, {iteration})"
         merges = materialize(offers.groupBy("label").agg(F.expr(f"min_by(candidate, {order}) AS merged")), "merges")
 
-        contracted = _relabel(_relabel(edges, "a", merges, edges), "b", merges, edges).where("a != b")
+        remaining = _relabel(_relabel(edges, "a", merges, edges), "b", merges, edges).where("a != b")
         relabelled = _relabel(labels, "label", merges, labels)
         (edges, n_left), labels = run_together(
-            edges.sparkSession, [partial(_materialize_edges, contracted), partial(materialize, relabelled, "labels")]
+            edges.sparkSession, [partial(_materialize_edges, remaining), partial(materialize, relabelled, "labels")]
         )
         by_id, n_edges = by_id and 2 * n_left <= n_edges, n_left
 

@@ -10,7 +10,7 @@ from halfstar.operators.evaluation import score_requests
 from halfstar.operators.insights import effect_changes, list_effects
 from halfstar.sources.models import load_model, save_model
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, read_table, read_tables, small_table
+from halfstar.sources.tables import RATING_COLUMNS, read_tables, small_table
 
 
 def publish_model(store: Store, data_dir: str, lam: float = DEFAULT_LAM) -> EffectModel:

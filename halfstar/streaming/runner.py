@@ -11,6 +11,7 @@ from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.sources.filesystem import escape_glob
 from halfstar.sources.scratch import materialize, scratch_scope
@@ -55,22 +56,30 @@ def run_stream(
             # session, which has adaptive execution turned off.
             handle(materialize(batch, "batch", reader=spark), batch_no)
 
+    checkpoint = store.root / "checkpoint"
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    writer = writer.option("checkpointLocation", (store.root / "checkpoint").path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = _start_with_defaults(spark, writer.option("checkpointLocation", checkpoint.path))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if not checkpoint.glob("offsets/[0-9]*"):
+        # Nothing has arrived yet. Write empty tables, which the real first batch will supersede.
+        on_batch(spark.createDataFrame([], stream.schema), 0)
+
+
+def _start_with_defaults(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A stream copies the session's settings as it starts, so they can be taken back right away."""
     with _starting:
         unset = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
         try:
             for key, value in unset.items():
                 spark.conf.set(key, value)
-            query = writer.start()
+            return writer.start()
         finally:
             for key in unset:
                 spark.conf.unset(key)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
 
 
 def with_previous(rows: DataFrame, table: Table, batch_no: int) -> DataFrame:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from halfstar.operators.audits import audit_archives
 from halfstar.plans import ingest
 from halfstar.sources import unzip
-from halfstar.sources.archives import UnpackedArchives, fingerprint_archive_folder, read_archive_folder
+from halfstar.sources.archives import UnpackedArchives, fingerprint_archive_folder
 from halfstar.sources.store import Store
 from tests.support import assert_same_rows, zip_of
 
