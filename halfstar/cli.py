@@ -14,12 +14,14 @@ from halfstar.plans import (
     features,
     holdouts,
     ingest,
+    latent_factors,
     maintenance,
     models,
     quality,
     recommendations,
     selection,
     serving,
+    similarity,
     study,
 )
 from halfstar.session import build_session
@@ -39,6 +41,8 @@ JOB_MODULES = (
     evaluation,
     serving,
     recommendations,
+    similarity,
+    latent_factors,
     streaming_ingest,
     popularity,
     scoring,
@@ -65,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             is_required = parameter.default is parameter.empty

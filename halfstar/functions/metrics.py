@@ -1,4 +1,4 @@
-"""Prediction error and its grading."""
+"""Prediction errors and scores."""
 
 from __future__ import annotations
 
@@ -34,6 +34,11 @@ def strict_rmse(prediction: Column, label: str = "rating") -> Column:
     return F.when(count_missing(prediction) == 0, rmse(prediction, label))
 
 
+def comparable(score: Column) -> Column:
+    """A computed score to nine decimals, so that the order in which it was summed can't break a tie."""
+    return F.rint(score * 1e9) / 1e9
+
+
 def score_band(error: Column) -> Column:
     """The label of the band in which an RMSE lies; null for null."""
     return F.coalesce(*(F.when(error >= limit, label) for limit, label in SCORE_BANDS))

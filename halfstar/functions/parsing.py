@@ -8,8 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own casts would also take exponents, 'NaN', tabs and type suffixes. In Java, \d is ASCII only.
-INTEGER = r"\A *[+-]?\d+ *\z"
-DECIMAL = r"\A *[+-]?\d+(?:\.\d+)? *\z"
+INTEGER = r" *[+-]?\d+ *"
+DECIMAL = r" *[+-]?\d+(?:\.\d+)? *"
 
 HOURS = r"(?:[01]\d|2[0-3])"
 SIXTIETHS = r"[0-5]\d"
@@ -21,17 +21,22 @@ TIMESTAMP_FORMS = (
     rf"\d\d\d\d\d\d\d\d{HOURS}{SIXTIETHS}{SIXTIETHS}",
     rf"\d\d\d\d-\d\d-\d\dT{CLOCK}{ZONE}?",
 )
-TIMESTAMP = rf"\A(?!0000)(?:{'|'.join(TIMESTAMP_FORMS)})\z"
+TIMESTAMP = f"(?!0000)(?:{'|'.join(TIMESTAMP_FORMS)})"
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text fits the pattern. ``$`` would let a final line end through."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def parse_integer(text: Column) -> Column:
     """A signed 64-bit integer in ASCII digits, with or without spaces on either side."""
-    return F.when(text.rlike(INTEGER), text.try_cast("long"))
+    return F.when(matches(text, INTEGER), text.try_cast("long"))
 
 
 def parse_decimal(text: Column) -> Column:
     """An integer that may go on with a point and digits, as a double."""
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+    return F.when(matches(text, DECIMAL), text.try_cast("double"))
 
 
 def split_fields(line: Column, separator: str, at_most: int = -1) -> Column:
@@ -42,7 +47,7 @@ def split_fields(line: Column, separator: str, at_most: int = -1) -> Column:
 def parse_timestamp(text: Column) -> Column:
     """The instant that year-to-second text in one of ``TIMESTAMP_FORMS`` names. No offset means UTC."""
     trimmed = F.trim(text)
-    valid = F.when(trimmed.rlike(TIMESTAMP), trimmed)
+    valid = F.when(matches(trimmed, TIMESTAMP), trimmed)
     digits = F.regexp_replace(valid, r"\D", "")
     year = F.substring(digits, 1, 4).cast("int")
     month_to_second = [F.substring(digits, start, 2).cast("int") for start in (5, 7, 9, 11, 13)]

@@ -35,10 +35,10 @@ def movie_statistics(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.avg("rating").alias("mean_rating"),
         F.stddev_samp("rating").alias("sd_rating"),
     )
-    # Counts that add up to N take fewer than sqrt(2N) different values, and only those are sorted.
+    # Counts that add up to N take fewer than sqrt(2N) different values, so these are safe to sort and send.
     tiers = counts.groupBy("item_id").agg(F.sum("n").alias("n")).groupBy("n").agg(F.sum("n").alias("n_rows"))
     shares = tiers.selectExpr("n", "sum(n_rows) OVER (ORDER BY n DESC) / sum(n_rows) OVER () AS head_share")
-    joined = moments.join(medians, "item_id").join(catalog, "item_id", "left").join(shares, "n")
+    joined = moments.join(medians, "item_id").join(catalog, "item_id", "left").join(F.broadcast(shares), "n")
     return joined.select("item_id", "title", "n", "n_users", "mean_rating", "median_rating", "sd_rating", "head_share")
 
 
@@ -70,19 +70,9 @@ def genre_year_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     features = catalog_features(catalog).withColumn("genres", genre_labels(F.col("genres")))
     group = ["by_genre", "genre", "by_year", "release_year"]
 
-    def per_genre_and_overall(rows: DataFrame) -> DataFrame:
-        labels = "concat(array(NULL), IF(size(genres) > 0, genres, array(NULL)))"
-        exploded = rows.selectExpr("*", f"posexplode({labels}) AS (position, genre)")
-        return exploded.withColumn("by_genre", F.expr("position > 0")).drop("genres", "position")
-
-    def per_year_and_overall(rows: DataFrame) -> DataFrame:
-        both = rows.withColumn("by_year", F.expr("explode(array(true, false))"))
-        return both.withColumn("release_year", F.expr("IF(by_year, release_year, NULL)"))
-
     movies = ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    movies = per_year_and_overall(per_genre_and_overall(movies.join(features, "item_id", "left")))
-    rated = per_year_and_overall(per_genre_and_overall(lookup(ratings.select("user_id", "item_id"), features, "item_id")))
-    users = rated.select(*group, "user_id").distinct()
+    movies = _repeat_per_group(movies.join(features, "item_id", "left"))
+    users = _repeat_per_group(lookup(ratings, features, "item_id")).select(*group, "user_id").distinct()
     totals = (
         movies.unionByName(users, allowMissingColumns=True)
         .groupBy(*group)
@@ -97,6 +87,16 @@ def genre_year_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return totals.selectExpr(level, "genre", "release_year", "n", "n_users", "n_movies", "mean_rating")
 
 
+def _repeat_per_group(rows: DataFrame) -> DataFrame:
+    """Each row under each of its genres and under all genres, and in both cases under its year and under all years."""
+    all_then_each = "concat(array(NULL), IF(size(genres) > 0, genres, array(NULL)))"
+    return (
+        rows.selectExpr("*", f"posexplode({all_then_each}) AS (position, genre)")
+        .selectExpr("*", "position > 0 AS by_genre", "explode(array(true, false)) AS by_year")
+        .withColumn("release_year", F.expr("IF(by_year, release_year, NULL)"))
+    )
+
+
 def monthly_trend(ratings: DataFrame) -> DataFrame:
     """Volume, users, newcomers, mean rating and half stars per UTC month, over rows with a believable time."""
     user_months = (

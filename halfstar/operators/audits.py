@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from halfstar.functions.catalog import genre_labels, genre_tokens
 from halfstar.functions.stars import MAX_RATING, MIN_RATING, RATING_STEP, on_scale, rating_band
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_running_count
+from halfstar.operators.reports import stack_tables
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS
@@ -28,11 +30,6 @@ ROW_CHECKS = {
 ENDS_IN_YEAR = r"\(\d\d\d\d\)\z"
 
 
-def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of all tables, each with its table's name in a first column called ``label``."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
-
-
 def audit_ratings(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
     """``table_name``, ``check_name`` and the number ``n`` of rows that fail the check, 0 included.
 
@@ -78,6 +75,25 @@ def audit_catalog(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
     return listed.where("problem IS NOT NULL")
 
 
+def find_title_variants(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The movies whose title equals another's but for case, spacing and Unicode form.
+
+    Each comes with its ``n_ratings`` and the ``main_id`` to merge it into: the most-rated of them, then the lowest.
+    """
+
+    @F.arrow_udf("string")
+    def fold(titles: pa.Array) -> pa.Array:
+        # Spark has no function for Unicode normalization.
+        return pc.utf8_normalize(pc.utf8_lower(titles), "NFD")
+
+    counts = ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
+    movies = catalog.select("item_id", "title", fold(F.trim(F.regexp_replace("title", " +", " "))).alias("folded"))
+    movies = materialize(movies.join(counts, "item_id", "left").fillna({"n_ratings": 0}), "folded-titles")
+    main_id = F.max_by("item_id", F.struct("n_ratings", F.bitwise_not("item_id"))).alias("main_id")
+    groups = movies.where("folded != ''").groupBy("folded").agg(main_id, F.count("*").alias("size")).where("size > 1")
+    return lookup(movies, groups, "folded", "inner").select("item_id", "title", "n_ratings", "main_id")
+
+
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Per archive its size, whether it is broken, incomplete or ok, its line counts, and which one it repeats."""
     described = archives.selectExpr(

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import instant, month_of_year
 from halfstar.operators.effects import catalog_features
 from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import greatest_per_key
 from halfstar.sources.tables import CATALOG_COLUMNS
 
 
@@ -37,6 +40,12 @@ def catalog_of(facts: DataFrame) -> DataFrame:
     return facts.select(*CATALOG_COLUMNS).distinct()
 
 
+def latest_entries(entries: DataFrame, order: Sequence[str]) -> DataFrame:
+    """A catalog in which, of several entries for an ``item_id``, the last by the ``order`` columns stands."""
+    listed = entries.where("item_id IS NOT NULL").select(*CATALOG_COLUMNS, *order)
+    return greatest_per_key(listed, ["item_id"], order).select(*CATALOG_COLUMNS)
+
+
 def reconcile_entries(entries: DataFrame) -> DataFrame:
     """A row per ``item_id``, with ``n_entries`` different ones. ``title`` and ``genres`` are null unless that is 1."""
     distinct = entries.where("item_id IS NOT NULL").select(*CATALOG_COLUMNS).distinct()

@@ -64,6 +64,7 @@ def cluster_users(
 def cluster_centres(genre_counts: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per ``cluster`` and ``genre``: the cluster's ``n_users`` and their mean ``share`` of the genre."""
     one_row_per_cluster = clusters.groupBy("cluster").agg(F.count("*").alias("n_users"))
-    shares = lookup(genre_counts, clusters, "user_id").groupBy("cluster", "genre").agg(F.expr("sum(n / n_total) AS total"))
+    members = lookup(genre_counts, clusters, "user_id")
+    shares = members.groupBy("cluster", "genre").agg(F.expr("sum(n / n_total) AS total"))
     centres = shares.join(F.broadcast(one_row_per_cluster), "cluster")
     return centres.selectExpr("cluster", "n_users", "genre", "total / n_users AS share")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -18,7 +19,10 @@ cloudpickle.register_pickle_by_value(block_product)
 # These size the pieces of work. None of them changes the result.
 PRODUCTS_PER_BLOCK = 4_000_000
 RATERS_PER_SHARD = 50_000
-ENTRIES_PER_LIST = 10_000
+ENTRIES_PER_LIST = 2_000
+DOMINANT_SHARE_OF_WORK = 0.25
+
+PRODUCT_SCHEMA = "item_a bigint, item_b bigint, n_common bigint, dot double, is_partial boolean"
 
 
 def co_rating_products(
@@ -34,67 +38,72 @@ def co_rating_products(
     handled exactly:
 
     * A movie with very many raters is cut into shards in different blocks, whose totals are added afterwards.
-    * A long history is packed into several lists.
+    * A long history is packed into several lists, which different tasks send out.
     * Up to ``min_common - 1`` users who would cause much of the work are set aside. Every qualifying pair is
       also found through someone else, and their part is then looked up for the pairs found.
 
-    :param entries: materialized, a row per ``user_id`` and ``item_id``, with its value ``x`` and the movie's ``n_raters``.
+    :param entries: a row per ``user_id`` and ``item_id``, with its value ``x`` and the movie's ``n_raters``.
+        They are read several times.
     """
-    sizes = entries.groupBy("user_id").agg(F.count("*").alias("n_rated")).where("n_rated > 1")
-    sizes, work = materialize_and_measure(
-        sizes,
-        "history-sizes",
-        total=F.expr("coalesce(sum(pow(n_rated, 2)), 0D)"),
-        most=F.expr("coalesce(max(pow(n_rated, 2)), 0D)"),
-    )
-    dominant = []
-    if work["most"] > work["total"] / 4:
-        outsized = sizes.where(f"pow(n_rated, 2) > {work['total'] / 4!r}D")
-        dominant = outsized.orderBy(F.desc("n_rated"), "user_id").limit(min_common - 1).collect()
-    is_dominant = F.col("user_id").isin([user.user_id for user in dominant])
-    n_products = (work["total"] - sum(user.n_rated**2 for user in dominant)) / 2
-    n_blocks = max(math.ceil(n_products / PRODUCTS_PER_BLOCK), entries.sparkSession.sparkContext.defaultParallelism)
-
+    sizes, dominant, n_products = _measure_work(entries, max_dominant=min_common - 1)
+    n_blocks = max(math.ceil(n_products / PRODUCTS_PER_BLOCK), 2 * entries.sparkSession.sparkContext.defaultParallelism)
     shard = f"pmod(xxhash64(user_id), ceil(n_raters / {raters_per_shard}))"
-    placed = lookup(entries, sizes.where(~is_dominant), "user_id", "inner").selectExpr(
+    placed = lookup(entries, sizes.where(~F.col("user_id").isin(dominant)), "user_id", "inner").selectExpr(
         "user_id",
         "item_id",
         "x",
         f"pmod(xxhash64(item_id, {shard}), {n_blocks}) AS block",
-        f"pmod(xxhash64(item_id), ceil(n_rated / {entries_per_list})) AS list_no",
-        f"IF(n_raters > {raters_per_shard}, 1, {min_common - len(dominant)}) AS needed",
-    )
-    totals = _multiply_blocks(placed).groupBy("item_a", "item_b")
-    totals = totals.agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
-    totals = materialize(totals.where(f"n_common >= {min_common - len(dominant)}"), "co-ratings")
-    if dominant:
-        totals = materialize(_add_users(totals, entries.where(is_dominant)).where(f"n_common >= {min_common}"), "co-ratings")
-    return totals
-
-
-def _multiply_blocks(placed: DataFrame) -> DataFrame:
-    lists = placed.groupBy("user_id", "list_no").agg(F.expr("collect_list(struct(item_id, x)) AS history"))
-    lists = lists.selectExpr("user_id", "history.item_id AS item_ids", "history.x AS xs")
-    histories = placed.select("user_id", "block").distinct().join(lists, "user_id")
-    anchors = placed.selectExpr("block AS anchor_block", "user_id AS anchor_user", "item_id", "x", "needed")
-    anchors = anchors.withColumnRenamed("anchor_user", "user_id")
-    return (
-        anchors.groupBy("anchor_block")
-        .cogroup(histories.groupBy("block"))
-        .applyInArrow(block_product.multiply_block, "item_a bigint, item_b bigint, n_common bigint, dot double")
+        f"n_raters > {raters_per_shard} AS is_partial",
+        f"ceil(n_rated / {entries_per_list}) AS n_lists",
     )
+    products = materialize(_multiply_blocks(placed, min_common - len(dominant)), "co-ratings")
+    of_shards = products.where("is_partial").groupBy("item_a", "item_b").agg(F.sum("n_common"), F.sum("dot"))
+    totals = products.where("NOT is_partial").drop("is_partial").union(of_shards)
+    return (_add_users(totals, entries, dominant) if dominant else totals).where(f"n_common >= {min_common}")
 
 
-def _add_users(totals: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to the pairs' totals the part of a few users, whose entries are given."""
-    values = entries.groupBy("item_id").agg(F.expr("map_from_entries(collect_list(struct(user_id, x))) AS xs"))
-    joined = with_both_movies(totals, materialize(values, "dominant-users"))
-    products = "array_compact(map_values(map_zip_with(xs_a, xs_b, (user, a, b) -> a * b)))"
-    return joined.withColumn("products", F.expr(f"coalesce({products}, array())")).selectExpr(
+def _measure_work(entries: DataFrame, max_dominant: int) -> tuple[DataFrame, list[int], float]:
+    """``n_rated`` of each user with several movies, the dominant users, and the products left without those."""
+    sizes = entries.groupBy("user_id").agg(F.count("*").alias("n_rated")).where("n_rated > 1")
+    work = F.expr("pow(n_rated, 2) / 2")
+    sizes, measured = materialize_and_measure(sizes, "history-sizes", total=F.sum(work), most=F.max(work))
+    total, dominant = measured["total"] or 0.0, {}
+    if total and measured["most"] > DOMINANT_SHARE_OF_WORK * total:
+        outsized = sizes.where(work > DOMINANT_SHARE_OF_WORK * total).orderBy(F.desc("n_rated"), "user_id")
+        dominant = dict(outsized.limit(max_dominant).select("user_id", work).collect())
+    return sizes, list(dominant), total - sum(dominant.values())
+
+
+def _multiply_blocks(placed: DataFrame, min_common: int) -> DataFrame:
+    every_list = F.expr("explode(sequence(0L, n_lists - 1))")
+    lists = (
+        placed.groupBy("user_id", "n_lists", F.expr("pmod(hash(item_id), n_lists) AS list_no"))
+        .agg(F.expr("collect_list(struct(item_id, x)) AS history"))
+        .withColumn("sender", every_list)
+        .selectExpr("user_id", "list_no", "sender", "history.item_id AS item_ids", "history.x AS xs")
+    )
+    orders = (
+        placed.select("user_id", "n_lists", "block")
+        .distinct()
+        .select("user_id", "block", every_list.alias("list_no"), F.expr("block % n_lists AS sender"))
+    )
+    histories = orders.join(lists, ["user_id", "list_no", "sender"]).select("block", "user_id", "item_ids", "xs")
+    anchors = placed.selectExpr("block AS anchor_block", "user_id AS rater_id", "item_id", "x", "is_partial")
+    blocks = anchors.groupBy("anchor_block").cogroup(histories.groupBy("block"))
+    return blocks.applyInArrow(lambda own, sent: block_product.multiply_block(own, sent, min_common), PRODUCT_SCHEMA)
+
+
+def _add_users(totals: DataFrame, entries: DataFrame, users: Sequence[int]) -> DataFrame:
+    """Add the part of a few users to the pairs' totals."""
+    columns = {f"x{number}": user for number, user in enumerate(users)}
+    values = (F.expr(f"max(IF(user_id = {user}L, x, NULL)) AS {column}") for column, user in columns.items())
+    movies = materialize(entries.where(F.col("user_id").isin(users)).groupBy("item_id").agg(*values), "dominant-users")
+    products = [f"{column}_a * {column}_b" for column in columns]
+    return with_both_movies(totals, movies).selectExpr(
         "item_a",
         "item_b",
-        "n_common + size(products) AS n_common",
-        "aggregate(products, dot, (so_far, product) -> so_far + product) AS dot",
+        f"n_common + {' + '.join(f'int({product} IS NOT NULL)' for product in products)} AS n_common",
+        f"dot + {' + '.join(f'coalesce({product}, 0D)' for product in products)} AS dot",
     )
 
 
@@ -116,6 +125,6 @@ def shared_members(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
     :param left: distinct ``left_id`` and ``member``.
     :param right: distinct ``right_id`` and ``member``.
     """
-    from_left = lookup(left, pairs.where("left_size <= right_size"), "left_id", "inner").join(right, ["right_id", "member"])
-    from_right = lookup(right, pairs.where("left_size > right_size"), "right_id", "inner").join(left, ["left_id", "member"])
-    return from_left.unionByName(from_right)
+    of_left = lookup(left, pairs.where("left_size <= right_size"), "left_id", "inner")
+    of_right = lookup(right, pairs.where("left_size > right_size"), "right_id", "inner")
+    return of_left.join(right, ["right_id", "member"]).unionByName(of_right.join(left, ["left_id", "member"]))

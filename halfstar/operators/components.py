@@ -20,7 +20,8 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     Users leave the graph at once: each links their lowest movie to their others, which takes one edge per rating.
     """
     ratings = ratings.where(on_scale())
-    users = materialize(ratings.groupBy("user_id").agg(F.min("item_id").alias("node"), F.count("*").alias("n")), "users")
+    users = ratings.groupBy("user_id").agg(F.min("item_id").alias("node"), F.count("*").alias("n"))
+    users = materialize(users, "users")
     links = lookup(ratings, users.drop("n"), "user_id").selectExpr("item_id AS a", "node AS b")
     anchored = users.groupBy("node").agg(F.count("*").alias("n_users"), F.sum("n").alias("n_ratings"))
     return (

@@ -11,9 +11,6 @@ Three choices keep that cheap at scale:
 * A term's table holds ``n`` and the sum, not the effect. Models that differ only in their shrinkage are fitted
   in the same passes, each with a slot in an array of sums, and share a slot while their earlier terms agree.
 * Every table is materialized, so plans grow with the number of terms instead of doubling with each.
-
-Formulas are assembled as SQL text because a grid of models needs thousands of operators, and each would be a
-separate call into the JVM if built from ``Column`` objects.
 """
 
 from __future__ import annotations
@@ -27,13 +24,17 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import release_year
 from halfstar.functions.dates import month_of_year
+from halfstar.functions.sql_text import sql_array, sql_double
 from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import gather_by, lookup
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
 # The shrinkage that jobs use unless they tune their own.
 DEFAULT_LAM = 4.75
 
+# From this many sums on, a partial aggregate is several times the size of the rating that it may come from.
+WIDE_FROM_SLOTS = 16
+
 ID_KEYS = ("item_id", "user_id")
 CATALOG_KEYS = ("genres", "release_year")
 
@@ -88,10 +89,6 @@ class Effect:
     def sql(self) -> str:
         return f"{self.sum_sql} / ({self.term.count_column} + {sql_double(self.lam)})"
 
-    @property
-    def value(self) -> Column:
-        return F.expr(self.sql)
-
     def totals(self) -> DataFrame:
         """The table with this model's sum alone."""
         return self.table.selectExpr(self.term.key, self.term.count_column, f"{self.sum_sql} AS {self.term.sum_column}")
@@ -154,10 +151,6 @@ def was_fitted(*terms: Term) -> Column:
     return F.expr(" AND ".join(f"{term.count_column} IS NOT NULL" for term in terms))
 
 
-def sql_double(number: float | None) -> str:
-    return "CAST(NULL AS DOUBLE)" if number is None else f"{float(number)!r}D"
-
-
 def catalog_features(catalog: DataFrame) -> DataFrame:
     """Each movie's model keys. Titles are parsed here, once per movie, and never reach the rating rows."""
     return catalog.select("item_id", "genres", release_year(F.col("title")).alias("release_year"))
@@ -229,7 +222,10 @@ def fit_variants(
         name = neighbours[0].name if len(neighbours) == 1 else "cell"
         rows = attach_effects(ratings, chain.from_iterable(model.effects for model in models), catalog, keys)
         if models:
-            cells, slots = _totals(rows, keys, name, "1L", [f"rating - ({model.sql})" for model in models])
+            residuals = [f"rating - ({model.sql})" for model in models]
+            if keys == [USER.key] and len(set(residuals)) >= WIDE_FROM_SLOTS:
+                rows = gather_by(rows, USER.key, keys_like=ratings)
+            cells, slots = _totals(rows, keys, name, "1L", residuals)
         else:
             cells, mean = _totals_around_mean(rows, keys, name)
             models, slots = [mean] * len(variants), [None] * len(variants)
@@ -296,14 +292,13 @@ def _totals(
     rows: DataFrame, keys: list[str], name: str, weight: str, values: list[str]
 ) -> tuple[DataFrame, list[int | None]]:
     """Materialize the sums of the values per key, and give each value's slot. Equal formulas share one."""
-    slots: dict[str, int | None] = {value: slot for slot, value in enumerate(dict.fromkeys(values))}
-    sums = ", ".join(f"sum({value})" for value in slots)
-    if len(slots) == 1:
-        slots = {values[0]: None}
+    formulas = list(dict.fromkeys(values))
+    if len(formulas) == 1:
+        sums, slots = f"sum({formulas[0]})", [None] * len(values)
     else:
-        sums = f"array({sums})"
+        sums, slots = sql_array(f"sum({formula})" for formula in formulas), list(map(formulas.index, values))
     totals = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS {name}_n"), F.expr(f"{sums} AS {name}_sum"))
-    return materialize(totals, f"{name}-totals"), [slots[value] for value in values]
+    return materialize(totals, f"{name}-totals"), slots
 
 
 def _totals_around_mean(rows: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, EffectModel]:

@@ -1,57 +1,28 @@
-"""Applying an additive model to ratings or requests, and breaking its error down."""
+"""A model's error, overall and broken down. ``scored`` rows come from :mod:`halfstar.operators.scoring`."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate, combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import genre_labels
-from halfstar.functions.metrics import count_missing, rmse, score_band, squared_error, strict_rmse
+from halfstar.functions.metrics import count_missing, rmse, score_band, strict_rmse
 from halfstar.functions.stars import BIN_WIDTH, MAX_RATING, MIN_RATING, bin_number, clamp, on_scale
 from halfstar.operators.effects import DEFAULT_LAM, ID_TERMS, ITEM, USER, EffectModel, Term, fit_variants, was_fitted
+from halfstar.operators.joins import lookup, with_known_size
 from halfstar.operators.profiling import QUANTILE_ACCURACY
-from halfstar.operators.sampling import DEFAULT_SEED, HASH_RANGE, number_copies, random_key
+from halfstar.operators.reports import merge_single_rows
+from halfstar.operators.scoring import score_holdout
 from halfstar.operators.splits import coverage_status
-from halfstar.session import shuffle_partitions
-from halfstar.sources.tables import RATING_COLUMNS, small_table
+from halfstar.sources.scratch import materialize
 
 ERROR_PERCENTILES = (25, 50, 75, 90, 95, 99)
-N_RESAMPLES = 500
-# A row is drawn more often than this into one resample with a chance below 1e-10.
-MAX_DRAWS = 12
-
-
-def score_holdout(
-    model: EffectModel,
-    holdout: DataFrame,
-    catalog: DataFrame | None = None,
-    *,
-    required: Sequence[Term] = ID_TERMS,
-    clamped: bool = True,
-) -> DataFrame:
-    """The valid rows whose ``required`` keys were fitted, with the model attached and its ``prediction``."""
-    rows = model.attach(holdout.where(on_scale()), catalog).where(was_fitted(*required))
-    return rows.withColumn("prediction", clamp(model.prediction) if clamped else model.prediction)
-
-
-def score_requests(model: EffectModel, requests: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Every request with ``n_unseen`` keys, a ``prediction`` if there are none, and a ``fallback`` in any case."""
-    n_unseen = F.expr(" + ".join(f"int({term.count_column} IS NULL)" for term in model.terms))
-    return model.attach(requests, catalog).select(
-        *requests.columns,
-        n_unseen.alias("n_unseen"),
-        clamp(model.prediction).alias("prediction"),
-        clamp(model.fallback).alias("fallback"),
-    )
 
 
 def summarize_error(scored: DataFrame) -> DataFrame:
-    """One row: ``n``, ``n_missing`` predictions, the strict ``rmse``, its ``score``, and ``rmse_scored`` of the rest."""
+    """One row: ``n``, ``n_missing`` predictions, the strict ``rmse``, ``rmse_scored`` of the rest, and ``score``."""
     prediction = F.col("prediction")
     return scored.agg(
         F.count("*").alias("n"),
@@ -74,9 +45,7 @@ def clamping_gain(fitted: DataFrame, unclamped: DataFrame) -> DataFrame:
         strict_rmse(prediction).alias("rmse_raw"),
         strict_rmse(clamp(prediction)).alias("rmse_clamped"),
     )
-    columns = ["n", *extremes.columns, *errors.columns[1:]]
-    both = errors.unionByName(extremes, allowMissingColumns=True)
-    return both.selectExpr(*(f"max({column}) AS {column}" for column in columns))
+    return merge_single_rows([errors, extremes], ["n", *extremes.columns, *errors.columns[1:]])
 
 
 def error_by_genre(scored: DataFrame) -> DataFrame:
@@ -107,6 +76,34 @@ def error_by_support(train: DataFrame, holdout: DataFrame, lam: float = DEFAULT_
     )
 
 
+def error_by_coverage(model: EffectModel, holdout: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """The error on all valid rows, by whether user and movie were fitted, beside that of the plain mean."""
+    status = coverage_status(was_fitted(USER), was_fitted(ITEM)).alias("status")
+    rows = model.attach(holdout.where(on_scale()), catalog)
+    return rows.groupBy(status).agg(
+        F.count("*").alias("n"), rmse(model.mean).alias("rmse_mean"), rmse(clamp(model.fallback)).alias("rmse_model")
+    )
+
+
+def error_by_overlap(train: DataFrame, scored: DataFrame) -> DataFrame:
+    """The error of scored holdout rows by their ``overlap`` with the train set.
+
+    That is ``same_rating`` if the user gave the movie the same rating there, ``same_pair`` if only other ones,
+    and else ``none``.
+    """
+    pair = ["user_id", "item_id"]
+    scored = materialize(scored.select(*pair, "rating", "prediction"), "scored")
+    asked = with_known_size(scored.select(*pair).distinct())
+    repeated = lookup(train.where(on_scale()), asked, pair, "semi").select(*pair, "rating").distinct()
+    repeated = materialize(repeated, "repeated")
+
+    same_pair = repeated.select(*pair).distinct().withColumn("by_pair", F.lit("same_pair"))
+    same_rating = repeated.withColumn("by_rating", F.lit("same_rating"))
+    flagged = lookup(lookup(scored, same_pair, pair), same_rating, [*pair, "rating"], keys_like=scored)
+    overlap = F.expr("coalesce(by_rating, by_pair, 'none') AS overlap")
+    return flagged.groupBy(overlap).agg(F.count("*").alias("n"), rmse(F.col("prediction")).alias("rmse"))
+
+
 def calibration(scored: DataFrame, width: float = BIN_WIDTH) -> DataFrame:
     """Per occupied bin of predictions, the mean prediction against the mean rating."""
     prediction = F.col("prediction")
@@ -118,15 +115,6 @@ def calibration(scored: DataFrame, width: float = BIN_WIDTH) -> DataFrame:
     )
 
 
-def error_by_coverage(model: EffectModel, holdout: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """The error on all valid rows, by whether user and movie were fitted, beside that of the plain mean."""
-    status = coverage_status(was_fitted(USER), was_fitted(ITEM)).alias("status")
-    rows = model.attach(holdout.where(on_scale()), catalog)
-    return rows.groupBy(status).agg(
-        F.count("*").alias("n"), rmse(model.mean).alias("rmse_mean"), rmse(clamp(model.fallback)).alias("rmse_model")
-    )
-
-
 def error_quantiles(scored: DataFrame, percentiles: Sequence[int] = ERROR_PERCENTILES) -> DataFrame:
     """A row per ``pct`` with the number ``n`` of rows and that approximate percentile of their ``abs_error``."""
     shares = [pct / 100 for pct in percentiles]
@@ -136,59 +124,3 @@ def error_quantiles(scored: DataFrame, percentiles: Sequence[int] = ERROR_PERCEN
     )
     listed = sketch.select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "pct"))
     return listed.selectExpr("pct", "n", "errors[position] AS abs_error")
-
-
-def bootstrap_rmse(
-    scored: DataFrame, n_resamples: int = N_RESAMPLES, confidence: float = 0.95, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """One row: ``n``, ``rmse``, and the percentile interval ``ci_low`` to ``ci_high`` over resamples of the rows.
-
-    In this Poisson bootstrap each row decides by itself how often it enters a resample, so all resamples take one
-    pass and each task sends on only one partial sum per resample.
-    """
-    errors = scored.select(*RATING_COLUMNS, squared_error(F.col("prediction")).alias("squared_error"))
-    key = random_key([*RATING_COLUMNS, "copy_no"], seed, "bootstrap")
-    keyed = number_copies(errors).select("squared_error", key.alias("key"))
-    keyed = keyed.repartition(shuffle_partitions(scored.sparkSession), "key")
-
-    low, high = HASH_RANGE
-    cumulative = accumulate(math.exp(-1) / math.factorial(draws) for draws in range(MAX_DRAWS))
-    cases = " ".join(f"WHEN luck < {low + int(p * (high - low))}L THEN {draws}" for draws, p in enumerate(cumulative))
-    # Resample 0 holds every row once.
-    resamples = (
-        keyed.withColumn("resample", F.expr(f"explode(sequence(0, {n_resamples}))"))
-        .withColumn("luck", F.xxhash64("key", "resample"))
-        .withColumn("draws", F.expr(f"CASE WHEN resample = 0 THEN 1 {cases} ELSE {MAX_DRAWS} END"))
-        .groupBy("resample")
-        .agg(F.sum("draws").alias("n"), F.expr("sqrt(try_divide(sum(draws * squared_error), sum(draws))) AS rmse"))
-    )
-    tail = (1 - confidence) / 2
-    return resamples.selectExpr(
-        "coalesce(max(n) FILTER (WHERE resample = 0), 0) AS n",
-        "max(rmse) FILTER (WHERE resample = 0) AS rmse",
-        f"percentile(IF(resample > 0, rmse, NULL), {tail!r}D) AS ci_low",
-        f"percentile(IF(resample > 0, rmse, NULL), {1 - tail!r}D) AS ci_high",
-    )
-
-
-def blend_weights(model: EffectModel, holdout: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """The least-squares ``weight`` of each ``term``, and an intercept, for predicting a rating's distance from mu.
-
-    One pass reduces the rows to the normal equations. Their solution of least norm also exists if an effect is
-    constant or repeats another.
-    """
-    names = ["intercept", *(term.name for term in model.terms)]
-    values = ["1D", *(effect.sql for effect in model.effects), f"rating - {model.first(0).sql}"]
-    design = score_holdout(model, holdout, catalog, required=model.terms).selectExpr(
-        *(f"{value} AS x{index}" for index, value in enumerate(values))
-    )
-    cells = list(combinations_with_replacement(range(len(values)), 2))
-    means = design.selectExpr(*(f"avg(x{row} * x{column})" for row, column in cells)).first()
-
-    weights = [None] * len(names)
-    if means[0] is not None:
-        moments = np.zeros((len(values), len(values)))
-        for (row, column), mean in zip(cells, means):
-            moments[row, column] = moments[column, row] = mean
-        weights = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)[0].tolist()
-    return small_table(holdout.sparkSession, zip(names, weights), "term string, weight double")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import genre_labels
+from halfstar.functions.metrics import comparable
+from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import on_scale
-from halfstar.operators.effects import DEFAULT_LAM, ITEM, EffectModel, Term, sql_double
-from halfstar.operators.joins import join_matching_nulls, lookup
-from halfstar.operators.ranking import SCORE_DECIMALS, TOP_K, top_with_ties
+from halfstar.operators.effects import DEFAULT_LAM, ITEM, EffectModel, Term
+from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import TOP_K, top_with_ties
+from halfstar.operators.reports import stack_tables
 
 
 def best_and_worst(model: EffectModel, catalog: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -24,7 +25,7 @@ def best_and_worst(model: EffectModel, catalog: DataFrame, k: int = TOP_K) -> Da
         f"{mu} + {effect.sql} AS shrunk_mean",
         "explode(array('best', 'worst')) AS side",
     )
-    merit = F.expr(f"IF(side = 'best', 1, -1) * round(shrunk_mean, {SCORE_DECIMALS})")
+    merit = F.expr("IF(side = 'best', 1, -1)") * comparable(F.col("shrunk_mean"))
     ranked = top_with_ties(movies.withColumn("merit", merit), "merit", k, group=["side"])
     titled = ranked.join(catalog, "item_id", "left")
     return titled.select("side", "item_id", "title", "n", "mean_rating", "shrunk_mean", "rank")
@@ -66,17 +67,16 @@ def effect_changes(old: EffectModel, new: EffectModel) -> DataFrame:
     def changes(term: Term) -> DataFrame:
         after = new[term].by_key().toDF("key_id", "n_new", "effect_new")
         before = old[term].by_key().toDF("key_id", "n_old", "effect_old")
-        return join_matching_nulls(after, before, ["key_id"], "left").selectExpr(
-            f"'{term.name}' AS term", "key_id", "coalesce(n_old, 0) AS n_old", "n_new", "effect_old", "effect_new"
-        )
+        both = after.join(before, "key_id", "left")
+        return both.selectExpr("key_id", "coalesce(n_old, 0) AS n_old", "n_new", "effect_old", "effect_new")
 
-    return reduce(DataFrame.union, map(changes, new.terms))
+    return stack_tables({term.name: changes(term) for term in new.terms}, "term")
 
 
 def list_effects(model: EffectModel) -> DataFrame:
     """All effects in one table: ``term``, ``key_value`` as text, ``n`` and ``effect``."""
-    tables = (
-        effect.by_key().selectExpr(f"'{effect.term.name}' AS term", f"string({effect.term.key}) AS key_value", "n", "effect")
-        for effect in model.effects
-    )
-    return reduce(DataFrame.union, tables)
+    tables = {
+        term.name: model[term].by_key().selectExpr(f"string({term.key}) AS key_value", "n", "effect")
+        for term in model.terms
+    }
+    return stack_tables(tables, "term")

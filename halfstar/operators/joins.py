@@ -1,14 +1,15 @@
-"""Joining many rows to a table with few rows per key, without letting one key overload one task."""
+"""Joining and shuffling many rows by a key without letting one key overload one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
+from halfstar.sources.scratch import materialize
 
 # Hot keys are spotted in a sample. It decides where rows are joined, never which rows are.
 PROBE_FRACTION = 0.02
@@ -27,15 +28,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key that would fill more than half of an average shuffle partition."""
-    known = _probed.setdefault(rows, {})
-    if tuple(keys) not in known:
-        probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-        counts = dict(probe.rollup("key").count().orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect())
-        limit = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-        known[tuple(keys)] = [key for key, count in counts.items() if count > limit]
-    return known[tuple(keys)]
+def with_known_size(table: DataFrame) -> DataFrame:
+    """Materialize a derived table unless it is sure to be small. The planner can only guess an aggregate's size."""
+    return table if fits_broadcast(table) else materialize(table, "lookup-table")
 
 
 def lookup(
@@ -47,11 +42,11 @@ def lookup(
     match_null: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to one or more tables on the same key; ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to one or more tables that have few rows per key; ``how`` is left, inner, semi or anti.
 
     Tables of a checked, small size are broadcast. For larger ones the rows are shuffled once, however many
     tables there are. The rows of a hot key are then salted over all partitions, and that key's table rows
-    copied to each. Pass stored or materialized tables, since only their size is known beforehand.
+    copied to each.
 
     :param match_null: whether a null key finds the table's null key.
     :param keys_like: where to look for hot keys, if that is cheaper than computing ``rows``.
@@ -62,22 +57,31 @@ def lookup(
         _require_same_types(rows, table, keys)
 
     is_small = [fits_broadcast(table) for table in tables]
-    hot_hashes = [] if all(is_small) else hot_key_hashes(rows if keys_like is None else keys_like, keys)
-    if hot_hashes:
-        n_salts = F.when(F.xxhash64(*keys).isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
-        # Unlike a random number, the input partition is the same when a lost task runs again.
-        # Unlike a hash of the row, it also separates identical rows.
-        rows = rows.withColumn(SALT, F.spark_partition_id() % n_salts)
+    n_salts = None if all(is_small) else _salts_per_key(rows if keys_like is None else keys_like, keys)
+    if n_salts is not None:
+        rows = rows.withColumn(SALT, _salt(n_salts))
 
     for table, small in zip(tables, is_small):
         if small:
             rows = _join(rows, F.broadcast(table), keys, how, match_null)
-        elif hot_hashes:
+        elif n_salts is None:
+            rows = _join(rows, table, keys, how, match_null)
+        else:
             copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
             rows = _join(rows, copies, [*keys, SALT], how, match_null)
-        else:
-            rows = _join(rows, table, keys, how, match_null)
-    return rows.drop(SALT) if hot_hashes else rows
+    return rows if n_salts is None else rows.drop(SALT)
+
+
+def gather_by(rows: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:
+    """Bring the rows of each key together, except that hot keys stay spread out.
+
+    This pays before an aggregate with many sums and few rows per key. Without it, tasks find little to combine
+    and shuffle a wide partial result for almost every narrow row.
+    """
+    n_partitions, n_salts = shuffle_partitions(rows.sparkSession), _salts_per_key(keys_like, [key])
+    if n_salts is None:
+        return rows.repartition(n_partitions, key)
+    return rows.withColumn(SALT, _salt(n_salts)).repartition(n_partitions, key, SALT).drop(SALT)
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -85,6 +89,25 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return _join(left, right, keys, how, match_null=True)
 
 
+def _salt(n_salts: Column) -> Column:
+    # Unlike a random number, the input partition is the same when a lost task runs again.
+    # Unlike a hash of the row, it also separates identical rows.
+    return F.spark_partition_id() % n_salts
+
+
+def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many salts to spread a key; None if no key would fill half of an average shuffle partition."""
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    known = _probed.setdefault(rows, {})
+    if tuple(keys) not in known:
+        probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBE_FRACTION, seed=0)
+        counts = dict(probe.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
+        n_probed = counts.pop(None, 0)
+        known[tuple(keys)] = [key_hash for key_hash, count in counts.items() if 2 * count > n_probed / n_partitions]
+    hot_hashes = known[tuple(keys)]
+    return F.when(F.xxhash64(*keys).isin(hot_hashes), n_partitions).otherwise(1) if hot_hashes else None
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_null: bool) -> DataFrame:
     renamed = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if match_null else "="
@@ -92,9 +115,9 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, matc
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _require_same_types(rows: DataFrame, table: DataFrame, keys: list[str]) -> None:
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     """Equal numbers of different types hash differently, so the two sides would disagree on what is hot."""
     for key in keys:
-        left, right = rows.schema[key].dataType, table.schema[key].dataType
+        left, right = (side.schema[key].dataType.simpleString() for side in (rows, table))
         if left != right:
-            raise TypeError(f"key {key} is {left.simpleString()} in the rows but {right.simpleString()} in the table")
+            raise TypeError(f"key {key} is {left} in the rows but {right} in the table")

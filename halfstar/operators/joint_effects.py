@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import on_scale
-from halfstar.operators.effects import DEFAULT_LAM, ITEM, fit_effects, sql_double
+from halfstar.operators.effects import DEFAULT_LAM, ITEM, fit_effects
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
@@ -33,8 +34,9 @@ def fit_jointly(
     items = start[ITEM].by_key().selectExpr("*", "effect AS last_best", "0D AS last_step")
     for iteration in range(max_iterations):
         users = materialize(best_given(items, "item_id", "user_id").withColumnRenamed("best", "effect"), "users")
+        refit = best_given(users, "user_id", "item_id").join(items.drop("n"), "item_id")
         refit, measured = materialize_and_measure(
-            best_given(users, "user_id", "item_id").join(items.drop("n"), "item_id").selectExpr("*", "best - effect AS step"),
+            refit.withColumn("step", F.expr("best - effect")),
             "items",
             longest_step=F.expr("coalesce(max(abs(step)), 0D)"),
             along=F.expr(f"sum((n + {sql_double(lam)}) * step * (step - last_step))"),
@@ -44,6 +46,7 @@ def fit_jointly(
             return items.selectExpr("'item' AS term", "item_id AS key_id", "n", "effect").union(
                 users.selectExpr("'user'", "user_id", "n", "effect")
             )
+        # The blend of this refit and the last whose steps cancel best.
         mix = measured["along"] / measured["change"] if iteration and measured["change"] else 0.0
         extrapolated = f"best - {sql_double(mix)} * (best - last_best) AS effect"
         items = refit.selectExpr("item_id", "n", extrapolated, "best AS last_best", "step AS last_step")

@@ -34,10 +34,10 @@ def genre_popularity(movie_counts: DataFrame) -> DataFrame:
     """``genre``, ``n`` and ``rank``. A rating counts once per token of its movie's genres, or under null."""
     tokens = movie_counts.select(F.explode_outer(genre_tokens(F.col("genres"))).alias("genre"), "n")
     counts = tokens.groupBy("genre").agg(F.sum("n").alias("n"))
-    # Counts that add up to N take fewer than sqrt(2N) different values, and only those are sorted.
+    # Counts that add up to N take fewer than sqrt(2N) different values, so these are safe to sort and send.
     tiers = counts.groupBy("n").count()
     ranks = tiers.selectExpr("n", "int(sum(count) OVER (ORDER BY n DESC) - count + 1) AS rank")
-    return counts.join(ranks, "n").select("genre", "n", "rank")
+    return counts.join(F.broadcast(ranks), "n").select("genre", "n", "rank")
 
 
 def frequent_titles(movie_counts: DataFrame, n_total: int, share: float = NOTABLE_SHARE) -> DataFrame:

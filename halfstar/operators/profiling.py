@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stars import BIN_WIDTH, bin_number, on_scale
 from halfstar.operators.quantiles import QUARTILES, exact_quantiles
+from halfstar.operators.reports import merge_single_rows
 from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 TEXT_COLUMNS = ("title", "genres")
@@ -94,8 +95,8 @@ def count_distinct_values(ratings: DataFrame, movie_counts: DataFrame) -> DataFr
     of_movies = movie_counts.selectExpr(
         "count(*) AS n_items", f"{distinct('title')} AS n_titles", f"{distinct('genres')} AS n_genre_strings"
     )
-    both = of_movies.unionByName(ratings.selectExpr(f"{distinct('user_id')} AS n_users"), allowMissingColumns=True)
-    return both.selectExpr(*(f"max({name}) AS {name}" for name in ("n_items", "n_users", "n_titles", "n_genre_strings")))
+    of_users = ratings.selectExpr(f"{distinct('user_id')} AS n_users")
+    return merge_single_rows([of_movies, of_users], ["n_items", "n_users", "n_titles", "n_genre_strings"])
 
 
 def rating_histogram(ratings: DataFrame, width: float = BIN_WIDTH) -> DataFrame:

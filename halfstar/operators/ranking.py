@@ -11,8 +11,6 @@ from halfstar.operators.joins import join_matching_nulls
 from halfstar.sources.scratch import materialize
 
 TOP_K = 10
-# Computed scores are compared at this many decimals, so that the order of summing can't break a tie.
-SCORE_DECIMALS = 9
 MAX_ROWS_IN_ONE_TASK = 100_000
 # monotonically_increasing_id() numbers the rows of a partition in its lower 33 bits.
 ROWS_PER_PARTITION_ID = 1 << 33
@@ -24,7 +22,8 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
     Spark applies such a limit within each task before the shuffle (for ``k`` up to
     ``spark.sql.optimizer.windowGroupLimitThreshold``), so a huge group sends only ``k`` rows per task.
     """
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(f"rank <= {k}")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(f"rank <= {k}")
 
 
 def top_with_ties(rows: DataFrame, score: str, k: int, group: Sequence[str] = ()) -> DataFrame:

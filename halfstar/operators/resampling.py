@@ -6,7 +6,7 @@ for the refits it takes part in only after the join, on its way into a partial a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from halfstar.concurrency import run_together
 from halfstar.functions.dates import clock_was_set, utc_date
 from halfstar.functions.metrics import rmse
+from halfstar.functions.sql_text import sql_array, sql_double, sql_slots
 from halfstar.functions.stars import clamp, on_scale
-from halfstar.operators.effects import DEFAULT_LAM, sql_double
-from halfstar.operators.joins import lookup
+from halfstar.operators.effects import DEFAULT_LAM
+from halfstar.operators.joins import gather_by, lookup, with_known_size
 from halfstar.operators.tuning import LAM_GRID, Loss
 from halfstar.sources.scratch import materialize, materialize_and_measure
 from halfstar.sources.tables import small_table
@@ -33,24 +34,20 @@ def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds
     """
     fold = f"int((pmod(user_id, {n_folds}) + pmod(item_id, {n_folds})) % {n_folds}) AS fold"
     rows = ratings.where(on_scale()).selectExpr("user_id", "item_id", "rating", fold)
-
-    def per_fold(template: str) -> str:
-        return _array(template.format(number) for number in range(n_folds))
-
     items, overall = materialize_and_measure(
         rows.groupBy("item_id").agg(
-            F.expr(per_fold("count_if(fold != {})")).alias("counts"),
-            F.expr(per_fold("sum(IF(fold != {}, rating, 0))")).alias("totals"),
+            F.expr(sql_slots("count_if(fold != {0})", n_folds)).alias("counts"),
+            F.expr(sql_slots("sum(IF(fold != {0}, rating, 0))", n_folds)).alias("totals"),
         ),
         "item-totals",
-        counts=F.expr(per_fold("sum(counts[{}])")),
-        totals=F.expr(per_fold("sum(totals[{}])")),
+        counts=F.expr(sql_slots("sum(counts[{0}])", n_folds)),
+        totals=F.expr(sql_slots("sum(totals[{0}])", n_folds)),
     )
-    means = _array(sql_double(total / n if n else None) for n, total in zip(overall["counts"], overall["totals"]))
+    means = sql_array(sql_double(total / n if n else None) for n, total in zip(overall["counts"], overall["totals"]))
     joined = lookup(rows, items, "item_id")
 
-    def in_refits(held_out: str) -> DataFrame:
-        return joined.withColumn("held_out", F.expr(held_out)).selectExpr(
+    def in_refits(source: DataFrame, held_out: str) -> DataFrame:
+        return source.withColumn("held_out", F.expr(held_out)).selectExpr(
             "user_id",
             "fold",
             "held_out",
@@ -59,16 +56,17 @@ def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds
             f"totals[held_out] - counts[held_out] * {means}[held_out] AS item_sum",
         )
 
-    user_sums = _array(f"sum(deviation - item_sum / (item_n + {sql_double(lam)}))" for lam in lams)
+    user_sums = sql_array(f"sum(deviation - item_sum / (item_n + {sql_double(lam)}))" for lam in lams)
     users = (
-        in_refits(f"explode(sequence(0, {n_folds - 1}))")
+        in_refits(gather_by(joined, "user_id", keys_like=rows), f"explode(sequence(0, {n_folds - 1}))")
         .where("fold != held_out")
         .groupBy("user_id", "held_out")
         .agg(F.count("*").alias("user_n"), F.expr(user_sums).alias("user_sum"))
     )
-    tested = lookup(in_refits("fold").where("item_n > 0"), users, ["user_id", "held_out"], "inner")
+    tested, tested_keys = in_refits(joined, "fold").where("item_n > 0"), rows.withColumnRenamed("fold", "held_out")
+    tested = lookup(tested, users, ["user_id", "held_out"], "inner", keys_like=tested_keys)
     totals = (
-        tested.selectExpr("*", f"posexplode({_array(map(sql_double, lams))}) AS (slot, lam)")
+        tested.selectExpr("*", f"posexplode({sql_array(map(sql_double, lams))}) AS (slot, lam)")
         .groupBy("slot")
         .agg(F.count("*"), rmse(F.expr("item_sum / (item_n + lam) + user_sum[slot] / (user_n + lam)"), "deviation"))
     )
@@ -89,8 +87,8 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
         return small_table(ratings.sparkSession, [], BACKTEST_SCHEMA)
     years, counts, totals = zip(*by_year)
     n_fit = [0, *accumulate(counts[:-1])]
-    means = _array(map(sql_double, [None, *(total / n for total, n in zip(accumulate(totals), n_fit[1:]))]))
-    rows = rows.selectExpr("user_id", "item_id", "rating", f"int(array_position({_array(years)}, year)) - 1 AS slot")
+    means = sql_array(map(sql_double, [None, *(total / n for total, n in zip(accumulate(totals), n_fit[1:]))]))
+    rows = rows.selectExpr("user_id", "item_id", "rating", f"int(array_position({sql_array(years)}, year)) - 1 AS slot")
 
     items, active_slots = run_together(
         rows.sparkSession,
@@ -100,8 +98,9 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
         ],
     )
     # A user's effect is only needed for the later years in which they rate again.
-    users = (
-        lookup(lookup(rows, active_slots, "user_id").where("slot < array_max(active)"), items, "item_id", keys_like=rows)
+    past = lookup(rows, active_slots, "user_id").where("slot < array_max(active)")
+    users = with_known_size(
+        lookup(past, items, "item_id", keys_like=rows)
         .withColumn("later", F.explode("active"))
         .where("later > slot")
         .groupBy("user_id", F.col("later").alias("slot"))
@@ -116,7 +115,7 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
         rmse(F.expr(f"{means}[slot]")).alias("rmse_mean"),
         rmse(clamp(prediction)).alias("rmse_model"),
     )
-    labels = (f"{_array(years)}[slot] AS test_year", f"bigint({_array(n_fit)}[slot]) AS n_fit")
+    labels = (f"{sql_array(years)}[slot] AS test_year", f"bigint({sql_array(n_fit)}[slot]) AS n_fit")
     return errors.selectExpr(*labels, "n", "n_cold", "rmse_mean", "rmse_model")
 
 
@@ -133,8 +132,5 @@ def _item_effects_by_year(rows: DataFrame, means: str, lam: float) -> DataFrame:
         return f"aggregate(history, 0D, (so_far, past) -> so_far + IF(past.slot < slot, {value}, 0D))"
 
     effect = f"{sum_of_earlier('past.total - past.n * mu')} / ({sum_of_earlier('past.n')} + {sql_double(lam)})"
-    return history.selectExpr("item_id", f"transform({means}, (mu, slot) -> IF(slot > first_slot, {effect}, NULL)) AS effects")
-
-
-def _array(elements: Iterable[object]) -> str:
-    return f"array({', '.join(map(str, elements))})"
+    effects = f"transform({means}, (mu, slot) -> IF(slot > first_slot, {effect}, NULL))"
+    return history.selectExpr("item_id", f"{effects} AS effects")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import run_together
 from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, with_known_size
 from halfstar.operators.sampling import DEFAULT_SEED, mark_stratified_draw
 
 VALIDATION_FRACTION = 0.1
@@ -41,10 +43,12 @@ def with_coverage(holdout: DataFrame, fitted: DataFrame) -> DataFrame:
     Flagging the rows finds the covered ones and the rest at once. Taking the rest as a difference afterwards would
     need another join, on all columns and with care for nulls.
     """
-    flagged = holdout
-    for key in ("item_id", "user_id"):
-        known = fitted.where(on_scale()).select(key).distinct().withColumn(f"{key}_known", F.lit(True))
-        flagged = lookup(flagged, known, key, keys_like=holdout)
+
+    def known(key: str) -> DataFrame:
+        return with_known_size(fitted.where(on_scale()).select(key).distinct()).withColumn(f"{key}_known", F.lit(True))
+
+    movies, users = run_together(holdout.sparkSession, [partial(known, "item_id"), partial(known, "user_id")])
+    flagged = lookup(lookup(holdout, movies, "item_id"), users, "user_id", keys_like=holdout)
     status = coverage_status(F.expr("user_id_known IS NOT NULL"), F.expr("item_id_known IS NOT NULL"))
     return flagged.select(*holdout.columns, status.alias("status"))
 

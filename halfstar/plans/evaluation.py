@@ -9,8 +9,10 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators import evaluation
 from halfstar.operators.comparison import fit_as_published, fit_on_mixed_sources
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ITEM, USER, EffectModel, fit_effects, was_fitted
+from halfstar.operators.inference import bootstrap_rmse
 from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import DEFAULT_SEED
+from halfstar.operators.scoring import score_holdout
 from halfstar.operators.tuning import sweep_shrinkage
 from halfstar.sources.tables import read_table, read_tables
 
@@ -41,7 +43,7 @@ def final_mixed_sources(spark: SparkSession, data_dir: str, lam: float = DEFAULT
     model = fit_on_mixed_sources(train.union(tuning), train, catalog, lam)
     validation = read_table(spark, data_dir, "validation_ratings")
     tuning_users = tuning.where(on_scale()).select("user_id").distinct().withColumn("in_tuning", F.lit(True))
-    scored = evaluation.score_holdout(model, validation, catalog, required=[ITEM])
+    scored = score_holdout(model, validation, catalog, required=[ITEM])
     scored = lookup(scored, tuning_users, "user_id", keys_like=validation).where(was_fitted(USER) | F.col("in_tuning"))
     return evaluation.summarize_error(scored).select(model.mean.alias("mu"), "n", "n_missing", "rmse", "rmse_scored")
 
@@ -69,6 +71,11 @@ def cold_start_evaluation(spark: SparkSession, data_dir: str, lam: float = DEFAU
     return evaluation.error_by_coverage(fit_effects(train, catalog, lam=lam), validation, catalog)
 
 
+def holdout_leakage(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
+    """Count the validation rows whose user and movie were fitted as a pair, and show how they flatter the error."""
+    return evaluation.error_by_overlap(read_table(spark, data_dir, "ratings"), _score_validation(spark, data_dir, lam))
+
+
 def approx_error_quantiles(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Estimate percentiles of the absolute validation error, from typical to extreme."""
     return evaluation.error_quantiles(_score_validation(spark, data_dir, lam))
@@ -78,7 +85,7 @@ def rmse_bootstrap_interval(
     spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Put a 95% interval around the validation RMSE, to show how large a gain must be to mean anything."""
-    return evaluation.bootstrap_rmse(_score_validation(spark, data_dir, lam), seed=seed)
+    return bootstrap_rmse(_score_validation(spark, data_dir, lam), seed=seed)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -87,11 +94,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def _final_error(spark: SparkSession, data_dir: str, model: EffectModel) -> DataFrame:
     validation, catalog = read_tables(spark, data_dir, "validation_ratings", "movies")
-    return evaluation.summarize_error(evaluation.score_holdout(model, validation, catalog)).withColumn("mu", model.mean)
+    return evaluation.summarize_error(score_holdout(model, validation, catalog)).withColumn("mu", model.mean)
 
 
 def _score_validation(spark: SparkSession, data_dir: str, lam: float) -> DataFrame:
     """Clamped predictions of a model fitted on ``ratings``, for the rows whose five keys it all knows."""
     train, _, catalog = _inputs(spark, data_dir)
     validation = read_table(spark, data_dir, "validation_ratings")
-    return evaluation.score_holdout(fit_effects(train, catalog, lam=lam), validation, catalog, required=ALL_TERMS)
+    return score_holdout(fit_effects(train, catalog, lam=lam), validation, catalog, required=ALL_TERMS)

@@ -47,7 +47,7 @@ WHERE user_id IN (SELECT user_id FROM {DEVELOPMENT}) AND item_id IN (SELECT item
 
 VALIDATION_PREDICTIONS = f"""
 WITH {fit('m')}
-SELECT genres, rating, {clamp('prediction')} AS clamped
+SELECT user_id, item_id, genres, rating, {clamp('prediction')} AS clamped
 FROM {scored('m', VALIDATION, ALL_KEYS)} WHERE {fitted(ALL_KEYS)}
 """
 
@@ -60,13 +60,15 @@ FROM (SELECT *, unnest({LABELS_OR_NULL}) AS genre FROM ({VALIDATION_PREDICTIONS}
 PREDICTION_CALIBRATION = f"""
 SELECT bin_center, count(*) AS n, avg(clamped) AS mean_prediction, avg(rating) AS mean_rating, {rmse('clamped')} AS rmse
 FROM ({VALIDATION_PREDICTIONS})
-JOIN (SELECT range / 4 AS bin_center FROM range(2, 21)) ON clamped > bin_center - 0.125 AND clamped <= bin_center + 0.125
+JOIN (SELECT range / 4 AS bin_center FROM range(2, 21))
+    ON clamped > bin_center - 0.125 AND clamped <= bin_center + 0.125
 GROUP BY bin_center
 """
 
 ERROR_BY_SUPPORT = f"""
 WITH {fit('m', ID_KEYS, lams='VALUES (0), (4.75)')}
-SELECT pow(10, floor(log10(item_id_n)))::BIGINT AS movie_support, pow(10, floor(log10(user_id_n)))::BIGINT AS user_support,
+SELECT pow(10, floor(log10(item_id_n)))::BIGINT AS movie_support,
+       pow(10, floor(log10(user_id_n)))::BIGINT AS user_support,
        count(*) FILTER (lam = 0) AS n,
        {rmse('CASE WHEN lam = 0 THEN prediction END')} AS rmse_plain,
        {rmse('CASE WHEN lam > 0 THEN prediction END')} AS rmse_shrunk
@@ -80,3 +82,12 @@ SELECT CASE WHEN {fitted(ID_KEYS)} THEN 'covered' WHEN item_id_n > 0 THEN 'new_u
        count(*) AS n, {rmse('mu')} AS rmse_mean, {rmse(clamp('fallback'))} AS rmse_model
 FROM {scored('m', VALIDATION, ALL_KEYS)} GROUP BY status
 """
+
+HOLDOUT_LEAKAGE = f"""
+SELECT CASE WHEN list_contains(given, rating) THEN 'same_rating' WHEN given IS NOT NULL THEN 'same_pair'
+            ELSE 'none' END AS overlap,
+       count(*) AS n, {rmse('clamped')} AS rmse
+FROM ({VALIDATION_PREDICTIONS})
+LEFT JOIN (SELECT user_id, item_id, list(rating) AS given FROM {TRAIN} GROUP BY ALL) USING (user_id, item_id)
+GROUP BY overlap
+"""

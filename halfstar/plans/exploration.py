@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import activity, popularity, profiling
 from halfstar.operators.audience import audience_by_period, sketch_months
-from halfstar.operators.audits import stack_tables
 from halfstar.operators.catalog import count_by_movie
+from halfstar.operators.reports import stack_tables
 from halfstar.sources.scratch import materialize, materialize_and_measure
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table

@@ -47,7 +47,7 @@ WITH bins AS (
     LEFT JOIN {TRAIN} ON rating > bin_center - 0.125 AND rating <= bin_center + 0.125
     GROUP BY bin_center)
 SELECT * FROM bins
-WHERE bin_center BETWEEN (SELECT min(bin_center) FROM bins WHERE n > 0) AND (SELECT max(bin_center) FROM bins WHERE n > 0)
+QUALIFY bin_center BETWEEN min(bin_center) FILTER (n > 0) OVER () AND max(bin_center) FILTER (n > 0) OVER ()
 """
 
 TOP_TITLES = f"""
@@ -96,7 +96,8 @@ SELECT user_id, count(*) AS n, count(DISTINCT item_id) AS n_movies, avg(rating)
 FROM {TRAIN} GROUP BY user_id
 """
 
-_TOTALS = "count(*) AS n, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_movies, avg(rating) AS mean_rating"
+_TOTALS = """count(*) AS n, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_movies,
+             avg(rating) AS mean_rating"""
 
 GENRE_YEAR_TOTALS = f"""
 WITH facts AS (FROM {featured(TRAIN)}), labelled AS (SELECT *, unnest({LABELS_OR_NULL}) AS genre FROM facts)

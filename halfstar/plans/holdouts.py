@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from halfstar.concurrency import run_together
 from halfstar.functions.stars import on_scale
 from halfstar.operators import sampling
-from halfstar.operators.audits import compare_distributions, stack_tables
+from halfstar.operators.audits import compare_distributions
 from halfstar.operators.catalog import enrich
+from halfstar.operators.reports import stack_tables
 from halfstar.operators.sampling import DEFAULT_SEED
 from halfstar.operators.splits import (
     COVERED,
@@ -79,13 +80,15 @@ def holdout_coverage(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = with_coverage(read_table(spark, data_dir, "tuning_ratings"), read_table(spark, data_dir, "ratings"))
     rows = materialize(rows, "coverage")
     is_covered = F.col("status") == COVERED
-    stored = Store(spark, output_dir).write_all({"covered": rows.where(is_covered), "uncovered": rows.where(~is_covered)})
+    sides = {"covered": rows.where(is_covered), "uncovered": rows.where(~is_covered)}
+    stored = Store(spark, output_dir).write_all(sides)
     return stored["covered"].union(stored["uncovered"])
 
 
 def set_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distribution of ratings in the test and validation sets with that in the train set."""
-    return compare_distributions({name: read_table(spark, data_dir, table) for name, table in SET_TABLES.items()}, "train")
+    sets = {name: read_table(spark, data_dir, table) for name, table in SET_TABLES.items()}
+    return compare_distributions(sets, baseline="train")
 
 
 def split_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

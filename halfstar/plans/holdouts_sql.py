@@ -12,8 +12,10 @@ FROM (SELECT *, user_id IN (SELECT user_id FROM {TRAIN}) AS known_user,
       FROM tuning_ratings)
 """
 
+_RATED = union([f"SELECT '{name}' AS split, rating FROM {valid(table)}" for name, table in SET_TABLES.items()])
+
 SET_BALANCE = f"""
-WITH rated AS ({union([f"SELECT '{name}' AS split, rating FROM {valid(table)}" for name, table in SET_TABLES.items()])}),
+WITH rated AS ({_RATED}),
 cells AS (FROM (SELECT unnest({list(SET_TABLES)}) AS split), (SELECT DISTINCT rating FROM rated)),
 counts AS (
     SELECT split, rating, coalesce(n, 0) AS n

@@ -60,8 +60,8 @@ def catalog_upsert(
     table = current_catalog_table(Store(spark, output_dir))
     changes = read_table(spark, data_dir, "movie_changes")
     if not table.exists():
-        unchanged = ("bigint(NULL) AS change_id", *CATALOG_COLUMNS, "false AS is_removal", "timestamp(NULL) AS changed_at")
-        table.replace(read_table(spark, data_dir, "movies").selectExpr(*unchanged))
+        listed = read_table(spark, data_dir, "movies").withColumn("is_removal", F.lit(False))
+        table.replace(listed.selectExpr("*", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at"))
     for delivery in cut_into_deliveries(changes, "change_id", n_deliveries):
         table.merge(delivery)
     return table.read().where("NOT is_removal").select(*CATALOG_COLUMNS, "change_id")

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.dates import utc_date
 from halfstar.functions.metrics import rmse
 from halfstar.operators import insights
 from halfstar.operators.effects import (
     ALL_TERMS,
+    CATALOG_KEYS,
     DEFAULT_LAM,
     GENRES,
     ID_TERMS,
@@ -20,12 +22,14 @@ from halfstar.operators.effects import (
     YEAR,
     EffectModel,
     Term,
+    attach_effects,
     fit_effects,
 )
-from halfstar.operators.evaluation import clamping_gain, score_holdout
+from halfstar.operators.evaluation import clamping_gain
 from halfstar.operators.joint_effects import fit_jointly
+from halfstar.operators.scoring import score_holdout
 from halfstar.operators.splits import COVERED, with_coverage
-from halfstar.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings
+from halfstar.sources.tables import RATING_COLUMNS, read_table, read_tables, read_valid_ratings
 
 
 def mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +65,16 @@ def month_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataF
     return _effects_of(spark, data_dir, MONTH, lam)
 
 
+def movie_age_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
+    """Estimate, after the five usual effects, that of the years between a movie's release and its rating."""
+    ratings, catalog = read_tables(spark, data_dir, "ratings", "movies")
+    age = Term("age", "movie_age")
+    dated = attach_effects(ratings, [], catalog, extra_keys=CATALOG_KEYS)
+    aged = dated.withColumn(age.key, F.year(utc_date(F.col("ts"))) - F.col("release_year"))
+    ids = fit_effects(ratings, terms=ID_TERMS, lam=lam)
+    return fit_effects(aged, terms=(GENRES, YEAR, MONTH, age), lam=lam, base=ids)[age].by_key()
+
+
 def converged_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Refit movie and user effects in turn until neither moves, so that their order no longer matters."""
     return fit_jointly(read_table(spark, data_dir, "ratings"), lam)
@@ -102,5 +116,5 @@ def _effects_of(spark: SparkSession, data_dir: str, term: Term, lam: float) -> D
 def _fit(
     spark: SparkSession, data_dir: str, terms: Sequence[Term], lam: float
 ) -> tuple[EffectModel, DataFrame, DataFrame]:
-    ratings, catalog = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
+    ratings, catalog = read_tables(spark, data_dir, "ratings", "movies")
     return fit_effects(ratings, catalog, terms, lam), ratings, catalog

@@ -4,6 +4,7 @@ from halfstar.plans.shared_sql import (
     ALL_KEYS,
     ID_KEYS,
     LABELS,
+    RATED_AT,
     TRAIN,
     TUNING,
     clamp,
@@ -61,3 +62,10 @@ WITH {fit('m', ID_KEYS)}
 SELECT user_id, genre, count(*) AS n, sum(rating - prediction) / (count(*) + 4.75) AS affinity
 FROM {_LABELLED} GROUP BY user_id, genre
 """
+
+MOVIE_AGE_EFFECTS = f"""
+WITH {fit('m')}
+SELECT (year({RATED_AT}) - release_year)::INTEGER AS movie_age, count(*) AS n,
+       sum(rating - prediction) / (count(*) + 4.75) AS effect
+FROM {scored('m', TRAIN, ALL_KEYS)} GROUP BY movie_age
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.audits import audit_catalog, audit_ratings
+from halfstar.operators.audits import audit_catalog, audit_ratings, find_title_variants
 from halfstar.sources.tables import read_table
 
 AUDITED_TABLES = ("ratings", "tuning_ratings", "validation_ratings")
@@ -19,3 +19,8 @@ def rating_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies with a missing or malformed title or genres, a shared title or no ratings."""
     return audit_catalog(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings"))
+
+
+def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the movies that seem to be in the catalog more than once, which divides their ratings and effects."""
+    return find_title_variants(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings"))

@@ -1,6 +1,6 @@
-"""The exact recommendation and similarity jobs in DuckDB SQL. It pairs everything, and so suits small tables only."""
+"""The exact recommendation jobs in DuckDB SQL. It pairs everything, and so suits small tables only."""
 
-from halfstar.plans.shared_sql import ALL_KEYS, ID_KEYS, TRAIN, TUNING, VALIDATION, clamp, fit, fitted, scored
+from halfstar.plans.shared_sql import ALL_KEYS, TRAIN, VALIDATION, clamp, fit, scored
 
 TOP_RECOMMENDATIONS = f"""
 WITH {fit('m', ALL_KEYS[:4])},
@@ -24,7 +24,8 @@ scores AS (
     SELECT 'popularity' AS method, item_id, n AS score FROM m_item_id
     UNION ALL SELECT 'movie_effect', item_id, round(effect, 9) FROM m_item_id),
 lists AS MATERIALIZED (
-    SELECT method, user_id, item_id, row_number() OVER (PARTITION BY method, user_id ORDER BY score DESC, item_id) AS rank
+    SELECT method, user_id, item_id,
+           row_number() OVER (PARTITION BY method, user_id ORDER BY score DESC, item_id) AS rank
     FROM (FROM users, scores) ANTI JOIN {TRAIN} USING (user_id, item_id) QUALIFY rank <= 10),
 methods(method) AS (VALUES ('popularity'), ('movie_effect')),
 per_user AS (
@@ -38,44 +39,3 @@ SELECT method, count(user_id) AS n_users, avg(hits / 10) AS precision_at_10, avg
        (SELECT count(DISTINCT item_id) FROM lists WHERE lists.method = methods.method) AS n_movies_shown
 FROM methods LEFT JOIN per_user USING (method) GROUP BY method
 """
-
-_SIMILARITIES = f"""{fit('m', ID_KEYS)},
-entries AS MATERIALIZED (
-    SELECT user_id, item_id, avg(rating - prediction) AS x FROM {scored('m', TRAIN, ID_KEYS)} GROUP BY user_id, item_id),
-units AS MATERIALIZED (
-    SELECT user_id, item_id, x / norm AS x
-    FROM (SELECT *, sqrt(sum(x * x) OVER (PARTITION BY item_id)) AS norm FROM entries) WHERE norm > 1e-9),
-similarities AS MATERIALIZED (
-    SELECT a.item_id, b.item_id AS neighbour_id, count(*) AS n_common, sum(a.x * b.x) AS similarity
-    FROM units a JOIN units b ON a.user_id = b.user_id AND a.item_id <> b.item_id
-    GROUP BY a.item_id, b.item_id HAVING n_common >= 3 AND similarity > 1e-9)"""
-
-MOVIE_NEIGHBOURS = f"""
-WITH {_SIMILARITIES}
-SELECT item_id,
-       (row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, neighbour_id))::INTEGER AS rank,
-       neighbour_id, n_common, similarity
-FROM similarities QUALIFY rank <= 10
-"""
-
-NEIGHBOUR_PREDICTIONS = f"""
-WITH {_SIMILARITIES},
-corrections AS (
-    SELECT t.user_id, t.item_id, count(*) AS n, sum(similarity * x) / (sum(similarity) + 0.25) AS correction
-    FROM (SELECT DISTINCT user_id, item_id FROM tuning_ratings) t
-    JOIN entries e ON e.user_id = t.user_id
-    JOIN similarities s ON s.item_id = t.item_id AND s.neighbour_id = e.item_id
-    GROUP BY t.user_id, t.item_id)
-SELECT user_id, item_id, rating, ts, coalesce(n, 0) AS n_neighbours,
-       {clamp('s.prediction + coalesce(correction, 0)')} AS prediction
-FROM {scored('m', TUNING, ID_KEYS)} s LEFT JOIN corrections USING (user_id, item_id) WHERE {fitted(ID_KEYS)}
-"""
-
-SHARED_AUDIENCES = f"""
-WITH raters AS (
-    SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM (SELECT DISTINCT user_id, item_id FROM {TRAIN})
-    QUALIFY size >= 10)
-SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS n_common, count(*) / (a.size + b.size - count(*)) AS jaccard
-FROM raters a JOIN raters b ON a.user_id = b.user_id AND a.item_id < b.item_id
-GROUP BY a.item_id, b.item_id, a.size, b.size HAVING 10 * count(*) >= 3 * (a.size + b.size - count(*))
-"""

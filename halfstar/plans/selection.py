@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.operators import tuning
 from halfstar.operators.comparison import comparison_table
 from halfstar.operators.effects import DEFAULT_LAM, fit_effects
-from halfstar.operators.evaluation import blend_weights
+from halfstar.operators.inference import blend_weights, gain_per_term
 from halfstar.operators.resampling import N_FOLDS, backtest_by_year, cross_validate
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_tables
@@ -59,6 +59,12 @@ def effect_ablation(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM
     return tuning.leave_one_term_out(*_inputs(spark, data_dir), lam)
 
 
+def effect_significance(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
+    """Tell for each effect in turn whether its gain on the tuning set is more than noise, as a z above 2 suggests."""
+    train, holdout, catalog = _inputs(spark, data_dir)
+    return gain_per_term(fit_effects(train, catalog, lam=lam), holdout, catalog)
+
+
 def effect_order_comparison(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Score all six orders of fitting the movie, user and genres effects."""
     return tuning.compare_fit_orders(*_inputs(spark, data_dir), lam)

@@ -1,6 +1,6 @@
 """The model selection jobs in DuckDB SQL."""
 
-from itertools import permutations
+from itertools import pairwise, permutations
 
 from halfstar.operators.comparison import METHODS
 from halfstar.plans.shared_sql import (
@@ -92,7 +92,8 @@ past AS (FROM dated JOIN (SELECT DISTINCT rated_in AS refit FROM dated) ON rated
 ahead AS (SELECT *, rated_in AS refit FROM dated),
 {_REFITS}
 SELECT refit AS test_year, n_fit, count(*) AS n, count(*) - count(item_effect + user_effect) AS n_cold,
-       {rmse('mu')} AS rmse_mean, {rmse(clamp('mu + coalesce(item_effect, 0) + coalesce(user_effect, 0)'))} AS rmse_model
+       {rmse('mu')} AS rmse_mean,
+       {rmse(clamp('mu + coalesce(item_effect, 0) + coalesce(user_effect, 0)'))} AS rmse_model
 FROM tested GROUP BY refit, n_fit
 """
 
@@ -116,5 +117,24 @@ EFFECT_ABLATION = f"WITH holdout AS MATERIALIZED {_with_known(ALL_KEYS)} " + uni
 )
 
 EFFECT_ORDER_COMPARISON = f"WITH holdout AS MATERIALIZED {_with_known(ID_KEYS)} " + union(
-    [_loss_of(f"'{','.join(map(TERM_NAMES.get, keys))}' AS fit_order", list(keys)) for keys in permutations(ALL_KEYS[:3])]
+    [
+        _loss_of(f"'{','.join(map(TERM_NAMES.get, keys))}' AS fit_order", list(keys))
+        for keys in permutations(ALL_KEYS[:3])
+    ]
 )
+
+_GAINS = [
+    f"SELECT '{name}' AS term, user_id, pow(rating - ({without}), 2) - pow(rating - ({added}), 2) AS gain FROM tested"
+    for name, (without, added) in zip(TERM_NAMES.values(), pairwise(_PARTIAL_SUMS))
+]
+
+EFFECT_SIGNIFICANCE = f"""
+WITH {fit('m')},
+tested AS MATERIALIZED (FROM {scored('m', TUNING, ALL_KEYS)} WHERE {fitted(ALL_KEYS)}),
+gains AS (SELECT *, avg(gain) OVER (PARTITION BY term) AS mse_gain FROM ({union(_GAINS)})),
+users AS (
+    SELECT term, mse_gain, count(*) AS size, sum(gain - mse_gain) AS excess FROM gains GROUP BY term, mse_gain, user_id)
+SELECT term, sum(size)::BIGINT AS n, count(*) AS n_users, mse_gain,
+       sqrt(count(*) * var_samp(excess)) / sum(size) AS standard_error, mse_gain / nullif(standard_error, 0) AS z
+FROM users GROUP BY term, mse_gain
+"""

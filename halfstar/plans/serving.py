@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import run_together
 from halfstar.operators.effects import DEFAULT_LAM, ID_TERMS, EffectModel, fit_effects
-from halfstar.operators.evaluation import score_requests
 from halfstar.operators.insights import effect_changes, list_effects
-from halfstar.sources.models import load_model, save_model
+from halfstar.operators.saved_models import load_model, save_model
+from halfstar.operators.scoring import score_requests
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_tables, small_table
 
@@ -19,11 +19,14 @@ def publish_model(store: Store, data_dir: str, lam: float = DEFAULT_LAM) -> Effe
     return load_model(store)
 
 
-def model_store(spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM) -> DataFrame:
+def model_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
+) -> DataFrame:
     """Fit and save the five-effect model, and list everything that the saved model holds."""
     model = publish_model(Store(spark, output_dir), data_dir, lam)
     constants = [("mu", None, model.n_rows, model.mu), ("lam", None, model.n_rows, model.effects[0].lam)]
-    return list_effects(model).union(small_table(spark, constants, "term string, key_value string, n bigint, effect double"))
+    effects = list_effects(model)
+    return effects.union(small_table(spark, constants, "term string, key_value string, n bigint, effect double"))
 
 
 def batch_scoring(

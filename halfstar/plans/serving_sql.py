@@ -4,7 +4,10 @@ from halfstar.plans.shared_sql import ALL_KEYS, ID_KEYS, TERM_NAMES, TRAIN, clam
 
 MODEL_STORE = f"WITH {fit('m')} " + union(
     [
-        *(f"SELECT '{name}' AS term, {key}::VARCHAR AS key_value, n, effect FROM m_{key}" for key, name in TERM_NAMES.items()),
+        *(
+            f"SELECT '{name}' AS term, {key}::VARCHAR AS key_value, n, effect FROM m_{key}"
+            for key, name in TERM_NAMES.items()
+        ),
         *(f"SELECT '{name}', NULL, (SELECT count(*) FROM {TRAIN}), {name} FROM m_settings" for name in ("mu", "lam")),
     ]
 )

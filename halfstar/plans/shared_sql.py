@@ -14,6 +14,9 @@ RATED_AT = "CASE WHEN ts BETWEEN -62135596800 AND 253402300799 THEN make_timesta
 RATING_MONTH = f"month({RATED_AT})::INTEGER"
 LABELS = "list_distinct(list_filter(string_split(genres, '|'), lambda token: token <> ''))"
 LABELS_OR_NULL = f"CASE WHEN len({LABELS}) > 0 THEN {LABELS} ELSE [NULL] END"
+SCORE = """CASE WHEN rmse >= 0.9 THEN '5 points' WHEN rmse >= 0.8655 THEN '10 points'
+                WHEN rmse >= 0.865 THEN '15 points' WHEN rmse >= 0.8649 THEN '20 points'
+                WHEN rmse IS NOT NULL THEN '25 points' END"""
 LAM_GRID = "SELECT range / 4 FROM range(41)"
 
 
@@ -66,17 +69,14 @@ def is_best(tie_break: str) -> str:
     return f"rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse NULLS LAST, {tie_break}) = 1"
 
 
-SCORE = """CASE WHEN rmse >= 0.9 THEN '5 points' WHEN rmse >= 0.8655 THEN '10 points' WHEN rmse >= 0.865 THEN '15 points'
-                WHEN rmse >= 0.8649 THEN '20 points' WHEN rmse IS NOT NULL THEN '25 points' END"""
-
-
 def fitted(keys: Sequence[str]) -> str:
     return " AND ".join(f"{key}_n IS NOT NULL" for key in keys)
 
 
 def settings(model: str, lams: str = "SELECT 4.75", mean_of: str = TRAIN) -> str:
     """A named subquery with a row per shrinkage value, which the other parts of a model refer to."""
-    return f"{model}_settings AS (SELECT lam::DOUBLE AS lam, (SELECT avg(rating) FROM {mean_of}) AS mu FROM ({lams}) t(lam))"
+    mean = f"(SELECT avg(rating) FROM {mean_of})"
+    return f"{model}_settings AS (SELECT lam::DOUBLE AS lam, {mean} AS mu FROM ({lams}) t(lam))"
 
 
 def scored(model: str, rows: str, keys: Sequence[str]) -> str:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
-from halfstar.operators.audits import stack_tables
-from halfstar.operators.catalog import catalog_of, enrich
+from halfstar.operators.catalog import catalog_of, enrich, latest_entries
 from halfstar.operators.comparison import METHODS, comparison_table, fit_as_published
-from halfstar.operators.evaluation import score_holdout, summarize_error
-from halfstar.operators.ranking import greatest_per_key
+from halfstar.operators.evaluation import summarize_error
+from halfstar.operators.reports import stack_tables
 from halfstar.operators.sampling import DEFAULT_SEED
+from halfstar.operators.scoring import score_holdout
 from halfstar.operators.splits import TEST_FRACTION, split_off_validation
 from halfstar.operators.tuning import loss_curve, sweep_shrinkage
 from halfstar.plans.exploration import EXPLORATION_TABLES, write_exploration
@@ -28,13 +28,16 @@ from halfstar.sources.archives import (
 )
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
-from halfstar.sources.tables import CATALOG_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, RATING_COLUMNS, read_tables
+from halfstar.sources.tables import FACT_COLUMNS, FACT_SCHEMA, RATING_COLUMNS, read_tables
 from halfstar.sources.text import LOADED, check_rating_lines, parse_catalog_lines
 
 SETS = ("dev", "validation")
 # A stored set may also say how it was drawn.
 SET_SCHEMAS = (FACT_SCHEMA, f"{FACT_SCHEMA}, stratum int, drawn boolean")
 
+DELIVERY_ORDER = ("archive_id", "file_name", "member_no", "line_no")
+LINE_ORIGIN = ("archive_id", "file_name", "member", "line_no")
+
 PREPARATION_TABLES = ("broken_archives", "rejected_lines", "catalog", *SETS)
 COMPARISON_TABLES = ("loss_curve", "model_comparison", "test_predictions")
 FINAL_TABLES = ("validation_predictions", "results")
@@ -111,28 +114,26 @@ def _run_stage(store: Store, tables: Sequence[str], stage: Callable[..., object]
 def _prepare(store: Store, archive_dir: str, seed: int) -> None:
     archives = UnpackedArchives(read_archive_folder(store.spark, archive_dir))
     entries = parse_catalog_lines(archives.lines(MOVIES_MEMBER))
-    delivery_order = ["archive_id", "file_name", "member_no", "line_no"]
-    listed = entries.where("item_id IS NOT NULL").select(*CATALOG_COLUMNS, *delivery_order)
-    latest_entries = greatest_per_key(listed, ["item_id"], delivery_order).select(*CATALOG_COLUMNS)
-    # Only rejected lines need their text any longer.
-    lines = check_rating_lines(archives.lines(RATINGS_MEMBER))
-    lines = lines.withColumn("line", F.expr(f"IF(status = '{LOADED}', NULL, line)"))
-    lines, catalog, _ = run_together(
+    checked = check_rating_lines(archives.lines(RATINGS_MEMBER))
+    text_if_rejected = F.when(F.col("status") != LOADED, F.col("line"))
+    checked, catalog, _ = run_together(
         store.spark,
         [
-            partial(materialize, lines, "checked-lines"),
-            partial(store.write, "catalog", latest_entries),
+            partial(materialize, checked.withColumn("line", text_if_rejected), "checked-lines"),
+            partial(store.write, "catalog", latest_entries(entries, DELIVERY_ORDER)),
             partial(store.write, "broken_archives", archives.broken()),
         ],
     )
+    bad_ratings = checked.where(F.col("status") != LOADED).selectExpr(*LINE_ORIGIN, "line", "status AS reason")
+    bad_entries = entries.where("item_id IS NULL").selectExpr(*LINE_ORIGIN, "line", "'bad_number' AS reason")
 
-    origin = ["archive_id", "file_name", "member", "line_no", "line"]
-    bad_ratings = lines.where(f"status != '{LOADED}'").selectExpr(*origin, "status AS reason")
-    bad_entries = entries.where("item_id IS NULL").selectExpr(*origin, "'bad_number' AS reason")
-    split = split_off_validation(lines, seed=seed)
+    split = split_off_validation(checked, seed=seed)
     rows = split.undrawn.union(materialize(split.drawn, "drawn"))
-    sets = {name: enrich(rows.where(f"split = '{name}'"), catalog).select(*FACT_COLUMNS, "stratum", "drawn") for name in SETS}
-    store.write_all({"rejected_lines": bad_ratings.union(bad_entries), **sets})
+
+    def facts_of(name: str) -> DataFrame:
+        return enrich(rows.where(F.col("split") == name), catalog).select(*FACT_COLUMNS, "stratum", "drawn")
+
+    store.write_all({"rejected_lines": bad_ratings.union(bad_entries), **{name: facts_of(name) for name in SETS}})
 
 
 def _analyse(store: Store, dev: DataFrame, validation: DataFrame, catalog: DataFrame, seed: int) -> None:

@@ -62,9 +62,9 @@ class TemporaryFolder:
     """
 
     def __init__(self, parent: Location, label: str):
-        self.location = parent / f"{label}-{uuid.uuid4().hex}"
-        self._file_system = self.location._file_system()
-        self._path = self.location._hadoop_path(self.location.path)
+        self._file_system = parent._file_system()
+        self._path = self._file_system.makeQualified(parent._hadoop_path(f"{parent.path}/{label}-{uuid.uuid4().hex}"))
+        self.location = Location(parent.spark, self._path.toString())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 

@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 from halfstar.functions.stars import on_scale
 from halfstar.sources.filesystem import escape_glob
 
-RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
+RATING_TYPES = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
+RATING_COLUMNS = tuple(RATING_TYPES)
 CATALOG_COLUMNS = ("item_id", "title", "genres")
 FACT_COLUMNS = (*RATING_COLUMNS, "title", "genres")
 
-RATING_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint"
+RATING_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RATING_TYPES.items())
 CATALOG_SCHEMA = "item_id bigint, title string, genres string"
 FACT_SCHEMA = f"{RATING_SCHEMA}, title string, genres string"
 LINE_SCHEMA = "file_name string, line string"

@@ -6,16 +6,17 @@ accept numbers such as ``NaN``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from halfstar.functions.parsing import parse_decimal, parse_integer, split_fields
+from halfstar.functions.parsing import DECIMAL, INTEGER, matches, parse_decimal, parse_integer, split_fields
 from halfstar.functions.stars import on_scale
 from halfstar.sources.filesystem import Location, escape_glob
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, RATING_TYPES
 
 FIELD_SEPARATOR = "::"
+RATING_LINE = FIELD_SEPARATOR.join([INTEGER, INTEGER, DECIMAL, INTEGER])
 LOADED = "loaded"
 # By default a stream passes over a new file whose time stamp is a week older than another's.
 ANY_FILE_AGE = "36500d"
@@ -51,9 +52,13 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
 
     Blank lines are skipped, surplus fields ignored, and a missing or malformed field is null.
     """
-    others = [column for column in lines.columns if column != "line"]
-    fields = _rating_fields(split_fields(F.col("line"), FIELD_SEPARATOR))
-    return lines.where("trim(line) != ''").select(*others, *(value.alias(name) for name, value in fields.items()))
+    fields = split_fields(F.col("line"), FIELD_SEPARATOR)
+    parsers = (parse_integer, parse_integer, parse_decimal, parse_integer)
+    salvaged = {
+        name: F.coalesce(name, parse(F.get(fields, index)))
+        for index, (name, parse) in enumerate(zip(RATING_COLUMNS, parsers))
+    }
+    return _parse_well_formed(lines.where("trim(line) != ''")).withColumns(salvaged).drop("line")
 
 
 def check_rating_lines(lines: DataFrame) -> DataFrame:
@@ -61,21 +66,25 @@ def check_rating_lines(lines: DataFrame) -> DataFrame:
 
     The status is the first that applies of ``bad_shape``, ``bad_number``, ``off_scale`` and ``loaded``.
     """
-    split = split_fields(F.col("line"), FIELD_SEPARATOR)
-    parsed = lines.withColumns({"n_fields": F.size(split), **_rating_fields(split)})
+    has_numbers = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in RATING_COLUMNS))
     status = (
-        F.when(F.col("n_fields") != len(RATING_COLUMNS), "bad_shape")
-        .when(F.expr(" OR ".join(f"{column} IS NULL" for column in RATING_COLUMNS)), "bad_number")
-        .when(on_scale(), LOADED)
-        .otherwise("off_scale")
+        F.when(has_numbers, F.when(on_scale(), LOADED).otherwise("off_scale"))
+        .when(F.size(split_fields(F.col("line"), FIELD_SEPARATOR)) == len(RATING_COLUMNS), "bad_number")
+        .otherwise("bad_shape")
     )
     if_loaded = [f"IF(status = '{LOADED}', {column}, NULL) AS {column}" for column in RATING_COLUMNS]
-    return parsed.withColumn("status", status).selectExpr(*lines.columns, "status", *if_loaded)
+    return _parse_well_formed(lines).withColumn("status", status).selectExpr(*lines.columns, "status", *if_loaded)
 
 
-def _rating_fields(fields: Column) -> dict[str, Column]:
-    parsers = (parse_integer, parse_integer, parse_decimal, parse_integer)
-    return {name: parse(F.get(fields, index)) for index, (name, parse) in enumerate(zip(RATING_COLUMNS, parsers))}
+def _parse_well_formed(lines: DataFrame) -> DataFrame:
+    """Add the rating columns where a line is four plain numbers, as nearly all are. That takes a single match."""
+
+    def field(position: int) -> str:
+        return f"substring_index(substring_index(numbers, '{FIELD_SEPARATOR}', {position}), '{FIELD_SEPARATOR}', -1)"
+
+    columns = [f"try_cast({field(n)} AS {kind}) AS {name}" for n, (name, kind) in enumerate(RATING_TYPES.items(), 1)]
+    numbers = F.when(matches(F.col("line"), RATING_LINE), F.col("line"))
+    return lines.withColumn("numbers", numbers).selectExpr(*lines.columns, *columns)
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:

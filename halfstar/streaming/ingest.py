@@ -24,7 +24,7 @@ from halfstar.streaming.runner import run_stream
 def stream_ingest_ratings(
     spark: SparkSession, rating_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Watch a folder for rating files and load each once: sound lines into ``ratings``, others into ``rejected_lines``."""
+    """Watch a folder and load each rating file once: sound lines into ``ratings``, others into ``rejected_lines``."""
     store = Store(spark, output_dir)
     ratings, rejected = store.table("ratings"), store.table("rejected_lines")
 

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import run_together
+from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import MAX_RATING, MIN_RATING
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, absorb_ratings, attach_effects, sql_double
-from halfstar.operators.evaluation import score_requests
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, absorb_ratings, attach_effects
 from halfstar.operators.joins import join_matching_nulls
+from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
@@ -88,7 +89,8 @@ def stream_online_model(
         answers = score_requests(model, events).selectExpr(
             "event_id", *RATING_COLUMNS, f"{batch_no}L AS batch_no", "fallback AS prediction"
         )
-        saves = [partial(learned[effect.term].merge, effect.table, batch_no) for effect in absorb_ratings(model, events)]
+        updated = absorb_ratings(model, events)
+        saves = [partial(learned[effect.term].merge, effect.table, batch_no) for effect in updated]
         run_together(spark, [partial(predictions.write, answers, batch_no), *saves])
 
     run_stream(stream_valid_events(spark, data_dir), store, predict_and_learn, every)

@@ -18,10 +18,10 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators.catalog import count_by_movie
 from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
 from halfstar.operators.upsert import KeyedTable, add_up
-from halfstar.sources.store import Store
+from halfstar.sources.store import Store, Table
 from halfstar.sources.tables import read_table
 from halfstar.streaming.feed import WATERMARK_DELAY, is_on_time, stream_feed, stream_valid_events
-from halfstar.streaming.runner import run_stream, with_previous
+from halfstar.streaming.runner import run_stream
 
 TREND_WINDOW = "7 days"
 TREND_SLIDE = "1 day"
@@ -40,8 +40,7 @@ def stream_top_titles(
         touched = counts.table.read(batch_no)
         if counts.exists(before=batch_no):
             touched = counts.read_matching(touched.select("title"), before=batch_no + 1)
-        contenders = with_previous(touched, top, batch_no).groupBy("title").agg(F.max("n").alias("n"))
-        top.write(top_with_ties(contenders, "n", TOP_K), batch_no)
+        top.write(top_with_ties(_contenders(touched, top, batch_no), "n", TOP_K), batch_no)
 
     run_stream(stream_valid_events(spark, data_dir).select("item_id"), store, refresh, every)
     return top.read()
@@ -65,7 +64,7 @@ def stream_trending_movies(
     )
 
     def refresh(touched: DataFrame, batch_no: int) -> None:
-        contenders = with_previous(touched, trending, batch_no).groupBy("window_start", "item_id").agg(F.max("n").alias("n"))
+        contenders = _contenders(touched, trending, batch_no)
         ranked = first_per_group(contenders, ["window_start"], [F.desc("n"), "item_id"], TOP_K)
         trending.write(ranked.select("window_start", "rank", "item_id", "n"), batch_no)
 
@@ -96,3 +95,12 @@ def stream_genre_daily_counts(
     feed = stream_feed(spark, data_dir).withWatermark("received_at", WATERMARK_DELAY)
     run_stream(feed.dropDuplicates(["event_id", "received_at"]), store, count, every)
     return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
+
+
+def _contenders(touched: DataFrame, top_list: Table, batch_no: int) -> DataFrame:
+    """The new counts ``n`` of what a batch touched, together with whatever else was on the list before it."""
+    earlier = top_list.versions(before=batch_no)
+    if not earlier:
+        return touched
+    both = touched.union(top_list.scan(earlier[-1:]).select(*touched.columns))
+    return both.groupBy(*touched.drop("n").columns).agg(F.max("n").alias("n"))

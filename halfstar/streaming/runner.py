@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from halfstar.sources.filesystem import escape_glob
 from halfstar.sources.scratch import materialize, scratch_scope
-from halfstar.sources.store import Store, Table
+from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 from halfstar.sources.text import ANY_FILE_AGE
 
@@ -71,8 +71,12 @@ def run_stream(
 
 def _start_with_defaults(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A stream copies the session's settings as it starts, so they can be taken back right away."""
+    defaults = dict(STREAM_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition opens a state store, and one machine has no use for two hundred of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = {key: value for key, value in STREAM_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         try:
             for key, value in unset.items():
                 spark.conf.set(key, value)
@@ -80,9 +84,3 @@ def _start_with_defaults(spark: SparkSession, writer: DataStreamWriter) -> Strea
         finally:
             for key in unset:
                 spark.conf.unset(key)
-
-
-def with_previous(rows: DataFrame, table: Table, batch_no: int) -> DataFrame:
-    """The rows together with those that the table held before this batch, if it existed."""
-    earlier = table.versions(before=batch_no)
-    return rows.unionByName(table.scan(earlier[-1:]).select(*rows.columns)) if earlier else rows

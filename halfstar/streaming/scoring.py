@@ -11,9 +11,9 @@ from halfstar.functions.dates import SECONDS_PER_DAY, utc_date_of_instant
 from halfstar.functions.stars import on_scale
 from halfstar.operators.asof import with_next_event
 from halfstar.operators.effects import ALL_TERMS, ID_TERMS, EffectModel, Term, fit_effects
-from halfstar.operators.evaluation import score_requests
+from halfstar.operators.saved_models import load_model, save_model
+from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
-from halfstar.sources.models import load_model, save_model
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import MissingVersionError, Store
 from halfstar.sources.tables import read_table, read_tables
@@ -82,7 +82,8 @@ def stream_request_outcomes(
     request_columns = ["request_id", *pair, "ts"]
     lowest_event = F.bitwise_not("event_id")
     ratings = KeyedTable(store.table("punctual_ratings"), [*pair, "ts"], keep_greatest(lowest_event))
-    outcomes = KeyedTable(store.table("outcomes"), ["request_id"], keep_greatest(F.negate("wait_seconds"), lowest_event))
+    earliest_match = keep_greatest(F.negate("wait_seconds"), lowest_event)
+    outcomes = KeyedTable(store.table("outcomes"), ["request_id"], earliest_match)
 
     def match(arrivals: DataFrame, batch_no: int) -> None:
         requests = arrivals.where("request_id IS NOT NULL").select(*request_columns)

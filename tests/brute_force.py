@@ -59,7 +59,5 @@ def random_ratings(n: int, n_users: int, n_items: int, seed: int = 0) -> list[tu
     def skewed(size: int) -> int:
         return 0 if generator.random() < 1 / 3 else generator.randrange(size)
 
-    return [
-        (skewed(n_users), skewed(n_items), generator.randint(1, 10) / 2, generator.randrange(1_400_000_000, 1_600_000_000))
-        for _ in range(n)
-    ]
+    times = [generator.randrange(1_400_000_000, 1_600_000_000) for _ in range(n)]
+    return [(skewed(n_users), skewed(n_items), generator.randint(1, 10) / 2, ts) for ts in times]

@@ -29,6 +29,8 @@ MOVIES = [
     (4, "\U0001f3ac (-12 )", "\U0001f3ac|ﬁ"),
     (5, "Vorn (1995)\n", "Quest"),
     (6, "Vorn (١٩٩٥)", "Quest"),
+    (7, "F\u00e9erie (2001)", "Quest"),
+    (8, "FE\u0301ERIE  (2001)", "Quest"),
 ]
 
 ODD_USERS = (BIGGEST, SMALLEST, -7, 0, 1)
@@ -46,7 +48,7 @@ RATINGS = [
 ]
 
 HOLDOUT = [
-    *((user, movie[0], 4.5, ODD_TIMES[m]) for user in ODD_USERS[:3] for m, movie in enumerate(MOVIES)),
+    *((user, movie[0], 4.5, ts) for user in ODD_USERS[:3] for movie, ts in zip(MOVIES, ODD_TIMES)),
     *[(0, 417, 4.0, None)] * 3,
     (77, 88, 3.0, 5),
     (77, 417, nan, 5),

@@ -57,7 +57,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(map(plain, column.to_pylist()) for column in result.toArrow().columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
+) -> None:
     """Compare as multisets. Doubles may differ by the tolerance, and NaN equals NaN."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else map(tuple, actual), key=_sort_key)
     expected = sorted(map(tuple, expected), key=_sort_key)
@@ -94,7 +96,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def check_side_by_side(request: pytest.FixtureRequest, check: Callable[[Callable], None]) -> dict[Callable, Future]:
-    """Run a check for each ``job`` parameter selected in the requesting module. Small jobs mostly wait, so overlap them."""
+    """Run a check for each ``job`` parameter selected in the requesting module, several at a time."""
     cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     jobs = [item.callspec.params["job"] for item in cases if "job" in item.callspec.params]
     with ThreadPoolExecutor(6) as pool:

@@ -33,8 +33,9 @@ def archive_dir(tmp_path):
 
 
 def test_sound_archives_give_numbered_lines_and_the_rest_are_listed(spark, archive_dir, tmp_path):
-    of_sound = [("x/ratings.dat", 1, "a"), ("x/ratings.dat", 2, ""), ("x/ratings.dat", 3, "b\rc"), ("x/movies.dat", 1, "caf�")]
-    expected = [*((n, *line) for n in (1, 2) for line in of_sound), (3, "ratings.dat", 1, "new"), (4, "movies.dat", 1, "")]
+    ratings = [("x/ratings.dat", number, line) for number, line in enumerate(["a", "", "b\rc"], start=1)]
+    of_sound = [(n, *line) for n in (1, 2) for line in [*ratings, ("x/movies.dat", 1, "caf\ufffd")]]
+    expected = [*of_sound, (3, "ratings.dat", 1, "new"), (4, "movies.dat", 1, "")]
     assert_same_rows(ingest.archive_lines(spark, archive_dir, str(tmp_path / "out")), expected)
     broken = Store(spark, str(tmp_path / "out")).read("broken_archives")
     assert_same_rows(broken.selectExpr("archive_id", "length(reason) > 0"), [(n, True) for n in (5, 6, 7, 8)])
@@ -56,7 +57,8 @@ def test_audit_tells_broken_incomplete_and_repeated_archives(table):
 def test_a_large_member_is_cut_into_blocks_without_losing_a_line(table):
     archive = zip_of(("ratings.dat", "".join(f"line {n}\r\n" for n in range(1, 2001)).encode()))
     unpacked = UnpackedArchives(table([(1, archive)], "archive_id bigint, zip_bytes binary"), block_bytes=100)
-    assert_same_rows(unpacked.lines("ratings.dat").select("line_no", "line"), [(n, f"line {n}") for n in range(1, 2001)])
+    lines = unpacked.lines("ratings.dat").select("line_no", "line")
+    assert_same_rows(lines, [(n, f"line {n}") for n in range(1, 2001)])
 
 
 def test_fingerprint_changes_with_the_folder(spark, archive_dir, tmp_path):

@@ -2,10 +2,11 @@ import pytest
 
 from halfstar.operators.comparison import comparison_table, fit_as_published
 from halfstar.operators.effects import ALL_TERMS, ITEM, MONTH, USER, Term, fit_effects, fit_variants
-from halfstar.operators.evaluation import score_holdout, score_requests, summarize_error
+from halfstar.operators.evaluation import summarize_error
 from halfstar.operators.insights import list_effects
+from halfstar.operators.saved_models import load_model, save_model
+from halfstar.operators.scoring import score_holdout, score_requests
 from halfstar.operators.tuning import LAM_GRID, Loss, holdout_losses, position_of_best, sweep_shrinkage
-from halfstar.sources.models import load_model, save_model
 from halfstar.sources.store import MissingVersionError, Store, Version
 from halfstar.sources.tables import CATALOG_SCHEMA, RATING_SCHEMA
 from tests.support import assert_same_rows, rows_of
@@ -26,7 +27,8 @@ def train(table):
 
 @pytest.fixture(scope="module")
 def holdout(table):
-    return table([(1, 3, 3.0, FEBRUARY), (2, 2, 3.0, JANUARY), (3, 1, 4.0, JANUARY), (4, 1, 1.0, JANUARY)], RATING_SCHEMA)
+    rows = [(1, 3, 3.0, FEBRUARY), (2, 2, 3.0, JANUARY), (3, 1, 4.0, JANUARY), (4, 1, 1.0, JANUARY)]
+    return table(rows, RATING_SCHEMA)
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,8 @@ def test_published_model_leaves_genres_in_the_month_effect(train, holdout, catal
 
 
 def test_an_unseen_month_nulls_only_the_models_that_use_it(spark, table, train, catalog):
-    sweep = sweep_shrinkage(train, table([(1, 1, 4.0, MARCH), (1, 1, 4.0, JANUARY)], RATING_SCHEMA), catalog, (0.0, 1.0))
+    holdout = table([(1, 1, 4.0, MARCH), (1, 1, 4.0, JANUARY)], RATING_SCHEMA)
+    sweep = sweep_shrinkage(train, holdout, catalog, (0.0, 1.0))
     assert sweep.best is None
     steps = comparison_table(spark, sweep).selectExpr("step", "lam", "rmse IS NULL", "score IS NULL")
     assert rows_of(steps) == [(step, 0.0, step > 5, step > 5) for step in range(1, 9)]

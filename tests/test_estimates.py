@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from halfstar.operators.evaluation import bootstrap_rmse
+from halfstar.operators.inference import bootstrap_rmse
 from halfstar.plans import evaluation, evaluation_sql, exploration, selection, shared_sql
 from halfstar.sources.tables import RATING_SCHEMA
 from tests.support import assert_same_rows, fetch, rows_of
@@ -30,7 +30,8 @@ def test_sketched_quartiles_are_within_their_rank_error(spark, odd_dir):
 
 
 def test_sketched_audiences_are_within_five_percent(spark, odd_dir):
-    periods = f"[coalesce(strftime({shared_sql.RATED_AT}, '%Y-%m'), 'unknown'), strftime({shared_sql.RATED_AT}, '%Y'), 'all']"
+    month, year = (f"strftime({shared_sql.RATED_AT}, '{form}')" for form in ("%Y-%m", "%Y"))
+    periods = f"[coalesce({month}, 'unknown'), {year}, 'all']"
     exact = fetch(
         odd_dir,
         f"""SELECT period, count(*), count(DISTINCT user_id), count(DISTINCT item_id)
@@ -53,7 +54,8 @@ def assert_near_normal_interval(result, errors):
     rmse = np.sqrt(np.mean(errors**2))
     standard_error = np.std(errors**2, ddof=1) / (2 * rmse * np.sqrt(len(errors)))
     assert result[:2] == pytest.approx((len(errors), rmse))
-    assert result[2:] == pytest.approx((rmse - 1.96 * standard_error, rmse + 1.96 * standard_error), abs=0.5 * standard_error)
+    interval = (rmse - 1.96 * standard_error, rmse + 1.96 * standard_error)
+    assert result[2:] == pytest.approx(interval, abs=0.5 * standard_error)
 
 
 def test_bootstrap_interval_agrees_with_the_normal_approximation(spark, odd_dir, errors):
@@ -61,7 +63,8 @@ def test_bootstrap_interval_agrees_with_the_normal_approximation(spark, odd_dir,
 
 
 def test_bootstrap_draws_copies_singly_and_ignores_the_layout(table):
-    scored = table([(1, 1, 1.0, None, 3.0)] * 400 + [(1, 2, 3.5, None, 3.0)] * 600, f"{RATING_SCHEMA}, prediction double")
+    rows = [(1, 1, 1.0, None, 3.0)] * 400 + [(1, 2, 3.5, None, 3.0)] * 600
+    scored = table(rows, f"{RATING_SCHEMA}, prediction double")
     result = bootstrap_rmse(scored).first()
     assert_near_normal_interval(result, np.repeat([2.0, 0.5], [400, 600]))
     assert_same_rows(bootstrap_rmse(scored.repartition(3)), [result])

@@ -52,8 +52,11 @@ def test_next_event_matches_a_search_through_all_events(table):
     events = [(key, ts, f"{key}@{ts}") for key in (1, None) for ts in (-11, -10, 5, 9, 33)]
 
     def next_event(key, ts):
-        found = [(name, at - ts) for other, at, name in events if key == other == 1 and ts is not None and 0 <= at - ts <= 10]
+        if key is None or ts is None:
+            return None, None
+        found = [(name, at - ts) for other, at, name in events if other == key and 0 <= at - ts <= 10]
         return found[0] if found else (None, None)
 
-    result = with_next_event(table(rows, "key int, ts bigint"), table(events, "key int, ts bigint, name string"), ["key"], 10)
+    asked, offered = table(rows, "key int, ts bigint"), table(events, "key int, ts bigint, name string")
+    result = with_next_event(asked, offered, ["key"], max_wait=10)
     assert_same_rows(result, [(*row, *next_event(*row)) for row in rows])

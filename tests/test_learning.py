@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from halfstar.operators.clusters import cluster_users
-from halfstar.plans import models, recommendations, shared_sql
-from halfstar.sources.models import load_factor_model
+from halfstar.operators.saved_models import load_factor_model
+from halfstar.plans import latent_factors, models, recommendations, shared_sql, similarity
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_valid_ratings
 from tests import brute_force
@@ -29,8 +29,9 @@ def test_converged_effects_are_each_best_given_the_others(spark, odd_dir):
 
 def test_factors_beat_the_baseline_on_held_out_ratings(spark, data_root):
     data_dir, keys = str(data_root / "sf0.01"), shared_sql.ID_KEYS
-    rows = recommendations.factor_model_predictions(spark, data_dir).collect()
-    baseline = f"""WITH {shared_sql.fit('m', keys)} SELECT user_id, item_id, rating, ts, {shared_sql.clamp('prediction')}
+    rows = latent_factors.factor_model_predictions(spark, data_dir).collect()
+    baseline = f"""WITH {shared_sql.fit('m', keys)}
+                   SELECT user_id, item_id, rating, ts, {shared_sql.clamp('prediction')}
                    FROM {shared_sql.scored('m', shared_sql.VALIDATION, keys)} WHERE {shared_sql.fitted(keys)}"""
     assert_same_rows([row[:5] for row in rows], fetch(data_dir, baseline))
     assert all(0.5 <= row.prediction <= 5 for row in rows)
@@ -38,7 +39,7 @@ def test_factors_beat_the_baseline_on_held_out_ratings(spark, data_root):
 
 
 def test_the_search_keeps_the_factor_model_with_the_lowest_error(spark, odd_dir, tmp_path):
-    attempts = recommendations.factor_model_tuning(spark, odd_dir, str(tmp_path)).collect()
+    attempts = latent_factors.factor_model_tuning(spark, odd_dir, str(tmp_path)).collect()
     [best] = [attempt for attempt in attempts if attempt.is_best]
     assert len(attempts) == 4 and best.rmse == min(attempt.rmse for attempt in attempts)
 
@@ -67,11 +68,13 @@ def test_learned_lists_are_personal_and_hit_as_often_as_the_most_rated_movies(sp
 
 
 def test_taste_clusters_are_settled_and_their_centres_stored(spark, odd_dir, tmp_path):
-    labelled = fetch(odd_dir, f"SELECT user_id, unnest({shared_sql.LABELS}) FROM {shared_sql.enriched(shared_sql.TRAIN)}")
+    facts = shared_sql.enriched(shared_sql.TRAIN)
+    labelled = fetch(odd_dir, f"SELECT user_id, unnest({shared_sql.LABELS}) FROM {facts}")
     counts = pd.crosstab(*map(list, zip(*labelled)))
     profiles = counts.div(counts.sum(axis=1), axis=0)
 
-    users, top_genres, clusters = zip(*sorted(rows_of(recommendations.user_taste_clusters(spark, odd_dir, str(tmp_path)))))
+    result = similarity.user_taste_clusters(spark, odd_dir, str(tmp_path))
+    users, top_genres, clusters = zip(*sorted(rows_of(result)))
     assert (list(users), list(top_genres)) == (list(counts.index), list(counts.idxmax(axis=1)))
     centres = profiles.groupby(np.array(clusters)).mean()
     assert list(centres.index) == list(range(8))

@@ -15,7 +15,8 @@ def test_the_scale_filter_and_the_column_choice_reach_the_scan(spark, odd_dir):
 
 def test_titles_are_joined_to_counts_instead_of_ratings(spark, odd_dir):
     plan = physical_plan(exploration.top_titles(spark, odd_dir))
-    assert set(re.findall(r"ReadSchema: (\S+)", plan)) == {"struct<item_id:bigint>", "struct<item_id:bigint,title:string>"}
+    scanned = set(re.findall(r"ReadSchema: (\S+)", plan))
+    assert scanned == {"struct<item_id:bigint>", "struct<item_id:bigint,title:string>"}
     assert re.search(r"Join \[item_id.*\n.*HashAggregate\(keys=\[item_id", plan)
 
 

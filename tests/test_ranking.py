@@ -43,7 +43,8 @@ def test_quantiles_equal_those_of_a_full_sort(table, monkeypatch):
         [1e18 + 128 * step for step in range(50)],
         [],
     ]
-    values = table([(number, value) for number, group in enumerate(groups) for value in group], "group int, value double")
+    rows = [(number, value) for number, group in enumerate(groups) for value in group]
+    values = table(rows, "group int, value double")
     bounds = {number: (min(group, default=0.0), max(group, default=1.0)) for number, group in enumerate(groups)}
     expected = [pytest.approx(np.quantile(group, quantiles.QUARTILES).tolist(), rel=1e-15) for group in groups[:-1]]
     assert quantiles.exact_quantiles(values, bounds) == dict(enumerate(expected))

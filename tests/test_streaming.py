@@ -57,7 +57,8 @@ def outcomes(request, spark, odd_dir, workspace):
             deliver_third(odd_dir, data_dir, "score_requests", 2 - delivery)
             if delivery == 2:
                 forget_that_batch_finished(output_dir, 1)
-                shutil.copy(data_dir / "rating_feed.parquet" / "0.parquet", data_dir / "rating_feed.parquet" / "again.parquet")
+                feed_dir = data_dir / "rating_feed.parquet"
+                shutil.copy(feed_dir / "0.parquet", feed_dir / "redelivered.parquet")
             result = job(spark, str(data_dir), output_dir)
         assert_matches_sql(result, SQL[job], odd_dir)
         if job is popularity.stream_genre_daily_counts:

@@ -30,7 +30,8 @@ def archive_dir(tmp_path_factory):
     outdated = [(item, "Outdated (1900)", "Z") for item in range(5)]
     current = [*outdated, *((item, *entry) for item, entry in CATALOG.items()), ("id", "title", "genres")]
     faulty = [(1, 2, "NA", 3), (1, 2, 0, 3), (1, 2)]
-    (folder / "9.zip").write_bytes(zip_of(("a/ratings.dat", lines(RATINGS[:500] + faulty)), ("a/movies.dat", lines(outdated * 20))))
+    older = zip_of(("a/ratings.dat", lines(RATINGS[:500] + faulty)), ("a/movies.dat", lines(outdated * 20)))
+    (folder / "9.zip").write_bytes(older)
     (folder / "10.zip").write_bytes(zip_of(("ratings.dat", lines(RATINGS[500:])), ("movies.dat", lines(current))))
     (folder / "11.zip").write_bytes(b"not a zip")
     return str(folder)
@@ -90,7 +91,8 @@ def test_results_equal_a_recomputation_from_the_returned_split(finished):
     assert {row.lam for row in rows} == {lam}
     assert {row.prediction for row in rows if row.split in ("train", "dropped")} == {None}
     for holdout, predict in ((test, tuned), (validation, final)):
-        assert [row["prediction"] for row in holdout] == pytest.approx([brute_force.clamp(predict(row)) for row in holdout])
+        recomputed = [brute_force.clamp(predict(row)) for row in holdout]
+        assert [row["prediction"] for row in holdout] == pytest.approx(recomputed)
     errors = [
         *((0.0, brute_force.rmse(test, brute_force.fit(train, 0, brute_force.KEYS[:length]))) for length in range(6)),
         (lam, brute_force.rmse(test, tuned)),

@@ -18,7 +18,7 @@ RATING_LINES = [
     "7::10",
     "  ",
 ]
-CATALOG_LINES = ['10::"Great" Vorn, The (1998)::Saga', '10::"Great" Vorn, The (1998)::Saga', "11::x::y::z", "11::short", "m1::a\rb::"]
+CATALOG_LINES = [*['10::"Great" Vorn, The (1998)::Saga'] * 2, "11::x::y::z", "11::short", "m1::a\rb::"]
 
 
 @pytest.fixture
@@ -67,7 +67,8 @@ def test_loading_accounts_for_every_line_and_takes_each_file_once(spark, folders
     loaded = ingest.load_text_files(spark, *folders, store.root.path)
     statuses = [*["loaded"] * 4, "off_scale", "bad_number", "bad_number", *["bad_shape"] * 3]
     assert_same_rows(loaded.select("line", "status"), zip(RATING_LINES, statuses))
-    assert_same_rows(loaded.select("item_id", "genres").dropna("all"), [(10, "Saga"), (10, "Saga"), (11, None), (12, None)])
+    facts = loaded.select("item_id", "genres").dropna("all")
+    assert_same_rows(facts, [(10, "Saga"), (10, "Saga"), (11, None), (12, None)])
     assert rows_of(store.read("catalog_conflicts")) == [(11, 2)]
 
     (tmp_path / "ratings" / "later.dat").write_text("8::10::1::9\n")
