@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import join_matching_nulls
+from halfstar.operators.joins import join_matching_nulls, lookup
 from halfstar.operators.ranking import greatest_per_key
 from halfstar.sources.store import Table, Version
 
-MAX_PENDING_CHANGES = 16
+FOLD_FROM = 8
 
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -32,43 +32,39 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class KeyedTable:
     """A table whose rows of one key are reduced to one by a rule for which order and grouping don't matter.
 
-    A merge only writes the changes, and reading applies them. Once ``max_pending`` sets of changes have piled up,
-    a merge writes the whole table anew.
+    A merge only writes the changes, as a version that builds on earlier ones, and reading applies them. To keep
+    those few, a merge takes in the last ``fold_from`` sets of changes once they have all been folded equally often.
+    The rows that the table started with are never rewritten.
     """
 
     table: Table
     keys: Sequence[str]
     combine: Combine
-    max_pending: int = MAX_PENDING_CHANGES
-
-    def replace(self, rows: DataFrame, number: int | None = None) -> None:
-        """Start over from these rows."""
-        self.table.write(self.combine(rows, self.keys), number, is_whole=True)
+    fold_from: int = FOLD_FROM
 
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Apply changes as the given or the next version. If that fails, the table stays as it was."""
-        earlier = self._versions_in_use(before=number)
-        if not earlier:
-            self.replace(changes, number)
-        elif len(earlier) > self.max_pending:
-            self.replace(self.table.scan(earlier).unionByName(changes), number)
-        else:
-            self.table.write(self.combine(changes, self.keys), number, is_whole=False)
+        parts, n_folds = self._parts(before=number), 0
+        while len(parts) > self.fold_from and parts[-self.fold_from].manifest["n_folds"] == n_folds:
+            changes = self.table.scan(parts[-self.fold_from :]).unionByName(changes)
+            parts, n_folds = parts[: -self.fold_from], n_folds + 1
+        builds_on = [part.number for part in parts]
+        self.table.write(self.combine(changes, self.keys), number, builds_on=builds_on, n_folds=n_folds)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self.table.versions(before))
 
     def read(self) -> DataFrame:
         """A row per key."""
-        versions = self._versions_in_use(before=None)
-        whole = self.table.scan(versions[:1])
-        if len(versions) == 1:
-            return whole
+        parts = self._parts(before=None)
+        bulk = self.table.scan(parts[:1])
+        if len(parts) == 1:
+            return bulk
         # While the changes are few, the bulk of the table passes through without a shuffle.
-        changes = self.table.scan(versions[1:])
+        changes = self.table.scan(parts[1:])
         changed_keys = changes.select(*self.keys)
-        contested = join_matching_nulls(whole, changed_keys, self.keys, "semi").unionByName(changes)
-        unchanged = join_matching_nulls(whole, changed_keys, self.keys, "anti")
+        contested = join_matching_nulls(bulk, changed_keys, self.keys, "semi").unionByName(changes)
+        unchanged = join_matching_nulls(bulk, changed_keys, self.keys, "anti")
         return unchanged.unionByName(self.combine(contested, self.keys))
 
     def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -76,14 +72,14 @@ class KeyedTable:
 
         :param before: read the table as it was until that version.
         """
-        rows = self.table.scan(self._versions_in_use(before))
-        return self.combine(join_matching_nulls(rows, wanted.distinct(), wanted.columns, "semi"), self.keys)
+        rows = self.table.scan(self._parts(before))
+        return self.combine(lookup(rows, wanted.distinct(), wanted.columns, "semi", match_null=True), self.keys)
 
-    def _versions_in_use(self, before: int | None) -> list[Version]:
-        """The last whole version and the changes after it."""
+    def _parts(self, before: int | None) -> list[Version]:
+        """The newest version and those it builds on, oldest first."""
         versions = self.table.versions(before)
-        start = next((index for index in reversed(range(len(versions))) if versions[index].manifest["is_whole"]), 0)
-        return versions[start:]
+        in_use = {versions[-1].number, *versions[-1].manifest["builds_on"]} if versions else set()
+        return [version for version in versions if version.number in in_use]
 
 
 def cut_into_deliveries(changes: DataFrame, column: str, n_deliveries: int) -> list[DataFrame]:

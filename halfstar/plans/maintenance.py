@@ -42,7 +42,7 @@ def ratings_upsert(
 
     def merge_all() -> None:
         if not table.exists():
-            table.replace(history.where(is_sound))
+            table.merge(history.where(is_sound))
         for delivery in cut_into_deliveries(feed, "event_id", n_deliveries):
             table.merge(delivery.where(is_sound))
 
@@ -61,7 +61,7 @@ def catalog_upsert(
     changes = read_table(spark, data_dir, "movie_changes")
     if not table.exists():
         listed = read_table(spark, data_dir, "movies").withColumn("is_removal", F.lit(False))
-        table.replace(listed.selectExpr("*", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at"))
+        table.merge(listed.selectExpr("*", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at"))
     for delivery in cut_into_deliveries(changes, "change_id", n_deliveries):
         table.merge(delivery)
     return table.read().where("NOT is_removal").select(*CATALOG_COLUMNS, "change_id")

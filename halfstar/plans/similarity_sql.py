@@ -24,12 +24,12 @@ FROM similarities QUALIFY rank <= 10
 
 NEIGHBOUR_PREDICTIONS = f"""
 WITH {_SIMILARITIES},
+also_rated AS MATERIALIZED (
+    SELECT user_id, t.item_id, e.item_id AS neighbour_id, x
+    FROM (SELECT DISTINCT user_id, item_id FROM tuning_ratings) t JOIN entries e USING (user_id)),
 corrections AS (
-    SELECT t.user_id, t.item_id, count(*) AS n, sum(similarity * x) / (sum(similarity) + 0.25) AS correction
-    FROM (SELECT DISTINCT user_id, item_id FROM tuning_ratings) t
-    JOIN entries e ON e.user_id = t.user_id
-    JOIN similarities s ON s.item_id = t.item_id AND s.neighbour_id = e.item_id
-    GROUP BY t.user_id, t.item_id)
+    SELECT user_id, item_id, count(*) AS n, sum(similarity * x) / (sum(similarity) + 0.25) AS correction
+    FROM also_rated JOIN similarities USING (item_id, neighbour_id) GROUP BY user_id, item_id)
 SELECT user_id, item_id, rating, ts, coalesce(n, 0) AS n_neighbours,
        {clamp('s.prediction + coalesce(correction, 0)')} AS prediction
 FROM {scored('m', TUNING, ID_KEYS)} s LEFT JOIN corrections USING (user_id, item_id) WHERE {fitted(ID_KEYS)}

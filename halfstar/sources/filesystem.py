@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def escape_glob(path: str) -> str:
+    """Spark's readers take every path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
@@ -25,9 +26,11 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to the folder."""
-        matches = self._file_system().globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
+
+    def contains(self, pattern: str) -> bool:
+        return len(self._matches(pattern)) > 0
 
     def read_text(self) -> str:
         stream = self._file_system().open(self._hadoop_path(self.path))
@@ -48,6 +51,9 @@ class Location:
         if not file_system.rename(pending, target):
             raise OSError(f"could not create {self.path}")
 
+    def _matches(self, pattern: str):
+        return self._file_system().globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
+
     def _hadoop_path(self, path: str):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halfstar.sources.filesystem import Location, TemporaryFolder, escape_glob
 
@@ -50,10 +50,9 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also evaluate aggregates over the rows while they are being written."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), label)
-    return table, observation.get
+    """Like :func:`materialize`, and also give the values of some aggregates over the written table."""
+    table = materialize(rows, label)
+    return table, table.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 @contextmanager

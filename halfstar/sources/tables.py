@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from halfstar.functions.stars import on_scale
@@ -36,6 +37,8 @@ SCHEMAS = {
     "rating_archives": "archive_id bigint, zip_bytes binary",
 }
 
+MAX_BYTES_PER_BATCH = 64 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Every row of an input table."""
@@ -51,6 +54,23 @@ def read_valid_ratings(spark: SparkSession, data_dir: str, name: str = "ratings"
     return read_table(spark, data_dir, name).where(on_scale())
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+    """An input table as a stream of the files that are added to it.
+
+    :param whole_backlog: put all waiting files into one batch. Streams with a watermark need that, because a backlog
+        is otherwise cut by the files' time stamps, which need not follow the order of their rows.
+    """
+    # As a pattern, the path may name a single file as well as a folder.
+    path = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
+    return file_stream_reader(spark, whole_backlog).schema(SCHEMAS[name]).parquet(path)
+
+
+def file_stream_reader(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+    # By default a stream passes over a new file whose time stamp is a week older than another's.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if whole_backlog else reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame, in order. Going through Arrow spares the start of Python workers."""
     struct = StructType.fromDDL(schema)

@@ -13,13 +13,11 @@ from pyspark.sql.streaming import DataStreamReader
 from halfstar.functions.parsing import DECIMAL, INTEGER, matches, parse_decimal, parse_integer, split_fields
 from halfstar.functions.stars import on_scale
 from halfstar.sources.filesystem import Location, escape_glob
-from halfstar.sources.tables import RATING_COLUMNS, RATING_TYPES
+from halfstar.sources.tables import RATING_COLUMNS, RATING_TYPES, file_stream_reader
 
 FIELD_SEPARATOR = "::"
 RATING_LINE = FIELD_SEPARATOR.join([INTEGER, INTEGER, DECIMAL, INTEGER])
 LOADED = "loaded"
-# By default a stream passes over a new file whose time stamp is a week older than another's.
-ANY_FILE_AGE = "36500d"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,11 +31,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream that picks up each new file once."""
-    return _load_lines(spark.readStream.option("maxFileAge", ANY_FILE_AGE), Location(spark, folder))
+    return _load_lines(file_stream_reader(spark), Location(spark, folder))
 
 
 def _load_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    if folder.glob("file_name=*"):
+    if folder.contains("file_name=*"):
         reader, file_name = reader.schema("value string, file_name string"), "coalesce(file_name, '')"
     else:
         # The name comes percent-encoded, but a plus sign in it is no space.

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import MICROS_PER_SECOND
 from halfstar.functions.stars import on_scale
-from halfstar.streaming.runner import stream_table
+from halfstar.sources.tables import stream_table
 
 MAX_DELAY_HOURS = 48
 # How long state is kept by jobs that only count punctual events: the longest delay, and a day to spare.
 WATERMARK_DELAY = f"{MAX_DELAY_HOURS + 24} hours"
 
 
-def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "rating_feed")
+def stream_feed(spark: SparkSession, data_dir: str, whole_backlog: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "rating_feed", whole_backlog)
 
 
 def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:

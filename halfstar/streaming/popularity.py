@@ -53,7 +53,7 @@ def stream_trending_movies(
     store = Store(spark, output_dir)
     trending = store.table("trending_movies")
     counts = (
-        stream_feed(spark, data_dir)
+        stream_feed(spark, data_dir, whole_backlog=True)
         .where(on_scale() & is_on_time())
         .selectExpr("event_id", "item_id", "timestamp_seconds(ts) AS rated_at")
         .withWatermark("rated_at", WATERMARK_DELAY)
@@ -92,7 +92,7 @@ def stream_genre_daily_counts(
         run_together(spark, [partial(totals.merge, added, batch_no), partial(late.write, set_aside, batch_no)])
 
     # A copy repeats its original's received_at. It is either still in the state or behind the watermark.
-    feed = stream_feed(spark, data_dir).withWatermark("received_at", WATERMARK_DELAY)
+    feed = stream_feed(spark, data_dir, whole_backlog=True).withWatermark("received_at", WATERMARK_DELAY)
     run_stream(feed.dropDuplicates(["event_id", "received_at"]), store, count, every)
     return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
 

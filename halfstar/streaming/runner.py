@@ -13,11 +13,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from halfstar.sources.filesystem import escape_glob
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.store import Store
-from halfstar.sources.tables import SCHEMAS
-from halfstar.sources.text import ANY_FILE_AGE
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -33,13 +30,6 @@ STREAM_DEFAULTS = {
 _starting = Lock()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream. Each batch holds all files that were added to it since the last."""
-    # As a pattern, the path may name a single file as well as a folder.
-    path = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", ANY_FILE_AGE).parquet(path)
-
-
 def run_stream(
     stream: DataFrame,
     store: Store,
@@ -64,7 +54,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not checkpoint.glob("offsets/[0-9]*"):
+    if not checkpoint.contains("offsets/[0-9]*"):
         # Nothing has arrived yet. Write empty tables, which the real first batch will supersede.
         on_batch(spark.createDataFrame([], stream.schema), 0)
 

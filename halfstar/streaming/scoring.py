@@ -16,9 +16,9 @@ from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import MissingVersionError, Store
-from halfstar.sources.tables import read_table, read_tables
+from halfstar.sources.tables import read_table, read_tables, stream_table
 from halfstar.streaming.feed import is_on_time, stream_feed, stream_valid_events
-from halfstar.streaming.runner import run_stream, stream_table
+from halfstar.streaming.runner import run_stream
 
 MAX_WAIT_SECONDS = SECONDS_PER_DAY
 

@@ -66,8 +66,9 @@ def test_equal_ratings_form_one_stratum(table, n_rows, fraction, n_drawn):
 
 
 def test_many_copies_are_numbered_in_chunks(table):
-    rows = table([("a",)] * 25 + [(None,)] * 10 + [("b",)] * 11, "text string")
-    expected = [(text, number) for text, n in (("a", 25), (None, 10), ("b", 11)) for number in range(n)]
+    counts = {"a": 35, "b": 18, "c": 9, None: 8}
+    rows = table([(text,) for text, n in counts.items() for _ in range(n)], "text string")
+    expected = [(text, number) for text, n in counts.items() for number in range(n)]
     assert_same_rows(number_copies(rows, copies_per_chunk=10), expected)
 
 

@@ -62,11 +62,12 @@ def test_writing_a_version_again_supersedes_it(spark, store):
 
 
 def test_keyed_totals_survive_repeats_and_rewrites(table, store):
-    totals = KeyedTable(store.table("totals"), ["key"], add_up, max_pending=1)
-    for number in (0, 1, 1, 2, 2, 3):
+    totals = KeyedTable(store.table("totals"), ["key"], add_up, fold_from=1)
+    for number in (0, 1, 1, 2, 2, 3, 4, 5):
         totals.merge(table([(None, 1), (None, 1), (str(number), 10)], "key string, n bigint"), number)
-    assert [version.manifest["is_whole"] for version in totals.table.versions()] == [True, False, True, False]
-    assert_same_rows(totals.read(), [(None, 8), ("0", 10), ("1", 10), ("2", 10), ("3", 10)])
+    bases = [version.manifest["builds_on"] for version in totals.table.versions()]
+    assert bases == [[], [0], [0], [0, 2], [0], [0, 4]]
+    assert_same_rows(totals.read(), [(None, 12), *((str(number), 10) for number in range(6))])
     assert_same_rows(totals.read_matching(table([(None,), ("2",)], "key string"), before=2), [(None, 4)])
 
 
