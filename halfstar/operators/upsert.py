@@ -32,9 +32,9 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class KeyedTable:
     """A table whose rows of one key are reduced to one by a rule for which order and grouping don't matter.
 
-    A merge only writes the changes, as a version that builds on earlier ones, and reading applies them. To keep
-    those few, a merge takes in the last ``fold_from`` sets of changes once they have all been folded equally often.
-    The rows that the table started with are never rewritten.
+    A merge only writes the changes, as a version that builds on earlier ones, and reading applies them. So that
+    reading stays cheap, every ``fold_from`` sets of changes are folded into the next merge, every ``fold_from`` such
+    folds into a larger one, and so on. The rows that the table started with are never rewritten.
     """
 
     table: Table

@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import run_together
-from halfstar.operators.effects import DEFAULT_LAM, ID_TERMS, EffectModel, fit_effects
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_TERMS, EffectModel, Term, fit_effects
 from halfstar.operators.insights import effect_changes, list_effects
 from halfstar.operators.saved_models import load_model, save_model
 from halfstar.operators.scoring import score_requests
-from halfstar.sources.store import Store
+from halfstar.sources.store import MissingVersionError, Store
 from halfstar.sources.tables import RATING_COLUMNS, read_tables, small_table
 
 
-def publish_model(store: Store, data_dir: str, lam: float = DEFAULT_LAM) -> EffectModel:
-    """Fit the five-effect model on ``ratings``, save it as the store's current model, and load it from there."""
-    save_model(fit_effects(*read_tables(store.spark, data_dir, "ratings", "movies"), lam=lam), store)
+def publish_model(
+    store: Store, data_dir: str, terms: Sequence[Term] = ALL_TERMS, lam: float = DEFAULT_LAM
+) -> EffectModel:
+    """Fit a model on ``ratings``, save it as the store's current model, and load it from there."""
+    save_model(fit_effects(*read_tables(store.spark, data_dir, "ratings", "movies"), terms, lam), store)
     return load_model(store)
 
 
+def current_model(store: Store, data_dir: str, terms: Sequence[Term], lam: float = DEFAULT_LAM) -> EffectModel:
+    """The store's current model. Only if it has none is one published first."""
+    try:
+        return load_model(store)
+    except MissingVersionError:
+        return publish_model(store, data_dir, terms, lam)
+
+
 def model_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
 ) -> DataFrame:
     """Fit and save the five-effect model, and list everything that the saved model holds."""
-    model = publish_model(Store(spark, output_dir), data_dir, lam)
+    model = publish_model(Store(spark, output_dir), data_dir, lam=lam)
     constants = [("mu", None, model.n_rows, model.mu), ("lam", None, model.n_rows, model.effects[0].lam)]
     effects = list_effects(model)
     return effects.union(small_table(spark, constants, "term string, key_value string, n bigint, effect double"))
@@ -45,19 +58,20 @@ def batch_scoring(
 def model_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
 ) -> DataFrame:
-    """Publish the movie and user model of the history, then that of history and feed, and report what moved.
+    """Replace the current movie and user model by one of history and feed together, and report what moved.
 
-    It is a full refit: new ratings shift the mean and movie effects, and through them every user's effect.
+    An empty store first gets the model of the history alone. The refresh is a full refit, since new ratings shift
+    the mean and the movie effects, and through them every user's effect. The old version stays loadable.
     """
     store = Store(spark, output_dir)
     history, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     everything = history.union(feed.select("event_id", *RATING_COLUMNS).distinct().drop("event_id"))
-    old_number, refitted = run_together(
+    old, new = run_together(
         spark,
         [
-            lambda: save_model(fit_effects(history, terms=ID_TERMS, lam=lam), store),
-            lambda: fit_effects(everything, terms=ID_TERMS, lam=lam),
+            partial(current_model, store, data_dir, ID_TERMS, lam),
+            partial(fit_effects, everything, terms=ID_TERMS, lam=lam),
         ],
     )
-    save_model(refitted, store)
-    return effect_changes(load_model(store, number=old_number), load_model(store))
+    save_model(new, store)
+    return effect_changes(old, load_model(store))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +23,27 @@ def stream_feed(spark: SparkSession, data_dir: str, whole_backlog: bool = False)
 
 
 def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event that is rated within the scale, once. No watermark is set, since a copy may come any time later."""
-    return stream_feed(spark, data_dir).where(on_scale()).dropDuplicates(["event_id"])
+    """Each event that is rated within the scale, once."""
+    return drop_redeliveries(stream_feed(spark, data_dir).where(on_scale()))
+
+
+def drop_redeliveries(events: DataFrame, watermark_on: str | None = None) -> DataFrame:
+    """Each ``event_id`` of a stream once.
+
+    :param watermark_on: a timestamp that lags the stream by less than ``WATERMARK_DELAY`` when an event first comes.
+        Ids are then forgotten after that time, as later copies are behind the watermark. Otherwise all ids are kept.
+    """
+
+    # A stream's dropDuplicates doesn't combine before its shuffle, so a flood of one event would hit one task.
+    def thin_out_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    thinned = events.mapInArrow(thin_out_copies, events.schema)
+    if watermark_on is None:
+        return thinned.dropDuplicates(["event_id"])
+    return thinned.withWatermark(watermark_on, WATERMARK_DELAY).dropDuplicates(["event_id", watermark_on])
 
 
 def is_on_time() -> Column:

@@ -17,7 +17,7 @@ from halfstar.plans.maintenance import current_ratings_table
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from halfstar.sources.text import LOADED, check_rating_lines, stream_lines
-from halfstar.streaming.feed import stream_feed
+from halfstar.streaming.feed import drop_redeliveries, stream_feed
 from halfstar.streaming.runner import run_stream
 
 
@@ -48,7 +48,7 @@ def stream_enrich_feed(
     def append(events: DataFrame, batch_no: int) -> None:
         table.write(lookup(events, movies, "item_id").withColumn("rating_month", month_of_year(F.col("ts"))), batch_no)
 
-    run_stream(stream_feed(spark, data_dir).drop("received_at").dropDuplicates(["event_id"]), store, append, every)
+    run_stream(drop_redeliveries(stream_feed(spark, data_dir).drop("received_at")), store, append, every)
     return table.read_all()
 
 

@@ -14,12 +14,12 @@ from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, absorb_ra
 from halfstar.operators.joins import join_matching_nulls
 from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
+from halfstar.plans.serving import current_model
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings
 from halfstar.streaming.feed import stream_valid_events
 from halfstar.streaming.runner import run_stream
-from halfstar.streaming.scoring import starting_model
 
 
 def stream_item_effects(
@@ -64,7 +64,7 @@ def stream_online_model(
     A prediction draws on earlier batches only, which makes the error of these predictions an honest test.
     """
     store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
-    start = starting_model(store, data_dir, ALL_TERMS)
+    start = current_model(store, data_dir, ALL_TERMS)
     if start.mu is None:
         start = replace(start, mu=(MIN_RATING + MAX_RATING) / 2)
     predictions = store.table("predictions")

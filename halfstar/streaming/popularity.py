@@ -20,7 +20,7 @@ from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
 from halfstar.operators.upsert import KeyedTable, add_up
 from halfstar.sources.store import Store, Table
 from halfstar.sources.tables import read_table
-from halfstar.streaming.feed import WATERMARK_DELAY, is_on_time, stream_feed, stream_valid_events
+from halfstar.streaming.feed import drop_redeliveries, is_on_time, stream_feed, stream_valid_events
 from halfstar.streaming.runner import run_stream
 
 TREND_WINDOW = "7 days"
@@ -52,12 +52,10 @@ def stream_trending_movies(
     """Keep ``trending_movies`` current: the ten most-rated movies of each seven-day window, by punctual events."""
     store = Store(spark, output_dir)
     trending = store.table("trending_movies")
+    punctual = stream_feed(spark, data_dir, whole_backlog=True).where(on_scale() & is_on_time())
+    events = punctual.selectExpr("event_id", "item_id", "timestamp_seconds(ts) AS rated_at")
     counts = (
-        stream_feed(spark, data_dir, whole_backlog=True)
-        .where(on_scale() & is_on_time())
-        .selectExpr("event_id", "item_id", "timestamp_seconds(ts) AS rated_at")
-        .withWatermark("rated_at", WATERMARK_DELAY)
-        .dropDuplicates(["event_id", "rated_at"])
+        drop_redeliveries(events, watermark_on="rated_at")
         .groupBy(F.window("rated_at", TREND_WINDOW, TREND_SLIDE), "item_id")
         .agg(F.count("*").alias("n"))
         .select(utc_date_of_instant(F.col("window.start")).alias("window_start"), "item_id", "n")
@@ -91,9 +89,8 @@ def stream_genre_daily_counts(
         set_aside = events.where(~is_on_time())
         run_together(spark, [partial(totals.merge, added, batch_no), partial(late.write, set_aside, batch_no)])
 
-    # A copy repeats its original's received_at. It is either still in the state or behind the watermark.
-    feed = stream_feed(spark, data_dir, whole_backlog=True).withWatermark("received_at", WATERMARK_DELAY)
-    run_stream(feed.dropDuplicates(["event_id", "received_at"]), store, count, every)
+    feed = stream_feed(spark, data_dir, whole_backlog=True)
+    run_stream(drop_redeliveries(feed, watermark_on="received_at"), store, count, every)
     return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
 
 

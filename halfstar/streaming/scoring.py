@@ -2,42 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date_of_instant
 from halfstar.functions.stars import on_scale
 from halfstar.operators.asof import with_next_event
-from halfstar.operators.effects import ALL_TERMS, ID_TERMS, EffectModel, Term, fit_effects
-from halfstar.operators.saved_models import load_model, save_model
+from halfstar.operators.effects import ALL_TERMS, ID_TERMS
 from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
+from halfstar.plans.serving import current_model
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import MissingVersionError, Store
-from halfstar.sources.tables import read_table, read_tables, stream_table
+from halfstar.sources.store import Store
+from halfstar.sources.tables import read_table, stream_table
 from halfstar.streaming.feed import is_on_time, stream_feed, stream_valid_events
 from halfstar.streaming.runner import run_stream
 
 MAX_WAIT_SECONDS = SECONDS_PER_DAY
 
 
-def starting_model(store: Store, data_dir: str, terms: Sequence[Term]) -> EffectModel:
-    """The store's saved model. If there is none, it is first fitted on ``ratings``, so restarts see the same one."""
-    try:
-        return load_model(store)
-    except MissingVersionError:
-        save_model(fit_effects(*read_tables(store.spark, data_dir, "ratings", "movies"), terms), store)
-        return load_model(store)
-
-
 def stream_score_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append to ``predictions`` an answer to each request from the saved five-effect model; unseen keys add nothing."""
     store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
-    model, table = starting_model(store, data_dir, ALL_TERMS), store.table("predictions")
+    model, table = current_model(store, data_dir, ALL_TERMS), store.table("predictions")
 
     def answer(requests: DataFrame, batch_no: int) -> None:
         scored = score_requests(model, requests, catalog)
@@ -52,7 +41,7 @@ def stream_rmse_monitor(
 ) -> DataFrame:
     """Keep in ``daily_errors`` the error of the fixed movie and user model on the feed, per UTC day of receipt."""
     store = Store(spark, output_dir)
-    model = starting_model(store, data_dir, ID_TERMS)
+    model = current_model(store, data_dir, ID_TERMS)
     totals = KeyedTable(store.table("daily_errors"), ["received_day"], add_up)
 
     def measure(events: DataFrame, batch_no: int) -> None:

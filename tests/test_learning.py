@@ -1,20 +1,52 @@
 """Iterative models, judged by the conditions of their optimum or by held-out accuracy."""
 
+import random
 from collections import Counter, defaultdict
+from math import nan
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from halfstar.operators.clusters import cluster_users
+from halfstar.operators.effects import ITEM, fit_effects
+from halfstar.operators.factors import fit_factors
 from halfstar.operators.saved_models import load_factor_model
+from halfstar.operators.segments import recommend_by_audience
 from halfstar.plans import latent_factors, models, recommendations, shared_sql, similarity
 from halfstar.sources.store import Store
-from halfstar.sources.tables import read_valid_ratings
+from halfstar.sources.tables import RATING_SCHEMA, read_valid_ratings
 from tests import brute_force
 from tests.support import assert_same_rows, fetch, rows_of
 
 
+@pytest.fixture(scope="module")
+def two_camps(table):
+    """Made-up users of two camps, who mostly pick and always like the movies of their own, and some odd rows."""
+    generator = random.Random(0)
+    rows = [
+        (user << 40, item, 5.0 if user % 2 == item % 2 else 1.0, None)
+        for user in range(-100, 100)
+        for item in range(60)
+        if generator.random() < (0.4 if user % 2 == item % 2 else 0.08)
+    ]
+    return table([*rows, *rows[:50], (1, 0, nan, 0), (0, 99, None, 0)], RATING_SCHEMA)
+
+
+def test_factors_find_tastes_that_effects_cannot(table, two_camps):
+    model = fit_factors(two_camps, fit_effects(two_camps, terms=[ITEM]), rank=2, penalty=1.0)
+    asked = [(user << 40, item) for user in range(20) for item in (*range(60), 99)]
+    rows = rows_of(model.predict(table([*asked, (1, 0)], "user_id bigint, item_id bigint")))
+    assert len(rows) == 20 * 60
+    assert np.mean([(prediction > 3) == ((user >> 40) % 2 == item % 2) for user, item, prediction in rows]) > 0.95
+
+
+def test_learned_lists_come_from_the_users_own_camp(two_camps):
+    rows = rows_of(recommend_by_audience(two_camps, k=5))
+    assert len(rows) == 200 * 5
+    assert np.mean([(user >> 40) % 2 == item % 2 for user, _, item, _ in rows]) > 0.9
+
+
 def test_converged_effects_are_each_best_given_the_others(spark, odd_dir):
     fitted = {(term, key): (n, effect) for term, key, n, effect in rows_of(models.converged_effects(spark, odd_dir))}
     ratings = fetch(odd_dir, f"SELECT user_id, item_id, rating - avg(rating) OVER () FROM {shared_sql.TRAIN}")

@@ -1,16 +1,19 @@
 """The study from archives to the final RMSE. The archives, faults included, are made up for the tests."""
 
+import shutil
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
 from halfstar import cli
 from halfstar.operators.tuning import LAM_GRID
-from halfstar.plans import study
+from halfstar.plans import holdouts, study
+from halfstar.plans.selection_sql import MODEL_COMPARISON
 from halfstar.sources.store import SchemaMismatchError, Store
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, zip_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, zip_of
 
 RATINGS = [
     (user, item, min(5.0, rating / 2 + item % 3 + user % 2), ts)
@@ -114,6 +117,18 @@ def test_preparing_and_reporting_apart_give_the_same_as_the_whole_study(spark, a
     assert_same_rows(study.report_on_datasets(spark, str(tmp_path), seed=7), rows_of(store.read("results")))
 
 
+def test_report_from_tables_compares_the_models_on_the_usual_split(spark, odd_dir, tmp_path):
+    split = holdouts.train_test_split(spark, odd_dir)
+    for name, part in (("ratings", "train"), ("tuning_ratings", "test")):
+        split.where(split.split == part).drop("stratum", "split").write.parquet(str(tmp_path / f"{name}.parquet"))
+    shutil.copy(Path(odd_dir, "movies.parquet"), tmp_path)
+
+    report = study.report_from_store(spark, odd_dir)
+    assert_matches_sql(report.where("step < 9").drop("mu"), MODEL_COMPARISON, tmp_path)
+    tuned, final = report.where("step >= 8").collect()
+    assert (final.method, final.mu, final.lam) == ("Final", tuned.mu, tuned.lam)
+
+
 def test_a_store_of_other_columns_is_refused(spark, tmp_path):
     Store(spark, str(tmp_path)).write("dev", spark.range(1))
     with pytest.raises(SchemaMismatchError):
