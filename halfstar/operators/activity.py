@@ -1,15 +1,12 @@
-"""Statistics per movie, user, genre and month. Only ratings within the scale count."""
+"""Statistics per movie, user and month. Only ratings within the scale count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalog import genre_labels
 from halfstar.functions.dates import clock_was_set, epoch_day, utc_date
 from halfstar.functions.stars import on_scale, rating_band
-from halfstar.operators.effects import catalog_features
-from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_running_count
 from halfstar.sources.scratch import materialize
 
@@ -22,6 +19,9 @@ def movie_statistics(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     ``head_share`` is the share of all ratings that went to movies rated at least as often as this one.
     """
     ratings = ratings.where(on_scale())
+    moments = ratings.groupBy("item_id").agg(*_moments())
+    raters = _count_distinct(ratings, "item_id", F.col("user_id"), "n_users")
+
     counts = materialize(ratings.groupBy("item_id", "rating").agg(F.count("*").alias("n")), "rating-counts")
     medians = (
         with_running_count(counts, "item_id", "rating", rating_band())
@@ -29,72 +29,31 @@ def movie_statistics(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("item_id")
         .agg(F.avg("rating").alias("median_rating"))
     )
-    moments = ratings.groupBy("item_id").agg(
-        F.count("*").alias("n"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_samp("rating").alias("sd_rating"),
-    )
     # Counts that add up to N take fewer than sqrt(2N) different values, so these are safe to sort and send.
     tiers = counts.groupBy("item_id").agg(F.sum("n").alias("n")).groupBy("n").agg(F.sum("n").alias("n_rows"))
     shares = tiers.selectExpr("n", "sum(n_rows) OVER (ORDER BY n DESC) / sum(n_rows) OVER () AS head_share")
-    joined = moments.join(medians, "item_id").join(catalog, "item_id", "left").join(F.broadcast(shares), "n")
-    return joined.select("item_id", "title", "n", "n_users", "mean_rating", "median_rating", "sd_rating", "head_share")
-
-
-def user_activity(ratings: DataFrame) -> DataFrame:
-    """Per user how much, how kindly and over what time they rate."""
     return (
-        ratings.where(on_scale())
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_distinct("item_id").alias("n_movies"),
-            F.avg("rating").alias("mean_rating"),
-            F.stddev_samp("rating").alias("sd_rating"),
-            F.expr("count_if(rating = rint(rating))").alias("n_whole_stars"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_distinct(epoch_day(F.col("ts"))).alias("n_days"),
-        )
+        moments.join(raters, "item_id")
+        .join(medians, "item_id")
+        .join(catalog, "item_id", "left")
+        .join(F.broadcast(shares), "n")
+        .select("item_id", "title", "n", "n_users", "mean_rating", "median_rating", "sd_rating", "head_share")
     )
 
 
-def genre_year_totals(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Ratings, users, movies and mean rating by genre and release year, by each alone, and overall.
-
-    A cube over exploded genres would count a rating once per genre in the subtotals. So each movie is instead
-    given the list of all groups that it belongs to.
-    """
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """Per user how much, how kindly and over what time they rate."""
     ratings = ratings.where(on_scale())
-    features = catalog_features(catalog).withColumn("genres", genre_labels(F.col("genres")))
-    group = ["by_genre", "genre", "by_year", "release_year"]
-
-    movies = ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    movies = _repeat_per_group(movies.join(features, "item_id", "left"))
-    users = _repeat_per_group(lookup(ratings, features, "item_id")).select(*group, "user_id").distinct()
-    totals = (
-        movies.unionByName(users, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.sum("n").alias("n"),
-            F.count("user_id").alias("n_users"),
-            F.count("item_id").alias("n_movies"),
-            F.expr("sum(total) / sum(n)").alias("mean_rating"),
-        )
-    )
-    level = "IF(by_genre, IF(by_year, 'genre_year', 'genre'), IF(by_year, 'year', 'all')) AS level"
-    return totals.selectExpr(level, "genre", "release_year", "n", "n_users", "n_movies", "mean_rating")
-
-
-def _repeat_per_group(rows: DataFrame) -> DataFrame:
-    """Each row under each of its genres and under all genres, and in both cases under its year and under all years."""
-    all_then_each = "concat(array(NULL), IF(size(genres) > 0, genres, array(NULL)))"
-    return (
-        rows.selectExpr("*", f"posexplode({all_then_each}) AS (position, genre)")
-        .selectExpr("*", "position > 0 AS by_genre", "explode(array(true, false)) AS by_year")
-        .withColumn("release_year", F.expr("IF(by_year, release_year, NULL)"))
+    totals = ratings.groupBy("user_id").agg(
+        *_moments(),
+        F.expr("count_if(rating = rint(rating))").alias("n_whole_stars"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    movies = _count_distinct(ratings, "user_id", F.col("item_id"), "n_movies")
+    days = _count_distinct(ratings, "user_id", epoch_day(F.col("ts")), "n_days")
+    joined = totals.join(movies, "user_id").join(days, "user_id")
+    return joined.select("user_id", "n", "n_movies", *totals.columns[2:], "n_days")
 
 
 def monthly_trend(ratings: DataFrame) -> DataFrame:
@@ -126,3 +85,12 @@ def monthly_trend(ratings: DataFrame) -> DataFrame:
         "n_half_stars",
         f"sum(total) {trailing} / sum(n) {trailing} AS trailing_mean",
     )
+
+
+def _moments() -> list[Column]:
+    return [F.count("*").alias("n"), F.avg("rating").alias("mean_rating"), F.stddev_samp("rating").alias("sd_rating")]
+
+
+def _count_distinct(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Counted by itself, since other aggregates would be shuffled along with every distinct value."""
+    return rows.groupBy(key).agg(F.count_distinct(value).alias(name))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import starmap
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,10 +14,10 @@ from halfstar.functions.catalog import genre_labels, genre_tokens
 from halfstar.functions.stars import MAX_RATING, MIN_RATING, RATING_STEP, on_scale, rating_band
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_running_count
-from halfstar.operators.reports import stack_tables
+from halfstar.operators.reports import stack_tables, union_padded
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, unpack
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, small_table
 
 ON_SCALE = f"rating BETWEEN {MIN_RATING} AND {MAX_RATING}"
 ROW_CHECKS = {
@@ -27,31 +28,28 @@ ROW_CHECKS = {
     "null_ts": "ts IS NULL",
     "unset_clock": "ts <= 0",
 }
+SURPLUS_CHECKS = {"surplus_copies": RATING_COLUMNS, "surplus_pairs": ("user_id", "item_id")}
 ENDS_IN_YEAR = r"\(\d\d\d\d\)\z"
 
 
 def audit_ratings(tables: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
-    """``table_name``, ``check_name`` and the number ``n`` of rows that fail the check, 0 included.
-
-    The rows are read once and rolled up from distinct rows to pairs to movies, which yields the surplus at each step.
-    """
+    """``table_name``, ``check_name`` and the number ``n`` of rows that fail the check, 0 included."""
     rows = stack_tables({name: table.select(*RATING_COLUMNS) for name, table in tables.items()}, "table_name")
-    distinct_rows = rows.groupBy(*rows.columns).count()
-    movies = distinct_rows.groupBy("table_name", "item_id").agg(
-        *(F.expr(f"sum(IF({failed}, count, 0)) AS `{name}`") for name, failed in ROW_CHECKS.items()),
-        F.expr("sum(count - 1) AS surplus_copies"),
-        F.expr("sum(count) - count(DISTINCT user_id) AS surplus_pairs"),
-    )
-    listed = catalog.selectExpr("item_id", "true AS is_listed")
-    movies = movies.join(listed, "item_id", "left").withColumn("unlisted_movie", F.expr("IF(is_listed, 0, `rows`)"))
-
-    checks = [*ROW_CHECKS, "unlisted_movie", "surplus_copies", "surplus_pairs"]
-    every_table = catalog.sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
-    totals = (
-        movies.unionByName(every_table, allowMissingColumns=True)
-        .groupBy("table_name")
-        .agg(*(F.expr(f"coalesce(sum(`{name}`), 0) AS `{name}`") for name in checks))
+    failures = (
+        rows.groupBy("table_name", "item_id")
+        .agg(*(F.expr(f"count_if({failed})").alias(name) for name, failed in ROW_CHECKS.items()))
+        .join(catalog.selectExpr("item_id", "true AS is_listed"), "item_id", "left")
+        .withColumn("unlisted_movie", F.expr("IF(is_listed, 0, `rows`)"))
     )
+
+    def surplus(name: str, columns: Sequence[str]) -> DataFrame:
+        repeated = rows.groupBy("table_name", *columns).count().where("count > 1")
+        return repeated.selectExpr("table_name", f"count - 1 AS {name}")
+
+    every_table = small_table(catalog.sparkSession, [(name,) for name in tables], "table_name string")
+    findings = union_padded([failures, *starmap(surplus, SURPLUS_CHECKS.items()), every_table])
+    checks = [*ROW_CHECKS, "unlisted_movie", *SURPLUS_CHECKS]
+    totals = findings.groupBy("table_name").agg(*(F.expr(f"coalesce(sum(`{name}`), 0)").alias(name) for name in checks))
     return totals.unpivot("table_name", checks, "check_name", "n")
 
 

@@ -22,10 +22,13 @@ SALT = "_salt"
 _probed: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as the planner knows it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(table: DataFrame, n_pieces: int = 1) -> bool:
+    """Whether the table's size, as the planner knows it, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    :param n_pieces: ask this of one of so many equal pieces of the table.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * n_pieces
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -62,13 +65,8 @@ def lookup(
         rows = rows.withColumn(SALT, _salt(n_salts))
 
     for table, small in zip(tables, is_small):
-        if small:
-            rows = _join(rows, F.broadcast(table), keys, how, match_null)
-        elif n_salts is None:
-            rows = _join(rows, table, keys, how, match_null)
-        else:
-            copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-            rows = _join(rows, copies, [*keys, SALT], how, match_null)
+        table = F.broadcast(table) if small else _prepare_for_shuffle(table, n_salts)
+        rows = _join(rows, table, [*keys, SALT] if SALT in table.columns else keys, how, match_null)
     return rows if n_salts is None else rows.drop(SALT)
 
 
@@ -89,6 +87,14 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return _join(left, right, keys, how, match_null=True)
 
 
+def _prepare_for_shuffle(table: DataFrame, n_salts: Column | None) -> DataFrame:
+    """Copy the table's rows to each salt. If its partitions are small, hashing them spares sorting the other side."""
+    can_hash = fits_broadcast(table, n_pieces=shuffle_partitions(table.sparkSession))
+    if n_salts is not None:
+        table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return table.hint("shuffle_hash") if can_hash else table
+
+
 def _salt(n_salts: Column) -> Column:
     # Unlike a random number, the input partition is the same when a lost task runs again.
     # Unlike a hash of the row, it also separates identical rows.

@@ -14,7 +14,11 @@ def stack_tables(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
 
 
+def union_padded(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all tables, with null in the columns that a row's table lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def merge_single_rows(rows: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     """One row with the given columns, each taken from the one-row table that has it."""
-    padded = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
-    return padded.selectExpr(*(f"max({column}) AS {column}" for column in columns))
+    return union_padded(rows).selectExpr(*(f"max({column}) AS {column}" for column in columns))

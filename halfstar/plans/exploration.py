@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators import activity, popularity, profiling
+from halfstar.operators import activity, popularity, profiling, subtotals
 from halfstar.operators.audience import audience_by_period, sketch_months
 from halfstar.operators.catalog import count_by_movie
 from halfstar.operators.reports import stack_tables
 from halfstar.sources.scratch import materialize, materialize_and_measure
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, read_table
+from halfstar.sources.tables import RATING_COLUMNS, read_table, read_tables
 
 EXPLORATION_TABLES = (
     "set_sizes",
@@ -26,8 +26,8 @@ EXPLORATION_TABLES = (
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all tables of the exploration report, and return their headline counts by section and label."""
-    dev, validation = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "validation_ratings")
-    tables = write_exploration(Store(spark, output_dir), dev, validation, read_table(spark, data_dir, "movies"))
+    dev, validation, catalog = read_tables(spark, data_dir, "ratings", "validation_ratings", "movies")
+    tables = write_exploration(Store(spark, output_dir), dev, validation, catalog)
     sections = {
         "rows": tables["set_sizes"].selectExpr("split AS label", "n"),
         "distinct": tables["distinct_counts"].selectExpr("stack(2, 'movies', n_items, 'users', n_users) AS (label, n)"),
@@ -112,7 +112,7 @@ def approx_audience_by_period(spark: SparkSession, data_dir: str, output_dir: st
 
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each movie's valid ratings and say how far into the long tail it lies."""
-    return activity.movie_statistics(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return activity.movie_statistics(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total ratings, users and movies by genre and release year, with subtotals that count each rating once."""
-    return activity.genre_year_totals(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return subtotals.genre_year_totals(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _movie_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_by_movie(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    return count_by_movie(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
 def _ratings_and_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -30,7 +30,7 @@ MOVIES = [
     (5, "Vorn (1995)\n", "Quest"),
     (6, "Vorn (١٩٩٥)", "Quest"),
     (7, "F\u00e9erie (2001)", "Quest"),
-    (8, "FE\u0301ERIE  (2001)", "Quest"),
+    (8, "FE\u0301ERIE  (2001)", "|".join(f"label {number}" for number in range(70))),
 ]
 
 ODD_USERS = (BIGGEST, SMALLEST, -7, 0, 1)

@@ -36,10 +36,12 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed, names):
         assert physical_plan(joined).count("Exchange hashpartitioning(key#") == 1
 
 
-def test_only_a_table_within_the_limit_is_broadcast(spark, skewed, names):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert "BroadcastHashJoin" in physical_plan(lookup(skewed, names.limit(5), "key"))
-        assert "Broadcast" not in physical_plan(lookup(skewed, names, "key"))
+@pytest.mark.parametrize(("limit", "join"), [("1m", "BroadcastHash"), ("100k", "ShuffledHash"), ("10k", "SortMerge")])
+def test_the_size_of_the_table_decides_how_it_is_joined(spark, skewed, names, limit, join):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup(skewed, names, "key")
+        assert f"{join}Join" in physical_plan(joined)
+        assert rows_of(joined.selectExpr("count(*)", "count(name)")) == [(N_ROWS, N_ROWS // 2)]
 
 
 def test_keys_of_different_types_are_refused(skewed, names):
