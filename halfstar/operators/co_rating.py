@@ -125,6 +125,10 @@ def shared_members(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
     :param left: distinct ``left_id`` and ``member``.
     :param right: distinct ``right_id`` and ``member``.
     """
-    of_left = lookup(left, pairs.where("left_size <= right_size"), "left_id", "inner")
-    of_right = lookup(right, pairs.where("left_size > right_size"), "right_id", "inner")
-    return of_left.join(right, ["right_id", "member"]).unionByName(of_right.join(left, ["left_id", "member"]))
+
+    def walk(walked: DataFrame, walked_id: str, probed: DataFrame, probed_id: str, chosen: str) -> DataFrame:
+        members = lookup(walked, pairs.where(chosen), walked_id, "inner")
+        return lookup(members, probed, [probed_id, "member"], "inner")
+
+    of_left = walk(left, "left_id", right, "right_id", "left_size <= right_size")
+    return of_left.unionByName(walk(right, "right_id", left, "left_id", "left_size > right_size"))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import score_band
-from halfstar.operators.effects import DEFAULT_LAM, GENRES, ITEM, MONTH, USER, YEAR, EffectModel, fit_effects
+from halfstar.operators.effects import DEFAULT_LAM, GENRES, ITEM, MONTH, USER, YEAR, EffectModel
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.tuning import Sweep
 from halfstar.sources.tables import small_table
 
@@ -47,7 +48,7 @@ def fit_as_published(development: DataFrame, catalog: DataFrame, train_mean: flo
     """The five-effect model with the two quirks of the study's published figure.
 
     It keeps the mean of the train set, and doesn't take the genres effect out before fitting the month's.
-    Use :func:`halfstar.operators.effects.fit_effects` unless that figure has to be matched.
+    Use :func:`halfstar.operators.fitting.fit_effects` unless that figure has to be matched.
     """
     terms = (ITEM, USER, GENRES, YEAR, replace(MONTH, ignores=(GENRES.name,)))
     return fit_effects(development, catalog, terms, lam, base=EffectModel(train_mean))

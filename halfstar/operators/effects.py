@@ -4,37 +4,25 @@ Terms are fitted once each, in order. The effect of a key value with ``n`` rows
 
     sum(rating - mu - earlier effects) / (n + lam)
 
-Three choices keep that cheap at scale:
-
-* Neighbouring terms other than the user share one aggregation of the ratings, so any model takes at most
-  three passes over them.
-* A term's table holds ``n`` and the sum, not the effect. Models that differ only in their shrinkage are fitted
-  in the same passes, each with a slot in an array of sums, and share a slot while their earlier terms agree.
-* Every table is materialized, so plans grow with the number of terms instead of doubling with each.
+This module holds fitted models and applies them to rows; :mod:`halfstar.operators.fitting` makes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from itertools import chain, groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import release_year
 from halfstar.functions.dates import month_of_year
-from halfstar.functions.sql_text import sql_array, sql_double
-from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import gather_by, lookup
-from halfstar.sources.scratch import materialize, materialize_and_measure
+from halfstar.functions.sql_text import sql_double
+from halfstar.operators.joins import lookup
 
 # The shrinkage that jobs use unless they tune their own.
 DEFAULT_LAM = 4.75
 
-# From this many sums on, a partial aggregate is several times the size of the rating that it may come from.
-WIDE_FROM_SLOTS = 16
-
 ID_KEYS = ("item_id", "user_id")
 CATALOG_KEYS = ("genres", "release_year")
 
@@ -83,7 +71,7 @@ class Effect:
 
     @property
     def sum_sql(self) -> str:
-        return _slot_sql(self.term.sum_column, self.slot)
+        return slot_sql(self.term.sum_column, self.slot)
 
     @property
     def sql(self) -> str:
@@ -146,6 +134,10 @@ class EffectModel:
         return F.expr(f"rating - ({self.sql})")
 
 
+def slot_sql(column: str, slot: int | None) -> str:
+    return column if slot is None else f"{column}[{slot}]"
+
+
 def was_fitted(*terms: Term) -> Column:
     """On rows with effects attached: whether the row's value of each of these terms was fitted."""
     return F.expr(" AND ".join(f"{term.count_column} IS NOT NULL" for term in terms))
@@ -161,7 +153,7 @@ def attach_effects(
 ) -> DataFrame:
     """Keep every row and add the columns that the effects' formulas read.
 
-    The effects may belong to several models from one :func:`fit_variants`; each table is still joined once.
+    The effects may belong to several models that were fitted together; each table is still joined once.
     Keys that the rows lack, ``extra_keys`` included, are derived from ``ts`` and from the catalog.
     """
     tables: dict[str, list[DataFrame]] = {}
@@ -180,135 +172,3 @@ def attach_effects(
         keys_like = rows if key in rows.columns else None
         joined = lookup(joined, key_tables, key, match_null=key not in ID_KEYS, keys_like=keys_like)
     return joined
-
-
-def fit_effects(
-    ratings: DataFrame,
-    catalog: DataFrame | None = None,
-    terms: Sequence[Term] = ALL_TERMS,
-    lam: float = DEFAULT_LAM,
-    base: EffectModel | None = None,
-) -> EffectModel:
-    """Fit one model with the same shrinkage for all terms. See :func:`fit_variants`."""
-    return fit_variants(ratings, catalog, terms, [dict.fromkeys(terms, lam)], base)[0]
-
-
-def fit_variants(
-    ratings: DataFrame,
-    catalog: DataFrame | None,
-    terms: Sequence[Term],
-    variants: Sequence[Mapping[Term, float]],
-    base: EffectModel | None = None,
-) -> list[EffectModel]:
-    """Fit a model per variant, all in the same passes over the rows that are rated within the scale.
-
-    :param terms: the order of fitting.
-    :param variants: for each model, the shrinkage of each term. A term that is absent is left out.
-    :param base: a model whose mean and effects are kept, the terms being fitted on what it leaves unexplained.
-        It must know every key value of the ratings.
-    """
-    if not terms or not variants:
-        raise ValueError("at least one term and one variant are needed")
-    if any(lam < 0 for variant in variants for lam in variant.values()):
-        raise ValueError("shrinkage must not be negative")
-    passes = [list(neighbours) for _, neighbours in groupby(terms, key=lambda term: term.key == USER.key)]
-    for neighbours in passes:
-        _check_ignored_terms(neighbours)
-
-    ratings = ratings.where(on_scale())
-    models = [base] * len(variants) if base else []
-    for neighbours in passes:
-        keys = list(dict.fromkeys(term.key for term in neighbours))
-        name = neighbours[0].name if len(neighbours) == 1 else "cell"
-        rows = attach_effects(ratings, chain.from_iterable(model.effects for model in models), catalog, keys)
-        if models:
-            residuals = [f"rating - ({model.sql})" for model in models]
-            if keys == [USER.key] and len(set(residuals)) >= WIDE_FROM_SLOTS:
-                rows = gather_by(rows, USER.key, keys_like=ratings)
-            cells, slots = _totals(rows, keys, name, "1L", residuals)
-        else:
-            cells, mean = _totals_around_mean(rows, keys, name)
-            models, slots = [mean] * len(variants), [None] * len(variants)
-        added = _fit_on_cells(cells, slots, neighbours, variants)
-        models = [replace(model, effects=(*model.effects, *effects)) for model, effects in zip(models, added)]
-    return models
-
-
-def absorb_ratings(model: EffectModel, ratings: DataFrame, catalog: DataFrame | None = None) -> list[Effect]:
-    """The effects of the key values in some new ratings, after adding these to the model's counts and sums.
-
-    Terms learn in order, each from what the updated earlier ones leave unexplained. The mean and the residuals of
-    older ratings stay as they are, so the work depends on the new ratings alone.
-    """
-    rows = materialize(model.attach(ratings.where(on_scale()), catalog), "new-ratings")
-    updated: list[Effect] = []
-    for effect in model.effects:
-        term, earlier = effect.term, replace(model, effects=tuple(updated))
-        outdated = [column for known in earlier.terms for column in (known.count_column, known.sum_column)]
-        totals = (
-            earlier.attach(rows.drop(*outdated))
-            .groupBy(term.key)
-            .agg(
-                F.expr(f"coalesce(max({term.count_column}), 0) + count(*) AS {term.count_column}"),
-                F.expr(f"coalesce(max({effect.sum_sql}), 0) + sum(rating - ({earlier.sql})) AS {term.sum_column}"),
-            )
-        )
-        updated.append(Effect(term, effect.lam, materialize(totals, f"{term.name}-totals")))
-    return updated
-
-
-def _check_ignored_terms(neighbours: list[Term]) -> None:
-    for position, term in enumerate(neighbours):
-        if not set(term.ignores) <= {earlier.name for earlier in neighbours[:position]}:
-            raise ValueError(f"term {term.name} can only ignore earlier terms on its side of the user term")
-
-
-def _fit_on_cells(
-    cells: DataFrame, cell_slots: list[int | None], terms: list[Term], variants: Sequence[Mapping[Term, float]]
-) -> list[list[Effect]]:
-    """Each variant's effects, from residual totals per combination of the terms' keys."""
-    fitted: list[list[Effect]] = [[] for _ in variants]
-    for term in terms:
-        table, slots = (cells, cell_slots) if len(terms) == 1 else _totals_of_cells(cells, cell_slots, term, fitted)
-        for effects, variant, slot in zip(fitted, variants, slots):
-            if term in variant:
-                effects.append(Effect(term, float(variant[term]), table, slot))
-    return fitted
-
-
-def _totals_of_cells(
-    cells: DataFrame, cell_slots: list[int | None], term: Term, fitted: list[list[Effect]]
-) -> tuple[DataFrame, list[int | None]]:
-    """A term's totals, after taking out of each cell what the terms already fitted on the cells explain."""
-    removed = [[effect for effect in effects if effect.term.name not in term.ignores] for effects in fitted]
-    residuals = [
-        " - ".join([_slot_sql("cell_sum", slot), *(f"cell_n * ({effect.sql})" for effect in effects)])
-        for slot, effects in zip(cell_slots, removed)
-    ]
-    return _totals(attach_effects(cells, chain.from_iterable(removed)), [term.key], term.name, "cell_n", residuals)
-
-
-def _totals(
-    rows: DataFrame, keys: list[str], name: str, weight: str, values: list[str]
-) -> tuple[DataFrame, list[int | None]]:
-    """Materialize the sums of the values per key, and give each value's slot. Equal formulas share one."""
-    formulas = list(dict.fromkeys(values))
-    if len(formulas) == 1:
-        sums, slots = f"sum({formulas[0]})", [None] * len(values)
-    else:
-        sums, slots = sql_array(f"sum({formula})" for formula in formulas), list(map(formulas.index, values))
-    totals = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS {name}_n"), F.expr(f"{sums} AS {name}_sum"))
-    return materialize(totals, f"{name}-totals"), slots
-
-
-def _totals_around_mean(rows: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, EffectModel]:
-    """The first pass also finds the mean: total the ratings themselves, and subtract the mean afterwards."""
-    count, total = f"{name}_n", f"{name}_sum"
-    totals = rows.groupBy(*keys).agg(F.count("*").alias(count), F.sum("rating").alias(total))
-    totals, overall = materialize_and_measure(totals, f"{name}-totals", n=F.sum(count), total=F.sum(total))
-    mean = EffectModel(overall["total"] / overall["n"], overall["n"]) if overall["n"] else EffectModel(None, 0)
-    return totals.withColumn(total, F.expr(f"{total} - {count} * {mean.sql}")), mean
-
-
-def _slot_sql(column: str, slot: int | None) -> str:
-    return column if slot is None else f"{column}[{slot}]"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import genre_labels
 from halfstar.functions.metrics import count_missing, rmse, score_band, strict_rmse
 from halfstar.functions.stars import BIN_WIDTH, MAX_RATING, MIN_RATING, bin_number, clamp, on_scale
-from halfstar.operators.effects import DEFAULT_LAM, ID_TERMS, ITEM, USER, EffectModel, Term, fit_variants, was_fitted
+from halfstar.operators.effects import DEFAULT_LAM, ID_TERMS, ITEM, USER, EffectModel, Term, was_fitted
+from halfstar.operators.fitting import fit_variants
 from halfstar.operators.joins import lookup, with_known_size
 from halfstar.operators.profiling import QUANTILE_ACCURACY
 from halfstar.operators.reports import merge_single_rows

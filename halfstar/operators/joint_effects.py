@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import on_scale
-from halfstar.operators.effects import DEFAULT_LAM, ITEM, fit_effects
+from halfstar.operators.effects import DEFAULT_LAM, ITEM
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, materialize_and_measure
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.stars import on_scale
 from halfstar.operators import evaluation
 from halfstar.operators.comparison import fit_as_published, fit_on_mixed_sources
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ITEM, USER, EffectModel, fit_effects, was_fitted
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ITEM, USER, EffectModel, was_fitted
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.inference import bootstrap_rmse
 from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import DEFAULT_SEED

@@ -23,9 +23,9 @@ from halfstar.operators.effects import (
     EffectModel,
     Term,
     attach_effects,
-    fit_effects,
 )
 from halfstar.operators.evaluation import clamping_gain
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joint_effects import fit_jointly
 from halfstar.operators.scoring import score_holdout
 from halfstar.operators.splits import COVERED, with_coverage

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import tuning
+from halfstar.operators.backtest import backtest_by_year
 from halfstar.operators.comparison import comparison_table
-from halfstar.operators.effects import DEFAULT_LAM, fit_effects
+from halfstar.operators.cross_validation import N_FOLDS, cross_validate
+from halfstar.operators.effects import DEFAULT_LAM
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.inference import blend_weights, gain_per_term
-from halfstar.operators.resampling import N_FOLDS, backtest_by_year, cross_validate
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, read_tables
 

@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import run_together
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_TERMS, EffectModel, Term, fit_effects
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_TERMS, EffectModel, Term
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.insights import effect_changes, list_effects
 from halfstar.operators.saved_models import load_model, save_model
 from halfstar.operators.scoring import score_requests

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.concurrency import run_together
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import MAX_RATING, MIN_RATING
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, absorb_ratings, attach_effects
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, attach_effects
+from halfstar.operators.fitting import absorb_ratings
 from halfstar.operators.joins import join_matching_nulls
 from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest

@@ -1,8 +1,9 @@
 import pytest
 
 from halfstar.operators.comparison import comparison_table, fit_as_published
-from halfstar.operators.effects import ALL_TERMS, ITEM, MONTH, USER, Term, fit_effects, fit_variants
+from halfstar.operators.effects import ALL_TERMS, ITEM, MONTH, USER, Term
 from halfstar.operators.evaluation import summarize_error
+from halfstar.operators.fitting import fit_effects, fit_variants
 from halfstar.operators.insights import list_effects
 from halfstar.operators.saved_models import load_model, save_model
 from halfstar.operators.scoring import score_holdout, score_requests

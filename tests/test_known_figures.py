@@ -4,8 +4,9 @@ import duckdb
 import pytest
 
 from halfstar.operators.comparison import comparison_table, fit_as_published, fit_on_mixed_sources
-from halfstar.operators.effects import ITEM, fit_effects
+from halfstar.operators.effects import ITEM
 from halfstar.operators.evaluation import summarize_error
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.scoring import score_holdout
 from halfstar.operators.tuning import sweep_shrinkage
 

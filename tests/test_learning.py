@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from halfstar.operators.clusters import cluster_users
-from halfstar.operators.effects import ITEM, fit_effects
+from halfstar.operators.effects import ITEM
 from halfstar.operators.factors import fit_factors
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.saved_models import load_factor_model
 from halfstar.operators.segments import recommend_by_audience
 from halfstar.plans import latent_factors, models, recommendations, shared_sql, similarity

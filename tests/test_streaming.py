@@ -1,6 +1,8 @@
 """Streams get their input in several deliveries, and are stopped between writing a batch and recording it."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,6 +89,22 @@ def test_each_text_file_is_loaded_once(spark, tmp_path):
     assert_same_rows(rejected, [("a.dat", "1::2::9::4", "off_scale"), ("b.dat", "", "bad_shape")])
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    folder, store = tmp_path / "in", Store(spark, str(tmp_path / "out"))
+    folder.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.stream_ingest_ratings, spark, str(folder), store.root.path, every="100 milliseconds")
+        deadline = time.monotonic() + 120
+        for number in range(2):
+            (folder / ".arriving").write_text(f"{number}::2::3::4\n")
+            (folder / ".arriving").rename(folder / f"{number}.dat")
+            while not store.root.contains(f"checkpoint/commits/{number}") and time.monotonic() < deadline:
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(job.result(), [("0.dat", 0, 2, 3.0, 4), ("1.dat", 1, 2, 3.0, 4)])
+
+
 def test_online_model_predicts_from_earlier_batches_only(spark, table, tmp_path):
     def append(name, rows):
         table(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
