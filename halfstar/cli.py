@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from halfstar.plans import (
     study,
 )
 from halfstar.session import build_session
+from halfstar.sources.tables import check_columns
 from halfstar.streaming import ingest as streaming_ingest
 from halfstar.streaming import learning, popularity, scoring
 
@@ -89,7 +91,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
-    result = job(build_session(options.pop("master")), **options)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("halfstar").setLevel(logging.INFO)
+    spark = build_session(options.pop("master"))
+    if "data_dir" in options:
+        check_columns(spark, options["data_dir"])
+    result = job(spark, **options)
     if result_path:
         result.write.parquet(result_path)
     else:

@@ -57,7 +57,9 @@ def cluster_users(
     profiles = materialize(users.withColumn("shares", F.expr(shares)).drop("counts"), "profiles")
     profiles = profiles.withColumn("features", array_to_vector("shares"))
 
-    model = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="cluster").fit(profiles)
+    # The block solver fails if there are fewer different profiles than clusters.
+    k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, solver="row", predictionCol="cluster")
+    model = k_means.fit(profiles)
     return materialize(model.transform(profiles).select("user_id", "top_genre", "n_total", "cluster"), "clusters")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 from itertools import count
 
@@ -13,6 +14,8 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """Per component its lowest movie as ``component_id``, and ``n_users``, ``n_movies`` and ``n_ratings``.
@@ -49,6 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("explode(array(a, b)) AS node").distinct().selectExpr("node", "node AS label")
     by_id = True
     for iteration in count():
+        log.info("%d edges are left after %d passes", n_edges, iteration)
         if not n_edges:
             return labels
         offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (label, candidate)")

@@ -1,4 +1,4 @@
-"""How far a holdout's verdict can be trusted: intervals, significance and regression weights."""
+"""How far a holdout's verdict can be trusted: intervals, significance, regression weights and noise."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import squared_error
+from halfstar.functions.stars import on_scale
 from halfstar.operators.effects import EffectModel
 from halfstar.operators.sampling import DEFAULT_SEED, HASH_RANGE, number_copies, random_key
 from halfstar.operators.scoring import score_holdout
@@ -104,3 +105,17 @@ def blend_weights(model: EffectModel, holdout: DataFrame, catalog: DataFrame | N
             moments[row, column] = moments[column, row] = mean
         weights = np.linalg.lstsq(moments[:-1, :-1], moments[:-1, -1], rcond=1e-12)[0].tolist()
     return small_table(holdout.sparkSession, zip(names, weights), "term string, weight double")
+
+
+def noise_floor(ratings: DataFrame) -> DataFrame:
+    """One row on the movies that a user rated more than once: ``n_pairs``, ``n_changed`` and ``noise_rmse``.
+
+    That is the pooled standard deviation within a pair. Copies of a whole row are no second opinion and count once.
+    """
+    opinions = ratings.where(on_scale()).select(*RATING_COLUMNS).distinct()
+    pairs = opinions.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.var_samp("rating").alias("variance"))
+    return pairs.where("n > 1").selectExpr(
+        "count(*) AS n_pairs",
+        "count_if(variance > 0) AS n_changed",
+        "sqrt(sum((n - 1) * variance) / sum(n - 1)) AS noise_rmse",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Hot keys are spotted in a sample. It decides where rows are joined, never which rows are.
 PROBE_FRACTION = 0.02
 # Any further key holds under a thousandth of the rows, which adaptive execution evens out by itself.
@@ -110,6 +113,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         counts = dict(probe.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
         n_probed = counts.pop(None, 0)
         known[tuple(keys)] = [key_hash for key_hash, count in counts.items() if 2 * count > n_probed / n_partitions]
+        log.debug("found %d hot values of %s", len(known[tuple(keys)]), keys)
     hot_hashes = known[tuple(keys)]
     return F.when(F.xxhash64(*keys).isin(hot_hashes), n_partitions).otherwise(1) if hot_hashes else None
 

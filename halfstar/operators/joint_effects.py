@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 TOLERANCE = 5e-4
 MAX_ITERATIONS = 500
 
@@ -43,6 +47,7 @@ def fit_jointly(
             along=F.expr(f"sum((n + {sql_double(lam)}) * step * (step - last_step))"),
             change=F.expr(f"sum((n + {sql_double(lam)}) * pow(step - last_step, 2))"),
         )
+        log.info("iteration %d moves movie effects by up to %.2g", iteration, measured["longest_step"])
         if measured["longest_step"] <= tolerance:
             return items.selectExpr("'item' AS term", "item_id AS key_id", "n", "effect").union(
                 users.selectExpr("'user'", "user_id", "n", "effect")

@@ -10,7 +10,7 @@ from halfstar.operators import evaluation
 from halfstar.operators.comparison import fit_as_published, fit_on_mixed_sources
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ITEM, USER, EffectModel, was_fitted
 from halfstar.operators.fitting import fit_effects
-from halfstar.operators.inference import bootstrap_rmse
+from halfstar.operators.inference import bootstrap_rmse, noise_floor
 from halfstar.operators.joins import lookup
 from halfstar.operators.sampling import DEFAULT_SEED
 from halfstar.operators.scoring import score_holdout
@@ -89,6 +89,11 @@ def rmse_bootstrap_interval(
     return bootstrap_rmse(_score_validation(spark, data_dir, lam), seed=seed)
 
 
+def rating_noise_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from users who rated a movie twice how low any model's RMSE can get."""
+    return noise_floor(read_table(spark, data_dir, "ratings"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "ratings", "tuning_ratings", "movies")
 

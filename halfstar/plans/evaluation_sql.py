@@ -91,3 +91,13 @@ FROM ({VALIDATION_PREDICTIONS})
 LEFT JOIN (SELECT user_id, item_id, list(rating) AS given FROM {TRAIN} GROUP BY ALL) USING (user_id, item_id)
 GROUP BY overlap
 """
+
+RATING_NOISE_FLOOR = f"""
+WITH repeated AS (
+    SELECT (user_id, item_id) AS pair, rating - avg(rating) OVER same AS deviation,
+           min(rating) OVER same < max(rating) OVER same AS changed
+    FROM (SELECT DISTINCT * FROM {TRAIN}) WINDOW same AS (PARTITION BY user_id, item_id) QUALIFY count(*) OVER same > 1)
+SELECT count(DISTINCT pair) AS n_pairs, count(DISTINCT pair) FILTER (changed) AS n_changed,
+       sqrt(sum(deviation * deviation) / (count(*) - n_pairs)) AS noise_rmse
+FROM repeated
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.operators.catalog import catalog_of, enrich, latest_entries
-from halfstar.operators.comparison import METHODS, comparison_table, fit_as_published
+from halfstar.operators.comparison import comparison_table, fit_as_published
 from halfstar.operators.evaluation import summarize_error
 from halfstar.operators.reports import stack_tables
 from halfstar.operators.sampling import DEFAULT_SEED
@@ -31,6 +32,8 @@ from halfstar.sources.store import Store
 from halfstar.sources.tables import FACT_COLUMNS, FACT_SCHEMA, RATING_COLUMNS, read_tables
 from halfstar.sources.text import LOADED, check_rating_lines, parse_catalog_lines
 
+log = logging.getLogger(__name__)
+
 SETS = ("dev", "validation")
 # A stored set may also say how it was drawn.
 SET_SCHEMAS = (FACT_SCHEMA, f"{FACT_SCHEMA}, stratum int, drawn boolean")
@@ -102,12 +105,16 @@ def study_end_to_end(
         "test": store.read("test_predictions"),
         "validation": store.read("validation_predictions"),
     }
-    lam = F.lit(_tuned_step(store).lam).alias("lam")
+    final = _last_step(store, "results")
+    log.info("the final RMSE is %s (%s), at lam %s", final.rmse, final.score, final.lam)
+    lam = F.lit(final.lam).alias("lam")
     return enrich(stack_tables(parts, "split"), catalog).select(*FACT_COLUMNS, "split", lam, "prediction")
 
 
 def _run_stage(store: Store, tables: Sequence[str], stage: Callable[..., object], *arguments: object) -> None:
-    if not store.has_finished(tables):
+    if store.has_finished(tables):
+        log.info("keeping the finished tables %s", ", ".join(tables))
+    else:
         stage(store, *arguments)
 
 
@@ -164,7 +171,7 @@ def _compare_models(store: Store, catalog: DataFrame) -> None:
 
 
 def _evaluate_final_model(store: Store, dev: DataFrame, validation: DataFrame, catalog: DataFrame) -> None:
-    tuned = _tuned_step(store)
+    tuned = _last_step(store, "model_comparison")
     model = fit_as_published(dev, catalog, tuned.mu, tuned.lam)
     predictions = score_holdout(model, validation, catalog).select(*RATING_COLUMNS, "prediction")
     final = summarize_error(store.write("validation_predictions", predictions)).select(
@@ -174,5 +181,5 @@ def _evaluate_final_model(store: Store, dev: DataFrame, validation: DataFrame, c
     store.write("results", nine_rows.coalesce(1).sortWithinPartitions("step"))
 
 
-def _tuned_step(store: Store) -> Row:
-    return store.read("model_comparison").where(f"step = {len(METHODS)}").first()
+def _last_step(store: Store, table: str) -> Row:
+    return store.read(table).orderBy(F.desc("step")).first()

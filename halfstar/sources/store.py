@@ -12,6 +12,7 @@ writing a version again, as a restarted stream does, supersedes it. A table may
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -24,6 +25,8 @@ from halfstar.concurrency import run_together
 from halfstar.sources.filesystem import Location, escape_glob
 from halfstar.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 VERSION_PATTERN = "v[0-9]*.[0-9]*"
 
@@ -95,6 +98,7 @@ class Table(VersionedFolder):
         version = self.begin(number)
         rows.write.parquet(version.folder.path)
         version.commit(schema=rows.schema.jsonValue(), **notes)
+        log.info("wrote %s", version.folder.path)
         return self.scan([version])
 
     def read(self, number: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from halfstar.functions.stars import on_scale
-from halfstar.sources.filesystem import escape_glob
+from halfstar.sources.filesystem import Location, escape_glob
 
 RATING_TYPES = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
 RATING_COLUMNS = tuple(RATING_TYPES)
@@ -54,6 +54,15 @@ def read_valid_ratings(spark: SparkSession, data_dir: str, name: str = "ratings"
     return read_table(spark, data_dir, name).where(on_scale())
 
 
+def check_columns(spark: SparkSession, data_dir: str) -> None:
+    """Refuse a folder in which a table lacks a column. Reading it by its schema would silently give nulls."""
+    for name, schema in SCHEMAS.items():
+        if Location(spark, data_dir).contains(f"{name}.parquet"):
+            found = spark.read.parquet(escape_glob(f"{data_dir}/{name}.parquet")).columns
+            if missing := [column for column in StructType.fromDDL(schema).names if column not in found]:
+                raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
     """An input table as a stream of the files that are added to it.
 

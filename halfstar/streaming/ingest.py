@@ -14,26 +14,25 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators.joins import lookup
 from halfstar.operators.upsert import KeyedTable, add_up
 from halfstar.plans.maintenance import current_ratings_table
-from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from halfstar.sources.text import LOADED, check_rating_lines, stream_lines
 from halfstar.streaming.feed import drop_redeliveries, stream_feed
-from halfstar.streaming.runner import run_stream
+from halfstar.streaming.runner import StreamRunner
 
 
 def stream_ingest_ratings(
     spark: SparkSession, rating_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch a folder and load each rating file once: sound lines into ``ratings``, others into ``rejected_lines``."""
-    store = Store(spark, output_dir)
-    ratings, rejected = store.table("ratings"), store.table("rejected_lines")
+    runner = StreamRunner(spark, "ingest_ratings", output_dir, every)
+    ratings, rejected = runner.store.table("ratings"), runner.store.table("rejected_lines")
 
     def load(lines: DataFrame, batch_no: int) -> None:
         sound = lines.where(f"status = '{LOADED}'").select("file_name", *RATING_COLUMNS)
         unsound = lines.where(f"status != '{LOADED}'").select("file_name", "line", "status")
         run_together(spark, [partial(ratings.write, sound, batch_no), partial(rejected.write, unsound, batch_no)])
 
-    run_stream(check_rating_lines(stream_lines(spark, rating_dir)), store, load, every)
+    runner.run(check_rating_lines(stream_lines(spark, rating_dir)), load)
     return ratings.read_all()
 
 
@@ -41,14 +40,14 @@ def stream_enrich_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each event of the feed once to ``events``, with its movie's title and genres and the model's features."""
-    store = Store(spark, output_dir)
-    table = store.table("events")
+    runner = StreamRunner(spark, "enrich_feed", output_dir, every)
+    table = runner.store.table("events")
     movies = read_table(spark, data_dir, "movies").withColumn("release_year", release_year(F.col("title")))
 
     def append(events: DataFrame, batch_no: int) -> None:
         table.write(lookup(events, movies, "item_id").withColumn("rating_month", month_of_year(F.col("ts"))), batch_no)
 
-    run_stream(drop_redeliveries(stream_feed(spark, data_dir).drop("received_at")), store, append, every)
+    runner.run(drop_redeliveries(stream_feed(spark, data_dir).drop("received_at")), append)
     return table.read_all()
 
 
@@ -60,9 +59,9 @@ def stream_current_ratings(
     ``current_ratings`` holds the latest event per user and movie. Each batch takes the ratings that it replaces out
     of ``movie_totals`` and puts the new ones in. Copies and outdated events cancel out.
     """
-    store = Store(spark, output_dir)
-    latest = current_ratings_table(store)
-    totals = KeyedTable(store.table("movie_totals"), ["item_id"], add_up)
+    runner = StreamRunner(spark, "current_ratings", output_dir, every)
+    latest = current_ratings_table(runner.store)
+    totals = KeyedTable(runner.store.table("movie_totals"), ["item_id"], add_up)
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
         # Decimals, so that taking a rating out leaves no rounding error behind.
@@ -77,5 +76,5 @@ def stream_current_ratings(
         run_together(spark, [partial(latest.merge, events, batch_no), partial(totals.merge, changes, batch_no)])
 
     feed = stream_feed(spark, data_dir).where(on_scale() | F.isnull("rating"))
-    run_stream(feed.select(*RATING_COLUMNS, "event_id"), store, apply, every)
+    runner.run(feed.select(*RATING_COLUMNS, "event_id"), apply)
     return totals.read().where("n_users > 0").selectExpr("item_id", "n_users", "double(total) / n_users AS mean_rating")

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.concurrency import run_together
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import MAX_RATING, MIN_RATING
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, attach_effects
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, EffectModel, Term, attach_effects
 from halfstar.operators.fitting import absorb_ratings
 from halfstar.operators.joins import join_matching_nulls
+from halfstar.operators.saved_models import load_model
 from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
 from halfstar.plans.serving import current_model
@@ -20,7 +21,7 @@ from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings
 from halfstar.streaming.feed import stream_valid_events
-from halfstar.streaming.runner import run_stream
+from halfstar.streaming.runner import StreamRunner
 
 
 def stream_item_effects(
@@ -30,16 +31,16 @@ def stream_item_effects(
 
     :func:`read_item_effects` gives them at any time.
     """
-    store = Store(spark, output_dir)
-    totals = _item_totals(store)
+    runner = StreamRunner(spark, "item_effects", output_dir, every)
+    totals = _item_totals(runner.store)
 
     def add(ratings: DataFrame, version: int) -> None:
         totals.merge(ratings.selectExpr("item_id", "1L AS n", "rating AS total"), version)
 
     if not totals.exists():
         add(read_valid_ratings(spark, data_dir), version=0)
-    run_stream(stream_valid_events(spark, data_dir), store, lambda events, batch_no: add(events, batch_no + 1), every)
-    return read_item_effects(store)
+    runner.run(stream_valid_events(spark, data_dir), lambda events, batch_no: add(events, batch_no + 1))
+    return read_item_effects(runner.store)
 
 
 def read_item_effects(store: Store, lam: float = DEFAULT_LAM) -> DataFrame:
@@ -61,38 +62,54 @@ def stream_online_model(
 ) -> DataFrame:
     """Predict each batch of valid events, append that to ``predictions``, and then learn from the batch.
 
-    The five-effect model of the history is the start, and what is learned on top goes to ``learned_<term>``.
+    It starts from the five-effect model of the history, and :func:`read_online_model` gives the model at any time.
     A prediction draws on earlier batches only, which makes the error of these predictions an honest test.
     """
-    store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
-    start = current_model(store, data_dir, ALL_TERMS)
-    if start.mu is None:
-        start = replace(start, mu=(MIN_RATING + MAX_RATING) / 2)
+    runner = StreamRunner(spark, "online_model", output_dir, every)
+    store, catalog = runner.store, read_table(spark, data_dir, "movies")
+    start = _with_some_mean(current_model(store, data_dir, ALL_TERMS))
     predictions = store.table("predictions")
-    # Counts only grow, so the totals with the highest count are the latest.
-    learned = {
-        term: KeyedTable(store.table(f"learned_{term.name}"), [term.key], keep_greatest(term.count_column))
-        for term in start.terms
-    }
-
-    def current(effect: Effect, events: DataFrame, batch_no: int) -> Effect:
-        """The effect as it stood before this batch, for just the batch's keys."""
-        table, keys = learned[effect.term], events.select(effect.term.key).distinct()
-        totals = join_matching_nulls(effect.table, keys, table.keys, "semi").union(table.read_matching(keys, batch_no))
-        return replace(effect, table=materialize(table.combine(totals, table.keys), "current-totals"))
 
     def predict_and_learn(events: DataFrame, batch_no: int) -> None:
         model = start
         events = materialize(attach_effects(events, [], catalog, [term.key for term in start.terms]), "keyed")
         if predictions.versions(before=batch_no):
-            effects = run_together(spark, [partial(current, effect, events, batch_no) for effect in start.effects])
-            model = replace(start, effects=tuple(effects))
+            reads = [partial(_effect_for_batch, store, effect, events, batch_no) for effect in start.effects]
+            model = replace(start, effects=tuple(run_together(spark, reads)))
         answers = score_requests(model, events).selectExpr(
             "event_id", *RATING_COLUMNS, f"{batch_no}L AS batch_no", "fallback AS prediction"
         )
         updated = absorb_ratings(model, events)
-        saves = [partial(learned[effect.term].merge, effect.table, batch_no) for effect in updated]
+        saves = [partial(_learned(store, effect.term).merge, effect.table, batch_no) for effect in updated]
         run_together(spark, [partial(predictions.write, answers, batch_no), *saves])
 
-    run_stream(stream_valid_events(spark, data_dir), store, predict_and_learn, every)
+    runner.run(stream_valid_events(spark, data_dir), predict_and_learn)
     return predictions.read_all()
+
+
+def read_online_model(store: Store) -> EffectModel:
+    """The starting model with everything that has been learned since."""
+
+    def updated(effect: Effect) -> Effect:
+        learned = _learned(store, effect.term)
+        return replace(effect, table=learned.combine(effect.table.union(learned.read()), learned.keys))
+
+    start = _with_some_mean(load_model(store))
+    return replace(start, effects=tuple(map(updated, start.effects)))
+
+
+def _effect_for_batch(store: Store, start: Effect, events: DataFrame, batch_no: int) -> Effect:
+    """An effect as it stood before a batch, for just the batch's keys."""
+    learned, keys = _learned(store, start.term), events.select(start.term.key).distinct()
+    totals = join_matching_nulls(start.table, keys, learned.keys, "semi").union(learned.read_matching(keys, batch_no))
+    return replace(start, table=materialize(learned.combine(totals, learned.keys), "current-totals"))
+
+
+def _learned(store: Store, term: Term) -> KeyedTable:
+    """The totals of the key values that the feed has touched. Counts only grow, so the highest is the latest."""
+    return KeyedTable(store.table(f"learned_{term.name}"), [term.key], keep_greatest(term.count_column))
+
+
+def _with_some_mean(model: EffectModel) -> EffectModel:
+    """Without any history, learning starts from the middle of the scale."""
+    return replace(model, mu=(MIN_RATING + MAX_RATING) / 2) if model.mu is None else model

@@ -18,10 +18,10 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators.catalog import count_by_movie
 from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
 from halfstar.operators.upsert import KeyedTable, add_up
-from halfstar.sources.store import Store, Table
+from halfstar.sources.store import Table
 from halfstar.sources.tables import read_table
 from halfstar.streaming.feed import drop_redeliveries, is_on_time, stream_feed, stream_valid_events
-from halfstar.streaming.runner import run_stream
+from halfstar.streaming.runner import StreamRunner
 
 TREND_WINDOW = "7 days"
 TREND_SLIDE = "1 day"
@@ -31,9 +31,10 @@ def stream_top_titles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``top_titles`` current: the ten titles with the most valid events in the feed, and any that tie."""
-    store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
-    counts = KeyedTable(store.table("title_counts"), ["title"], add_up)
-    top = store.table("top_titles")
+    runner = StreamRunner(spark, "top_titles", output_dir, every)
+    catalog = read_table(spark, data_dir, "movies")
+    counts = KeyedTable(runner.store.table("title_counts"), ["title"], add_up)
+    top = runner.store.table("top_titles")
 
     def refresh(events: DataFrame, batch_no: int) -> None:
         counts.merge(count_by_movie(events, catalog).select("title", "n"), batch_no)
@@ -42,7 +43,7 @@ def stream_top_titles(
             touched = counts.read_matching(touched.select("title"), before=batch_no + 1)
         top.write(top_with_ties(_contenders(touched, top, batch_no), "n", TOP_K), batch_no)
 
-    run_stream(stream_valid_events(spark, data_dir).select("item_id"), store, refresh, every)
+    runner.run(stream_valid_events(spark, data_dir).select("item_id"), refresh)
     return top.read()
 
 
@@ -50,8 +51,8 @@ def stream_trending_movies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``trending_movies`` current: the ten most-rated movies of each seven-day window, by punctual events."""
-    store = Store(spark, output_dir)
-    trending = store.table("trending_movies")
+    runner = StreamRunner(spark, "trending_movies", output_dir, every)
+    trending = runner.store.table("trending_movies")
     punctual = stream_feed(spark, data_dir, whole_backlog=True).where(on_scale() & is_on_time())
     events = punctual.selectExpr("event_id", "item_id", "timestamp_seconds(ts) AS rated_at")
     counts = (
@@ -66,7 +67,7 @@ def stream_trending_movies(
         ranked = first_per_group(contenders, ["window_start"], [F.desc("n"), "item_id"], TOP_K)
         trending.write(ranked.select("window_start", "rank", "item_id", "n"), batch_no)
 
-    run_stream(counts, store, refresh, every, output_mode="update")
+    runner.run(counts, refresh, output_mode="update")
     return trending.read()
 
 
@@ -74,9 +75,10 @@ def stream_genre_daily_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``genre_daily_totals`` current from punctual, valid events; the unpunctual go to ``late_events``."""
-    store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
-    totals = KeyedTable(store.table("genre_daily_totals"), ["rating_day", "genre"], add_up)
-    late = store.table("late_events")
+    runner = StreamRunner(spark, "genre_daily_counts", output_dir, every)
+    catalog = read_table(spark, data_dir, "movies")
+    totals = KeyedTable(runner.store.table("genre_daily_totals"), ["rating_day", "genre"], add_up)
+    late = runner.store.table("late_events")
 
     def count(events: DataFrame, batch_no: int) -> None:
         added = (
@@ -90,7 +92,7 @@ def stream_genre_daily_counts(
         run_together(spark, [partial(totals.merge, added, batch_no), partial(late.write, set_aside, batch_no)])
 
     feed = stream_feed(spark, data_dir, whole_backlog=True)
-    run_stream(drop_redeliveries(feed, watermark_on="received_at"), store, count, every)
+    runner.run(drop_redeliveries(feed, watermark_on="received_at"), count)
     return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
 
 

@@ -7,6 +7,7 @@ it. A repeated batch then supersedes its earlier attempt.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from threading import Lock
 
@@ -16,6 +17,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Applied to each stream where the session says nothing.
@@ -30,33 +33,39 @@ STREAM_DEFAULTS = {
 _starting = Lock()
 
 
-def run_stream(
-    stream: DataFrame,
-    store: Store,
-    handle: Callable[[DataFrame, int], object],
-    every: str | None = None,
-    output_mode: str = "append",
-) -> None:
-    """Call ``handle(rows, batch_no)`` for each batch, until the input is used up or, with ``every``, for good."""
-    spark = store.spark
-
-    def on_batch(batch: DataFrame, batch_no: int) -> None:
-        with scratch_scope(spark):
-            # This runs the stateful operators exactly once. It also takes the rows out of the stream's own
-            # session, which has adaptive execution turned off.
-            handle(materialize(batch, "batch", reader=spark), batch_no)
-
-    checkpoint = store.root / "checkpoint"
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = _start_with_defaults(spark, writer.option("checkpointLocation", checkpoint.path))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if not checkpoint.contains("offsets/[0-9]*"):
-        # Nothing has arrived yet. Write empty tables, which the real first batch will supersede.
-        on_batch(spark.createDataFrame([], stream.schema), 0)
+class StreamRunner:
+    """Runs one job's stream. ``store`` holds its tables and its checkpoint.
+
+    :param every: the interval between batches, such as ``"1 minute"``; None stops once the input is used up.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, output_dir: str | None, every: str | None):
+        self.store = Store(spark, output_dir)
+        self._spark, self._job, self._every = spark, job, every
+        self._checkpoint = self.store.root / "checkpoint" / job
+        if other_jobs := set((self.store.root / "checkpoint").glob("*")) - {job}:
+            raise ValueError(f"{output_dir} already belongs to the stream {other_jobs.pop()}")
+
+    def run(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], output_mode: str = "append") -> None:
+        """Call ``handle(rows, batch_no)`` for each batch, and return when the stream stops."""
+
+        def on_batch(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope(self._spark):
+                # This runs the stateful operators exactly once. It also takes the rows out of the stream's own
+                # session, which has adaptive execution turned off.
+                handle(materialize(batch, "batch", reader=self._spark), batch_no)
+            log.info("%s finished batch %d", self._job, batch_no)
+
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
+        writer = writer.trigger(processingTime=self._every) if self._every else writer.trigger(availableNow=True)
+        query = _start_with_defaults(self._spark, writer.option("checkpointLocation", self._checkpoint.path))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not self._checkpoint.contains("offsets/[0-9]*"):
+            # Nothing has arrived yet. Write empty tables, which the real first batch will supersede.
+            on_batch(self._spark.createDataFrame([], stream.schema), 0)
 
 
 def _start_with_defaults(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

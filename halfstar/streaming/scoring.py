@@ -9,6 +9,7 @@ from halfstar.functions.dates import SECONDS_PER_DAY, utc_date_of_instant
 from halfstar.functions.stars import on_scale
 from halfstar.operators.asof import with_next_event
 from halfstar.operators.effects import ALL_TERMS, ID_TERMS
+from halfstar.operators.saved_models import load_model
 from halfstar.operators.scoring import score_requests
 from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
 from halfstar.plans.serving import current_model
@@ -16,23 +17,31 @@ from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, stream_table
 from halfstar.streaming.feed import is_on_time, stream_feed, stream_valid_events
-from halfstar.streaming.runner import run_stream
+from halfstar.streaming.runner import StreamRunner
 
 MAX_WAIT_SECONDS = SECONDS_PER_DAY
 
 
 def stream_score_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Append to ``predictions`` an answer to each request from the saved five-effect model; unseen keys add nothing."""
-    store, catalog = Store(spark, output_dir), read_table(spark, data_dir, "movies")
-    model, table = current_model(store, data_dir, ALL_TERMS), store.table("predictions")
+    """Append to ``predictions`` an answer to each request from a saved model; unseen keys add nothing.
+
+    The model is the one in ``model_dir``. Without that, the first run fits one and saves it beside the predictions.
+    """
+    runner = StreamRunner(spark, "score_requests", output_dir, every)
+    catalog, table = read_table(spark, data_dir, "movies"), runner.store.table("predictions")
+    model = load_model(Store(spark, model_dir)) if model_dir else current_model(runner.store, data_dir, ALL_TERMS)
 
     def answer(requests: DataFrame, batch_no: int) -> None:
         scored = score_requests(model, requests, catalog)
         table.write(scored.selectExpr("request_id", "user_id", "item_id", "fallback AS prediction"), batch_no)
 
-    run_stream(stream_table(spark, data_dir, "score_requests").drop("client_time"), store, answer, every)
+    runner.run(stream_table(spark, data_dir, "score_requests").drop("client_time"), answer)
     return table.read_all()
 
 
@@ -40,9 +49,9 @@ def stream_rmse_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep in ``daily_errors`` the error of the fixed movie and user model on the feed, per UTC day of receipt."""
-    store = Store(spark, output_dir)
-    model = current_model(store, data_dir, ID_TERMS)
-    totals = KeyedTable(store.table("daily_errors"), ["received_day"], add_up)
+    runner = StreamRunner(spark, "rmse_monitor", output_dir, every)
+    model = current_model(runner.store, data_dir, ID_TERMS)
+    totals = KeyedTable(runner.store.table("daily_errors"), ["received_day"], add_up)
 
     def measure(events: DataFrame, batch_no: int) -> None:
         errors = score_requests(model, events).select(
@@ -54,7 +63,7 @@ def stream_rmse_monitor(
         )
         totals.merge(errors, batch_no)
 
-    run_stream(stream_valid_events(spark, data_dir), store, measure, every)
+    runner.run(stream_valid_events(spark, data_dir), measure)
     figures = ("sqrt(squared_error / n) AS rmse", "error / n AS mean_error")
     return totals.read().selectExpr("received_day", "n", "n_cold", *figures)
 
@@ -67,12 +76,13 @@ def stream_request_outcomes(
     A stream-to-stream outer join would drop the requests that come after its watermark. So both sides are kept in
     tables: new requests are matched with all ratings, and earlier requests again when their pair gets a new one.
     """
-    store, pair = Store(spark, output_dir), ["user_id", "item_id"]
+    runner = StreamRunner(spark, "request_outcomes", output_dir, every)
+    pair = ["user_id", "item_id"]
     request_columns = ["request_id", *pair, "ts"]
     lowest_event = F.bitwise_not("event_id")
-    ratings = KeyedTable(store.table("punctual_ratings"), [*pair, "ts"], keep_greatest(lowest_event))
+    ratings = KeyedTable(runner.store.table("punctual_ratings"), [*pair, "ts"], keep_greatest(lowest_event))
     earliest_match = keep_greatest(F.negate("wait_seconds"), lowest_event)
-    outcomes = KeyedTable(store.table("outcomes"), ["request_id"], earliest_match)
+    outcomes = KeyedTable(runner.store.table("outcomes"), ["request_id"], earliest_match)
 
     def match(arrivals: DataFrame, batch_no: int) -> None:
         requests = arrivals.where("request_id IS NOT NULL").select(*request_columns)
@@ -86,5 +96,5 @@ def stream_request_outcomes(
 
     asked = stream_table(spark, data_dir, "score_requests").select(*request_columns)
     rated = stream_feed(spark, data_dir).where(on_scale() & is_on_time()).drop("received_at")
-    run_stream(asked.unionByName(rated, allowMissingColumns=True), store, match, every)
+    runner.run(asked.unionByName(rated, allowMissingColumns=True), match)
     return outcomes.read().select("request_id", "event_id", "rating", "wait_seconds")

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 BIGGEST, SMALLEST = 2**63 - 1, -(2**63)
+# The id of a user and a movie whose only rating in the history is not valid.
+NEVER_VALID = 999_999
 MARCH = 1_709_251_200
 HOUR, DAY = 3_600, 86_400
 
@@ -44,15 +46,15 @@ RATINGS = [
         for m, movie in enumerate(MOVIES)
     ),
     *[(0, 417, 2.0, 1_500_000_000)] * 300,
-    (77, 88, nan, 1_500_000_000),
+    (NEVER_VALID, NEVER_VALID, nan, 1_500_000_000),
 ]
 
 HOLDOUT = [
     *((user, movie[0], 4.5, ts) for user in ODD_USERS[:3] for movie, ts in zip(MOVIES, ODD_TIMES)),
     *[(0, 417, 4.0, None)] * 3,
-    (77, 88, 3.0, 5),
-    (77, 417, nan, 5),
-    (0, 88, None, None),
+    (NEVER_VALID, NEVER_VALID, 3.0, 5),
+    (NEVER_VALID, 417, nan, 5),
+    (0, NEVER_VALID, None, None),
 ]
 
 # event_id, user_id, item_id, rating, ts and received_at, in order of arrival.

@@ -126,3 +126,9 @@ def test_rare_genres_share_dimensions_and_equal_profiles_a_cluster(table):
     first, second, third, fourth = sorted(users.collect())
     assert first.cluster == second.cluster != third.cluster
     assert (first.top_genre, fourth.top_genre) == ("z", "x")
+
+
+def test_there_may_be_fewer_users_than_clusters(table):
+    counts = [(user, genre, 1 + user * n) for user in range(3) for n, genre in enumerate("abc")]
+    users = cluster_users(table(counts, "user_id bigint, genre string, n bigint"))
+    assert sorted(row.cluster for row in users.collect()) == [0, 1, 2]

@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from halfstar.operators.effects import ITEM
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import ingest, learning, popularity, results_sql, scoring
@@ -29,8 +30,9 @@ SQL = {
 
 def forget_that_batch_finished(output_dir, batch_no):
     """Leave the checkpoint as if the stream had died just after writing the batch's tables."""
+    [commits] = Path(output_dir).glob("checkpoint/*/commits")
     for name in (str(batch_no), f".{batch_no}.crc"):
-        Path(output_dir, "checkpoint", "commits", name).unlink()
+        (commits / name).unlink()
 
 
 def deliver_third(source_dir, data_dir, name, third):
@@ -89,6 +91,13 @@ def test_each_text_file_is_loaded_once(spark, tmp_path):
     assert_same_rows(rejected, [("a.dat", "1::2::9::4", "off_scale"), ("b.dat", "", "bad_shape")])
 
 
+def test_a_stream_may_start_before_its_input_but_not_in_anothers_folder(spark, odd_dir, tmp_path):
+    (tmp_path / "in").mkdir()
+    assert ingest.stream_ingest_ratings(spark, str(tmp_path / "in"), str(tmp_path / "out")).isEmpty()
+    with pytest.raises(ValueError, match="ingest_ratings"):
+        ingest.stream_enrich_feed(spark, odd_dir, str(tmp_path / "out"))
+
+
 def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     folder, store = tmp_path / "in", Store(spark, str(tmp_path / "out"))
     folder.mkdir()
@@ -98,7 +107,7 @@ def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
         for number in range(2):
             (folder / ".arriving").write_text(f"{number}::2::3::4\n")
             (folder / ".arriving").rename(folder / f"{number}.dat")
-            while not store.root.contains(f"checkpoint/commits/{number}") and time.monotonic() < deadline:
+            while not store.root.contains(f"checkpoint/*/commits/{number}") and time.monotonic() < deadline:
                 time.sleep(0.1)
         for query in spark.streams.active:
             query.stop()
@@ -137,3 +146,6 @@ def test_online_model_predicts_from_earlier_batches_only(spark, table, tmp_path)
     assert predictions[3] == pytest.approx(3 + sum(learn(totals, 2)))
     item, _, genres, year, _ = learn(totals, 1)
     assert predictions[5] == pytest.approx(3 + item + genres + year)
+
+    learned = learning.read_online_model(Store(spark, str(tmp_path / "out")))
+    assert_same_rows(learned[ITEM].by_key(), [(1, 2, 0.0), (9, 4, (3 * 2 - 2) / (4 + 4.75))])

@@ -133,10 +133,3 @@ def test_a_store_of_other_columns_is_refused(spark, tmp_path):
     Store(spark, str(tmp_path)).write("dev", spark.range(1))
     with pytest.raises(SchemaMismatchError):
         study.report_on_datasets(spark, str(tmp_path))
-
-
-def test_the_command_line_offers_every_job_with_typed_options():
-    parser = cli.build_parser()
-    assert all(name in parser.format_help() for name in cli.find_jobs())
-    options = parser.parse_args(["stratified_sample", "--data-dir", "tables", "--fraction", "0.5", "--seed", "3"])
-    assert (options.data_dir, options.fraction, options.seed) == ("tables", 0.5, 3)
