@@ -46,7 +46,7 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
         .agg(F.expr(f"sum(rating - mu - movie_effect) / (count(*) + {sql_double(lam)}) AS user_effect"))
     )
     tested = rows.withColumnRenamed("year", "test_year")
-    scored = lookup(with_movie_effect(tested), materialize(users, "users"), ["user_id", "test_year"], keys_like=tested)
+    scored = lookup(with_movie_effect(tested), materialize(users, "users"), ["user_id", "test_year"], keys_from=tested)
     return scored.groupBy("test_year", "n_fit").agg(
         F.count("*").alias("n"),
         F.expr("count_if(movie_effect IS NULL OR user_effect IS NULL) AS n_cold"),

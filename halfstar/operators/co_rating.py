@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import block_product
 from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
 # Ship the helper's code with each task, so that executors don't need this package installed.
@@ -52,7 +53,7 @@ def co_rating_products(
         "user_id",
         "item_id",
         "x",
-        f"pmod(xxhash64(item_id, {shard}), {n_blocks}) AS block",
+        f"int(pmod(xxhash64(item_id, {shard}), {n_blocks})) AS block",
         f"n_raters > {raters_per_shard} AS is_partial",
         f"ceil(n_rated / {entries_per_list}) AS n_lists",
     )
@@ -74,21 +75,35 @@ def _measure_work(entries: DataFrame, max_dominant: int) -> tuple[DataFrame, lis
     return sizes, list(dominant), total - sum(dominant.values())
 
 
-def _multiply_blocks(placed: DataFrame, min_common: int) -> DataFrame:
+def _histories_per_block(placed: DataFrame) -> DataFrame:
+    """For each block the lists ``item_ids`` and ``xs`` of every user with an entry in it.
+
+    Each list of a user with ``n`` lists has ``n`` senders, who share the blocks between them.
+    """
     every_list = F.expr("explode(sequence(0L, n_lists - 1))")
     lists = (
         placed.groupBy("user_id", "n_lists", F.expr("pmod(hash(item_id), n_lists) AS list_no"))
-        .agg(F.expr("collect_list(struct(item_id, x)) AS history"))
+        .agg(F.expr("sort_array(collect_list(struct(item_id, x))) AS history"))
         .withColumn("sender", every_list)
         .selectExpr("user_id", "list_no", "sender", "history.item_id AS item_ids", "history.x AS xs")
     )
     orders = (
-        placed.select("user_id", "n_lists", "block")
-        .distinct()
-        .select("user_id", "block", every_list.alias("list_no"), F.expr("block % n_lists AS sender"))
+        placed.groupBy("user_id", "n_lists", "block")
+        .agg(F.min("item_id").alias("first_anchor"))
+        .withColumns({"list_no": every_list, "sender": F.expr("block % n_lists")})
     )
-    histories = orders.join(lists, ["user_id", "list_no", "sender"]).select("block", "user_id", "item_ids", "xs")
+    # Pairs belong to their lower movie, so a block has no use for what comes before its first one.
+    start = "int(greatest(array_position(item_ids, first_anchor), 1))"
+    tails = (f"slice({column}, {start}, size({column})) AS {column}" for column in ("item_ids", "xs"))
+    return orders.join(lists, ["user_id", "list_no", "sender"]).selectExpr("block", "user_id", *tails)
+
+
+def _multiply_blocks(placed: DataFrame, min_common: int) -> DataFrame:
+    histories = _histories_per_block(placed)
     anchors = placed.selectExpr("block AS anchor_block", "user_id AS rater_id", "item_id", "x", "is_partial")
+    # Blocks are dealt out in turn. They are few and costly, so hashing them would load the tasks unevenly.
+    n_tasks = shuffle_partitions(placed.sparkSession)
+    anchors, histories = anchors.repartitionById(n_tasks, "anchor_block"), histories.repartitionById(n_tasks, "block")
     blocks = anchors.groupBy("anchor_block").cogroup(histories.groupBy("block"))
     return blocks.applyInArrow(lambda own, sent: block_product.multiply_block(own, sent, min_common), PRODUCT_SCHEMA)
 
@@ -112,7 +127,7 @@ def with_both_movies(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     joined = pairs
     for side in "ab":
         renamed = movies.toDF(*(f"{column.removesuffix('_id')}_{side}" for column in movies.columns))
-        joined = lookup(joined, renamed, f"item_{side}", keys_like=pairs)
+        joined = lookup(joined, renamed, f"item_{side}", keys_from=pairs)
     return joined
 
 

@@ -74,6 +74,6 @@ def _materialize_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     return distinct, measured["n"]
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame, keys_like: DataFrame) -> DataFrame:
-    joined = lookup(rows, merges.withColumnRenamed("label", column), column, keys_like=keys_like)
+def _relabel(rows: DataFrame, column: str, merges: DataFrame, keys_from: DataFrame) -> DataFrame:
+    joined = lookup(rows, merges.withColumnRenamed("label", column), column, keys_from=keys_from)
     return joined.withColumn(column, F.coalesce("merged", column)).drop("merged")

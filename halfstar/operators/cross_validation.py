@@ -34,7 +34,7 @@ def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds
     joined = lookup(rows, movies, "item_id")
 
     every_fold = F.expr(f"explode(sequence(0, {n_folds - 1}))")
-    fitted = gather_by(joined, "user_id", keys_like=rows).withColumn("held_out", every_fold).where("held_out != fold")
+    fitted = gather_by(joined, "user_id", keys_from=rows).withColumn("held_out", every_fold).where("held_out != fold")
     user_sums = sql_array(f"sum(deviation - item_sum / (item_n + {sql_double(lam)}))" for lam in lams)
     users = (
         _centre_on_refit(fitted, "held_out", means)
@@ -45,7 +45,7 @@ def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds
     tested = _centre_on_refit(joined, "fold", means).where("item_n > 0")
     effects = F.expr("item_sum / (item_n + lam) + user_sum[slot] / (user_n + lam)")
     totals = (
-        lookup(tested, users, ["user_id", "fold"], "inner", keys_like=rows)
+        lookup(tested, users, ["user_id", "fold"], "inner", keys_from=rows)
         .selectExpr("*", f"posexplode({sql_array(map(sql_double, lams))}) AS (slot, lam)")
         .groupBy("slot")
         .agg(F.count("*"), rmse(effects, label="deviation"))

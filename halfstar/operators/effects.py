@@ -168,7 +168,9 @@ def attach_effects(
         tables = {"item_id": [features, *tables.pop("item_id", [])], **tables}
 
     joined = rows.withColumn(MONTH.key, month_of_year(F.col("ts"))) if MONTH.key in missing else rows
+    origins = dict.fromkeys(rows.columns, rows)
     for key, key_tables in tables.items():
-        keys_like = rows if key in rows.columns else None
-        joined = lookup(joined, key_tables, key, match_null=key not in ID_KEYS, keys_like=keys_like)
+        # Hot keys are cheapest to find where their column first appears.
+        origins = dict.fromkeys(joined.columns, joined) | origins
+        joined = lookup(joined, key_tables, key, match_null=key not in ID_KEYS, keys_from=origins[key])
     return joined

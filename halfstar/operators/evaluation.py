@@ -100,7 +100,7 @@ def error_by_overlap(train: DataFrame, scored: DataFrame) -> DataFrame:
 
     same_pair = repeated.select(*pair).distinct().withColumn("by_pair", F.lit("same_pair"))
     same_rating = repeated.withColumn("by_rating", F.lit("same_rating"))
-    flagged = lookup(lookup(scored, same_pair, pair), same_rating, [*pair, "rating"], keys_like=scored)
+    flagged = lookup(lookup(scored, same_pair, pair), same_rating, [*pair, "rating"], keys_from=scored)
     overlap = F.expr("coalesce(by_rating, by_pair, 'none') AS overlap")
     return flagged.groupBy(overlap).agg(F.count("*").alias("n"), rmse(F.col("prediction")).alias("rmse"))
 

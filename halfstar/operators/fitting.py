@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql_text import sql_array
 from halfstar.functions.stars import on_scale
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, USER, Effect, EffectModel, Term, attach_effects, slot_sql
-from halfstar.operators.joins import gather_by
+from halfstar.operators.joins import gather_by, lookup
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
 # From this many sums on, a partial aggregate is several times the size of the rating that it may come from.
@@ -68,7 +68,7 @@ def fit_variants(
         if models:
             residuals = [f"rating - ({model.sql})" for model in models]
             if keys == [USER.key] and len(set(residuals)) >= WIDE_FROM_SLOTS:
-                rows = gather_by(rows, USER.key, keys_like=ratings)
+                rows = gather_by(rows, USER.key, keys_from=ratings)
             cells, slots = _totals(rows, keys, name, "1L", residuals)
         else:
             cells, mean = _totals_around_mean(rows, keys, name)
@@ -84,20 +84,17 @@ def absorb_ratings(model: EffectModel, ratings: DataFrame, catalog: DataFrame |
     Terms learn in order, each from what the updated earlier ones leave unexplained. The mean and the residuals of
     older ratings stay as they are, so the work depends on the new ratings alone.
     """
-    rows = materialize(model.attach(ratings.where(on_scale()), catalog), "new-ratings")
-    updated: list[Effect] = []
+    attached = materialize(model.attach(ratings.where(on_scale()), catalog), "new-ratings")
+    rows, updated = attached.withColumn("residual", model.first(0).residual), []
     for effect in model.effects:
-        term, earlier = effect.term, replace(model, effects=tuple(updated))
-        outdated = [column for known in earlier.terms for column in (known.count_column, known.sum_column)]
-        totals = (
-            earlier.attach(rows.drop(*outdated))
-            .groupBy(term.key)
-            .agg(
-                F.expr(f"coalesce(max({term.count_column}), 0) + count(*) AS {term.count_column}"),
-                F.expr(f"coalesce(max({effect.sum_sql}), 0) + sum(rating - ({earlier.sql})) AS {term.sum_column}"),
-            )
+        term = effect.term
+        totals = rows.groupBy(term.key).agg(
+            F.expr(f"coalesce(max({term.count_column}), 0) + count(*)").alias(term.count_column),
+            F.expr(f"coalesce(max({effect.sum_sql}), 0) + sum(residual)").alias(term.sum_column),
         )
         updated.append(Effect(term, effect.lam, materialize(totals, f"{term.name}-totals")))
+        rows = lookup(rows, updated[-1].by_key().drop("n"), term.key, match_null=True, keys_from=attached)
+        rows = rows.withColumn("residual", F.expr("residual - effect")).drop("effect")
     return updated
 
 

@@ -54,7 +54,7 @@ def genre_affinity(model: EffectModel, ratings: DataFrame, catalog: DataFrame, l
     residuals = model.attach(ratings, catalog).select("user_id", "item_id", model.residual.alias("residual"))
     labels = catalog.select("item_id", genre_labels(F.col("genres")).alias("labels"))
     return (
-        lookup(residuals, labels, "item_id", keys_like=ratings)
+        lookup(residuals, labels, "item_id", keys_from=ratings)
         .withColumn("genre", F.explode("labels"))
         .groupBy("user_id", "genre")
         .agg(F.count("*").alias("n"), F.expr(f"sum(residual) / (count(*) + {sql_double(lam)}) AS affinity"))

@@ -19,6 +19,9 @@ PROBE_FRACTION = 0.02
 # Any further key holds under a thousandth of the rows, which adaptive execution evens out by itself.
 MAX_HOT_KEYS = 1000
 
+# A table is vast from this many times the broadcast limit on.
+VAST = 100
+
 SALT = "_salt"
 
 # Iterative fits join the same rows again and again, so what a probe found is kept as long as the rows are.
@@ -46,7 +49,7 @@ def lookup(
     how: str = "left",
     *,
     match_null: bool = False,
-    keys_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to one or more tables that have few rows per key; ``how`` is left, inner, semi or anti.
 
@@ -55,7 +58,7 @@ def lookup(
     copied to each.
 
     :param match_null: whether a null key finds the table's null key.
-    :param keys_like: where to look for hot keys, if that is cheaper than computing ``rows``.
+    :param keys_from: the rows that all keys of ``rows`` come from, if those are cheaper to compute.
     """
     tables = [tables] if isinstance(tables, DataFrame) else tables
     keys = [on] if isinstance(on, str) else list(on)
@@ -63,23 +66,32 @@ def lookup(
         _require_same_types(rows, table, keys)
 
     is_small = [fits_broadcast(table) for table in tables]
-    n_salts = None if all(is_small) else _salts_per_key(rows if keys_like is None else keys_like, keys)
+    keys_from = rows if keys_from is None else keys_from
+    n_salts = None if all(is_small) else _salts_per_key(keys_from, keys)
     if n_salts is not None:
         rows = rows.withColumn(SALT, _salt(n_salts))
 
     for table, small in zip(tables, is_small):
-        table = F.broadcast(table) if small else _prepare_for_shuffle(table, n_salts)
+        table = F.broadcast(table) if small else _prepare_for_shuffle(trim_for(keys_from, table, keys), n_salts)
         rows = _join(rows, table, [*keys, SALT] if SALT in table.columns else keys, how, match_null)
     return rows if n_salts is None else rows.drop(SALT)
 
 
-def gather_by(rows: DataFrame, key: str, keys_like: DataFrame) -> DataFrame:
+def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut a vast table down to the keys of a few rows, such as a stream's batch, so that a join needn't shuffle it."""
+    wanted = rows.select(*keys)
+    if fits_broadcast(table, n_pieces=VAST) or not fits_broadcast(wanted):
+        return table
+    return join_matching_nulls(table, F.broadcast(wanted.distinct()), keys, "semi")
+
+
+def gather_by(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
     """Bring the rows of each key together, except that hot keys stay spread out.
 
     This pays before an aggregate with many sums and few rows per key. Without it, tasks find little to combine
     and shuffle a wide partial result for almost every narrow row.
     """
-    n_partitions, n_salts = shuffle_partitions(rows.sparkSession), _salts_per_key(keys_like, [key])
+    n_partitions, n_salts = shuffle_partitions(rows.sparkSession), _salts_per_key(keys_from, [key])
     if n_salts is None:
         return rows.repartition(n_partitions, key)
     return rows.withColumn(SALT, _salt(n_salts)).repartition(n_partitions, key, SALT).drop(SALT)

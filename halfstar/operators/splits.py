@@ -48,7 +48,7 @@ def with_coverage(holdout: DataFrame, fitted: DataFrame) -> DataFrame:
         return with_known_size(fitted.where(on_scale()).select(key).distinct()).withColumn(f"{key}_known", F.lit(True))
 
     movies, users = run_together(holdout.sparkSession, [partial(known, "item_id"), partial(known, "user_id")])
-    flagged = lookup(lookup(holdout, movies, "item_id"), users, "user_id", keys_like=holdout)
+    flagged = lookup(lookup(holdout, movies, "item_id"), users, "user_id", keys_from=holdout)
     status = coverage_status(F.expr("user_id_known IS NOT NULL"), F.expr("item_id_known IS NOT NULL"))
     return flagged.select(*holdout.columns, status.alias("status"))
 

@@ -45,7 +45,7 @@ def final_mixed_sources(spark: SparkSession, data_dir: str, lam: float = DEFAULT
     validation = read_table(spark, data_dir, "validation_ratings")
     tuning_users = tuning.where(on_scale()).select("user_id").distinct().withColumn("in_tuning", F.lit(True))
     scored = score_holdout(model, validation, catalog, required=[ITEM])
-    scored = lookup(scored, tuning_users, "user_id", keys_like=validation).where(was_fitted(USER) | F.col("in_tuning"))
+    scored = lookup(scored, tuning_users, "user_id", keys_from=validation).where(was_fitted(USER) | F.col("in_tuning"))
     return evaluation.summarize_error(scored).select(model.mean.alias("mu"), "n", "n_missing", "rmse", "rmse_scored")
 
 

@@ -16,6 +16,7 @@ from halfstar.functions.catalog import genre_labels
 from halfstar.functions.dates import utc_date, utc_date_of_instant
 from halfstar.functions.stars import on_scale
 from halfstar.operators.catalog import count_by_movie
+from halfstar.operators.joins import trim_for
 from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
 from halfstar.operators.upsert import KeyedTable, add_up
 from halfstar.sources.store import Table
@@ -37,7 +38,8 @@ def stream_top_titles(
     top = runner.store.table("top_titles")
 
     def refresh(events: DataFrame, batch_no: int) -> None:
-        counts.merge(count_by_movie(events, catalog).select("title", "n"), batch_no)
+        added = count_by_movie(events, trim_for(events, catalog, ["item_id"]))
+        counts.merge(added.select("title", "n"), batch_no)
         touched = counts.table.read(batch_no)
         if counts.exists(before=batch_no):
             touched = counts.read_matching(touched.select("title"), before=batch_no + 1)
@@ -85,7 +87,7 @@ def stream_genre_daily_counts(
             events.where(on_scale() & is_on_time())
             .groupBy(utc_date(F.col("ts")).alias("rating_day"), "item_id")
             .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-            .join(catalog, "item_id", "left")
+            .join(trim_for(events, catalog, ["item_id"]), "item_id", "left")
             .select("rating_day", F.explode_outer(genre_labels(F.col("genres"))).alias("genre"), "n", "total")
         )
         set_aside = events.where(~is_on_time())

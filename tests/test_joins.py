@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,6 +46,13 @@ def test_the_size_of_the_table_decides_how_it_is_joined(spark, skewed, names, li
         assert rows_of(joined.selectExpr("count(*)", "count(name)")) == [(N_ROWS, N_ROWS // 2)]
 
 
+def test_a_vast_table_is_trimmed_to_a_few_rows_before_the_shuffle(spark, table, names):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup(table([(4,), (4,), (5,), (None,)], "key bigint"), names, "key", match_null=True)
+        assert re.search(r"Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi", physical_plan(joined), re.DOTALL)
+        assert_same_rows(joined, [(4, "4"), (4, "4"), (5, None), (None, "-2")])
+
+
 def test_keys_of_different_types_are_refused(skewed, names):
     with pytest.raises(TypeError, match="bigint"):
         lookup(skewed, names.selectExpr("int(key) AS key"), "key")
