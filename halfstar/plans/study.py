@@ -119,6 +119,7 @@ def _run_stage(store: Store, tables: Sequence[str], stage: Callable[..., object]
 
 
 def _prepare(store: Store, archive_dir: str, seed: int) -> None:
+    """Write the ``PREPARATION_TABLES``. Titles are joined last, so that the draw only shuffles four numbers."""
     archives = UnpackedArchives(read_archive_folder(store.spark, archive_dir))
     entries = parse_catalog_lines(archives.lines(MOVIES_MEMBER))
     checked = check_rating_lines(archives.lines(RATINGS_MEMBER))
@@ -144,6 +145,7 @@ def _prepare(store: Store, archive_dir: str, seed: int) -> None:
 
 
 def _analyse(store: Store, dev: DataFrame, validation: DataFrame, catalog: DataFrame, seed: int) -> None:
+    """Run all stages after the preparation. Exploring doesn't affect modelling, so the two go side by side."""
     dev, validation = dev.select(*RATING_COLUMNS), validation.select(*RATING_COLUMNS)
 
     def explore() -> None:

@@ -11,7 +11,8 @@ from collections.abc import Collection, Iterable, Iterator
 
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+# Spark reads rows in batches of thousands, so a block has to be small.
+BLOCK_BYTES = 16 << 10
 BATCH_CHARS = 16 << 20
 
 # What the zipfile module and its codecs raise on input that is cut short, corrupted or encrypted.

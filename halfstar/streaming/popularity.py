@@ -21,7 +21,7 @@ from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
 from halfstar.operators.upsert import KeyedTable, add_up
 from halfstar.sources.store import Table
 from halfstar.sources.tables import read_table
-from halfstar.streaming.feed import drop_redeliveries, is_on_time, stream_feed, stream_valid_events
+from halfstar.streaming.feed import WATERMARK_LEAD_DAYS, drop_redeliveries, is_on_time, stream_feed, stream_valid_events
 from halfstar.streaming.runner import StreamRunner
 
 TREND_WINDOW = "7 days"
@@ -56,12 +56,12 @@ def stream_trending_movies(
     runner = StreamRunner(spark, "trending_movies", output_dir, every)
     trending = runner.store.table("trending_movies")
     punctual = stream_feed(spark, data_dir, whole_backlog=True).where(on_scale() & is_on_time())
-    events = punctual.selectExpr("event_id", "item_id", "timestamp_seconds(ts) AS rated_at")
+    window_start = F.date_sub(utc_date_of_instant(F.col("window.start")), WATERMARK_LEAD_DAYS)
     counts = (
-        drop_redeliveries(events, watermark_on="rated_at")
-        .groupBy(F.window("rated_at", TREND_WINDOW, TREND_SLIDE), "item_id")
+        drop_redeliveries(punctual.select("event_id", "item_id", "ts"), watermark_on=F.timestamp_seconds("ts"))
+        .groupBy(F.window("watermark_time", TREND_WINDOW, TREND_SLIDE), "item_id")
         .agg(F.count("*").alias("n"))
-        .select(utc_date_of_instant(F.col("window.start")).alias("window_start"), "item_id", "n")
+        .select(window_start.alias("window_start"), "item_id", "n")
     )
 
     def refresh(touched: DataFrame, batch_no: int) -> None:
@@ -94,7 +94,7 @@ def stream_genre_daily_counts(
         run_together(spark, [partial(totals.merge, added, batch_no), partial(late.write, set_aside, batch_no)])
 
     feed = stream_feed(spark, data_dir, whole_backlog=True)
-    runner.run(drop_redeliveries(feed, watermark_on="received_at"), count)
+    runner.run(drop_redeliveries(feed, watermark_on=F.col("received_at")).drop("watermark_time"), count)
     return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
 
 

@@ -3,6 +3,9 @@ from pathlib import Path
 import pytest
 
 from halfstar import cli
+from halfstar.sources.tables import read_tables
+
+README = (Path(__file__).parents[1] / "README.md").read_text()
 
 
 def test_the_command_line_offers_every_job_with_typed_options():
@@ -13,8 +16,14 @@ def test_the_command_line_offers_every_job_with_typed_options():
 
 
 def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parents[1] / "README.md").read_text()
-    assert [name for name in cli.find_jobs() if f"`{name}`" not in readme] == []
+    assert [name for name in cli.find_jobs() if f"`{name}`" not in README] == []
+
+
+def test_the_readme_example_runs(spark, odd_dir, capsys):
+    ratings, validation, movies = read_tables(spark, odd_dir, "ratings", "validation_ratings", "movies")
+    example = README.split("```python")[1].split("```")[0]
+    exec(example, {"ratings": ratings, "validation": validation, "movies": movies})
+    assert "points" in capsys.readouterr().out
 
 
 def test_a_job_shows_its_result(spark, odd_dir, capsys):

@@ -3,6 +3,7 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,6 +78,13 @@ def test_stream_ends_with_the_batch_result(outcomes, job):
     outcomes[job].result()
 
 
+def test_watermarks_lose_no_events_from_before_1970(spark, table, tmp_path):
+    events = table([(1, 1, 7, 3.0, -5, at(-1)), (2, 2, 7, 3.0, 0, at(0))], SCHEMAS["rating_feed"])
+    events.write.parquet(str(tmp_path / "rating_feed.parquet"))
+    expected = [(date(1969, 12, 25) + timedelta(day), 1, 7, 1 if day in (0, 7) else 2) for day in range(8)]
+    assert_same_rows(popularity.stream_trending_movies(spark, str(tmp_path)), expected)
+
+
 def test_each_text_file_is_loaded_once(spark, tmp_path):
     folder, output_dir = tmp_path / "in", str(tmp_path / "out")
     folder.mkdir()
