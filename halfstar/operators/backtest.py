@@ -15,7 +15,7 @@ from halfstar.functions.metrics import rmse
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import clamp, on_scale
 from halfstar.operators.effects import DEFAULT_LAM
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import small_table
 
@@ -28,8 +28,12 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     year = F.year(utc_date(F.col("ts"))).alias("year")
     rows = ratings.where(on_scale() & clock_was_set(F.col("ts"))).select("user_id", "item_id", "rating", year)
     active_years = materialize(rows.groupBy("user_id").agg(F.collect_set("year").alias("active")), "active-years")
+    with_years = lookup(rows, active_years, "user_id")
+    if not fits_broadcast(active_years):
+        # That join shuffles all rows, and its result is read three times.
+        with_years = materialize(with_years, "ratings-with-years")
     # A row is tested in its own year, and goes into its user's effect for each later one.
-    uses = lookup(rows, active_years, "user_id").withColumn("test_year", F.explode("active")).where("test_year >= year")
+    uses = with_years.withColumn("test_year", F.explode("active")).where("test_year >= year")
 
     movies = materialize(_movie_totals(uses), "movie-totals")
     one_row_per_year = _refits(movies)

@@ -65,6 +65,7 @@ def error_by_support(train: DataFrame, holdout: DataFrame, lam: float = DEFAULT_
     plain, shrunk = fit_variants(train, None, ID_TERMS, [dict.fromkeys(ID_TERMS, value) for value in (0, lam)])
 
     def power_of_ten(term: Term) -> str:
+        """By counting digits, which unlike a logarithm is exact."""
         return f"bigint(rpad('1', length(string({term.count_column})), '0'))"
 
     scored = score_holdout(shrunk, holdout, clamped=False)

@@ -74,8 +74,7 @@ def approx_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different movies, users, titles and genre combinations that have ratings."""
-    ratings, counts = _ratings_and_counts(spark, data_dir)
-    return profiling.count_distinct_values(ratings, counts)
+    return profiling.count_distinct_values(*_ratings_and_counts(spark, data_dir))
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ BEST_AND_WORST_MOVIES = f"""
 WITH {fit('m', ['item_id'])},
 means AS (
     SELECT item_id, title, count(*) AS n, avg(rating) AS mean_rating, min(prediction) AS shrunk_mean
-    FROM {scored('m', TRAIN, ['item_id'])} GROUP BY item_id, title)
+    FROM {scored('m', TRAIN, ['item_id'])} LEFT JOIN movies USING (item_id) GROUP BY item_id, title)
 SELECT side, means.*, (rank() OVER (PARTITION BY side ORDER BY direction * round(shrunk_mean, 9)))::INTEGER AS rank
 FROM means, (VALUES ('best', -1), ('worst', 1)) sides(side, direction) QUALIFY rank <= 10
 """

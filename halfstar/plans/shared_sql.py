@@ -89,7 +89,7 @@ def scored(model: str, rows: str, keys: Sequence[str]) -> str:
     prediction = " + ".join(["mu", *(f"e_{key}.effect" for key in keys)])
     fallback = " + ".join(["mu", *(f"coalesce(e_{key}.effect, 0)" for key in keys)])
     return f"""(SELECT r.*, {columns}{prediction} AS prediction, {fallback} AS fallback
-                FROM (FROM {featured(rows)}, {model}_settings) r {joins})"""
+                FROM (SELECT * EXCLUDE (title) FROM {featured(rows)}, {model}_settings) r {joins})"""
 
 
 def effect(model: str, rows: str, key: str, earlier: Sequence[str]) -> str:
