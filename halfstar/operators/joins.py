@@ -50,6 +50,7 @@ def lookup(
     *,
     match_null: bool = False,
     keys_from: DataFrame | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to one or more tables that have few rows per key; ``how`` is left, inner, semi or anti.
 
@@ -59,6 +60,7 @@ def lookup(
 
     :param match_null: whether a null key finds the table's null key.
     :param keys_from: the rows that all keys of ``rows`` come from, if those are cheaper to compute.
+    :param hot: the result of :func:`hot_keys`, or nothing if keys can't be hot. It spares probing the rows.
     """
     tables = [tables] if isinstance(tables, DataFrame) else tables
     keys = [on] if isinstance(on, str) else list(on)
@@ -67,7 +69,7 @@ def lookup(
 
     is_small = [fits_broadcast(table) for table in tables]
     keys_from = rows if keys_from is None else keys_from
-    n_salts = None if all(is_small) else _salts_per_key(keys_from, keys)
+    n_salts = None if all(is_small) else _salts_per_key(keys_from, keys, hot)
     if n_salts is not None:
         rows = rows.withColumn(SALT, _salt(n_salts))
 
@@ -77,6 +79,13 @@ def lookup(
     return rows if n_salts is None else rows.drop(SALT)
 
 
+def hot_keys(counts: DataFrame, on: str | Sequence[str], count_column: str = "n") -> list[int]:
+    """The hashes of the keys that would fill half of an average shuffle partition, read off a table of counts."""
+    hashed = counts.select(F.xxhash64(*([on] if isinstance(on, str) else on)).alias("hash"), count_column)
+    largest = hashed.orderBy(F.desc(count_column), "hash").limit(MAX_HOT_KEYS)
+    return _outsized(counts, dict(largest.union(hashed.agg(F.lit(None), F.sum(count_column))).collect()))
+
+
 def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a vast table down to the keys of a few rows, such as a stream's batch, so that a join needn't shuffle it."""
     wanted = rows.select(*keys)
@@ -116,18 +125,26 @@ def _salt(n_salts: Column) -> Column:
     return F.spark_partition_id() % n_salts
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many salts to spread a key; None if no key would fill half of an average shuffle partition."""
-    n_partitions = shuffle_partitions(rows.sparkSession)
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None) -> Column | None:
+    """Over how many salts to spread a key; None if no key is hot."""
+    hot = _probe(rows, keys) if hot is None else list(hot)
+    return F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1) if hot else None
+
+
+def _probe(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     known = _probed.setdefault(rows, {})
     if tuple(keys) not in known:
         probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBE_FRACTION, seed=0)
         counts = dict(probe.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
-        n_probed = counts.pop(None, 0)
-        known[tuple(keys)] = [key_hash for key_hash, count in counts.items() if 2 * count > n_probed / n_partitions]
+        known[tuple(keys)] = _outsized(rows, counts)
         log.debug("found %d hot values of %s", len(known[tuple(keys)]), keys)
-    hot_hashes = known[tuple(keys)]
-    return F.when(F.xxhash64(*keys).isin(hot_hashes), n_partitions).otherwise(1) if hot_hashes else None
+    return known[tuple(keys)]
+
+
+def _outsized(rows: DataFrame, counts: dict[int | None, int]) -> list[int]:
+    """The hashes with over half a partition's share of the total, which is given under None."""
+    share = (counts.pop(None, 0) or 0) / shuffle_partitions(rows.sparkSession)
+    return [key_hash for key_hash, count in counts.items() if 2 * count > share]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_null: bool) -> DataFrame:
