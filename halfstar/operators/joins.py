@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from weakref import WeakKeyDictionary
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +25,6 @@ VAST = 100
 
 SALT = "_salt"
 
-# Iterative fits join the same rows again and again, so what a probe found is kept as long as the rows are.
-_probed: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], list[int]]] = WeakKeyDictionary()
-
 
 def fits_broadcast(table: DataFrame, n_pieces: int = 1) -> bool:
     """Whether the table's size, as the planner knows it, is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -50,7 +48,7 @@ def lookup(
     *,
     match_null: bool = False,
     keys_from: DataFrame | None = None,
-    hot: Sequence[int] | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to one or more tables that have few rows per key; ``how`` is left, inner, semi or anti.
 
@@ -60,7 +58,7 @@ def lookup(
 
     :param match_null: whether a null key finds the table's null key.
     :param keys_from: the rows that all keys of ``rows`` come from, if those are cheaper to compute.
-    :param hot: the result of :func:`hot_keys`, or nothing if keys can't be hot. It spares probing the rows.
+    :param counts: the keys with their number of rows ``n``, if that is known. It spares probing the rows.
     """
     tables = [tables] if isinstance(tables, DataFrame) else tables
     keys = [on] if isinstance(on, str) else list(on)
@@ -69,7 +67,7 @@ def lookup(
 
     is_small = [fits_broadcast(table) for table in tables]
     keys_from = rows if keys_from is None else keys_from
-    n_salts = None if all(is_small) else _salts_per_key(keys_from, keys, hot)
+    n_salts = None if all(is_small) else _salts_per_key(keys_from, keys, counts)
     if n_salts is not None:
         rows = rows.withColumn(SALT, _salt(n_salts))
 
@@ -79,13 +77,6 @@ def lookup(
     return rows if n_salts is None else rows.drop(SALT)
 
 
-def hot_keys(counts: DataFrame, on: str | Sequence[str], count_column: str = "n") -> list[int]:
-    """The hashes of the keys that would fill half of an average shuffle partition, read off a table of counts."""
-    hashed = counts.select(F.xxhash64(*([on] if isinstance(on, str) else on)).alias("hash"), count_column)
-    largest = hashed.orderBy(F.desc(count_column), "hash").limit(MAX_HOT_KEYS)
-    return _outsized(counts, dict(largest.union(hashed.agg(F.lit(None), F.sum(count_column))).collect()))
-
-
 def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a vast table down to the keys of a few rows, such as a stream's batch, so that a join needn't shuffle it."""
     wanted = rows.select(*keys)
@@ -125,26 +116,33 @@ def _salt(n_salts: Column) -> Column:
     return F.spark_partition_id() % n_salts
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], hot: Sequence[int] | None = None) -> Column | None:
-    """Over how many salts to spread a key; None if no key is hot."""
-    hot = _probe(rows, keys) if hot is None else list(hot)
-    return F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1) if hot else None
+def _salts_per_key(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> Column | None:
+    """Over how many salts to spread a key; None if no key would fill half of an average shuffle partition."""
+    n_partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys).alias("hash")
+    if counts is None:
+        totals = rows.select(key_hash).sample(PROBE_FRACTION, seed=0).rollup("hash").agg(F.count("*").alias("n"))
+    else:
+        totals = counts.select(key_hash, "n").union(counts.agg(F.lit(None), F.coalesce(F.sum("n"), F.lit(0))))
+    hot_hashes = _hot_hashes(_Totals(totals.semanticHash(), totals), n_partitions)
+    return F.when(F.xxhash64(*keys).isin(hot_hashes), n_partitions).otherwise(1) if hot_hashes else None
+
 
+@dataclass(frozen=True)
+class _Totals:
+    """The rows ``n`` of each key ``hash``, and of all under a null hash. Equal plans count as the same."""
 
-def _probe(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    known = _probed.setdefault(rows, {})
-    if tuple(keys) not in known:
-        probe = rows.select(F.xxhash64(*keys).alias("hash")).sample(PROBE_FRACTION, seed=0)
-        counts = dict(probe.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(MAX_HOT_KEYS + 1).collect())
-        known[tuple(keys)] = _outsized(rows, counts)
-        log.debug("found %d hot values of %s", len(known[tuple(keys)]), keys)
-    return known[tuple(keys)]
+    plan_hash: int
+    table: DataFrame = field(compare=False)
 
 
-def _outsized(rows: DataFrame, counts: dict[int | None, int]) -> list[int]:
-    """The hashes with over half a partition's share of the total, which is given under None."""
-    share = (counts.pop(None, 0) or 0) / shuffle_partitions(rows.sparkSession)
-    return [key_hash for key_hash, count in counts.items() if 2 * count > share]
+# Fits join the same rows again and again. An outdated answer can only cost speed.
+@lru_cache(maxsize=256)
+def _hot_hashes(totals: _Totals, n_partitions: int) -> list[int]:
+    counts = dict(totals.table.orderBy(F.desc("n"), "hash").limit(MAX_HOT_KEYS + 1).collect())
+    share = counts.pop(None, 0) / n_partitions
+    hot_hashes = [key_hash for key_hash, count in counts.items() if 2 * count > share]
+    log.debug("found %d hot keys", len(hot_hashes))
+    return hot_hashes
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_null: bool) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import lookup
 from halfstar.sources.scratch import materialize
 
 ROWS_PER_TILE = 1_000
@@ -35,13 +35,12 @@ def cut_into_tiles(
         F.expr(f"ceil(count_if(NOT is_left) / {rows_per_tile}) AS n_right_parts"),
     )
     large = materialize(large.where("greatest(n_left_parts, n_right_parts) > 1"), "large-keys")
-    hot = hot_keys(large, keys)
 
     def n_parts(side: str) -> Column:
         return F.coalesce(f"n_{side}_parts", F.lit(1))
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(rows, large.drop("n"), keys, hot=hot).where(n_parts(other) > 0)
+        sized = lookup(rows, large.drop("n"), keys, counts=large).where(n_parts(other) > 0)
         own_part = F.pmod(F.xxhash64(*rows.columns), n_parts(own)).alias(f"{own}_part")
         other_parts = F.explode(F.sequence(F.lit(0), n_parts(other) - 1)).alias(f"{other}_part")
         return sized.select(*rows.columns, own_part, other_parts)

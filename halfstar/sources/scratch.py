@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from halfstar.sources.filesystem import Location, TemporaryFolder, escape_glob
 
@@ -20,15 +20,14 @@ _scoped_folder: ContextVar[str | None] = ContextVar("scoped_scratch_folder", def
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may do without the setting."""
+    """The folder that all executors can reach. Only a local session, which has one machine, may do without it."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -50,9 +49,10 @@ def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None)
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and also give the values of some aggregates over the written table."""
-    table = materialize(rows, label)
-    return table, table.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+    """Like :func:`materialize`, and also give the values of some aggregates of the rows as they are written."""
+    observation = Observation()
+    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), label)
+    return table, observation.get
 
 
 @contextmanager

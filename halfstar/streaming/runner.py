@@ -14,6 +14,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.session import session_defaults
 from halfstar.sources.scratch import materialize, scratch_scope
 from halfstar.sources.store import Store
 
@@ -74,12 +75,5 @@ def _start_with_defaults(spark: SparkSession, writer: DataStreamWriter) -> Strea
     if spark.sparkContext.master.startswith("local"):
         # Each partition opens a state store, and one machine has no use for two hundred of them.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        try:
-            for key, value in unset.items():
-                spark.conf.set(key, value)
-            return writer.start()
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    with _starting, session_defaults(spark, defaults):
+        return writer.start()

@@ -107,6 +107,20 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, holds the physical plan of every action that the block ran."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        found = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(found))
+
+    last_before, plans = max((execution.executionId() for execution in executions()[-1:]), default=-1), []
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last_before]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values come first, so that rounding noise in doubles can't reorder rows that differ elsewhere."""
     exact = [(value is None, 0 if value is None or isinstance(value, float) else value) for value in row]
