@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import list_array, with_computed
 from halfstar.llm.rows import one_row_per_id, settle, smallest_reachable
 from halfstar.llm.vectors import as_matrix, is_usable, unit_rows
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import lookup
 
 THRESHOLD = 0.95
 
@@ -86,7 +86,7 @@ def embedding_components(embeddings: DataFrame, threshold: float = THRESHOLD, bl
     outcomes = points.join(linked, "node", "left").selectExpr(
         "embedding", "n - 1 + coalesce(n_others, 0) AS n_links", "coalesce(component_id, node) AS component_id"
     )
-    judged = lookup(usable, outcomes, "embedding", hot=hot_keys(points, "embedding")).drop("embedding")
+    judged = lookup(usable, outcomes, "embedding", counts=points).drop("embedding")
     unlinked = rows.where(~is_usable()).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return judged.unionByName(unlinked).withColumn("kept", F.expr("vec_id <=> component_id"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.rows import one_row_per_id, settle, smallest_reachable
 from halfstar.llm.shingles import BYTES_PER_BLOCK, shingle_profiles
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.tiles import tiled_join
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ class JaccardJoin:
     def memberships(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``set_id``: the smallest id with the same, non-empty set."""
         set_ids = self.sets.select("set_key", "id")
-        joined = lookup(self.profiles.dropna(subset="set_key"), set_ids, "set_key", hot=hot_keys(self.sets, "set_key"))
+        joined = lookup(self.profiles.dropna(subset="set_key"), set_ids, "set_key", counts=self.sets)
         loners = self.profiles.where("set_key IS NULL").withColumn("id", F.col("doc_id"))
         return joined.unionByName(loners).selectExpr("doc_id", "size AS n_shingles", "nvl2(doc_id, id, NULL) AS set_id")
 
@@ -79,8 +79,8 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         clusters = smallest_reachable(self.spanning_links()).withColumnRenamed("node", "set_id")
-        hot = hot_keys(self.sets.withColumnRenamed("id", "set_id"), "set_id")
-        joined = lookup(self.memberships(), settle(clusters, "clusters"), "set_id", hot=hot)
+        counts = self.sets.withColumnRenamed("id", "set_id")
+        joined = lookup(self.memberships(), settle(clusters, "clusters"), "set_id", counts=counts)
         return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
 
     def spanning_links(self) -> DataFrame:
@@ -92,7 +92,7 @@ class JaccardJoin:
         """
         groups = _collapse(self.sets, "group_key").withColumn("cluster", F.col("id"))
         leaders = groups.selectExpr("group_key", "id AS b")
-        within = lookup(self.sets.selectExpr("group_key", "id AS a"), leaders, "group_key", hot=hot_keys(groups, "group_key"))
+        within = lookup(self.sets.selectExpr("group_key", "id AS a"), leaders, "group_key", counts=groups)
         links = self._verify(within.select("a", "b").union(self._leader_pairs(self._postings(groups), F.col("size"))))
 
         previous_pairs = math.inf
@@ -109,7 +109,7 @@ class JaccardJoin:
             if n_pairs <= PAIRS_PER_POSTING * n_postings or 2 * n_pairs > previous_pairs:
                 return links.union(self._verify(_expand(self._group_pairs(postings, contested), groups, members)))
             crowded = contested.where(f"n_pairs > {PAIRS_PER_POSTING} * n")
-            postings = lookup(postings, crowded.select("shingle"), "shingle", "semi", hot=hot_keys(crowded, "shingle"))
+            postings = lookup(postings, crowded.select("shingle"), "shingle", "semi", counts=crowded)
             links = links.union(self._verify(self._leader_pairs(postings, F.xxhash64("shingle", "id", F.lit(attempt)))))
             previous_pairs = n_pairs
 
@@ -140,7 +140,7 @@ class JaccardJoin:
         leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("n")).where("n > 1 AND y IS NOT NULL")
         leaders = settle(leaders, "leaders")
         followers = postings.select("shingle", posting.alias("x"))
-        pairs = lookup(followers, leaders.drop("n"), "shingle", "inner", hot=hot_keys(leaders, "shingle"))
+        pairs = lookup(followers, leaders.drop("n"), "shingle", "inner", counts=leaders)
         return pairs.where(self._may_link()).selectExpr("x.id AS a", "y.id AS b")
 
     def _group_pairs(self, postings: DataFrame, contested: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ class JaccardJoin:
         The largest cluster of a shingle meets only the outsiders, so its own pairs are never formed.
         """
         largest = contested.select("shingle", "largest")
-        postings = lookup(postings, largest, "shingle", "inner", hot=hot_keys(contested, "shingle"))
+        postings = lookup(postings, largest, "shingle", "inner", counts=contested)
         postings = settle(postings, "contested-postings")
         posting, is_inside = F.struct("id", "size", "left", "cluster", "previous"), F.expr("cluster = largest")
         indexed = postings.where("indexed").select("shingle", is_inside.alias("inside"), posting.alias("x"))
@@ -201,7 +201,7 @@ def _contested(postings: DataFrame) -> DataFrame:
 def _expand(pairs: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of sets that pairs of groups stand for."""
     keys = ["group_key", "cluster"]
-    members = lookup(members.select(*keys, "id"), groups.select(*keys, F.col("id").alias("group")), keys, hot=hot_keys(groups, keys))
+    members = lookup(members.select(*keys, "id"), groups.select(*keys, F.col("id").alias("group")), keys, counts=groups)
     members = settle(members.select("group", "id"), "group-members")
     for side, other in ("ab", "ba"):
         joined = tiled_join(settle(pairs, "group-pairs"), members.withColumnRenamed("group", side), [side])

@@ -33,9 +33,9 @@ from halfstar.llm.rows import readable_text
 UNDETERMINED = "und"
 
 MAX_ORDER = 4
-# Together they bound the model at 64 MB.
-N_BUCKETS = 1 << 16
-MAX_LANGUAGES = 256
+# Together they bound the model at 128 MB.
+N_BUCKETS = 1 << 18
+MAX_LANGUAGES = 128
 
 # The part of each language's distribution that is spread evenly, so that a small language gains nothing from gaps.
 SMOOTHING = 0.01

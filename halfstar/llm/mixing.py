@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.rows import settle, unused_name
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import lookup
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,7 @@ class Mixture:
             "n_copies": F.floor(F.col("rate") + draw).cast("int"),
         }
         table = self.rates.select(F.col("key").alias(key), F.struct(*(v.alias(k) for k, v in columns.items())).alias(found))
-        joined = lookup(docs.withColumn(key, document_key()), table, key, hot=hot_keys(self.rates, "key"))
+        joined = lookup(docs.withColumn(key, document_key()), table, key, counts=self.rates)
         return joined.withColumns({name: F.col(found)[name] for name in columns}).drop(key, found)
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import binary_array, bounds_of, bytes_of, list_array, owners_of, sizes_of, with_computed
 from halfstar.llm.fragments import ANCHOR_SCHEMA, FRAGMENT_SCHEMA, MARK_SCHEMA, Windows, join_spans
 from halfstar.llm.rows import count_pieces, one_row_per_id, settle, unused_name
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import lookup
 from halfstar.session import shuffle_partitions
 
 MIN_BYTES = 100
@@ -46,7 +46,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, windows_per_shard:
     n_tasks = shuffle_partitions(docs.sparkSession)
     n_shards = n_tasks * count_pieces(n_windows, n_tasks * windows_per_shard)
 
-    places = lookup(anchors, shared.drop("n"), "anchor", "inner", hot=hot_keys(shared, "anchor"))
+    places = lookup(anchors, shared.drop("n"), "anchor", "inner", counts=shared)
     places = places.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", "step"))).alias("places"))
     suspects = texts.join(settle(places, "places"), "doc_id").sortWithinPartitions("doc_id")
     fragments = suspects.mapInArrow(windows.cut_fragments, FRAGMENT_SCHEMA)

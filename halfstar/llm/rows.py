@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.components import connected_components
-from halfstar.operators.joins import hot_keys, lookup
-from halfstar.session import shuffle_partitions
+from halfstar.operators.joins import lookup
+from halfstar.session import session_defaults, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,13 +28,8 @@ def unused_name(label: str) -> str:
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Materialize rows and free the shuffles that made them at once, instead of at the next garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_defaults(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
         return materialize(rows, label)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
@@ -46,8 +41,7 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     if repeated.isEmpty():
         return rows
     repeated = materialize(repeated, "repeated-ids")
-    hot = hot_keys(repeated, key)
-    shared, single = (lookup(rows, repeated.select(key), key, how, hot=hot) for how in ("semi", "anti"))
+    shared, single = (lookup(rows, repeated.select(key), key, how, counts=repeated) for how in ("semi", "anti"))
     least = shared.groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("least")).select("least.*")
     return settle(single.unionByName(least), "distinct-ids")
 
@@ -69,7 +63,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     labels = connected_components(links.select("a", "b"))
     smallest = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("n"))
     smallest = materialize(smallest, "components")
-    return lookup(labels, smallest.drop("n"), "label", hot=hot_keys(smallest, "label")).drop("label")
+    return lookup(labels, smallest.drop("n"), "label", counts=smallest).drop("label")
 
 
 def count_pieces(total: float | None, per_piece: int) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.prefix_sweep import match_prefixes
 from halfstar.llm.rows import readable_text, settle, unused_name
-from halfstar.operators.joins import hot_keys, lookup
+from halfstar.operators.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     winner = unused_name("winner")
     winners = settle(fitting.groupBy("host", "path").agg(F.max(F.element_at("matches", -1)).alias(winner)), "winners")
-    judged = lookup(pages, winners, ["host", "path"], hot=hot_keys(addresses, ["host", "path"]))
+    judged = lookup(pages, winners, ["host", "path"], counts=addresses)
     outcome = {"rule": F.col(winner)["rule"], "verdict": F.coalesce(F.col(winner)["verdict"], F.lit(default))}
     return judged.withColumns(outcome).drop(winner)
 
