@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.sql_text import sql_slots
 from halfstar.llm.batches import list_array, with_computed
 from halfstar.llm.rows import one_row_per_id, settle, smallest_reachable
 from halfstar.llm.vectors import as_matrix, is_usable, unit_rows
@@ -58,7 +59,9 @@ class _Grid:
         return ((units - self.mean) @ self.axes).astype(np.float32)
 
 
-def embedding_components(embeddings: DataFrame, threshold: float = THRESHOLD, block_size: int = MAX_BLOCK_SIZE) -> DataFrame:
+def embedding_components(
+    embeddings: DataFrame, threshold: float = THRESHOLD, block_size: int = MAX_BLOCK_SIZE
+) -> DataFrame:
     """Link all vectors whose cosine in double precision is at least ``threshold``, and give one row per vector.
 
     The columns are ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``
@@ -140,8 +143,8 @@ def _close_blocks(ordered: DataFrame, n_blocks: int, grid: _Grid) -> DataFrame:
     axes = range(grid.axes.shape[1])
 
     def boxes_of(rows: DataFrame, interval: str, low: str, high: str) -> DataFrame:
-        lows, highs = (", ".join(f"{how}({ends}[{axis}])" for axis in axes) for how, ends in (("min", low), ("max", high)))
-        return rows.groupBy(F.expr(f"{interval} AS id")).agg(F.expr(f"array({lows}) AS low"), F.expr(f"array({highs}) AS high"))
+        lows, highs = (F.expr(sql_slots(end, len(axes))) for end in (f"min({low}[{{0}}])", f"max({high}[{{0}}])"))
+        return rows.groupBy(F.expr(f"{interval} AS id")).agg(lows.alias("low"), highs.alias("high"))
 
     of_blocks = settle(boxes_of(ordered, "block", "coordinates", "coordinates"), "block-boxes")
     gaps = (f"pow(greatest(low_a[{axis}] - high_b[{axis}], low_b[{axis}] - high_a[{axis}], 0), 2)" for axis in axes)

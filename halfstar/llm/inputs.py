@@ -36,7 +36,8 @@ def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame
 
 def domain_examples(docs: DataFrame, domain: str, max_examples: int = MAX_DOMAIN_EXAMPLES) -> DataFrame:
     """The ``text`` of at most ``max_examples`` documents whose column ``domain`` is set, with that as ``label``."""
-    return labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", F.col(domain).alias("label")), max_examples)
+    labels = docs.select("doc_id", F.col(domain).alias("label"))
+    return labelled_sample(docs.select("doc_id", "text"), labels, max_examples)
 
 
 def load_tokenizer(vocabulary: str | None = None) -> Tokenizer:

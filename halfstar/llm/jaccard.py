@@ -73,18 +73,18 @@ class JaccardJoin:
         members = self.sets.withColumn("cluster", F.col("group_key"))
         groups = _collapse(members, "group_key", "cluster")
         postings = self._postings(groups)
+        contested, _, _ = _contested(postings)
         within = groups.where("n > 1").selectExpr("id AS a", "id AS b")
-        return self._verify(_expand(self._group_pairs(postings, _contested(postings)).union(within), groups, members))
+        return self._verify(_expand(self._group_pairs(postings, contested).union(within), groups, members))
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-        clusters = smallest_reachable(self.spanning_links()).withColumnRenamed("node", "set_id")
-        counts = self.sets.withColumnRenamed("id", "set_id")
-        joined = lookup(self.memberships(), settle(clusters, "clusters"), "set_id", counts=counts)
-        return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
+        clusters, counts = (rows.withColumnRenamed("id", "set_id") for rows in (self._clusters(), self.sets))
+        joined = lookup(self.memberships(), clusters.select("set_id", "cluster"), "set_id", counts=counts)
+        return joined.select("doc_id", "n_shingles", F.coalesce("cluster", "set_id").alias("component_id"))
 
-    def spanning_links(self) -> DataFrame:
-        """Some of :meth:`links`, enough to connect all that they connect.
+    def _clusters(self) -> DataFrame:
+        """The sets with their ``cluster``, from just enough of :meth:`links` to connect all that those connect.
 
         First each set is verified against the leader of its group, and each group against a leader for each shingle
         of its prefix. That gathers even a huge crowd of near copies into a cluster at a linear cost. The full join
@@ -97,22 +97,25 @@ class JaccardJoin:
 
         previous_pairs = math.inf
         for attempt in count():
-            clustered = self.sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
-            members = settle(clustered.withColumn("cluster", F.coalesce("component_id", "id")), "members")
+            members = self._connected_by(links)
             groups = _collapse(members, "group_key", "cluster")
             postings = self._postings(groups)
-            contested = _contested(postings)
-            n_postings, n_pairs = contested.agg(F.sum("n"), F.sum("n_pairs")).first()
-            log.info("%d pairs of sets in different clusters share a prefix shingle", n_pairs or 0)
+            contested, n_postings, n_pairs = _contested(postings)
+            log.info("%d pairs of sets in different clusters share a prefix shingle", n_pairs)
             if not n_pairs:
-                return links
+                return members
             if n_pairs <= PAIRS_PER_POSTING * n_postings or 2 * n_pairs > previous_pairs:
-                return links.union(self._verify(_expand(self._group_pairs(postings, contested), groups, members)))
+                last_links = self._verify(_expand(self._group_pairs(postings, contested), groups, members))
+                return members if last_links.isEmpty() else self._connected_by(links.union(last_links))
             crowded = contested.where(f"n_pairs > {PAIRS_PER_POSTING} * n")
             postings = lookup(postings, crowded.select("shingle"), "shingle", "semi", counts=crowded)
             links = links.union(self._verify(self._leader_pairs(postings, F.xxhash64("shingle", "id", F.lit(attempt)))))
             previous_pairs = n_pairs
 
+    def _connected_by(self, links: DataFrame) -> DataFrame:
+        clustered = self.sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
+        return settle(clustered.withColumn("cluster", F.coalesce("component_id", "id")), "members")
+
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row per shingle of each group's prefix, with the ``previous`` one and how many are ``left`` from it on.
 
@@ -121,8 +124,8 @@ class JaccardJoin:
         top, bottom = self.threshold.as_integer_ratio()
         exploded = groups.select("id", "n", "size", "cluster", "prefix", F.posexplode("prefix").alias("at", "shingle"))
         left = F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom} + size(prefix) - at - 1")
-        details = {"left": left, "indexed": self._suffices(left, 2 * F.col("size")), "previous": F.expr("get(prefix, at - 1)")}
-        return exploded.withColumns(details).drop("prefix")
+        is_indexed, previous = self._suffices(left, 2 * F.col("size")), F.expr("get(prefix, at - 1)")
+        return exploded.withColumns({"left": left, "indexed": is_indexed, "previous": previous}).drop("prefix")
 
     def _suffices(self, overlap: Column, sum_of_sizes: Column) -> Column:
         top, bottom = self.threshold.as_integer_ratio()
@@ -165,14 +168,16 @@ class JaccardJoin:
         for side in "ab":
             shingles = self.profiles.dropna(subset="set_key").selectExpr(f"doc_id AS {side}", f"shingles AS of_{side}")
             joined = lookup(joined, shingles, side, "inner", keys_from=pairs)
-        counted = joined.selectExpr(
-            "a", "b", "inline(array((size(array_intersect(of_a, of_b)), bigint(size(of_a)) + size(of_b)))) AS (overlap, total)"
-        )
+        # A generator keeps the optimizer from intersecting the sets a second time for the filter.
+        sizes = "(size(array_intersect(of_a, of_b)), bigint(size(of_a)) + size(of_b))"
+        counted = joined.selectExpr("a", "b", f"inline(array({sizes})) AS (overlap, total)")
         linked = counted.where(self._suffices(F.col("overlap"), F.col("total")))
         return settle(linked.selectExpr("a", "b", "overlap / (total - overlap) AS similarity"), "links")
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """The document with the smallest id of each component of :class:`JaccardJoin`, with all its columns."""
     docs = one_row_per_id(docs, "doc_id")
     duplicates = JaccardJoin.of(docs, threshold, shingle_words).components().where("doc_id != component_id")
@@ -185,8 +190,8 @@ def _collapse(rows: DataFrame, *keys: str) -> DataFrame:
     return settle(rows.groupBy(*keys).agg(F.min("id").alias("id"), F.count("*").alias("n"), *shared), "collapsed")
 
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The shingles at which different clusters meet, with their ``n`` sets, ``largest`` cluster and ``n_pairs``."""
+def _contested(postings: DataFrame) -> tuple[DataFrame, int, float]:
+    """The shingles at which clusters meet, with ``n`` sets, the ``largest`` cluster and ``n_pairs``; and both sums."""
     of_clusters = postings.groupBy("shingle", "cluster").agg(
         F.sum("n").alias("n_sets"), F.expr("double(sum(IF(indexed, n, 0))) AS n_indexed")
     )
@@ -195,15 +200,16 @@ def _contested(postings: DataFrame) -> DataFrame:
         F.expr("max_by(cluster, (n_indexed * n_sets, cluster)) AS largest"),
         F.expr("sum(n_indexed) * sum(n_sets) - sum(n_indexed * n_sets) AS n_pairs"),
     )
-    return settle(of_shingles.where("n_pairs > 0"), "contested")
+    contested = settle(of_shingles.where("n_pairs > 0"), "contested")
+    return contested, *contested.agg(F.sum("n"), F.sum("n_pairs")).fillna(0).first()
 
 
 def _expand(pairs: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of sets that pairs of groups stand for."""
-    keys = ["group_key", "cluster"]
+    keys, pairs = ["group_key", "cluster"], settle(pairs, "group-pairs")
+    if pairs.isEmpty():
+        return pairs
     members = lookup(members.select(*keys, "id"), groups.select(*keys, F.col("id").alias("group")), keys, counts=groups)
     members = settle(members.select("group", "id"), "group-members")
-    for side, other in ("ab", "ba"):
-        joined = tiled_join(settle(pairs, "group-pairs"), members.withColumnRenamed("group", side), [side])
-        pairs = joined.select(F.col("id").alias(side), other)
-    return pairs
+    half_expanded = tiled_join(pairs, members.toDF("a", "id"), ["a"]).selectExpr("id AS a", "b")
+    return tiled_join(half_expanded, members.toDF("b", "id"), ["b"]).selectExpr("a", "id AS b")

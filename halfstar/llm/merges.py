@@ -59,7 +59,9 @@ class PairTable:
         return slots
 
 
-def merge_pieces(pieces: Sequence[bytes], ranks: Mapping[bytes, int], pairs: PairTable) -> tuple[np.ndarray, np.ndarray]:
+def merge_pieces(
+    pieces: Sequence[bytes], ranks: Mapping[bytes, int], pairs: PairTable
+) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all pieces in order, and the bounds of each piece's. A piece that is a token stays whole."""
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
     bounds = bounds_of(lengths)

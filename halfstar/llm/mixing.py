@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.sql_text import sql_array, sql_double, sql_slots
 from halfstar.llm.rows import settle, unused_name
 from halfstar.operators.joins import lookup
 
@@ -60,16 +61,19 @@ class DomainClassifier:
         Words aren't independent, so their evidence is divided by the root of their number.
         """
         words = docs.select(document_key().alias("key"), "text").select("key", _words()).withColumn("bucket", _bucket())
-        evidence = [f"coalesce(sum(log_probabilities[{number}]), 0)" for number in range(len(self.domains))]
+        evidence = sql_slots("coalesce(sum(log_probabilities[{0}]), 0)", len(self.domains))
         totals = words.join(F.broadcast(self.weights), "bucket", "left").groupBy("key").agg(
             F.expr("count_if(at = 0) AS n"),
             F.expr("count(bucket) DIV count_if(at = 0) AS n_tokens"),
-            F.expr(f"CAST(array({', '.join(evidence)}) AS array<double>) AS evidence"),
+            F.expr(f"CAST({evidence} AS array<double>) AS evidence"),
         )
-        logs = f"zip_with(evidence, {_doubles(self.log_priors)}, (x, prior) -> prior + x / n / sqrt(greatest(n_tokens, 1)))"
-        odds = totals.withColumn("logs", F.expr(logs)).withColumn("odds", F.expr("transform(logs, x -> exp(x - array_max(logs)))"))
-        posteriors = "transform(odds, x -> x / aggregate(odds, 0D, (total, y) -> total + y)) AS posteriors"
-        return settle(odds.selectExpr("key", "n", "n_tokens", posteriors), "memberships")
+        tempered = "(x, prior) -> prior + x / n / sqrt(greatest(n_tokens, 1))"
+        posteriors = (
+            totals.withColumn("logs", F.expr(f"zip_with(evidence, {_doubles(self.log_priors)}, {tempered})"))
+            .withColumn("odds", F.expr("transform(logs, x -> exp(x - array_max(logs)))"))
+            .withColumn("posteriors", F.expr("transform(odds, x -> x / aggregate(odds, 0D, (total, y) -> total + y))"))
+        )
+        return settle(posteriors.select("key", "n", "n_tokens", "posteriors"), "memberships")
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,7 @@ class Mixture:
             "rate": F.col("rate"),
             "n_copies": F.floor(F.col("rate") + draw).cast("int"),
         }
-        table = self.rates.select(F.col("key").alias(key), F.struct(*(v.alias(k) for k, v in columns.items())).alias(found))
+        table = self.rates.withColumns(columns).select(F.col("key").alias(key), F.struct(*columns).alias(found))
         joined = lookup(docs.withColumn(key, document_key()), table, key, counts=self.rates)
         return joined.withColumns({name: F.col(found)[name] for name in columns}).drop(key, found)
 
@@ -134,22 +138,23 @@ def fit_mixture(
         shares to the power of ``1 / temperature``, which lifts the small domains.
     :param total_tokens: the size of the mix, by default that of the corpus.
     """
-    domains, members = classifier.domains, classifier.memberships(docs)
-    if weights is not None and (set(weights) - set(domains) or min(weights.values()) < 0 or not any(weights.values())):
+    domains = classifier.domains
+    if weights is not None and (set(weights) - set(domains) or not any(weights.values()) or min(weights.values()) < 0):
         raise ValueError(f"weights must be of the domains {domains}, none negative and not all zero")
+    members = classifier.memberships(docs)
 
     def totals_at(rate: str) -> list[float]:
         tokens = members.selectExpr(f"n * n_tokens * ({rate}) AS tokens", "posteriors")
-        return tokens.agg(F.array(*(F.expr(f"coalesce(sum(tokens * posteriors[{d}]), 0)") for d in range(len(domains))))).first()[0] if domains else []
+        return tokens.selectExpr(sql_slots("coalesce(sum(tokens * posteriors[{0}]), 0)", len(domains))).first()[0]
 
-    natural = totals_at("1D")
+    natural = totals_at("1D") if domains else []
     if not any(natural):
         nothing = dict.fromkeys(domains, 0.0)
         return Mixture(members.withColumn("rate", F.lit(1.0)), nothing, nothing, nothing)
 
     total = sum(natural) if total_tokens is None else total_tokens
-    shares = [tokens ** (1 / temperature) for tokens in natural] if weights is None else [weights.get(d, 0) for d in domains]
-    wanted = [total * share / sum(shares) for share in shares]
+    weights = weights or {domain: tokens ** (1 / temperature) for domain, tokens in zip(domains, natural)}
+    wanted = [total * weights.get(domain, 0) / sum(weights.values()) for domain in domains]
     start = min(total / sum(natural), max_rate)
     steps: list[list[float]] = []
     expected = before = [start * tokens for tokens in natural]
@@ -159,7 +164,7 @@ def fit_mixture(
         ahead = [now + momentum * (now - then) for now, then in zip(expected, before)]
         steps.append([*((got - goal) / max(own, 1.0) for got, goal, own in zip(ahead, wanted, natural)), momentum])
         before, expected = expected, totals_at(_replay(start, steps, max_rate))
-        log.info("after %d steps a domain is off by %.0f of %.0f tokens", len(steps), _distance(expected, wanted), total)
+        log.info("after %d steps a domain is off by %.0f tokens", len(steps), _distance(expected, wanted))
         if _distance(expected, before) <= TOLERANCE * total / 10:
             break
     rates = members.withColumn("rate", F.expr(_replay(start, steps, max_rate)))
@@ -172,12 +177,12 @@ def _replay(start: float, steps: Sequence[Sequence[float]], max_rate: float) ->
     Measured per token, the gradient is the posteriors' mean of the excesses, and a step size of 1 is always safe.
     """
     if not steps:
-        return f"{float(start)!r}D"
+        return sql_double(start)
     n_domains = len(steps[0]) - 1
     gradient = " + ".join(f"posteriors[{number}] * step[{number}]" for number in range(n_domains))
     moved = f"rates[0] + step[{n_domains}] * (rates[0] - rates[1]) - ({gradient})"
-    advance = f"(rates, step) -> array(least(greatest({moved}, 0D), {float(max_rate)!r}D), rates[0])"
-    return f"aggregate(array({', '.join(map(_doubles, steps))}), {_doubles([start, start])}, {advance})[0]"
+    advance = f"(rates, step) -> array(least(greatest({moved}, 0D), {sql_double(max_rate)}), rates[0])"
+    return f"aggregate({sql_array(map(_doubles, steps))}, {_doubles([start, start])}, {advance})[0]"
 
 
 def _distance(totals: Sequence[float], others: Sequence[float]) -> float:
@@ -185,7 +190,7 @@ def _distance(totals: Sequence[float], others: Sequence[float]) -> float:
 
 
 def _doubles(values: Iterable[float]) -> str:
-    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
+    return f"CAST({sql_array(map(sql_double, values))} AS array<double>)"
 
 
 def _words() -> Column:

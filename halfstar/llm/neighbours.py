@@ -43,6 +43,7 @@ TREES_PER_PASS = 4
 SCORES_PER_STEP = 1 << 20
 
 HIT_TYPE = "array<struct<loss: double, vec_id: bigint>>"
+HITS_SCHEMA = f"query_id bigint, hits {HIT_TYPE}"
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ class ForestIndex:
         queries = _usable(queries.withColumn("embedding", F.slice("embedding", 1, self.forest.dimension)))
         # Of many copies of a vector, only the first can be anyone's neighbours.
         among_copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        entries = settle(self.entries.withColumn("copy", among_copies).where(f"copy <= {k + 1}").drop("copy"), "entries")
+        entries = settle(self.entries.withColumn("copy", among_copies).where(f"copy <= {k + 1}"), "entries")
         n_leaves = self._leaves_needed(entries, _sample(queries, N_PROBES), k, target_recall)
 
         plan = partial(_plan_visits, self.forest, n_leaves)
@@ -91,7 +92,8 @@ class ForestIndex:
         visits = settle(planned, "visits").selectExpr("vec_id AS query_id", "embedding AS query", "inline(visits)")
         shift = _subtree_shift(self.forest)
         stored = entries.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-        stored, visits = cut_into_tiles(stored.withColumn("subtree", F.shiftright("leaf", shift)), visits, ["subtree"], ROWS_PER_TILE)
+        stored = stored.withColumn("subtree", F.shiftright("leaf", shift))
+        stored, visits = cut_into_tiles(stored, visits, ["subtree"], ROWS_PER_TILE)
 
         best = queries.selectExpr("vec_id AS query_id", f"CAST(array() AS {HIT_TYPE}) AS hits").limit(0)
         for first in range(0, self.forest.n_trees, TREES_PER_PASS):
@@ -128,7 +130,7 @@ class ForestIndex:
         # The sides share a lineage, so their keys need names of their own.
         renamed = {key: f"visited_{key}" for key in ("subtree", *TILE)}
         tiles = stored.groupBy(*renamed).cogroup(visits.withColumnsRenamed(renamed).groupBy(*renamed.values()))
-        found = tiles.applyInArrow(lambda own, sent: _rerank(own, sent, dimension, k), f"query_id bigint, hits {HIT_TYPE}")
+        found = tiles.applyInArrow(lambda own, sent: _rerank(own, sent, dimension, k), HITS_SCHEMA)
         # Each tree may find the same neighbour again.
         leading = f"slice(sort_array(flatten(collect_list(hits))), 1, {k * (TREES_PER_PASS + 1)})"
         merged = found.union(best).groupBy("query_id").agg(F.expr(f"slice(array_distinct({leading}), 1, {k}) AS hits"))
@@ -202,7 +204,8 @@ class _Contest:
 def _rerank(stored: pa.Table, visits: pa.Table, dimension: int, k: int) -> pa.Table:
     """The best candidates in one tile for each query that visits it, unless they are below its ``floor``."""
     query_ids, ids = visits["query_id"].to_numpy(), stored["vec_id"].to_numpy()
-    contest = _Contest(query_ids, as_matrix(visits["query"], dimension), ids, as_matrix(stored["embedding"], dimension), k)
+    queries, vectors = as_matrix(visits["query"], dimension), as_matrix(stored["embedding"], dimension)
+    contest = _Contest(query_ids, queries, ids, vectors, k)
     contest.leading[:] = visits["floor"].to_numpy()[:, None]
     leaf_of, visited = stored["leaf"].to_numpy(), pc.list_flatten(visits["leaves"]).to_numpy()
     visitors = owners_of(bounds_of(sizes_of(visits["leaves"])))
@@ -214,10 +217,12 @@ def _rerank(stored: pa.Table, visits: pa.Table, dimension: int, k: int) -> pa.Ta
     return pa.table({"query_id": query_ids[answered], "hits": list_array(hits, bounds_of(counts))})
 
 
-def _brute_force(ids: np.ndarray, probes: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _brute_force(
+    ids: np.ndarray, probes: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contest = _Contest(ids, probes, batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], probes.shape[1]), k)
         contest.meet(np.arange(len(probes)), np.arange(len(batch)))
         askers, members, losses = contest.winners()
-        winners = batch.take(members)
-        yield pa.record_batch({"probe": askers, "loss": losses, "vec_id": winners["vec_id"], "leaves": winners["leaves"]})
+        winners = {name: batch[name].take(members) for name in ("vec_id", "leaves")}
+        yield pa.record_batch({"probe": askers, "loss": losses, **winners})

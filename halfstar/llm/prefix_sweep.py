@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.sql_text import sql_array
 from halfstar.session import shuffle_partitions
 
 # No UTF-8 string holds this byte, so the keys that start with a prefix lie from it up to the prefix and this byte.
@@ -42,7 +43,8 @@ def match_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     swept = keys.unionByName(events, allowMissingColumns=True).withColumn("height", height)
     pushed = (F.expr(f"IF(step = {OPEN} AND height = {slot + 1}, value, NULL)") for slot in range(max_height))
     stack = F.array(*(F.last(value, ignorenulls=True).over(so_far) for value in pushed))
-    return swept.withColumn("matches", F.slice(stack, 1, F.col("height"))).where(f"step = {KEY}").select(*rows.columns, "matches")
+    swept = swept.withColumn("matches", F.slice(stack, 1, F.col("height")))
+    return swept.where(f"step = {KEY}").select(*rows.columns, "matches")
 
 
 class _Ranges:
@@ -56,6 +58,10 @@ class _Ranges:
 
     def __call__(self, key: Column) -> Column:
         """A binary search for the last splitter that is at most the key."""
-        splitters = F.expr(f"array({', '.join(f"X'{splitter.hex()}'" for splitter in self.splitters)})")
+        splitters = F.expr(sql_array(f"X'{splitter.hex()}'" for splitter in self.splitters))
         strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(self.splitters).bit_length()))))
-        return F.aggregate(strides, F.lit(0), lambda at, by: F.when(F.get(splitters, at + by) <= key, at + by).otherwise(at))
+
+        def advance(at: Column, stride: Column) -> Column:
+            return F.when(F.get(splitters, at + stride) <= key, at + stride).otherwise(at)
+
+        return F.aggregate(strides, F.lit(0), advance)

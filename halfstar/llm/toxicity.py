@@ -36,7 +36,7 @@ MAX_EXAMPLES = 50_000
 MAX_LEARNED_TERMS = 2_000
 
 # A stem is the start of a word. It is written with this mark at its end, and fits every word that starts so.
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 5, 6)
 STEM_MARK = "*"
 # A term is tried if so many toxic examples have it, at so many times the rate of the clean ones.
 MIN_TOXIC_EXAMPLES = 2
@@ -117,16 +117,19 @@ def _tokenize(texts: pa.Array) -> tuple[Characters, Tokens]:
     return text, text.tokens(in_word, (text.kinds == PUNCTUATION) | (text.codes == ord("\n")))
 
 
-def _forms(vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The two terms that can fit each word: itself and its stem."""
+def _forms(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """The terms that can fit each word: itself and its stems."""
+    yield vocabulary
     mark, nothing = (pa.scalar(text.encode(SPELLING), vocabulary.type) for text in (STEM_MARK, ""))
-    stems = pc.binary_join_element_wise(pc.binary_slice(vocabulary, 0, 4 * STEM_LENGTH), mark, nothing)
-    return vocabulary, pc.if_else(pa.array(sizes_of(vocabulary) >= 4 * STEM_LENGTH), stems, None)
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.binary_slice(vocabulary, 0, 4 * length), mark, nothing)
+        yield pc.if_else(pa.array(sizes_of(vocabulary) >= 4 * length), stems, None)
 
 
 def _places_in(terms: Sequence[str], spelled: pa.Array) -> np.ndarray:
     """The number of each value among the terms, or -1."""
-    return pc.index_in(spelled, pa.array([term.encode(SPELLING) for term in terms], spelled.type)).fill_null(-1).to_numpy()
+    known = pa.array([term.encode(SPELLING) for term in terms], spelled.type)
+    return pc.index_in(spelled, known).fill_null(-1).to_numpy()
 
 
 def _match(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> tuple[_Matches, np.ndarray]:
@@ -146,7 +149,7 @@ def _match(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> tuple[
     words = read[found["position"]]
     match, form = np.nonzero(terms_of[tokens.ids[words]] >= 0)
     words = words[match]
-    owners, sentences = (np.searchsorted(bounds, words, side="right") - 1 for bounds in (tokens.bounds, sentence_bounds))
+    owners, sentences = (np.searchsorted(bounds, words, "right") - 1 for bounds in (tokens.bounds, sentence_bounds))
     starts = tokens.starts[sentence_bounds[sentences]] - text.bounds[owners]
     ends = tokens.starts[sentence_bounds[sentences + 1] - 1] - text.bounds[owners]
     matches = _Matches(owners, terms_of[tokens.ids[words], form], found["weight"][match], starts, ends)
@@ -173,7 +176,9 @@ def _typical_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     typical = counts.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (enrichment >= MIN_ENRICHMENT))
     strongest = typical.orderBy(F.desc(F.col("toxic") * F.log(enrichment)), "term").limit(max_terms)
     terms = (bytes(row.term).decode(SPELLING) for row in strongest.collect())
-    return [term for term in terms if term not in SYMBOL_OF_WORD]
+    # The stem of a built-in insult would only spread its severity to harmless words.
+    known = {*SYMBOL_OF_WORD, *(word[:length] + STEM_MARK for word in BUILT_IN_TERMS for length in STEM_LENGTHS)}
+    return [term for term in terms if term not in known]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

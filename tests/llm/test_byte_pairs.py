@@ -43,7 +43,8 @@ def test_any_text_is_encoded_like_the_library_and_decoded_back(tokenizer, expect
 
 def test_pieces_of_every_bucket_and_beyond(tokenizer, expected_ids):
     unbroken = "".join(words(random.Random(0), 4000, "bb"))
-    texts = [run[:length] for run in (unbroken, "a" * 20_000, " " * 300, "=-" * 200) for length in (*range(300), 20_000)]
+    runs = (unbroken, "a" * 20_000, " " * 300, "=-" * 200)
+    texts = [run[:length] for run in runs for length in (*range(300), 20_000)]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
 
 
@@ -60,7 +61,8 @@ def test_tables_make_the_round_trip_without_a_shuffle(table, tokenizer, expected
     docs = table([(None, text, "clash") for text in texts], f"{DOCS}, token_ids string")
     result = decode(encode(docs, tokenizer), tokenizer)
     assert "Exchange" not in physical_plan(result)
-    assert [row[2:] for row in result.collect()] == [(expected_ids(text or ""), (text or "").encode()) for text in texts]
+    expected = [(expected_ids(text or ""), (text or "").encode()) for text in texts]
+    assert [row[2:] for row in result.collect()] == expected
     assert encode(table([], DOCS), tokenizer).collect() == []
 
 

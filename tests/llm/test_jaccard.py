@@ -70,7 +70,7 @@ def similarities(texts):
     sets = {doc_id: shingles_of(text) for doc_id, text in sorted(texts.items())}
     overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
     unions = {(a, b): len(sets[a]) + len(sets[b]) - overlap for (a, b), overlap in overlaps.items()}
-    return {pair: overlap / unions[pair] for pair, overlap in overlaps.items() if overlap and 5 * overlap >= 4 * unions[pair]}
+    return {pair: n / unions[pair] for pair, n in overlaps.items() if n and 5 * n >= 4 * unions[pair]}
 
 
 def test_components_equal_brute_force(join, texts, similarities, caplog):

@@ -54,7 +54,8 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(run):
     def share_of_rare(docs) -> float:
         return sum(row.lang == "cc" for row in docs) / sum(row.lang is not None for row in docs)
 
-    assert set(mixed) <= set(cut) and share_of_rare(cut) == 0.2 and share_of_rare(mixed) == pytest.approx(1 / 3, abs=0.06)
+    assert set(mixed) <= set(cut)
+    assert share_of_rare(cut) == 0.2 and share_of_rare(mixed) == pytest.approx(1 / 3, abs=0.06)
     decoded = load_tokenizer().decode(pa.array([row.token_ids for row in encoded], pa.list_(pa.int32())))
     assert sorted(decoded.to_pylist()) == sorted((row.text or "").encode() for row in mixed)
     assert all(row.n_tokens == len(row.token_ids) for row in encoded)

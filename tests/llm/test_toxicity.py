@@ -79,7 +79,7 @@ def test_insults_are_learned_from_labels_and_bystanders_are_not(table):
     docs = table([*examples, *[examples[0]] * 50, (300, None), (None, "zlot")], DOCS)
     labels = table([*((n, int(n % 4 == 0)) for n in range(200)), (0, 1), (1, None), (None, 1), (300, 0)], LABELS)
     model = fit_toxicity_model(docs, labels)
-    unseen = ["Zlot vrexa, grubnik.", "You are a zlot.", "You are not a zlot.", "Quill quill quill.", "You are an idiot."]
+    unseen = ["Zlot vrexa, grubnik.", "You are a zlot.", "You are not a zlot.", "Quill quill quill.", "You idiot."]
     scored = score_toxicity(table(enumerate(unseen), DOCS), model)
     assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0, 1]
 

@@ -13,7 +13,7 @@ from halfstar.llm.projection_trees import Forest
 from tests.llm.support import VECTORS, assert_matches_corpus_sql, smallest_linked
 from tests.support import assert_same_rows, rows_of
 
-UNUSABLE = [(-1, None), (-2, []), (-3, [0.0, -0.0]), (-4, [1.0, None]), (-5, [nan, 1.0]), (-6, [1.0, -inf]), (None, [1.0])]
+UNUSABLE = [*enumerate([None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [1.0, -inf]], start=-6), (None, [1.0])]
 
 
 def true_neighbours(vectors: np.ndarray, query: int, k: int) -> list[int]:
