@@ -76,8 +76,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The id and the text, with all ``others`` in one struct where no column that an operator adds can clash."""
-    return docs.select("doc_id", "text", F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text")).alias("others"))
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
 
 
 def _restore(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select(*(F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
+    columns = {name: F.col("others")[name].alias(name) for name in docs.columns} | {"text": F.col("text")}
+    return rows.select(*columns.values())
