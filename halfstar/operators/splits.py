@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import run_together
 from halfstar.functions.stars import on_scale
 from halfstar.operators.joins import lookup, with_known_size
 from halfstar.operators.sampling import DEFAULT_SEED, mark_stratified_draw
+from halfstar.sources.scratch import materialize
 
 VALIDATION_FRACTION = 0.1
 TEST_FRACTION = 0.2
@@ -43,11 +42,11 @@ def with_coverage(holdout: DataFrame, fitted: DataFrame) -> DataFrame:
     Flagging the rows finds the covered ones and the rest at once. Taking the rest as a difference afterwards would
     need another join, on all columns and with care for nulls.
     """
-
-    def known(key: str) -> DataFrame:
-        return with_known_size(fitted.where(on_scale()).select(key).distinct()).withColumn(f"{key}_known", F.lit(True))
-
-    movies, users = run_together(holdout.sparkSession, [partial(known, "item_id"), partial(known, "user_id")])
+    keys = fitted.where(on_scale()).selectExpr("stack(2, true, user_id, false, item_id) AS (is_user, id)")
+    keys = materialize(keys.distinct(), "known-keys")
+    users = keys.where("is_user").selectExpr("id AS user_id", "true AS user_id_known")
+    # The movies are usually few enough to broadcast, which the planner can only tell from a table of their own.
+    movies = with_known_size(keys.where("NOT is_user")).selectExpr("id AS item_id", "true AS item_id_known")
     flagged = lookup(lookup(holdout, movies, "item_id"), users, "user_id", keys_from=holdout)
     status = coverage_status(F.expr("user_id_known IS NOT NULL"), F.expr("item_id_known IS NOT NULL"))
     return flagged.select(*holdout.columns, status.alias("status"))

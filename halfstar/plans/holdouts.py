@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
@@ -20,14 +22,15 @@ from halfstar.operators.splits import (
     split_off_validation,
     with_coverage,
 )
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_and_measure
 from halfstar.sources.store import Store
-from halfstar.sources.tables import FACT_SCHEMA, read_table
+from halfstar.sources.tables import FACT_SCHEMA, read_table, small_table
 
 # The input table that holds each delivered set.
 SET_TABLES = {"train": "ratings", "test": "tuning_ratings", "validation": "validation_ratings"}
 SPLIT_PARTS = ("train", "test", "dropped")
 SPLIT_TABLES = (*SPLIT_PARTS, "split_counts")
+COUNT_SCHEMA = "split string, n bigint"
 
 
 def stratified_sample(
@@ -58,21 +61,28 @@ def train_test_split(
     """
     store = Store(spark, output_dir)
     write_train_and_test(store, read_table(spark, data_dir, "ratings"), fraction, seed)
-    parts = stack_tables({name: store.read(name) for name in SPLIT_PARTS}, "split")
+    parts = stack_tables(store.read_together(SPLIT_PARTS), "split")
     return parts.select(*parts.columns[1:], "split")
 
 
 def write_train_and_test(store: Store, ratings: DataFrame, fraction: float, seed: int) -> None:
-    """Draw the test set and write the ``SPLIT_TABLES``."""
+    """Draw the test set and write the ``SPLIT_TABLES`` as one unit."""
     split = split_off_test(ratings, fraction, seed)
-    train, drawn = run_together(
-        store.spark,
-        [lambda: store.write("train", split.undrawn.drop("drawn", "split")), lambda: materialize(split.drawn, "drawn")],
-    )
-    parts = {name: drawn.where(f"split = '{name}'").drop("drawn", "split") for name in ("test", "dropped")}
-    counted = {"train": train, **parts, "rejected": ratings.where(~on_scale().eqNullSafe(True))}
-    counts = stack_tables({name: rows.selectExpr("count(*) AS n") for name, rows in counted.items()}, "split")
-    store.write_all({**parts, "split_counts": counts})
+    sizes = {name: F.count_if(F.col("split") == name) for name in ("test", "dropped")}
+    undrawn = Observation()
+    train = split.undrawn.drop("drawn", "split").observe(undrawn, F.count("*").alias("train"))
+    with store.unit() as unit:
+        _, (drawn, counts), n_rejected = run_together(
+            store.spark,
+            [
+                partial(unit.write, "train", train),
+                partial(materialize_and_measure, split.drawn, "drawn", **sizes),
+                ratings.where(~on_scale().eqNullSafe(True)).count,
+            ],
+        )
+        counts = small_table(store.spark, {**undrawn.get, **counts, "rejected": n_rejected}.items(), COUNT_SCHEMA)
+        parts = {name: drawn.where(F.col("split") == name).drop("drawn", "split") for name in sizes}
+        unit.write_all({**parts, "split_counts": counts})
 
 
 def holdout_coverage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,4 +115,5 @@ def split_store(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         F.expr("count_if(genres = '') AS n_empty_genres"),
         F.expr("coalesce(sum(length(title)), 0) AS title_chars"),
     ]
-    return stack_tables({name: store.read(name, FACT_SCHEMA).agg(*control_totals) for name in SET_TABLES}, "split")
+    stored = store.read_together(list(SET_TABLES), FACT_SCHEMA)
+    return stack_tables({name: rows.agg(*control_totals) for name, rows in stored.items()}, "split")

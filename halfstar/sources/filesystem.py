@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+@cache
+def _path_class(jvm):
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -24,6 +30,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to the folder."""
         depth = pattern.count("/") + 1
@@ -32,6 +42,9 @@ class Location:
     def contains(self, pattern: str) -> bool:
         return len(self._matches(pattern)) > 0
 
+    def exists(self) -> bool:
+        return self._file_system().exists(self._hadoop_path(self.path))
+
     def read_text(self) -> str:
         stream = self._file_system().open(self._hadoop_path(self.path))
         try:
@@ -55,7 +68,7 @@ class Location:
         return self._file_system().globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
 
     def _hadoop_path(self, path: str):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        return _path_class(self.spark._jvm)(path)
 
     def _file_system(self):
         return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())

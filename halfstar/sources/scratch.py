@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.sources.filesystem import Location, TemporaryFolder, escape_glob
 
@@ -35,17 +36,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scoped_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, reader: SparkSession | None = None, schema: StructType | None = None
+) -> DataFrame:
     """Compute rows once and return them as a scan of Parquet files.
 
     That cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint it also lets
     later plans prune columns, and gives them the table's measured size for choosing a join strategy.
 
     :param reader: the session to read the table with, if not that of the rows.
+    :param schema: the types to read it as, if not those of the rows.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(escape_glob(path))
+    return (reader or rows.sparkSession).read.schema(schema or rows.schema).parquet(escape_glob(path))
 
 
 def materialize_and_measure(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -7,13 +7,19 @@ Nothing is overwritten or deleted. Each write goes to a new folder, and counts o
 
 So a job that stops half way leaves the earlier version readable. The number after the point counts attempts:
 writing a version again, as a restarted stream does, supersedes it. A table may have one writer at a time.
+
+Tables that belong together, such as the parts of a split, are written as a unit. Their versions count only once the
+unit's one file in ``<store>/_units`` is there, so they all become current at the same moment.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any
@@ -28,6 +34,7 @@ from halfstar.sources.scratch import scratch_path
 log = logging.getLogger(__name__)
 
 MANIFEST = "_manifest.json"
+UNITS = "_units"
 VERSION_PATTERN = "v[0-9]*.[0-9]*"
 
 
@@ -39,64 +46,100 @@ class SchemaMismatchError(ValueError):
     """A stored table doesn't have the columns and types that its reader expects."""
 
 
+class MixedVersionsError(RuntimeError):
+    """Tables that only make sense together were written by different runs."""
+
+
 @dataclass(frozen=True)
 class Version:
     number: int
     folder: Location
+    unit: str | None = None
 
     @cached_property
     def manifest(self) -> dict[str, Any]:
         return json.loads((self.folder / MANIFEST).read_text())
 
     def commit(self, **manifest: Any) -> None:
-        """Make the version visible. Call it last."""
-        (self.folder / MANIFEST).create_text(json.dumps(manifest))
+        """Make the version visible, or ready for its unit. Call it last."""
+        (self.folder / MANIFEST).create_text(json.dumps({**manifest, "unit": self.unit}))
+
+    def is_complete(self) -> bool:
+        if not (self.folder / MANIFEST).exists():
+            return False
+        unit = self.manifest.get("unit")
+        return unit in (None, self.unit) or (self.folder.parent.parent / UNITS / unit).exists()
 
 
 class VersionedFolder:
-    """Numbered versions of anything that is written as files."""
+    """Versions of anything that is written as files, numbered from 0 without gaps.
 
-    def __init__(self, location: Location):
+    :param unit: the open unit that new versions belong to, and whose versions can already be read here.
+    """
+
+    def __init__(self, location: Location, unit: str | None = None):
         self.location = location
         self.spark = location.spark
-
-    def versions(self, before: int | None = None) -> list[Version]:
-        """The complete versions, oldest first; with ``before``, only those with a lower number."""
-        last_attempts = dict(self._attempts(f"{VERSION_PATTERN}/{MANIFEST}"))
-        return [self._version(*found) for found in last_attempts.items() if before is None or found[0] < before]
+        self.unit = unit
+
+    def versions(self) -> list[Version]:
+        """All complete versions, oldest first. This alone lists the folder."""
+        folders = (path.split("/")[0] for path in self.location.glob(f"{VERSION_PATTERN}/{MANIFEST}"))
+        last_attempts = dict(sorted(tuple(map(int, folder[1:].split("."))) for folder in folders))
+        newest = self.newest()
+        # Only the newest can be waiting for its unit, since the next write takes the number of an incomplete version.
+        older = [self._version(*found) for found in last_attempts.items() if newest and found[0] < newest.number]
+        return [*older, newest] if newest else []
+
+    def newest(self, before: int | None = None) -> Version | None:
+        """The newest complete version, if any; with ``before``, of those with a lower number."""
+        end = _first_missing(lambda number: self._version(number, 0)) if before is None else before
+        return next(filter(None, map(self._complete, reversed(range(end)))), None)
 
     def version(self, number: int | None = None) -> Version:
         """A complete version, by default the newest."""
-        found = [version for version in self.versions() if number in (None, version.number)]
+        found = self.newest() if number is None else self._complete(number)
         if not found:
             wanted = "version" if number is None else f"version {number}"
             raise MissingVersionError(f"{self.location.path} has no complete {wanted}")
-        return found[-1]
+        return found
 
     def next_number(self) -> int:
-        return max((version.number + 1 for version in self.versions()), default=0)
+        newest = self.newest()
+        return newest.number + 1 if newest else 0
 
     def begin(self, number: int | None = None) -> Version:
         """An unused folder for the given or the next version."""
+        if number and not self._version(number - 1, 0).folder.exists():
+            raise MissingVersionError(f"{self.location.path} lacks the version before {number}")
         number = self.next_number() if number is None else number
-        attempts = [attempt for _, attempt in self._attempts(f"v{number:08d}.[0-9]*")]
-        return self._version(number, max(attempts, default=-1) + 1)
+        return self._version(number, _first_missing(partial(self._version, number)))
 
     def _version(self, number: int, attempt: int) -> Version:
-        return Version(number, self.location / f"v{number:08d}.{attempt}")
+        return Version(number, self.location / f"v{number:08d}.{attempt}", self.unit)
+
+    def _complete(self, number: int) -> Version | None:
+        attempt = partial(self._version, number)
+        return next(filter(Version.is_complete, map(attempt, reversed(range(_first_missing(attempt))))), None)
+
 
-    def _attempts(self, pattern: str) -> list[tuple[int, ...]]:
-        folders = (path.split("/")[0] for path in self.location.glob(pattern))
-        return sorted(tuple(map(int, folder[1:].split("."))) for folder in folders)
+def _first_missing(version_at: Callable[[int], Version]) -> int:
+    """The first of a series of folders that was never begun, found in a logarithmic number of looks."""
+    low, high = 0, 0
+    while version_at(high).folder.exists():
+        low, high = high + 1, 2 * high + 1
+    return bisect_left(range(high), True, low, key=lambda position: not version_at(position).folder.exists())
 
 
 class Table(VersionedFolder):
     """Versions of a Parquet table. Either each replaces the last (:meth:`read`) or adds to it (:meth:`read_all`)."""
 
-    def write(self, rows: DataFrame, number: int | None = None, **notes: Any) -> DataFrame:
-        """Write a version, keep the notes in its manifest, and return the rows as stored."""
+    def write(
+        self, rows: DataFrame, number: int | None = None, options: Mapping[str, Any] | None = None, **notes: Any
+    ) -> DataFrame:
+        """Write a version with any Parquet options, keep the notes in its manifest, and return the rows as stored."""
         version = self.begin(number)
-        rows.write.parquet(version.folder.path)
+        rows.write.options(**options or {}).parquet(version.folder.path)
         version.commit(schema=rows.schema.jsonValue(), **notes)
         log.info("wrote %s", version.folder.path)
         return self.scan([version])
@@ -125,34 +168,58 @@ class Store:
         self.spark = spark
         self.root = Location(spark, root or scratch_path(spark, "store"))
         self.stamp = stamp
+        self._unit: str | None = None
 
     def table(self, name: str) -> Table:
-        return Table(self.root / name)
+        return Table(self.root / name, self._unit)
+
+    @contextmanager
+    def unit(self) -> Iterator[Store]:
+        """A view whose writes become current together when the block ends, and never if it fails.
+
+        Until then only the view reads them. A unit within a unit is part of the outer one.
+        """
+        if self._unit:
+            yield self
+            return
+        view = Store(self.spark, self.root.path, self.stamp)
+        view._unit = uuid.uuid4().hex
+        yield view
+        (self.root / UNITS / view._unit).create_text("")
 
     def read(self, name: str, *accepted_schemas: str) -> DataFrame:
         """The newest version of a table. If schemas are given, it must have exactly one of them."""
-        rows = self.table(name).read()
-        found = rows.schema.simpleString()
-        if accepted_schemas and all(found != StructType.fromDDL(ddl).simpleString() for ddl in accepted_schemas):
-            raise SchemaMismatchError(f"table {name} holds {found} instead of {accepted_schemas[0]}")
-        return rows
+        return self.read_together([name], *accepted_schemas)[name]
+
+    def read_together(self, names: Sequence[str], *accepted_schemas: str) -> dict[str, DataFrame]:
+        """Like :meth:`read` for several tables, which are refused if they come from different units."""
+        versions = {name: self.table(name).version() for name in names}
+        if len({version.manifest.get("unit") for version in versions.values()}) > 1:
+            raise MixedVersionsError(f"the tables {', '.join(names)} in {self.root.path} weren't written together")
+        tables = {name: self.table(name).scan([version]) for name, version in versions.items()}
+        accepted = {StructType.fromDDL(ddl).simpleString() for ddl in accepted_schemas}
+        for name, rows in tables.items():
+            if accepted and (found := rows.schema.simpleString()) not in accepted:
+                raise SchemaMismatchError(f"table {name} holds {found} instead of {accepted_schemas[0]}")
+        return tables
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return the rows as stored."""
         return self.table(name).write(rows, stamp=self.stamp)
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Replace several tables side by side. Pass a function for rows whose plan takes actions to build."""
+        """Replace several tables as one unit. Pass a function for rows whose plan takes actions to build."""
 
-        def write(name: str) -> DataFrame:
+        def write(unit: Store, name: str) -> DataFrame:
             rows = tables[name]
-            return self.write(name, rows if isinstance(rows, DataFrame) else rows())
+            return unit.write(name, rows if isinstance(rows, DataFrame) else rows())
 
-        return dict(zip(tables, run_together(self.spark, [partial(write, name) for name in tables])))
+        with self.unit() as unit:
+            return dict(zip(tables, run_together(self.spark, [partial(write, unit, name) for name in tables])))
 
     def has_finished(self, names: Sequence[str]) -> bool:
         """Whether the newest version of each table is complete and was written under this store's stamp."""
         if self.stamp is None:
             return False
-        histories = (self.table(name).versions() for name in names)
-        return all(versions and versions[-1].manifest.get("stamp") == self.stamp for versions in histories)
+        versions = (self.table(name).newest() for name in names)
+        return all(version and version.manifest.get("stamp") == self.stamp for version in versions)

@@ -5,9 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from halfstar.operators.upsert import KeyedTable, add_up, cut_into_deliveries, keep_greatest
+from halfstar.sources.filesystem import Location
 from halfstar.sources.scratch import materialize, scratch_scope, shared_folder
-from halfstar.sources.store import MissingVersionError, SchemaMismatchError, Store
-from tests.support import assert_same_rows, rows_of
+from halfstar.sources.store import MissingVersionError, MixedVersionsError, SchemaMismatchError, Store
+from tests.support import assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -61,8 +62,49 @@ def test_writing_a_version_again_supersedes_it(spark, store):
     assert_same_rows(log.read_all(), [(10,), (12,)])
 
 
+def test_tables_of_a_unit_become_current_together_or_not_at_all(spark, store):
+    def values():
+        return [rows.first().id for rows in store.read_together(["a", "b"]).values()]
+
+    store.write_all({"a": spark.range(1), "b": spark.range(1)})
+    with pytest.raises(PySparkException):
+        store.write_all({"a": spark.range(5, 6), "b": failing_rows(spark)})
+    assert values() == [0, 0] and len(store.table("a").versions()) == 1
+    with store.unit() as unit:
+        unit.write_all({"a": spark.range(7, 8), "b": spark.range(7, 8)})
+        assert values() == [0, 0] and unit.read("a").first().id == 7
+    assert values() == [7, 7]
+
+    store.write("a", spark.range(1))
+    with pytest.raises(MixedVersionsError):
+        values()
+
+
+def test_the_current_version_is_found_without_listing_them_all(store, monkeypatch):
+    for number in range(3000):
+        folder = Path(store.root.path, "log", f"v{number:08d}.0")
+        folder.mkdir(parents=True)
+        if number < 2999:
+            (folder / "_manifest.json").write_text("{}")
+    looks, exists = [], Location.exists
+    monkeypatch.delattr(Location, "_matches")
+    monkeypatch.setattr(Location, "exists", lambda location: looks.append(location) or exists(location))
+    assert store.table("log").version().number == 2998 and len(looks) < 40
+
+
+def test_a_few_keys_read_only_a_small_part_of_a_large_keyed_table(spark, table, store):
+    totals = KeyedTable(store.table("totals"), ["id"], add_up, found_by=["id"], row_group_bytes=20_000)
+    totals.merge(spark.range(300_000).selectExpr("id", "id AS n"))
+    wanted = [(key,) for key in range(0, 300_000, 20_000)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = totals.read_matching(table(wanted, "id bigint"))
+        assert_same_rows(found.collect(), [(key, key) for (key,) in wanted])
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "Scan parquet" in scan.nodeName() and scan.longMetric("numOutputRows").value() < 30_000
+
+
 def test_keyed_totals_survive_repeats_and_rewrites(table, store):
-    totals = KeyedTable(store.table("totals"), ["key"], add_up, fold_from=1)
+    totals = KeyedTable(store.table("totals"), ["key"], add_up, found_by=["key"], fold_from=1)
     for number in (0, 1, 1, 2, 2, 3, 4, 5):
         totals.merge(table([(None, 1), (None, 1), (str(number), 10)], "key string, n bigint"), number)
     bases = [version.manifest["builds_on"] for version in totals.table.versions()]
