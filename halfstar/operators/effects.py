@@ -149,16 +149,25 @@ def catalog_features(catalog: DataFrame) -> DataFrame:
 
 
 def attach_effects(
-    rows: DataFrame, effects: Iterable[Effect], catalog: DataFrame | None = None, extra_keys: Iterable[str] = ()
+    rows: DataFrame,
+    effects: Iterable[Effect],
+    catalog: DataFrame | None = None,
+    extra_keys: Iterable[str] = (),
+    were_fitted: bool = False,
 ) -> DataFrame:
     """Keep every row and add the columns that the effects' formulas read.
 
     The effects may belong to several models that were fitted together; each table is still joined once.
     Keys that the rows lack, ``extra_keys`` included, are derived from ``ts`` and from the catalog.
+
+    :param were_fitted: the effects were fitted on these very rows, so their counts tell which keys are hot.
     """
     tables: dict[str, list[DataFrame]] = {}
+    counts: dict[str, DataFrame] = {}
     for term, table in {effect.term: effect.table for effect in effects}.items():
         tables.setdefault(term.key, []).append(table)
+        if were_fitted:
+            counts[term.key] = table.selectExpr(term.key, f"{term.count_column} AS n")
 
     missing = {*tables, *extra_keys} - set(rows.columns)
     if from_catalog := [key for key in CATALOG_KEYS if key in missing]:
@@ -172,5 +181,6 @@ def attach_effects(
     for key, key_tables in tables.items():
         # Hot keys are cheapest to find where their column first appears.
         origins = dict.fromkeys(joined.columns, joined) | origins
-        joined = lookup(joined, key_tables, key, match_null=key not in ID_KEYS, keys_from=origins[key])
+        hints = {"keys_from": origins[key], "counts": counts.get(key)}
+        joined = lookup(joined, key_tables, key, match_null=key not in ID_KEYS, **hints)
     return joined

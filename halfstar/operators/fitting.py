@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql_text import sql_array
 from halfstar.functions.stars import on_scale
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, USER, Effect, EffectModel, Term, attach_effects, slot_sql
-from halfstar.operators.joins import gather_by, lookup
+from halfstar.operators.joins import gather_by
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
 # From this many sums on, a partial aggregate is several times the size of the rating that it may come from.
@@ -64,7 +64,8 @@ def fit_variants(
     for neighbours in passes:
         keys = list(dict.fromkeys(term.key for term in neighbours))
         name = neighbours[0].name if len(neighbours) == 1 else "cell"
-        rows = attach_effects(ratings, chain.from_iterable(model.effects for model in models), catalog, keys)
+        earlier = chain.from_iterable(model.effects for model in models)
+        rows = attach_effects(ratings, earlier, catalog, keys, were_fitted=not (base and base.effects))
         if models:
             residuals = [f"rating - ({model.sql})" for model in models]
             if keys == [USER.key] and len(set(residuals)) >= WIDE_FROM_SLOTS:
@@ -78,26 +79,6 @@ def fit_variants(
     return models
 
 
-def absorb_ratings(model: EffectModel, ratings: DataFrame, catalog: DataFrame | None = None) -> list[Effect]:
-    """The effects of the key values in some new ratings, after adding these to the model's counts and sums.
-
-    Terms learn in order, each from what the updated earlier ones leave unexplained. The mean and the residuals of
-    older ratings stay as they are, so the work depends on the new ratings alone.
-    """
-    attached = materialize(model.attach(ratings.where(on_scale()), catalog), "new-ratings")
-    rows, updated = attached.withColumn("residual", model.first(0).residual), []
-    for effect in model.effects:
-        term = effect.term
-        totals = rows.groupBy(term.key).agg(
-            F.expr(f"coalesce(max({term.count_column}), 0) + count(*)").alias(term.count_column),
-            F.expr(f"coalesce(max({effect.sum_sql}), 0) + sum(residual)").alias(term.sum_column),
-        )
-        updated.append(Effect(term, effect.lam, materialize(totals, f"{term.name}-totals")))
-        rows = lookup(rows, updated[-1].by_key().drop("n"), term.key, match_null=True, keys_from=attached)
-        rows = rows.withColumn("residual", F.expr("residual - effect")).drop("effect")
-    return updated
-
-
 def _check_ignored_terms(neighbours: list[Term]) -> None:
     for position, term in enumerate(neighbours):
         if not set(term.ignores) <= {earlier.name for earlier in neighbours[:position]}:

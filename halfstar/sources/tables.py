@@ -63,21 +63,23 @@ def check_columns(spark: SparkSession, data_dir: str) -> None:
                 raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
-    """An input table as a stream of the files that are added to it.
+def fingerprint_files(spark: SparkSession, path: str, pattern: str = "*") -> str:
+    """A text that changes when a file is added, removed or rewritten. It reads no file's content."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(escape_glob(path))
+    hashes = files.selectExpr("xxhash64(path, length, modificationTime) AS hash")
+    return hashes.selectExpr("concat_ws('-', count(*), hex(bit_xor(hash)))").first()[0]
 
-    :param whole_backlog: put all waiting files into one batch. Streams with a watermark need that, because a backlog
-        is otherwise cut by the files' time stamps, which need not follow the order of their rows.
-    """
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of the files that are added to it."""
     # As a pattern, the path may name a single file as well as a folder.
     path = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return file_stream_reader(spark, whole_backlog).schema(SCHEMAS[name]).parquet(path)
+    return file_stream_reader(spark).schema(SCHEMAS[name]).parquet(path)
 
 
-def file_stream_reader(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     # By default a stream passes over a new file whose time stamp is a week older than another's.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if whole_backlog else reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

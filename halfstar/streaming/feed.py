@@ -1,27 +1,19 @@
-"""The live feed of ratings, which delivers each event at least once and in order of ``received_at``."""
+"""The live feed of ratings, which delivers each event at least once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY
+from halfstar.functions.dates import MICROS_PER_SECOND
 from halfstar.functions.stars import on_scale
 from halfstar.sources.tables import stream_table
 
 MAX_DELAY_HOURS = 48
-# How long state is kept by jobs that only count punctual events: the longest delay, and a day to spare.
-WATERMARK_DELAY = f"{MAX_DELAY_HOURS + 24} hours"
-# A watermark starts in 1970 and drops whatever is older. So it is set on times moved ahead by 2000 years.
-WATERMARK_LEAD_DAYS = 730_485
 
 
-def stream_feed(spark: SparkSession, data_dir: str, whole_backlog: bool = False) -> DataFrame:
-    return stream_table(spark, data_dir, "rating_feed", whole_backlog)
+def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "rating_feed")
 
 
 def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,26 +21,13 @@ def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_redeliveries(stream_feed(spark, data_dir).where(on_scale()))
 
 
-def drop_redeliveries(events: DataFrame, watermark_on: Column | None = None) -> DataFrame:
+def drop_redeliveries(events: DataFrame) -> DataFrame:
     """Each ``event_id`` of a stream once.
 
-    :param watermark_on: a timestamp that lags the stream by less than ``WATERMARK_DELAY`` when an event first comes.
-        Ids are then forgotten after that time, as later copies are behind the watermark, and the rows get it as
-        ``watermark_time``, ``WATERMARK_LEAD_DAYS`` ahead. Without it, all ids are kept.
+    All ids are remembered. A watermark would bound that state, but it would also silently drop the events of a file
+    whose upload was delayed.
     """
-
-    # A stream's dropDuplicates doesn't combine before its shuffle, so a flood of one event would hit one task.
-    def thin_out_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(first_rows)
-
-    thinned = events.mapInArrow(thin_out_copies, events.schema)
-    if watermark_on is None:
-        return thinned.dropDuplicates(["event_id"])
-    ahead = F.timestamp_micros(F.unix_micros(watermark_on) + WATERMARK_LEAD_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND)
-    timed = thinned.withColumn("watermark_time", ahead).withWatermark("watermark_time", WATERMARK_DELAY)
-    return timed.dropDuplicates(["event_id", "watermark_time"])
+    return events.dropDuplicates(["event_id"])
 
 
 def is_on_time() -> Column:

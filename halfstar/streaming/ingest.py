@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,7 @@ def stream_current_ratings(
     of ``movie_totals`` and puts the new ones in. Copies and outdated events cancel out.
     """
     runner = StreamRunner(spark, "current_ratings", output_dir, every)
-    latest = current_ratings_table(runner.store)
+    latest = replace(current_ratings_table(runner.store), found_by=["user_id", "item_id"])
     totals = KeyedTable(runner.store.table("movie_totals"), ["item_id"], add_up)
 
     def counted(rows: DataFrame, sign: int) -> DataFrame:
@@ -71,7 +72,7 @@ def stream_current_ratings(
     def apply(events: DataFrame, batch_no: int) -> None:
         before = events.limit(0)
         if latest.exists(before=batch_no):
-            before = latest.read_matching(events.select(*latest.keys), before=batch_no)
+            before = latest.read_matching(events, before=batch_no)
         changes = counted(latest.combine(events.unionByName(before), latest.keys), 1).union(counted(before, -1))
         run_together(spark, [partial(latest.merge, events, batch_no), partial(totals.merge, changes, batch_no)])
 

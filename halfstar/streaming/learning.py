@@ -5,17 +5,17 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
+from halfstar.functions.dates import utc_date_of_instant
 from halfstar.functions.sql_text import sql_double
-from halfstar.functions.stars import MAX_RATING, MIN_RATING
+from halfstar.functions.stars import MAX_RATING, MIN_RATING, clamp
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, EffectModel, Term, attach_effects
-from halfstar.operators.fitting import absorb_ratings
-from halfstar.operators.joins import join_matching_nulls
+from halfstar.operators.joins import lookup
 from halfstar.operators.saved_models import load_model
-from halfstar.operators.scoring import score_requests
-from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
+from halfstar.operators.upsert import KeyedTable, add_up
 from halfstar.plans.serving import current_model
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
@@ -60,54 +60,66 @@ def _item_totals(store: Store) -> KeyedTable:
 def stream_online_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Predict each batch of valid events, append that to ``predictions``, and then learn from the batch.
+    """Predict each valid event, append that to ``predictions``, and learn from it for the following days.
 
-    It starts from the five-effect model of the history, and :func:`read_online_model` gives the model at any time.
-    A prediction draws on earlier batches only, which makes the error of these predictions an honest test.
+    It starts from the five-effect model of the history. An event is predicted by the effects as they stood at the
+    start of its UTC day of receipt, which makes the error an honest test, and then adds its residuals to their
+    totals. So while the feed arrives in order, its cut into files and batches changes nothing. A delayed event is
+    still predicted and learned from, but answers already given stand. :func:`read_online_model` gives the model.
     """
     runner = StreamRunner(spark, "online_model", output_dir, every)
     store, catalog = runner.store, read_table(spark, data_dir, "movies")
     start = _with_some_mean(current_model(store, data_dir, ALL_TERMS))
     predictions = store.table("predictions")
 
+    def begin(effect: Effect) -> None:
+        if not _daily_totals(store, effect.term).exists():
+            history = effect.totals().toDF(effect.term.key, "n", "total").withColumn("day", F.expr("date(NULL)"))
+            _daily_totals(store, effect.term).merge(history, 0)
+
     def predict_and_learn(events: DataFrame, batch_no: int) -> None:
-        model = start
-        events = materialize(attach_effects(events, [], catalog, [term.key for term in start.terms]), "keyed")
-        if predictions.versions(before=batch_no):
-            reads = [partial(_effect_for_batch, store, effect, events, batch_no) for effect in start.effects]
-            model = replace(start, effects=tuple(run_together(spark, reads)))
-        answers = score_requests(model, events).selectExpr(
-            "event_id", *RATING_COLUMNS, f"{batch_no}L AS batch_no", "fallback AS prediction"
-        )
-        updated = absorb_ratings(model, events)
-        saves = [partial(_learned(store, effect.term).merge, effect.table, batch_no) for effect in updated]
+        keyed = attach_effects(events, [], catalog, [term.key for term in start.terms])
+        events = materialize(keyed.withColumn("day", utc_date_of_instant(F.col("received_at"))), "keyed")
+        rows, saves = events.withColumn("prediction", start.mean), []
+        for effect in start.effects:
+            totals, key = _daily_totals(store, effect.term), effect.term.key
+            added = add_up(rows.selectExpr(key, "day", "1L AS n", "rating - prediction AS total"), totals.keys)
+            days = materialize(_with_morning_effect(added, totals.read_matching(events, batch_no + 1), effect), "days")
+            rows = lookup(rows, days.drop("n", "total"), totals.keys, match_null=True, keys_from=events, counts=days)
+            rows = rows.withColumn("prediction", F.expr("prediction + effect")).drop("effect")
+            saves.append(partial(totals.merge, days.drop("effect"), batch_no + 1))
+        answers = rows.select("event_id", *RATING_COLUMNS, "day", clamp(F.col("prediction")).alias("prediction"))
         run_together(spark, [partial(predictions.write, answers, batch_no), *saves])
 
+    run_together(spark, [partial(begin, effect) for effect in start.effects])
     runner.run(stream_valid_events(spark, data_dir), predict_and_learn)
     return predictions.read_all()
 
 
 def read_online_model(store: Store) -> EffectModel:
-    """The starting model with everything that has been learned since."""
+    """The starting model with everything that has been learned since, the current day included."""
 
     def updated(effect: Effect) -> Effect:
-        learned = _learned(store, effect.term)
-        return replace(effect, table=learned.combine(effect.table.union(learned.read()), learned.keys))
+        term = effect.term
+        totals = add_up(_daily_totals(store, term).read().select(term.key, "n", "total"), [term.key])
+        return replace(effect, table=totals.toDF(term.key, term.count_column, term.sum_column))
 
     start = _with_some_mean(load_model(store))
     return replace(start, effects=tuple(map(updated, start.effects)))
 
 
-def _effect_for_batch(store: Store, start: Effect, events: DataFrame, batch_no: int) -> Effect:
-    """An effect as it stood before a batch, for just the batch's keys."""
-    learned, keys = _learned(store, start.term), events.select(start.term.key).distinct()
-    totals = join_matching_nulls(start.table, keys, learned.keys, "semi").union(learned.read_matching(keys, batch_no))
-    return replace(start, table=materialize(learned.combine(totals, learned.keys), "current-totals"))
+def _daily_totals(store: Store, term: Term) -> KeyedTable:
+    """The number ``n`` and the ``total`` of each key value's residuals on each ``day``; the history's day is null."""
+    return KeyedTable(store.table(f"daily_{term.name}_totals"), [term.key, "day"], add_up, found_by=[term.key])
 
 
-def _learned(store: Store, term: Term) -> KeyedTable:
-    """The totals of the key values that the feed has touched. Counts only grow, so the highest is the latest."""
-    return KeyedTable(store.table(f"learned_{term.name}"), [term.key], keep_greatest(term.count_column))
+def _with_morning_effect(added: DataFrame, stored: DataFrame, effect: Effect) -> DataFrame:
+    """New daily totals with the ``effect`` of all earlier days. A key value has at most two rows per day here."""
+    both = added.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    day_number = F.coalesce(F.unix_date("day").cast("bigint"), F.lit(-(2**32)))
+    earlier = Window.partitionBy(effect.term.key).orderBy(day_number).rangeBetween(Window.unboundedPreceding, -1)
+    value = F.sum("total").over(earlier) / (F.sum("n").over(earlier) + effect.lam)
+    return both.withColumn("effect", F.coalesce(value, F.lit(0.0))).where("is_new").drop("is_new")
 
 
 def _with_some_mean(model: EffectModel) -> EffectModel:

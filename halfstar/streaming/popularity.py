@@ -13,19 +13,19 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions.catalog import genre_labels
-from halfstar.functions.dates import utc_date, utc_date_of_instant
+from halfstar.functions.dates import epoch_day, utc_date
 from halfstar.functions.stars import on_scale
 from halfstar.operators.catalog import count_by_movie
 from halfstar.operators.joins import trim_for
 from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
 from halfstar.operators.upsert import KeyedTable, add_up
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Table
 from halfstar.sources.tables import read_table
-from halfstar.streaming.feed import WATERMARK_LEAD_DAYS, drop_redeliveries, is_on_time, stream_feed, stream_valid_events
+from halfstar.streaming.feed import drop_redeliveries, is_on_time, stream_feed, stream_valid_events
 from halfstar.streaming.runner import StreamRunner
 
-TREND_WINDOW = "7 days"
-TREND_SLIDE = "1 day"
+TREND_DAYS = 7
 
 
 def stream_top_titles(
@@ -34,16 +34,12 @@ def stream_top_titles(
     """Keep ``top_titles`` current: the ten titles with the most valid events in the feed, and any that tie."""
     runner = StreamRunner(spark, "top_titles", output_dir, every)
     catalog = read_table(spark, data_dir, "movies")
-    counts = KeyedTable(runner.store.table("title_counts"), ["title"], add_up)
+    counts = KeyedTable(runner.store.table("title_counts"), ["title"], add_up, found_by=["title"])
     top = runner.store.table("top_titles")
 
     def refresh(events: DataFrame, batch_no: int) -> None:
         added = count_by_movie(events, trim_for(events, catalog, ["item_id"]))
-        counts.merge(added.select("title", "n"), batch_no)
-        touched = counts.table.read(batch_no)
-        if counts.exists(before=batch_no):
-            touched = counts.read_matching(touched.select("title"), before=batch_no + 1)
-        top.write(top_with_ties(_contenders(touched, top, batch_no), "n", TOP_K), batch_no)
+        top.write(top_with_ties(_contenders(added.select("title", "n"), counts, top, batch_no), "n", TOP_K), batch_no)
 
     runner.run(stream_valid_events(spark, data_dir).select("item_id"), refresh)
     return top.read()
@@ -55,21 +51,19 @@ def stream_trending_movies(
     """Keep ``trending_movies`` current: the ten most-rated movies of each seven-day window, by punctual events."""
     runner = StreamRunner(spark, "trending_movies", output_dir, every)
     trending = runner.store.table("trending_movies")
-    punctual = stream_feed(spark, data_dir, whole_backlog=True).where(on_scale() & is_on_time())
-    window_start = F.date_sub(utc_date_of_instant(F.col("window.start")), WATERMARK_LEAD_DAYS)
-    counts = (
-        drop_redeliveries(punctual.select("event_id", "item_id", "ts"), watermark_on=F.timestamp_seconds("ts"))
-        .groupBy(F.window("watermark_time", TREND_WINDOW, TREND_SLIDE), "item_id")
-        .agg(F.count("*").alias("n"))
-        .select(window_start.alias("window_start"), "item_id", "n")
-    )
-
-    def refresh(touched: DataFrame, batch_no: int) -> None:
-        contenders = _contenders(touched, trending, batch_no)
+    keys = ["window_start", "item_id"]
+    counts = KeyedTable(runner.store.table("window_counts"), keys, add_up, found_by=keys)
+
+    def refresh(events: DataFrame, batch_no: int) -> None:
+        daily = events.groupBy(epoch_day(F.col("ts")).alias("day"), "item_id").agg(F.count("*").alias("n"))
+        windows = daily.selectExpr(f"explode(sequence(day - {TREND_DAYS - 1}, day)) AS first_day", "item_id", "n")
+        added = windows.selectExpr("date_from_unix_date(int(first_day)) AS window_start", "item_id", "n")
+        contenders = _contenders(added, counts, trending, batch_no)
         ranked = first_per_group(contenders, ["window_start"], [F.desc("n"), "item_id"], TOP_K)
         trending.write(ranked.select("window_start", "rank", "item_id", "n"), batch_no)
 
-    runner.run(counts, refresh, output_mode="update")
+    punctual = stream_feed(spark, data_dir).where(on_scale() & is_on_time())
+    runner.run(drop_redeliveries(punctual.select("event_id", "item_id", "ts")), refresh)
     return trending.read()
 
 
@@ -93,15 +87,18 @@ def stream_genre_daily_counts(
         set_aside = events.where(~is_on_time())
         run_together(spark, [partial(totals.merge, added, batch_no), partial(late.write, set_aside, batch_no)])
 
-    feed = stream_feed(spark, data_dir, whole_backlog=True)
-    runner.run(drop_redeliveries(feed, watermark_on=F.col("received_at")).drop("watermark_time"), count)
+    runner.run(drop_redeliveries(stream_feed(spark, data_dir)), count)
     return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
 
 
-def _contenders(touched: DataFrame, top_list: Table, batch_no: int) -> DataFrame:
-    """The new counts ``n`` of what a batch touched, together with whatever else was on the list before it."""
-    earlier = top_list.versions(before=batch_no)
+def _contenders(added: DataFrame, counts: KeyedTable, top_list: Table, batch_no: int) -> DataFrame:
+    """Add a batch's counts, and give the new ``n`` of what it touched and of whatever was on the list before it."""
+    earlier = top_list.newest(before=batch_no)
     if not earlier:
-        return touched
-    both = touched.union(top_list.scan(earlier[-1:]).select(*touched.columns))
-    return both.groupBy(*touched.drop("n").columns).agg(F.max("n").alias("n"))
+        counts.merge(added, batch_no)
+        return counts.read()
+    added = materialize(added, "added")
+    counts.merge(added, batch_no)
+    touched = counts.read_matching(added, before=batch_no + 1)
+    both = touched.union(top_list.scan([earlier]).select(*touched.columns))
+    return both.groupBy(*counts.keys).agg(F.max("n").alias("n"))

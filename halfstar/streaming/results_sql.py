@@ -2,6 +2,7 @@
 
 from halfstar.plans.serving_sql import BATCH_SCORING, HISTORY_AND_FEED
 from halfstar.plans.shared_sql import (
+    ALL_KEYS,
     ID_KEYS,
     LABELS_OR_NULL,
     ON_SCALE,
@@ -68,3 +69,8 @@ FROM score_requests q
 LEFT JOIN {_PUNCTUAL} e ON e.user_id = q.user_id AND e.item_id = q.item_id AND e.ts::HUGEINT - q.ts BETWEEN 0 AND 86400
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY e.ts, event_id) = 1
 """
+
+PREDICTIONS_WITHOUT_LEARNING = f"""
+WITH {fit('m')} SELECT DISTINCT event_id, {clamp('fallback')}
+FROM {scored('m', 'rating_feed', ALL_KEYS)} WHERE {ON_SCALE}
+"""

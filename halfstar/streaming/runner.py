@@ -27,8 +27,6 @@ STREAM_DEFAULTS = {
     # The ids of seen events outgrow any heap.
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so expired state can just as well go with the next batch of data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 _starting = Lock()

@@ -35,7 +35,10 @@ def stream_score_requests(
     """
     runner = StreamRunner(spark, "score_requests", output_dir, every)
     catalog, table = read_table(spark, data_dir, "movies"), runner.store.table("predictions")
-    model = load_model(Store(spark, model_dir)) if model_dir else current_model(runner.store, data_dir, ALL_TERMS)
+    if model_dir:
+        model = load_model(Store(spark, model_dir), terms=ALL_TERMS)
+    else:
+        model = current_model(runner.store, data_dir, ALL_TERMS)
 
     def answer(requests: DataFrame, batch_no: int) -> None:
         scored = score_requests(model, requests, catalog)
@@ -80,18 +83,18 @@ def stream_request_outcomes(
     pair = ["user_id", "item_id"]
     request_columns = ["request_id", *pair, "ts"]
     lowest_event = F.bitwise_not("event_id")
-    ratings = KeyedTable(runner.store.table("punctual_ratings"), [*pair, "ts"], keep_greatest(lowest_event))
+    ratings = KeyedTable(runner.store.table("punctual_ratings"), [*pair, "ts"], keep_greatest(lowest_event), pair)
     earliest_match = keep_greatest(F.negate("wait_seconds"), lowest_event)
-    outcomes = KeyedTable(runner.store.table("outcomes"), ["request_id"], earliest_match)
+    outcomes = KeyedTable(runner.store.table("outcomes"), ["request_id"], earliest_match, pair)
 
     def match(arrivals: DataFrame, batch_no: int) -> None:
         requests = arrivals.where("request_id IS NOT NULL").select(*request_columns)
         events = arrivals.where("request_id IS NULL").drop("request_id")
         ratings.merge(events, batch_no)
         if outcomes.exists(before=batch_no):
-            reopened = outcomes.read_matching(events.select(*pair), before=batch_no)
+            reopened = outcomes.read_matching(events, before=batch_no)
             requests = materialize(requests.union(reopened.select(*request_columns)), "requests")
-        candidates = ratings.read_matching(requests.select(*pair), before=batch_no + 1)
+        candidates = ratings.read_matching(requests, before=batch_no + 1)
         outcomes.merge(with_next_event(requests, candidates, pair, MAX_WAIT_SECONDS), batch_no)
 
     asked = stream_table(spark, data_dir, "score_requests").select(*request_columns)

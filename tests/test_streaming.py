@@ -13,6 +13,7 @@ from halfstar.operators.effects import ITEM
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import ingest, learning, popularity, results_sql, scoring
+from tests import brute_force
 from tests.odd_tables import MARCH, at
 from tests.support import assert_matches_sql, assert_same_rows, check_side_by_side, fetch
 
@@ -56,9 +57,9 @@ def outcomes(request, spark, odd_dir, workspace):
         output_dir = str(data_dir / "out")
         for name in ("ratings", "movies"):
             shutil.copy(Path(odd_dir, f"{name}.parquet"), data_dir)
-        # Requests come in reverse, so that some precede their ratings by weeks and others follow them.
-        for delivery in range(3):
-            deliver_third(odd_dir, data_dir, "rating_feed", delivery)
+        # The middle of the feed is uploaded weeks late. Requests come in reverse, so that some precede their ratings.
+        for delivery, third in enumerate((0, 2, 1)):
+            deliver_third(odd_dir, data_dir, "rating_feed", third)
             deliver_third(odd_dir, data_dir, "score_requests", 2 - delivery)
             if delivery == 2:
                 forget_that_batch_finished(output_dir, 1)
@@ -78,7 +79,7 @@ def test_stream_ends_with_the_batch_result(outcomes, job):
     outcomes[job].result()
 
 
-def test_watermarks_lose_no_events_from_before_1970(spark, table, tmp_path):
+def test_windows_reach_back_before_1970(spark, table, tmp_path):
     events = table([(1, 1, 7, 3.0, -5, at(-1)), (2, 2, 7, 3.0, 0, at(0))], SCHEMAS["rating_feed"])
     events.write.parquet(str(tmp_path / "rating_feed.parquet"))
     expected = [(date(1969, 12, 25) + timedelta(day), 1, 7, 1 if day in (0, 7) else 2) for day in range(8)]
@@ -122,38 +123,46 @@ def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     assert_same_rows(job.result(), [("0.dat", 0, 2, 3.0, 4), ("1.dat", 1, 2, 3.0, 4)])
 
 
-def test_online_model_predicts_from_earlier_batches_only(spark, table, tmp_path):
+def test_online_model_predicts_from_earlier_days_only(spark, table, tmp_path):
     def append(name, rows):
         table(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
 
     def run():
         return learning.stream_online_model(spark, str(tmp_path), str(tmp_path / "out"))
 
-    # The history gives a mean of 3 and no effects. A new, unlisted movie then keeps getting five stars.
+    # The history gives a mean of 3 and no effects. A new, unlisted movie then gets four stars three times in a day.
     append("movies", [(1, "One (1995)", "Saga")])
     append("ratings", [(1, 1, 3.0, MARCH)] * 2)
-    append("rating_feed", [(event, 1, 9, 5.0, MARCH, at(MARCH)) for event in (1, 2, 2)])
+    append("rating_feed", [(event, 1, 9, 4.0, MARCH, at(MARCH)) for event in (1, 2, 2)])
     run()
-    append("rating_feed", [(3, 1, 9, 5.0, MARCH, at(MARCH)), (4, 1, 9, None, MARCH, at(MARCH))])
-    run()
-    forget_that_batch_finished(tmp_path / "out", 1)
-    append("rating_feed", [(5, 2, 9, 1.0, None, at(MARCH))])
+    forget_that_batch_finished(tmp_path / "out", 0)
+    next_day = (5, 2, 9, 1.0, None, at(MARCH + 86_400))
+    append("rating_feed", [(3, 1, 9, 4.0, MARCH, at(MARCH)), (4, 1, 9, None, MARCH, at(MARCH)), next_day])
 
-    predictions = dict(run().select("event_id", "prediction").collect())
-    assert predictions.keys() == {1, 2, 3, 5}
-    assert predictions[1] == predictions[2] == 3.0
+    # The movie, its null genres and its null year have each learned 3 / (3 + 4.75).
+    assert_same_rows(run().select("event_id", "prediction"), [(1, 3.0), (2, 3.0), (3, 3.0), (5, 3 + 3 * 3 / 7.75)])
+    learned = learning.read_online_model(Store(spark, str(tmp_path / "out")))
+    assert_same_rows(learned[ITEM].by_key(), [(1, 2, 0.0), (9, 4, (3 - 2) / (4 + 4.75))])
 
-    def learn(totals, n_new):
-        residual = 2.0
-        for term, (n, total) in enumerate(totals):
-            totals[term] = (n + n_new, total + n_new * residual)
-            residual -= totals[term][1] / (totals[term][0] + 4.75)
-        return [total / (n + 4.75) for n, total in totals]
 
-    totals = [(0, 0.0), (2, 0.0), (0, 0.0), (0, 0.0), (2, 0.0)]
-    assert predictions[3] == pytest.approx(3 + sum(learn(totals, 2)))
-    item, _, genres, year, _ = learn(totals, 1)
-    assert predictions[5] == pytest.approx(3 + item + genres + year)
+def test_online_model_beats_the_fixed_one_however_the_feed_is_delivered(spark, data_root, tmp_path):
+    source = data_root / "sf0.01"
+    feed = pq.read_table(source / "rating_feed.parquet")
 
-    learned = learning.read_online_model(Store(spark, str(tmp_path / "out")))
-    assert_same_rows(learned[ITEM].by_key(), [(1, 2, 0.0), (9, 4, (3 * 2 - 2) / (4 + 4.75))])
+    def predictions(n_deliveries):
+        data_dir, size = tmp_path / str(n_deliveries), -(-len(feed) // n_deliveries)
+        (data_dir / "rating_feed.parquet").mkdir(parents=True)
+        for name in ("ratings", "movies"):
+            shutil.copy(source / f"{name}.parquet", data_dir)
+        for number in range(n_deliveries):
+            pq.write_table(feed.slice(number * size, size), data_dir / "rating_feed.parquet" / f"{number}.parquet")
+            result = learning.stream_online_model(spark, str(data_dir), str(data_dir / "out"))
+        return result.collect()
+
+    with ThreadPoolExecutor() as pool:
+        rows, in_three, in_ten = pool.map(predictions, (1, 3, 10))
+    assert_same_rows(in_three, rows)
+    assert_same_rows(in_ten, rows)
+    fixed = dict(fetch(source, results_sql.PREDICTIONS_WITHOUT_LEARNING))
+    assert sorted(row.event_id for row in rows) == sorted(fixed)
+    assert brute_force.rmse(rows, lambda row: row.prediction) < brute_force.rmse(rows, lambda row: fixed[row.event_id])
