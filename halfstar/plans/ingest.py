@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.operators.audits import audit_archives
 from halfstar.operators.catalog import enrich, reconcile_entries
-from halfstar.operators.joins import lookup
 from halfstar.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, UnpackedArchives, read_archive_folder
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
-from halfstar.sources.tables import FACT_COLUMNS, read_table
-from halfstar.sources.text import LOADED, check_rating_lines, parse_catalog_lines, parse_rating_lines, read_lines
+from halfstar.sources.tables import FACT_COLUMNS, read_table, small_table
+from halfstar.sources.text import (
+    LOADED,
+    check_rating_lines,
+    list_file_names,
+    parse_catalog_lines,
+    parse_rating_lines,
+    read_lines,
+)
+
+# A larger backlog is loaded in several steps.
+FILES_PER_LOAD = 20_000
+LINE_ORIGIN = ("file_name", "line", "status")
 
 
 def archive_lines(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,31 +58,29 @@ def load_text_files(spark: SparkSession, rating_dir: str, catalog_dir: str, outp
     """Load new rating files into a fact table, and account for every line loaded or rejected so far.
 
     Sound lines are appended to ``facts`` with their title and genres, the others to ``rejected_lines``. Files are
-    known by name, and those listed in ``loaded_files`` are skipped. A catalog id with differing entries counts as
-    unlisted and is reported in ``catalog_conflicts``.
+    known by name, and those listed in ``loaded_files`` aren't opened again. A catalog id with differing entries
+    counts as unlisted and is reported in ``catalog_conflicts``.
     """
     store = Store(spark, output_dir)
     facts, rejected, ledger = map(store.table, ("facts", "rejected_lines", "loaded_files"))
-    load_no = ledger.next_number()
-
-    lines = read_lines(spark, rating_dir)
-    if load_no:
-        lines = lookup(lines, ledger.read_all(), "file_name", "anti")
-    entries = parse_catalog_lines(read_lines(spark, catalog_dir))
-    checked, catalog = run_together(
-        spark,
-        [
-            lambda: materialize(check_rating_lines(lines), "checked-lines"),
-            lambda: materialize(reconcile_entries(entries), "catalog"),
-        ],
-    )
-    origin = ["file_name", "line", "status"]
-    writes = [
-        partial(facts.write, enrich(checked.where(f"status = '{LOADED}'"), catalog), load_no),
-        partial(rejected.write, checked.where(f"status != '{LOADED}'").select(*origin), load_no),
-        partial(store.write, "catalog_conflicts", catalog.where("n_entries > 1").select("item_id", "n_entries")),
-    ]
-    run_together(spark, writes)
-    # Written last: until then, a restart repeats this load under the same number, which supersedes it.
-    ledger.write(checked.select("file_name").distinct(), load_no)
-    return facts.read_all().unionByName(rejected.read_all(), allowMissingColumns=True).select(*origin, *FACT_COLUMNS)
+    catalog = materialize(reconcile_entries(parse_catalog_lines(read_lines(spark, catalog_dir))), "catalog")
+    store.write("catalog_conflicts", catalog.where("n_entries > 1").select("item_id", "n_entries"))
+    # Listed first, so that no file is recorded that arrived too late to be read.
+    delivered, lines = list_file_names(spark, rating_dir), read_lines(spark, rating_dir)
+
+    for load_no in count(ledger.next_number()):
+        waiting = delivered.join(ledger.read_all(), "file_name", "anti") if load_no else delivered
+        files = waiting.orderBy("file_name").limit(FILES_PER_LOAD).collect()
+        if files or not load_no:
+            new_lines = lines.where(F.col("file_name").isin([file.file_name for file in files]))
+            checked = materialize(check_rating_lines(new_lines), "checked-lines")
+            writes = [
+                partial(facts.write, enrich(checked.where(f"status = '{LOADED}'"), catalog), load_no),
+                partial(rejected.write, checked.where(f"status != '{LOADED}'").select(*LINE_ORIGIN), load_no),
+            ]
+            run_together(spark, writes)
+            # Written last: until then, a restart repeats this load under the same number, which supersedes it.
+            ledger.write(small_table(spark, files, "file_name string"), load_no)
+        if len(files) < FILES_PER_LOAD:
+            every_line = facts.read_all().unionByName(rejected.read_all(), allowMissingColumns=True)
+            return every_line.select(*LINE_ORIGIN, *FACT_COLUMNS)

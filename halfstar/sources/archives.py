@@ -1,8 +1,8 @@
 """Zip archives of rating and catalog files.
 
-A compressed member can only be read from its start, so each archive is inflated by one task, and must be under
-2 GiB. That task does no more than cut the text into blocks. The blocks are spread over the cluster, where they
-are split into lines and parsed, so one large archive doesn't hold up the rest of the load.
+A compressed member can only be read from its start, so each archive is inflated by one task. That task does no more
+than cut the text into blocks. The blocks are spread over the cluster, where they are split into lines and parsed, so
+one large archive doesn't hold up the rest of the load.
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ from pyspark.sql.types import StructType
 from halfstar.sources import unzip
 from halfstar.sources.filesystem import escape_glob
 from halfstar.sources.scratch import materialize
-from halfstar.sources.tables import small_table
+from halfstar.sources.tables import fingerprint_files
 
 # Ship the helper's code with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
+ZIP_PATTERN = "*.[zZ][iI][pP]"
+# Larger archives are streamed from storage instead of being held in memory.
+MAX_LOADED_BYTES = 64 << 20
 
 BLOCK_SCHEMA = (
     "damage string, member string, base_name string, member_no int, is_shadowed boolean, "
@@ -34,40 +37,44 @@ BLOCK_SCHEMA = (
 ARCHIVE_ID = r"(?:^-)?\d+(?=\D*$)"
 
 
-def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_id``, ``file_name`` and ``zip_bytes`` of each ``*.zip`` file in a folder.
+def read_archive_folder(spark: SparkSession, folder: str, max_loaded_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
+    """``archive_id``, ``file_name``, ``uri`` and ``zip_bytes`` of each ``*.zip`` file in a folder.
 
-    The id is the last number in the file's name, or null. Later deliveries are meant to have higher ids.
+    The id is the last number in the file's name, or null. Later deliveries are meant to have higher ids. The bytes
+    of a large archive are null. It may have any size, but must lie in storage that PyArrow can open by its URI.
     """
-    files = _zip_files(spark, folder).selectExpr("_metadata.file_name", "content AS zip_bytes")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_PATTERN).load(escape_glob(folder))
+    uri = "_metadata.file_path AS uri"
+    loaded = files.where(f"length <= {max_loaded_bytes}").selectExpr(uri, "content AS zip_bytes")
+    streamed = files.where(f"length > {max_loaded_bytes}").selectExpr(uri, "NULL")
     # The scan passes over files of no bytes, although a failed upload is just what an audit has to show.
-    listed = small_table(spark, [(path.rpartition("/")[2],) for path in files.inputFiles()], "file_name string")
-    empty = listed.join(files, "file_name", "anti").withColumn("zip_bytes", F.lit(b""))
-    named = files.unionByName(empty, allowMissingColumns=True).withColumn(
-        "file_name", F.expr("url_decode(replace(file_name, '+', '%2B'))")
-    )
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
+    empty = _listing(files).selectExpr("uri", name).join(files.selectExpr(uri).selectExpr(name), "file_name", "anti")
+    named = loaded.union(streamed).union(empty.select("uri", F.lit(b""))).selectExpr(name, "*")
     return named.select(F.regexp_substr("file_name", F.lit(ARCHIVE_ID)).try_cast("long").alias("archive_id"), "*")
 
 
 def fingerprint_archive_folder(spark: SparkSession, folder: str) -> str:
-    """A text that changes when an archive is added, removed or rewritten. It reads no file's content."""
-    hashes = _zip_files(spark, folder).selectExpr("xxhash64(path, length, modificationTime) AS hash")
-    return hashes.selectExpr("concat_ws('-', count(*), hex(bit_xor(hash)))").first()[0]
+    return fingerprint_files(spark, folder, ZIP_PATTERN)
 
 
-def _zip_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(escape_glob(folder))
+def _listing(files: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in Spark's own index of a folder, as a table that is built inside the JVM."""
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
 
 
 def unpack(archives: DataFrame, with_text: bool = True, block_bytes: int = unzip.BLOCK_BYTES) -> DataFrame:
-    """Replace ``zip_bytes`` by the columns of ``BLOCK_SCHEMA``.
+    """Replace ``zip_bytes`` and any ``uri`` by the columns of ``BLOCK_SCHEMA``.
 
-    Each archive gives a heading row with null ``member``, whose ``damage`` says what is wrong with it, if anything.
-    A sound archive also gives a row per block of lines of its rating and catalog members. A member is shadowed
-    if a later one has the same path.
+    Each archive gives a row per block of lines of its rating and catalog members, and one row with null ``member``
+    whose ``damage`` says what is wrong with it, if anything. The blocks of a damaged archive can't be trusted. A
+    member is shadowed if a later one has the same path.
     """
     added = [field for field in StructType.fromDDL(BLOCK_SCHEMA) if with_text or field.name != "text"]
-    schema = StructType([*archives.drop("zip_bytes").schema, *added])
+    schema = StructType([*archives.drop("zip_bytes", "uri").schema, *added])
     base_names = (RATINGS_MEMBER, MOVIES_MEMBER)
     return archives.mapInArrow(
         partial(unzip.unpack_batches, schema=to_arrow_schema(schema), base_names=base_names, block_bytes=block_bytes),
@@ -80,12 +87,16 @@ class UnpackedArchives:
 
     def __init__(self, archives: DataFrame, block_bytes: int = unzip.BLOCK_BYTES):
         self._identity = [column for column in ("archive_id", "file_name") if column in archives.columns]
-        blocks = unpack(archives.select(*self._identity, "zip_bytes"), block_bytes=block_bytes)
-        self._blocks = materialize(blocks.repartition(*self._identity, "member_no", "lines_before"), "archive-blocks")
+        blocks = unpack(archives, block_bytes=block_bytes).repartition(*self._identity, "member_no", "lines_before")
+        blocks = materialize(blocks, "archive-blocks")
+        broken = blocks.where("damage IS NOT NULL").selectExpr(*self._identity, "damage AS reason")
+        self._broken = materialize(broken, "broken-archives")
+        same_archive = [blocks[column].eqNullSafe(self._broken[column]) for column in self._identity]
+        self._blocks = blocks.join(self._broken, same_archive, "anti")
 
     def broken(self) -> DataFrame:
         """The archives that give no lines because they are damaged, each with the ``reason``."""
-        return self._blocks.where("damage IS NOT NULL").selectExpr(*self._identity, "damage AS reason")
+        return self._broken
 
     def lines(self, *base_names: str) -> DataFrame:
         """Each ``line`` of the members with these base names, with its ``member``, ``member_no`` and ``line_no``."""

@@ -19,6 +19,8 @@ FIELD_SEPARATOR = "::"
 RATING_LINE = FIELD_SEPARATOR.join([INTEGER, INTEGER, DECIMAL, INTEGER])
 LOADED = "loaded"
 
+Reader = DataFrameReader | DataStreamReader
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``line`` for every line of a folder's files. Lines end at LF or CRLF.
@@ -34,17 +36,27 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _load_lines(file_stream_reader(spark), Location(spark, folder))
 
 
-def _load_lines(reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-    if folder.contains("file_name=*"):
-        reader, file_name = reader.schema("value string, file_name string"), "coalesce(file_name, '')"
-    else:
-        # The name comes percent-encoded, but a plus sign in it is no space.
-        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+def list_file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file_name`` that :func:`read_lines` would read from, without opening a file."""
+    reader, file_name = _naming(spark.read.format("binaryFile"), Location(spark, folder), "length bigint")
+    return reader.load(escape_glob(folder)).selectExpr(f"{file_name} AS file_name").distinct()
+
+
+def _load_lines(reader: Reader, folder: Location) -> DataFrame:
+    reader, file_name = _naming(reader, folder, "value string")
     lines = reader.option("lineSep", "\n").text(escape_glob(folder.path))
     without_return = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
     return lines.selectExpr(f"{file_name} AS file_name", f"{without_return} AS line")
 
 
+def _naming(reader: Reader, folder: Location, schema: str) -> tuple[Reader, str]:
+    """The reader for a folder, and SQL for a file's name. A filter on that name skips files before they are opened."""
+    if folder.contains("file_name=*"):
+        return reader.schema(f"{schema}, file_name string"), "coalesce(file_name, '')"
+    # The name comes percent-encoded, but a plus sign in it is no space.
+    return reader, "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the four rating columns, leniently.
 

@@ -8,12 +8,15 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow import fs
 
 # Spark reads rows in batches of thousands, so a block has to be small.
 BLOCK_BYTES = 16 << 10
 BATCH_CHARS = 16 << 20
+READ_AHEAD_BYTES = 8 << 20
 
 # What the zipfile module and its codecs raise on input that is cut short, corrupted or encrypted.
 DAMAGE = (
@@ -30,58 +33,99 @@ DAMAGE = (
 )
 
 
-def find_damage(content: bytes) -> str | None:
-    """Why the bytes aren't a zip whose members all unpack with the right checksum; None if they are."""
+class StorageError(Exception):
+    """A file couldn't be read. That says nothing about the archive, so the task fails and is tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in shared storage, read at the places asked for."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def unpack_archive(file: BinaryIO, base_names: Collection[str], block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
+    """The wanted members in blocks of whole lines, and then a row that names the archive's ``damage``, if any.
+
+    Every member is inflated once, which checks its checksum. So damage may only show after some blocks were given.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in archive.infolist():
+        with zipfile.ZipFile(file) as archive:
+            for member_no, member in enumerate(archive.infolist()):
+                about = {
+                    "member": member.filename,
+                    "base_name": member.filename.rpartition("/")[2],
+                    "member_no": member_no,
+                    "is_shadowed": archive.getinfo(member.filename) is not member,
+                }
                 with archive.open(member) as stream:
-                    while stream.read(BLOCK_BYTES):
+                    if about["base_name"] in base_names:
+                        yield from (about | block for block in _text_blocks(stream, block_bytes))
+                    while stream.read(block_bytes):
                         pass
     except DAMAGE as error:
-        return f"{type(error).__name__}: {error}"
-    return None
-
-
-def text_blocks(content: bytes, base_names: Collection[str], block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
-    """The wanted members of a sound archive in blocks of whole lines. An empty member gives one empty block."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for member_no, member in enumerate(archive.infolist()):
-            base_name = member.filename.rpartition("/")[2]
-            if base_name not in base_names:
-                continue
-            about = {
-                "member": member.filename,
-                "base_name": base_name,
-                "member_no": member_no,
-                "is_shadowed": archive.getinfo(member.filename) is not member,
-            }
-            lines_before = 0
-            with archive.open(member) as stream:
-                while block := stream.read(block_bytes) + stream.readline():
-                    text = block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
-                    n_lines = text.count("\n") + 1
-                    yield {**about, "lines_before": lines_before, "n_lines": n_lines, "text": text}
-                    lines_before += n_lines
-            if not lines_before:
-                yield {**about, "lines_before": 0, "n_lines": 0}
+        yield {"damage": f"{type(error).__name__}: {error}"}
+    else:
+        yield {"damage": None}
 
 
 def unpack_batches(
     batches: Iterable[pa.RecordBatch], schema: pa.Schema, base_names: Collection[str], block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each archive a heading row and then its blocks, all with the input's other columns."""
+    """The rows of each archive, given as ``zip_bytes`` or else by its ``uri``, with the input's other columns."""
+
+    def rows_of(content: bytes | None, uri: str | None) -> Iterator[dict]:
+        if content is not None:
+            yield from unpack_archive(io.BytesIO(content), base_names, block_bytes)
+        else:
+            file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+            with file_system.open_input_file(path) as file:
+                stream = io.BufferedReader(_StoredFile(file), READ_AHEAD_BYTES)
+                yield from unpack_archive(stream, base_names, block_bytes)
+
     rows, n_chars = [], 0
     for batch in batches:
         for archive in batch.to_pylist():
-            content = archive.pop("zip_bytes")
-            damage = find_damage(content)
-            rows.append({**archive, "damage": damage})
-            for block in () if damage else text_blocks(content, base_names, block_bytes):
-                rows.append({**archive, **block})
-                n_chars += len(block.get("text", ""))
+            for row in rows_of(archive.pop("zip_bytes"), archive.pop("uri", None)):
+                rows.append(archive | row)
+                n_chars += len(row.get("text", ""))
                 if n_chars > BATCH_CHARS:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, n_chars = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
         rows, n_chars = [], 0
+
+
+def _text_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[dict]:
+    """An empty member gives one block without lines."""
+    lines_before = 0
+    while block := stream.read(block_bytes) + stream.readline():
+        text = block.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(errors="replace")
+        n_lines = text.count("\n") + 1
+        yield {"lines_before": lines_before, "n_lines": n_lines, "text": text}
+        lines_before += n_lines
+    if not lines_before:
+        yield {"lines_before": 0, "n_lines": 0}

@@ -1,5 +1,8 @@
 """Reading zip archives. The damaged ones are corrupted on purpose."""
 
+import io
+import zipfile
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,7 +10,7 @@ from hypothesis import strategies as st
 from halfstar.operators.audits import audit_archives
 from halfstar.plans import ingest
 from halfstar.sources import unzip
-from halfstar.sources.archives import UnpackedArchives, fingerprint_archive_folder
+from halfstar.sources.archives import UnpackedArchives, fingerprint_archive_folder, read_archive_folder
 from halfstar.sources.store import Store
 from tests.support import assert_same_rows, zip_of
 
@@ -41,6 +44,18 @@ def test_sound_archives_give_numbered_lines_and_the_rest_are_listed(spark, archi
     assert_same_rows(broken.selectExpr("archive_id", "length(reason) > 0"), [(n, True) for n in (5, 6, 7, 8)])
 
 
+def test_streamed_archives_give_the_same_and_may_exceed_two_gibibytes(spark, archive_dir):
+    # A zip is read from its end, so a hole at the start makes a huge file that takes no space.
+    with open(f"{archive_dir}/100% huge+9.zip", "wb") as file:
+        file.seek(2**31)
+        with zipfile.ZipFile(file, "w") as archive:
+            archive.writestr("ratings.dat", "far away")
+    loaded, streamed = (UnpackedArchives(read_archive_folder(spark, archive_dir, limit)) for limit in (10**6, 0))
+    assert_same_rows(streamed.lines("ratings.dat"), loaded.lines("ratings.dat").collect())
+    assert_same_rows(streamed.broken().select("archive_id"), [(5,), (6,), (7,), (8,)])
+    assert streamed.lines("ratings.dat").where("archive_id = 9").first().line == "far away"
+
+
 def test_audit_tells_broken_incomplete_and_repeated_archives(table):
     findings = {
         1: ("ok", 3, 1, None),
@@ -72,7 +87,7 @@ def test_fingerprint_changes_with_the_folder(spark, archive_dir, tmp_path):
 @given(st.lists(st.sampled_from([b"a", b"\n", b"\r", b"\xc3", b"\xa9"])).map(b"".join), st.integers(1, 8))
 def test_block_size_never_changes_the_lines(content, block_bytes):
     expected = content.decode(errors="replace").replace("\r\n", "\n").split("\n")
-    blocks = unzip.text_blocks(zip_of(("m", content)), ["m"], block_bytes)
+    *blocks, _ = unzip.unpack_archive(io.BytesIO(zip_of(("m", content))), ["m"], block_bytes)
     lines = [line for block in blocks if block["n_lines"] for line in block["text"].split("\n")]
     assert lines == (expected if expected[-1] else expected[:-1])
 
@@ -81,5 +96,5 @@ def test_block_size_never_changes_the_lines(content, block_bytes):
 @given(st.integers(0, len(SOUND) - 1), st.binary(min_size=1, max_size=4))
 def test_no_corruption_raises(position, garbage):
     corrupted = SOUND[:position] + garbage + SOUND[position + len(garbage) :]
-    if unzip.find_damage(corrupted) is None:
-        list(unzip.text_blocks(corrupted, ["ratings.dat"]))
+    *_, verdict = unzip.unpack_archive(io.BytesIO(corrupted), ["ratings.dat"])
+    assert verdict.keys() == {"damage"}

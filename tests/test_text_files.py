@@ -1,5 +1,7 @@
 """Loading text files. The malformed lines are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from halfstar.plans import ingest
@@ -75,3 +77,15 @@ def test_loading_accounts_for_every_line_and_takes_each_file_once(spark, folders
     again = ingest.load_text_files(spark, *folders, store.root.path)
     assert_same_rows(again.select("line"), [(line,) for line in [*RATING_LINES, "8::10::1::9"]])
     assert store.table("rejected_lines").read_all().count() == 6
+
+
+def test_a_backlog_loads_in_steps_and_no_loaded_file_is_opened_again(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "FILES_PER_LOAD", 1)
+    packed = tmp_path / "ratings" / "old 1.dat.gz"
+    packed.write_bytes(gzip.compress(b"7::10::1::9\n"))
+    ingest.load_text_files(spark, *folders, str(tmp_path / "out"))
+    # Corrupted on purpose: reading this file now would fail the job.
+    packed.write_bytes(b"no longer gzip")
+    (tmp_path / "ratings" / "new+2.dat").write_text("8::10::1::9\n")
+    again = ingest.load_text_files(spark, *folders, str(tmp_path / "out"))
+    assert_same_rows(again.select("line"), [(line,) for line in [*RATING_LINES, "7::10::1::9", "8::10::1::9"]])
