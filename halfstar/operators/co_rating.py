@@ -1,125 +1,131 @@
-"""What pairs of movies have in common, as a blocked sparse matrix product instead of a self-join on the user."""
+"""What pairs of movies have in common, as a blocked sparse matrix product instead of a self-join on the user.
+
+Movies are hashed into as many blocks as the measured work needs. A block gets the packed histories of its movies'
+users and adds up their products a few movies at a time, so only what is wanted of the totals leaves the task. Skew
+is handled exactly:
+
+* A movie with very many users or products is cut into shards in different blocks, whose totals are added afterwards.
+* A long history is packed into several lists, which different tasks send out.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators import block_product
 from halfstar.operators.joins import lookup
+from halfstar.operators.tiles import tiled_join
 from halfstar.session import shuffle_partitions
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
 # Ship the helper's code with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(block_product)
 
-# These size the pieces of work. None of them changes the result.
-PRODUCTS_PER_BLOCK = 4_000_000
-RATERS_PER_SHARD = 50_000
-ENTRIES_PER_LIST = 2_000
-DOMINANT_SHARE_OF_WORK = 0.25
-
 PRODUCT_SCHEMA = "item_a bigint, item_b bigint, n_common bigint, dot double, is_partial boolean"
 
 
-def co_rating_products(
+@dataclass(frozen=True)
+class Blocking:
+    """The sizes of the pieces of work. None of them changes a result.
+
+    :param min_users_per_shard: keeps a few users who rate everything from cutting every movie into shards.
+    """
+
+    products_per_block: int = 8_000_000
+    products_per_shard: int = 2_000_000
+    min_users_per_shard: int = 16
+    max_users_per_shard: int = 50_000
+    entries_per_list: int = 2_000
+
+
+def co_rating_products(entries: DataFrame, min_common: int, blocking: Blocking = Blocking()) -> DataFrame:
+    """``item_a < item_b``, ``n_common`` users and the ``dot`` product, for all pairs with enough common users."""
+    products = multiply_in_blocks(entries, block_product.every_pair, min_common, blocking, later_only=True)
+    return products.where("NOT is_partial").drop("is_partial").union(add_up_shards(products, min_common))
+
+
+def multiply_in_blocks(
     entries: DataFrame,
+    kernel: Callable[[pa.Table, pa.Table, int], pa.Table],
     min_common: int,
-    raters_per_shard: int = RATERS_PER_SHARD,
-    entries_per_list: int = ENTRIES_PER_LIST,
+    blocking: Blocking = Blocking(),
+    *,
+    schema: str = PRODUCT_SCHEMA,
+    askers: DataFrame | None = None,
+    later_only: bool = False,
 ) -> DataFrame:
-    """``item_a < item_b``, ``n_common`` users and the ``dot`` product, for all pairs with enough common users.
-
-    Movies are hashed into as many blocks as the measured work needs. A block gets the packed histories of its
-    movies' raters and adds up their products in memory, so that only qualifying totals leave the task. Skew is
-    handled exactly:
-
-    * A movie with very many raters is cut into shards in different blocks, whose totals are added afterwards.
-    * A long history is packed into several lists, which different tasks send out.
-    * Up to ``min_common - 1`` users who would cause much of the work are set aside. Every qualifying pair is
-      also found through someone else, and their part is then looked up for the pairs found.
+    """Run a function of :mod:`halfstar.operators.block_product` on every block; materialized.
 
-    :param entries: a row per ``user_id`` and ``item_id``, with its value ``x`` and the movie's ``n_raters``.
-        They are read several times.
+    :param entries: a row per ``user_id`` and ``item_id``, with ``x`` and any other values. They are read many times.
+    :param askers: distinct ``user_id`` and ``item_id``, for users whose history a movie's block should also get.
+    :param later_only: the kernel pairs a movie only with those of a higher id.
     """
-    sizes, dominant, n_products = _measure_work(entries, max_dominant=min_common - 1)
-    n_blocks = max(math.ceil(n_products / PRODUCTS_PER_BLOCK), 2 * entries.sparkSession.sparkContext.defaultParallelism)
-    shard = f"pmod(xxhash64(user_id), ceil(n_raters / {raters_per_shard}))"
-    placed = lookup(entries, sizes.where(~F.col("user_id").isin(dominant)), "user_id", "inner").selectExpr(
-        "user_id",
-        "item_id",
-        "x",
-        f"int(pmod(xxhash64(item_id, {shard}), {n_blocks})) AS block",
-        f"n_raters > {raters_per_shard} AS is_partial",
-        f"ceil(n_rated / {entries_per_list}) AS n_lists",
-    )
-    products = materialize(_multiply_blocks(placed, min_common - len(dominant)), "co-ratings")
-    of_shards = products.where("is_partial").groupBy("item_a", "item_b").agg(F.sum("n_common"), F.sum("dot"))
-    totals = products.where("NOT is_partial").drop("is_partial").union(of_shards)
-    return (_add_users(totals, entries, dominant) if dominant else totals).where(f"n_common >= {min_common}")
+    spark = entries.sparkSession
+    sizes = entries.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    sizes, measured = materialize_and_measure(sizes, "history-sizes", work=F.expr("coalesce(sum(pow(n_rated, 2)), 0)"))
+    sized = lookup(entries, sizes, "user_id", "inner", counts=sizes.withColumnRenamed("n_rated", "n"))
+    anchors = sized.where("n_rated > 1").select("user_id", "item_id", "n_rated", "x")
+    if askers is not None:
+        anchors = anchors.unionByName(lookup(askers, sizes, "user_id", "inner"), allowMissingColumns=True)
+    anchors, asked = materialize_and_measure(anchors, "anchors", work=F.expr("sum(nvl2(x, 0, n_rated))"))
+
+    # Blocks don't walk their longest histories.
+    spared = sum(row.n_rated**2 for row in sizes.orderBy(F.desc("n_rated")).limit(min_common - 1).collect())
+    n_products = (measured["work"] - spared + (asked["work"] or 0)) / (2 if later_only else 1)
+    n_blocks = max(math.ceil(n_products / blocking.products_per_block), 2 * spark.sparkContext.defaultParallelism)
+    by_work = f"least(sum(n_rated) / {blocking.products_per_shard}, count(*) / {blocking.min_users_per_shard})"
+    n_shards = F.expr(f"ceil(greatest({by_work}, count(*) / {blocking.max_users_per_shard})) AS n_shards")
+    large = anchors.groupBy("item_id").agg(F.count("*").alias("n"), n_shards).where("n_shards > 1")
+    large = materialize(large, "large-movies")
+    block = F.expr(f"int(pmod(xxhash64(item_id, pmod(xxhash64(user_id), n_shards)), {n_blocks}))")
+    placed = lookup(anchors, large.drop("n"), "item_id", counts=large).withColumn("block", block)
+
+    n_lists = F.expr(f"ceil(n_rated / {blocking.entries_per_list})")
+    listed = (rows.withColumn("n_lists", n_lists) for rows in (sized, placed))
+    histories = _histories_per_block(*listed, entries.drop("user_id").columns, later_only)
+    is_partial = "n_shards IS NOT NULL AS is_partial"
+    own = placed.selectExpr("block AS own_block", "user_id AS rater_id", "item_id", "x", is_partial)
+    # Blocks are dealt out in turn. They are few and costly, so hashing them would load the tasks unevenly.
+    n_tasks = shuffle_partitions(spark)
+    own, histories = own.repartitionById(n_tasks, "own_block"), histories.repartitionById(n_tasks, "block")
+    blocks = own.groupBy("own_block").cogroup(histories.groupBy("block"))
+    return materialize(blocks.applyInArrow(lambda own, sent: kernel(own, sent, min_common), schema), "co-ratings")
 
 
-def _measure_work(entries: DataFrame, max_dominant: int) -> tuple[DataFrame, list[int], float]:
-    """``n_rated`` of each user with several movies, the dominant users, and the products left without those."""
-    sizes = entries.groupBy("user_id").agg(F.count("*").alias("n_rated")).where("n_rated > 1")
-    work = F.expr("pow(n_rated, 2) / 2")
-    sizes, measured = materialize_and_measure(sizes, "history-sizes", total=F.sum(work), most=F.max(work))
-    total, dominant = measured["total"] or 0.0, {}
-    if total and measured["most"] > DOMINANT_SHARE_OF_WORK * total:
-        outsized = sizes.where(work > DOMINANT_SHARE_OF_WORK * total).orderBy(F.desc("n_rated"), "user_id")
-        dominant = dict(outsized.limit(max_dominant).select("user_id", work).collect())
-    return sizes, list(dominant), total - sum(dominant.values())
+def add_up_shards(products: DataFrame, min_common: int) -> DataFrame:
+    """The totals of the movies that were cut into shards, for the pairs with enough common users."""
+    pairs = products.where("is_partial").groupBy("item_a", "item_b")
+    return pairs.agg(*(F.sum(name).alias(name) for name in ("n_common", "dot"))).where(f"n_common >= {min_common}")
 
 
-def _histories_per_block(placed: DataFrame) -> DataFrame:
-    """For each block the lists ``item_ids`` and ``xs`` of every user with an entry in it.
+def _histories_per_block(entries: DataFrame, anchors: DataFrame, columns: list[str], later_only: bool) -> DataFrame:
+    """For each block, the entries of every user with an anchor in it, as a list for each of the columns.
 
     Each list of a user with ``n`` lists has ``n`` senders, who share the blocks between them.
     """
     every_list = F.expr("explode(sequence(0L, n_lists - 1))")
     lists = (
-        placed.groupBy("user_id", "n_lists", F.expr("pmod(hash(item_id), n_lists) AS list_no"))
-        .agg(F.expr("sort_array(collect_list(struct(item_id, x))) AS history"))
+        entries.groupBy("user_id", "n_lists", F.expr("pmod(hash(item_id), n_lists) AS list_no"))
+        .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("history"))
         .withColumn("sender", every_list)
-        .selectExpr("user_id", "list_no", "sender", "history.item_id AS item_ids", "history.x AS xs")
+        .select("user_id", "list_no", "sender", *(f"history.{column}" for column in columns))
     )
     orders = (
-        placed.groupBy("user_id", "n_lists", "block")
+        anchors.groupBy("user_id", "n_lists", "block")
         .agg(F.min("item_id").alias("first_anchor"))
         .withColumns({"list_no": every_list, "sender": F.expr("block % n_lists")})
     )
-    # Pairs belong to their lower movie, so a block has no use for what comes before its first one.
-    start = "int(greatest(array_position(item_ids, first_anchor), 1))"
-    tails = (f"slice({column}, {start}, size({column})) AS {column}" for column in ("item_ids", "xs"))
-    return orders.join(lists, ["user_id", "list_no", "sender"]).selectExpr("block", "user_id", *tails)
-
-
-def _multiply_blocks(placed: DataFrame, min_common: int) -> DataFrame:
-    histories = _histories_per_block(placed)
-    anchors = placed.selectExpr("block AS anchor_block", "user_id AS rater_id", "item_id", "x", "is_partial")
-    # Blocks are dealt out in turn. They are few and costly, so hashing them would load the tasks unevenly.
-    n_tasks = shuffle_partitions(placed.sparkSession)
-    anchors, histories = anchors.repartitionById(n_tasks, "anchor_block"), histories.repartitionById(n_tasks, "block")
-    blocks = anchors.groupBy("anchor_block").cogroup(histories.groupBy("block"))
-    return blocks.applyInArrow(lambda own, sent: block_product.multiply_block(own, sent, min_common), PRODUCT_SCHEMA)
-
-
-def _add_users(totals: DataFrame, entries: DataFrame, users: Sequence[int]) -> DataFrame:
-    """Add the part of a few users to the pairs' totals."""
-    columns = {f"x{number}": user for number, user in enumerate(users)}
-    values = (F.expr(f"max(IF(user_id = {user}L, x, NULL)) AS {column}") for column, user in columns.items())
-    movies = materialize(entries.where(F.col("user_id").isin(users)).groupBy("item_id").agg(*values), "dominant-users")
-    products = [f"{column}_a * {column}_b" for column in columns]
-    return with_both_movies(totals, movies).selectExpr(
-        "item_a",
-        "item_b",
-        f"n_common + {' + '.join(f'int({product} IS NOT NULL)' for product in products)} AS n_common",
-        f"dot + {' + '.join(f'coalesce({product}, 0D)' for product in products)} AS dot",
-    )
+    # If pairs belong to their lower movie, a block has no use for what comes before its first one.
+    start = "int(greatest(array_position(item_id, first_anchor), 1))"
+    sent = (f"slice({name}, {start}, size({name})) AS {name}" if later_only else name for name in columns)
+    return orders.join(lists, ["user_id", "list_no", "sender"]).selectExpr("block", "user_id", *sent)
 
 
 def with_both_movies(pairs: DataFrame, movies: DataFrame) -> DataFrame:
@@ -142,8 +148,9 @@ def shared_members(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
     """
 
     def walk(walked: DataFrame, walked_id: str, probed: DataFrame, probed_id: str, chosen: str) -> DataFrame:
-        members = lookup(walked, pairs.where(chosen), walked_id, "inner")
-        return lookup(members, probed, [probed_id, "member"], "inner")
+        members = tiled_join(pairs.where(chosen), walked, [walked_id])
+        # A set and a member recur at most once for each pair of that set, which adaptive execution evens out.
+        return members.join(probed, [probed_id, "member"])
 
     of_left = walk(left, "left_id", right, "right_id", "left_size <= right_size")
     return of_left.unionByName(walk(right, "right_id", left, "left_id", "left_size > right_size"))

@@ -37,7 +37,7 @@ def shared_audiences(ratings: DataFrame, min_jaccard: float = MIN_JACCARD, min_s
     n_dispensable = f"{_overlap_needed('size', smallest_partner, min_jaccard)} - {witnesses}"
     movies = materialize(_quiet_parts(levelled, n_dispensable).where(f"size >= {min_size}"), "audiences")
     quiet = lookup(levelled, movies, "item_id", "inner", keys_from=raters).where("level <= last_level")
-    quiet = materialize(quiet.selectExpr("user_id", "item_id", "1D AS x", "n_raters"), "quiet-raters")
+    quiet = materialize(quiet.selectExpr("user_id", "item_id", "1D AS x"), "quiet-raters")
 
     # Common users that weren't seen were all left out by the movie with the lower last level.
     most_possible = "least(n_common + greatest(size_a - n_raters_a, size_b - n_raters_b), size_a, size_b)"

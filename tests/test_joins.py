@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.asof import with_next_event
 from halfstar.operators.joins import lookup
+from halfstar.operators.tiles import cut_into_tiles, tiled_join
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, rows_of, settings
 
 N_ROWS = 24_000
@@ -71,3 +72,11 @@ def test_next_event_matches_a_search_through_all_events(table):
     asked, offered = table(rows, "key int, ts bigint"), table(events, "key int, ts bigint, name string")
     result = with_next_event(asked, offered, ["key"], max_wait=10)
     assert_same_rows(result, [(*row, *next_event(*row)) for row in rows])
+
+
+def test_a_key_that_is_large_on_both_sides_is_joined_in_bounded_tiles(spark):
+    left = spark.range(300).selectExpr("IF(id < 200, 0, nullif(id, 299)) AS key", "id AS a")
+    right = spark.range(300).selectExpr("IF(id < 100, 0, nullif(id, 299)) AS key", "id AS b")
+    assert_same_rows(tiled_join(left, right, ["key"], rows_per_tile=20), left.join(right, "key").collect())
+    for side in cut_into_tiles(left, right, ["key"], rows_per_tile=20):
+        assert side.groupBy("key", "left_part", "right_part").count().where("count > 40").isEmpty()

@@ -1,23 +1,31 @@
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import combinations
 
-from halfstar.operators.co_rating import co_rating_products
+import numpy as np
+
+from halfstar.operators import co_rating
+from halfstar.operators.co_rating import Blocking, co_rating_products
 from halfstar.operators.components import rating_components
+from halfstar.operators.effects import ID_TERMS
+from halfstar.operators.fitting import fit_effects
+from halfstar.operators.neighbours import nearest_movies, predict_with_neighbours, residual_entries
 from halfstar.operators.overlap import shared_audiences
 from halfstar.plans.shared_sql import TRAIN
 from halfstar.plans.similarity import rating_graph_components
-from halfstar.sources.tables import RATING_SCHEMA
-from tests.support import assert_same_rows, fetch
+from halfstar.plans.similarity_sql import MOVIE_NEIGHBOURS, NEIGHBOUR_PREDICTIONS
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import RATING_SCHEMA, read_tables
+from tests.support import assert_matches_sql, assert_same_rows, fetch
+
+ENTRIES = "user_id bigint, item_id bigint, x double"
 
 
 def test_products_are_exact_with_shards_split_lists_and_dominant_users(table):
     generator = random.Random(0)
     histories = [range(90), range(5, 85), *({0, *generator.sample(range(30), 4)} for _ in range(60))]
     values = {(user, item): generator.uniform(-1, 1) for user, items in enumerate(histories) for item in items}
-    n_raters = Counter(item for _, item in values)
-    rows = [(user, item, x, n_raters[item]) for (user, item), x in values.items()]
-    entries = table(rows, "user_id bigint, item_id bigint, x double, n_raters bigint")
+    entries = table([(*pair, x) for pair, x in values.items()], ENTRIES)
 
     expected = []
     for a, b in combinations(range(90), 2):
@@ -25,7 +33,32 @@ def test_products_are_exact_with_shards_split_lists_and_dominant_users(table):
         products = [values[user, a] * values[user, b] for user in common]
         if len(products) >= 3:
             expected.append((a, b, len(products), sum(products)))
-    assert_same_rows(co_rating_products(entries, 3, raters_per_shard=9, entries_per_list=2), expected)
+    assert_same_rows(co_rating_products(entries, 3, Blocking(max_users_per_shard=9, entries_per_list=2)), expected)
+
+
+def test_users_who_rate_everything_cause_no_row_per_pair(table, monkeypatch):
+    matrix = np.random.default_rng(0).normal(size=(4, 1500))
+    entries = table([(user, item, x) for (user, item), x in np.ndenumerate(matrix)], ENTRIES)
+    written = []
+    monkeypatch.setattr(co_rating, "materialize", lambda *given: written.append(materialize(*given)) or written[-1])
+
+    units = matrix / np.linalg.norm(matrix, axis=0)
+    expected = [
+        (item, rank, other, 4, cosines[other])
+        for item, cosines in enumerate(units.T @ units)
+        for rank, other in enumerate(np.argsort(-cosines)[1:11], start=1)
+    ]
+    assert_same_rows(nearest_movies(entries, blocking=Blocking(products_per_shard=1000)), expected)
+    assert max(rows.count() for rows in written) == len(expected)
+
+
+def test_neighbours_are_the_same_when_many_movies_are_cut_into_shards(spark, odd_dir):
+    ratings, holdout = read_tables(spark, odd_dir, "ratings", "tuning_ratings")
+    model, blocking = fit_effects(ratings, terms=ID_TERMS), Blocking(products_per_shard=300, entries_per_list=5)
+    entries = residual_entries(model, ratings)
+    assert_matches_sql(nearest_movies(entries, blocking=blocking), MOVIE_NEIGHBOURS, odd_dir)
+    predicted = predict_with_neighbours(model, entries, holdout, blocking=blocking)
+    assert_matches_sql(predicted, NEIGHBOUR_PREDICTIONS, odd_dir)
 
 
 def test_no_overlapping_audiences_are_missed(table):
