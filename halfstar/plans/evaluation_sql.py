@@ -28,11 +28,13 @@ SELECT (SELECT mu FROM m_settings) AS mu, {_FINAL_FIGURES}
 FROM {scored('m', VALIDATION, ALL_KEYS)} WHERE {fitted(ID_KEYS)}
 """
 
-FINAL_AS_PUBLISHED = f"""
-WITH {SWEEP},
+PUBLISHED_MODEL = f"""{SWEEP},
 {settings('m', 'SELECT lam FROM tuned', mean_of=TRAIN)},
 {', '.join(effect('m', DEVELOPMENT, ALL_KEYS[position], ALL_KEYS[:position]) for position in range(4))},
-{effect('m', DEVELOPMENT, 'rating_month', ['item_id', 'user_id', 'release_year'])},
+{effect('m', DEVELOPMENT, 'rating_month', ['item_id', 'user_id', 'release_year'])}"""
+
+FINAL_AS_PUBLISHED = f"""
+WITH {PUBLISHED_MODEL},
 figures AS (SELECT {_FINAL_FIGURES} FROM {scored('m', VALIDATION, ALL_KEYS)} WHERE {fitted(ID_KEYS)})
 SELECT mu, lam, figures.*, {SCORE} AS score FROM m_settings, figures
 """

@@ -6,15 +6,20 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
+from halfstar.operators.comparison import fit_as_published
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_TERMS, EffectModel, Term
+from halfstar.operators.evaluation import summarize_error
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.insights import effect_changes, list_effects
-from halfstar.operators.saved_models import load_model, save_model
-from halfstar.operators.scoring import score_requests
+from halfstar.operators.saved_models import load_model, model_notes, save_model
+from halfstar.operators.scoring import score_holdout, score_requests
+from halfstar.operators.tuning import sweep_shrinkage
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import MissingVersionError, Store
-from halfstar.sources.tables import RATING_COLUMNS, read_tables, small_table
+from halfstar.sources.tables import RATING_COLUMNS, fingerprint_files, read_table, read_tables, small_table
 
 
 def publish_model(
@@ -26,9 +31,9 @@ def publish_model(
 
 
 def current_model(store: Store, data_dir: str, terms: Sequence[Term], lam: float = DEFAULT_LAM) -> EffectModel:
-    """The store's current model. Only if it has none is one published first."""
+    """The store's current model, which must have these terms. Only if it has none is one published first."""
     try:
-        return load_model(store)
+        return load_model(store, terms=terms)
     except MissingVersionError:
         return publish_model(store, data_dir, terms, lam)
 
@@ -44,35 +49,76 @@ def model_store(
 
 
 def batch_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Answer all requests from a saved model and write the table ``predictions``.
 
-    The model is the one in ``model_dir``. Without that, one is first fitted and saved beside the predictions.
+    The model is the five-effect one in ``model_dir``, or any that is saved there as ``model_name``. Without a folder,
+    one is first fitted and saved beside the predictions. A study's folder also brings its own catalog.
     """
     store = Store(spark, output_dir)
-    model = load_model(Store(spark, model_dir)) if model_dir else publish_model(store, data_dir)
-    scored = score_requests(model, *read_tables(spark, data_dir, "score_requests", "movies"))
+    source = Store(spark, model_dir) if model_dir else store
+    if not model_dir:
+        publish_model(store, data_dir)
+    model = load_model(source, model_name) if model_name else load_model(source, terms=ALL_TERMS)
+    has_catalog = model_dir and source.table("catalog").newest()
+    catalog = source.read("catalog") if has_catalog else read_table(spark, data_dir, "movies")
+    scored = score_requests(model, read_table(spark, data_dir, "score_requests"), catalog)
     return store.write("predictions", scored.drop("ts", "client_time"))
 
 
+def tuned_model_serving(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune, refit, judge and save the study's published model, and write its answers to all requests.
+
+    The model becomes current only if, read back from its files, it gives the same validation predictions. Unseen
+    keys add nothing. Each row of ``predictions`` also names the model's mean, shrinkage and validation RMSE.
+    """
+    store = Store(spark, output_dir)
+    train, tuning, catalog = read_tables(spark, data_dir, "ratings", "tuning_ratings", "movies")
+    sweep = sweep_shrinkage(train, tuning, catalog)
+    fitted = fit_as_published(train.union(tuning), catalog, sweep.models[0].mu, sweep.lams[sweep.chosen])
+    judged = score_holdout(fitted, read_table(spark, data_dir, "validation_ratings"), catalog)
+    judged = materialize(judged.select(*RATING_COLUMNS, "prediction"), "judged")
+    with store.unit() as unit:
+        save_model(fitted, unit, validation_rmse=summarize_error(judged).first().rmse)
+        again = score_requests(load_model(unit), judged.withColumnRenamed("prediction", "before"), catalog)
+        if not again.where("NOT prediction <=> before").isEmpty():
+            raise RuntimeError("the saved model doesn't reproduce the validation predictions")
+
+    model = load_model(store)
+    constants = {"mu": model.mu, "lam": model.effects[0].lam, **model_notes(store)}
+    answers = score_requests(model, read_table(spark, data_dir, "score_requests"), catalog).select(
+        *("request_id", "user_id", "item_id", "n_unseen", F.col("fallback").alias("prediction")),
+        *(F.lit(value).cast("double").alias(name) for name, value in constants.items()),
+    )
+    return store.write("predictions", answers)
+
+
 def model_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lam: float = DEFAULT_LAM
 ) -> DataFrame:
-    """Replace the current movie and user model by one of history and feed together, and report what moved.
+    """Publish the movie and user model of history and feed together, and report how the feed moved each effect.
 
-    An empty store first gets the model of the history alone. The refresh is a full refit, since new ratings shift
-    the mean and the movie effects, and through them every user's effect. The old version stays loadable.
+    The report is against the model of the history alone, which is published first unless the store has it, so a
+    retry reports the same. A store whose model has other terms is refused. The refresh is a full refit, since new
+    ratings shift the mean and the movie effects, and through them every user's. Old versions stay loadable.
     """
     store = Store(spark, output_dir)
     history, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     everything = history.union(feed.select("event_id", *RATING_COLUMNS).distinct().drop("event_id"))
-    old, new = run_together(
-        spark,
-        [
-            partial(current_model, store, data_dir, ID_TERMS, lam),
-            partial(fit_effects, everything, terms=ID_TERMS, lam=lam),
-        ],
-    )
-    save_model(new, store)
-    return effect_changes(old, load_model(store))
+    origin = f"ratings {fingerprint_files(spark, f'{data_dir}/ratings.parquet')}, lam {float(lam)}"
+
+    def baseline_number() -> int:
+        if current := store.table("model").newest():
+            load_model(store, terms=ID_TERMS)
+            if (notes := model_notes(store)).get("origin") == origin:
+                return notes.get("baseline", current.number)
+        return save_model(fit_effects(history, terms=ID_TERMS, lam=lam), store, origin=origin)
+
+    baseline, new = run_together(spark, [baseline_number, partial(fit_effects, everything, terms=ID_TERMS, lam=lam)])
+    save_model(new, store, origin=origin, baseline=baseline)
+    return effect_changes(load_model(store, number=baseline), load_model(store))

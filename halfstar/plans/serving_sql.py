@@ -1,6 +1,22 @@
 """What the serving jobs return, in DuckDB SQL."""
 
-from halfstar.plans.shared_sql import ALL_KEYS, ID_KEYS, TERM_NAMES, TRAIN, clamp, fit, scored, union, valid
+from halfstar.plans.evaluation_sql import PUBLISHED_MODEL
+from halfstar.plans.shared_sql import (
+    ALL_KEYS,
+    ID_KEYS,
+    TERM_NAMES,
+    TRAIN,
+    VALIDATION,
+    clamp,
+    fit,
+    fitted,
+    scored,
+    strict_rmse,
+    union,
+    valid,
+)
+
+N_UNSEEN = " + ".join(f"({key}_n IS NULL)::INTEGER" for key in ALL_KEYS)
 
 MODEL_STORE = f"WITH {fit('m')} " + union(
     [
@@ -14,11 +30,19 @@ MODEL_STORE = f"WITH {fit('m')} " + union(
 
 BATCH_SCORING = f"""
 WITH {fit('m')}
-SELECT request_id, user_id, item_id, {' + '.join(f'({key}_n IS NULL)::INTEGER' for key in ALL_KEYS)} AS n_unseen,
+SELECT request_id, user_id, item_id, {N_UNSEEN} AS n_unseen,
        {clamp('s.prediction')} AS prediction, {clamp('s.fallback')} AS fallback
 FROM {scored('m', 'score_requests', ALL_KEYS)} s
 """
 
+TUNED_MODEL_SERVING = f"""
+WITH {PUBLISHED_MODEL}
+SELECT request_id, user_id, item_id, {N_UNSEEN} AS n_unseen, {clamp('s.fallback')} AS prediction, mu, lam,
+       (SELECT {strict_rmse(clamp('v.prediction'))} FROM {scored('m', VALIDATION, ALL_KEYS)} v
+        WHERE {fitted(ID_KEYS)}) AS validation_rmse
+FROM {scored('m', 'score_requests', ALL_KEYS)} s
+"""
+
 HISTORY_AND_FEED = valid(
     "(FROM ratings UNION ALL SELECT user_id, item_id, rating, ts FROM (SELECT DISTINCT * FROM rating_feed))"
 )

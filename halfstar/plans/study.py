@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.operators.catalog import catalog_of, enrich, latest_entries
-from halfstar.operators.comparison import comparison_table, fit_as_published
+from halfstar.operators.comparison import comparison_table, fit_as_published, fit_on_mixed_sources
 from halfstar.operators.evaluation import summarize_error
+from halfstar.operators.fitting import fit_effects
 from halfstar.operators.reports import stack_tables
 from halfstar.operators.sampling import DEFAULT_SEED
-from halfstar.operators.scoring import score_holdout
+from halfstar.operators.saved_models import load_model, save_model
+from halfstar.operators.scoring import score_holdout, score_requests
 from halfstar.operators.splits import TEST_FRACTION, split_off_validation
 from halfstar.operators.tuning import loss_curve, sweep_shrinkage
 from halfstar.plans.exploration import EXPLORATION_TABLES, write_exploration
-from halfstar.plans.holdouts import SPLIT_TABLES, write_train_and_test
+from halfstar.plans.holdouts import SPLIT_PARTS, SPLIT_TABLES, write_train_and_test
 from halfstar.sources.archives import (
     MOVIES_MEMBER,
     RATINGS_MEMBER,
@@ -43,7 +45,11 @@ LINE_ORIGIN = ("archive_id", "file_name", "member", "line_no")
 
 PREPARATION_TABLES = ("broken_archives", "rejected_lines", "catalog", *SETS)
 COMPARISON_TABLES = ("loss_curve", "model_comparison", "test_predictions")
-FINAL_TABLES = ("validation_predictions", "results")
+FINAL_TABLES = ("model", "validation_predictions", "results")
+
+# The names under which the three ways of fitting the final model are saved.
+FINAL_MODELS = {"published": "model", "mixed": "model_mixed", "consistent": "model_consistent"}
+VARIANT_TABLES = ("model_mixed", "model_consistent", "final_predictions", "final_models")
 
 
 def prepare_datasets(
@@ -54,8 +60,8 @@ def prepare_datasets(
     What can't be loaded goes to ``broken_archives`` and ``rejected_lines``, each with a reason.
     """
     store = Store(spark, output_dir)
-    _prepare(store, archive_dir, seed)
-    both = stack_tables({name: store.read(name, *SET_SCHEMAS) for name in SETS}, "split")
+    _run_stage(store, PREPARATION_TABLES, _prepare, archive_dir, seed)
+    both = stack_tables(store.read_together(SETS, *SET_SCHEMAS), "split")
     return both.select(*FACT_COLUMNS, "stratum", "drawn", "split")
 
 
@@ -65,10 +71,10 @@ def report_on_datasets(
     """Run the study on a store with the sets ``dev`` and ``validation``, and return its nine result rows.
 
     It explores dev, splits it, compares eight models, refits the tuned one on all of dev, and judges that on
-    validation. Every stage writes its tables.
+    validation. Every stage writes its tables, and the final model is saved for ``batch_scoring``.
     """
     datasets, store = Store(spark, dataset_dir), Store(spark, output_dir)
-    dev, validation = (datasets.read(name, *SET_SCHEMAS).select(*FACT_COLUMNS) for name in SETS)
+    dev, validation = (rows.select(*FACT_COLUMNS) for rows in datasets.read_together(SETS, *SET_SCHEMAS).values())
     _analyse(store, dev, validation, materialize(catalog_of(dev.union(validation)), "catalog"), seed)
     return store.read("results")
 
@@ -88,34 +94,52 @@ def study_end_to_end(
 ) -> DataFrame:
     """Run the study from a folder of zip archives, and return every rating with its split and any prediction.
 
-    The final RMSE and its band are step 9 of the table ``results``. Started again with the same archives, output
-    folder and seed, it skips each stage whose tables were all written to the end.
+    The final RMSE and its band are step 9 of the table ``results``, and ``batch_scoring`` can serve the final model
+    from the output folder. Started again with the same archives, folder and seed, it skips each finished stage.
     """
+    store = _run_study(spark, archive_dir, output_dir, seed)
+    predicted = {"test": store.read("test_predictions"), "validation": store.read("validation_predictions")}
+    return _every_rating(store, predicted, ["prediction"])
+
+
+def study_final_models(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Run or reuse the study, and set its published final model beside the mixed and the consistent one.
+
+    Returns every rating with its split, and on validation rows each model's prediction. The models are saved as
+    ``model``, ``model_mixed`` and ``model_consistent``, and ``final_models`` has their settings and errors.
+    """
+    store = _run_study(spark, archive_dir, output_dir, seed)
+    _run_stage(store, VARIANT_TABLES, _evaluate_variants)
+    predicted = {"validation": store.read("final_predictions")}
+    return _every_rating(store, predicted, [f"prediction_{variant}" for variant in FINAL_MODELS])
+
+
+def _run_study(spark: SparkSession, archive_dir: str, output_dir: str | None, seed: int) -> Store:
     store = Store(spark, output_dir, stamp=f"archives {fingerprint_archive_folder(spark, archive_dir)}, seed {seed}")
     _run_stage(store, PREPARATION_TABLES, _prepare, archive_dir, seed)
-    dev, validation, catalog = map(store.read, (*SETS, "catalog"))
-    _analyse(store, dev, validation, catalog, seed)
+    _analyse(store, *store.read_together([*SETS, "catalog"]).values(), seed)
+    return store
 
-    def unscored(name: str) -> DataFrame:
-        return store.read(name).selectExpr(*RATING_COLUMNS, "double(NULL) AS prediction")
 
-    parts = {
-        "train": unscored("train"),
-        "dropped": unscored("dropped"),
-        "test": store.read("test_predictions"),
-        "validation": store.read("validation_predictions"),
-    }
+def _every_rating(store: Store, predicted: Mapping[str, DataFrame], predictions: Sequence[str]) -> DataFrame:
+    """The rows of all splits with the tuned shrinkage. The predictions are null but in the ``predicted`` splits."""
+    nulls = [f"double(NULL) AS {name}" for name in predictions]
+    parts = {name: rows.selectExpr(*RATING_COLUMNS, *nulls) for name, rows in store.read_together(SPLIT_PARTS).items()}
     final = _last_step(store, "results")
     log.info("the final RMSE is %s (%s), at lam %s", final.rmse, final.score, final.lam)
-    lam = F.lit(final.lam).alias("lam")
-    return enrich(stack_tables(parts, "split"), catalog).select(*FACT_COLUMNS, "split", lam, "prediction")
+    rows = enrich(stack_tables({**parts, **predicted}, "split"), store.read("catalog"))
+    return rows.select(*FACT_COLUMNS, "split", F.lit(final.lam).alias("lam"), *predictions)
 
 
 def _run_stage(store: Store, tables: Sequence[str], stage: Callable[..., object], *arguments: object) -> None:
+    """Run a stage, whose tables become current as one unit, unless they are there from the same inputs."""
     if store.has_finished(tables):
         log.info("keeping the finished tables %s", ", ".join(tables))
     else:
-        stage(store, *arguments)
+        with store.unit() as unit:
+            stage(unit, *arguments)
 
 
 def _prepare(store: Store, archive_dir: str, seed: int) -> None:
@@ -174,7 +198,8 @@ def _compare_models(store: Store, catalog: DataFrame) -> None:
 
 def _evaluate_final_model(store: Store, dev: DataFrame, validation: DataFrame, catalog: DataFrame) -> None:
     tuned = _last_step(store, "model_comparison")
-    model = fit_as_published(dev, catalog, tuned.mu, tuned.lam)
+    save_model(fit_as_published(dev, catalog, tuned.mu, tuned.lam), store)
+    model = load_model(store)
     predictions = score_holdout(model, validation, catalog).select(*RATING_COLUMNS, "prediction")
     final = summarize_error(store.write("validation_predictions", predictions)).select(
         F.lit(tuned.step + 1), F.lit("Final"), model.mean, F.lit(tuned.lam), "rmse", "score"
@@ -183,5 +208,28 @@ def _evaluate_final_model(store: Store, dev: DataFrame, validation: DataFrame, c
     store.write("results", nine_rows.coalesce(1).sortWithinPartitions("step"))
 
 
+def _evaluate_variants(store: Store) -> None:
+    dev, validation, catalog = store.read_together([*SETS, "catalog"]).values()
+    dev, rows, train = (part.select(*RATING_COLUMNS) for part in (dev, validation, store.read("train")))
+    run_together(
+        store.spark,
+        [
+            lambda: save_model(fit_on_mixed_sources(dev, train, catalog), store, FINAL_MODELS["mixed"]),
+            lambda: save_model(fit_effects(dev, catalog), store, FINAL_MODELS["consistent"]),
+        ],
+    )
+    models = {variant: load_model(store, name) for variant, name in FINAL_MODELS.items()}
+    for variant, model in models.items():
+        rows = score_requests(model, rows, catalog).selectExpr(*rows.columns, f"prediction AS prediction_{variant}")
+    rows = store.write("final_predictions", rows)
+    errors = {
+        variant: summarize_error(rows.withColumnRenamed(f"prediction_{variant}", "prediction")).select(
+            model.mean.alias("mu"), F.lit(model.effects[0].lam).alias("lam"), "*"
+        )
+        for variant, model in models.items()
+    }
+    store.write("final_models", stack_tables(errors, "model"))
+
+
 def _last_step(store: Store, table: str) -> Row:
     return store.read(table).orderBy(F.desc("step")).first()

@@ -3,7 +3,9 @@
 import shutil
 from pathlib import Path
 
-from halfstar.operators.saved_models import load_model
+import pytest
+
+from halfstar.operators.saved_models import WrongModelError, load_model
 from halfstar.plans import exploration, exploration_sql, holdouts, maintenance, maintenance_sql, serving, serving_sql
 from halfstar.plans.shared_sql import ON_SCALE
 from halfstar.sources.store import Store
@@ -42,6 +44,35 @@ def test_a_refresh_makes_the_new_model_current_and_keeps_the_old(spark, odd_dir,
     n_old, n_new = moved.where("term = 'item'").selectExpr("sum(n_old)", "sum(n_new)").first()
     store = Store(spark, str(tmp_path))
     assert load_model(store, number=0).n_rows == n_old < n_new == load_model(store).n_rows
+    assert_matches_sql(serving.model_refresh(spark, odd_dir, str(tmp_path)), serving_sql.MODEL_REFRESH, odd_dir)
+    with pytest.raises(WrongModelError):
+        serving.batch_scoring(spark, odd_dir, model_dir=str(tmp_path))
+
+
+def test_a_refresh_leaves_a_model_of_other_terms_alone(spark, odd_dir, tmp_path):
+    serving.model_store(spark, odd_dir, str(tmp_path))
+    with pytest.raises(WrongModelError):
+        serving.model_refresh(spark, odd_dir, str(tmp_path))
+    assert len(load_model(Store(spark, str(tmp_path))).terms) == 5
+
+
+def test_a_stopped_rerun_with_another_seed_leaves_the_earlier_split_whole(spark, odd_dir, tmp_path, monkeypatch):
+    def stored():
+        parts = Store(spark, str(tmp_path)).read_together(holdouts.SPLIT_TABLES)
+        return {name: rows_of(rows) for name, rows in parts.items()}
+
+    def stop(*_):
+        raise InterruptedError
+
+    holdouts.train_test_split(spark, odd_dir, str(tmp_path), seed=1)
+    before = stored()
+    assert {name: len(before[name]) for name in holdouts.SPLIT_PARTS}.items() < dict(before["split_counts"]).items()
+    monkeypatch.setattr(Store, "write_all", stop)
+    with pytest.raises(InterruptedError):
+        holdouts.train_test_split(spark, odd_dir, str(tmp_path), seed=2)
+    assert len(list(tmp_path.glob("train/*/_manifest.json"))) == 2
+    for name, rows in stored().items():
+        assert_same_rows(rows, before[name])
 
 
 def test_merging_the_feed_again_in_other_deliveries_changes_nothing(spark, odd_dir, tmp_path):

@@ -9,9 +9,10 @@ import pytest
 
 from halfstar import cli
 from halfstar.operators.tuning import LAM_GRID
-from halfstar.plans import holdouts, study
+from halfstar.plans import holdouts, serving, study
 from halfstar.plans.selection_sql import MODEL_COMPARISON
 from halfstar.sources.store import SchemaMismatchError, Store
+from halfstar.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, zip_of
 
@@ -80,7 +81,9 @@ def test_a_restart_redoes_only_the_unfinished_stage(finished):
     store, _ = finished
     earlier = (*study.PREPARATION_TABLES, *study.EXPLORATION_TABLES, *study.SPLIT_TABLES, *study.COMPARISON_TABLES)
     n_versions = {name: len(store.table(name).versions()) for name in (*earlier, *study.FINAL_TABLES)}
-    assert n_versions == {**dict.fromkeys(earlier, 1), "validation_predictions": 2, "results": 1}
+    assert n_versions == dict.fromkeys(n_versions, 1)
+    n_attempts = {name: len(store.root.glob(f"{name}/v*")) for name in n_versions}
+    assert n_attempts == {**n_versions, "model": 2, "validation_predictions": 2}
 
 
 def test_results_equal_a_recomputation_from_the_returned_split(finished):
@@ -107,6 +110,37 @@ def test_results_equal_a_recomputation_from_the_returned_split(finished):
         assert rows_of(store.read(name).select(column)) == sorted(rows_of(store.read(name).select(column)))
 
 
+def test_the_three_final_models_use_the_studys_splits_and_serve_from_its_folder(
+    spark, table, archive_dir, finished, tmp_path
+):
+    store, studied = finished
+    rows = study.study_final_models(spark, archive_dir, store.root.path, seed=7).collect()
+    assert_same_rows(*([row[:8] for row in result] for result in (rows, studied)))
+    assert len(store.table("train").versions()) == 1
+
+    train, validation = with_keys(rows, "train"), with_keys(rows, "validation")
+    dev = with_keys(rows, "train", "test", "dropped")
+    of_movies = brute_force.fit(dev, 4.75, ["item_id"])
+    unexplained = [{**row, "rating": row["rating"] - of_movies(row)} for row in train]
+    of_others = brute_force.fit(unexplained, 4.75, brute_force.KEYS[1:4], mu=0)
+    mu = sum(row["rating"] for row in train) / len(train)
+    models = {
+        "published": brute_force.fit(dev, rows[0].lam, mu=mu, ignored=("rating_month", "genres")),
+        "mixed": lambda row: None if of_others(row) is None else of_movies(row) + of_others(row),
+        "consistent": brute_force.fit(dev, 4.75),
+    }
+    requests = [(number, row["user_id"], row["item_id"], row["ts"], None) for number, row in enumerate(validation)]
+    table(requests, SCHEMAS["score_requests"]).write.parquet(str(tmp_path / "score_requests.parquet"))
+    figures = {row.model: row for row in store.read("final_models").collect()}
+    for variant, predict in models.items():
+        expected = [brute_force.clamp(predict(row)) for row in validation]
+        assert [row[f"prediction_{variant}"] for row in validation] == pytest.approx(expected)
+        assert (figures[variant].n, figures[variant].n_missing) == (len(expected), expected.count(None))
+        name = None if variant == "published" else study.FINAL_MODELS[variant]
+        served = serving.batch_scoring(spark, str(tmp_path), model_dir=store.root.path, model_name=name)
+        assert [row.prediction for row in sorted(served.collect())] == pytest.approx(expected)
+
+
 def test_preparing_and_reporting_apart_give_the_same_as_the_whole_study(spark, archive_dir, finished, tmp_path):
     store, rows = finished
     prepared = study.prepare_datasets(spark, archive_dir, str(tmp_path), seed=7).collect()
