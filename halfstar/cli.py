@@ -50,7 +50,7 @@ JOB_MODULES = (
     scoring,
     learning,
 )
-OPTION_TYPES = {"int": int, "float": float}
+OPTION_TYPES = {"int": int, "float": float, "Sequence[int]": int, "Sequence[float]": float}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -79,6 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=OPTION_TYPES.get(parameter.annotation, str),
+                nargs="+" if parameter.annotation.startswith("Sequence") else None,
                 required=is_required,
                 default=argparse.SUPPRESS,
                 help=None if is_required or parameter.default is None else f"default: {parameter.default}",

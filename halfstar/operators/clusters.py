@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from halfstar.functions.catalog import genre_labels
 from halfstar.functions.stars import on_scale
 from halfstar.operators.joins import lookup
+from halfstar.operators.ranking import leading_rows
 from halfstar.operators.sampling import DEFAULT_SEED
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_and_measure
 from halfstar.sources.tables import small_table
 
 N_CLUSTERS = 8
 MAX_ITERATIONS = 100
-# Each of the most common genres gets a dimension of its own. Any further ones are hashed into as many again.
-MAX_OWN_DIMENSIONS = 256
 
 
 def count_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -27,35 +27,31 @@ def count_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     return materialize(rated.groupBy("user_id", "genre").agg(F.count("*").alias("n")), "genre-counts")
 
 
-def cluster_users(
-    genre_counts: DataFrame,
-    n_clusters: int = N_CLUSTERS,
-    seed: int = DEFAULT_SEED,
-    max_own_dimensions: int = MAX_OWN_DIMENSIONS,
-) -> DataFrame:
-    """``user_id``, ``top_genre``, ``n_total`` and the k-means ``cluster`` of the user's shares per genre."""
-    spark = genre_counts.sparkSession
-    by_reach = genre_counts.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    common = [row.genre for row in by_reach.limit(max_own_dimensions).collect()]
-    if not common:
-        return small_table(spark, [], "user_id bigint, top_genre string, n_total bigint, cluster int")
-    n_dimensions = len(common) * (2 if len(common) == max_own_dimensions else 1)
+def cluster_users(genre_counts: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``user_id``, ``top_genre``, ``n_total`` and the k-means ``cluster`` of the user's shares per genre.
 
-    dimensions = small_table(spark, enumerate(common), "own int, genre string")
-    dimension = f"coalesce(own, {len(common)} + pmod(hash(genre), {len(common)}))"
-    cells = (
-        genre_counts.join(F.broadcast(dimensions), "genre", "left")
-        .groupBy("user_id", F.expr(dimension).alias("dimension"))
-        .agg(F.sum("n").alias("n"), F.expr("min(struct(-n AS shortfall, genre)) AS top"))
-    )
-    users = cells.groupBy("user_id").agg(
-        F.expr("min(top).genre AS top_genre"),
-        F.sum("n").alias("n_total"),
-        F.expr("map_from_entries(collect_list(struct(dimension, n))) AS counts"),
+    Every genre has a dimension of its own, however many there are, and profiles are sparse vectors.
+    """
+    reach = genre_counts.groupBy("genre").agg(F.count("*").alias("n"))
+    reach, measured = materialize_and_measure(reach, "genres", n_genres=F.count("*"))
+    if not (n_genres := measured["n_genres"]):
+        return small_table(reach.sparkSession, [], "user_id bigint, top_genre string, n_total bigint, cluster int")
+
+    dimensions = materialize(leading_rows(reach.select("genre"), ["genre"], n_genres), "dimensions")
+    users = (
+        lookup(genre_counts, dimensions, "genre", counts=reach)
+        .groupBy("user_id")
+        .agg(
+            F.expr("min(struct(-n AS shortfall, genre)).genre AS top_genre"),
+            F.sum("n").alias("n_total"),
+            F.expr("sort_array(collect_list(struct(int(position) AS position, n))) AS cells"),
+        )
     )
-    shares = f"transform(sequence(0, {n_dimensions - 1}), dimension -> coalesce(counts[dimension], 0) / n_total)"
-    profiles = materialize(users.withColumn("shares", F.expr(shares)).drop("counts"), "profiles")
-    profiles = profiles.withColumn("features", array_to_vector("shares"))
+    # SQL can't build a sparse vector, but it can write the struct that one is stored as.
+    shares = "cells.position AS indices, transform(cells.n, n -> n / n_total) AS values"
+    stored = users.withColumn("features", F.expr(f"struct(0Y AS type, {n_genres} AS size, {shares})")).drop("cells")
+    with_vectors = StructType([*stored.schema.fields[:-1], StructField("features", VectorUDT())])
+    profiles = materialize(stored, "profiles", schema=with_vectors)
 
     # The block solver fails if there are fewer different profiles than clusters.
     k_means = KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, solver="row", predictionCol="cluster")

@@ -67,9 +67,9 @@ def lookup(
 
     is_small = [fits_broadcast(table) for table in tables]
     keys_from = rows if keys_from is None else keys_from
-    n_salts = None if all(is_small) else _salts_per_key(keys_from, keys, counts)
+    n_salts = None if all(is_small) else salts_per_key(keys_from, keys, counts)
     if n_salts is not None:
-        rows = rows.withColumn(SALT, _salt(n_salts))
+        rows = rows.withColumn(SALT, salt(n_salts))
 
     for table, small in zip(tables, is_small):
         table = F.broadcast(table) if small else _prepare_for_shuffle(trim_for(keys_from, table, keys), n_salts)
@@ -91,10 +91,10 @@ def gather_by(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
     This pays before an aggregate with many sums and few rows per key. Without it, tasks find little to combine
     and shuffle a wide partial result for almost every narrow row.
     """
-    n_partitions, n_salts = shuffle_partitions(rows.sparkSession), _salts_per_key(keys_from, [key])
+    n_partitions, n_salts = shuffle_partitions(rows.sparkSession), salts_per_key(keys_from, [key])
     if n_salts is None:
         return rows.repartition(n_partitions, key)
-    return rows.withColumn(SALT, _salt(n_salts)).repartition(n_partitions, key, SALT).drop(SALT)
+    return rows.withColumn(SALT, salt(n_salts)).repartition(n_partitions, key, SALT).drop(SALT)
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -110,13 +110,13 @@ def _prepare_for_shuffle(table: DataFrame, n_salts: Column | None) -> DataFrame:
     return table.hint("shuffle_hash") if can_hash else table
 
 
-def _salt(n_salts: Column) -> Column:
+def salt(n_salts: Column) -> Column:
     # Unlike a random number, the input partition is the same when a lost task runs again.
     # Unlike a hash of the row, it also separates identical rows.
     return F.spark_partition_id() % n_salts
 
 
-def _salts_per_key(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> Column | None:
+def salts_per_key(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> Column | None:
     """Over how many salts to spread a key; None if no key would fill half of an average shuffle partition."""
     n_partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys).alias("hash")
     if counts is None:

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import sql_double
-from halfstar.functions.stars import on_scale
-from halfstar.operators.effects import DEFAULT_LAM, ITEM
+from halfstar.operators.effects import DEFAULT_LAM, ITEM, EffectModel
 from halfstar.operators.fitting import fit_effects
-from halfstar.operators.joins import lookup
+from halfstar.operators.layout import Layout, laid_out
 from halfstar.sources.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -28,13 +27,16 @@ def fit_jointly(
     Users and movies are refitted in turn. Alone that creeps towards the optimum, so each new set of movie effects
     is extrapolated from the last two (Anderson acceleration of depth one), which about halves the passes.
     """
-    ratings = ratings.where(on_scale())
     start = fit_effects(ratings, terms=[ITEM], lam=lam)
+    with laid_out(ratings) as layout:
+        return _iterate(layout, start, lam, tolerance, max_iterations)
 
+
+def _iterate(layout: Layout, start: EffectModel, lam: float, tolerance: float, max_iterations: int) -> DataFrame:
     def best_given(others: DataFrame, other_key: str, key: str) -> DataFrame:
         best = f"sum(rating - {sql_double(start.mu)} - effect) / (count(*) + {sql_double(lam)})"
-        joined = lookup(ratings, others.select(other_key, "effect"), other_key)
-        return joined.groupBy(key).agg(F.count("*").alias("n"), F.expr(best).alias("best"))
+        joined = layout.with_table(others.select(other_key, "effect"), other_key)
+        return layout.totals(joined, key, F.count("*").alias("n"), F.expr(best).alias("best"))
 
     items = start[ITEM].by_key().selectExpr("*", "effect AS last_best", "0D AS last_step")
     for iteration in range(max_iterations):

@@ -29,6 +29,7 @@ from halfstar.operators.fitting import fit_effects
 from halfstar.operators.joint_effects import fit_jointly
 from halfstar.operators.scoring import score_holdout
 from halfstar.operators.splits import COVERED, with_coverage
+from halfstar.operators.traits import estimate_movies
 from halfstar.sources.tables import RATING_COLUMNS, read_table, read_tables, read_valid_ratings
 
 
@@ -65,6 +66,11 @@ def month_effects(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataF
     return _effects_of(spark, data_dir, MONTH, lam)
 
 
+def new_movie_estimates(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
+    """Estimate from its genres and release decade how each movie will be rated, also if it has no ratings yet."""
+    return estimate_movies(*read_tables(spark, data_dir, "ratings", "movies"), lam)
+
+
 def movie_age_effects(spark: SparkSession, data_dir: str, lam: float = DEFAULT_LAM) -> DataFrame:
     """Estimate, after the five usual effects, that of the years between a movie's release and its rating."""
     ratings, catalog = read_tables(spark, data_dir, "ratings", "movies")

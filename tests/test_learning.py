@@ -1,24 +1,28 @@
 """Iterative models, judged by the conditions of their optimum or by held-out accuracy."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from math import nan
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators.clusters import cluster_users
 from halfstar.operators.effects import ITEM
 from halfstar.operators.factors import fit_factors
 from halfstar.operators.fitting import fit_effects
+from halfstar.operators.layout import laid_out
 from halfstar.operators.saved_models import load_factor_model
 from halfstar.operators.segments import recommend_by_audience
+from halfstar.operators.traits import estimate_movies
 from halfstar.plans import latent_factors, models, recommendations, shared_sql, similarity
 from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_SCHEMA, read_valid_ratings
+from halfstar.sources.tables import CATALOG_SCHEMA, RATING_SCHEMA, read_valid_ratings
 from tests import brute_force
-from tests.support import assert_same_rows, fetch, rows_of
+from tests.support import NO_BROADCAST, assert_same_rows, fetch, physical_plan, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -72,7 +76,7 @@ def test_factors_beat_the_baseline_on_held_out_ratings(spark, data_root):
 
 
 def test_the_search_keeps_the_factor_model_with_the_lowest_error(spark, odd_dir, tmp_path):
-    attempts = latent_factors.factor_model_tuning(spark, odd_dir, str(tmp_path)).collect()
+    attempts = latent_factors.factor_model_tuning(spark, odd_dir, str(tmp_path), (2, 4), (5, 20)).collect()
     [best] = [attempt for attempt in attempts if attempt.is_best]
     assert len(attempts) == 4 and best.rmse == min(attempt.rmse for attempt in attempts)
 
@@ -120,12 +124,60 @@ def test_taste_clusters_are_settled_and_their_centres_stored(spark, odd_dir, tmp
     assert_same_rows(Store(spark, str(tmp_path)).read("cluster_centres"), expected)
 
 
-def test_rare_genres_share_dimensions_and_equal_profiles_a_cluster(table):
-    counts = [(1, "a", 1), (1, "z", 3), (2, "a", 2), (2, "z", 6), (3, "a", 1), (4, "y", 1), (4, "x", 1)]
-    users = cluster_users(table(counts, "user_id bigint, genre string, n bigint"), max_own_dimensions=1)
-    first, second, third, fourth = sorted(users.collect())
-    assert first.cluster == second.cluster != third.cluster
-    assert (first.top_genre, fourth.top_genre) == ("z", "x")
+def test_each_of_over_a_thousand_genres_counts_by_itself(table):
+    generator = np.random.default_rng(0)
+    counts = (generator.random((400, 1200)) < 0.02).astype(int)
+    counts[np.arange(400), 1100 + np.arange(400) % 8] = 30
+    counts[8] = 2 * counts[0]
+    rows = [(user, f"g{genre:04d}", counts[user, genre]) for user, genre in np.argwhere(counts)]
+    users = sorted(cluster_users(table(rows, "user_id bigint, genre string, n bigint")).collect())
+    assert [user.top_genre for user in users] == [f"g{1100 + user % 8}" for user in range(400)]
+
+    clusters, profiles = np.array([user.cluster for user in users]), counts / counts.sum(axis=1, keepdims=True)
+    centres = np.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(8)])
+    assert np.mean(((profiles[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == clusters) >= 0.97
+    assert clusters[0] == clusters[8] and len(set(clusters)) == 8
+
+
+def test_laid_out_ratings_meet_both_tables_without_being_shuffled(spark, table):
+    rows = brute_force.random_ratings(6000, n_users=300, n_items=50)
+    with settings(spark, NO_BROADCAST), laid_out(table(rows, RATING_SCHEMA).repartition(4, "ts")) as layout:
+        assert layout.rows.where("user_id = 0").select("block").distinct().count() > 1
+        for (key, own), (other_key, other) in ((("user_id", 0), ("item_id", 1)), (("item_id", 1), ("user_id", 0))):
+            joined = layout.with_table(spark.range(300).selectExpr(f"id AS {other_key}", "id AS x"), other_key)
+            totals = layout.totals(joined, key, F.sum("x"))
+            shuffled_ratings = r"Exchange.*\n(.*(Project|Filter) .*\n)*.*InMemoryTableScan \[user"
+            assert not re.search(shuffled_ratings, physical_plan(totals))
+            expected = Counter()
+            for row in rows:
+                expected[row[own]] += row[other]
+            assert_same_rows(totals, expected.items())
+
+
+@pytest.mark.parametrize("max_collected_traits", [100, 0])
+def test_movie_estimates_equal_the_full_ridge_regression(table, max_collected_traits):
+    movies = {
+        0: ("Zero (1999)", "A||B|A", {"A", "B", 199}),
+        1: ("One (1990)", "all", {"all", 199}),
+        2: ("Two (  -5)", "A", {"A", -1}),
+        3: (None, None, set()),
+        8: ("Unrated (1991)", "B|New", {"B", "New", 199}),
+    }
+    ratings = brute_force.random_ratings(60, n_users=9, n_items=5)
+    columns = [None, "A", "B", "New", "all", 199, -1, *((item,) for item in range(9))]
+
+    def design(item, with_own):
+        traits = {None, *(movies[item][2] if item in movies else ()), (item,) if with_own else None}
+        return np.array([column in traits for column in columns], dtype=float)
+
+    x, y = np.array([design(row[1], True) for row in ratings]), np.array([row[2] for row in ratings])
+    weights = np.linalg.solve(x.T @ x + 4.75 * np.eye(len(columns)), x.T @ (y - y.mean()))
+    counts = Counter(row[1] for row in ratings)
+    expected = [(i, counts[i], *(y.mean() + design(i, own) @ weights for own in (0, 1))) for i in {*movies, *counts}]
+    catalog = table([(item, title, genres) for item, (title, genres, _) in movies.items()], CATALOG_SCHEMA)
+    ratings = table([*ratings, (1, 7, None, 1)], RATING_SCHEMA)
+    assert_same_rows(estimate_movies(ratings, catalog, max_collected_traits=max_collected_traits), expected)
+    assert_same_rows(estimate_movies(ratings.limit(0), catalog), [(item, 0, None, None) for item in movies])
 
 
 def test_there_may_be_fewer_users_than_clusters(table):
