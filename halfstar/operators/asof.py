@@ -1,4 +1,4 @@
-"""Matching each row with the next event of the same key."""
+"""Matching each row with the next or the last event of the same key."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import floor_div
+from halfstar.functions.dates import MICROS_PER_SECOND, floor_div
 from halfstar.operators.joins import lookup
 
+# A key's times are sorted in spans of this length.
+SPAN_MICROS = 60 * MICROS_PER_SECOND
+
 
 def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], max_wait: int) -> DataFrame:
     """Keep every row and add the other columns of the first event 0 to ``max_wait`` seconds after its ``ts``.
@@ -34,3 +37,20 @@ def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], max
         .selectExpr(*moment, *(f"next.{column}" for column in payload), "next.ts - ts AS wait_seconds")
     )
     return lookup(rows, matches, moment)
+
+
+def last_marks(moments: DataFrame, marks: DataFrame, key: str) -> DataFrame:
+    """For each distinct key and ``time`` of the moments, the ``mark``: the key's greatest marked time up to then.
+
+    Times are microseconds. They are sorted within short spans, and only each span's last mark is carried from span
+    to span, so a busy key is neither sorted in one task nor paired with all its marks.
+    """
+    both = moments.selectExpr(key, "time", "false AS is_mark").union(marks.selectExpr(key, "time", "true"))
+    own_mark = F.expr("max(IF(is_mark, time, NULL)) AS own")
+    times = both.groupBy(key, "time").agg(own_mark, F.min("is_mark").alias("unasked"))
+    times = times.withColumn("span", floor_div(F.col("time"), SPAN_MICROS))
+    earlier_spans = Window.partitionBy(key).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = times.groupBy(key, "span").agg(F.max(F.max("own")).over(earlier_spans).alias("carried"))
+    within = times.withColumn("within", F.max("own").over(Window.partitionBy(key, "span").orderBy("time")))
+    marked = within.where("NOT unasked").join(carried, [key, "span"])
+    return marked.select(key, "time", F.coalesce("within", "carried").alias("mark"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from itertools import starmap
+from unicodedata import normalize
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,11 +81,12 @@ def find_title_variants(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def fold(titles: pa.Array) -> pa.Array:
-        # Spark has no function for Unicode normalization.
-        return pc.utf8_normalize(pc.utf8_lower(titles), "NFD")
+        # Spark has functions for neither Unicode normalization nor case folding.
+        caseless = (normalize("NFD", normalize("NFD", title or "").casefold()) for title in titles.to_pylist())
+        return pa.array([" ".join(title.split()) for title in caseless], pa.string())
 
     counts = ratings.groupBy("item_id").agg(F.count("*").alias("n_ratings"))
-    movies = catalog.select("item_id", "title", fold(F.trim(F.regexp_replace("title", " +", " "))).alias("folded"))
+    movies = catalog.select("item_id", "title", fold("title").alias("folded"))
     movies = materialize(movies.join(counts, "item_id", "left").fillna({"n_ratings": 0}), "folded-titles")
     main_id = F.max_by("item_id", F.struct("n_ratings", F.bitwise_not("item_id"))).alias("main_id")
     groups = movies.where("folded != ''").groupBy("folded").agg(main_id, F.count("*").alias("size")).where("size > 1")

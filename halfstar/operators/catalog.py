@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import instant, month_of_year
+from halfstar.operators.asof import last_marks
 from halfstar.operators.effects import catalog_features
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import greatest_per_key
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import CATALOG_COLUMNS
 
+# An entry's start in microseconds. The first catalog has held since before any timestamp.
+SINCE = f"coalesce(unix_micros(valid_from), {-(2**62)}L)"
+
 
 def enrich(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each row's ``title`` and ``genres``; both are null for a movie that the catalog doesn't list."""
@@ -54,3 +59,33 @@ def reconcile_entries(entries: DataFrame) -> DataFrame:
         F.expr("IF(count(*) = 1, min(genres), NULL) AS genres"),
         F.count("*").alias("n_entries"),
     )
+
+
+def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every entry that ever held, from ``valid_from`` until just before ``valid_to``; null means without end.
+
+    The first catalog's entries have no ``change_id``. A removal is an entry for which ``is_listed`` is false. Of a
+    movie's changes at the same instant the highest id stands.
+    """
+    decided = greatest_per_key(changes, ["item_id", "changed_at"], ["change_id"]).selectExpr(
+        "item_id",
+        "change_id",
+        "NOT is_removal AS is_listed",
+        *(f"IF(is_removal, NULL, {column}) AS {column}" for column in ("title", "genres")),
+        "changed_at AS valid_from",
+    )
+    first = catalog.select(*CATALOG_COLUMNS, F.lit(True).alias("is_listed"))
+    entries = decided.unionByName(first, allowMissingColumns=True)
+    # With time running backwards, the next change is the last one before the entry's start.
+    entries = entries.withColumn("time", F.expr(f"-{SINCE} - 1"))
+    ends = last_marks(entries, decided.withColumn("time", F.expr(f"-{SINCE}")), "item_id")
+    return entries.join(ends, ["item_id", "time"]).selectExpr(*decided.columns, "timestamp_micros(-mark) AS valid_to")
+
+
+def enrich_as_of(rows: DataFrame, history: DataFrame, moment: str) -> DataFrame:
+    """Add ``change_id``, ``is_listed``, ``title`` and ``genres`` of the entry that held at each row's timestamp."""
+    starts = history.withColumn("time", F.expr(SINCE)).drop("valid_from", "valid_to")
+    timed = rows.withColumn("time", F.unix_micros(moment))
+    marked = materialize(lookup(timed, last_marks(timed, starts, "item_id"), ["item_id", "time"]), "marked")
+    found = lookup(marked, starts.withColumnRenamed("time", "mark"), ["item_id", "mark"])
+    return found.selectExpr(*rows.columns, "change_id", "is_listed IS TRUE AS is_listed", "title", "genres")

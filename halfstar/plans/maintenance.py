@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions.stars import on_scale
+from halfstar.operators.catalog import catalog_history, enrich_as_of
 from halfstar.operators.upsert import KeyedTable, cut_into_deliveries, keep_greatest
+from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
-from halfstar.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, read_table
+from halfstar.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, read_table, read_tables
 
 N_DELIVERIES = 3
 
@@ -65,3 +67,13 @@ def catalog_upsert(
     for delivery in cut_into_deliveries(changes, "change_id", n_deliveries):
         table.merge(delivery)
     return table.read().where("NOT is_removal").select(*CATALOG_COLUMNS, "change_id")
+
+
+def catalog_as_of(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each event of the feed the title and genres that its movie had when the event was received.
+
+    Writes ``catalog_history``, which has every entry with the period in which it held.
+    """
+    catalog, changes, feed = read_tables(spark, data_dir, "movies", "movie_changes", "rating_feed")
+    history = Store(spark, output_dir).write("catalog_history", catalog_history(catalog, changes))
+    return enrich_as_of(materialize(feed.distinct(), "events"), history, "received_at").drop("received_at")

@@ -43,10 +43,12 @@ problems AS (
 SELECT * FROM problems WHERE problem IS NOT NULL
 """
 
-DUPLICATE_MOVIES = """
+# DuckDB has no case folding, so the two common letters in which it differs from lower case are replaced.
+DUPLICATE_MOVIES = r"""
 WITH described AS (
     SELECT item_id, title, (SELECT count(*) FROM ratings r WHERE r.item_id = m.item_id) AS n_ratings,
-           nfc_normalize(lower(trim(regexp_replace(title, ' +', ' ', 'g'), ' '))) AS folded
+           lower(trim(regexp_replace(title, '[\s\pZ]+', ' ', 'g'), ' ')) AS lowered,
+           nfc_normalize(replace(replace(lowered, 'ß', 'ss'), 'ς', 'σ')) AS folded
     FROM movies m)
 SELECT item_id, title, n_ratings, first(item_id) OVER (PARTITION BY folded ORDER BY n_ratings DESC, item_id) AS main_id
 FROM described WHERE folded <> '' QUALIFY count(*) OVER (PARTITION BY folded) > 1
