@@ -32,7 +32,12 @@ def fits_broadcast(table: DataFrame, n_pieces: int = 1) -> bool:
     :param n_pieces: ask this of one of so many equal pieces of the table.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * n_pieces
+    return estimated_bytes(table) <= limit * n_pieces
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's idea of a table's size. It is measured for files, and errs upwards for most derived tables."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def with_known_size(table: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import fits_broadcast, salt, salts_per_key
+from halfstar.operators.joins import estimated_bytes, fits_broadcast, salt, salts_per_key
 from halfstar.session import session_defaults, shuffle_partitions
 
 # Lets a join on the block and a key use a partitioning by the block alone.
 JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 BLOCKS_PER_PARTITION = 4
+# Adaptive execution can't merge the partitions of a cache, so small inputs get fewer from the start.
+MIN_BYTES_PER_PARTITION = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,15 +49,17 @@ class Layout:
         """Aggregate the result of :meth:`with_table` per key. Only the partial sums of movies and hot users move."""
         if key == "item_id":
             return joined.groupBy(key).agg(*aggregates)
-        is_hot = F.lit(False) if self.n_salts is None else self.n_salts > 1
-        in_place = joined.where(~is_hot).groupBy("block", key).agg(*aggregates).drop("block")
-        return in_place.union(joined.where(is_hot).groupBy(key).agg(*aggregates))
+        if self.n_salts is None:
+            return joined.groupBy("block", key).agg(*aggregates).drop("block")
+        in_place = joined.where(self.n_salts == 1).groupBy("block", key).agg(*aggregates).drop("block")
+        return in_place.union(joined.where(self.n_salts > 1).groupBy(key).agg(*aggregates))
 
 
 @contextmanager
 def laid_out(ratings: DataFrame) -> Iterator[Layout]:
     """Shuffle the ratings once for the length of a block. A lost partition is simply computed again."""
-    spark, n_partitions = ratings.sparkSession, shuffle_partitions(ratings.sparkSession)
+    spark = ratings.sparkSession
+    n_partitions = min(shuffle_partitions(spark), 2 + estimated_bytes(ratings) // MIN_BYTES_PER_PARTITION)
     ratings = ratings.where(on_scale())
     n_salts = salts_per_key(ratings, ["user_id"])
     block = _block_of(F.lit(0) if n_salts is None else salt(n_salts), n_partitions).alias("block")

@@ -193,14 +193,16 @@ class Store:
 
     def read_together(self, names: Sequence[str], *accepted_schemas: str) -> dict[str, DataFrame]:
         """Like :meth:`read` for several tables, which are refused if they come from different units."""
-        versions = {name: self.table(name).version() for name in names}
-        if len({version.manifest.get("unit") for version in versions.values()}) > 1:
-            raise MixedVersionsError(f"the tables {', '.join(names)} in {self.root.path} weren't written together")
-        tables = {name: self.table(name).scan([version]) for name, version in versions.items()}
         accepted = {StructType.fromDDL(ddl).simpleString() for ddl in accepted_schemas}
-        for name, rows in tables.items():
-            if accepted and (found := rows.schema.simpleString()) not in accepted:
+        tables, units = {}, set()
+        for name in names:
+            version = self.table(name).version()
+            tables[name] = self.table(name).scan([version])
+            if accepted and (found := tables[name].schema.simpleString()) not in accepted:
                 raise SchemaMismatchError(f"table {name} holds {found} instead of {accepted_schemas[0]}")
+            units.add(version.manifest.get("unit"))
+        if len(units) > 1:
+            raise MixedVersionsError(f"the tables {', '.join(names)} in {self.root.path} weren't written together")
         return tables
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

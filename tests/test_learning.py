@@ -1,5 +1,6 @@
 """Iterative models, judged by the conditions of their optimum or by held-out accuracy."""
 
+import logging
 import random
 import re
 from collections import Counter, defaultdict
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.clusters import cluster_users
 from halfstar.operators.effects import ITEM
-from halfstar.operators.factors import fit_factors
+from halfstar.operators.factors import TOLERANCE, fit_factors
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.layout import laid_out
 from halfstar.operators.saved_models import load_factor_model
@@ -39,13 +40,25 @@ def two_camps(table):
 
 
 def test_factors_find_tastes_that_effects_cannot(table, two_camps):
-    model = fit_factors(two_camps, fit_effects(two_camps, terms=[ITEM]), rank=2, penalty=1.0)
+    model = fit_factors(two_camps, fit_effects(two_camps, terms=[ITEM]), rank=2, penalty=1.0, max_iterations=5)
     asked = [(user << 40, item) for user in range(20) for item in (*range(60), 99)]
     rows = rows_of(model.predict(table([*asked, (1, 0)], "user_id bigint, item_id bigint")))
     assert len(rows) == 20 * 60
     assert np.mean([(prediction > 3) == ((user >> 40) % 2 == item % 2) for user, item, prediction in rows]) > 0.95
 
 
+def test_a_fit_stops_when_its_loss_settles_and_then_ranks_every_own_movie_first(table, two_camps, caplog):
+    with caplog.at_level(logging.INFO, "halfstar.operators.factors"):
+        model = fit_factors(two_camps, fit_effects(two_camps, terms=[ITEM]), rank=2, penalty=1.0)
+    losses = np.array([record.args[2] for record in caplog.records if "the loss is" in record.msg])
+    *earlier, last = losses[:-1] / losses[1:] - 1
+    assert 0 <= last <= TOLERANCE < min(earlier)
+
+    asked = table([(user << 40, item) for user in range(20) for item in range(60)], "user_id bigint, item_id bigint")
+    best_first = sorted(rows_of(model.predict(asked)), key=lambda row: (row[0], -row[2]))
+    assert [(user >> 40) % 2 == item % 2 for user, item, _ in best_first] == ([True] * 30 + [False] * 30) * 20
+
+
 def test_learned_lists_come_from_the_users_own_camp(two_camps):
     rows = rows_of(recommend_by_audience(two_camps, k=5))
     assert len(rows) == 200 * 5
