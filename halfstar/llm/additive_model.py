@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 
 N_BINS = 32
-N_ROUNDS = 60
+N_CYCLES = 60
 N_PAIRS = 8
 TREE_DEPTH = 2
 LEARNING_RATE = 0.1
@@ -49,7 +49,7 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_additive_model(
-    features: np.ndarray, labels: np.ndarray, n_pairs: int = N_PAIRS, n_rounds: int = N_ROUNDS
+    features: np.ndarray, labels: np.ndarray, n_pairs: int = N_PAIRS, n_cycles: int = N_CYCLES
 ) -> AdditiveModel:
     """Boost a table per feature, then one for each of the ``n_pairs`` pairs that best explain what is left.
 
@@ -67,13 +67,13 @@ def fit_additive_model(
         return [Term(numbers, np.zeros([len(edges[number]) + 1 for number in numbers])) for numbers in chosen]
 
     singles = empty_terms(1)
-    _boost_in_cycles(singles, bins, labels, log_odds, n_rounds)
+    _boost_in_cycles(singles, bins, labels, log_odds, n_cycles)
 
     def interaction_gain(term: Term) -> float:
         return _best_quadrants(*_histograms(term, term.cells(bins), labels, log_odds))[0]
 
     pairs = sorted(empty_terms(2), key=interaction_gain, reverse=True)[:n_pairs]
-    _boost_in_cycles(pairs, bins, labels, log_odds, n_rounds)
+    _boost_in_cycles(pairs, bins, labels, log_odds, n_cycles)
     return AdditiveModel(edges, intercept, singles + pairs)
 
 
@@ -82,11 +82,11 @@ def _bins_of(features: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _boost_in_cycles(
-    terms: Sequence[Term], bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, n_rounds: int
+    terms: Sequence[Term], bins: np.ndarray, labels: np.ndarray, log_odds: np.ndarray, n_cycles: int
 ) -> None:
     """Give each term in turn one small tree, so that correlated features share the credit. Updates in place."""
     cells_of = [term.cells(bins) for term in terms]
-    for _ in range(n_rounds):
+    for _ in range(n_cycles):
         for term, cells in zip(terms, cells_of):
             residuals, curvatures = _histograms(term, cells, labels, log_odds)
             if len(term.features) == 1:

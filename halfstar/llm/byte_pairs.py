@@ -27,7 +27,10 @@ BYTES_PER_PIECE = 2 << 20
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """A vocabulary whose token ids are also its merge ranks, and the pattern whose matches are encoded one by one."""
+    """A vocabulary whose token ids are also its merge ranks, and the pattern whose matches are encoded one by one.
+
+    What counts as a letter or a number follows the Unicode version of the installed ``regex`` module.
+    """
 
     ranks: Mapping[bytes, int]
     pattern: str

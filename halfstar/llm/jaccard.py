@@ -181,7 +181,8 @@ def drop_near_duplicates(
     """The document with the smallest id of each component of :class:`JaccardJoin`, with all its columns."""
     docs = one_row_per_id(docs, "doc_id")
     duplicates = JaccardJoin.of(docs, threshold, shingle_words).components().where("doc_id != component_id")
-    return docs.join(settle(duplicates.select("doc_id"), "duplicates"), "doc_id", "anti").select(*docs.columns)
+    duplicates = settle(duplicates.select("doc_id"), "duplicates")
+    return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "anti")
 
 
 def _collapse(rows: DataFrame, *keys: str) -> DataFrame:

@@ -100,4 +100,5 @@ def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "lang", tempe
     """Each document's domain posteriors, and how often to use it so that small domains get more of the tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     mixture = fit_mixture(docs, DomainClassifier.fit(domain_examples(docs, domain)), temperature=temperature)
-    return mixture.assign(docs).select("doc_id", "source", "n_tokens", "posteriors", "rate", "n_copies")
+    posteriors = "CAST(map_entries(posteriors) AS array<struct<domain: string, posterior: double>>) AS posteriors"
+    return mixture.assign(docs).selectExpr("doc_id", "source", "n_tokens", posteriors, "rate", "n_copies")

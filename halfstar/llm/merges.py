@@ -1,4 +1,4 @@
-"""The merge rounds of byte-level BPE on padded matrices. They run in Python tasks."""
+"""The merge steps of byte-level BPE on padded matrices. They run in Python tasks."""
 
 from __future__ import annotations
 
@@ -87,7 +87,7 @@ def merge_pieces(
 
 
 def merge_rows(matrix: np.ndarray, pairs: PairTable) -> np.ndarray:
-    """Merge every row to the end. Each round joins a row's leftmost pair of least rank and closes the gap.
+    """Merge every row to the end. Each step joins a row's leftmost pair of least rank and closes the gap.
 
     Finished rows leave the matrix, and only the two pairs beside a merge are looked up anew.
     """

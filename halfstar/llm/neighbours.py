@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.batches import bounds_of, list_array, owners_of, sizes_of, with_computed
 from halfstar.llm.projection_trees import Forest
-from halfstar.llm.rows import one_row_per_id, settle
+from halfstar.llm.rows import lowest_hashes, one_row_per_id, settle
 from halfstar.llm.vectors import as_matrix, is_usable
 from halfstar.operators.tiles import TILE, cut_into_tiles
 
@@ -144,7 +144,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
     """At most ``size`` vectors, chosen by a hash of their ids."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
+    chosen = lowest_hashes(vectors.select("vec_id"), "vec_id", size)
     return vectors.join(F.broadcast(chosen), "vec_id").toArrow().sort_by("vec_id")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import sql_array
+from halfstar.llm.rows import lowest_hashes
 from halfstar.session import shuffle_partitions
 
 # No UTF-8 string holds this byte, so the keys that start with a prefix lie from it up to the prefix and this byte.
@@ -26,7 +27,7 @@ def match_prefixes(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
     was last opened at that height. The order is cut into ranges that are swept in parallel, each with a copy of
     the intervals that reach into it, so a prefix may cover any share of the keys.
 
-    :param rows: a binary ``key`` in UTF-8 that few rows share, and any other columns. They are read twice.
+    :param rows: a binary ``key`` in UTF-8 that few rows share, and any other columns. They are read three times.
     :param prefixes: a distinct binary ``key`` and a ``value`` that isn't null.
     """
     range_of = _Ranges(rows.select("key").union(prefixes.select("key")))
@@ -52,7 +53,7 @@ class _Ranges:
 
     def __init__(self, keys: DataFrame):
         n_ranges = min(4 * shuffle_partitions(keys.sparkSession), MAX_RANGES)
-        sample = keys.orderBy(F.xxhash64("key")).limit(n_ranges * SAMPLED_PER_RANGE)
+        sample = lowest_hashes(keys, "key", n_ranges * SAMPLED_PER_RANGE)
         sample = sorted(bytes(key) for (key,) in sample.select(F.substring("key", 1, MAX_SPLITTER_BYTES)).collect())
         self.splitters = [b"", *sample[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]]
 

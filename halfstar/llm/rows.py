@@ -33,7 +33,7 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
 
 
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Of rows that share an id, the least by their columns in order. Rows without an id all stay.
+    """Of rows that share an id, the least when written out as text. Rows without an id all stay.
 
     Only the ids are shuffled unless some of them do repeat.
     """
@@ -42,8 +42,19 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
         return rows
     repeated = materialize(repeated, "repeated-ids")
     shared, single = (lookup(rows, repeated.select(key), key, how, counts=repeated) for how in ("semi", "anti"))
-    least = shared.groupBy(key).agg(F.min(F.struct(*rows.columns)).alias("least")).select("least.*")
-    return settle(single.unionByName(least), "distinct-ids")
+    copies = shared.select(key, F.struct("*").alias("row")).groupBy(key)
+    least = copies.agg(F.min_by("row", F.col("row").cast("string")).alias("least")).select("least.*")
+    return settle(single.union(least), "distinct-ids")
+
+
+def lowest_hashes(keys: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those whose distinct ``key`` has the lowest hashes.
+
+    A cutoff on the hash comes first. Otherwise every task would send its own ``size`` rows to one last task.
+    """
+    share = (2 * size + 100) / max(keys.count(), 1)
+    likely = keys.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share)
+    return likely.orderBy(F.xxhash64(key), key).limit(size)
 
 
 def labelled_sample(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -54,8 +65,7 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, max_examples: int) -> Da
     :param labels: ``doc_id`` and ``label``. Nulls are passed over, and of a document's labels the greatest counts.
     """
     known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return rows.drop("label").join(F.broadcast(chosen), "doc_id")
+    return rows.drop("label").join(F.broadcast(lowest_hashes(known, "doc_id", max_examples)), "doc_id")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     # The host at the end keeps apart the keys of all the hosts that have the same path.
     by_path = in_domains.select("host", "path", _key(F.col("domain"), "/", F.col("path"), "?", F.col("host")))
     paths = rules.select(_key(F.col("domain"), "/", F.col("path")), "value")
-    fitting = match_prefixes(by_path, paths).where(F.size("matches") > 0)
+    fitting = match_prefixes(settle(by_path, "ruled-addresses"), paths).where(F.size("matches") > 0)
 
     winner = unused_name("winner")
     winners = settle(fitting.groupBy("host", "path").agg(F.max(F.element_at("matches", -1)).alias(winner)), "winners")

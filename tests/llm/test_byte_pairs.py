@@ -16,6 +16,8 @@ from tests.llm.support import DOCS, words
 from tests.support import assert_same_rows, physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+# Libraries disagree on the characters of the newest Unicode versions.
+ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 
 
 def library_encoder(tokenizer: Tokenizer):
@@ -34,7 +36,7 @@ def expected_ids(tokenizer):
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text() | st.text(" \t\n\r\x1c\x85\xa0'sSltre1²é!"), max_size=8))
+@given(texts=st.lists(st.text(ASSIGNED) | st.text(" \t\n\r\x1c\x85\xa0'sSltre1²é!"), max_size=8))
 def test_any_text_is_encoded_like_the_library_and_decoded_back(tokenizer, expected_ids, texts):
     token_ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert token_ids.to_pylist() == list(map(expected_ids, texts))

@@ -69,6 +69,6 @@ def test_the_job_flattens_the_language_shares_and_runs_no_python(spark, data_roo
     with executed_plans(spark) as plans:
         rows = jobs.mixing_rates(spark, str(data_root / "sf0.01")).collect()
     assert plans and not [node for node in PYTHON_NODES for plan in plans if node in plan]
-    tokens = np.array([[row.n_tokens * share for _, share in sorted(row.posteriors.items())] for row in rows])
+    tokens = np.array([[row.n_tokens * share for _, share in row.posteriors] for row in rows])
     roots = np.sqrt(tokens.sum(axis=0))
     assert [row.rate for row in rows] @ tokens == pytest.approx(tokens.sum() * roots / roots.sum(), rel=1e-3)
