@@ -11,7 +11,7 @@ from halfstar.functions.sql_text import sql_double
 from halfstar.operators.effects import DEFAULT_LAM, ITEM, EffectModel
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.layout import Layout, laid_out
-from halfstar.sources.scratch import materialize, materialize_and_measure
+from halfstar.sources.scratch import RotatingScratch, materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -39,16 +39,18 @@ def _iterate(layout: Layout, start: EffectModel, lam: float, tolerance: float, m
         return layout.totals(joined, key, F.count("*").alias("n"), F.expr(best).alias("best"))
 
     items = start[ITEM].by_key().selectExpr("*", "effect AS last_best", "0D AS last_step")
+    scratch = RotatingScratch(items.sparkSession)
     for iteration in range(max_iterations):
-        users = materialize(best_given(items, "item_id", "user_id").withColumnRenamed("best", "effect"), "users")
-        refit = best_given(users, "user_id", "item_id").join(items.drop("n"), "item_id")
-        refit, measured = materialize_and_measure(
-            refit.withColumn("step", F.expr("best - effect")),
-            "items",
-            longest_step=F.expr("coalesce(max(abs(step)), 0D)"),
-            along=F.expr(f"sum((n + {sql_double(lam)}) * step * (step - last_step))"),
-            change=F.expr(f"sum((n + {sql_double(lam)}) * pow(step - last_step, 2))"),
-        )
+        with scratch.step():
+            users = materialize(best_given(items, "item_id", "user_id").withColumnRenamed("best", "effect"), "users")
+            refit = best_given(users, "user_id", "item_id").join(items.drop("n"), "item_id")
+            refit, measured = materialize_and_measure(
+                refit.withColumn("step", F.expr("best - effect")),
+                "items",
+                longest_step=F.expr("coalesce(max(abs(step)), 0D)"),
+                along=F.expr(f"sum((n + {sql_double(lam)}) * step * (step - last_step))"),
+                change=F.expr(f"sum((n + {sql_double(lam)}) * pow(step - last_step, 2))"),
+            )
         log.info("iteration %d moves movie effects by up to %.2g", iteration, measured["longest_step"])
         if measured["longest_step"] <= tolerance:
             return items.selectExpr("'item' AS term", "item_id AS key_id", "n", "effect").union(

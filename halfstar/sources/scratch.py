@@ -63,12 +63,36 @@ def materialize_and_measure(rows: DataFrame, label: str, **aggregates: Column) -
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free everything materialized inside the block on leaving it. Meant for long-lived applications."""
     folder = TemporaryFolder(Location(spark, _application_folder(spark)), "scope")
+    try:
+        with _writing_to(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+class RotatingScratch:
+    """Scratch space for an iteration, which keeps only the tables of its last two steps."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = Location(spark, scratch_path(spark, "steps"))
+        self._folders: list[TemporaryFolder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        self._folders.append(TemporaryFolder(self._parent, "step"))
+        with _writing_to(self._folders[-1]):
+            yield
+        if len(self._folders) > 2:
+            self._folders.pop(0).remove()
+
+
+@contextmanager
+def _writing_to(folder: TemporaryFolder) -> Iterator[None]:
     token = _scoped_folder.set(folder.location.path)
     try:
         yield
     finally:
         _scoped_folder.reset(token)
-        folder.remove()
 
 
 def _application_folder(spark: SparkSession) -> str:

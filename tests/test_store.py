@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from halfstar.operators.upsert import KeyedTable, add_up, cut_into_deliveries, keep_greatest
 from halfstar.sources.filesystem import Location
-from halfstar.sources.scratch import materialize, scratch_scope, shared_folder
+from halfstar.sources.scratch import RotatingScratch, materialize, scratch_scope, shared_folder
 from halfstar.sources.store import MissingVersionError, MixedVersionsError, SchemaMismatchError, Store
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -140,6 +140,14 @@ def test_scratch_tables_go_to_the_shared_folder_and_a_scope_frees_only_its_own(s
     assert kept.is_relative_to(shared_folder(spark).removeprefix("file:"))
 
 
+def test_an_iteration_keeps_the_tables_of_its_last_two_steps(spark):
+    scratch, files = RotatingScratch(spark), []
+    for _ in range(4):
+        with scratch.step():
+            files.append(Path(materialize(spark.range(1), "step").inputFiles()[0].removeprefix("file:")))
+    assert [file.exists() for file in files] == [False, False, True, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
