@@ -7,9 +7,9 @@ they cover is a *fragment*.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,11 @@ MARK_SCHEMA = "doc_id bigint, start int, end int"
 # A place packs a fragment's start, its number of windows and its anchor's offset into fields of this many bits.
 FIELD_BITS = 16
 FIELD_MASK = (1 << FIELD_BITS) - 1
+MULTIPLIER = np.uint32(0x9E3779B1)
 
-# These size the pieces of work. None of them changes the result.
-WINDOWS_PER_SWEEP = 1 << FIELD_BITS
-WINDOWS_PER_BATCH = 1 << 17
+# These size the pieces of work. None of them changes the result. A position in a sweep must fit a field.
+WINDOWS_PER_SWEEP = 60_000
+BYTES_PER_BATCH = 1 << 19
 MAX_REMEMBERED_BYTES = 1 << 24
 
 
@@ -62,14 +63,18 @@ class Windows:
         """How many offsets an anchor can have in a window, and so how many windows a fragment can have."""
         return self.length - self.anchor_length + 1
 
+    @property
+    def max_fragment_length(self) -> int:
+        return self.length + self.n_offsets - 1
+
     def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per fragment of each ``text``. ``variety`` is the lowest set bit of a hash of the fragment."""
         for batch in batches:
             data, bounds = bytes_of(batch["text"])
             doc_ids = batch["doc_id"].to_numpy()
             for offset in range(0, len(data) - self.length + 1, WINDOWS_PER_SWEEP):
-                hashes = self._anchor_hashes(data[offset : offset + WINDOWS_PER_SWEEP + self.length - 1])
-                anchors = self._least_in_each_window(hashes)
+                swept = data[offset : offset + WINDOWS_PER_SWEEP + self.length - 1]
+                anchors = self._anchor_of_each_window(swept)
 
                 # Fragments also end with their text's last whole window, and windows across two texts are dropped.
                 begins = starts_run(anchors)
@@ -82,10 +87,10 @@ class Windows:
                 firsts, counts, owners = firsts[is_whole], counts[is_whole], owners[is_whole]
 
                 starts = firsts + offset - bounds[owners]
-                shapes = self._fragment_hashes(hashes, firsts, counts)
+                shapes = _hash_spans(swept, firsts, counts + self.length - 1, self.max_fragment_length)
                 yield pa.record_batch(
                     {
-                        "anchor": scramble(hashes[anchors[firsts]]).view(np.int64),
+                        "anchor": _hash_spans(swept, anchors[firsts], self.anchor_length, self.anchor_length),
                         "variety": shapes & -shapes,
                         "doc_id": doc_ids[owners],
                         "place": (starts << FIELD_BITS | counts) << FIELD_BITS | anchors[firsts] - firsts,
@@ -105,7 +110,8 @@ class Windows:
                 data, bounds = bytes_of(docs["text"])
                 places, steps = (field.to_numpy() for field in docs["places"].flatten().flatten())
                 owners = owners_of(bounds_of(sizes_of(docs["places"])))
-                for part in np.array_split(np.arange(len(places)), 1 + len(places) * seen.depth // BYTES_PER_PIECE // 2):
+                n_parts = 1 + len(places) * seen.depth // (2 * BYTES_PER_PIECE)
+                for part in np.array_split(np.arange(len(places)), n_parts):
                     if len(seen) * seen.depth > MAX_REMEMBERED_BYTES:
                         seen = self._fragment_index()
                     doc_ids, origins = docs["doc_id"].to_numpy()[owners[part]], bounds[owners[part]]
@@ -115,43 +121,36 @@ class Windows:
         """The spans covered by repeated windows, for fragments that come by ``shard`` and then in corpus order.
 
         Each shard has two families of suffix arrays. The sparse one holds a suffix per fragment and finds the
-        fragments that repeat whole. The dense one holds a suffix per window of the other fragments.
+        fragments that repeat whole. The dense one holds a suffix per window of the others, as far as they share
+        their ``core`` with a different fragment, and finds what repeats in part.
         """
-        shard = None
-        for batch in batches:
-            is_settled = batch["fragment"].is_null()
-            yield batch.filter(is_settled).select(["doc_id", "start", "end"])
-            batch = batch.drop_null()
-            for first, stop in pairwise([*np.flatnonzero(starts_run(batch["shard"].to_numpy())), len(batch)]):
-                of_shard = batch[first:stop]
-                if shard != of_shard["shard"][0].as_py():
-                    shard, sparse, dense = of_shard["shard"][0].as_py(), self._fragment_index(), SuffixLevels(self.length)
-                for start, end in cut_by_size(sizes_of(of_shard["fragment"]) - self.length + 1, WINDOWS_PER_BATCH):
-                    yield from self._mark(of_shard[start:end], sparse, dense)
-
-    def _anchor_hashes(self, data: np.ndarray) -> np.ndarray:
-        hashes, width = scramble(np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()), 8
+        for _, of_shard in groupby(_batches_within_shards(batches), lambda batch: batch["shard"][0].as_py()):
+            sparse, dense, first_seen = self._fragment_index(), SuffixLevels(self.length), []
+            for batch in of_shard:
+                data, bounds = bytes_of(batch["fragment"].drop_null())
+                is_repeat = np.array(batch["fragment"].is_null())
+                is_repeat[~is_repeat] = _add_whole(sparse, _slots(data, bounds[:-1], np.diff(bounds), sparse.depth))
+                yield batch.select(["doc_id", "start", "end"]).filter(is_repeat)
+                first_seen.append(batch.filter(~is_repeat))
+
+            distinct = pa.concat_batches(first_seen)
+            cores = distinct["core"].dictionary_encode().indices.to_numpy()
+            for batch in _batches_within_shards([distinct.filter(np.bincount(cores)[cores] > 1)]):
+                yield self._mark_windows(batch, dense)
+
+    def _anchor_of_each_window(self, data: np.ndarray) -> np.ndarray:
+        """Where the leftmost substring of least hash starts. Both the hash and the minimum double their reach."""
+        hashes, width = np.ndarray(len(data) - 3, "<u4", data, strides=1).copy(), 4
         while width < self.anchor_length:
-            hashes, width = scramble(hashes[:-width]) + hashes[width:], 2 * width
-        return hashes
-
-    def _least_in_each_window(self, hashes: np.ndarray) -> np.ndarray:
-        """The position of the leftmost least hash in each window, by doubling the reach of a running minimum."""
-        low_bits = np.uint64(2 * WINDOWS_PER_SWEEP - 1)
-        least, reach = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64), 1
+            hashes, width = (hashes[:-width] * MULTIPLIER ^ hashes[width:]) * MULTIPLIER, 2 * width
+        least, reach = hashes & ~np.uint32(FIELD_MASK) | np.arange(len(hashes), dtype=np.uint32), 1
         while reach < self.n_offsets:
             shift = min(reach, self.n_offsets - reach)
             least, reach = np.minimum(least[:-shift], least[shift:]), reach + shift
-        return (least & low_bits).view(np.int64)
-
-    def _fragment_hashes(self, hashes: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        shapes, lasts = counts.astype(np.uint64), firsts + counts + self.n_offsets - 2
-        for shift in range(0, 2 * self.n_offsets + self.anchor_length, self.anchor_length):
-            shapes = scramble(shapes + hashes[np.minimum(firsts + shift, lasts)])
-        return shapes.view(np.int64)
+        return least & np.uint32(FIELD_MASK)
 
     def _fragment_index(self) -> SuffixLevels:
-        return SuffixLevels(self.length + self.n_offsets)
+        return SuffixLevels(self.max_fragment_length + 1)
 
     def _cut(
         self,
@@ -164,7 +163,7 @@ class Windows:
     ) -> Iterator[pa.RecordBatch]:
         starts, counts, offsets = places >> 2 * FIELD_BITS, places >> FIELD_BITS & FIELD_MASK, places & FIELD_MASK
         anchors, lasts = starts + offsets, starts + counts - 1
-        is_repeat = _add_whole(seen, data, origins + starts, counts + self.length - 1)
+        is_repeat = _add_whole(seen, _slots(data, origins + starts, counts + self.length - 1, seen.depth))
         marks = _marks(doc_ids[is_repeat], starts[is_repeat], lasts[is_repeat] + self.length)
         unused = {"fragment": pa.binary(), "core_start": pa.int32(), "core_length": pa.int32()}
         yield pa.record_batch(marks | {name: pa.nulls(len(marks["end"]), kind) for name, kind in unused.items()})
@@ -175,7 +174,8 @@ class Windows:
         of = owners_of(bounds_of(n_groups))
         cores = anchors[of] - ranges(least_group, n_groups) * steps[of]
         starts, ends = np.maximum(starts[of], cores - steps[of] + 1), np.minimum(lasts[of], cores) + self.length
-        fragments = binary_array(data[ranges(origins[of] + starts, ends - starts)], bounds_of(ends - starts))
+        slots = _slots(data, origins[of] + starts, ends - starts, seen.depth)
+        fragments = binary_array(slots[_is_within(ends - starts, seen.depth)], bounds_of(ends - starts))
         yield pa.record_batch(
             {
                 "doc_id": doc_ids[of],
@@ -187,17 +187,14 @@ class Windows:
             }
         )
 
-    def _mark(self, batch: pa.RecordBatch, sparse: SuffixLevels, dense: SuffixLevels) -> Iterator[pa.RecordBatch]:
+    def _mark_windows(self, batch: pa.RecordBatch, dense: SuffixLevels) -> pa.RecordBatch:
         data, bounds = bytes_of(batch["fragment"])
-        repeats_whole = _add_whole(sparse, data, bounds[:-1], np.diff(bounds))
-        yield batch.select(["doc_id", "start", "end"]).filter(repeats_whole)
-
-        counts = np.where(repeats_whole, 0, np.diff(bounds) - self.length + 1)
+        counts = np.diff(bounds) - self.length + 1
         positions = ranges(bounds[:-1], counts)
         is_repeat = dense.add(data, positions)
         of = owners_of(bounds_of(counts))[is_repeat]
         starts = batch["start"].to_numpy()[of] + positions[is_repeat] - bounds[of]
-        yield pa.record_batch(_marks(batch["doc_id"].to_numpy()[of], starts, starts + self.length))
+        return pa.record_batch(_marks(batch["doc_id"].to_numpy()[of], starts, starts + self.length))
 
 
 def join_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -214,11 +211,33 @@ def _marks(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[st
     return {"doc_id": doc_ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)}
 
 
-def _add_whole(index: SuffixLevels, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Add strings of different lengths. Each is closed by a byte 1 and filled up with zeros."""
-    low, high = starts.min(), (starts + lengths).max()
-    padded = np.concatenate([data[low:high], np.zeros(index.depth, np.uint8)])
-    slots = strings_at(padded, starts - low, index.depth).view(np.uint8).reshape(-1, index.depth)
-    slots *= np.arange(index.depth) < lengths[:, None]
+def _batches_within_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, stop in pairwise([*np.flatnonzero(starts_run(batch["shard"].to_numpy())), len(batch)]):
+            for start, end in cut_by_size(sizes_of(batch["fragment"][first:stop]), BYTES_PER_BATCH):
+                yield batch[first + start : first + end]
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, max_length: int) -> np.ndarray:
+    """A 64-bit hash of each span of at least eight bytes."""
+    offsets = np.arange(0, max_length, 8)[:, None]
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=1)[starts + np.minimum(offsets, lengths - 8)]
+    return scramble(words + scramble(offsets.astype(np.uint64) + np.uint64(1))).sum(axis=0).view(np.int64)
+
+
+def _slots(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """Strings of different lengths as rows of one width. Each is closed by a byte 1 and filled up with zeros."""
+    low, high = starts.min(initial=len(data)), (starts + lengths).max(initial=0)
+    padded = np.concatenate([data[low:high], np.zeros(width, np.uint8)])
+    slots = strings_at(padded, starts - low, width).view(np.uint8).reshape(-1, width)
+    slots *= _is_within(lengths, width).view(np.uint8)
     slots[np.arange(len(slots)), lengths] = 1
+    return slots
+
+
+def _is_within(lengths: np.ndarray, width: int) -> np.ndarray:
+    return np.tri(width, k=-1, dtype=bool)[lengths]
+
+
+def _add_whole(index: SuffixLevels, slots: np.ndarray) -> np.ndarray:
     return index.add(slots.ravel(), np.arange(len(slots)) * index.depth)

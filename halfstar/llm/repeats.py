@@ -51,8 +51,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, windows_per_shard:
     suspects = texts.join(settle(places, "places"), "doc_id").sortWithinPartitions("doc_id")
     fragments = suspects.mapInArrow(windows.cut_fragments, FRAGMENT_SCHEMA)
 
-    key = "IF(fragment IS NULL, xxhash64(doc_id), xxhash64(substring(fragment, core_start + 1, core_length)))"
-    sharded = fragments.selectExpr(f"int(pmod({key}, {n_shards})) AS shard", "doc_id", "start", "end", "fragment")
+    core = "nvl2(fragment, hash(substring(fragment, core_start + 1, core_length)), hash(doc_id)) AS core"
+    sharded = fragments.selectExpr(core, f"pmod(core, {n_shards}) AS shard", "doc_id", "start", "end", "fragment")
     in_order = sharded.repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "doc_id", "start")
     marks = in_order.mapInArrow(windows.mark_repeats, MARK_SCHEMA).groupBy("doc_id")
     return settle(marks.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("marks")), "marks")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from halfstar.llm.batches import starts_run
+from halfstar.llm.batches import bounds_of, starts_run
 
 # How many suffixes of each array a merge scan spells out at a time.
 SCAN_BLOCK = 16_384
@@ -31,9 +31,13 @@ class SuffixArray:
 
     def compacted(self) -> SuffixArray:
         """The same suffixes without the bytes that none of them needs."""
-        opened = np.cumsum(np.bincount(self.positions, minlength=len(self.text)))
-        is_needed = opened > np.concatenate([np.zeros(self.depth, opened.dtype), opened[: -self.depth]])
-        return SuffixArray(self.text[is_needed], np.cumsum(is_needed)[self.positions] - 1, self.depth)
+        order = np.argsort(self.positions)
+        distances = np.diff(self.positions[order], append=len(self.text))
+        needed = np.minimum(distances, self.depth)
+        is_needed = np.repeat(np.tile([True, False], len(self)), np.column_stack([needed, distances - needed]).ravel())
+        positions = np.empty_like(self.positions)
+        positions[order] = bounds_of(needed)[:-1]
+        return SuffixArray(self.text[-len(is_needed) :][is_needed], positions, self.depth)
 
     def scan(self, other: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
         """Walk both arrays in step. For each of the other's suffixes: its place here, and whether it is here."""

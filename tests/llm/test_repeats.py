@@ -1,5 +1,5 @@
-import hashlib
 import random
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -72,8 +72,8 @@ def test_fragments_sharded_by_core_lose_no_repeat(texts, length, step):
     if places:
         suspects = docs.take(list(places)).append_column("places", pa.array(places.values()))
         cut = pa.Table.from_batches(windows.cut_fragments([suspects]))
-        cores = [row["fragment"] and row["fragment"][row["core_start"] :][: row["core_length"]] for row in cut.to_pylist()]
-        sharded = cut.append_column("shard", pa.array(map(cores.index, cores)))
+        cores = [hash((row["fragment"] or b"")[row["core_start"] :][: row["core_length"]]) for row in cut.to_pylist()]
+        sharded = cut.append_column("core", [cores]).append_column("shard", [[core % 50 for core in cores]])
         in_order = sharded.sort_by([(name, "ascending") for name in ("shard", "doc_id", "start")])
         for batch in windows.mark_repeats(in_order.to_batches(5)):
             for mark in batch.to_pylist():
@@ -110,7 +110,7 @@ def test_the_job_equals_brute_force_on_the_sample_corpus(spark, data_root):
     rows = pq.read_table(data_root / "sf0.001" / "documents.parquet").to_pylist()
     texts = {row["doc_id"]: row["text"].encode() for row in rows}
     expected = [
-        (doc_id, len(mask), int(mask.sum()), len(spans_of(mask)), hashlib.sha256(kept_of(texts[doc_id], mask)).hexdigest())
+        (doc_id, len(mask), int(mask.sum()), len(spans_of(mask)), sha256(kept_of(texts[doc_id], mask)).hexdigest())
         for doc_id, mask in removed_bytes(texts, 100).items()
     ]
     assert_same_rows(jobs.repeated_passages(spark, str(data_root / "sf0.001")), expected)
