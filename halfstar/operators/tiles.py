@@ -29,20 +29,23 @@ def cut_into_tiles(
     inputs are read twice, the first time for their keys alone.
     """
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    large = sides.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.expr(f"ceil(count_if(is_left) / {rows_per_tile}) AS n_left_parts"),
-        F.expr(f"ceil(count_if(NOT is_left) / {rows_per_tile}) AS n_right_parts"),
-    )
-    large = materialize(large.where("greatest(n_left_parts, n_right_parts) > 1"), "large-keys")
-
-    def n_parts(side: str) -> Column:
-        return F.coalesce(f"n_{side}_parts", F.lit(1))
-
-    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        sized = lookup(rows, large.drop("n"), keys, counts=large).where(n_parts(other) > 0)
-        own_part = F.pmod(F.xxhash64(*rows.columns), n_parts(own)).alias(f"{own}_part")
-        other_parts = F.explode(F.sequence(F.lit(0), n_parts(other) - 1)).alias(f"{other}_part")
-        return sized.select(*rows.columns, own_part, other_parts)
-
-    return place(left, "left", "right"), place(right, "right", "left")
+    sizes = (F.count("*").alias("n"), F.count_if("is_left").alias("n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+    large = sides.groupBy(*keys).agg(*sizes).where(f"greatest(n_left, n_right) > {rows_per_tile}")
+    large = materialize(large, "large-keys")
+    left, right = (lookup(rows, large.drop("n"), keys, counts=large) for rows in (left, right))
+    tiled = tile_by_sizes(left, right, F.col("n_left"), F.col("n_right"), rows_per_tile)
+    return tuple(rows.drop("n_left", "n_right") for rows in tiled)
+
+
+def tile_by_sizes(
+    left: DataFrame, right: DataFrame, n_left: Column, n_right: Column, rows_per_tile: int = ROWS_PER_TILE
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`cut_into_tiles` for rows that already tell how many rows each side has for their key; null for few."""
+    n_parts = [F.greatest(F.ceil(n / rows_per_tile), F.lit(1)) for n in (n_left, n_right)]
+
+    def place(rows: DataFrame, own: int, other: int) -> DataFrame:
+        own_part = F.pmod(F.xxhash64(*rows.columns), n_parts[own])
+        other_parts = F.explode(F.sequence(F.lit(0), n_parts[other] - 1))
+        return rows.withColumn(TILE[own], own_part).withColumn(TILE[other], other_parts)
+
+    return place(left, 0, 1), place(right, 1, 0)
