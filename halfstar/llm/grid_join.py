@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import sql_slots
 from halfstar.llm.batches import list_array, with_computed
-from halfstar.llm.rows import one_row_per_id, settle, smallest_reachable
+from halfstar.llm.linkage import smallest_reachable, unite
+from halfstar.llm.rows import one_row_per_id, settle
 from halfstar.llm.vectors import as_matrix, is_usable, unit_rows
 from halfstar.operators.joins import lookup
 
@@ -210,11 +211,8 @@ class _SequenceJoin:
         is_link = (self.units[rows] @ self.units[columns].T >= self.grid.threshold) & (rows[:, None] < columns)
         self.n_links[rows] += is_link @ self.n_copies[columns]
         self.n_links[columns] += self.n_copies[rows] @ is_link
-        while (is_new := is_link & (self.roots[rows, None] != self.roots[columns])).any():
-            ends = np.sort([self.roots[side[at]] for side, at in zip((rows, columns), np.nonzero(is_new))], axis=0)
-            np.minimum.at(self.roots, ends[1], ends[0])
-            while not np.array_equal(jumped := self.roots[self.roots], self.roots):
-                self.roots = jumped
+        of_rows, of_columns = np.nonzero(is_link & (self.roots[rows, None] != self.roots[columns]))
+        self.roots = unite(self.roots, rows[of_rows], columns[of_columns])
 
 
 def _halves(interval: slice) -> list[slice]:

@@ -1,13 +1,13 @@
 """Exact near-duplicate detection by a grouped prefix join, after Bouros, Ge and Mamoulis (2012).
 
-Documents with the same shingles are one *set*. Sets with the same size and prefix are one *group*: no filter can
-tell them apart, so only groups are paired. A surviving pair is expanded to its members, which are verified.
+Documents with the same shingles are one *set*. Sets with the same size and prefix are one *group*: only groups are
+paired and filtered by length and position. A surviving pair is expanded to its members, which are compared by their
+bitmaps and then verified in full.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -15,17 +15,20 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.rows import one_row_per_id, settle, smallest_reachable
-from halfstar.llm.shingles import BYTES_PER_BLOCK, shingle_profiles
+from halfstar.llm.linkage import smallest_reachable
+from halfstar.llm.rows import one_row_per_id, settle
+from halfstar.llm.shingles import BITMAP_WORDS, BYTES_PER_BLOCK, shingle_profiles
 from halfstar.operators.joins import lookup
-from halfstar.operators.tiles import tiled_join
+from halfstar.operators.tiles import TILE, tile_by_sizes
 
 log = logging.getLogger(__name__)
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Leaders are tried again while the full join would still make more than this many pairs of each of its rows.
-PAIRS_PER_POSTING = 16
+# At a crowded shingle, a set first meets about so many others, and so many times more in each further pass.
+FIRST_MEETINGS, MEETINGS_GROWTH = 64, 8
+# A group carries its members' bitmaps, so a larger one is hashed into chunks of about this size.
+MEMBERS_PER_CHUNK = 32
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,9 @@ class JaccardJoin:
         exact = Fraction(threshold).limit_denominator(10**6)
         texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id")
         profiles = shingle_profiles(texts, shingle_words, exact, bytes_per_block)
-        linkable = profiles.dropna(subset=["doc_id", "set_key"]).withColumnRenamed("doc_id", "id")
-        return cls(profiles, _collapse(linkable, "set_key", "group_key"), exact)
+        copies = profiles.dropna(subset=["doc_id", "set_key"]).groupBy("set_key", "group_key")
+        sets = copies.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), *_any_of("size", "prefix", "bitmap"))
+        return cls(profiles, settle(sets, "sets"), exact)
 
     def memberships(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``set_id``: the smallest id with the same, non-empty set."""
@@ -70,12 +74,10 @@ class JaccardJoin:
 
         Near copies of one text all link with each other. To group them, :meth:`components` needs far less work.
         """
-        members = self.sets.withColumn("cluster", F.col("group_key"))
-        groups = _collapse(members, "group_key", "cluster")
-        postings = self._postings(groups)
-        contested, _, _ = _contested(postings)
-        within = groups.where("n > 1").selectExpr("id AS a", "id AS b")
-        return self._verify(_expand(self._group_pairs(postings, contested).union(within), groups, members))
+        groups = _pack(self._placed_in(self._groups()).withColumn("cluster", F.col("leader")))
+        postings = self._postings(groups.withColumn("cluster", F.col("id")))
+        within = self._expand(groups.selectExpr("struct(size, members) AS x", "struct(size, members) AS y"))
+        return self._verify(self._candidates(postings, _contested(postings)).union(within))
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
@@ -87,34 +89,39 @@ class JaccardJoin:
         """The sets with their ``cluster``, from just enough of :meth:`links` to connect all that those connect.
 
         First each set is verified against the leader of its group, and each group against a leader for each shingle
-        of its prefix. That gathers even a huge crowd of near copies into a cluster at a linear cost. The full join
-        then runs only between different clusters, for which a group is split by the clusters of its members.
+        of its prefix. That gathers even a huge crowd of close copies into a cluster at a linear cost. The join then
+        runs only between different clusters, for which a group is split by the clusters of its members. A looser
+        crowd is joined in growing parts, each of which merges clusters and so shrinks the next. The last pass
+        always covers every pair that is left.
         """
-        groups = _collapse(self.sets, "group_key").withColumn("cluster", F.col("id"))
-        leaders = groups.selectExpr("group_key", "id AS b")
-        within = lookup(self.sets.selectExpr("group_key", "id AS a"), leaders, "group_key", counts=groups)
-        links = self._verify(within.select("a", "b").union(self._leader_pairs(self._postings(groups), F.col("size"))))
-
-        previous_pairs = math.inf
+        groups = self._groups()
+        sets = self._placed_in(groups)
+        members = _connect(sets, self._verify(self._leader_pairs(groups).union(sets.select("id", "leader"))))
         for attempt in count():
-            members = self._connected_by(links)
-            groups = _collapse(members, "group_key", "cluster")
-            postings = self._postings(groups)
-            contested, n_postings, n_pairs = _contested(postings)
-            log.info("%d pairs of sets in different clusters share a prefix shingle", n_pairs)
-            if not n_pairs:
+            postings = self._postings(_pack(members))
+            contested = _contested(postings)
+            crowding = contested.agg(F.expr("max(n_pairs / n)")).first()[0]
+            if not crowding:
+                return members
+            log.info("at the most crowded shingle, a set meets %.0f of different clusters", crowding)
+            n_meetings = FIRST_MEETINGS * MEETINGS_GROWTH**attempt
+            takes_part = F.expr(f"(xxhash64(id, {attempt}) / pow(2, 64) + 0.5) * (n_pairs / n_sets) <= {n_meetings}")
+            links = self._verify(self._candidates(postings, contested, takes_part))
+            if not links.isEmpty():
+                known = members.where("id != cluster").select("id", "cluster")
+                members = _connect(members, links.select("a", "b").union(known))
+            if crowding <= n_meetings:
                 return members
-            if n_pairs <= PAIRS_PER_POSTING * n_postings or 2 * n_pairs > previous_pairs:
-                last_links = self._verify(_expand(self._group_pairs(postings, contested), groups, members))
-                return members if last_links.isEmpty() else self._connected_by(links.union(last_links))
-            crowded = contested.where(f"n_pairs > {PAIRS_PER_POSTING} * n")
-            postings = lookup(postings, crowded.select("shingle"), "shingle", "semi", counts=crowded)
-            links = links.union(self._verify(self._leader_pairs(postings, F.xxhash64("shingle", "id", F.lit(attempt)))))
-            previous_pairs = n_pairs
-
-    def _connected_by(self, links: DataFrame) -> DataFrame:
-        clustered = self.sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
-        return settle(clustered.withColumn("cluster", F.coalesce("component_id", "id")), "members")
+
+    def _groups(self) -> DataFrame:
+        sizes = (F.min("id").alias("id"), F.count("*").alias("n"))
+        return settle(self.sets.groupBy("group_key").agg(*sizes, *_any_of("size", "prefix")), "groups")
+
+    def _placed_in(self, groups: DataFrame) -> DataFrame:
+        """The sets with the ``leader`` of their group, which has the smallest id, and their ``chunk`` of it."""
+        of_groups = groups.selectExpr("group_key", "id AS leader", f"ceil(n / {MEMBERS_PER_CHUNK}) AS n_chunks")
+        placed = lookup(self.sets, of_groups, "group_key", counts=groups)
+        return placed.withColumn("chunk", F.expr("pmod(xxhash64(id), n_chunks)"))
 
     def _postings(self, groups: DataFrame) -> DataFrame:
         """A row per shingle of each group's prefix, with the ``previous`` one and how many are ``left`` from it on.
@@ -122,7 +129,7 @@ class JaccardJoin:
         The smaller set of a link has the first common shingle in a shorter prefix, where it is ``indexed``.
         """
         top, bottom = self.threshold.as_integer_ratio()
-        exploded = groups.select("id", "n", "size", "cluster", "prefix", F.posexplode("prefix").alias("at", "shingle"))
+        exploded = groups.select("*", F.posexplode("prefix").alias("at", "shingle"))
         left = F.expr(f"(size * {top} + {bottom - 1}) DIV {bottom} + size(prefix) - at - 1")
         is_indexed, previous = self._suffices(left, 2 * F.col("size")), F.expr("get(prefix, at - 1)")
         return exploded.withColumns({"left": left, "indexed": is_indexed, "previous": previous}).drop("prefix")
@@ -136,31 +143,54 @@ class JaccardJoin:
         enough_left = self._suffices(F.least("x.left", "y.left"), F.col("x.size") + F.col("y.size"))
         return enough_left & (F.col("x.cluster") != F.col("y.cluster"))
 
-    def _leader_pairs(self, postings: DataFrame, priority: Column) -> DataFrame:
-        """Each group with the group of least ``priority`` that has indexed one of its shingles."""
+    def _leader_pairs(self, groups: DataFrame) -> DataFrame:
+        """Each group with the smallest group that has indexed one of its shingles."""
+        postings = self._postings(groups.withColumn("cluster", F.col("id")))
         posting = F.struct("id", "size", "left", "cluster")
-        leader = F.min_by(posting, F.when(F.col("indexed"), F.struct(priority, "id"))).alias("y")
+        leader = F.min_by(posting, F.when(F.col("indexed"), F.struct("size", "id"))).alias("y")
         leaders = postings.groupBy("shingle").agg(leader, F.count("*").alias("n")).where("n > 1 AND y IS NOT NULL")
         leaders = settle(leaders, "leaders")
         followers = postings.select("shingle", posting.alias("x"))
         pairs = lookup(followers, leaders.drop("n"), "shingle", "inner", counts=leaders)
         return pairs.where(self._may_link()).selectExpr("x.id AS a", "y.id AS b")
 
-    def _group_pairs(self, postings: DataFrame, contested: DataFrame) -> DataFrame:
-        """All pairs of groups from different clusters that pass the filters at their first common shingle.
+    def _candidates(self, postings: DataFrame, contested: DataFrame, takes_part: Column | str = "true") -> DataFrame:
+        """Expand all pairs of groups from different clusters that pass the filters at their first common shingle.
 
         The largest cluster of a shingle meets only the outsiders, so its own pairs are never formed.
+
+        :param takes_part: which postings may be the smaller side of a pair.
         """
-        largest = contested.select("shingle", "largest")
-        postings = lookup(postings, largest, "shingle", "inner", counts=contested)
-        postings = settle(postings, "contested-postings")
-        posting, is_inside = F.struct("id", "size", "left", "cluster", "previous"), F.expr("cluster = largest")
-        indexed = postings.where("indexed").select("shingle", is_inside.alias("inside"), posting.alias("x"))
+        postings = lookup(postings, contested.withColumnRenamed("n", "n_sets"), "shingle", "inner", counts=contested)
+        about = ("shingle", "n_sets", "n_outside")
+        posting = F.struct("id", "size", "left", "cluster", "previous", "members")
+        is_inside = F.expr("cluster = largest")
+        indexed = postings.where("indexed").where(takes_part)
+        indexed = indexed.select(*about, is_inside.alias("inside"), posting.alias("x"))
         sides_to_meet = F.when(is_inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
-        probing = postings.select("shingle", F.explode(sides_to_meet).alias("inside"), posting.alias("y"))
+        probing = postings.select(*about, F.explode(sides_to_meet).alias("inside"), posting.alias("y"))
+        sizes = (F.expr("IF(inside, n_sets, n_outside)"), F.expr("IF(inside, n_outside, n_sets)"))
+        indexed, probing = tile_by_sizes(indexed, probing, *sizes)
+
         may_be_first = F.expr("(x.size, x.id) < (y.size, y.id) AND (x.previous = y.previous) IS NOT TRUE")
-        pairs = tiled_join(indexed, probing, ["shingle", "inside"]).where(self._may_link() & may_be_first)
-        return pairs.selectExpr("x.id AS a", "y.id AS b").distinct()
+        # Lambdas are interpreted, so the usual case of two single members is spelled out.
+        some_agree = F.expr(f"""CASE
+            WHEN size(x.members) + size(y.members) = 2 THEN {self._bitmaps_agree("x.members[0]", "y.members[0]")}
+            ELSE exists(x.members, a -> exists(y.members, b -> {self._bitmaps_agree("a", "b")})) END""")
+        pairs = indexed.join(probing, ["shingle", "inside", *TILE])
+        return self._expand(pairs.where(self._may_link() & may_be_first & some_agree))
+
+    def _expand(self, pairs: DataFrame) -> DataFrame:
+        """The members ``a`` and ``b`` of the groups ``x`` and ``y`` whose bitmaps agree."""
+        partners = f"filter(y.members, b -> {self._bitmaps_agree('a', 'b')})"
+        members = f"flatten(transform(x.members, a -> transform({partners}, b -> (a.id, b.id))))"
+        return pairs.selectExpr(f"inline({members}) AS (a, b)")
+
+    def _bitmaps_agree(self, a: str, b: str) -> str:
+        """SQL for whether a member of ``x`` and one of ``y`` differ in few enough bits to be linked."""
+        top, bottom = self.threshold.as_integer_ratio()
+        n_differing = " + ".join(f"bit_count({a}.bitmap[{word}] ^ {b}.bitmap[{word}])" for word in range(BITMAP_WORDS))
+        return f"({n_differing}) * {bottom + top}L <= (x.size + y.size) * {bottom - top}"
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         pairs = settle(pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "pairs")
@@ -185,32 +215,34 @@ def drop_near_duplicates(
     return docs.join(duplicates, docs["doc_id"] == duplicates["doc_id"], "anti")
 
 
-def _collapse(rows: DataFrame, *keys: str) -> DataFrame:
-    """One row for the ``n`` rows of each key, which have the same size and prefix, under their smallest ``id``."""
-    shared = (F.first(column).alias(column) for column in ("size", "prefix"))
-    return settle(rows.groupBy(*keys).agg(F.min("id").alias("id"), F.count("*").alias("n"), *shared), "collapsed")
+def _any_of(*columns: str) -> list[Column]:
+    """Aggregates for columns that are the same in all rows of a key."""
+    return [F.first(column).alias(column) for column in columns]
+
+
+def _connect(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets with the smallest id that the links lead to as their ``cluster``."""
+    clustered = sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
+    return settle(clustered.withColumn("cluster", F.coalesce("component_id", "id")).drop("component_id"), "members")
+
+
+def _pack(sets: DataFrame) -> DataFrame:
+    """A row for the ``n`` sets that share a chunk and a cluster, with these ``members`` and their least ``id``."""
+    members = F.sort_array(F.collect_list(F.struct("id", "bitmap"))).alias("members")
+    groups = sets.groupBy("leader", "chunk", "cluster")
+    packed = groups.agg(F.min("id").alias("id"), F.count("*").alias("n"), members, *_any_of("size", "prefix"))
+    return settle(packed, "packed-groups")
 
 
-def _contested(postings: DataFrame) -> tuple[DataFrame, int, float]:
-    """The shingles at which clusters meet, with ``n`` sets, the ``largest`` cluster and ``n_pairs``; and both sums."""
+def _contested(postings: DataFrame) -> DataFrame:
+    """The shingles at which different clusters meet, with their ``n`` sets, ``largest`` cluster and ``n_pairs``."""
     of_clusters = postings.groupBy("shingle", "cluster").agg(
         F.sum("n").alias("n_sets"), F.expr("double(sum(IF(indexed, n, 0))) AS n_indexed")
     )
     of_shingles = of_clusters.groupBy("shingle").agg(
         F.sum("n_sets").alias("n"),
         F.expr("max_by(cluster, (n_indexed * n_sets, cluster)) AS largest"),
+        F.expr("sum(n_sets) - max_by(n_sets, (n_indexed * n_sets, cluster)) AS n_outside"),
         F.expr("sum(n_indexed) * sum(n_sets) - sum(n_indexed * n_sets) AS n_pairs"),
     )
-    contested = settle(of_shingles.where("n_pairs > 0"), "contested")
-    return contested, *contested.agg(F.sum("n"), F.sum("n_pairs")).fillna(0).first()
-
-
-def _expand(pairs: DataFrame, groups: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of sets that pairs of groups stand for."""
-    keys, pairs = ["group_key", "cluster"], settle(pairs, "group-pairs")
-    if pairs.isEmpty():
-        return pairs
-    members = lookup(members.select(*keys, "id"), groups.select(*keys, F.col("id").alias("group")), keys, counts=groups)
-    members = settle(members.select("group", "id"), "group-members")
-    half_expanded = tiled_join(pairs, members.toDF("a", "id"), ["a"]).selectExpr("id AS a", "b")
-    return tiled_join(half_expanded, members.toDF("b", "id"), ["b"]).selectExpr("a", "id AS b")
+    return settle(of_shingles.where("n_pairs > 0"), "contested")

@@ -8,7 +8,6 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.components import connected_components
 from halfstar.operators.joins import lookup
 from halfstar.session import session_defaults, shuffle_partitions
 from halfstar.sources.scratch import materialize
@@ -68,14 +67,6 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return rows.drop("label").join(F.broadcast(lowest_hashes(known, "doc_id", max_examples)), "doc_id")
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each ``node`` of undirected links ``a`` to ``b``, with the smallest node that it reaches as ``component_id``."""
-    labels = connected_components(links.select("a", "b"))
-    smallest = labels.groupBy("label").agg(F.min("node").alias("component_id"), F.count("*").alias("n"))
-    smallest = materialize(smallest, "components")
-    return lookup(labels, smallest.drop("n"), "label", counts=smallest).drop("label")
-
-
 def count_pieces(total: float | None, per_piece: int) -> int:
     """Into how many pieces to cut an amount of work; at least one."""
     return max(math.ceil((total or 0) / per_piece), 1)

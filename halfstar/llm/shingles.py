@@ -20,8 +20,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from halfstar.llm.batches import binary_array, bounds_of, bytes_of, ranges, scramble, starts_run
 from halfstar.llm.rows import count_pieces, deal, hashed_piece, settle
 
-# It sizes the blocks and the counting shards, and doesn't change the result.
+# The sizes of blocks, counting shards and bitmaps don't change the result.
 BYTES_PER_BLOCK = 4 << 20
+BITMAP_WORDS = 16
 
 PROFILE_SCHEMA = pa.schema(
     {
@@ -30,6 +31,7 @@ PROFILE_SCHEMA = pa.schema(
         "set_key": pa.binary(),
         "group_key": pa.binary(),
         "prefix": pa.list_(pa.int64()),
+        "bitmap": pa.list_(pa.int64()),
         "shingles": pa.list_(pa.int64()),
     }
 )
@@ -42,7 +44,8 @@ def shingle_profiles(
 
     Two sets with a Jaccard similarity of ``threshold`` share a shingle of their prefixes. ``prefix`` leaves out
     the shingles that no other document has, and ``shingles`` is the whole set, each as a 64-bit hash. ``set_key``
-    is a digest of the set, and ``group_key`` one of the size and the prefix.
+    is a digest of the set, and ``group_key`` one of the size and the prefix. Each shingle flips one bit of
+    ``bitmap``, so two sets differ in at least as many shingles as their bitmaps do in bits.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0]
@@ -124,6 +127,7 @@ def _profile(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction
         if size and n_own < prefix_length:
             prefix = shingles[np.argsort(rarity, kind="stable")[n_own:prefix_length]]
             keys = {"set_key": xxh3_128_digest(shingles), "group_key": xxh3_128_digest(np.append(prefix, size))}
-            row |= keys | {"prefix": prefix, "shingles": shingles}
+            flips = np.bincount(shingles % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS)
+            row |= keys | {"prefix": prefix, "bitmap": np.packbits(flips & 1).view(np.int64), "shingles": shingles}
         rows.append(row)
     return pa.Table.from_pylist(rows, PROFILE_SCHEMA)

@@ -81,6 +81,20 @@ def test_components_equal_brute_force(join, texts, similarities, caplog):
     assert caplog.text.count("different clusters") > 1
 
 
+def test_a_crowd_of_near_misses_is_not_verified_pair_by_pair(table, monkeypatch):
+    generator, base = random.Random(1), [f"word{number}" for number in range(150)]
+    edits = [generator.sample(range(4, 146), 2) for _ in range(1000)]
+    texts = [" ".join(f"{n}" if at in edits[n] else word for at, word in enumerate(base)) for n in range(1000)]
+    verify, verified = JaccardJoin._verify, []
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs) or verify(join, pairs))
+
+    sets = list(map(shingles_of, texts))
+    links = [(a, b) for a, b in combinations(range(1000), 2) if 9 * len(sets[a] & sets[b]) >= 8 * 146]
+    components = JaccardJoin.of(table(enumerate(texts), DOCS)).components()
+    assert_same_rows(components.drop("n_shingles"), smallest_linked(range(1000), links).items())
+    assert sum(pairs.distinct().count() for pairs in verified) < 25 * 1000 < len(links)
+
+
 def test_no_link_between_different_sets_is_lost(join, similarities):
     copies = {b for (_, b), similarity in similarities.items() if similarity == 1}
     expected = [(*pair, similarity) for pair, similarity in similarities.items() if not copies.intersection(pair)]
