@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.linkage import smallest_reachable
-from halfstar.llm.rows import one_row_per_id, settle
+from halfstar.llm.rows import narrow_to, one_row_per_id, settle
 from halfstar.llm.shingles import BITMAP_WORDS, BYTES_PER_BLOCK, shingle_profiles
 from halfstar.operators.joins import lookup
 from halfstar.operators.tiles import TILE, tile_by_sizes
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # At a crowded shingle, a set first meets about so many others, and so many times more in each further pass.
-FIRST_MEETINGS, MEETINGS_GROWTH = 64, 8
+MEETINGS = 64
 # A group carries its members' bitmaps, so a larger one is hashed into chunks of about this size.
 MEMBERS_PER_CHUNK = 32
 
@@ -81,12 +81,12 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-        clusters, counts = (rows.withColumnRenamed("id", "set_id") for rows in (self._clusters(), self.sets))
-        joined = lookup(self.memberships(), clusters.select("set_id", "cluster"), "set_id", counts=counts)
-        return joined.select("doc_id", "n_shingles", F.coalesce("cluster", "set_id").alias("component_id"))
+        found = settle(smallest_reachable(self.spanning_links()).toDF("set_id", "component_id"), "components")
+        joined = lookup(self.memberships(), found, "set_id", counts=self.sets.withColumnRenamed("id", "set_id"))
+        return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
 
-    def _clusters(self) -> DataFrame:
-        """The sets with their ``cluster``, from just enough of :meth:`links` to connect all that those connect.
+    def spanning_links(self) -> DataFrame:
+        """Enough of :meth:`links` to connect all that those connect. Sets connected so far are one *cluster*.
 
         First each set is verified against the leader of its group, and each group against a leader for each shingle
         of its prefix. That gathers even a huge crowd of close copies into a cluster at a linear cost. The join then
@@ -96,22 +96,18 @@ class JaccardJoin:
         """
         groups = self._groups()
         sets = self._placed_in(groups)
-        members = _connect(sets, self._verify(self._leader_pairs(groups).union(sets.select("id", "leader"))))
-        for attempt in count():
-            postings = self._postings(_pack(members))
-            contested = _contested(postings)
-            crowding = contested.agg(F.expr("max(n_pairs / n)")).first()[0]
-            if not crowding:
-                return members
-            log.info("at the most crowded shingle, a set meets %.0f of different clusters", crowding)
-            n_meetings = FIRST_MEETINGS * MEETINGS_GROWTH**attempt
-            takes_part = F.expr(f"(xxhash64(id, {attempt}) / pow(2, 64) + 0.5) * (n_pairs / n_sets) <= {n_meetings}")
-            links = self._verify(self._candidates(postings, contested, takes_part))
-            if not links.isEmpty():
-                known = members.where("id != cluster").select("id", "cluster")
-                members = _connect(members, links.select("a", "b").union(known))
-            if crowding <= n_meetings:
-                return members
+        links, contested = self._verify(self._leader_pairs(groups).union(sets.select("id", "leader"))), None
+        for attempt in count(1):
+            clustered = sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
+            postings = self._postings(_pack(clustered.withColumn("cluster", F.coalesce("component_id", "id"))))
+            contested = _contested(postings if contested is None else narrow_to(postings, "shingle", contested))
+            if crowding := contested.agg(F.expr("coalesce(max(n_pairs / n), 0)")).first()[0]:
+                log.info("at the most crowded shingle, a set meets %.0f of different clusters", crowding)
+                draw = F.xxhash64("id", F.lit(attempt)) / 2.0**64 + 0.5
+                takes_part = draw * F.expr("n_pairs / n_sets") <= MEETINGS**attempt
+                links = links.union(self._verify(self._candidates(postings, contested, takes_part)))
+            if crowding <= MEETINGS**attempt:
+                return links
 
     def _groups(self) -> DataFrame:
         sizes = (F.min("id").alias("id"), F.count("*").alias("n"))
@@ -161,6 +157,7 @@ class JaccardJoin:
 
         :param takes_part: which postings may be the smaller side of a pair.
         """
+        postings = narrow_to(postings, "shingle", contested)
         postings = lookup(postings, contested.withColumnRenamed("n", "n_sets"), "shingle", "inner", counts=contested)
         about = ("shingle", "n_sets", "n_outside")
         posting = F.struct("id", "size", "left", "cluster", "previous", "members")
@@ -194,9 +191,10 @@ class JaccardJoin:
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         pairs = settle(pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "pairs")
-        joined = pairs
+        involved = pairs.selectExpr("explode(array(a, b)) AS doc_id")
+        joined, profiles = pairs, narrow_to(self.profiles.dropna(subset="set_key"), "doc_id", involved)
         for side in "ab":
-            shingles = self.profiles.dropna(subset="set_key").selectExpr(f"doc_id AS {side}", f"shingles AS of_{side}")
+            shingles = profiles.selectExpr(f"doc_id AS {side}", f"shingles AS of_{side}")
             joined = lookup(joined, shingles, side, "inner", keys_from=pairs)
         # A generator keeps the optimizer from intersecting the sets a second time for the filter.
         sizes = "(size(array_intersect(of_a, of_b)), bigint(size(of_a)) + size(of_b))"
@@ -220,12 +218,6 @@ def _any_of(*columns: str) -> list[Column]:
     return [F.first(column).alias(column) for column in columns]
 
 
-def _connect(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The sets with the smallest id that the links lead to as their ``cluster``."""
-    clustered = sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
-    return settle(clustered.withColumn("cluster", F.coalesce("component_id", "id")).drop("component_id"), "members")
-
-
 def _pack(sets: DataFrame) -> DataFrame:
     """A row for the ``n`` sets that share a chunk and a cluster, with these ``members`` and their least ``id``."""
     members = F.sort_array(F.collect_list(F.struct("id", "bitmap"))).alias("members")

@@ -13,6 +13,8 @@ from halfstar.session import session_defaults, shuffle_partitions
 from halfstar.sources.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# It bounds what narrow_to() broadcasts.
+N_KEY_BUCKETS = 1 << 20
 
 
 def readable_text(column: str = "text") -> Column:
@@ -67,6 +69,16 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return rows.drop("label").join(F.broadcast(lowest_hashes(known, "doc_id", max_examples)), "doc_id")
 
 
+def narrow_to(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Thin rows out ahead of a shuffle. All whose ``key`` is in ``wanted`` stay, and a few others if those are few.
+
+    Only the wanted keys' hash buckets are broadcast, so there may be any number of them.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(N_KEY_BUCKETS))
+    buckets = wanted.select(bucket.alias("wanted_bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket == F.col("wanted_bucket"), "semi")
+
+
 def count_pieces(total: float | None, per_piece: int) -> int:
     """Into how many pieces to cut an amount of work; at least one."""
     return max(math.ceil((total or 0) / per_piece), 1)
