@@ -67,7 +67,7 @@ def lookup(
     """
     tables = [tables] if isinstance(tables, DataFrame) else tables
     keys = [on] if isinstance(on, str) else list(on)
-    for table in tables:
+    for table in tables if counts is None else [*tables, counts.select(*keys, "n")]:
         _require_same_types(rows, table, keys)
 
     is_small = [fits_broadcast(table) for table in tables]
