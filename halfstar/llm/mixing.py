@@ -100,8 +100,8 @@ class Mixture:
             "rate": F.col("rate"),
             "n_copies": F.floor(F.col("rate") + draw).cast("int"),
         }
-        table = self.rates.withColumns(columns).select(F.col("key").alias(key), F.struct(*columns).alias(found))
-        joined = lookup(docs.withColumn(key, document_key()), table, key, counts=self.rates)
+        table = self.rates.withColumns(columns).select(F.col("key").alias(key), "n", F.struct(*columns).alias(found))
+        joined = lookup(docs.withColumn(key, document_key()), table.drop("n"), key, counts=table)
         return joined.withColumns({name: F.col(found)[name] for name in columns}).drop(key, found)
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:

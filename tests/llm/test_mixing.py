@@ -7,7 +7,7 @@ import pytest
 from halfstar.llm import jobs
 from halfstar.llm.mixing import DomainClassifier, fit_mixture
 from tests.llm.support import DOCS, PYTHON_NODES, SYLLABLES, prose, words
-from tests.support import executed_plans
+from tests.support import NO_BROADCAST, executed_plans, settings
 
 EXAMPLES = "text string, label string"
 
@@ -29,7 +29,7 @@ def docs(table):
     return table([(*row, "mine") for row in [*rows, *odd]], f"{DOCS}, rate string").repartition(3)
 
 
-def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(classifier, docs):
+def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(spark, classifier, docs):
     mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 1, "cc": 2}, total_tokens=8000)
     rows = mixture.assign(docs).collect()
     assert len(rows) == 3009 and [row.n_tokens for row in rows] == [len((row.text or "").split()) for row in rows]
@@ -42,7 +42,8 @@ def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(classif
     assert mixture.expected == pytest.approx({"aa": 2000, "bb": 2000, "cc": 4000}, abs=2)
     assert (copies * tokens) @ posteriors == pytest.approx([2000, 2000, 4000], rel=0.1)
 
-    resampled = mixture.resample(docs.repartition(2)).collect()
+    with settings(spark, NO_BROADCAST):
+        resampled = mixture.resample(docs.repartition(2)).collect()
     assert Counter(resampled) == Counter((row.doc_id, row.text, "mine") for row in rows for _ in range(row.n_copies))
 
 
