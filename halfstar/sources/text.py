@@ -18,6 +18,7 @@ from halfstar.sources.tables import RATING_COLUMNS, RATING_TYPES, file_stream_re
 FIELD_SEPARATOR = "::"
 RATING_LINE = FIELD_SEPARATOR.join([INTEGER, INTEGER, DECIMAL, INTEGER])
 LOADED = "loaded"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -38,7 +39,7 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_file_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``file_name`` that :func:`read_lines` would read from, without opening a file."""
-    reader, file_name = _naming(spark.read.format("binaryFile"), Location(spark, folder), "length bigint")
+    reader, file_name = _naming(spark.read.format("binaryFile"), Location(spark, folder), FILE_SCHEMA)
     return reader.load(escape_glob(folder)).selectExpr(f"{file_name} AS file_name").distinct()
 
 

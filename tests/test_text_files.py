@@ -62,6 +62,8 @@ def test_files_may_come_in_parts(spark, table, tmp_path):
     lines.write.partitionBy("file_name").text(str(tmp_path / "parts"))
     expected = [("007", 1, "a", "b"), ("007", 2, "c", "d"), ("x/y", 3, "e", "f")]
     assert_same_rows(ingest.scan_catalog(spark, str(tmp_path / "parts")), expected)
+    loaded = ingest.load_text_files(spark, str(tmp_path / "parts"), str(tmp_path / "parts"))
+    assert_same_rows(loaded.select("file_name", "line"), lines.collect())
 
 
 def test_loading_accounts_for_every_line_and_takes_each_file_once(spark, folders, tmp_path):
