@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -34,7 +34,7 @@ def with_computed(
     fields = list(to_arrow_schema(struct))
 
     def compute_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for start, stop in cut_by_size(sizes_of(batch.field(0)), bytes_per_piece):
                 results = compute(*batch[start:stop].flatten())
                 arrays = [_as_arrow(result, field.type) for result, field in zip(results, fields, strict=True)]
@@ -48,6 +48,19 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Workers are reused, and would keep each allocator's highest mark for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def releasing_memory(batches: Iterable) -> Iterator:
+    """The batches, with the memory that each one's work has freed returned before the next is read."""
+    for batch in batches:
+        yield batch
+        release_memory()
+
+
 def sizes_of(values: pa.Array) -> np.ndarray:
     """The lengths of strings in bytes, or of lists in elements; 0 for null."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)

@@ -21,9 +21,6 @@ from halfstar.llm.rows import readable_text
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Each distinct match in this much text is merged only once.
-BYTES_PER_PIECE = 2 << 20
-
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -52,6 +49,7 @@ class Tokenizer:
         return cls.of({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. A match that recurs among the texts is merged only once."""
         find_matches = regex.compile(self.pattern).findall
         matches = [find_matches(text, concurrent=False) for text in texts.to_pylist()]
         encoded = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
@@ -77,9 +75,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     No string is a special token. Null and empty texts have no tokens, and repeated rows are each encoded.
     """
-    return with_computed(
-        docs, lambda texts: [tokenizer.encode(texts)], [readable_text()], "token_ids array<int>", BYTES_PER_PIECE
-    )
+    return with_computed(docs, lambda texts: [tokenizer.encode(texts)], [readable_text()], "token_ids array<int>")
 
 
 def decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -98,4 +94,4 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         packed = binary_array(token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_numpy())
         return [packed, tokenizer.decode(token_ids)]
 
-    return with_computed(docs, there_and_back, [readable_text()], "packed_ids binary, decoded binary", BYTES_PER_PIECE)
+    return with_computed(docs, there_and_back, [readable_text()], "packed_ids binary, decoded binary")

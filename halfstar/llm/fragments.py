@@ -22,6 +22,7 @@ from halfstar.llm.batches import (
     cut_by_size,
     owners_of,
     ranges,
+    releasing_memory,
     scramble,
     sizes_of,
     starts_run,
@@ -69,7 +70,7 @@ class Windows:
 
     def find_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per fragment of each ``text``. ``variety`` is the lowest set bit of a hash of the fragment."""
-        for batch in batches:
+        for batch in releasing_memory(batches):
             data, bounds = bytes_of(batch["text"])
             doc_ids = batch["doc_id"].to_numpy()
             for offset in range(0, len(data) - self.length + 1, WINDOWS_PER_SWEEP):
@@ -104,7 +105,7 @@ class Windows:
         without its bytes, and copies of a common passage don't all travel to one task.
         """
         seen = self._fragment_index()
-        for batch in batches:
+        for batch in releasing_memory(batches):
             for first, stop in cut_by_size(sizes_of(batch["text"]), BYTES_PER_PIECE):
                 docs = batch[first:stop]
                 data, bounds = bytes_of(docs["text"])
@@ -124,7 +125,8 @@ class Windows:
         fragments that repeat whole. The dense one holds a suffix per window of the others, as far as they share
         their ``core`` with a different fragment, and finds what repeats in part.
         """
-        for _, of_shard in groupby(_batches_within_shards(batches), lambda batch: batch["shard"][0].as_py()):
+        batches = _batches_within_shards(releasing_memory(batches))
+        for _, of_shard in groupby(batches, lambda batch: batch["shard"][0].as_py()):
             sparse, dense, first_seen = self._fragment_index(), SuffixLevels(self.length), []
             for batch in of_shard:
                 data, bounds = bytes_of(batch["fragment"].drop_null())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from halfstar.llm.batches import binary_array, bounds_of, bytes_of, ranges, scramble, starts_run
+from halfstar.llm.batches import binary_array, bounds_of, bytes_of, ranges, release_memory, scramble, starts_run
 from halfstar.llm.rows import count_pieces, deal, hashed_piece, settle
 
 # The sizes of blocks, counting shards and bitmaps don't change the result.
@@ -91,6 +91,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _ask(block: pa.Table, width: int, n_shards: int) -> pa.Table:
     """The upper half of a hash picks the shard and the lower half is the key there. A clash only overcounts."""
+    release_memory()
     hashes, _ = shingle_sets(block["text"].combine_chunks(), width)
     distinct, counts = np.unique(hashes, return_counts=True)
     shards = ((distinct >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
@@ -115,6 +116,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _profile(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    release_memory()
     hashes, bounds = shingle_sets(block["text"].combine_chunks(), width)
     levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), np.uint8)
     levels = levels[np.unique(hashes, return_inverse=True)[1]]

@@ -24,6 +24,7 @@ from halfstar.llm.batches import (
     list_array,
     owners_of,
     ranges,
+    releasing_memory,
     sizes_of,
     starts_run,
     with_computed,
@@ -183,7 +184,7 @@ def _typical_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each word and stem occurs."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for start, stop in cut_by_size(sizes_of(batch["text"]), 2 * BYTES_PER_PIECE):
             text, tokens = _tokenize(batch["text"][start:stop])
             is_toxic = batch["is_toxic"][start:stop].to_numpy(zero_copy_only=False)
