@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,23 @@ from halfstar.llm.rows import readable_text
 # Contractions, then runs of letters, digits or other signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode assigned after version 16, as ranges of code points.
+LATER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+LATER_CLASS = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_CHARACTERS) + "]"
+UNASSIGNED = "\U0010ffff"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
     """A vocabulary whose token ids are also its merge ranks, and the pattern whose matches are encoded one by one.
 
-    What counts as a letter or a number follows the Unicode version of the installed ``regex`` module.
+    Letters and numbers are those of Unicode 16, as in ``tiktoken``. The pattern sees later ones as unassigned.
     """
 
     ranks: Mapping[bytes, int]
@@ -48,10 +60,20 @@ class Tokenizer:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls.of({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, texts: pa.Array) -> list[list[str]]:
+        """The matches of the pattern in each text."""
+        pattern = regex.compile(self.pattern)
+
+        def matches_in(text: str, has_later: bool) -> list[str]:
+            if not has_later:
+                return pattern.findall(text, concurrent=False)
+            return [text[slice(*match.span())] for match in pattern.finditer(regex.sub(LATER_CLASS, UNASSIGNED, text))]
+
+        return list(map(matches_in, texts.to_pylist(), pc.match_substring_regex(texts, LATER_CLASS).to_pylist()))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. A match that recurs among the texts is merged only once."""
-        find_matches = regex.compile(self.pattern).findall
-        matches = [find_matches(text, concurrent=False) for text in texts.to_pylist()]
+        matches = self.split(texts)
         encoded = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         tokens, bounds = merge_pieces(distinct, self.ranks, self.pairs)

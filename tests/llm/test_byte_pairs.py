@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,6 @@ from tests.llm.support import DOCS, words
 from tests.support import assert_same_rows, physical_plan
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-# Libraries disagree on the characters of the newest Unicode versions.
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
 
 
 def library_encoder(tokenizer: Tokenizer):
@@ -36,13 +35,23 @@ def expected_ids(tokenizer):
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text(ASSIGNED) | st.text(" \t\n\r\x1c\x85\xa0'sSltre1²é!"), max_size=8))
+@given(texts=st.lists(st.text() | st.text(" \t\n\r\x1c\x85\xa0'sSltre1²é!"), max_size=8))
 def test_any_text_is_encoded_like_the_library_and_decoded_back(tokenizer, expected_ids, texts):
     token_ids = tokenizer.encode(pa.array(texts, pa.string()))
     assert token_ids.to_pylist() == list(map(expected_ids, texts))
     assert tokenizer.decode(token_ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_code_point_is_split_off_like_in_the_library():
+    # A letter or digit merges with the byte after it only if both lie in the same match.
+    pairs = [lead + bytes([byte]) for lead in (b"a", b"1") for byte in range(256)]
+    tokenizer = Tokenizer.of(BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)})
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"a{character} 1{character} " for character in some) for some in batched(characters, 64)]
+    found, expected = tokenizer.encode(pa.array(texts)).to_pylist(), library_encoder(tokenizer)
+    assert [hex(ord(text[1])) for text, ids in zip(texts, found) if ids != expected(text)] == []
+
+
 def test_pieces_of_every_bucket_and_beyond(tokenizer, expected_ids):
     unbroken = "".join(words(random.Random(0), 4000, "bb"))
     runs = (unbroken, "a" * 20_000, " " * 300, "=-" * 200)
