@@ -34,6 +34,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
 
+    def qualified(self) -> Location:
+        """The same place by its scheme and absolute path. A catalog would take a relative path for its own."""
+        return Location(self.spark, self._file_system().makeQualified(self._hadoop_path(self.path)).toString())
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to the folder."""
         depth = pattern.count("/") + 1
