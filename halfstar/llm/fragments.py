@@ -32,6 +32,7 @@ from halfstar.llm.suffix_levels import SuffixLevels, strings_at
 ANCHOR_SCHEMA = "anchor bigint, variety bigint, doc_id bigint, place bigint"
 FRAGMENT_SCHEMA = "doc_id bigint, start int, end int, fragment binary, core_start int, core_length int"
 MARK_SCHEMA = "doc_id bigint, start int, end int"
+SPELLED_SCHEMA = "anchor bigint, fragment binary"
 
 # A place packs a fragment's start, its number of windows and its anchor's offset into fields of this many bits.
 FIELD_BITS = 16
@@ -98,6 +99,17 @@ class Windows:
                     }
                 )
 
+    def spell_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``anchor`` and the bytes of every ``fragment`` of each ``text``. Together they hold all its windows."""
+        for batch in batches:
+            data, bounds = bytes_of(batch["text"])
+            named_by_origin = pa.record_batch({"doc_id": bounds[:-1], "text": batch["text"]})
+            for found in self.find_anchors([named_by_origin]):
+                starts, counts, _ = _unpack(found["place"].to_numpy())
+                lengths = counts + self.length - 1
+                spelled = binary_array(data[ranges(found["doc_id"].to_numpy() + starts, lengths)], bounds_of(lengths))
+                yield pa.record_batch({"anchor": found["anchor"], "fragment": spelled.cast(pa.binary())})
+
     def cut_fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The fragments at the ``places`` of each ``text``, split into runs of at most their ``step`` windows.
 
@@ -163,7 +175,7 @@ class Windows:
         places: np.ndarray,
         steps: np.ndarray,
     ) -> Iterator[pa.RecordBatch]:
-        starts, counts, offsets = places >> 2 * FIELD_BITS, places >> FIELD_BITS & FIELD_MASK, places & FIELD_MASK
+        starts, counts, offsets = _unpack(places)
         anchors, lasts = starts + offsets, starts + counts - 1
         is_repeat = _add_whole(seen, _slots(data, origins + starts, counts + self.length - 1, seen.depth))
         marks = _marks(doc_ids[is_repeat], starts[is_repeat], lasts[is_repeat] + self.length)
@@ -208,6 +220,10 @@ def join_spans(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     return owners[is_first], starts[is_first], (reach - lift)[np.roll(is_first, -1)]
 
 
+def _unpack(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return places >> 2 * FIELD_BITS, places >> FIELD_BITS & FIELD_MASK, places & FIELD_MASK
+
+
 def _marks(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     doc_ids, starts, ends = join_spans(doc_ids, starts, ends)
     return {"doc_id": doc_ids, "start": starts.astype(np.int32), "end": ends.astype(np.int32)}

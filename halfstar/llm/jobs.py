@@ -13,6 +13,7 @@ from halfstar.llm.languages import fit_language_model, identify_languages
 from halfstar.llm.mixing import DomainClassifier, fit_mixture
 from halfstar.llm.neighbours import ForestIndex
 from halfstar.llm.quality import fit_quality_model, score_quality, with_quality_features
+from halfstar.llm.repeat_index import RepeatIndex
 from halfstar.llm.repeats import cut_repeats
 from halfstar.llm.toxicity import fit_toxicity_model, score_toxicity
 from halfstar.llm.url_rules import judge_urls
@@ -62,9 +63,14 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 100-byte strings that occurred earlier, and a digest of what is left."""
-    return cut_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+def repeated_passages(spark: SparkSession, data_dir: str, index_dir: str | None = None, delivery: int = 0) -> DataFrame:
+    """How much of each document lies in 100-byte strings that occurred earlier, and a digest of what is left.
+
+    With ``index_dir``, the documents are added there as the given ``delivery``, and all before it count as earlier.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = RepeatIndex(spark, index_dir).deliver(docs, delivery) if index_dir else cut_repeats(docs)
+    return cut.selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "n_bytes - length(kept) AS n_removed",

@@ -24,6 +24,8 @@ from halfstar.session import shuffle_partitions
 MIN_BYTES = 100
 # It sizes the shards and doesn't change the result.
 WINDOWS_PER_SHARD = 1 << 20
+# It leaves room for the ids of earlier texts.
+LEAST_PRECEDED_ID = -(1 << 63) + (1 << 56)
 
 SPAN_TYPE = "array<struct<start: int, end: int>>"
 
@@ -63,6 +65,7 @@ def cut_repeats(
     min_bytes: int = MIN_BYTES,
     whole_characters: bool = False,
     windows_per_shard: int = WINDOWS_PER_SHARD,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add the maximal ``spans`` of bytes to remove from ``text``, and the bytes ``kept``, replacing such columns.
 
@@ -72,14 +75,26 @@ def cut_repeats(
     take no part and stay whole.
 
     :param whole_characters: spare a character that is only partly repeated, so that ``kept`` is valid UTF-8.
+    :param earlier: further rows of ``text`` that count as coming before all documents.
     """
     docs, marks = one_row_per_id(docs, "doc_id"), unused_name("marks")
-    found = find_repeats(docs, min_bytes, windows_per_shard).withColumnRenamed("marks", marks)
+    texts = docs if earlier is None else _preceded_by(earlier, docs)
+    found = find_repeats(texts, min_bytes, windows_per_shard).withColumnRenamed("marks", marks)
     inputs = [F.coalesce("text", F.lit("")).cast("binary"), F.col(marks)]
     cut = partial(_cut_marked, whole_characters)
     return with_computed(docs.join(found, "doc_id", "left"), cut, inputs, f"spans {SPAN_TYPE}, kept binary").drop(marks)
 
 
+def _preceded_by(earlier: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents, and of the earlier texts under ids below all of theirs."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    first_id = texts.agg(F.min("doc_id")).first()[0] or 0
+    if first_id < LEAST_PRECEDED_ID:
+        raise ValueError(f"documents that follow earlier texts need ids of at least {LEAST_PRECEDED_ID}")
+    doc_id = (F.lit(first_id - 1) - F.monotonically_increasing_id()).alias("doc_id")
+    return settle(earlier.select(doc_id, F.col("text").cast("binary")), "earlier-texts").union(texts)
+
+
 def _cut_marked(whole_characters: bool, texts: pa.Array, marks: pa.Array) -> list[pa.Array]:
     data, bounds = bytes_of(texts)
     starts, ends = (field.to_numpy() for field in marks.flatten().flatten())

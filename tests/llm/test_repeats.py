@@ -12,29 +12,10 @@ from halfstar.llm import fragments, jobs, suffix_levels
 from halfstar.llm.fragments import Windows
 from halfstar.llm.repeats import cut_repeats
 from halfstar.llm.suffix_levels import SuffixLevels
-from tests.llm.support import DOCS, prose
+from tests.llm.support import DOCS, kept_of, prose, removed_bytes, spans_of
 from tests.support import assert_same_rows
 
 
-def removed_bytes(texts: dict[int, bytes], length: int) -> dict[int, np.ndarray]:
-    seen, removed = set(), {}
-    for doc_id, text in sorted(texts.items()):
-        removed[doc_id] = np.zeros(len(text), dtype=bool)
-        for start in range(len(text) - length + 1):
-            if text[start : start + length] in seen:
-                removed[doc_id][start : start + length] = True
-            seen.add(text[start : start + length])
-    return removed
-
-
-def spans_of(removed: np.ndarray) -> list[tuple[int, int]]:
-    return list(map(tuple, np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2).tolist()))
-
-
-def kept_of(text: bytes, removed: np.ndarray) -> bytes:
-    return np.frombuffer(text, np.uint8)[~removed].tobytes()
-
-
 def test_levels_find_every_earlier_string_and_stay_logarithmic(monkeypatch):
     monkeypatch.setattr(suffix_levels, "SCAN_BLOCK", 7)
     generator, index, seen = np.random.default_rng(0), SuffixLevels(depth=8), set()
