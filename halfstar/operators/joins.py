@@ -73,13 +73,14 @@ def lookup(
     is_small = [fits_broadcast(table) for table in tables]
     keys_from = rows if keys_from is None else keys_from
     n_salts = None if all(is_small) else salts_per_key(keys_from, keys, counts)
+    salted = _salt_name(rows, *tables)
     if n_salts is not None:
-        rows = rows.withColumn(SALT, salt(n_salts))
+        rows = rows.withColumn(salted, salt(n_salts))
 
     for table, small in zip(tables, is_small):
-        table = F.broadcast(table) if small else _prepare_for_shuffle(trim_for(keys_from, table, keys), n_salts)
-        rows = _join(rows, table, [*keys, SALT] if SALT in table.columns else keys, how, match_null)
-    return rows if n_salts is None else rows.drop(SALT)
+        table = F.broadcast(table) if small else _prepare_for_shuffle(trim_for(keys_from, table, keys), n_salts, salted)
+        rows = _join(rows, table, [*keys, salted] if salted in table.columns else keys, how, match_null)
+    return rows if n_salts is None else rows.drop(salted)
 
 
 def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -99,7 +100,8 @@ def gather_by(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
     n_partitions, n_salts = shuffle_partitions(rows.sparkSession), salts_per_key(keys_from, [key])
     if n_salts is None:
         return rows.repartition(n_partitions, key)
-    return rows.withColumn(SALT, salt(n_salts)).repartition(n_partitions, key, SALT).drop(SALT)
+    salted = _salt_name(rows)
+    return rows.withColumn(salted, salt(n_salts)).repartition(n_partitions, key, salted).drop(salted)
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -107,11 +109,19 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return _join(left, right, keys, how, match_null=True)
 
 
-def _prepare_for_shuffle(table: DataFrame, n_salts: Column | None) -> DataFrame:
+def _salt_name(*tables: DataFrame) -> str:
+    """A name for the salt that is none of the caller's columns."""
+    name, taken = SALT, {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _prepare_for_shuffle(table: DataFrame, n_salts: Column | None, salted: str) -> DataFrame:
     """Copy the table's rows to each salt. If its partitions are small, hashing them spares sorting the other side."""
     can_hash = fits_broadcast(table, n_pieces=shuffle_partitions(table.sparkSession))
     if n_salts is not None:
-        table = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        table = table.withColumn(salted, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return table.hint("shuffle_hash") if can_hash else table
 
 

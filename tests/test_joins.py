@@ -80,3 +80,11 @@ def test_a_key_that_is_large_on_both_sides_is_joined_in_bounded_tiles(spark):
     assert_same_rows(tiled_join(left, right, ["key"], rows_per_tile=20), left.join(right, "key").collect())
     for side in cut_into_tiles(left, right, ["key"], rows_per_tile=20):
         assert side.groupBy("key", "left_part", "right_part").count().where("count > 40").isEmpty()
+
+
+def test_a_column_named_like_the_salt_survives_a_salted_join(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr("id % 2 AS key", "'mine' AS _salt")
+    with settings(spark, NO_BROADCAST):
+        joined = lookup(rows, spark.range(2).selectExpr("id AS key", "id + 10 AS value"), "key")
+        counted = joined.groupBy(*joined.columns).count().collect()
+    assert sorted(counted) == [(0, "mine", 10, 1500), (1, "mine", 11, 1500)]
