@@ -11,8 +11,9 @@ from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-SYMBOLS = range(14)
-WORD, FILLER, INSULT, VIOLENCE, INTENT, TARGET, NEGATOR, REPORTER, QUOTE, PAUSE, END, SLUR, MENACE, MATCH = SYMBOLS
+SYMBOLS = range(15)
+WORD, FILLER, INSULT, VIOLENCE, INTENT, TARGET, NEGATOR, AUTHOR, REPORTER, QUOTE, PAUSE, END = SYMBOLS[:-3]
+SLUR, MENACE, MATCH = SYMBOLS[-3:]
 
 # The words that each symbol stands for in English, German, French and Spanish. Any other word is a WORD.
 WORD_LISTS = {
@@ -25,6 +26,7 @@ WORD_LISTS = {
     INTENT: "gonna i'll we'll will should werde werden vais allons voy vamos",
     TARGET: "you you're your yourself du dich dir euch tu toi vous tú eres usted",
     NEGATOR: "not never nobody aren't isn't don't won't wouldn't nicht nie kein keine pas jamais no nunca",
+    AUTHOR: "i we ich wir je j'ai nous yo",
     REPORTER: "said says wrote claimed called calling told quoted reported sagte schrieb nannte dit écrit dijo llamó",
     FILLER: "a an are is so such really all complete total bist ein eine es êtes un une una",
     QUOTE: '" “ ” „ « »',
@@ -80,13 +82,13 @@ class Transducer:
 
 def clause_grammar() -> Transducer:
     """The composed grammar. The end of a sentence takes it back to its first state."""
-    parts = ((None, _insult), (0, _threat), ((0, None), _target), (0, _negation), ((False, False), _reported_speech))
-    return reduce(Transducer.compose, (Transducer.of(start, step) for start, step in parts))
+    starts = {_insult: None, _threat: 0, _target: (0, None), _negation: 0, _reported_speech: (False, False, False)}
+    return reduce(Transducer.compose, (Transducer.of(start, step) for step, start in starts.items()))
 
 
 def _fade(reach: int, symbol: int) -> int:
     """What is left of a cue's reach after a symbol."""
-    return 0 if symbol in (PAUSE, END) else max(reach - (symbol == WORD), 0)
+    return 0 if symbol in (PAUSE, END) else max(reach - (symbol in (WORD, AUTHOR)), 0)
 
 
 def _insult(state: None, symbol: int) -> Arc:
@@ -120,9 +122,9 @@ def _negation(reach: int, symbol: int) -> Arc:
     return _fade(reach, symbol), symbol, NEGATED_WEIGHT if symbol == MATCH and reach else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    """A match is someone else's inside quotation marks, or after a verb of saying in the same clause."""
-    is_reported, is_quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """A match is someone else's inside quotation marks, or in the clause of a verb of saying other than "I said"."""
+    is_reported, is_quoted, follows_author = state
     weight = REPORTED_WEIGHT if symbol == MATCH and (is_reported or is_quoted) else 1.0
-    is_reported = symbol == REPORTER or is_reported and symbol not in (PAUSE, QUOTE, END)
-    return (is_reported, symbol != END and is_quoted != (symbol == QUOTE)), symbol, weight
+    is_reported = symbol == REPORTER and not follows_author or is_reported and symbol not in (PAUSE, QUOTE, END)
+    return (is_reported, symbol != END and is_quoted != (symbol == QUOTE), symbol == AUTHOR), symbol, weight

@@ -30,7 +30,7 @@ from halfstar.llm.batches import (
     with_computed,
 )
 from halfstar.llm.characters import DIGIT, PUNCTUATION, SPELLING, Characters, Tokens
-from halfstar.llm.grammar import END, INSULT, VIOLENCE, WORD, WORD_LISTS, Transducer, clause_grammar
+from halfstar.llm.grammar import END, INSULT, QUOTE, VIOLENCE, WORD, WORD_LISTS, Transducer, clause_grammar
 from halfstar.llm.rows import labelled_sample, readable_text, settle
 
 MAX_EXAMPLES = 50_000
@@ -140,6 +140,9 @@ def _match(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> tuple[
     symbol_of = np.array([*SYMBOL_OF_WORD.values(), WORD], np.uint8)[_places_in(SYMBOL_OF_WORD, tokens.vocabulary)]
     symbol_of[(symbol_of == WORD) & (terms_of >= 0).any(axis=1)] = INSULT
     symbols = symbol_of[tokens.ids]
+    # A quotation mark that touches a full stop closes that sentence, and opens nothing in the next.
+    quotes = np.flatnonzero(symbols == QUOTE)
+    symbols[quotes[(symbols[quotes - 1] == END) & (text.kinds[tokens.starts[quotes] - 1] == PUNCTUATION)]] = END
 
     sentence_bounds = np.append(0, np.flatnonzero(symbols == END) + 1)
     abusive = np.flatnonzero((symbols == INSULT) | (symbols == VIOLENCE))

@@ -20,12 +20,17 @@ TOXIC = [
     "You are not kind, you are a moron.",
     "He said hello, but you are a loser.",
     "Stupid, worthless scum.",
+    "I said you are an idiot.",
+    'The sign reads "Keep out." You are an idiot.',
 ]
 HARMLESS = [
     "You are not an idiot.",
     "I will never hurt you.",
     "She said you are an idiot.",
     'The post read "you are a loser" and was removed.',
+    'It was late. "You are a loser," the note began.',
+    '"You are a loser." That was the whole post.',
+    "He claimed I said you are an idiot.",
     "Please take out the trash.",
     "We will kill the process and beat the record.",
     "Did you see it? A clown came.",
