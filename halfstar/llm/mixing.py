@@ -1,6 +1,6 @@
 """Mixing a corpus to target weights when a document belongs to each domain only with some probability.
 
-Everything here is DataFrame and SQL functions. Tokens are the words between white space.
+All work on documents is DataFrame and SQL functions. Tokens are the words between white space.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +26,9 @@ MAX_DOMAINS = 64
 # The part of each domain's word distribution that is spread evenly.
 SMOOTHING = 0.05
 
-MAX_RATE = 4.0
+# Only for targets that are out of reach, which further steps would approach without end.
 MAX_ITERATIONS = 60
-# Fitting stops when no domain's total is off, or has moved, by this share of all tokens.
+# Fitting stops when no domain's total is off, or still moves, by this share of its own tokens.
 TOLERANCE = 1e-4
 
 
@@ -85,6 +86,12 @@ class Mixture:
     wanted: Mapping[str, float]
     expected: Mapping[str, float]
 
+    @property
+    def shortfall(self) -> dict[str, float]:
+        """The tokens that each domain lacks of its target; 0 where that is met within the tolerance."""
+        lacking = {domain: goal - self.expected[domain] for domain, goal in self.wanted.items()}
+        return {domain: gap if gap > TOLERANCE * self.wanted[domain] else 0.0 for domain, gap in lacking.items()}
+
     def assign(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Add ``n_tokens``, ``posteriors`` by domain, ``rate`` and ``n_copies``, replacing such columns.
 
@@ -122,14 +129,17 @@ def fit_mixture(
     weights: Mapping[str, float] | None = None,
     temperature: float = 2.0,
     total_tokens: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
 ) -> Mixture:
-    """Give each document a rate from 0 to ``max_rate`` so that every domain's expected tokens meet its target.
+    """Give each document a rate of 0 or more so that every domain's expected tokens meet its target.
+
+    The squared misses are minimised by accelerated projected gradient steps from equal rates. A step is one
+    aggregate over the memberships, and its whole state is a number per domain: a document's rate follows from
+    replaying the steps, so nothing is rewritten between them.
 
-    The squared misses, each divided by the domain's natural tokens, are minimised by accelerated projected gradient
-    steps from equal rates. A step is one aggregate over the memberships, and its whole state is a number per domain:
-    a document's rate follows from replaying the steps, so nothing is rewritten between them. Targets out of reach
-    are approached as closely as the rates allow; compare ``wanted`` and ``expected``.
+    The misses are first weighed by the inverse of the domains' overlap, so that a rare, uncertain domain moves as
+    fast as the others. If the targets prove out of reach, the fit starts again and comes as close as the rates allow,
+    with each squared miss divided by the domain's natural tokens. What is lacking is logged, and is the ``shortfall``.
 
     A null or empty text has no tokens and the prior as its posterior. Repeated rows each count. Without any known
     domain or token, every rate is 1.
@@ -137,58 +147,110 @@ def fit_mixture(
     :param weights: the domains' relative targets; a domain not named gets none. By default they are the natural
         shares to the power of ``1 / temperature``, which lifts the small domains.
     :param total_tokens: the size of the mix, by default that of the corpus.
+    :param max_rate: an upper bound on the rates, by default none. It can put a small domain's target out of reach.
     """
     domains = classifier.domains
     if weights is not None and (set(weights) - set(domains) or not any(weights.values()) or min(weights.values()) < 0):
         raise ValueError(f"weights must be of the domains {domains}, none negative and not all zero")
     members = classifier.memberships(docs)
 
-    def totals_at(rate: str) -> list[float]:
-        tokens = members.selectExpr(f"n * n_tokens * ({rate}) AS tokens", "posteriors")
-        return tokens.selectExpr(sql_slots("coalesce(sum(tokens * posteriors[{0}]), 0)", len(domains))).first()[0]
-
-    natural = totals_at("1D") if domains else []
+    overlap = _overlap(members, len(domains))
+    natural = overlap.sum(axis=0)
     if not any(natural):
         nothing = dict.fromkeys(domains, 0.0)
         return Mixture(members.withColumn("rate", F.lit(1.0)), nothing, nothing, nothing)
 
     total = sum(natural) if total_tokens is None else total_tokens
     weights = weights or {domain: tokens ** (1 / temperature) for domain, tokens in zip(domains, natural)}
-    wanted = [total * weights.get(domain, 0) / sum(weights.values()) for domain in domains]
-    start = min(total / sum(natural), max_rate)
-    steps: list[list[float]] = []
-    expected = before = [start * tokens for tokens in natural]
-    while len(steps) < MAX_ITERATIONS and _distance(expected, wanted) > TOLERANCE * total:
-        # Totals are linear in the rates, so those at the extrapolated rates need no pass over the documents.
-        momentum = len(steps) / (len(steps) + 3) if len(steps) > 1 else 0.0
-        ahead = [now + momentum * (now - then) for now, then in zip(expected, before)]
-        steps.append([*((got - goal) / max(own, 1.0) for got, goal, own in zip(ahead, wanted, natural)), momentum])
-        before, expected = expected, totals_at(_replay(start, steps, max_rate))
-        log.info("after %d steps a domain is off by %.0f tokens", len(steps), _distance(expected, wanted))
-        if _distance(expected, before) <= TOLERANCE * total / 10:
-            break
+    wanted = np.array([total * weights.get(domain, 0) / sum(weights.values()) for domain in domains])
+    start = min(float(total / sum(natural)), math.inf if max_rate is None else max_rate)
+    own = np.maximum(natural, 1.0)
+    allowed = TOLERANCE * np.where(wanted > 0, wanted, own)
+
+    def descend(weighing: np.ndarray, only_within_reach: bool) -> tuple[list[list[float]], np.ndarray] | None:
+        steps: list[list[float]] = []
+        expected = before = start * natural
+        n_still = 0
+        # One step without movement may only be the turn of a swing.
+        while n_still < 2 and any(abs(expected - wanted) > allowed):
+            # Totals are linear in the rates, so those at the extrapolated rates need no pass over the documents.
+            momentum = len(steps) / (len(steps) + 3) if len(steps) > 1 else 0.0
+            excess = (weighing @ (expected + momentum * (expected - before) - wanted)).tolist()
+            steps.append([*excess, momentum])
+            totals, lowest = _measure(members, _replay(start, steps, max_rate), excess, total, max_rate)
+            if only_within_reach and lowest > wanted @ excess + allowed @ np.abs(excess) / 10:
+                return None
+            before, expected = expected, totals
+            log.info("after %d steps a domain is off by %.0f tokens", len(steps), max(abs(expected - wanted)))
+            # While the targets may yet be met, movement is measured against the miss, so that slow steps go on.
+            scale = abs(expected - wanted) if only_within_reach else expected / 10
+            n_still = n_still + 1 if all(abs(expected - before) <= TOLERANCE * np.maximum(scale, allowed)) else 0
+            if not only_within_reach and len(steps) == MAX_ITERATIONS:
+                break
+        return steps, expected
+
+    # Every document has some share in every domain, so a target of nothing is out of reach from the start.
+    fitted = descend(np.linalg.pinv(overlap, rtol=1e-12), only_within_reach=True) if all(wanted > 0) else None
+    steps, expected = fitted or descend(np.diag(1 / own), only_within_reach=False)
     rates = members.withColumn("rate", F.expr(_replay(start, steps, max_rate)))
-    return Mixture(rates, *(dict(zip(domains, tokens)) for tokens in (natural, wanted, expected)))
+    mixture = Mixture(rates, *(dict(zip(domains, tokens.tolist())) for tokens in (natural, wanted, expected)))
+    for domain, tokens in mixture.shortfall.items():
+        if tokens:
+            log.warning("domain %s is %.0f tokens short of its target of %.0f", domain, tokens, mixture.wanted[domain])
+    return mixture
+
+
+def _overlap(members: DataFrame, n_domains: int) -> np.ndarray:
+    """For each two domains, the tokens weighted by both posteriors. A domain's row adds up to its natural tokens."""
+    overlap = np.zeros((n_domains, n_domains))
+    if n_domains:
+        shares = members.selectExpr("*", "posexplode(posteriors) AS (domain, share)")
+        tokens = shares.withColumn("tokens", F.expr("n * n_tokens * share"))
+        for domain, totals in tokens.groupBy("domain").agg(_domain_totals(n_domains)).collect():
+            overlap[domain] = totals
+    return overlap
+
+
+def _measure(
+    members: DataFrame, rate: str, excess: Sequence[float], total: float, max_rate: float | None
+) -> tuple[np.ndarray, float]:
+    """Each domain's tokens at ``rate``, and a floor to their sum, weighted by ``excess``, in any mix of ``total``.
+
+    Targets whose weighted sum lies below the floor are out of reach.
+    """
+    rows = members.where("n_tokens > 0").selectExpr(
+        "*", f"n * n_tokens * ({rate}) AS tokens", f"{_gradient(map(sql_double, excess))} AS gradient"
+    )
+    slopes = F.min("gradient"), F.expr("sum(n * n_tokens * least(gradient, 0D))")
+    totals, steepest, downhill = rows.select(_domain_totals(len(excess)), *slopes).first()
+    return np.array(totals), max(total * steepest, -math.inf if max_rate is None else max_rate * downhill)
+
 
+def _gradient(excess: Iterable[str]) -> str:
+    return " + ".join(f"posteriors[{number}] * {value}" for number, value in enumerate(excess))
 
-def _replay(start: float, steps: Sequence[Sequence[float]], max_rate: float) -> str:
-    """SQL for a document's rate. Each step holds every domain's relative excess, and then the momentum.
+
+def _domain_totals(n_domains: int) -> Column:
+    return F.expr(sql_slots("coalesce(sum(tokens * posteriors[{0}]), 0)", n_domains))
+
+
+def _replay(start: float, steps: Sequence[Sequence[float]], max_rate: float | None) -> str:
+    """SQL for a document's rate. Each step holds every domain's weighed excess, and then the momentum.
 
     Measured per token, the gradient is the posteriors' mean of the excesses, and a step size of 1 is always safe.
     """
     if not steps:
         return sql_double(start)
     n_domains = len(steps[0]) - 1
-    gradient = " + ".join(f"posteriors[{number}] * step[{number}]" for number in range(n_domains))
+    gradient = _gradient(f"step[{number}]" for number in range(n_domains))
     moved = f"rates[0] + step[{n_domains}] * (rates[0] - rates[1]) - ({gradient})"
-    advance = f"(rates, step) -> array(least(greatest({moved}, 0D), {sql_double(max_rate)}), rates[0])"
+    projected = f"greatest({moved}, 0D)"
+    if max_rate is not None:
+        projected = f"least({projected}, {sql_double(max_rate)})"
+    advance = f"(rates, step) -> array({projected}, rates[0])"
     return f"aggregate({sql_array(map(_doubles, steps))}, {_doubles([start, start])}, {advance})[0]"
 
 
-def _distance(totals: Sequence[float], others: Sequence[float]) -> float:
-    return max(abs(one - other) for one, other in zip(totals, others))
-
-
 def _doubles(values: Iterable[float]) -> str:
     return f"CAST({sql_array(map(sql_double, values))} AS array<double>)"
 

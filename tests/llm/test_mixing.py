@@ -4,12 +4,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from halfstar.llm import jobs
 from halfstar.llm.mixing import DomainClassifier, fit_mixture
 from tests.llm.support import DOCS, PYTHON_NODES, SYLLABLES, prose, words
 from tests.support import NO_BROADCAST, executed_plans, settings
 
 EXAMPLES = "text string, label string"
+RARE_TARGET = 40_000 * 2**0.5 / (300**0.5 + 98**0.5 + 2**0.5)
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +31,15 @@ def docs(table):
     return table([(*row, "mine") for row in [*rows, *odd]], f"{DOCS}, rate string").repartition(3)
 
 
+@pytest.fixture(scope="module")
+def skewed(table):
+    """Made-up documents of 100 words, with 0.5% of the tokens in the language ``cc``."""
+    generator = random.Random(2)
+    languages = ["aa"] * 300 + ["bb"] * 98 + ["cc"] * 2
+    rows = [(n, " ".join(words(generator, 100, language)), language, "web") for n, language in enumerate(languages)]
+    return table(rows, f"{DOCS}, lang string, source string")
+
+
 def test_expected_tokens_meet_the_targets_and_the_draw_follows_the_rates(spark, classifier, docs):
     mixture = fit_mixture(docs, classifier, {"aa": 1, "bb": 1, "cc": 2}, total_tokens=8000)
     rows = mixture.assign(docs).collect()
@@ -55,6 +66,33 @@ def test_targets_out_of_reach_end_at_the_constrained_optimum(classifier, docs):
         assert abs(gradient) < 0.02 or row.rate == (0 if gradient > 0 else 2)
 
 
+def test_the_job_and_the_stage_give_a_rare_language_its_whole_target(spark, skewed, tmp_path):
+    skewed.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.mixing_rates(spark, str(tmp_path)).collect()
+    rare_tokens = sum(row.rate * row.n_tokens * dict(row.posteriors)["cc"] for row in rows)
+    assert rare_tokens == pytest.approx(RARE_TARGET, rel=1e-3)
+    mixed = corpus_pipeline.mix_domains(spark, skewed, str(tmp_path))
+    assert mixed.where("lang = 'cc'").count() == pytest.approx(RARE_TARGET / 100, abs=2)
+
+
+def test_a_rare_domain_that_no_document_surely_belongs_to_meets_its_target(table):
+    examples = [("ba ba ba ba ko", "aa")] * 999 + [("ko", "cc")]
+    docs = table([(n, "ba" if n else "ko ko ko ko") for n in range(1000)], DOCS)
+    mixture = fit_mixture(docs, DomainClassifier.fit(table(examples, EXAMPLES)))
+    rows = mixture.rates.collect()
+    assert max(row.posteriors[1] for row in rows) < 0.05
+    tokens = sum(row.rate * row.n_tokens * np.array(row.posteriors) for row in rows)
+    assert tokens == pytest.approx(list(mixture.wanted.values()), rel=1e-4)
+    assert mixture.shortfall == {"aa": 0, "cc": 0}
+
+
+def test_a_bound_on_the_rates_reports_what_each_domain_lacks(skewed, caplog):
+    mixture = fit_mixture(skewed, DomainClassifier.fit(skewed.selectExpr("text", "lang AS label")), max_rate=4)
+    assert max(row.rate for row in mixture.rates.collect()) == 4
+    assert mixture.shortfall == pytest.approx({"aa": 0, "bb": 0, "cc": RARE_TARGET - 4 * 200}, rel=1e-3)
+    assert "domain cc is" in caplog.text and "domain aa is" not in caplog.text
+
+
 def test_unknown_domains_are_refused(classifier, docs):
     with pytest.raises(ValueError, match="domains"):
         fit_mixture(docs, classifier, {"zz": 1})
