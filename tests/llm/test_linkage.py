@@ -1,16 +1,15 @@
 import random
 from itertools import pairwise
 
-import pytest
-
 from halfstar.llm.linkage import smallest_reachable
-from tests.llm.support import smallest_linked
-from tests.support import assert_same_rows
+from tests.llm.support import PYTHON_NODES, smallest_linked
+from tests.support import assert_same_rows, executed_plans
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [10_000, 0])
-def test_components_are_the_same_in_one_task_and_in_passes(table, max_links_in_one_task):
+def test_even_few_links_are_labelled_by_joins_and_not_in_one_python_task(spark, table):
     nodes = random.Random(0).sample(range(-(2**61), 2**61), 300)
     links = [*pairwise(nodes[:30]), *((nodes[30], node) for node in nodes[30:299]), (nodes[299], nodes[299])] * 2
-    found = smallest_reachable(table(links, "a bigint, b bigint"), max_links_in_one_task)
-    assert_same_rows(found, smallest_linked(nodes, links).items())
+    with executed_plans(spark) as plans:
+        found = smallest_reachable(table(links, "a bigint, b bigint"))
+        assert_same_rows(found, smallest_linked(nodes, links).items())
+    assert plans and not [node for node in PYTHON_NODES for plan in plans if node in plan]
