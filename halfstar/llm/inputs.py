@@ -12,6 +12,8 @@ from halfstar.llm.rows import labelled_sample
 from halfstar.sources.filesystem import escape_glob
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 MAX_DOMAIN_EXAMPLES = 20_000
 
 # For each thing that is learned, the number of folds and the fold that is kept for judging the model.
@@ -42,4 +44,9 @@ def domain_examples(docs: DataFrame, domain: str, max_examples: int = MAX_DOMAIN
 
 def load_tokenizer(vocabulary: str | None = None) -> Tokenizer:
     """The tokenizer of a rank file, by default the multilingual one in the folder that TOKENIZER_DIR names."""
-    return Tokenizer.load(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    return Tokenizer.load(vocabulary or tokenizer_file(VOCABULARY_FILE))
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -5,9 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.functions.sql_text import sql_array, sql_double
+from halfstar.llm.alignment import TokenAlignment
 from halfstar.llm.byte_pairs import round_trip
+from halfstar.llm.encoders import JsonEncoder, PieceEncoder
 from halfstar.llm.grid_join import embedding_components
-from halfstar.llm.inputs import domain_examples, is_held_out, load_tokenizer, read_corpus_table, training_labels
+from halfstar.llm.inputs import (
+    BYTE_LEVEL_FILE,
+    PIECE_FILE,
+    domain_examples,
+    is_held_out,
+    load_tokenizer,
+    read_corpus_table,
+    tokenizer_file,
+    training_labels,
+)
 from halfstar.llm.jaccard import JaccardJoin
 from halfstar.llm.languages import fit_language_model, identify_languages
 from halfstar.llm.mixing import DomainClassifier, fit_mixture
@@ -15,9 +27,11 @@ from halfstar.llm.neighbours import ForestIndex
 from halfstar.llm.quality import fit_quality_model, score_quality, with_quality_features
 from halfstar.llm.repeat_index import RepeatIndex
 from halfstar.llm.repeats import cut_repeats
+from halfstar.llm.token_store import TokenStore
 from halfstar.llm.toxicity import fit_toxicity_model, score_toxicity
 from halfstar.llm.url_rules import judge_urls
-from halfstar.sources.scratch import materialize
+from halfstar.llm.whitening import fit_whitening, is_finite
+from halfstar.sources.scratch import materialize, scratch_path
 
 # The rules that apply to pages unless a table of others is given.
 DEFAULT_URL_RULES = """
@@ -108,3 +122,64 @@ def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "lang", tempe
     mixture = fit_mixture(docs, DomainClassifier.fit(domain_examples(docs, domain)), temperature=temperature)
     posteriors = "CAST(map_entries(posteriors) AS array<struct<domain: string, posterior: double>>) AS posteriors"
     return mixture.assign(docs).selectExpr("doc_id", "source", "n_tokens", posteriors, "rate", "n_copies")
+
+
+def packed_tokens(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str | None = None, end_id: int = 2
+) -> DataFrame:
+    """Write all documents' ids as bit-packed files, and read back each one's place in the stream and a checksum."""
+    encoder = JsonEncoder.load(tokenizer or tokenizer_file(BYTE_LEVEL_FILE))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    store = TokenStore.write(docs, output_dir or scratch_path(spark, "tokens"), encoder, end_id)
+    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, piece_model: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual those links are."""
+    alignment = TokenAlignment.of(
+        read_corpus_table(spark, data_dir, "documents"),
+        JsonEncoder.load(tokenizer or tokenizer_file(BYTE_LEVEL_FILE), reads_special_tokens=False),
+        PieceEncoder.load(piece_model or tokenizer_file(PIECE_FILE)),
+        keep_groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    figures = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return alignment.documents().selectExpr("bigint(doc_id) AS doc_id", *figures, "groups AS groups_sha256")
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = 32, scale: int = 64, zero_point: int = 1_000_000
+) -> DataFrame:
+    """Quantize the embeddings and whiten them, with a row for each vector and leading component.
+
+    An entry ``c`` becomes ``x = floor(scale * c) + zero_point``. With ``n`` vectors whose sums are ``S``, a vector's
+    ``deviation`` is exactly the sum of ``(n * x - S)**2``, or null beyond 64 bits. ``explained`` is the component's
+    share of the variance, and ``identity_error`` says how far the covariance of all ``whitened`` is from the identity.
+    Vectors that are null, or hold a number that is null, not finite or too large to quantize, are left out.
+    """
+    finite = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(is_finite())
+    finite = finite.where(f"forall(embedding, c -> abs({scale} * double(c)) < {sql_double(2**62)})")
+    dimension = finite.agg(F.max(F.size("embedding"))).first()[0] or 0
+    filled = f"concat(CAST(embedding AS array<double>), array_repeat(0D, {dimension} - size(embedding)))"
+    quantized = F.expr(f"transform({filled}, c -> floor({scale} * c) + {zero_point})")
+    vectors = materialize(finite.withColumn("embedding", quantized), "quantized")
+
+    whitening = fit_whitening(vectors, n_components)
+    entries = vectors.select(F.posexplode("embedding").alias("axis", "x"))
+    sums = dict(entries.groupBy("axis").agg(F.sum(F.col("x").cast("decimal(20, 0)"))).collect())
+    # With S = n * whole + rest, no step is larger than the result needs.
+    parts = sql_array("array({}L, {}L)".format(*divmod(int(sums[axis]), whitening.n)) for axis in range(dimension))
+    gap = f"(x, part) -> try_subtract(try_multiply({whitening.n}L, try_subtract(x, part[0])), part[1])"
+    gaps = f"zip_with(embedding, CAST({parts} AS array<array<bigint>>), {gap})"
+    deviation = F.expr(f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))")
+    rows = whitening.transform(vectors.withColumn("deviation", deviation))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).selectExpr(
+        "vec_id",
+        "at + 1 AS component",
+        f"{whitening.n}L AS n",
+        "deviation",
+        "whitened",
+        f"CAST({sql_array(map(sql_double, whitening.explained))} AS array<double>)[at] AS explained",
+        f"{sql_double(whitening.identity_error(vectors))} AS identity_error",
+    )

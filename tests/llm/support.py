@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 from collections.abc import Hashable, Iterable
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 
+from halfstar.llm.inputs import PIECE_FILE, tokenizer_file
 from tests.support import assert_same_rows
 
 DOCS = "doc_id bigint, text string"
@@ -33,6 +36,11 @@ def prose(generator: random.Random, n_sentences: int, language: str = "aa") -> s
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
+@cache
+def piece_model() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))
+
+
 def smallest_linked(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
     smallest = {node: node for node in nodes}
     links, changed = list(links), True

@@ -44,6 +44,8 @@ N_ODD_ROWS = dict.fromkeys(JOBS, 2 * len(TEXTS)) | {
     "near_duplicate_embeddings": len(VECTORS),
     "nearest_embeddings": 3,
     "url_verdicts": 2 * len(URLS),
+    # Six of the vectors are finite, and there are two components.
+    "whitened_embeddings": 2 * 6 * 2,
 }
 
 
@@ -75,7 +77,7 @@ def test_empty_tables_give_no_rows(results, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_rows_of_nulls_each_get_a_result_but_ask_nothing(results, name):
-    assert len(results[name, "null"].result()) == (0 if name == "nearest_embeddings" else 2)
+    assert len(results[name, "null"].result()) == (0 if name in ("nearest_embeddings", "whitened_embeddings") else 2)
 
 
 @pytest.mark.parametrize("name", JOBS)
