@@ -1,12 +1,15 @@
-"""Zip archives of rating and catalog files.
+"""Zip archives of rating and catalog files, of any size and in any storage that Spark can read.
 
-A compressed member can only be read from its start, so each archive is inflated by one task. That task does no more
-than cut the text into blocks. The blocks are spread over the cluster, where they are split into lines and parsed, so
-one large archive doesn't hold up the rest of the load.
+Archives are read as chunks. One that fits into a chunk is unpacked on the spot. Of a longer one, the directory at its
+end is read first, and each *section* of members then gets just its own chunks, in a task of its own. A compressed
+member can only be inflated from its start, so that task streams it, and does no more than cut the text into blocks.
+The blocks are spread over the cluster, where they are split into lines and parsed.
 """
 
 from __future__ import annotations
 
+import io
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
@@ -15,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.operators.joins import lookup
+from halfstar.session import shuffle_partitions
 from halfstar.sources import unzip
-from halfstar.sources.filesystem import escape_glob
+from halfstar.sources.chunks import CHUNK_BYTES, read_chunks
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import fingerprint_files
 
@@ -25,71 +30,100 @@ cloudpickle.register_pickle_by_value(unzip)
 
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
+BASE_NAMES = (RATINGS_MEMBER, MOVIES_MEMBER)
 ZIP_PATTERN = "*.[zZ][iI][pP]"
-# Larger archives are streamed from storage instead of being held in memory.
-MAX_LOADED_BYTES = 64 << 20
+# Members that start within the same stretch of this length are one section.
+SECTION_BYTES = 32 << 20
 
-BLOCK_SCHEMA = (
+CHUNK_COLUMNS = ("size", "offset", "content")
+COUNT_SCHEMA = (
     "damage string, member string, base_name string, member_no int, is_shadowed boolean, "
-    "lines_before bigint, n_lines bigint, text string"
+    "lines_before bigint, n_lines bigint"
 )
+BLOCK_SCHEMA = f"{COUNT_SCHEMA}, text string"
 # The last number in a file's name, as in 1004.zip or export-1004.zip.
 ARCHIVE_ID = r"(?:^-)?\d+(?=\D*$)"
 
 
-def read_archive_folder(spark: SparkSession, folder: str, max_loaded_bytes: int = MAX_LOADED_BYTES) -> DataFrame:
-    """``archive_id``, ``file_name``, ``uri`` and ``zip_bytes`` of each ``*.zip`` file in a folder.
+def read_archive_folder(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The chunks of each ``*.zip`` file in a folder, as :func:`read_chunks` gives them, with its ``archive_id``.
 
-    The id is the last number in the file's name, or null. Later deliveries are meant to have higher ids. The bytes
-    of a large archive are null. It may have any size, but must lie in storage that PyArrow can open by its URI.
+    The id is the last number in the file's name, or null. Later deliveries are meant to have higher ids.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", ZIP_PATTERN).load(escape_glob(folder))
-    uri = "_metadata.file_path AS uri"
-    loaded = files.where(f"length <= {max_loaded_bytes}").selectExpr(uri, "content AS zip_bytes")
-    streamed = files.where(f"length > {max_loaded_bytes}").selectExpr(uri, "NULL")
-    # The scan passes over files of no bytes, although a failed upload is just what an audit has to show.
-    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
-    empty = _listing(files).selectExpr("uri", name).join(files.selectExpr(uri).selectExpr(name), "file_name", "anti")
-    named = loaded.union(streamed).union(empty.select("uri", F.lit(b""))).selectExpr(name, "*")
-    return named.select(F.regexp_substr("file_name", F.lit(ARCHIVE_ID)).try_cast("long").alias("archive_id"), "*")
+    archive_id = F.regexp_substr("file_name", F.lit(ARCHIVE_ID)).try_cast("long").alias("archive_id")
+    return read_chunks(spark, folder, ZIP_PATTERN, chunk_bytes).select(archive_id, "*")
 
 
 def fingerprint_archive_folder(spark: SparkSession, folder: str) -> str:
     return fingerprint_files(spark, folder, ZIP_PATTERN)
 
 
-def _listing(files: DataFrame) -> DataFrame:
-    """The ``uri`` of every file in Spark's own index of a folder, as a table that is built inside the JVM."""
-    spark, jvm = files.sparkSession, files.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
-
-
 def unpack(archives: DataFrame, with_text: bool = True, block_bytes: int = unzip.BLOCK_BYTES) -> DataFrame:
-    """Replace ``zip_bytes`` and any ``uri`` by the columns of ``BLOCK_SCHEMA``.
+    """Replace ``zip_bytes``, a whole archive, by the columns of ``BLOCK_SCHEMA``.
 
     Each archive gives a row per block of lines of its rating and catalog members, and one row with null ``member``
     whose ``damage`` says what is wrong with it, if anything. The blocks of a damaged archive can't be trusted. A
     member is shadowed if a later one has the same path.
     """
-    added = [field for field in StructType.fromDDL(BLOCK_SCHEMA) if with_text or field.name != "text"]
-    schema = StructType([*archives.drop("zip_bytes", "uri").schema, *added])
-    base_names = (RATINGS_MEMBER, MOVIES_MEMBER)
-    return archives.mapInArrow(
-        partial(unzip.unpack_batches, schema=to_arrow_schema(schema), base_names=base_names, block_bytes=block_bytes),
-        schema,
-    )
+
+    def unpack_each(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield from unzip.unpack_archive(io.BytesIO(row["zip_bytes"]), BASE_NAMES, block_bytes)
+
+    return _for_each_run(archives, ["zip_bytes"], unpack_each, BLOCK_SCHEMA if with_text else COUNT_SCHEMA)
+
+
+def unpack_in_sections(chunks: DataFrame, block_bytes: int, section_bytes: int) -> DataFrame:
+    """Like :func:`unpack` for archives in several chunks. There is a row of ``damage`` for each damaged section."""
+    identity = chunks.drop(*CHUNK_COLUMNS).columns
+
+    def stretches(start: str, stop: str) -> str:
+        return f"explode(sequence({start} DIV {section_bytes}, ({stop} - 1) DIV {section_bytes})) AS stretch"
+
+    def chunks_of(ranges: DataFrame) -> DataFrame:
+        """Each range's chunks, under its start as ``section``. They meet in the first stretch that they share."""
+        wanted = ranges.selectExpr(*identity, "start AS section", "stop", stretches("start", "stop"))
+        offered = chunks.selectExpr("*", stretches("offset", "offset + length(content)"))
+        met = lookup(offered, wanted, [*identity, "stretch"], "inner", match_null=True)
+        met = met.where("offset < stop AND offset + length(content) > section")
+        return met.where(f"stretch = greatest(offset, section) DIV {section_bytes}").drop("stop", "stretch")
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        keys = [column for column in rows.columns if column in (*identity, "section")]
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys, "offset")
+
+    tails = in_order(chunks.where(f"offset + length(content) > size - {unzip.TAIL_BYTES}"))
+    directories = _for_each_run(tails, CHUNK_COLUMNS, unzip.find_directory, "start long, stop long")
+    plan = partial(unzip.plan_sections, section_bytes=section_bytes)
+    listings = in_order(chunks_of(materialize(directories, "directories")).drop("section"))
+    sections = _for_each_run(listings, CHUNK_COLUMNS, plan, "start long, stop long, members binary, damage string")
+    sections = materialize(sections, "sections")
+
+    sound = sections.where("damage IS NULL")
+    # A section's own row has no offset, and so comes before its chunks.
+    rows = sound.selectExpr(*identity, "start AS section", "members").unionByName(chunks_of(sound), True)
+    inflate = partial(unzip.unpack_section, base_names=BASE_NAMES, block_bytes=block_bytes)
+    blocks = _for_each_run(in_order(rows), ["members", *CHUNK_COLUMNS], inflate, BLOCK_SCHEMA).drop("section")
+    return blocks.unionByName(sections.where("damage IS NOT NULL").select(*identity, "damage"), True)
 
 
 class UnpackedArchives:
-    """Archives inflated once into scratch space, to be read as lines any number of times."""
+    """Archives inflated once into scratch space, to be read as lines any number of times.
 
-    def __init__(self, archives: DataFrame, block_bytes: int = unzip.BLOCK_BYTES):
+    :param archives: the rows of :func:`read_archive_folder`, or a table of ``archive_id`` and ``zip_bytes``.
+    """
+
+    def __init__(self, archives: DataFrame, block_bytes: int = unzip.BLOCK_BYTES, section_bytes: int = SECTION_BYTES):
         self._identity = [column for column in ("archive_id", "file_name") if column in archives.columns]
-        blocks = unpack(archives, block_bytes=block_bytes).repartition(*self._identity, "member_no", "lines_before")
-        blocks = materialize(blocks, "archive-blocks")
-        broken = blocks.where("damage IS NOT NULL").selectExpr(*self._identity, "damage AS reason")
+        if "zip_bytes" in archives.columns:
+            blocks = unpack(archives, block_bytes=block_bytes)
+        else:
+            whole = archives.where("length(content) = size").selectExpr(*self._identity, "content AS zip_bytes")
+            blocks, parts = unpack(whole, block_bytes=block_bytes), archives.where("length(content) < size")
+            if not archives.where("offset > 0").isEmpty():
+                blocks = blocks.unionByName(unpack_in_sections(parts, block_bytes, section_bytes))
+        blocks = materialize(blocks.repartition(*self._identity, "member_no", "lines_before"), "archive-blocks")
+        broken = blocks.where("damage IS NOT NULL").groupBy(*self._identity).agg(F.min("damage").alias("reason"))
         self._broken = materialize(broken, "broken-archives")
         same_archive = [blocks[column].eqNullSafe(self._broken[column]) for column in self._identity]
         self._blocks = blocks.join(self._broken, same_archive, "anti")
@@ -104,3 +138,11 @@ class UnpackedArchives:
         lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         line_no = "lines_before + position + 1 AS line_no"
         return lines.selectExpr(*self._identity, "member", "member_no", line_no, "line")
+
+
+def _for_each_run(rows: DataFrame, inputs: Sequence[str], handle: Callable, outputs: str) -> DataFrame:
+    """Replace the inputs of each run of rows that agree in all other columns by what a function makes of them."""
+    keys = rows.drop(*inputs)
+    schema = StructType([*keys.schema, *StructType.fromDDL(outputs)])
+    run = partial(unzip.for_each_run, keys=keys.columns, handle=handle, schema=to_arrow_schema(schema))
+    return rows.mapInArrow(run, schema)

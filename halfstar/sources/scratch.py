@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -37,7 +37,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, label: str, reader: SparkSession | None = None, schema: StructType | None = None
+    rows: DataFrame,
+    label: str,
+    reader: SparkSession | None = None,
+    schema: StructType | None = None,
+    options: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """Compute rows once and return them as a scan of Parquet files.
 
@@ -46,9 +50,10 @@ def materialize(
 
     :param reader: the session to read the table with, if not that of the rows.
     :param schema: the types to read it as, if not those of the rows.
+    :param options: any options of the Parquet writer.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return (reader or rows.sparkSession).read.schema(schema or rows.schema).parquet(escape_glob(path))
 
 

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import io
 import lzma
+import pickle
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 
 # Spark reads rows in batches of thousands, so a block has to be small.
 BLOCK_BYTES = 16 << 10
 BATCH_CHARS = 16 << 20
-READ_AHEAD_BYTES = 8 << 20
+
+# The records that end an archive, with the longest comment, lie within so many bytes of its end.
+TAIL_BYTES = (1 << 16) + 128
+EMPTY_ARCHIVE = b"PK\x05\x06" + bytes(18)
 
 # What the zipfile module and its codecs raise on input that is cut short, corrupted or encrypted.
 DAMAGE = (
@@ -33,38 +38,10 @@ DAMAGE = (
 )
 
 
-class StorageError(Exception):
-    """A file couldn't be read. That says nothing about the archive, so the task fails and is tried again."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A file in shared storage, read at the places asked for."""
-
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._size, self._position = file, file.size(), 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
-        if position < 0:
-            raise OSError("seek before the start of the file")
-        self._position = position
-        return position
-
-    def readinto(self, buffer: memoryview) -> int:
-        wanted = min(len(buffer), self._size - self._position)
-        try:
-            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
-        except OSError as error:
-            raise StorageError(str(error)) from error
-        buffer[: len(data)] = data
-        self._position += len(data)
-        return len(data)
+class Member(NamedTuple):
+    number: int
+    is_shadowed: bool
+    info: zipfile.ZipInfo
 
 
 def unpack_archive(file: BinaryIO, base_names: Collection[str], block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
@@ -74,49 +51,142 @@ def unpack_archive(file: BinaryIO, base_names: Collection[str], block_bytes: int
     """
     try:
         with zipfile.ZipFile(file) as archive:
-            for member_no, member in enumerate(archive.infolist()):
-                about = {
-                    "member": member.filename,
-                    "base_name": member.filename.rpartition("/")[2],
-                    "member_no": member_no,
-                    "is_shadowed": archive.getinfo(member.filename) is not member,
-                }
-                with archive.open(member) as stream:
-                    if about["base_name"] in base_names:
-                        yield from (about | block for block in _text_blocks(stream, block_bytes))
-                    while stream.read(block_bytes):
-                        pass
+            yield from _inflate(archive, _members_of(archive), base_names, block_bytes)
     except DAMAGE as error:
-        yield {"damage": f"{type(error).__name__}: {error}"}
+        yield _damage(error)
     else:
         yield {"damage": None}
 
 
-def unpack_batches(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, base_names: Collection[str], block_bytes: int
+def find_directory(tail: Iterator[dict]) -> Iterator[dict]:
+    """From the chunks at the end of an archive, the ``start`` and ``stop`` of the bytes that list its members."""
+    ending = _Ending(tail)
+    try:
+        zipfile.ZipFile(ending)
+    except DAMAGE:
+        # Either the directory starts before these chunks, or the damage shows again when it is read.
+        pass
+    yield {"start": ending.lowest_asked, "stop": ending.size}
+
+
+def plan_sections(directory: Iterator[dict], section_bytes: int) -> Iterator[dict]:
+    """From the chunks of an archive's directory, its runs of ``members`` with their bytes' ``start`` and ``stop``."""
+    ending = _Ending(directory)
+    try:
+        members = sorted(_members_of(zipfile.ZipFile(ending)), key=lambda member: member.info.header_offset)
+        starts = [member.info.header_offset for member in members]
+        if not all(0 <= start < ending.size for start in starts):
+            raise zipfile.BadZipFile("a member lies outside the file")
+    except DAMAGE as error:
+        yield _damage(error)
+        return
+    starts.append(ending.size)
+    for _, run in groupby(range(len(members)), lambda place: starts[place] // section_bytes):
+        places = list(run)
+        listed = pickle.dumps([tuple(members[place]) for place in places])
+        yield {"start": starts[places[0]], "stop": starts[places[-1] + 1], "members": listed}
+
+
+def unpack_section(rows: Iterator[dict], base_names: Collection[str], block_bytes: int) -> Iterator[dict]:
+    """Like :func:`unpack_archive`, for a row of :func:`plan_sections` that is followed by its chunks in order."""
+    members = [Member(*member) for member in pickle.loads(next(rows)["members"])]
+    try:
+        # An archive opens any member whose description it is given, so it needn't read the directory again.
+        with zipfile.ZipFile(io.BytesIO(EMPTY_ARCHIVE)) as archive:
+            archive.fp = _Passage(rows)
+            yield from _inflate(archive, members, base_names, block_bytes)
+    except DAMAGE as error:
+        yield _damage(error)
+
+
+def for_each_run(
+    batches: Iterable[pa.RecordBatch],
+    keys: Sequence[str],
+    handle: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """The rows of each archive, given as ``zip_bytes`` or else by its ``uri``, with the input's other columns."""
-
-    def rows_of(content: bytes | None, uri: str | None) -> Iterator[dict]:
-        if content is not None:
-            yield from unpack_archive(io.BytesIO(content), base_names, block_bytes)
-        else:
-            file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-            with file_system.open_input_file(path) as file:
-                stream = io.BufferedReader(_StoredFile(file), READ_AHEAD_BYTES)
-                yield from unpack_archive(stream, base_names, block_bytes)
-
-    rows, n_chars = [], 0
-    for batch in batches:
-        for archive in batch.to_pylist():
-            for row in rows_of(archive.pop("zip_bytes"), archive.pop("uri", None)):
-                rows.append(archive | row)
-                n_chars += len(row.get("text", ""))
-                if n_chars > BATCH_CHARS:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, n_chars = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-        rows, n_chars = [], 0
+    """Stream each run of rows with the same keys through a function, and add those keys to the rows that it gives."""
+    results, n_chars = [], 0
+    for values, run in groupby(chain.from_iterable(map(pa.RecordBatch.to_pylist, batches)), _picker(keys)):
+        for row in handle(run):
+            results.append(values | row)
+            n_chars += len(row.get("text", ""))
+            if n_chars > BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(results, schema)
+                results, n_chars = [], 0
+    yield pa.RecordBatch.from_pylist(results, schema)
+
+
+def _picker(keys: Sequence[str]) -> Callable[[dict], dict]:
+    return lambda row: {key: row[key] for key in keys}
+
+
+class _Passage(io.RawIOBase):
+    """A part of a file that can be read once, from front to back, and of which one chunk is held at a time."""
+
+    def __init__(self, chunks: Iterable[dict], size: int = 0):
+        self._chunks = map(itemgetter("offset", "content"), chunks)
+        self._offset, self._content, self._position, self.size = 0, b"", 0, size
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self.size}[whence]
+        if position < 0:
+            raise OSError("seek before the start of the file")
+        self._position = position
+        return position
+
+    def read(self, size: int = -1) -> bytes:
+        parts, stop = [], self.size if size < 0 else self._position + size
+        while self._offset <= self._position < stop:
+            if part := self._content[self._position - self._offset : stop - self._offset]:
+                parts.append(part)
+                self._position += len(part)
+            elif chunk := next(self._chunks, None):
+                self._offset, self._content = chunk
+            else:
+                break
+        return b"".join(parts)
+
+
+class _Ending(_Passage):
+    """The last chunks of a file, which can be read in any order. It notes the lowest offset that was asked for."""
+
+    def __init__(self, chunks: Iterable[dict]):
+        first, *others = chunks
+        content = b"".join(chunk["content"] for chunk in (first, *others))
+        super().__init__([{"offset": first["offset"], "content": content}], first["size"])
+        self.lowest_asked = first["offset"]
+
+    def read(self, size: int = -1) -> bytes:
+        self.lowest_asked = min(self.lowest_asked, self._position)
+        return super().read(size)
+
+
+def _members_of(archive: zipfile.ZipFile) -> list[Member]:
+    infos = archive.infolist()
+    if len({info.header_offset for info in infos}) < len(infos):
+        raise zipfile.BadZipFile("several members share their bytes")
+    return [Member(number, archive.getinfo(info.filename) is not info, info) for number, info in enumerate(infos)]
+
+
+def _inflate(
+    archive: zipfile.ZipFile, members: Iterable[Member], base_names: Collection[str], block_bytes: int
+) -> Iterator[dict]:
+    for number, is_shadowed, info in members:
+        base_name = info.filename.rpartition("/")[2]
+        about = {"member": info.filename, "base_name": base_name, "member_no": number, "is_shadowed": is_shadowed}
+        with archive.open(info) as stream:
+            if base_name in base_names:
+                yield from (about | block for block in _text_blocks(stream, block_bytes))
+            while stream.read(block_bytes):
+                pass
+
+
+def _damage(error: Exception) -> dict:
+    return {"damage": f"{type(error).__name__}: {error}"}
 
 
 def _text_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[dict]:

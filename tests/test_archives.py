@@ -1,6 +1,8 @@
 """Reading zip archives. The damaged ones are corrupted on purpose."""
 
+import codecs
 import io
+import random
 import zipfile
 
 import pytest
@@ -11,8 +13,10 @@ from halfstar.operators.audits import audit_archives
 from halfstar.plans import ingest
 from halfstar.sources import unzip
 from halfstar.sources.archives import UnpackedArchives, fingerprint_archive_folder, read_archive_folder
+from halfstar.sources.chunks import read_chunks
 from halfstar.sources.store import Store
 from tests.support import assert_same_rows, zip_of
+from tests.support import settings as session_settings
 
 SOUND = zip_of(("x/ratings.dat", b"a\r\n\nb\rc\n"), ("x/movies.dat", b"caf\xe9"), ("x/Ratings.dat", b"no\n"))
 ARCHIVES = {
@@ -44,16 +48,52 @@ def test_sound_archives_give_numbered_lines_and_the_rest_are_listed(spark, archi
     assert_same_rows(broken.selectExpr("archive_id", "length(reason) > 0"), [(n, True) for n in (5, 6, 7, 8)])
 
 
-def test_streamed_archives_give_the_same_and_may_exceed_two_gibibytes(spark, archive_dir):
-    # A zip is read from its end, so a hole at the start makes a huge file that takes no space.
-    with open(f"{archive_dir}/100% huge+9.zip", "wb") as file:
-        file.seek(2**31)
+def test_chunks_from_many_tasks_add_up_to_their_files(spark, tmp_path):
+    noise = random.Random(0).randbytes(5000)
+    contents = [noise, noise + b"\n", codecs.BOM_UTF8 + noise, b"\n" * 2000, bytes(3000), b"a\r\n\rb", b"\n", b""]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} %+.bin").write_bytes(content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        chunks = sorted(read_chunks(spark, str(tmp_path), chunk_bytes=100).collect())
+    joined = [b""] * len(contents)
+    for file_name, size, offset, content in chunks:
+        number = int(file_name.removesuffix(" %+.bin"))
+        assert (size, offset) == (len(contents[number]), len(joined[number])) and len(content) < 105
+        joined[number] += content
+    assert joined == contents
+
+
+def test_archives_in_sections_give_the_same_from_a_path_that_only_spark_can_open(spark, table, archive_dir, tmp_path):
+    generator = random.Random(0)
+    lines = "".join(f"{generator.random()}\n" for _ in range(3000)).encode()
+    # The directory of this one is longer than the tail that is read first.
+    large = zip_of(("ratings.dat", lines), *((f"{'deep/' * 40}{n}/ratings.dat", b"%d" % n) for n in range(400)))
+    archives = ARCHIVES | {9: large, 10: large[:9000] + b"?" + large[9001:], 11: codecs.BOM_UTF8 + SOUND}
+    archives |= {100 + at: SOUND[:at] + b"\xff" + SOUND[at + 1 :] for at in range(0, len(SOUND), 7)}
+    for archive_id, content in archives.items():
+        (tmp_path / "in" / f"my export-{archive_id}.zip").write_bytes(content)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./deliveries", f"file://{archive_dir}")
+
+    chunks = read_archive_folder(spark, "viewfs://far/deliveries", chunk_bytes=64)
+    in_sections = UnpackedArchives(chunks, section_bytes=1000)
+    whole = UnpackedArchives(table(archives.items(), "archive_id bigint, zip_bytes binary"))
+    expected = whole.lines("ratings.dat", "movies.dat").collect()
+    assert sum(row.archive_id == 9 for row in expected) == 3400
+    assert_same_rows(in_sections.lines("ratings.dat", "movies.dat").drop("file_name"), expected)
+    assert_same_rows(in_sections.broken().select("archive_id"), whole.broken().select("archive_id").collect())
+    assert_same_rows(whole.broken().select("archive_id").where("archive_id < 100"), [(5,), (6,), (7,), (8,), (10,)])
+
+
+def test_an_archive_may_exceed_two_gibibytes(spark, tmp_path):
+    # A zip is read from its end, so holes at the start make a huge file that takes little space.
+    with open(tmp_path / "100% huge+9.zip", "wb") as file:
+        for offset in range(0, 2**31 + 1, 1 << 20):
+            file.seek(offset)
+            file.write(b"\n")
         with zipfile.ZipFile(file, "w") as archive:
             archive.writestr("ratings.dat", "far away")
-    loaded, streamed = (UnpackedArchives(read_archive_folder(spark, archive_dir, limit)) for limit in (10**6, 0))
-    assert_same_rows(streamed.lines("ratings.dat"), loaded.lines("ratings.dat").collect())
-    assert_same_rows(streamed.broken().select("archive_id"), [(5,), (6,), (7,), (8,)])
-    assert streamed.lines("ratings.dat").where("archive_id = 9").first().line == "far away"
+    unpacked = UnpackedArchives(read_archive_folder(spark, str(tmp_path)))
+    assert_same_rows(unpacked.lines("ratings.dat").select("archive_id", "line"), [(9, "far away")])
 
 
 def test_audit_tells_broken_incomplete_and_repeated_archives(table):
