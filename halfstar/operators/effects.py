@@ -160,13 +160,14 @@ def attach_effects(
     The effects may belong to several models that were fitted together; each table is still joined once.
     Keys that the rows lack, ``extra_keys`` included, are derived from ``ts`` and from the catalog.
 
-    :param were_fitted: the effects were fitted on these very rows, so their counts tell which keys are hot.
+    :param were_fitted: the effects were fitted on these very rows, so their counts tell which keys are hot. For a
+        stream they are the best guess.
     """
     tables: dict[str, list[DataFrame]] = {}
     counts: dict[str, DataFrame] = {}
     for term, table in {effect.term: effect.table for effect in effects}.items():
         tables.setdefault(term.key, []).append(table)
-        if were_fitted:
+        if were_fitted or rows.isStreaming:
             counts[term.key] = table.selectExpr(term.key, f"{term.count_column} AS n")
 
     missing = {*tables, *extra_keys} - set(rows.columns)

@@ -63,7 +63,8 @@ def lookup(
 
     :param match_null: whether a null key finds the table's null key.
     :param keys_from: the rows that all keys of ``rows`` come from, if those are cheaper to compute.
-    :param counts: the keys with their number of rows ``n``, if that is known. It spares probing the rows.
+    :param counts: the keys with their number of rows ``n``, if that is known. It spares probing the rows, which
+        a stream doesn't allow. Those of earlier, similar rows will do.
     """
     tables = [tables] if isinstance(tables, DataFrame) else tables
     keys = [on] if isinstance(on, str) else list(on)
@@ -86,7 +87,7 @@ def lookup(
 def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a vast table down to the keys of a few rows, such as a stream's batch, so that a join needn't shuffle it."""
     wanted = rows.select(*keys)
-    if fits_broadcast(table, n_pieces=VAST) or not fits_broadcast(wanted):
+    if rows.isStreaming or fits_broadcast(table, n_pieces=VAST) or not fits_broadcast(wanted):
         return table
     return join_matching_nulls(table, F.broadcast(wanted.distinct()), keys, "semi")
 

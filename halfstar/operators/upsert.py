@@ -1,105 +1,30 @@
-"""Stored tables with one row per key that take changes without being rewritten each time."""
+"""Bringing stored tables with one row per key up to date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import join_matching_nulls, lookup
+from halfstar.operators.joins import fits_broadcast, join_matching_nulls
 from halfstar.operators.ranking import greatest_per_key
-from halfstar.sources.store import Table, Version
+from halfstar.sources.store import Table
 
-FOLD_FROM = 8
 
-# Rows that are looked up are stored sorted by a hash bucket, in row groups that Parquet can skip one by one.
-BUCKET = "_bucket"
-N_BUCKETS = 1 << 16
-ROW_GROUP_BYTES = 8 << 20
+def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Write the table's next version with the greatest row of each key by ``order``, null being lowest.
 
-Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def keep_greatest(*order: Column | str) -> Combine:
-    """The rule that the greatest row by ``order`` stands, null being lowest. Repeated changes do no harm."""
-    return partial(greatest_per_key, order=order)
-
-
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rule that all other columns are summed."""
-    return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in rows.columns if column not in keys))
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table whose rows of one key are reduced to one by a rule for which order and grouping don't matter.
-
-    A merge only writes the changes, as a version that builds on earlier ones, and reading applies them. So that
-    reading stays cheap, every ``fold_from`` sets of changes are folded into the next merge, every ``fold_from`` such
-    folds into a larger one, and so on. The rows that the table started with are never rewritten.
-
-    :param found_by: the columns that :meth:`read_matching` is asked by. They must not vary within a key.
+    So late and repeated changes do no harm. If the write fails, the table stays as it was.
     """
-
-    table: Table
-    keys: Sequence[str]
-    combine: Combine
-    found_by: Sequence[str] = ()
-    fold_from: int = FOLD_FROM
-    row_group_bytes: int = ROW_GROUP_BYTES
-
-    def merge(self, changes: DataFrame, number: int | None = None) -> None:
-        """Apply changes as the given or the next version. If that fails, the table stays as it was."""
-        parts, n_folds = self._parts(before=number), 0
-        while len(parts) > self.fold_from and parts[-self.fold_from].manifest["n_folds"] == n_folds:
-            changes = self.table.scan(parts[-self.fold_from :]).drop(BUCKET).unionByName(changes)
-            parts, n_folds = parts[: -self.fold_from], n_folds + 1
-        rows, options = self.combine(changes, self.keys), {}
-        if self.found_by:
-            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
-            options = {"parquet.block.size": self.row_group_bytes, f"parquet.bloom.filter.enabled#{BUCKET}": True}
-            options[f"parquet.bloom.filter.expected.ndv#{BUCKET}"] = N_BUCKETS // 64
-        self.table.write(rows, number, options, builds_on=[part.number for part in parts], n_folds=n_folds)
-
-    def exists(self, before: int | None = None) -> bool:
-        return self.table.newest(before) is not None
-
-    def read(self) -> DataFrame:
-        """A row per key."""
-        parts = self._parts(before=None)
-        bulk = self.table.scan(parts[:1]).drop(BUCKET)
-        if len(parts) == 1:
-            return bulk
-        # While the changes are few, the bulk of the table passes through without a shuffle.
-        changes = self.table.scan(parts[1:]).drop(BUCKET)
-        changed_keys = changes.select(*self.keys)
-        contested = join_matching_nulls(bulk, changed_keys, self.keys, "semi").unionByName(changes)
-        unchanged = join_matching_nulls(bulk, changed_keys, self.keys, "anti")
-        return unchanged.unionByName(self.combine(contested, self.keys))
-
-    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in ``found_by``. Only their buckets are read.
-
-        :param before: read the table as it was until that version.
-        """
-        wanted = wanted.select(*self.found_by)
-        buckets = wanted.select(self._bucket()).distinct().toArrow()[0].to_pylist()
-        rows = self.table.scan(self._parts(before))
-        if len(buckets) < N_BUCKETS // 2:
-            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        matching = lookup(rows.drop(BUCKET), wanted.distinct(), self.found_by, "semi", match_null=True)
-        return self.combine(matching, self.keys)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.found_by), F.lit(N_BUCKETS)).cast("int")
-
-    def _parts(self, before: int | None) -> list[Version]:
-        """The newest version and those it builds on, oldest first."""
-        newest = self.table.newest(before)
-        return [*map(self.table.version, newest.manifest["builds_on"]), newest] if newest else []
+    if not table.newest():
+        return table.write(greatest_per_key(changes, keys, order))
+    stored, changed = table.read(), changes.select(*keys)
+    if not fits_broadcast(changed):
+        return table.write(greatest_per_key(stored.unionByName(changes), keys, order))
+    # The rows that a small delivery leaves alone pass through without a shuffle.
+    contested, unchanged = (join_matching_nulls(stored, F.broadcast(changed), keys, how) for how in ("semi", "anti"))
+    return table.write(unchanged.unionByName(greatest_per_key(contested.unionByName(changes), keys, order)))
 
 
 def cut_into_deliveries(changes: DataFrame, column: str, n_deliveries: int) -> list[DataFrame]:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
-from halfstar.functions.stars import on_scale
 from halfstar.operators.catalog import catalog_history, enrich_as_of
-from halfstar.operators.upsert import KeyedTable, cut_into_deliveries, keep_greatest
+from halfstar.operators.revisions import LATEST_ENTRY, LATEST_RATING, as_changes, as_events, is_sound
+from halfstar.operators.upsert import cut_into_deliveries, upsert
 from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, read_table, read_tables
@@ -18,16 +18,6 @@ from halfstar.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS, read_table,
 N_DELIVERIES = 3
 
 
-def current_ratings_table(store: Store) -> KeyedTable:
-    """Each user's latest word on each movie. A withdrawal stays, as a null rating, to outrank older events."""
-    return KeyedTable(store.table("current_ratings"), ["user_id", "item_id"], keep_greatest("ts", "event_id", "rating"))
-
-
-def current_catalog_table(store: Store) -> KeyedTable:
-    """Each movie's latest entry. A removal stays, to outrank older changes."""
-    return KeyedTable(store.table("current_catalog"), ["item_id"], keep_greatest("changed_at", "change_id"))
-
-
 def ratings_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_deliveries: int = N_DELIVERIES
 ) -> DataFrame:
@@ -37,18 +27,16 @@ def ratings_upsert(
     often an event arrives. Rows that are neither a valid rating nor a withdrawal go to ``rejected_ratings``.
     """
     store = Store(spark, output_dir)
-    table = current_ratings_table(store)
-    history = read_table(spark, data_dir, "ratings").withColumn("event_id", F.expr("bigint(NULL)"))
+    table, history = store.table("current_ratings"), as_events(read_table(spark, data_dir, "ratings"))
     feed = read_table(spark, data_dir, "rating_feed").select(*RATING_COLUMNS, "event_id")
-    is_sound = F.coalesce(on_scale(), F.expr("event_id IS NOT NULL"))
 
     def merge_all() -> None:
-        if not table.exists():
-            table.merge(history.where(is_sound))
+        if not table.newest():
+            upsert(table, history.where(is_sound()), *LATEST_RATING)
         for delivery in cut_into_deliveries(feed, "event_id", n_deliveries):
-            table.merge(delivery.where(is_sound))
+            upsert(table, delivery.where(is_sound()), *LATEST_RATING)
 
-    run_together(spark, [merge_all, partial(store.write, "rejected_ratings", history.union(feed).where(~is_sound))])
+    run_together(spark, [merge_all, partial(store.write, "rejected_ratings", history.union(feed).where(~is_sound()))])
     return table.read().where("rating IS NOT NULL")
 
 
@@ -59,13 +47,11 @@ def catalog_upsert(
 
     The ``movies`` table starts the catalog if there is none yet. The latest change of a movie decides.
     """
-    table = current_catalog_table(Store(spark, output_dir))
-    changes = read_table(spark, data_dir, "movie_changes")
-    if not table.exists():
-        listed = read_table(spark, data_dir, "movies").withColumn("is_removal", F.lit(False))
-        table.merge(listed.selectExpr("*", "bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at"))
-    for delivery in cut_into_deliveries(changes, "change_id", n_deliveries):
-        table.merge(delivery)
+    table = Store(spark, output_dir).table("current_catalog")
+    if not table.newest():
+        table.write(as_changes(read_table(spark, data_dir, "movies")))
+    for delivery in cut_into_deliveries(read_table(spark, data_dir, "movie_changes"), "change_id", n_deliveries):
+        upsert(table, delivery, *LATEST_ENTRY)
     return table.read().where("NOT is_removal").select(*CATALOG_COLUMNS, "change_id")
 
 

@@ -38,6 +38,8 @@ SCHEMAS = {
 }
 
 MAX_BYTES_PER_BATCH = 64 << 30
+# By default a stream passes over a new file whose time stamp is a week older than another's.
+MAX_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,8 +80,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    # By default a stream passes over a new file whose time stamp is a week older than another's.
-    return spark.readStream.option("maxFileAge", "36500d").option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    return spark.readStream.option("maxFileAge", MAX_FILE_AGE).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,5 +4,8 @@ Every job keeps its checkpoint and its tables in ``output_dir``. By default it w
 stops, and returns its result; run it again with the same folder to go on from there. With ``every``, such as
 ``"1 minute"``, it keeps running instead, and its tables can be read at any time.
 
+Running totals and latest rows live in Spark's state store, so a batch costs what it touches. A small result is
+written whole after each batch. Of a large one, each batch appends the rows that changed, with its ``batch_no``.
+
 ``results_sql`` restates the final results in DuckDB SQL, and the tests compare the two.
 """

@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import MICROS_PER_SECOND
+from halfstar.functions.dates import MICROS_PER_SECOND, month_of_year
 from halfstar.functions.stars import on_scale
-from halfstar.sources.tables import stream_table
+from halfstar.operators.effects import MONTH, catalog_features
+from halfstar.operators.joins import lookup
+from halfstar.sources.filesystem import Location
+from halfstar.sources.tables import read_table, stream_table
 
 MAX_DELAY_HOURS = 48
+# Hot movies are spotted among so many events. That decides where events are joined, never which are.
+PROBED_EVENTS = 100_000
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +35,24 @@ def drop_redeliveries(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def with_catalog_column(events: DataFrame, data_dir: str, column: str) -> DataFrame:
+    """Add a column of ``movies`` to a stream of events. It is null for a movie that isn't listed."""
+    return _with_movies(events, read_table(events.sparkSession, data_dir, "movies").select("item_id", column), data_dir)
+
+
+def with_model_keys(events: DataFrame, data_dir: str) -> DataFrame:
+    """Add ``genres``, ``release_year`` and ``rating_month`` to a stream of events."""
+    features = catalog_features(read_table(events.sparkSession, data_dir, "movies"))
+    return _with_movies(events, features, data_dir).withColumn(MONTH.key, month_of_year(F.col("ts")))
+
+
+def _with_movies(events: DataFrame, movies: DataFrame, data_dir: str) -> DataFrame:
+    spark = events.sparkSession
+    has_arrived = Location(spark, data_dir).contains("rating_feed.parquet")
+    probe = read_table(spark, data_dir, "rating_feed").limit(PROBED_EVENTS) if has_arrived else movies.limit(0)
+    return lookup(events, movies, "item_id", counts=probe.groupBy("item_id").agg(F.count("*").alias("n")))
+
+
 def is_on_time() -> Column:
     """Whether an event was received no sooner than its ``ts``, and at most ``MAX_DELAY_HOURS`` after; never null."""
     delay = f"try_subtract(unix_micros(received_at), try_multiply(ts, {MICROS_PER_SECOND}L))"

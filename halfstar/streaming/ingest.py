@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +12,12 @@ from halfstar.functions.catalog import release_year
 from halfstar.functions.dates import month_of_year
 from halfstar.functions.stars import on_scale
 from halfstar.operators.joins import lookup
-from halfstar.operators.upsert import KeyedTable, add_up
-from halfstar.plans.maintenance import current_ratings_table
+from halfstar.sources.store import Store
 from halfstar.sources.tables import RATING_COLUMNS, read_table
 from halfstar.sources.text import LOADED, check_rating_lines, stream_lines
 from halfstar.streaming.feed import drop_redeliveries, stream_feed
-from halfstar.streaming.runner import StreamRunner
+from halfstar.streaming.keyed_state import rating_changes
+from halfstar.streaming.runner import StreamRunner, append_updates, read_latest
 
 
 def stream_ingest_ratings(
@@ -57,25 +56,20 @@ def stream_current_ratings(
 ) -> DataFrame:
     """Keep each movie's number and mean of standing ratings current while users revise and withdraw them.
 
-    ``current_ratings`` holds the latest event per user and movie. Each batch takes the ratings that it replaces out
-    of ``movie_totals`` and puts the new ones in. Copies and outdated events cancel out.
+    The stream's state has the latest event per user and movie. Whenever that changes, the old rating is taken out of
+    the movie's totals and the new one put in. :func:`read_current_ratings` gives them from ``movie_totals``.
     """
     runner = StreamRunner(spark, "current_ratings", output_dir, every)
-    latest = replace(current_ratings_table(runner.store), found_by=["user_id", "item_id"])
-    totals = KeyedTable(runner.store.table("movie_totals"), ["item_id"], add_up)
-
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        # Decimals, so that taking a rating out leaves no rounding error behind.
-        total = f"CAST({sign} * rating AS DECIMAL(38, 18)) AS total"
-        return rows.where("rating IS NOT NULL").selectExpr("item_id", f"{sign}L AS n_users", total)
-
-    def apply(events: DataFrame, batch_no: int) -> None:
-        before = events.limit(0)
-        if latest.exists(before=batch_no):
-            before = latest.read_matching(events, before=batch_no)
-        changes = counted(latest.combine(events.unionByName(before), latest.keys), 1).union(counted(before, -1))
-        run_together(spark, [partial(latest.merge, events, batch_no), partial(totals.merge, changes, batch_no)])
-
-    feed = stream_feed(spark, data_dir).where(on_scale() | F.isnull("rating"))
-    runner.run(feed.select(*RATING_COLUMNS, "event_id"), apply)
-    return totals.read().where("n_users > 0").selectExpr("item_id", "n_users", "double(total) / n_users AS mean_rating")
+    changes = rating_changes(stream_feed(spark, data_dir).where(on_scale() | F.isnull("rating")))
+    # Decimals, so that taking a rating out leaves no rounding error behind.
+    added, removed = (F.coalesce(side, F.lit(0.0)).cast("decimal(20, 18)") for side in ("after", "before"))
+    n_users = (F.count("after") - F.count("before")).alias("n_users")
+    totals = changes.groupBy("item_id").agg(n_users, F.sum((added - removed).cast("decimal(38, 18)")).alias("total"))
+    runner.run(totals, partial(append_updates, runner.store.table("movie_totals")), "update")
+    return read_current_ratings(runner.store)
+
+
+def read_current_ratings(store: Store) -> DataFrame:
+    """``item_id``, ``n_users`` and ``mean_rating`` of each movie with a standing rating, as of the last batch."""
+    totals = read_latest(store.table("movie_totals"), ["item_id"]).where("n_users > 0")
+    return totals.selectExpr("item_id", "n_users", "double(total) / n_users AS mean_rating")

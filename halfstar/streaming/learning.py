@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions.dates import utc_date_of_instant
 from halfstar.functions.sql_text import sql_double
-from halfstar.functions.stars import MAX_RATING, MIN_RATING, clamp
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, EffectModel, Term, attach_effects
-from halfstar.operators.joins import lookup
+from halfstar.functions.stars import MAX_RATING, MIN_RATING, clamp, on_scale
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, EffectModel, Term
+from halfstar.operators.joins import join_matching_nulls, lookup
+from halfstar.operators.ranking import greatest_per_key
 from halfstar.operators.saved_models import load_model
-from halfstar.operators.upsert import KeyedTable, add_up
 from halfstar.plans.serving import current_model
+from halfstar.sources.filesystem import escape_glob
 from halfstar.sources.scratch import materialize
-from halfstar.sources.store import Store
-from halfstar.sources.tables import RATING_COLUMNS, read_table, read_valid_ratings
-from halfstar.streaming.feed import stream_valid_events
-from halfstar.streaming.runner import StreamRunner
+from halfstar.sources.store import VERSION_PATTERN, Store, Table
+from halfstar.sources.tables import MAX_FILE_AGE, RATING_COLUMNS, read_valid_ratings
+from halfstar.streaming.feed import drop_redeliveries, stream_feed, stream_valid_events, with_model_keys
+from halfstar.streaming.runner import StreamRunner, append_updates, read_latest
+
+# A lesson has the residual totals of one key value of one term. The morning's are those before its latest ``day``.
+LESSON_KEY = ("term", "key")
+LESSON_TOTALS = ("n", "total", "day", "morning_n", "morning_total")
 
 
 def stream_item_effects(
@@ -32,14 +38,14 @@ def stream_item_effects(
     :func:`read_item_effects` gives them at any time.
     """
     runner = StreamRunner(spark, "item_effects", output_dir, every)
-    totals = _item_totals(runner.store)
 
-    def add(ratings: DataFrame, version: int) -> None:
-        totals.merge(ratings.selectExpr("item_id", "1L AS n", "rating AS total"), version)
+    def totals_of(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy("item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
-    if not totals.exists():
-        add(read_valid_ratings(spark, data_dir), version=0)
-    runner.run(stream_valid_events(spark, data_dir), lambda events, batch_no: add(events, batch_no + 1))
+    if not runner.store.table("history_totals").newest():
+        runner.store.write("history_totals", totals_of(read_valid_ratings(spark, data_dir)))
+    save = partial(append_updates, runner.store.table("feed_totals"))
+    runner.run(totals_of(stream_valid_events(spark, data_dir)), save, "update")
     return read_item_effects(runner.store)
 
 
@@ -48,15 +54,12 @@ def read_item_effects(store: Store, lam: float = DEFAULT_LAM) -> DataFrame:
 
     Every rating moves the mean and so all effects. That is why totals are stored, and effects derived on reading.
     """
-    totals = _item_totals(store).read()
+    both = store.read("history_totals").unionByName(read_latest(store.table("feed_totals"), ["item_id"]))
+    totals = both.groupBy("item_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     mu = sql_double(totals.selectExpr("sum(total) / sum(n)").first()[0])
     return totals.selectExpr("item_id", "n", f"{mu} AS mu", f"(total - n * {mu}) / (n + {sql_double(lam)}) AS effect")
 
 
-def _item_totals(store: Store) -> KeyedTable:
-    return KeyedTable(store.table("item_totals"), ["item_id"], add_up)
-
-
 def stream_online_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -65,61 +68,103 @@ def stream_online_model(
     It starts from the five-effect model of the history. An event is predicted by the effects as they stood at the
     start of its UTC day of receipt, which makes the error an honest test, and then adds its residuals to their
     totals. So while the feed arrives in order, its cut into files and batches changes nothing. A delayed event is
-    still predicted and learned from, but answers already given stand. :func:`read_online_model` gives the model.
+    predicted and learned from like one of the latest day of its keys. :func:`read_online_model` gives the model.
+
+    Keyed state would send all events of a month through one task. So the stream only looks up the totals of a batch's
+    keys in its state, the batch is joined to them, and the new totals return to the state by way of ``lessons``.
     """
     runner = StreamRunner(spark, "online_model", output_dir, every)
-    store, catalog = runner.store, read_table(spark, data_dir, "movies")
-    start = _with_some_mean(current_model(store, data_dir, ALL_TERMS))
-    predictions = store.table("predictions")
-
-    def begin(effect: Effect) -> None:
-        if not _daily_totals(store, effect.term).exists():
-            history = effect.totals().toDF(effect.term.key, "n", "total").withColumn("day", F.expr("date(NULL)"))
-            _daily_totals(store, effect.term).merge(history, 0)
-
-    def predict_and_learn(events: DataFrame, batch_no: int) -> None:
-        keyed = attach_effects(events, [], catalog, [term.key for term in start.terms])
-        events = materialize(keyed.withColumn("day", utc_date_of_instant(F.col("received_at"))), "keyed")
-        rows, saves = events.withColumn("prediction", start.mean), []
+    start = _with_some_mean(current_model(runner.store, data_dir, ALL_TERMS))
+    predictions, lessons = map(runner.store.table, ("predictions", "lessons"))
+    if not lessons.newest():
+        append_updates(lessons, reduce(DataFrame.union, map(_first_lessons, start.effects)), 0)
+
+    valid = with_model_keys(stream_feed(spark, data_dir).where(on_scale()), data_dir)
+    valid = valid.withColumn("day", utc_date_of_instant(F.col("received_at")))
+    recalled = _recall(valid, start.terms, lessons)
+
+    def predict_and_learn(rows: DataFrame, batch_no: int) -> None:
+        events, known = rows.where("term IS NULL").select(*valid.columns), rows.select(*recalled.columns)
+        n_events, last_absorbed = rows.selectExpr("count_if(term IS NULL)", "coalesce(max(batch_no), 0)").first()
+        if not n_events and batch_no:
+            # Any file, even an empty one, would set off another batch.
+            for table, number in ((predictions, batch_no), (lessons, batch_no + 1)):
+                table.begin(number).commit(schema=table.version(0).manifest["schema"])
+            return
+        # A run that works off a backlog sees only the files that were there at its start.
+        known = reduce(DataFrame.unionByName, map(lessons.read, range(max(last_absorbed, 1), batch_no + 1)), known)
+        scored, learned = events.withColumn("prediction", start.mean), []
         for effect in start.effects:
-            totals, key = _daily_totals(store, effect.term), effect.term.key
-            added = add_up(rows.selectExpr(key, "day", "1L AS n", "rating - prediction AS total"), totals.keys)
-            days = materialize(_with_morning_effect(added, totals.read_matching(events, batch_no + 1), effect), "days")
-            rows = lookup(rows, days.drop("n", "total"), totals.keys, match_null=True, keys_from=events, counts=days)
-            rows = rows.withColumn("prediction", F.expr("prediction + effect")).drop("effect")
-            saves.append(partial(totals.merge, days.drop("effect"), batch_no + 1))
-        answers = rows.select("event_id", *RATING_COLUMNS, "day", clamp(F.col("prediction")).alias("prediction"))
-        run_together(spark, [partial(predictions.write, answers, batch_no), *saves])
-
-    run_together(spark, [partial(begin, effect) for effect in start.effects])
-    runner.run(stream_valid_events(spark, data_dir), predict_and_learn)
+            keys = [effect.term.key, "day"]
+            days = materialize(_learn_by_day(scored, _lessons_of(known, effect), effect), "days")
+            values = days.select(*keys, F.try_divide("morning_total", F.col("morning_n") + effect.lam).alias("effect"))
+            scored = lookup(scored, values, keys, match_null=True, keys_from=events)
+            scored = scored.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
+            latest = greatest_per_key(days.withColumn("day", F.col("counted_on")), keys[:1], ["day"])
+            learned.append(_as_lessons(latest, effect.term))
+        answers = scored.select("event_id", *RATING_COLUMNS, "day", clamp(F.col("prediction")).alias("prediction"))
+        teach = partial(append_updates, lessons, reduce(DataFrame.union, learned), batch_no + 1)
+        run_together(spark, [partial(predictions.write, answers, batch_no), teach])
+
+    runner.run(drop_redeliveries(valid).unionByName(recalled, allowMissingColumns=True), predict_and_learn, "update")
     return predictions.read_all()
 
 
 def read_online_model(store: Store) -> EffectModel:
     """The starting model with everything that has been learned since, the current day included."""
+    lessons = store.table("lessons").read_all()
 
     def updated(effect: Effect) -> Effect:
-        term = effect.term
-        totals = add_up(_daily_totals(store, term).read().select(term.key, "n", "total"), [term.key])
-        return replace(effect, table=totals.toDF(term.key, term.count_column, term.sum_column))
+        totals = _lessons_of(lessons, effect).select(effect.term.key, "n", "total")
+        return replace(effect, table=totals.toDF(*effect.totals().columns))
 
     start = _with_some_mean(load_model(store))
     return replace(start, effects=tuple(map(updated, start.effects)))
 
 
-def _daily_totals(store: Store, term: Term) -> KeyedTable:
-    """The number ``n`` and the ``total`` of each key value's residuals on each ``day``; the history's day is null."""
-    return KeyedTable(store.table(f"daily_{term.name}_totals"), [term.key, "day"], add_up, found_by=[term.key])
+def _recall(events: DataFrame, terms: Sequence[Term], lessons: Table) -> DataFrame:
+    """A stream whose state is each key's newest lesson. It gives those of the keys that a batch's events have."""
+    reader = events.sparkSession.readStream.schema(lessons.read(0).schema).option("maxFileAge", MAX_FILE_AGE)
+    taught = reader.parquet(f"{escape_glob(lessons.location.path)}/{VERSION_PATTERN}")
+    asked = events.select(F.inline(F.array(*(F.struct(*_lesson_key(term)) for term in terms))))
+    return greatest_per_key(taught.unionByName(asked, allowMissingColumns=True), LESSON_KEY, ["batch_no"])
+
+
+def _learn_by_day(scored: DataFrame, known: DataFrame, effect: Effect) -> DataFrame:
+    """For each key value and ``day`` of a batch, the totals before and after the day that it is ``counted_on``."""
+    key = effect.term.key
+    residuals = (F.count("*").alias("new_n"), F.expr("sum(rating - prediction) AS new_total"))
+    added = scored.groupBy(key, "day").agg(*residuals)
+    days = join_matching_nulls(added, known.withColumnRenamed("day", "known_day"), [key], "left")
+    days = days.withColumn("counted_on", F.greatest("day", "known_day"))
+    so_far = Window.partitionBy(key).orderBy(F.unix_date("counted_on"))
+    earlier, totals = so_far.rangeBetween(Window.unboundedPreceding, -1), {}
+    for name in ("n", "total"):
+        at_dawn = F.expr(f"IF(counted_on = known_day, morning_{name}, {name})")
+        totals[f"morning_{name}"] = F.zeroifnull(at_dawn) + F.zeroifnull(F.sum(f"new_{name}").over(earlier))
+        totals[name] = F.zeroifnull(name) + F.sum(f"new_{name}").over(so_far)
+    return days.withColumns(totals).select(key, "counted_on", *LESSON_TOTALS)
+
+
+def _first_lessons(effect: Effect) -> DataFrame:
+    totals = effect.totals().toDF(effect.term.key, "n", "total")
+    undated = totals.selectExpr("*", "date(NULL) AS day", "n AS morning_n", "total AS morning_total")
+    return _as_lessons(undated, effect.term)
+
+
+def _as_lessons(totals: DataFrame, term: Term) -> DataFrame:
+    return totals.select(*_lesson_key(term), *LESSON_TOTALS)
+
+
+def _lesson_key(term: Term) -> list[Column]:
+    return [F.lit(term.name).alias("term"), F.col(term.key).cast("string").alias("key")]
 
 
-def _with_morning_effect(added: DataFrame, stored: DataFrame, effect: Effect) -> DataFrame:
-    """New daily totals with the ``effect`` of all earlier days. A key value has at most two rows per day here."""
-    both = added.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
-    day_number = F.coalesce(F.unix_date("day").cast("bigint"), F.lit(-(2**32)))
-    earlier = Window.partitionBy(effect.term.key).orderBy(day_number).rangeBetween(Window.unboundedPreceding, -1)
-    value = F.sum("total").over(earlier) / (F.sum("n").over(earlier) + effect.lam)
-    return both.withColumn("effect", F.coalesce(value, F.lit(0.0))).where("is_new").drop("is_new")
+def _lessons_of(lessons: DataFrame, effect: Effect) -> DataFrame:
+    """The newest totals of each of an effect's key values, under the key's own name and type."""
+    key, of_term = effect.term.key, lessons.where((F.col("term") == effect.term.name) & F.isnotnull("batch_no"))
+    newest = greatest_per_key(of_term, LESSON_KEY, ["batch_no"])
+    return newest.select(F.col("key").cast(effect.table.schema[key].dataType).alias(key), *LESSON_TOTALS)
 
 
 def _with_some_mean(model: EffectModel) -> EffectModel:

@@ -6,6 +6,7 @@ list is ranked from just those two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +14,12 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions.catalog import genre_labels
-from halfstar.functions.dates import epoch_day, utc_date
+from halfstar.functions.dates import utc_date, utc_date_of_instant
 from halfstar.functions.stars import on_scale
-from halfstar.operators.catalog import count_by_movie
-from halfstar.operators.joins import trim_for
 from halfstar.operators.ranking import TOP_K, first_per_group, top_with_ties
-from halfstar.operators.upsert import KeyedTable, add_up
-from halfstar.sources.scratch import materialize
+from halfstar.operators.upsert import upsert
 from halfstar.sources.store import Table
-from halfstar.sources.tables import read_table
-from halfstar.streaming.feed import drop_redeliveries, is_on_time, stream_feed, stream_valid_events
+from halfstar.streaming.feed import drop_redeliveries, is_on_time, stream_feed, stream_valid_events, with_catalog_column
 from halfstar.streaming.runner import StreamRunner
 
 TREND_DAYS = 7
@@ -33,15 +30,13 @@ def stream_top_titles(
 ) -> DataFrame:
     """Keep ``top_titles`` current: the ten titles with the most valid events in the feed, and any that tie."""
     runner = StreamRunner(spark, "top_titles", output_dir, every)
-    catalog = read_table(spark, data_dir, "movies")
-    counts = KeyedTable(runner.store.table("title_counts"), ["title"], add_up, found_by=["title"])
     top = runner.store.table("top_titles")
 
-    def refresh(events: DataFrame, batch_no: int) -> None:
-        added = count_by_movie(events, trim_for(events, catalog, ["item_id"]))
-        top.write(top_with_ties(_contenders(added.select("title", "n"), counts, top, batch_no), "n", TOP_K), batch_no)
+    def refresh(updated: DataFrame, batch_no: int) -> None:
+        top.write(top_with_ties(_contenders(updated, ["title"], top, batch_no), "n", TOP_K), batch_no)
 
-    runner.run(stream_valid_events(spark, data_dir).select("item_id"), refresh)
+    events = with_catalog_column(stream_valid_events(spark, data_dir).select("item_id"), data_dir, "title")
+    runner.run(events.groupBy("title").agg(F.count("*").alias("n")), refresh, "update")
     return top.read()
 
 
@@ -51,19 +46,17 @@ def stream_trending_movies(
     """Keep ``trending_movies`` current: the ten most-rated movies of each seven-day window, by punctual events."""
     runner = StreamRunner(spark, "trending_movies", output_dir, every)
     trending = runner.store.table("trending_movies")
-    keys = ["window_start", "item_id"]
-    counts = KeyedTable(runner.store.table("window_counts"), keys, add_up, found_by=keys)
-
-    def refresh(events: DataFrame, batch_no: int) -> None:
-        daily = events.groupBy(epoch_day(F.col("ts")).alias("day"), "item_id").agg(F.count("*").alias("n"))
-        windows = daily.selectExpr(f"explode(sequence(day - {TREND_DAYS - 1}, day)) AS first_day", "item_id", "n")
-        added = windows.selectExpr("date_from_unix_date(int(first_day)) AS window_start", "item_id", "n")
-        contenders = _contenders(added, counts, trending, batch_no)
+
+    def refresh(updated: DataFrame, batch_no: int) -> None:
+        contenders = _contenders(updated, ["window_start", "item_id"], trending, batch_no)
         ranked = first_per_group(contenders, ["window_start"], [F.desc("n"), "item_id"], TOP_K)
         trending.write(ranked.select("window_start", "rank", "item_id", "n"), batch_no)
 
-    punctual = stream_feed(spark, data_dir).where(on_scale() & is_on_time())
-    runner.run(drop_redeliveries(punctual.select("event_id", "item_id", "ts")), refresh)
+    punctual = stream_feed(spark, data_dir).where(on_scale() & is_on_time()).select("event_id", "item_id", "ts")
+    week = F.window(F.timestamp_seconds("ts"), f"{TREND_DAYS} days", "1 day")
+    counts = drop_redeliveries(punctual).groupBy(week, "item_id").agg(F.count("*").alias("n"))
+    first_day = utc_date_of_instant(F.col("window.start")).alias("window_start")
+    runner.run(counts.select(first_day, "item_id", "n"), refresh, "update")
     return trending.read()
 
 
@@ -72,33 +65,26 @@ def stream_genre_daily_counts(
 ) -> DataFrame:
     """Keep ``genre_daily_totals`` current from punctual, valid events; the unpunctual go to ``late_events``."""
     runner = StreamRunner(spark, "genre_daily_counts", output_dir, every)
-    catalog = read_table(spark, data_dir, "movies")
-    totals = KeyedTable(runner.store.table("genre_daily_totals"), ["rating_day", "genre"], add_up)
-    late = runner.store.table("late_events")
-
-    def count(events: DataFrame, batch_no: int) -> None:
-        added = (
-            events.where(on_scale() & is_on_time())
-            .groupBy(utc_date(F.col("ts")).alias("rating_day"), "item_id")
-            .agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-            .join(trim_for(events, catalog, ["item_id"]), "item_id", "left")
-            .select("rating_day", F.explode_outer(genre_labels(F.col("genres"))).alias("genre"), "n", "total")
-        )
-        set_aside = events.where(~is_on_time())
-        run_together(spark, [partial(totals.merge, added, batch_no), partial(late.write, set_aside, batch_no)])
-
-    runner.run(drop_redeliveries(stream_feed(spark, data_dir)), count)
-    return totals.read().selectExpr("rating_day", "genre", "n", "total / n AS mean_rating")
-
-
-def _contenders(added: DataFrame, counts: KeyedTable, top_list: Table, batch_no: int) -> DataFrame:
-    """Add a batch's counts, and give the new ``n`` of what it touched and of whatever was on the list before it."""
-    earlier = top_list.newest(before=batch_no)
-    if not earlier:
-        counts.merge(added, batch_no)
-        return counts.read()
-    added = materialize(added, "added")
-    counts.merge(added, batch_no)
-    touched = counts.read_matching(added, before=batch_no + 1)
-    both = touched.union(top_list.scan([earlier]).select(*touched.columns))
-    return both.groupBy(*counts.keys).agg(F.max("n").alias("n"))
+    totals, late = map(runner.store.table, ("genre_daily_totals", "late_events"))
+    feed, keys = stream_feed(spark, data_dir), ["rating_day", "genre"]
+    punctual = with_catalog_column(drop_redeliveries(feed.where(on_scale() & is_on_time())), data_dir, "genres")
+    genre = F.explode_outer(genre_labels(F.col("genres"))).alias("genre")
+    labelled = punctual.select(utc_date(F.col("ts")).alias("rating_day"), genre, "rating")
+    counts = labelled.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+
+    def save(rows: DataFrame, batch_no: int) -> None:
+        updated = rows.where("event_id IS NULL").select(*counts.columns)
+        set_aside = rows.where("event_id IS NOT NULL").select(*feed.columns)
+        run_together(spark, [partial(upsert, totals, updated, keys, ["n"]), partial(late.write, set_aside, batch_no)])
+
+    unpunctual = drop_redeliveries(feed.where(~is_on_time()))
+    runner.run(counts.unionByName(unpunctual, allowMissingColumns=True), save, "update")
+    return totals.read().selectExpr(*keys, "n", "total / n AS mean_rating")
+
+
+def _contenders(updated: DataFrame, keys: Sequence[str], top_list: Table, batch_no: int) -> DataFrame:
+    """The count ``n`` of what a batch touched, and of whatever was on the list before it."""
+    if earlier := top_list.newest(before=batch_no):
+        both = updated.unionByName(top_list.scan([earlier]).drop("rank"))
+        return both.groupBy(*keys).agg(F.max("n").alias("n"))
+    return updated

@@ -8,15 +8,17 @@ it. A repeated batch then supersedes its earlier attempt.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from halfstar.operators.ranking import greatest_per_key
 from halfstar.session import session_defaults
 from halfstar.sources.scratch import materialize, scratch_scope
-from halfstar.sources.store import Store
+from halfstar.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +26,7 @@ STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Applied to each stream where the session says nothing.
 STREAM_DEFAULTS = {
-    # The ids of seen events outgrow any heap.
+    # Seen events and per-user state outgrow any heap.
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -67,6 +69,16 @@ class StreamRunner:
             on_batch(self._spark.createDataFrame([], stream.schema), 0)
 
 
+def append_updates(table: Table, rows: DataFrame, batch_no: int) -> None:
+    """Add the rows that a batch changed to a table, for :func:`read_latest`."""
+    table.write(rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")), batch_no)
+
+
+def read_latest(table: Table, keys: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that changed it."""
+    return greatest_per_key(table.read_all(), keys, ["batch_no"]).drop("batch_no")
+
+
 def _start_with_defaults(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """A stream copies the session's settings as it starts, so they can be taken back right away."""
     defaults = dict(STREAM_DEFAULTS)

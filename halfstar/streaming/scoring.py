@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import run_together
 from halfstar.functions.dates import SECONDS_PER_DAY, utc_date_of_instant
 from halfstar.functions.stars import on_scale
-from halfstar.operators.asof import with_next_event
 from halfstar.operators.effects import ALL_TERMS, ID_TERMS
+from halfstar.operators.joins import lookup
 from halfstar.operators.saved_models import load_model
 from halfstar.operators.scoring import score_requests
-from halfstar.operators.upsert import KeyedTable, add_up, keep_greatest
 from halfstar.plans.serving import current_model
-from halfstar.sources.scratch import materialize
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, stream_table
 from halfstar.streaming.feed import is_on_time, stream_feed, stream_valid_events
-from halfstar.streaming.runner import StreamRunner
+from halfstar.streaming.keyed_state import next_events
+from halfstar.streaming.runner import StreamRunner, append_updates, read_latest
 
 MAX_WAIT_SECONDS = SECONDS_PER_DAY
+MOMENT = ("user_id", "item_id", "ts")
 
 
 def stream_score_requests(
@@ -54,50 +57,41 @@ def stream_rmse_monitor(
     """Keep in ``daily_errors`` the error of the fixed movie and user model on the feed, per UTC day of receipt."""
     runner = StreamRunner(spark, "rmse_monitor", output_dir, every)
     model = current_model(runner.store, data_dir, ID_TERMS)
-    totals = KeyedTable(runner.store.table("daily_errors"), ["received_day"], add_up)
-
-    def measure(events: DataFrame, batch_no: int) -> None:
-        errors = score_requests(model, events).select(
-            utc_date_of_instant(F.col("received_at")).alias("received_day"),
-            F.expr("1L AS n"),
-            F.expr("bigint(n_unseen > 0) AS n_cold"),
-            F.expr("fallback - rating AS error"),
-            F.expr("pow(fallback - rating, 2) AS squared_error"),
-        )
-        totals.merge(errors, batch_no)
-
-    runner.run(stream_valid_events(spark, data_dir), measure)
-    figures = ("sqrt(squared_error / n) AS rmse", "error / n AS mean_error")
-    return totals.read().selectExpr("received_day", "n", "n_cold", *figures)
+    scored = score_requests(model, stream_valid_events(spark, data_dir))
+    figures = scored.groupBy(utc_date_of_instant(F.col("received_at")).alias("received_day")).agg(
+        F.count("*").alias("n"),
+        F.expr("count_if(n_unseen > 0) AS n_cold"),
+        F.expr("sqrt(avg(pow(fallback - rating, 2))) AS rmse"),
+        F.expr("avg(fallback - rating) AS mean_error"),
+    )
+    runner.run(figures, runner.store.table("daily_errors").write, "complete")
+    return runner.store.read("daily_errors")
 
 
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep in ``outcomes``, for each request, the first punctual rating of that user and movie within a day.
+    """Find for each request the first punctual rating of that user and movie within a day, however late either is.
 
-    A stream-to-stream outer join would drop the requests that come after its watermark. So both sides are kept in
-    tables: new requests are matched with all ratings, and earlier requests again when their pair gets a new one.
+    Requests are appended to ``requests``. Those of the same user, movie and second share a row of ``outcomes``, which
+    is renewed if an earlier rating turns up. :func:`read_request_outcomes` gives a row per request at any time.
     """
     runner = StreamRunner(spark, "request_outcomes", output_dir, every)
-    pair = ["user_id", "item_id"]
-    request_columns = ["request_id", *pair, "ts"]
-    lowest_event = F.bitwise_not("event_id")
-    ratings = KeyedTable(runner.store.table("punctual_ratings"), [*pair, "ts"], keep_greatest(lowest_event), pair)
-    earliest_match = keep_greatest(F.negate("wait_seconds"), lowest_event)
-    outcomes = KeyedTable(runner.store.table("outcomes"), ["request_id"], earliest_match, pair)
-
-    def match(arrivals: DataFrame, batch_no: int) -> None:
-        requests = arrivals.where("request_id IS NOT NULL").select(*request_columns)
-        events = arrivals.where("request_id IS NULL").drop("request_id")
-        ratings.merge(events, batch_no)
-        if outcomes.exists(before=batch_no):
-            reopened = outcomes.read_matching(events, before=batch_no)
-            requests = materialize(requests.union(reopened.select(*request_columns)), "requests")
-        candidates = ratings.read_matching(requests, before=batch_no + 1)
-        outcomes.merge(with_next_event(requests, candidates, pair, MAX_WAIT_SECONDS), batch_no)
-
-    asked = stream_table(spark, data_dir, "score_requests").select(*request_columns)
-    rated = stream_feed(spark, data_dir).where(on_scale() & is_on_time()).drop("received_at")
-    runner.run(asked.unionByName(rated, allowMissingColumns=True), match)
-    return outcomes.read().select("request_id", "event_id", "rating", "wait_seconds")
+    requests, outcomes = map(runner.store.table, ("requests", "outcomes"))
+
+    def save(rows: DataFrame, batch_no: int) -> None:
+        arrived = partial(requests.write, rows.where("request_id IS NOT NULL").select("request_id", *MOMENT), batch_no)
+        found = partial(append_updates, outcomes, rows.where("request_id IS NULL").drop("request_id"), batch_no)
+        run_together(spark, [arrived, found])
+
+    asked = stream_table(spark, data_dir, "score_requests").select("request_id", *MOMENT)
+    matches = next_events(asked, stream_feed(spark, data_dir).where(on_scale() & is_on_time()), MAX_WAIT_SECONDS)
+    runner.run(asked.unionByName(matches, allowMissingColumns=True), save, "update")
+    return read_request_outcomes(runner.store)
+
+
+def read_request_outcomes(store: Store) -> DataFrame:
+    """Each ``request_id`` with the ``event_id``, ``rating`` and ``wait_seconds`` of its outcome so far, or nulls."""
+    outcomes = read_latest(store.table("outcomes"), MOMENT)
+    matched = lookup(store.table("requests").read_all(), outcomes, MOMENT)
+    return matched.select("request_id", "event_id", "rating", "wait_seconds")

@@ -4,11 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from halfstar.operators.upsert import KeyedTable, add_up, cut_into_deliveries, keep_greatest
+from halfstar.operators.upsert import cut_into_deliveries, upsert
 from halfstar.sources.filesystem import Location
 from halfstar.sources.scratch import RotatingScratch, materialize, scratch_scope, shared_folder
 from halfstar.sources.store import MissingVersionError, MixedVersionsError, SchemaMismatchError, Store
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import NO_BROADCAST, assert_same_rows, rows_of, settings
 
 
 @pytest.fixture
@@ -92,34 +92,17 @@ def test_the_current_version_is_found_without_listing_them_all(store, monkeypatc
     assert store.table("log").version().number == 2998 and len(looks) < 40
 
 
-def test_a_few_keys_read_only_a_small_part_of_a_large_keyed_table(spark, table, store):
-    totals = KeyedTable(store.table("totals"), ["id"], add_up, found_by=["id"], row_group_bytes=20_000)
-    totals.merge(spark.range(300_000).selectExpr("id", "id AS n"))
-    wanted = [(key,) for key in range(0, 300_000, 20_000)]
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = totals.read_matching(table(wanted, "id bigint"))
-        assert_same_rows(found.collect(), [(key, key) for (key,) in wanted])
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert "Scan parquet" in scan.nodeName() and scan.longMetric("numOutputRows").value() < 30_000
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCAST])
+def test_an_older_change_or_a_failed_merge_leaves_a_table_alone(spark, table, store, session_settings):
+    def merge(changes):
+        with settings(spark, session_settings):
+            upsert(store.table("latest"), changes, ["id"], ["ts"])
 
-
-def test_keyed_totals_survive_repeats_and_rewrites(table, store):
-    totals = KeyedTable(store.table("totals"), ["key"], add_up, found_by=["key"], fold_from=1)
-    for number in (0, 1, 1, 2, 2, 3, 4, 5):
-        totals.merge(table([(None, 1), (None, 1), (str(number), 10)], "key string, n bigint"), number)
-    bases = [version.manifest["builds_on"] for version in totals.table.versions()]
-    assert bases == [[], [0], [0], [0, 2], [0], [0, 4]]
-    assert_same_rows(totals.read(), [(None, 12), *((str(number), 10) for number in range(6))])
-    assert_same_rows(totals.read_matching(table([(None,), ("2",)], "key string"), before=2), [(None, 4)])
-
-
-def test_an_older_change_or_a_failed_merge_leaves_a_keyed_table_alone(spark, table, store):
-    latest = KeyedTable(store.table("latest"), ["id"], keep_greatest("ts"))
-    latest.merge(table([(1, 5), (2, None)], "id bigint, ts bigint"))
-    latest.merge(table([(1, 4), (2, -9)], "id bigint, ts bigint"))
-    with pytest.raises(PySparkException):
-        latest.merge(failing_rows(spark).selectExpr("id", "99L AS ts"))
-    assert_same_rows(latest.read(), [(1, 5), (2, -9)])
+    merge(table([(1, 5), (2, None), (3, 0), (None, 1)], "id bigint, ts bigint"))
+    merge(table([(1, 4), (2, -9), (None, 2), (None, 2)], "id bigint, ts bigint"))
+    with pytest.raises(Exception, match="stopped half way"):
+        merge(failing_rows(spark).selectExpr("id", "99L AS ts"))
+    assert_same_rows(store.read("latest"), [(1, 5), (2, -9), (3, 0), (None, 2)])
 
 
 def test_deliveries_cover_the_whole_range_of_ids_once(table):

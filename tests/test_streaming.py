@@ -10,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.operators.effects import ITEM
+from halfstar.sources import tables
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import ingest, learning, popularity, results_sql, scoring
 from tests import brute_force
 from tests.odd_tables import MARCH, at
-from tests.support import assert_matches_sql, assert_same_rows, check_side_by_side, fetch
+from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, check_side_by_side, fetch, settings
 
 SQL = {
     scoring.stream_request_outcomes: results_sql.REQUEST_OUTCOMES,
@@ -79,6 +80,34 @@ def test_stream_ends_with_the_batch_result(outcomes, job):
     outcomes[job].result()
 
 
+def test_streams_join_tables_that_are_too_large_to_broadcast(spark, odd_dir):
+    jobs = (popularity.stream_top_titles, scoring.stream_rmse_monitor)
+    with settings(spark, NO_BROADCAST), ThreadPoolExecutor() as pool:
+        for job, result in zip(jobs, pool.map(lambda job: job(spark, odd_dir), jobs)):
+            assert_matches_sql(result, SQL[job], odd_dir)
+
+
+def test_late_rows_revise_answers_after_a_flood_of_one_user_and_movie(spark, table, tmp_path):
+    def deliver(events, requests):
+        feed = [(event_id, user, 7, rating, ts, at(ts)) for event_id, user, rating, ts in events]
+        for name, rows in (("rating_feed", feed), ("score_requests", [(n, 1, 7, ts, None) for n, ts in requests])):
+            table(rows, SCHEMAS[name]).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+        jobs = (ingest.stream_current_ratings, scoring.stream_request_outcomes)
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(lambda job: job(spark, str(tmp_path), str(tmp_path / job.__name__)).collect(), jobs))
+
+    # The requests lie just before the start of a span of the state, and the ids are too large for a double.
+    flood = [(2**62 + n, 1, 2.0, 10) for n in range(5, 30_005)]
+    totals, outcomes = deliver([*flood, (1, 2, 5.0, 0)], [(1, -1), (2, 11)])
+    assert totals == [(7, 2, 3.5)]
+    assert_same_rows(outcomes, [(1, 2**62 + 5, 2.0, 11), (2, None, None, None)])
+
+    totals, outcomes = deliver([(2**62 + 3, 1, 1.0, 10), (2, 2, None, 0)], [(3, 10 - 86_400), (4, 9 - 86_400), (5, -1)])
+    assert totals == [(7, 1, 2.0)]
+    revised = [(1, 2**62 + 3, 1.0, 11), (3, 2**62 + 3, 1.0, 86_400), (5, 2**62 + 3, 1.0, 11)]
+    assert_same_rows(outcomes, [*revised, (2, None, None, None), (4, None, None, None)])
+
+
 def test_windows_reach_back_before_1970(spark, table, tmp_path):
     events = table([(1, 1, 7, 3.0, -5, at(-1)), (2, 2, 7, 3.0, 0, at(0))], SCHEMAS["rating_feed"])
     events.write.parquet(str(tmp_path / "rating_feed.parquet"))
@@ -166,3 +195,22 @@ def test_online_model_beats_the_fixed_one_however_the_feed_is_delivered(spark, d
     fixed = dict(fetch(source, results_sql.PREDICTIONS_WITHOUT_LEARNING))
     assert sorted(row.event_id for row in rows) == sorted(fixed)
     assert brute_force.rmse(rows, lambda row: row.prediction) < brute_force.rmse(rows, lambda row: fixed[row.event_id])
+
+
+def test_online_model_learns_between_the_batches_of_one_backlog(spark, table, tmp_path, monkeypatch):
+    rows = {"movies": [[(9, "Nine (1995)", "Saga")]], "ratings": [[(1, 1, 3.0, MARCH)]]}
+    rows["rating_feed"] = [[(day, day + 2, 9, 4.0, None, at(MARCH + day * 86_400))] for day in range(3)]
+    for name, files in rows.items():
+        for file in files:
+            table(file, SCHEMAS[name]).write.mode("append").parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(tables, "MAX_BYTES_PER_BATCH", 1)
+    result = learning.stream_online_model(spark, str(tmp_path), str(tmp_path / "out"))
+
+    # The movie, its genres, its year and the null month are all new, and each event has a new user.
+    totals, expected = [0.0] * 4, []
+    for day in range(3):
+        effects = [total / (day + 4.75) for total in totals]
+        totals = [total + 1 - sum(effects[:term]) for term, total in enumerate(totals)]
+        expected.append((day, 3 + sum(effects)))
+    assert len(Store(spark, str(tmp_path / "out")).table("predictions").versions()) == 3
+    assert_same_rows(result.select("event_id", "prediction"), expected)
