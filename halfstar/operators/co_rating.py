@@ -1,29 +1,30 @@
 """What pairs of movies have in common, as a blocked sparse matrix product instead of a self-join on the user.
 
-Movies are hashed into as many blocks as the measured work needs. A block gets the packed histories of its movies'
-users and adds up their products a few movies at a time, so only what is wanted of the totals leaves the task. Skew
-is handled exactly:
+Movies are hashed to as few tasks as memory and the cores allow. A task gets the packed history of each of its movies'
+users once. It adds up their products in *blocks* of a few movies, which all share those histories, and only what is
+wanted of the totals leaves it. So more products mean more blocks, but no more shuffle. Skew is handled exactly:
 
-* A movie with very many users or products is cut into shards in different blocks, whose totals are added afterwards.
+* A movie with very many users or products is cut into shards in different tasks, whose totals are added afterwards.
 * A long history is packed into several lists, which different tasks send out.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from halfstar.operators import block_product
 from halfstar.operators.joins import lookup
 from halfstar.operators.tiles import tiled_join
-from halfstar.session import shuffle_partitions
-from halfstar.sources.scratch import materialize, materialize_and_measure
+from halfstar.sources.scratch import materialize
 
 # Ship the helper's code with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(block_product)
@@ -38,7 +39,8 @@ class Blocking:
     :param min_users_per_shard: keeps a few users who rate everything from cutting every movie into shards.
     """
 
-    products_per_block: int = 8_000_000
+    entries_per_task: int = 2_000_000
+    products_per_block: int = 1 << 20
     products_per_shard: int = 2_000_000
     min_users_per_shard: int = 16
     max_users_per_shard: int = 50_000
@@ -53,7 +55,7 @@ def co_rating_products(entries: DataFrame, min_common: int, blocking: Blocking =
 
 def multiply_in_blocks(
     entries: DataFrame,
-    kernel: Callable[[pa.Table, pa.Table, int], pa.Table],
+    kernel: Callable[[block_product.Matrix, int], Iterator[pa.Table]],
     min_common: int,
     blocking: Blocking = Blocking(),
     *,
@@ -61,42 +63,42 @@ def multiply_in_blocks(
     askers: DataFrame | None = None,
     later_only: bool = False,
 ) -> DataFrame:
-    """Run a function of :mod:`halfstar.operators.block_product` on every block; materialized.
+    """Run a function of :mod:`halfstar.operators.block_product` in every task; materialized.
 
     :param entries: a row per ``user_id`` and ``item_id``, with ``x`` and any other values. They are read many times.
-    :param askers: distinct ``user_id`` and ``item_id``, for users whose history a movie's block should also get.
+    :param askers: distinct ``user_id`` and ``item_id``, for users whose history a movie's task should also get.
     :param later_only: the kernel pairs a movie only with those of a higher id.
     """
-    spark = entries.sparkSession
-    sizes = entries.groupBy("user_id").agg(F.count("*").alias("n_rated"))
-    sizes, measured = materialize_and_measure(sizes, "history-sizes", work=F.expr("coalesce(sum(pow(n_rated, 2)), 0)"))
+    sizes = materialize(entries.groupBy("user_id").agg(F.count("*").alias("n_rated")), "history-sizes")
     sized = lookup(entries, sizes, "user_id", "inner", counts=sizes.withColumnRenamed("n_rated", "n"))
     anchors = sized.where("n_rated > 1").select("user_id", "item_id", "n_rated", "x")
     if askers is not None:
         anchors = anchors.unionByName(lookup(askers, sizes, "user_id", "inner"), allowMissingColumns=True)
-    anchors, asked = materialize_and_measure(anchors, "anchors", work=F.expr("sum(nvl2(x, 0, n_rated))"))
+    anchors, n_tasks = materialize(anchors, "anchors"), _count_tasks(sizes, blocking.entries_per_task)
 
-    # Blocks don't walk their longest histories.
-    spared = sum(row.n_rated**2 for row in sizes.orderBy(F.desc("n_rated")).limit(min_common - 1).collect())
-    n_products = (measured["work"] - spared + (asked["work"] or 0)) / (2 if later_only else 1)
-    n_blocks = max(math.ceil(n_products / blocking.products_per_block), 2 * spark.sparkContext.defaultParallelism)
     by_work = f"least(sum(n_rated) / {blocking.products_per_shard}, count(*) / {blocking.min_users_per_shard})"
     n_shards = F.expr(f"ceil(greatest({by_work}, count(*) / {blocking.max_users_per_shard})) AS n_shards")
     large = anchors.groupBy("item_id").agg(F.count("*").alias("n"), n_shards).where("n_shards > 1")
     large = materialize(large, "large-movies")
-    block = F.expr(f"int(pmod(xxhash64(item_id, pmod(xxhash64(user_id), n_shards)), {n_blocks}))")
-    placed = lookup(anchors, large.drop("n"), "item_id", counts=large).withColumn("block", block)
+    task = F.expr(f"int(pmod(xxhash64(item_id, pmod(xxhash64(user_id), n_shards)), {n_tasks}))")
+    placed = lookup(anchors, large.drop("n"), "item_id", counts=large).withColumn("task", task)
 
-    n_lists = F.expr(f"ceil(n_rated / {blocking.entries_per_list})")
+    n_lists, columns = F.expr(f"ceil(n_rated / {blocking.entries_per_list})"), entries.drop("user_id").columns
     listed = (rows.withColumn("n_lists", n_lists) for rows in (sized, placed))
-    histories = _histories_per_block(*listed, entries.drop("user_id").columns, later_only)
-    is_partial = "n_shards IS NOT NULL AS is_partial"
-    own = placed.selectExpr("block AS own_block", "user_id AS rater_id", "item_id", "x", is_partial)
-    # Blocks are dealt out in turn. They are few and costly, so hashing them would load the tasks unevenly.
-    n_tasks = shuffle_partitions(spark)
-    own, histories = own.repartitionById(n_tasks, "own_block"), histories.repartitionById(n_tasks, "block")
-    blocks = own.groupBy("own_block").cogroup(histories.groupBy("block"))
-    return materialize(blocks.applyInArrow(lambda own, sent: kernel(own, sent, min_common), schema), "co-ratings")
+    histories = _histories_per_task(*listed, columns, later_only)
+    own = placed.selectExpr("task", "(user_id AS rater_id, item_id, x, n_shards IS NOT NULL AS is_partial) AS anchor")
+    result_schema, products_per_block = to_arrow_schema(StructType.fromDDL(schema)), blocking.products_per_block
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received)
+            of_task = pa.Table.from_struct_array(rows["anchor"].drop_null()), rows.filter(pc.is_null(rows["anchor"]))
+            for totals in kernel(block_product.Matrix(*of_task, products_per_block), min_common):
+                whole = pa.concat_tables([result_schema.empty_table(), totals], promote_options="permissive")
+                yield from whole.to_batches()
+
+    both = own.unionByName(histories, allowMissingColumns=True)
+    return materialize(both.repartitionById(n_tasks, "task").mapInArrow(multiply, schema), "co-ratings")
 
 
 def add_up_shards(products: DataFrame, min_common: int) -> DataFrame:
@@ -105,10 +107,23 @@ def add_up_shards(products: DataFrame, min_common: int) -> DataFrame:
     return pairs.agg(*(F.sum(name).alias(name) for name in ("n_common", "dot"))).where(f"n_common >= {min_common}")
 
 
-def _histories_per_block(entries: DataFrame, anchors: DataFrame, columns: list[str], later_only: bool) -> DataFrame:
-    """For each block, the entries of every user with an anchor in it, as a list for each of the columns.
+def _count_tasks(sizes: DataFrame, entries_per_task: int) -> int:
+    """The number of cores, doubled until the histories that a task gets fit into it.
+
+    A history goes to at most one task per entry. One that goes to all tasks is not helped by more of them, so each
+    counts for a part of the room at most.
+    """
+    n_tasks, length = max(sizes.sparkSession.sparkContext.defaultParallelism, 2), F.col("n_rated")
+    counted = F.least(length, F.lit(entries_per_task / 4))
+    while (sizes.agg(F.sum(counted * F.least(length / n_tasks, F.lit(1)))).first()[0] or 0) > entries_per_task:
+        n_tasks *= 2
+    return n_tasks
+
+
+def _histories_per_task(entries: DataFrame, anchors: DataFrame, columns: list[str], later_only: bool) -> DataFrame:
+    """For each task, the entries of every user with an anchor in it, as a list for each of the columns.
 
-    Each list of a user with ``n`` lists has ``n`` senders, who share the blocks between them.
+    Each list of a user with ``n`` lists has ``n`` senders, who share the tasks between them.
     """
     every_list = F.expr("explode(sequence(0L, n_lists - 1))")
     lists = (
@@ -118,14 +133,14 @@ def _histories_per_block(entries: DataFrame, anchors: DataFrame, columns: list[s
         .select("user_id", "list_no", "sender", *(f"history.{column}" for column in columns))
     )
     orders = (
-        anchors.groupBy("user_id", "n_lists", "block")
+        anchors.groupBy("user_id", "n_lists", "task")
         .agg(F.min("item_id").alias("first_anchor"))
-        .withColumns({"list_no": every_list, "sender": F.expr("block % n_lists")})
+        .withColumns({"list_no": every_list, "sender": F.expr("task % n_lists")})
     )
-    # If pairs belong to their lower movie, a block has no use for what comes before its first one.
+    # If pairs belong to their lower movie, a task has no use for what comes before its first one.
     start = "int(greatest(array_position(item_id, first_anchor), 1))"
     sent = (f"slice({name}, {start}, size({name})) AS {name}" if later_only else name for name in columns)
-    return orders.join(lists, ["user_id", "list_no", "sender"]).selectExpr("block", "user_id", *sent)
+    return orders.join(lists, ["user_id", "list_no", "sender"]).selectExpr("task", "user_id", *sent)
 
 
 def with_both_movies(pairs: DataFrame, movies: DataFrame) -> DataFrame:
@@ -149,8 +164,7 @@ def shared_members(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
 
     def walk(walked: DataFrame, walked_id: str, probed: DataFrame, probed_id: str, chosen: str) -> DataFrame:
         members = tiled_join(pairs.where(chosen), walked, [walked_id])
-        # A set and a member recur at most once for each pair of that set, which adaptive execution evens out.
-        return members.join(probed, [probed_id, "member"])
+        return lookup(members, probed, [probed_id, "member"], "inner")
 
     of_left = walk(left, "left_id", right, "right_id", "left_size <= right_size")
     return of_left.unionByName(walk(right, "right_id", left, "left_id", "left_size > right_size"))

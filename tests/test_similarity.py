@@ -52,6 +52,19 @@ def test_users_who_rate_everything_cause_no_row_per_pair(table, monkeypatch):
     assert max(rows.count() for rows in written) == len(expected)
 
 
+def test_more_blocks_send_no_more_entries_and_only_less_memory_makes_more_tasks(table, monkeypatch):
+    generator = random.Random(0)
+    entries = table([(user, item, 1.0) for user in range(40) for item in generator.sample(range(600), 200)], ENTRIES)
+    route, sent = co_rating._histories_per_task, []
+    monkeypatch.setattr(co_rating, "_histories_per_task", lambda *given: sent.append(route(*given)) or sent[-1])
+    blockings = Blocking(), Blocking(products_per_block=2_000), Blocking(entries_per_task=7_000)
+    usual, *others = (nearest_movies(entries, blocking=blocking).collect() for blocking in blockings)
+    for rows in others:
+        assert_same_rows(rows, usual)
+    few, many, cramped = (rows.selectExpr("count(DISTINCT task)", "sum(size(item_id))").first() for rows in sent)
+    assert many == few and few[1] <= few[0] * 8_000 and cramped[0] > 200
+
+
 def test_neighbours_are_the_same_when_many_movies_are_cut_into_shards(spark, odd_dir):
     ratings, holdout = read_tables(spark, odd_dir, "ratings", "tuning_ratings")
     model, blocking = fit_effects(ratings, terms=ID_TERMS), Blocking(products_per_shard=300, entries_per_list=5)
