@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.audits import audit_catalog, audit_ratings, find_title_variants
+from halfstar.operators.dense_core import MIN_MOVIES, MIN_USERS, mark_core
+from halfstar.sources.scratch import materialize
+from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table
 
 AUDITED_TABLES = ("ratings", "tuning_ratings", "validation_ratings")
@@ -24,3 +27,19 @@ def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the movies that seem to be in the catalog more than once, which divides their ratings and effects."""
     return find_title_variants(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings"))
+
+
+def dense_rating_core(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_movies: int = MIN_MOVIES,
+    min_users: int = MIN_USERS,
+) -> DataFrame:
+    """Drop sparse users and movies until every user left has five movies, and every movie five users.
+
+    The ratings that remain are written as ``core_ratings``. All valid ones are returned, with ``in_core``.
+    """
+    marked = materialize(mark_core(read_table(spark, data_dir, "ratings"), min_movies, min_users), "marked")
+    Store(spark, output_dir).write("core_ratings", marked.where("in_core").drop("in_core"))
+    return marked

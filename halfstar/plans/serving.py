@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
+from halfstar.functions.dates import utc_date_of_instant
+from halfstar.functions.stars import on_scale
 from halfstar.operators.comparison import fit_as_published
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_TERMS, EffectModel, Term
 from halfstar.operators.evaluation import summarize_error
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.insights import effect_changes, list_effects
+from halfstar.operators.revisions import standing_catalog, standing_ratings
 from halfstar.operators.saved_models import load_model, model_notes, save_model
 from halfstar.operators.scoring import score_holdout, score_requests
 from halfstar.operators.tuning import sweep_shrinkage
@@ -21,6 +25,11 @@ from halfstar.sources.scratch import materialize
 from halfstar.sources.store import MissingVersionError, Store
 from halfstar.sources.tables import RATING_COLUMNS, fingerprint_files, read_table, read_tables, small_table
 
+TRIAL_DAYS = 7
+# A candidate must lower the RMSE by more than rounding could.
+MIN_GAIN = 1e-9
+DECISION_SCHEMA = "model string, n_fit bigint, mu double, n bigint, rmse double, is_current boolean"
+
 
 def publish_model(
     store: Store, data_dir: str, terms: Sequence[Term] = ALL_TERMS, lam: float = DEFAULT_LAM
@@ -122,3 +131,49 @@ def model_refresh(
     baseline, new = run_together(spark, [baseline_number, partial(fit_effects, everything, terms=ID_TERMS, lam=lam)])
     save_model(new, store, origin=origin, baseline=baseline)
     return effect_changes(load_model(store, number=baseline), load_model(store))
+
+
+def model_promotion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_days: int = TRIAL_DAYS
+) -> DataFrame:
+    """Let a refitted model replace the serving one only if it predicts the feed's latest UTC days better.
+
+    The serving model is that of the history. The candidate also knows the revisions, withdrawals and catalog edits from
+    before the trial. Each is saved with its catalog, as ``serving_model`` or ``candidate_model``, and judged as read
+    back. The winner becomes ``model`` and ``catalog`` at the same moment as the ``decision`` is written.
+    """
+    store = Store(spark, output_dir)
+    history, feed, movies, changes = read_tables(spark, data_dir, "ratings", "rating_feed", "movies", "movie_changes")
+    received, changed = (F.unix_date(utc_date_of_instant(F.col(name))) for name in ("received_at", "changed_at"))
+    last_day = feed.agg(F.max(received)).first()[0]
+    first_day = math.inf if last_day is None else last_day - trial_days + 1
+    trial = materialize(feed.where(on_scale() & (received >= first_day)).distinct(), "trial")
+
+    def make_current(unit: Store, role: str) -> None:
+        save_model(load_model(store, f"{role}_model"), unit)
+        unit.write("catalog", store.read(f"{role}_catalog"))
+
+    def fit_and_judge(role: str, ratings: DataFrame, catalog: DataFrame) -> tuple:
+        with store.unit() as unit:
+            save_model(fit_effects(ratings, unit.write(f"{role}_catalog", catalog)), unit, f"{role}_model")
+        model = load_model(store, f"{role}_model")
+        scored = score_requests(model, trial, store.read(f"{role}_catalog"))
+        figures = scored.selectExpr("count(*)", "sqrt(avg(pow(fallback - rating, 2)))").first()
+        return role, model.n_rows, model.mu, *figures
+
+    def serving() -> tuple:
+        judged = fit_and_judge("serving", history, movies)
+        with store.unit() as unit:
+            make_current(unit, "serving")
+        return judged
+
+    def candidate() -> tuple:
+        ratings = materialize(standing_ratings(history, feed.where(received < first_day)), "standing-ratings")
+        return fit_and_judge("candidate", ratings, standing_catalog(movies, changes.where(changed < first_day)))
+
+    old, new = run_together(spark, [serving, candidate])
+    has_won = None not in (old[-1], new[-1]) and old[-1] - new[-1] > MIN_GAIN
+    with store.unit() as unit:
+        if has_won:
+            make_current(unit, "candidate")
+        return unit.write("decision", small_table(spark, [(*old, not has_won), (*new, has_won)], DECISION_SCHEMA))

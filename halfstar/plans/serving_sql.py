@@ -1,6 +1,7 @@
 """What the serving jobs return, in DuckDB SQL."""
 
 from halfstar.plans.evaluation_sql import PUBLISHED_MODEL
+from halfstar.plans.maintenance_sql import CATALOG_UPSERT, RATINGS_UPSERT
 from halfstar.plans.shared_sql import (
     ALL_KEYS,
     ID_KEYS,
@@ -10,6 +11,7 @@ from halfstar.plans.shared_sql import (
     clamp,
     fit,
     fitted,
+    rmse,
     scored,
     strict_rmse,
     union,
@@ -55,3 +57,30 @@ MODEL_REFRESH = f"WITH {fit('old', ID_KEYS)}, {fit('new', ID_KEYS, HISTORY_AND_F
         for key in ID_KEYS
     ]
 )
+
+
+def _judged(role: str, ratings: str, catalog: str) -> str:
+    return f"""
+    WITH movies AS (FROM {catalog}), {fit('m', rows=ratings)}
+    SELECT '{role}' AS model, (SELECT count(*) FROM {ratings}) AS n_fit, (SELECT mu FROM m_settings) AS mu,
+           count(*) AS n, {rmse(clamp('fallback'))} AS rmse
+    FROM {scored('m', 'trial', ALL_KEYS)}"""
+
+
+_IN_TRIAL = "{}::DATE > (SELECT last_day - 7 FROM feed_end)"
+
+MODEL_PROMOTION = f"""
+WITH feed_end AS (SELECT max(received_at)::DATE AS last_day FROM rating_feed),
+trial AS (SELECT DISTINCT * FROM {valid('rating_feed')} WHERE {_IN_TRIAL.format('received_at')}),
+early_feed AS (FROM rating_feed WHERE NOT {_IN_TRIAL.format('received_at')}),
+early_changes AS (FROM movie_changes WHERE ({_IN_TRIAL.format('changed_at')}) IS NOT TRUE),
+old_movies AS MATERIALIZED (FROM movies),
+new_ratings AS MATERIALIZED ({RATINGS_UPSERT.replace('rating_feed', 'early_feed')}),
+new_movies AS MATERIALIZED ({CATALOG_UPSERT.replace('movie_changes', 'early_changes')}),
+serving AS ({_judged('serving', TRAIN, 'old_movies')}),
+candidate AS ({_judged('candidate', 'new_ratings', 'new_movies')}),
+decision AS (SELECT coalesce(serving.rmse - candidate.rmse > 1e-9, false) AS has_won FROM serving, candidate)
+SELECT serving.*, NOT has_won AS is_current FROM serving, decision
+UNION ALL
+SELECT candidate.*, has_won FROM candidate, decision
+"""

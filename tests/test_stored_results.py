@@ -9,6 +9,8 @@ from halfstar.operators.saved_models import WrongModelError, load_model
 from halfstar.plans import exploration, exploration_sql, holdouts, maintenance, maintenance_sql, serving, serving_sql
 from halfstar.plans.shared_sql import ON_SCALE
 from halfstar.sources.store import Store
+from halfstar.sources.tables import SCHEMAS
+from tests.odd_tables import MARCH, at
 from tests.support import assert_matches_sql, assert_same_rows, fetch, rows_of
 
 
@@ -56,6 +58,31 @@ def test_a_refresh_leaves_a_model_of_other_terms_alone(spark, odd_dir, tmp_path)
     assert len(load_model(Store(spark, str(tmp_path))).terms) == 5
 
 
+@pytest.mark.parametrize("stars, winner, title", [(5.0, "candidate", "New"), (1.0, "serving", "Old"), (None,) * 3])
+def test_only_a_better_candidate_becomes_current_with_its_catalog(spark, table, tmp_path, stars, winner, title):
+    later, revisions = MARCH + 7 * 86_400, [(1, 1, 1, 4.0, 1, at(MARCH)), (2, 2, 1, None, 1, at(MARCH))]
+    rows = {
+        "ratings": [(1, 1, 2.0, 0), (2, 1, 2.0, 0)],
+        "movies": [(1, "Old", None)],
+        "movie_changes": [(1, 1, "New", None, False, at(MARCH)), (2, 1, "Newest", None, False, at(later))],
+        "rating_feed": [*revisions, (3, 3, 1, stars, 1, at(later))] * 2,
+    }
+    for name, of_table in (rows if stars else rows | {"rating_feed": []}).items():
+        table(of_table, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    decision = serving.model_promotion(spark, str(tmp_path), str(tmp_path / "out"))
+
+    store = Store(spark, str(tmp_path / "out"))
+    if stars:
+        fits = [("serving", 2, 2.0), ("candidate", 1, 4.0)]
+        assert_same_rows(decision, [(role, n, mu, 1, abs(mu - stars), role == winner) for role, n, mu in fits])
+        assert [load_model(store, f"{role}_model").mu for role, *_ in fits] == [2.0, 4.0]
+        assert load_model(store).mu == load_model(store, f"{winner}_model").mu
+        assert store.read("catalog").first().title == title
+    else:
+        assert_same_rows(decision, [("serving", 2, 2.0, 0, None, True), ("candidate", 2, 2.0, 0, None, False)])
+        assert store.read("candidate_catalog").first().title == "Newest"
+
+
 def test_a_stopped_rerun_with_another_seed_leaves_the_earlier_split_whole(spark, odd_dir, tmp_path, monkeypatch):
     def stored():
         parts = Store(spark, str(tmp_path)).read_together(holdouts.SPLIT_TABLES)
