@@ -8,6 +8,7 @@ bitmaps and then verified in full.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.linkage import smallest_reachable
-from halfstar.llm.rows import narrow_to, one_row_per_id, settle
+from halfstar.llm.rows import narrow_to, one_row_per_id, settle, settle_and_measure
 from halfstar.llm.shingles import BITMAP_WORDS, BYTES_PER_BLOCK, shingle_profiles
 from halfstar.operators.joins import lookup
 from halfstar.operators.tiles import TILE, tile_by_sizes
@@ -25,8 +26,11 @@ log = logging.getLogger(__name__)
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# At a crowded shingle, a set first meets about so many others, and so many times more in each further pass.
-MEETINGS = 64
+# At a crowded shingle, a set first meets about so many others. Later passes may expect so many links for each set.
+FIRST_MEETINGS = 16
+LINKS_PER_SET = 2
+# Of its candidates, a cluster has so many verified before it is contracted.
+PARTNERS = 3
 # A group carries its members' bitmaps, so a larger one is hashed into chunks of about this size.
 MEMBERS_PER_CHUNK = 32
 
@@ -37,7 +41,8 @@ class JaccardJoin:
 
     Words are runs of anything but ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle
     is one shingle. A null text or one without words has no shingles and no links. Shingles are compared by 64-bit
-    hashes. Rows that share an id count as one (see :func:`one_row_per_id`); rows without an id have no links.
+    hashes. Rows that share an id count as one (see :func:`one_row_per_id`); rows without an id have no links. A very
+    long text is compared whole, in one task. An empty table gives no rows, and other columns are ignored.
     """
 
     profiles: DataFrame
@@ -76,38 +81,46 @@ class JaccardJoin:
         """
         groups = _pack(self._placed_in(self._groups()).withColumn("cluster", F.col("leader")))
         postings = self._postings(groups.withColumn("cluster", F.col("id")))
-        within = self._expand(groups.selectExpr("struct(size, members) AS x", "struct(size, members) AS y"))
-        return self._verify(self._candidates(postings, _contested(postings)).union(within))
+        within = self._expand(groups.select(*(F.struct("size", "cluster", "members").alias(side) for side in "xy")))
+        return self._verify(self._candidates(postings, _contested(postings)[0]).union(within).select("a", "b"))
 
     def components(self) -> DataFrame:
         """Per document ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-        found = settle(smallest_reachable(self.spanning_links()).toDF("set_id", "component_id"), "components")
+        found = self.clusters().where("id != cluster").toDF("set_id", "component_id")
         joined = lookup(self.memberships(), found, "set_id", counts=self.sets.withColumnRenamed("id", "set_id"))
         return joined.select("doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id"))
 
-    def spanning_links(self) -> DataFrame:
-        """Enough of :meth:`links` to connect all that those connect. Sets connected so far are one *cluster*.
+    def clusters(self) -> DataFrame:
+        """Each set's ``id``, and as ``cluster`` the smallest that links lead to. Only a few links per set are found.
 
-        First each set is verified against the leader of its group, and each group against a leader for each shingle
-        of its prefix. That gathers even a huge crowd of close copies into a cluster at a linear cost. The join then
-        runs only between different clusters, for which a group is split by the clusters of its members. A looser
-        crowd is joined in growing parts, each of which merges clusters and so shrinks the next. The last pass
-        always covers every pair that is left.
+        Every pass verifies a few partners of each cluster, and contracts the clusters that link. In the first, a set
+        meets the leader of its group, and a group those of two shingles of its prefix. Then groups are split by
+        cluster, and meet a growing share of the others at each shingle. Once they have met all, every candidate whose
+        clusters are still apart is verified, so nothing is missed.
+
+        If a share ``p`` of the pairs has made ``m`` merges, at most about ``m / p`` links remain between clusters
+        (Karger, Klein and Tarjan, 1995). That says how far the share may grow while the links stay linear.
         """
         groups = self._groups()
-        sets = self._placed_in(groups)
-        links, contested = self._verify(self._leader_pairs(groups).union(sets.select("id", "leader"))), None
+        sets, n_sets = self._placed_in(groups), self.sets.count()
+        links = self._verify(self._leader_pairs(groups).union(sets.select("id", "leader")))
+        clusters, _ = _contract(self.sets.selectExpr("id", "id AS cluster"), links.select("a", "b"))
+        meetings, contested = FIRST_MEETINGS, None
         for attempt in count(1):
-            clustered = sets.join(smallest_reachable(links).withColumnRenamed("node", "id"), "id", "left")
-            postings = self._postings(_pack(clustered.withColumn("cluster", F.coalesce("component_id", "id"))))
-            contested = _contested(postings if contested is None else narrow_to(postings, "shingle", contested))
-            if crowding := contested.agg(F.expr("coalesce(max(n_pairs / n), 0)")).first()[0]:
-                log.info("at the most crowded shingle, a set meets %.0f of different clusters", crowding)
-                draw = F.xxhash64("id", F.lit(attempt)) / 2.0**64 + 0.5
-                takes_part = draw * F.expr("n_pairs / n_sets") <= MEETINGS**attempt
-                links = links.union(self._verify(self._candidates(postings, contested, takes_part)))
-            if crowding <= MEETINGS**attempt:
-                return links
+            postings = self._postings(_pack(sets.join(clusters, "id")))
+            postings = postings if contested is None else narrow_to(postings, "shingle", contested)
+            contested, n_cells = _contested(postings, meetings)
+            if not n_cells:
+                return clusters
+            log.info("at the most crowded shingle, one in %d pairs of different clusters meets", n_cells)
+            candidates = settle(self._candidates(postings, contested, seed=attempt), "candidates")
+            tried = settle(_a_few_partners(candidates), "partners")
+            clusters, n_merges = _contract(clusters, self._verify(tried).select("x_cluster", "y_cluster"))
+            if n_cells == 1:
+                rest = settle(_still_apart(candidates.join(tried, ["a", "b"], "anti"), clusters), "open-pairs")
+                links = rest if rest.isEmpty() else self._verify(rest)
+                return _contract(clusters, links.select("x_cluster", "y_cluster"))[0]
+            meetings *= LINKS_PER_SET * n_sets / (n_merges + 1)
 
     def _groups(self) -> DataFrame:
         sizes = (F.min("id").alias("id"), F.count("*").alias("n"))
@@ -140,7 +153,7 @@ class JaccardJoin:
         return enough_left & (F.col("x.cluster") != F.col("y.cluster"))
 
     def _leader_pairs(self, groups: DataFrame) -> DataFrame:
-        """Each group with the smallest group that has indexed one of its shingles."""
+        """Each group with the smallest groups that have indexed its first and its last shingle that may link."""
         postings = self._postings(groups.withColumn("cluster", F.col("id")))
         posting = F.struct("id", "size", "left", "cluster")
         leader = F.min_by(posting, F.when(F.col("indexed"), F.struct("size", "id"))).alias("y")
@@ -148,22 +161,24 @@ class JaccardJoin:
         leaders = settle(leaders, "leaders")
         followers = postings.select("shingle", posting.alias("x"))
         pairs = lookup(followers, leaders.drop("n"), "shingle", "inner", counts=leaders)
-        return pairs.where(self._may_link()).selectExpr("x.id AS a", "y.id AS b")
-
-    def _candidates(self, postings: DataFrame, contested: DataFrame, takes_part: Column | str = "true") -> DataFrame:
-        """Expand all pairs of groups from different clusters that pass the filters at their first common shingle.
+        ends = F.expr("array(max_by(y.id, x.left), min_by(y.id, x.left)) AS ends")
+        return pairs.where(self._may_link()).groupBy("x.id").agg(ends).selectExpr("id AS a", "explode(ends) AS b")
 
-        The largest cluster of a shingle meets only the outsiders, so its own pairs are never formed.
+    def _candidates(self, postings: DataFrame, contested: DataFrame, seed: int = 0) -> DataFrame:
+        """Expand the pairs of groups from different clusters that pass the filters at their first common shingle.
 
-        :param takes_part: which postings may be the smaller side of a pair.
+        The largest cluster of a shingle meets only the outsiders, so its own pairs are never formed. Where a shingle
+        has several cells, the groups are dealt into them at random and meet only those of their own.
         """
         postings = narrow_to(postings, "shingle", contested)
         postings = lookup(postings, contested.withColumnRenamed("n", "n_sets"), "shingle", "inner", counts=contested)
-        about = ("shingle", "n_sets", "n_outside")
+        n_cells = F.col("n_cells")
+        cell = F.floor(F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 32) / 2.0**32 * n_cells)
+        of_cell = {name: F.col(name) / n_cells for name in ("n_sets", "n_outside")}
+        postings, about = postings.withColumns({"cell": cell, **of_cell}), ("shingle", "cell", *of_cell)
         posting = F.struct("id", "size", "left", "cluster", "previous", "members")
         is_inside = F.expr("cluster = largest")
-        indexed = postings.where("indexed").where(takes_part)
-        indexed = indexed.select(*about, is_inside.alias("inside"), posting.alias("x"))
+        indexed = postings.where("indexed").select(*about, is_inside.alias("inside"), posting.alias("x"))
         sides_to_meet = F.when(is_inside, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
         probing = postings.select(*about, F.explode(sides_to_meet).alias("inside"), posting.alias("y"))
         sizes = (F.expr("IF(inside, n_sets, n_outside)"), F.expr("IF(inside, n_outside, n_sets)"))
@@ -174,14 +189,14 @@ class JaccardJoin:
         some_agree = F.expr(f"""CASE
             WHEN size(x.members) + size(y.members) = 2 THEN {self._bitmaps_agree("x.members[0]", "y.members[0]")}
             ELSE exists(x.members, a -> exists(y.members, b -> {self._bitmaps_agree("a", "b")})) END""")
-        pairs = indexed.join(probing, ["shingle", "inside", *TILE])
+        pairs = indexed.join(probing, ["shingle", "cell", "inside", *TILE])
         return self._expand(pairs.where(self._may_link() & may_be_first & some_agree))
 
     def _expand(self, pairs: DataFrame) -> DataFrame:
-        """The members ``a`` and ``b`` of the groups ``x`` and ``y`` whose bitmaps agree."""
+        """The members ``a`` and ``b`` of the groups ``x`` and ``y`` whose bitmaps agree, with the groups' clusters."""
         partners = f"filter(y.members, b -> {self._bitmaps_agree('a', 'b')})"
         members = f"flatten(transform(x.members, a -> transform({partners}, b -> (a.id, b.id))))"
-        return pairs.selectExpr(f"inline({members}) AS (a, b)")
+        return pairs.selectExpr(f"inline({members}) AS (a, b)", "x.cluster AS x_cluster", "y.cluster AS y_cluster")
 
     def _bitmaps_agree(self, a: str, b: str) -> str:
         """SQL for whether a member of ``x`` and one of ``y`` differ in few enough bits to be linked."""
@@ -190,7 +205,9 @@ class JaccardJoin:
         return f"({n_differing}) * {bottom + top}L <= (x.size + y.size) * {bottom - top}"
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        pairs = settle(pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "pairs")
+        """The distinct pairs that are links, as ``a < b`` with their other columns and the ``similarity``."""
+        pairs = pairs.where("a != b").withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+        pairs = settle(pairs.distinct(), "pairs")
         involved = pairs.selectExpr("explode(array(a, b)) AS doc_id")
         joined, profiles = pairs, narrow_to(self.profiles.dropna(subset="set_key"), "doc_id", involved)
         for side in "ab":
@@ -198,9 +215,9 @@ class JaccardJoin:
             joined = lookup(joined, shingles, side, "inner", keys_from=pairs)
         # A generator keeps the optimizer from intersecting the sets a second time for the filter.
         sizes = "(size(array_intersect(of_a, of_b)), bigint(size(of_a)) + size(of_b))"
-        counted = joined.selectExpr("a", "b", f"inline(array({sizes})) AS (overlap, total)")
+        counted = joined.selectExpr(*pairs.columns, f"inline(array({sizes})) AS (overlap, total)")
         linked = counted.where(self._suffices(F.col("overlap"), F.col("total")))
-        return settle(linked.selectExpr("a", "b", "overlap / (total - overlap) AS similarity"), "links")
+        return settle(linked.selectExpr(*pairs.columns, "overlap / (total - overlap) AS similarity"), "links")
 
 
 def drop_near_duplicates(
@@ -226,8 +243,34 @@ def _pack(sets: DataFrame) -> DataFrame:
     return settle(packed, "packed-groups")
 
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The shingles at which different clusters meet, with their ``n`` sets, ``largest`` cluster and ``n_pairs``."""
+def _a_few_partners(candidates: DataFrame) -> DataFrame:
+    """For each cluster at most ``PARTNERS`` of its candidates, drawn by a hash. Tasks pick their own first."""
+    pair, draw = F.struct(*candidates.columns), F.xxhash64("a", "b")
+    ends = candidates.withColumn("end", F.explode(F.array("x_cluster", "y_cluster")))
+    return ends.groupBy("end", F.pmod(draw, F.lit(PARTNERS))).agg(F.min_by(pair, draw).alias("pair")).select("pair.*")
+
+
+def _still_apart(pairs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The pairs of sets whose clusters differ, with those clusters."""
+    with_first = lookup(pairs.select("a", "b"), clusters.toDF("a", "x_cluster"), "a")
+    return lookup(with_first, clusters.toDF("b", "y_cluster"), "b", keys_from=pairs).where("x_cluster != y_cluster")
+
+
+def _contract(clusters: DataFrame, links: DataFrame) -> tuple[DataFrame, int]:
+    """The sets' clusters after merging the two of each link, and how many clusters fewer there are."""
+    if links.isEmpty():
+        return clusters, 0
+    merges = smallest_reachable(links.toDF("a", "b")).where("node != component_id").toDF("cluster", "merged")
+    merges, n_merges = settle_and_measure(merges, "merges", F.count("*"))
+    merged = lookup(clusters, merges, "cluster").selectExpr("id", "coalesce(merged, cluster) AS cluster")
+    return settle(merged, "clusters"), n_merges
+
+
+def _contested(postings: DataFrame, meetings: float = math.inf) -> tuple[DataFrame, int]:
+    """The shingles at which different clusters meet, with their ``n`` sets, ``largest`` cluster and ``n_cells``.
+
+    A cell has about ``meetings`` sets, or more if few of their pairs are open. The number is the most cells of any.
+    """
     of_clusters = postings.groupBy("shingle", "cluster").agg(
         F.sum("n").alias("n_sets"), F.expr("double(sum(IF(indexed, n, 0))) AS n_indexed")
     )
@@ -237,4 +280,6 @@ def _contested(postings: DataFrame) -> DataFrame:
         F.expr("sum(n_sets) - max_by(n_sets, (n_indexed * n_sets, cluster)) AS n_outside"),
         F.expr("sum(n_indexed) * sum(n_sets) - sum(n_indexed * n_sets) AS n_pairs"),
     )
-    return settle(of_shingles.where("n_pairs > 0"), "contested")
+    n_cells = F.greatest(F.ceil(F.least(F.col("n") / meetings, F.expr("n_pairs / n") / FIRST_MEETINGS)), F.lit(1))
+    contested = of_shingles.where("n_pairs > 0").withColumn("n_cells", n_cells).drop("n_pairs")
+    return settle_and_measure(contested, "contested", F.expr("coalesce(max(n_cells), 0)"))

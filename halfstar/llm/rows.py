@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.session import session_defaults, shuffle_partitions
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import materialize, materialize_and_measure
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # It bounds what narrow_to() broadcasts.
@@ -33,6 +34,13 @@ def settle(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def settle_and_measure(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like :func:`settle`, and also give an aggregate of the rows as they are written."""
+    with session_defaults(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        table, measured = materialize_and_measure(rows, label, value=aggregate)
+    return table, measured["value"]
+
+
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Of rows that share an id, the least when written out as text. Rows without an id all stay.
 
