@@ -4,17 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from halfstar.llm.rows import unused_name
 
+T = TypeVar("T")
+
 BYTES_PER_PIECE = 1 << 20
 
 
@@ -48,6 +51,19 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives what ``make`` made in their Python worker, for all its tasks of the stage."""
+    # A worker keeps its own copy of a broadcast value until it gets a task that doesn't use it.
+    shelf = spark.sparkContext.broadcast([])
+
+    def made() -> T:
+        if not shelf.value:
+            shelf.value.append(make())
+        return shelf.value[0]
+
+    return made
+
+
 def release_memory() -> None:
     """Return freed memory to the system. Workers are reused, and would keep each allocator's highest mark for good."""
     pa.default_memory_pool().release_unused()

@@ -1,7 +1,7 @@
 """Tokenizers of the ``tokenizers`` and ``sentencepiece`` libraries, from Arrow texts to Arrow lists of ids.
 
 An encoder carries the content of its file, so executors need no copy of it. Where a tokenizer is known never to look
-across the space before a word, each task asks the library only once for each distinct word. The ids are the same.
+across the space before a word, the library is asked only for words that aren't remembered. The ids are the same.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -19,16 +20,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from halfstar.llm.batches import binary_array, bounds_of, bytes_of, list_array, sizes_of
 
 # They bound a task's memory and don't change any id.
-MAX_REMEMBERED_BYTES = 32 << 20
+MAX_REMEMBERED_BYTES = 12 << 20
 WORDS_PER_STRING = 128
 STRINGS_PER_CALL = 32
 
 PIECE_SPACE = "▁"
 
+# A word of Latin letters with at most a full stop or comma, and the bytes of a token that could join two of its parts.
+PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+JOINS_PLAIN_PARTS = re.compile(rb"([A-Za-z]|(^|\xc3)[\x80-\xbf])[., ]|[.,] ")
+
 Encode = Callable[[pa.Array], pa.Array]
 
 
@@ -53,7 +59,7 @@ class JsonEncoder:
         return _byte_level_spellings(Tokenizer.from_str(self.definition))
 
     def start(self) -> Encode:
-        """The function that encodes texts without nulls. Call this once in each task."""
+        """The function that encodes texts without nulls. Call this once in each worker."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
@@ -61,22 +67,20 @@ class JsonEncoder:
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = not self.reads_special_tokens
 
-        def encode(texts: pa.Array) -> pa.Array:
-            calls = batched(texts.cast(pa.large_string()).to_pylist(), STRINGS_PER_CALL)
-            encodings = (tokenizer.encode_batch_fast(strings, add_special_tokens=False) for strings in calls)
-            return _as_lists([encoding.ids for encoding in chain.from_iterable(encodings)])
-
         if not self._is_wordwise():
-            return encode
-        n_bytes = sizes_of(_byte_level_spellings(tokenizer))
+            return partial(_encode_strings, tokenizer)
+        spellings = _byte_level_spellings(tokenizer)
+        n_bytes, of_plain = sizes_of(spellings), tokenizer
+        if not (tokenizer.model.ignore_merges or any(map(JOINS_PLAIN_PARTS.search, spellings.to_pylist()))):
+            # The split pattern takes half of the time, and here it would only cut where nothing can merge.
+            of_plain = Tokenizer(tokenizer.model)
+            of_plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
 
         def encode_words(words: pa.Array) -> pa.Array:
-            """The library spends much on each string, so words are sent in runs and told apart by their lengths."""
-            data, bounds = bytes_of(words)
-            breaks = ~_starts_word(data, bounds)[bounds]
-            breaks[::WORDS_PER_STRING] = True
-            ids = encode(binary_array(data, bounds[breaks])).values.to_numpy()
-            return list_array(ids, np.searchsorted(bounds_of(n_bytes[ids]), bounds))
+            is_plain = np.asarray(pc.match_substring_regex(words.cast(pa.large_string()), PLAIN_WORD), dtype=bool)
+            others = _encode_in_runs(tokenizer, n_bytes, words.filter(~is_plain))
+            both = pa.concat_arrays([others, _encode_in_runs(of_plain, n_bytes, words.filter(is_plain))])
+            return both.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
 
         return _WordMemory(encode_words).encode
 
@@ -85,7 +89,8 @@ class JsonEncoder:
         splitter = config.get("pre_tokenizer") or {}
         added = config.get("added_tokens", [])
         return (
-            splitter.get("type") == "ByteLevel"
+            config["model"].get("type", "BPE") == "BPE"
+            and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (splitter.get("add_prefix_space") or config.get("normalizer"))
             and not any(map(config["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
@@ -118,7 +123,7 @@ class PieceEncoder:
         return pa.array(map(spell, range(len(model))), pa.binary())
 
     def start(self) -> Encode:
-        """The function that encodes texts without nulls. Call this once in each task."""
+        """The function that encodes texts without nulls. Call this once in each worker."""
         model = SentencePieceProcessor(model_proto=self.definition)
 
         def encode(texts: pa.Array) -> pa.Array:
@@ -165,6 +170,21 @@ class _WordMemory:
         self._words, self._ids = pa.array([], pa.large_binary()), _as_lists([])
 
 
+def _encode_strings(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    calls = batched(texts.cast(pa.large_string()).to_pylist(), STRINGS_PER_CALL)
+    encodings = (tokenizer.encode_batch_fast(strings, add_special_tokens=False) for strings in calls)
+    return _as_lists([encoding.ids for encoding in chain.from_iterable(encodings)])
+
+
+def _encode_in_runs(tokenizer: Tokenizer, n_bytes: np.ndarray, words: pa.Array) -> pa.Array:
+    """The library spends much on each string, so words are sent in runs and told apart by their tokens' lengths."""
+    data, bounds = bytes_of(words)
+    breaks = ~_starts_word(data, bounds)[bounds]
+    breaks[::WORDS_PER_STRING] = True
+    ids = _encode_strings(tokenizer, binary_array(data, bounds[breaks])).values.to_numpy()
+    return list_array(ids, np.searchsorted(bounds_of(n_bytes[ids]), bounds))
+
+
 def _starts_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each offset, whether a space stands there that ends no text and follows what is surely no white space.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import binary_array, bytes_of, cut_by_size, releasing_memory, sizes_of, with_computed
+from halfstar.llm.batches import binary_array, bytes_of, cut_by_size, once_per_worker, releasing_memory, sizes_of
 from halfstar.llm.bit_packing import HEADER_BYTES, TokenFile, bits_for, build_file
 from halfstar.llm.encoders import Encode, Encoder
 from halfstar.llm.rows import readable_text, settle
@@ -26,7 +26,7 @@ from halfstar.operators.ranking import with_running_count
 from halfstar.sources.filesystem import escape_glob
 
 IDS_PER_FILE = 1 << 22
-TEXT_BYTES_PER_PIECE = 4 << 20
+TEXT_BYTES_PER_PIECE = 2 << 20
 IDS_PER_BATCH = 1 << 20
 
 HEADER_SCHEMA = "part int, number int, n_ids bigint, first_id bigint, last_id bigint"
@@ -46,7 +46,7 @@ class TokenStore:
 
         A null or empty text is the end id alone, and bytes that aren't UTF-8 are read as the replacement character.
         Every row is written, repeated ones too. Rows without a ``doc_id`` come first, and those that share one are
-        ordered by a hash of their ids. A very long text makes its file longer than ``ids_per_file``. An empty table
+        ordered by a hash of their text. A very long text makes its file longer than ``ids_per_file``. An empty table
         gives a store without documents. Other columns are ignored.
         """
         if end_id < 0:
@@ -54,13 +54,15 @@ class TokenStore:
         bits = bits_for(max(len(encoder.spellings()), end_id + 1))
         id_type = np.min_scalar_type((1 << bits) - 1)
         texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
-        encode = _DocumentEncoder(encoder, end_id, id_type)
-        encoded = with_computed(texts, encode, [F.col("text")], "ids binary", TEXT_BYTES_PER_PIECE).drop("text")
-        # The serial number lets the sort spread any number of identical rows over its tasks.
-        ties = {"digest": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
-        ordered = settle(encoded.withColumns(ties), "token-ids").orderBy("doc_id", *ties).drop(*ties)
+        # The input partition lets the sort spread any number of identical rows over its tasks.
+        ties = {"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}
+        ordered = texts.withColumns(ties).orderBy("doc_id", *ties).drop(*ties)
+        started = once_per_worker(docs.sparkSession, encoder.start)
 
-        files = ordered.mapInArrow(partial(_build_files, id_type, bits, ids_per_file), "content binary")
+        def encode_into_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _build_files(id_type, bits, ids_per_file, _encoded(started(), end_id, id_type, batches))
+
+        files = ordered.mapInArrow(encode_into_files, "content binary")
         # The text writer stores a value's bytes as they are, followed by a line feed that readers pass over.
         writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
         writer.text(f"{path}/ids", compression="none")
@@ -98,21 +100,16 @@ class TokenStore:
         return running.selectExpr("file_name", "first_id", "last_id", "n_ids", "n_up_to - n AS start")
 
 
-@dataclass
-class _DocumentEncoder:
-    encoder: Encoder
-    end_id: int
-    id_type: np.dtype
-
-    @cached_property
-    def _encode(self) -> Encode:
-        return self.encoder.start()
-
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        lists = self._encode(texts)
-        bounds = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy().astype(self.id_type), bounds[1:], self.end_id)
-        return [binary_array(ids, bounds + np.arange(len(bounds)))]
+def _encoded(
+    encode: Encode, end_id: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, stop in cut_by_size(sizes_of(batch["text"]), TEXT_BYTES_PER_PIECE):
+            lists = encode(batch["text"][start:stop])
+            bounds = lists.offsets.to_numpy()
+            ids = np.insert(lists.values.to_numpy().astype(id_type), bounds[1:], end_id)
+            ended = binary_array(ids, bounds + np.arange(len(bounds)))
+            yield pa.record_batch({"doc_id": batch["doc_id"][start:stop], "ids": ended})
 
 
 def _build_files(

@@ -9,7 +9,7 @@ from halfstar.llm.encoders import JsonEncoder, PieceEncoder
 from halfstar.llm.inputs import BYTE_LEVEL_FILE, PIECE_FILE, tokenizer_file
 from tests.llm.support import piece_model
 
-PARTS = [*" \n\t\r\0\x1c\x7f\x85\xa0 　▁éÀя漢🙂7.'", "  ", " ", " the", "a", "'s", "<|endoftext|>", "<s>"]
+PARTS = [*" \n\t\r\0\x1c\x7f\x85\xa0 　▁éÀя漢🙂7.,×ÿ'", "  ", " ", " the", "a", "'s", "<|endoftext|>", "<s>"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=6)
 
 
