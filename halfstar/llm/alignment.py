@@ -20,13 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import binary_array, bounds_of, bytes_of, list_array, release_memory, with_computed
+from halfstar.llm.batches import binary_array, bounds_of, bytes_of, list_array, once_per_worker, sizes_of, with_computed
 from halfstar.llm.encoders import Encode, Encoder, with_space
 from halfstar.llm.rows import settle
 from halfstar.operators.joins import lookup
 
-# It doesn't change the result.
+# They don't change the result.
 BYTES_PER_BLOCK = 2 << 20
+MAX_LISTED_LINKS = 64
 
 SUMMARY_SCHEMA = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string"
 # A document names each pair that it links by its place among the ``pairs`` of its block, which the block's first row
@@ -56,14 +57,15 @@ class TokenAlignment:
         """Align the tokens of a space and each whole ``text``. Columns other than that and ``doc_id`` are ignored.
 
         A text has no tokens if it is null, empty or not UTF-8, or if either tokenizer doesn't spell it back exactly.
-        Every row is a document, whether its id is null or repeated. Links are counted and never listed, so a very
-        long text may be a single group. An empty table gives no documents and no pairs.
+        Every row is a document, whether its id is null or repeated. The links of a large group are counted without
+        being listed, so a very long text may be a single group. An empty table gives no documents and no pairs.
 
         :param keep_groups_as: what to store of ``groups``, which is several times as long as the text.
         """
         texts = docs.select("doc_id", F.coalesce(F.try_validate_utf8("text"), F.lit("")).alias("text"))
         schema = f"{SUMMARY_SCHEMA}, {BLOCK_SCHEMA}"
-        aligned = with_computed(texts, _BlockAligner((a, b)), [F.col("text")], schema, bytes_per_block).drop("text")
+        started = once_per_worker(docs.sparkSession, lambda: [_Side.of(a), _Side.of(b)])
+        aligned = with_computed(texts, _BlockAligner(started), [F.col("text")], schema, bytes_per_block).drop("text")
         aligned = settle(aligned.withColumn("groups", keep_groups_as(F.col("groups"))), "aligned-tokens")
         counts = aligned.select(F.inline("pairs")).groupBy("a", "b").agg(F.sum("n_docs").alias("n_docs"))
         # An id has at most as many rows here as the other vocabulary has entries.
@@ -83,22 +85,32 @@ class TokenAlignment:
         return docs.groupBy("block").cogroup(answers.drop("a", "b").groupBy("asker")).applyInArrow(_rate, rated.schema)
 
 
+@dataclass(frozen=True)
+class _Side:
+    """A started encoder, with the bytes and the decimal digits of each of its ids."""
+
+    encode: Encode
+    adds_space: bool
+    spellings: pa.Array
+    digits: pa.Array
+
+    @classmethod
+    def of(cls, encoder: Encoder) -> _Side:
+        spellings = encoder.spellings()
+        return cls(encoder.start(), encoder.adds_space, spellings, pa.array(range(len(spellings))).cast(pa.string()))
+
+
 @dataclass
 class _BlockAligner:
-    encoders: Sequence[Encoder]
-
-    @cached_property
-    def _started(self) -> list[tuple[Encode, pa.Array]]:
-        return [(encoder.start(), encoder.spellings()) for encoder in self.encoders]
+    sides: Callable[[], Sequence[_Side]]
 
     @cached_property
     def _block_ids(self) -> Iterator[int]:
         return count(TaskContext.get().partitionId() << 32)
 
     def __call__(self, texts: pa.Array) -> list[Sequence]:
-        release_memory()
         ids = self._encode(texts)
-        tokens = [_token_ends(lists, spellings) for lists, (_, spellings) in zip(ids, self._started)]
+        tokens = [_token_ends(lists, side.spellings) for lists, side in zip(ids, self.sides())]
         cuts = tokens[0].join(tokens[1], "end", join_type="inner", right_suffix="_b", use_threads=False)
         a_bounds, b_bounds = (np.append(0, np.sort(cuts[name].to_numpy())) for name in ("n_so_far", "n_so_far_b"))
         groups = list_array(ids[0].values, a_bounds), list_array(ids[1].values, b_bounds)
@@ -113,7 +125,7 @@ class _BlockAligner:
             *map(pc.list_value_length, ids),
             np.diff(group_bounds),
             np.diff(bounds_of(times)[link_bounds]),
-            _spell_groups(*groups, group_bounds),
+            _spell_groups(self.sides(), groups, group_bounds),
             np.full(len(texts), next(self._block_ids)),
             binary_array(places, link_bounds),
             binary_array(times, link_bounds),
@@ -124,9 +136,9 @@ class _BlockAligner:
         """Each tokenizer's ids for each text, or none if either of them loses anything of it."""
         spaced = with_space(texts)
         is_sound, ids = pc.greater(pc.binary_length(texts), 0), []
-        for encoder, (encode, spellings) in zip(self.encoders, self._started):
-            ids.append(encode(texts if encoder.adds_space else spaced))
-            data, bounds = bytes_of(spellings.take(pc.list_flatten(ids[-1])))
+        for side in self.sides():
+            ids.append(side.encode(texts if side.adds_space else spaced))
+            data, bounds = bytes_of(side.spellings.take(pc.list_flatten(ids[-1])))
             spelled = binary_array(data, bounds[ids[-1].offsets.to_numpy()])
             is_sound = pc.and_(is_sound, pc.equal(spelled, spaced.cast(spelled.type)))
         return [pc.if_else(is_sound, lists, pa.scalar([], lists.type)) for lists in ids]
@@ -142,27 +154,42 @@ def _token_ends(ids: pa.Array, spellings: pa.Array) -> pa.Table:
 
 
 def _links(a_groups: pa.Array, b_groups: pa.Array, group_bounds: np.ndarray) -> pa.Table:
-    """In order of ``doc``, each ``pair`` of ids that it links, and as ``n_sum`` how often.
-
-    Equal ids of a group are counted before the join, which therefore can't outgrow the two vocabularies.
-    """
+    """In order of ``doc``, each ``pair`` of ids that it links, and as ``n_sum`` how often."""
+    docs = pc.list_parent_indices(list_array(a_groups, group_bounds))
+    is_large = sizes_of(a_groups) * sizes_of(b_groups) > MAX_LISTED_LINKS
+    tables = []
+    for links_of, chosen in ((_listed_links, ~is_large), (_counted_links, is_large)):
+        group, a, b, n = links_of(a_groups.filter(chosen), b_groups.filter(chosen))
+        pair = pc.add(pc.shift_left(a.cast(pa.int64()), 32), b)
+        tables.append(pa.table({"doc": pc.take(docs.filter(chosen), group), "pair": pair, "n": n}))
+    links = pa.concat_tables(tables).group_by(["doc", "pair"], use_threads=False)
+    return links.aggregate([("n", "sum")]).sort_by("doc")
+
+
+def _listed_links(a_groups: pa.Array, b_groups: pa.Array) -> tuple:
+    """For every link its group, its two ids and a count of 1."""
+    group_of_a = pc.list_parent_indices(a_groups)
+    partners = b_groups.take(group_of_a)
+    of_a = pc.list_parent_indices(partners)
+    ones = np.ones(len(of_a), np.int64)
+    return group_of_a.take(of_a), pc.list_flatten(a_groups).take(of_a), pc.list_flatten(partners), ones
+
+
+def _counted_links(a_groups: pa.Array, b_groups: pa.Array) -> tuple:
+    """The same with equal ids of a group counted before the join, which therefore can't outgrow the vocabularies."""
 
     def distinct_ids(groups: pa.Array) -> pa.Table:
-        tokens = pa.table({"group": pc.list_parent_indices(groups).cast(pa.int32()), "id": pc.list_flatten(groups)})
+        tokens = pa.table({"group": pc.list_parent_indices(groups), "id": pc.list_flatten(groups)})
         return tokens.group_by(["group", "id"], use_threads=False).aggregate([([], "count_all")])
 
     a, b = distinct_ids(a_groups), distinct_ids(b_groups)
     joined = a.join(b, "group", join_type="inner", right_suffix="_b", use_threads=False)
-    links = {
-        "doc": pc.list_parent_indices(list_array(a_groups, group_bounds)).take(joined["group"]),
-        "pair": pc.add(pc.shift_left(joined["id"].cast(pa.int64()), 32), joined["id_b"]),
-        "n": pc.multiply(joined["count_all"], joined["count_all_b"]),
-    }
-    return pa.table(links).group_by(["doc", "pair"], use_threads=False).aggregate([("n", "sum")]).sort_by("doc")
+    return joined["group"], joined["id"], joined["id_b"], pc.multiply(joined["count_all"], joined["count_all_b"])
 
 
-def _spell_groups(a_groups: pa.Array, b_groups: pa.Array, group_bounds: np.ndarray) -> pa.Array:
-    a, b = (pc.binary_join(groups.cast(pa.list_(pa.string())), ",") for groups in (a_groups, b_groups))
+def _spell_groups(sides: Sequence[_Side], groups: Sequence[pa.Array], group_bounds: np.ndarray) -> pa.Array:
+    digits = (list_array(side.digits.take(ids.values), ids.offsets) for side, ids in zip(sides, groups))
+    a, b = (pc.binary_join(lists, ",") for lists in digits)
     return pc.binary_join(list_array(pc.binary_join_element_wise(a, b, "|"), group_bounds), ";")
 
 

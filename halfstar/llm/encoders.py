@@ -150,11 +150,11 @@ class _WordMemory:
 
     def __init__(self, encode_words: Encode):
         self._encode_words = encode_words
-        self._forget()
+        self._words, self._ids, self._uses = pa.array([], pa.large_binary()), _as_lists([]), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
+        while self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget_the_rarest()
         data, bounds = bytes_of(texts)
         is_cut = _starts_word(data, bounds)
         is_cut[bounds] = True
@@ -163,11 +163,13 @@ class _WordMemory:
         numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
         n_known, self._words = len(self._words), numbered.dictionary
         self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[n_known:])])
+        self._uses = np.bincount(numbered.indices) + np.pad(self._uses - 1, (0, len(self._words) - n_known))
         of_words = self._ids.take(numbered.indices[n_known:])
         return list_array(of_words.values, of_words.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), _as_lists([])
+    def _forget_the_rarest(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
 
 def _encode_strings(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
