@@ -1,29 +1,45 @@
 """Each document's set of word shingles, and the prefix of that set when the corpus's rarest shingles come first.
 
 A row per shingle would shuffle many times the text. Instead the documents are hashed into blocks, and each block
-sends one packed row of four bytes per shingle to each counting shard, which answers with a byte per shingle.
+sends one packed row of four bytes per shingle to each counting shard, which answers with a byte per shingle. No
+sender addresses more than ``MAX_FAN_OUT`` others. Further shards are reached through relays, which add up the counts
+on the way, so the number of rows stays in proportion to the corpus.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from halfstar.llm.batches import binary_array, bounds_of, bytes_of, ranges, release_memory, scramble, starts_run
+from halfstar.llm.batches import (
+    binary_array,
+    bounds_of,
+    bytes_of,
+    ranges,
+    release_memory,
+    scramble,
+    sizes_of,
+    starts_run,
+)
 from halfstar.llm.rows import count_pieces, deal, hashed_piece, settle
 
 # The sizes of blocks, counting shards and bitmaps don't change the result.
 BYTES_PER_BLOCK = 4 << 20
+MAX_FAN_OUT = 1 << 10
 BITMAP_WORDS = 16
 
+QUESTION_SCHEMA = "shard int, asker int, keys binary, counts binary"
+ANSWER_SCHEMA = "replier int, recipient int, levels binary"
+
 PROFILE_SCHEMA = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,12 +69,9 @@ def shingle_profiles(
     block = hashed_piece(F.coalesce("doc_id", F.xxhash64("text")), n_blocks)
     blocks = deal(texts.withColumn("block", block), "block", n_blocks).groupBy("block")
 
-    questions = blocks.applyInArrow(
-        lambda block: _ask(block, width, n_blocks), "shard int, asker int, keys binary, counts binary"
-    )
-    shards = deal(questions, "shard", n_blocks).groupBy("shard")
-    answers = shards.applyInArrow(_answer, "shard int, asker int, levels binary")
-    profiles = blocks.cogroup(deal(answers, "asker", n_blocks).groupBy("asker")).applyInArrow(
+    hop = _Hop.first(n_blocks)
+    questions = blocks.applyInArrow(lambda block: _ask(block, width, hop), QUESTION_SCHEMA)
+    profiles = blocks.cogroup(_answers(questions, hop)).applyInArrow(
         lambda block, answers: _profile(block, answers, width, threshold), from_arrow_schema(PROFILE_SCHEMA)
     )
     return settle(profiles, "shingle-profiles")
@@ -89,39 +102,93 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_first], np.searchsorted(np.flatnonzero(is_first), bounds)
 
 
-def _ask(block: pa.Table, width: int, n_shards: int) -> pa.Table:
-    """The upper half of a hash picks the shard and the lower half is the key there. A clash only overcounts."""
+@dataclass(frozen=True)
+class _Hop:
+    """One step of a butterfly network, whose ``n_nodes`` are numbered in the base ``fan_out``.
+
+    The upper half of a hash picks its counting shard. A hop sets the digit that is worth ``place`` in the sender's
+    number to that of the shard's.
+    """
+
+    n_nodes: int
+    fan_out: int
+    place: int
+
+    @classmethod
+    def first(cls, n_blocks: int) -> _Hop:
+        n_hops = math.ceil(math.log(n_blocks, MAX_FAN_OUT))
+        fan_out = math.ceil(n_blocks ** (1 / n_hops))
+        return cls(fan_out**n_hops, fan_out, fan_out ** (n_hops - 1))
+
+    @property
+    def onward(self) -> _Hop | None:
+        return _Hop(self.n_nodes, self.fan_out, self.place // self.fan_out) if self.place > 1 else None
+
+    def questions(self, asker: int, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """The rows for sorted, distinct hashes. A counting shard gets their lower halves; a clash only overcounts."""
+        digits = ((hashes >> 32) * self.n_nodes >> 32).astype(np.int32) // self.place % self.fan_out
+        bounds = np.append(np.flatnonzero(starts_run(digits)), len(digits))
+        return pa.table(
+            {
+                "shard": asker + (digits[bounds[:-1]] - asker // self.place % self.fan_out) * self.place,
+                "asker": np.full(len(bounds) - 1, asker, np.int32),
+                "keys": binary_array(hashes if self.onward else hashes.astype(np.uint32), bounds).cast(pa.binary()),
+                "counts": binary_array(np.minimum(counts, 0xFFFF).astype(np.uint16), bounds).cast(pa.binary()),
+            }
+        )
+
+
+def _answers(questions: DataFrame, hop: _Hop) -> GroupedData:
+    """The answers to a hop's questions, grouped by who asked."""
+    shards = deal(questions, "shard", hop.n_nodes).groupBy("shard")
+    if hop.onward:
+        relayed = shards.applyInArrow(lambda asked: _relay(asked, hop.onward), QUESTION_SCHEMA)
+        answers = shards.cogroup(_answers(relayed, hop.onward)).applyInArrow(_pass_back, ANSWER_SCHEMA)
+    else:
+        answers = shards.applyInArrow(_count, ANSWER_SCHEMA)
+    return deal(answers, "recipient", hop.n_nodes).groupBy("recipient")
+
+
+def _ask(block: pa.Table, width: int, hop: _Hop) -> pa.Table:
     release_memory()
     hashes, _ = shingle_sets(block["text"].combine_chunks(), width)
-    distinct, counts = np.unique(hashes, return_counts=True)
-    shards = ((distinct >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int32)
-    bounds = np.append(np.flatnonzero(starts_run(shards)), len(shards))
-    return pa.table(
-        {
-            "shard": shards[bounds[:-1]],
-            "asker": pa.repeat(block["block"][0], len(bounds) - 1),
-            "keys": binary_array(distinct.astype(np.uint32), bounds).cast(pa.binary()),
-            "counts": binary_array(np.minimum(counts, 0xFFFF).astype(np.uint16), bounds).cast(pa.binary()),
-        }
-    )
+    return hop.questions(block["block"][0].as_py(), *np.unique(hashes, return_counts=True))
+
+
+def _relay(questions: pa.Table, hop: _Hop) -> pa.Table:
+    distinct, which = np.unique(_unpacked(questions, "keys", np.uint64), return_inverse=True)
+    counts = np.bincount(which, _unpacked(questions, "counts", np.uint16))
+    return hop.questions(questions["shard"][0].as_py(), distinct, counts)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _count(questions: pa.Table) -> pa.Table:
     """For each key asked, the level of its number of documents: 0 for one, and four more for each doubling."""
-    (keys, bounds), (counts, _) = (bytes_of(questions[name].combine_chunks()) for name in ("keys", "counts"))
-    which = pa.array(keys.view(np.uint32)).dictionary_encode().indices.to_numpy()
-    levels = (4 * np.log2(np.bincount(which, counts.view(np.uint16)))).astype(np.uint8)
-    packed = binary_array(levels[which], bounds // 4).cast(pa.binary())
-    return questions.select(["shard", "asker"]).append_column("levels", packed)
+    which = pa.array(_unpacked(questions, "keys", np.uint32)).dictionary_encode().indices.to_numpy()
+    levels = (4 * np.log2(np.bincount(which, _unpacked(questions, "counts", np.uint16)))).astype(np.uint8)
+    return _reply(questions, levels[which])
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    return _reply(questions, _levels_of(_unpacked(questions, "keys", np.uint64), answers))
+
+
+def _reply(questions: pa.Table, levels: np.ndarray) -> pa.Table:
+    packed = binary_array(levels, bounds_of(sizes_of(questions["counts"]) // 2)).cast(pa.binary())
+    return pa.table({"replier": questions["shard"], "recipient": questions["asker"], "levels": packed})
+
+
+def _levels_of(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
+    return _unpacked(answers.sort_by("replier"), "levels", np.uint8)[np.unique(hashes, return_inverse=True)[1]]
+
+
+def _unpacked(rows: pa.Table, column: str, kind: type) -> np.ndarray:
+    return bytes_of(rows[column].combine_chunks())[0].view(kind)
 
 
 def _profile(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
     release_memory()
     hashes, bounds = shingle_sets(block["text"].combine_chunks(), width)
-    levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), np.uint8)
-    levels = levels[np.unique(hashes, return_inverse=True)[1]]
-
-    rows = []
+    levels, rows = _levels_of(hashes, answers), []
     for doc_id, start, stop in zip(block["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):
         shingles, rarity, size = hashes[start:stop].view(np.int64), levels[start:stop], stop - start
         row = {"doc_id": doc_id, "size": size}

@@ -1,6 +1,8 @@
 import logging
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
@@ -8,9 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import jobs, jobs_sql
+from halfstar.llm import jobs, jobs_sql, shingles
 from halfstar.llm.jaccard import JaccardJoin
-from halfstar.llm.shingles import shingle_sets
+from halfstar.llm.shingles import shingle_profiles, shingle_sets
 from tests.llm.support import DOCS, assert_matches_corpus_sql, smallest_linked, words
 from tests.support import assert_same_rows
 
@@ -81,18 +83,40 @@ def test_components_equal_brute_force(join, texts, similarities, caplog):
     assert caplog.text.count("different clusters") > 1
 
 
-def test_a_crowd_of_near_misses_is_not_verified_pair_by_pair(table, monkeypatch):
+def test_the_work_on_a_crowd_of_near_misses_grows_in_proportion(table):
     generator, base = random.Random(1), [f"word{number}" for number in range(150)]
-    edits = [generator.sample(range(4, 146), 2) for _ in range(1000)]
-    texts = [" ".join(f"{n}" if at in edits[n] else word for at, word in enumerate(base)) for n in range(1000)]
-    verify, verified = JaccardJoin._verify, []
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: verified.append(pairs) or verify(join, pairs))
+    edits = [generator.sample(range(4, 146), 2) for _ in range(2000)]
+    texts = [" ".join(f"{n}" if at in edits[n] else word for at, word in enumerate(base)) for n in range(2000)]
 
-    sets = list(map(shingles_of, texts))
+    def run(size: int) -> tuple[list, float, float]:
+        work = []
+
+        class Counting(JaccardJoin):
+            def _verify(self, pairs):
+                links = super()._verify(pairs)
+                work.append((pairs.where("a != b").distinct().count(), links.count()))
+                return links
+
+        components = Counting.of(table(enumerate(texts[:size]), DOCS)).components()
+        return components.drop("n_shingles").collect(), *(sum(counts) / size for counts in zip(*work))
+
+    with ThreadPoolExecutor() as pool:
+        components, pairs_per_doc, links_per_doc = zip(*pool.map(run, (500, 1000, 2000)))
+    sets = list(map(shingles_of, texts[:1000]))
     links = [(a, b) for a, b in combinations(range(1000), 2) if 9 * len(sets[a] & sets[b]) >= 8 * 146]
-    components = JaccardJoin.of(table(enumerate(texts), DOCS)).components()
-    assert_same_rows(components.drop("n_shingles"), smallest_linked(range(1000), links).items())
-    assert sum(pairs.distinct().count() for pairs in verified) < 25 * 1000 < len(links)
+    assert_same_rows(components[1], smallest_linked(range(1000), links).items())
+    assert max(pairs_per_doc) < 4 and len(links) > 25 * 1000
+    assert max(pairs_per_doc) < 1.25 * pairs_per_doc[0] and max(links_per_doc) < 1.25 * links_per_doc[0]
+
+
+def test_counting_through_relays_gives_the_same_profiles(table, texts, monkeypatch):
+    def profiles() -> list:
+        docs = table(texts.items(), DOCS).where("coalesce(length(text), 0) < 10000")
+        return shingle_profiles(docs, 5, Fraction(4, 5), bytes_per_block=12_000).collect()
+
+    direct = profiles()
+    monkeypatch.setattr(shingles, "MAX_FAN_OUT", 3)
+    assert sorted(profiles()) == sorted(direct)
 
 
 def test_no_link_between_different_sets_is_lost(join, similarities):
