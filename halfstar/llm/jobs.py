@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,10 +118,16 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: str | None = None) -
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def mixing_rates(spark: SparkSession, data_dir: str, domain: str = "lang", temperature: float = 2.0) -> DataFrame:
-    """Each document's domain posteriors, and how often to use it so that small domains get more of the tokens."""
+def mixing_rates(
+    spark: SparkSession, data_dir: str, domain: str = "lang", temperature: float = 2.0, weights: Sequence[str] = ()
+) -> DataFrame:
+    """Each document's domain posteriors, and how often to use it so that every domain gets its share of the tokens.
+
+    ``weights`` are the targets, such as ``web=6 books=3``. Without them, small domains are lifted by ``temperature``.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    mixture = fit_mixture(docs, DomainClassifier.fit(domain_examples(docs, domain)), temperature=temperature)
+    targets = {name: float(weight) for name, _, weight in (entry.rpartition("=") for entry in weights)}
+    mixture = fit_mixture(docs, DomainClassifier.fit(domain_examples(docs, domain)), targets or None, temperature)
     posteriors = "CAST(map_entries(posteriors) AS array<struct<domain: string, posterior: double>>) AS posteriors"
     return mixture.assign(docs).selectExpr("doc_id", "source", "n_tokens", posteriors, "rate", "n_copies")
 

@@ -11,18 +11,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.sql_text import sql_array, sql_double, sql_slots
+from halfstar.functions.sql_text import sql_array, sql_double
 from halfstar.llm.rows import settle, unused_name
 from halfstar.operators.joins import lookup
+from halfstar.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
-# Together they bound the broadcast classifier at 32 MB.
 N_BUCKETS = 1 << 16
-MAX_DOMAINS = 64
 # The part of each domain's word distribution that is spread evenly.
 SMOOTHING = 0.05
 
@@ -30,11 +29,17 @@ SMOOTHING = 0.05
 MAX_ITERATIONS = 60
 # Fitting stops when no domain's total is off, or still moves, by this share of its own tokens.
 TOLERANCE = 1e-4
+# A smaller posterior is lost in the rounding of the others.
+NEGLIGIBLE = 1e-15
 
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """Naive Bayes on hashed words. ``weights`` has the ``log_probabilities`` of each ``bucket`` that was seen."""
+    """Naive Bayes on hashed words, for any number of domains.
+
+    ``weights`` is sparse. For each ``bucket`` and each ``domain`` number whose examples have it ``n`` times, it holds
+    the ``gain`` in log-probability over a bucket that they lack. One row of each bucket ``is_first``.
+    """
 
     domains: Sequence[str]
     log_priors: Sequence[float]
@@ -47,33 +52,42 @@ class DomainClassifier:
         counts = words.groupBy("label", _bucket()).agg(F.count("*").alias("n"), F.expr("count_if(at = 0) AS n_docs"))
         counts = settle(counts, "domain-words")
         sizes = counts.groupBy("label").agg(F.expr("sum(nvl2(bucket, n, 0)) AS n"), F.sum("n_docs").alias("n_docs"))
-        sizes = sizes.where("n > 0").orderBy("label").limit(MAX_DOMAINS + 1).collect()
-        if len(sizes) > MAX_DOMAINS:
-            raise ValueError(f"the examples name more than {MAX_DOMAINS} domains")
-
-        shares = (F.sum(F.when(F.col("label") == size.label, F.col("n")).otherwise(0)) / size.n for size in sizes)
-        logs = F.array(*(F.log((1 - SMOOTHING) * share + SMOOTHING / N_BUCKETS) for share in shares))
-        weights = counts.dropna().groupBy("bucket").agg(logs.cast("array<double>").alias("log_probabilities"))
-        return cls([size.label for size in sizes], [math.log(size.n_docs) for size in sizes], weights)
+        sizes = sizes.where("n > 0").orderBy("label").collect()
+
+        numbered = [(size.label, number, size.n) for number, size in enumerate(sizes)]
+        domains = small_table(examples.sparkSession, numbered, "label string, domain int, n_words bigint")
+        weights = lookup(counts.dropna(), domains, "label", "inner").select(
+            *("bucket", "domain", "n"),
+            F.log1p((1 - SMOOTHING) / SMOOTHING * N_BUCKETS * F.col("n") / F.col("n_words")).alias("gain"),
+            (F.col("domain") == F.min("domain").over(Window.partitionBy("bucket"))).alias("is_first"),
+        )
+        log_priors = [math.log(size.n_docs) for size in sizes]
+        return cls([size.label for size in sizes], log_priors, settle(weights, "domain-weights"))
 
     def memberships(self, docs: DataFrame) -> DataFrame:
         """For the ``n`` rows of each :func:`document_key`: the ``n_tokens`` of one, and its domain ``posteriors``.
 
         Words aren't independent, so their evidence is divided by the root of their number.
         """
-        words = docs.select(document_key().alias("key"), "text").select("key", _words()).withColumn("bucket", _bucket())
-        evidence = sql_slots("coalesce(sum(log_probabilities[{0}]), 0)", len(self.domains))
-        totals = words.join(F.broadcast(self.weights), "bucket", "left").groupBy("key").agg(
-            F.expr("count_if(at = 0) AS n"),
-            F.expr("count(bucket) DIV count_if(at = 0) AS n_tokens"),
-            F.expr(f"CAST({evidence} AS array<double>) AS evidence"),
+        words = docs.select(document_key().alias("key"), "text").select("key", _words())
+        words = words.select("key", (F.col("at") == 0).alias("starts_row"), _bucket())
+        usual = self.weights.groupBy("bucket").agg(F.sum("n").alias("n"))
+        of_domains = lookup(words, self.weights.drop("n"), "bucket", counts=usual).groupBy("key", "domain").agg(
+            F.expr("count_if(starts_row AND is_first IS NOT FALSE) AS n_rows"),
+            F.expr("count_if(bucket IS NOT NULL AND is_first IS NOT FALSE) AS n_words"),
+            F.sum("gain").alias("gain"),
         )
-        tempered = "(x, prior) -> prior + x / n / sqrt(greatest(n_tokens, 1))"
-        posteriors = (
-            totals.withColumn("logs", F.expr(f"zip_with(evidence, {_doubles(self.log_priors)}, {tempered})"))
-            .withColumn("odds", F.expr("transform(logs, x -> exp(x - array_max(logs)))"))
-            .withColumn("posteriors", F.expr("transform(odds, x -> x / aggregate(odds, 0D, (total, y) -> total + y))"))
+        totals = of_domains.groupBy("key").agg(
+            F.sum("n_rows").alias("n"),
+            F.expr("sum(n_words) DIV sum(n_rows) AS n_tokens"),
+            F.expr("map_from_entries(collect_list((domain, gain)) FILTER (WHERE domain IS NOT NULL)) AS evidence"),
         )
+        tempered = "(prior, domain) -> prior + coalesce(evidence[domain], 0) / n / sqrt(greatest(n_tokens, 1))"
+        # As the last step of an aggregate, the peak and the total are found once instead of for each domain.
+        odds = "aggregate(logs, double('-inf'), (a, b) -> greatest(a, b), peak -> transform(logs, x -> exp(x - peak)))"
+        shares = "aggregate(odds, 0D, (a, b) -> a + b, total -> transform(odds, x -> x / total))"
+        logs = totals.withColumn("logs", F.expr(f"transform({_doubles(self.log_priors)}, {tempered})"))
+        posteriors = logs.withColumn("odds", F.expr(odds)).withColumn("posteriors", F.expr(shares))
         return settle(posteriors.select("key", "n", "n_tokens", "posteriors"), "memberships")
 
 
@@ -141,8 +155,8 @@ def fit_mixture(
     fast as the others. If the targets prove out of reach, the fit starts again and comes as close as the rates allow,
     with each squared miss divided by the domain's natural tokens. What is lacking is logged, and is the ``shortfall``.
 
-    A null or empty text has no tokens and the prior as its posterior. Repeated rows each count. Without any known
-    domain or token, every rate is 1.
+    A null or empty text has no tokens and the prior as its posterior. A very long one counts with all its words, and
+    repeated rows each count. Without any known domain or token, every rate is 1. An empty table has no rates.
 
     :param weights: the domains' relative targets; a domain not named gets none. By default they are the natural
         shares to the power of ``1 / temperature``, which lifts the small domains.
@@ -204,10 +218,10 @@ def _overlap(members: DataFrame, n_domains: int) -> np.ndarray:
     """For each two domains, the tokens weighted by both posteriors. A domain's row adds up to its natural tokens."""
     overlap = np.zeros((n_domains, n_domains))
     if n_domains:
-        shares = members.selectExpr("*", "posexplode(posteriors) AS (domain, share)")
-        tokens = shares.withColumn("tokens", F.expr("n * n_tokens * share"))
-        for domain, totals in tokens.groupBy("domain").agg(_domain_totals(n_domains)).collect():
-            overlap[domain] = totals
+        shares = members.selectExpr("*", "posexplode(posteriors) AS (domain, share)").where(F.col("share") > NEGLIGIBLE)
+        pairs = shares.selectExpr("*", "posexplode(posteriors) AS (other, other_share)").groupBy("domain", "other")
+        cells = pairs.agg(F.expr("sum(n * n_tokens * share * other_share) AS tokens")).toArrow()
+        overlap[cells["domain"].to_numpy(), cells["other"].to_numpy()] = cells["tokens"].to_numpy()
     return overlap
 
 
@@ -219,19 +233,17 @@ def _measure(
     Targets whose weighted sum lies below the floor are out of reach.
     """
     rows = members.where("n_tokens > 0").selectExpr(
-        "*", f"n * n_tokens * ({rate}) AS tokens", f"{_gradient(map(sql_double, excess))} AS gradient"
+        "n * n_tokens AS tokens", f"{rate} AS rate", f"{_gradient(_doubles(excess))} AS gradient", "posteriors"
     )
-    slopes = F.min("gradient"), F.expr("sum(n * n_tokens * least(gradient, 0D))")
-    totals, steepest, downhill = rows.select(_domain_totals(len(excess)), *slopes).first()
-    return np.array(totals), max(total * steepest, -math.inf if max_rate is None else max_rate * downhill)
-
-
-def _gradient(excess: Iterable[str]) -> str:
-    return " + ".join(f"posteriors[{number}] * {value}" for number, value in enumerate(excess))
+    # A document's shares add up to 1, so the domains' parts of the last sum add up to the whole.
+    sums = ("sum(tokens * share * rate)", "min(gradient)", "sum(tokens * share * least(gradient, 0D))")
+    by_domain = rows.selectExpr("*", "posexplode(posteriors) AS (domain, share)").groupBy("domain")
+    _, totals, steepest, downhill = np.array(sorted(by_domain.agg(*map(F.expr, sums)).collect())).T
+    return totals, max(total * steepest.min(), -math.inf if max_rate is None else max_rate * downhill.sum())
 
 
-def _domain_totals(n_domains: int) -> Column:
-    return F.expr(sql_slots("coalesce(sum(tokens * posteriors[{0}]), 0)", n_domains))
+def _gradient(excess: str) -> str:
+    return f"aggregate(zip_with(posteriors, {excess}, (share, gap) -> share * gap), 0D, (a, b) -> a + b)"
 
 
 def _replay(start: float, steps: Sequence[Sequence[float]], max_rate: float | None) -> str:
@@ -241,14 +253,13 @@ def _replay(start: float, steps: Sequence[Sequence[float]], max_rate: float | No
     """
     if not steps:
         return sql_double(start)
-    n_domains = len(steps[0]) - 1
-    gradient = _gradient(f"step[{number}]" for number in range(n_domains))
-    moved = f"rates[0] + step[{n_domains}] * (rates[0] - rates[1]) - ({gradient})"
+    moved = f"rates[0] + step.momentum * (rates[0] - rates[1]) - {_gradient('step.excess')}"
     projected = f"greatest({moved}, 0D)"
     if max_rate is not None:
         projected = f"least({projected}, {sql_double(max_rate)})"
     advance = f"(rates, step) -> array({projected}, rates[0])"
-    return f"aggregate({sql_array(map(_doubles, steps))}, {_doubles([start, start])}, {advance})[0]"
+    listed = (f"struct({_doubles(step[:-1])} AS excess, {sql_double(step[-1])} AS momentum)" for step in steps)
+    return f"aggregate({sql_array(listed)}, {_doubles([start, start])}, {advance})[0]"
 
 
 def _doubles(values: Iterable[float]) -> str:

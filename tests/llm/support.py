@@ -36,6 +36,17 @@ def prose(generator: random.Random, n_sentences: int, language: str = "aa") -> s
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
+def many_languages(n_languages: int) -> list[tuple[str, str]]:
+    """A few texts with the name of their language. Each language shares half of its letters with the next."""
+    generator, examples = random.Random(0), []
+    for number in range(n_languages):
+        letters = [chr(0x4E00 + 2 * number + step) for step in range(4)]
+        for _ in range(2 + number % 3):
+            text = " ".join("".join(generator.choices(letters, k=2)) for _ in range(generator.randint(8, 16)))
+            examples.append((text, f"l{number:03}"))
+    return examples
+
+
 @cache
 def piece_model() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=tokenizer_file(PIECE_FILE))

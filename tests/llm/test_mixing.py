@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 
@@ -6,8 +7,8 @@ import pytest
 
 import corpus_pipeline
 from halfstar.llm import jobs
-from halfstar.llm.mixing import DomainClassifier, fit_mixture
-from tests.llm.support import DOCS, PYTHON_NODES, SYLLABLES, prose, words
+from halfstar.llm.mixing import N_BUCKETS, SMOOTHING, DomainClassifier, fit_mixture
+from tests.llm.support import DOCS, PYTHON_NODES, SYLLABLES, many_languages, prose, words
 from tests.support import NO_BROADCAST, executed_plans, settings
 
 EXAMPLES = "text string, label string"
@@ -93,6 +94,55 @@ def test_a_bound_on_the_rates_reports_what_each_domain_lacks(skewed, caplog):
     assert "domain cc is" in caplog.text and "domain aa is" not in caplog.text
 
 
+def plain_posteriors(examples: list[tuple], texts: list[str], bucket_of: dict[str, int]) -> np.ndarray:
+    domains = sorted({label for _, label in examples})
+    of_domains = [[text for text, label in examples if label == domain] for domain in domains]
+    counts = [Counter(bucket_of[word] for text in texts for word in text.split()) for texts in of_domains]
+    sizes, rows = [n.total() for n in counts], []
+    for text in texts:
+        buckets, logs = [bucket_of[word] for word in text.split()], []
+        for of_domain, n, size in zip(of_domains, counts, sizes):
+            evidence = sum(math.log((1 - SMOOTHING) * n[bucket] / size + SMOOTHING / N_BUCKETS) for bucket in buckets)
+            logs.append(math.log(len(of_domain)) + evidence / math.sqrt(len(buckets)))
+        odds = np.exp(np.array(logs) - max(logs))
+        rows.append(odds / odds.sum())
+    return np.array(rows)
+
+
+def test_two_hundred_domains_equal_brute_force_without_a_broadcast(spark, table):
+    examples = many_languages(200)
+    texts = [text for text, _ in examples] + [f"{a} {b}" for (a, _), (b, _) in zip(examples, examples[7:100])]
+    vocabulary = table([(word,) for word in set(" ".join(texts).split())], "word string")
+    bucket_of = dict(vocabulary.selectExpr("word", f"xxhash64(word) & {N_BUCKETS - 1}").collect())
+    docs = table(enumerate(texts), DOCS)
+    with settings(spark, NO_BROADCAST):
+        mixture = fit_mixture(docs, DomainClassifier.fit(table(examples, EXAMPLES)))
+        rows = sorted(mixture.assign(docs).collect())
+
+    posteriors, tokens = plain_posteriors(examples, texts, bucket_of), np.array([len(text.split()) for text in texts])
+    np.testing.assert_allclose([[row.posteriors[name] for name in mixture.wanted] for row in rows], posteriors, 1e-9)
+    # Where no rate meets its bound, the least change from equal rates solves a linear system.
+    natural = tokens @ posteriors
+    wanted = tokens.sum() * np.sqrt(natural) / np.sqrt(natural).sum()
+    rates = 1 + posteriors @ np.linalg.solve(posteriors.T * tokens @ posteriors, wanted - natural)
+    assert rates.min() > 0 and [row.rate for row in rows] == pytest.approx(rates)
+
+
+def test_the_job_meets_given_weights_of_overlapping_sources(spark, table, tmp_path):
+    generator, mixes = random.Random(3), {"web": [6, 3, 1], "books": [3, 6, 1], "code": [2, 2, 6]}
+
+    def text_of(source: str) -> str:
+        languages = generator.choices(list(SYLLABLES), mixes[source], k=12)
+        return " ".join(generator.choice(SYLLABLES[language]) for language in languages)
+
+    rows = [(n, text_of(source), source) for n, source in enumerate(generator.choices(list(mixes), [7, 2, 1], k=900))]
+    table(rows, f"{DOCS}, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.mixing_rates(spark, str(tmp_path), "source", weights=["web=5", "books=3", "code=2"]).collect()
+    posteriors = np.array([[dict(row.posteriors)[source] for source in mixes] for row in rows])
+    assert np.mean(posteriors.max(axis=1) < 0.9) > 0.5 and min(row.rate for row in rows) >= 0
+    assert [row.rate for row in rows] @ posteriors == pytest.approx([450, 270, 180], rel=1e-3)
+
+
 def test_unknown_domains_are_refused(classifier, docs):
     with pytest.raises(ValueError, match="domains"):
         fit_mixture(docs, classifier, {"zz": 1})
