@@ -6,9 +6,9 @@ document draws every word from one language, in proportions that expectation-max
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +28,19 @@ from halfstar.llm.batches import (
     with_computed,
 )
 from halfstar.llm.characters import CAPITAL, MARK, Characters, Tokens
-from halfstar.llm.rows import readable_text
+from halfstar.llm.rows import readable_text, settle_and_measure
+
+log = logging.getLogger(__name__)
 
 UNDETERMINED = "und"
 
 MAX_ORDER = 4
-# Together they bound the model at 128 MB.
 N_BUCKETS = 1 << 18
-MAX_LANGUAGES = 128
+# The model is broadcast, at eight bytes for each bucket that a language has.
+MAX_MODEL_BYTES = 128 << 20
+BYTES_PER_CELL = 8
+# A task holds the counts of so many languages before it hands them on.
+LANGUAGES_HELD = 32
 
 # The part of each language's distribution that is spread evenly, so that a small language gains nothing from gaps.
 SMOOTHING = 0.01
@@ -49,27 +54,40 @@ TOLERANCE = 2e-3
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each n-gram bucket (rows) in each language (columns)."""
+    """A sparse matrix with a cell for each n-gram bucket and each language that has it, in order of the buckets.
+
+    ``bounds`` says where each bucket's cells begin. A cell has the language's number in ``columns``, and in ``gains``
+    how much higher the bucket's log-probability is than that of one which the language lacks.
+    """
 
     languages: Sequence[str]
-    log_probabilities: np.ndarray
+    bounds: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
 
 
-def fit_language_model(examples: DataFrame) -> LanguageModel:
-    """Count the n-grams of every whole ``text`` by its ``lang``. Rows without a language or a letter add nothing."""
+def fit_language_model(examples: DataFrame, max_bytes: int = MAX_MODEL_BYTES) -> LanguageModel:
+    """Count the n-grams of every whole ``text`` by its ``lang``. Rows without a language or a letter add nothing.
+
+    There may be any number of languages. If the model is measured to exceed ``max_bytes``, pairs of buckets are merged
+    until it fits, which blurs it but keeps every count.
+    """
     examples = examples.where(F.col("lang").isNotNull()).select("lang", readable_text().alias("text"))
-    counts = examples.mapInArrow(_count_grams, "lang string, bucket bigint, n double")
-    totals = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    profiles = totals.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
-    profiles = profiles.orderBy("lang").limit(MAX_LANGUAGES + 1).toArrow()
-    if len(profiles) > MAX_LANGUAGES:
-        raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
+    counts, n_buckets = examples.mapInArrow(_count_grams, "lang string, bucket bigint, n double"), N_BUCKETS
+    while True:
+        merged = counts.groupBy("lang", F.expr(f"int(bucket % {n_buckets}) AS bucket")).agg(F.sum("n").alias("n"))
+        counts, n_cells = settle_and_measure(merged, "gram-counts", F.count("*"))
+        if n_cells * BYTES_PER_CELL <= max_bytes or n_buckets == 1:
+            break
+        n_buckets //= 2
+        log.warning("a model of %d cells is too large, so it is cut to %d buckets", n_cells, n_buckets)
 
-    shares = np.zeros((N_BUCKETS, len(profiles)), np.float32)
-    for number, profile in enumerate(profiles["counts"]):
-        buckets, n = (field.to_numpy() for field in profile.values.flatten())
-        shares[buckets, number] = n / n.sum()
-    return LanguageModel(profiles["lang"].to_pylist(), np.log((1 - SMOOTHING) * shares + SMOOTHING / N_BUCKETS))
+    profiles = counts.groupBy("lang").agg(F.expr("collect_list((bucket, float(n))) AS cells")).toArrow().sort_by("lang")
+    columns = owners_of(bounds_of(sizes_of(profiles["cells"]))).astype(np.int32)
+    buckets, n = (field.to_numpy() for field in pc.list_flatten(profiles["cells"]).flatten())
+    gains = np.log1p((1 - SMOOTHING) / SMOOTHING * n_buckets * n / np.bincount(columns, n).astype(np.float32)[columns])
+    order, bounds = np.argsort(buckets, kind="stable"), bounds_of(np.bincount(buckets, minlength=n_buckets))
+    return LanguageModel(profiles["lang"].to_pylist(), bounds, columns[order], gains[order])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PENALTY) -> DataFrame:
@@ -79,11 +97,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = L
     * ``lang_pred`` has the largest share; ties go to the first by name.
     * ``score`` is that share times the probability that the language explains the text better than any left out.
 
-    A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0.
+    A text that is null or has no letter, and any text if the model knows no language, is ``und`` with score 0. A
+    very long text counts with all its words. Repeated rows each get their result, and an empty table stays empty.
     """
     schema = "lang_pred string, score double, languages map<string, double>"
     bytes_per_piece = BYTES_PER_PIECE * 8 // max(len(model.languages), 8)
-    return with_computed(docs, partial(_identify, model, penalty), [readable_text()], schema, bytes_per_piece)
+    # As plain values, which executors can read without this package.
+    shipped = docs.sparkSession.sparkContext.broadcast(vars(model))
+
+    def identify(texts: pa.Array) -> list[Sequence]:
+        return _identify(LanguageModel(**shipped.value), penalty, texts)
+
+    return with_computed(docs, identify, [readable_text()], schema, bytes_per_piece)
 
 
 def _words_of(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
@@ -109,6 +134,12 @@ def _grams_of(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
+
+    def hand_on(language: str) -> pa.RecordBatch:
+        counts = totals.pop(language)
+        buckets = np.flatnonzero(counts)
+        return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
+
     for batch in batches:
         for language in pc.unique(batch["lang"]).to_pylist():
             rows = np.flatnonzero(pc.equal(batch["lang"], language))
@@ -118,9 +149,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 frequencies = np.bincount(words.ids)
                 for owners, buckets in _grams_of(words.vocabulary):
                     counts += np.bincount(buckets, frequencies[owners], N_BUCKETS)
-    for language, counts in totals.items():
-        buckets = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
+            if len(totals) > LANGUAGES_HELD:
+                yield hand_on(language)
+    yield from map(hand_on, list(totals))
 
 
 def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> list[Sequence]:
@@ -143,10 +174,12 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> list[Seq
 
 def _word_likelihoods(model: LanguageModel, vocabulary: pa.Array) -> np.ndarray:
     """Each word's likelihood (columns) in each language (rows), relative to its likeliest language."""
-    logs = np.zeros((len(model.languages), len(vocabulary)))
+    logs, sizes = np.zeros((len(model.languages), len(vocabulary))), np.diff(model.bounds)
     for owners, buckets in _grams_of(vocabulary):
-        for row, of_grams in zip(logs, model.log_probabilities.take(buckets, axis=0).T):
-            row += np.bincount(owners, of_grams, len(vocabulary))
+        buckets %= len(sizes)
+        cells = ranges(model.bounds[buckets], sizes[buckets])
+        places = np.repeat(owners, sizes[buckets]) + model.columns[cells] * np.int64(len(vocabulary))
+        logs += np.bincount(places, model.gains[cells], logs.size).reshape(logs.shape)
     # The orders describe the same characters, so their evidence is averaged.
     return np.exp(np.maximum((logs - logs.max(axis=0)) / MAX_ORDER, -MAX_WORD_EVIDENCE)).astype(np.float32)
 

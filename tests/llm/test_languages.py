@@ -1,13 +1,15 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from halfstar.llm import jobs
+from halfstar.llm import jobs, languages
 from halfstar.llm.inputs import read_corpus_table
 from halfstar.llm.languages import fit_language_model, identify_languages
-from tests.llm.support import DOCS, SYLLABLES, prose, words
+from tests.llm.support import DOCS, SYLLABLES, many_languages, prose, words
 
 EXAMPLES = "lang string, text string"
 
@@ -39,6 +41,67 @@ def test_texts_without_a_letter_are_undetermined_and_unknown_scripts_doubtful(ta
     assert [(row.lang_pred, round(row.score, 2)) for row in rows[4:]] == [("aa", 0.33), ("aa", 0.33), ("cc", 1)]
 
 
+def buckets_of(word: str, n_buckets: int) -> list[int]:
+    codes, buckets = [0, *map(ord, word), 0], []
+    longer = [codes[at : at + order] for order in (2, 3, 4) for at in range(len(codes) - order + 1)]
+    for gram in [*([code] for code in codes[1:-1]), *longer]:
+        state = 0
+        for code in gram:
+            state = (state + code) % 2**64
+            state = (state ^ state >> 32) * 0x9E3779B97F4A7C15 % 2**64
+            state ^= state >> 29
+        buckets.append(state % n_buckets)
+    return buckets
+
+
+def plain_mixture(counts: dict[str, Counter], text: str, n_buckets: int) -> dict[str, float]:
+    likelihoods, floor = [], languages.SMOOTHING / n_buckets
+    scales = {name: (1 - languages.SMOOTHING) / n.total() for name, n in counts.items()}
+    for buckets in (buckets_of(word, n_buckets) for word in text.split()):
+        logs = {name: sum(math.log(scales[name] * n[at] + floor) for at in buckets) for name, n in counts.items()}
+        highest = max(logs.values())
+        likelihoods.append({name: math.exp(max((log - highest) / 4, -8)) for name, log in logs.items()})
+
+    def estimate(start: dict[str, float]) -> dict[str, float]:
+        shares = {name: share / sum(start.values()) for name, share in start.items()}
+        for _ in range(languages.MAX_ITERATIONS):
+            earlier, shares = shares, dict.fromkeys(shares, 0.0)
+            for of_word in likelihoods:
+                whole = sum(earlier[name] * of_word[name] for name in shares)
+                for name in shares:
+                    shares[name] += earlier[name] * of_word[name] / whole / len(likelihoods)
+            if all(abs(shares[name] - earlier[name]) <= languages.TOLERANCE for name in shares):
+                break
+        return shares
+
+    ranked, best, chosen = Counter(estimate(dict.fromkeys(counts, 1.0))).most_common(), -math.inf, {}
+    for size in range(1, len(ranked) + 1):
+        trial = estimate(dict(ranked[:size]))
+        fit = sum(math.log(sum(share * of_word[name] for name, share in trial.items())) for of_word in likelihoods)
+        if (fit := fit - size * languages.LANGUAGE_PENALTY * math.log1p(len(likelihoods))) <= best:
+            break
+        best, chosen = fit, trial
+    return chosen
+
+
+@pytest.mark.parametrize("max_bytes", [languages.MAX_MODEL_BYTES, 56_500])
+def test_two_hundred_languages_equal_brute_force(table, max_bytes):
+    examples = many_languages(200)
+    model = fit_language_model(table(examples, "text string, lang string"), max_bytes)
+    n_buckets, counts = len(model.bounds) - 1, {language: Counter() for _, language in examples}
+    assert model.columns.nbytes + model.gains.nbytes <= max_bytes
+    assert (n_buckets == languages.N_BUCKETS) == (max_bytes == languages.MAX_MODEL_BYTES)
+    for text, language in examples:
+        counts[language].update(bucket for word in text.split() for bucket in buckets_of(word, n_buckets))
+
+    texts = [text for text, _ in examples[::60]] + [f"{examples[n][0]} {examples[-n][0]}" for n in range(1, 200, 25)]
+    rows = identify_languages(table(enumerate(texts), DOCS), model).collect()
+    expected = [pytest.approx(plain_mixture(counts, text, n_buckets), abs=1e-4) for text in texts]
+    assert [row.languages for row in rows] == expected
+    assert [row.lang_pred for row in rows[:10]] == [language for _, language in examples[::60]]
+    assert all(len(row.languages) == 2 for row in rows[10:])
+
+
 def test_empty_tables(table, model):
     assert identify_languages(table([], DOCS), model).collect() == []
     untaught = fit_language_model(table([], EXAMPLES))
