@@ -1,19 +1,23 @@
 """A pattern grammar of abusive clauses: five small weighted transducers, composed into one.
 
 A transducer reads a symbol per word, and writes a symbol and a weight. The first two turn abusive words into
-matches, and the others reweigh a match by whom it is aimed at and by whether it is denied or only reported.
-Weights multiply through the composition, and the matches of a clause add up.
+matches, and the others reweigh a match by whom it is aimed at and by whether it is denied or only reported. Each cue
+is bound to the words that it governs, and ends with its clause. Weights multiply through the composition. They stay
+symbolic, as products of a few factors, so that labelled examples can give those their values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from enum import IntFlag, auto
+from functools import cache, reduce
 
-SYMBOLS = range(15)
-WORD, FILLER, INSULT, VIOLENCE, INTENT, TARGET, NEGATOR, AUTHOR, REPORTER, QUOTE, PAUSE, END = SYMBOLS[:-3]
-SLUR, MENACE, MATCH = SYMBOLS[-3:]
+SYMBOLS = range(26)
+INSULT, VIOLENCE, MENACE, ASSAULT = ABUSIVE = SYMBOLS[:4]
+TARGET, OBJECT, YOU_ARE, YOUR, KIN, AUTHOR, STRANGER = SYMBOLS[4:11]
+WORD, FILLER, COPULA, ARTICLE, DEFINITE, INTENT, NEGATOR, BELIEF, REPORTER = SYMBOLS[11:20]
+JOINER, QUOTE, PAUSE, END, SLUR, MATCH = SYMBOLS[20:]
 
 # The words that each symbol stands for in English, German, French and Spanish. Any other word is a WORD.
 WORD_LISTS = {
@@ -22,26 +26,70 @@ WORD_LISTS = {
         abschaum arschloch dumm dummkopf trottel versager abruti connard crétin imbécile ordure salaud stupide
         basura cabrón escoria estúpido idiota imbécil""",
     VIOLENCE: """beat destroy hurt kill murder punch shoot stab strangle
-        erschießen töten umbringen frapper tuer golpear matar""",
-    INTENT: "gonna i'll we'll will should werde werden vais allons voy vamos",
-    TARGET: "you you're your yourself du dich dir euch tu toi vous tú eres usted",
-    NEGATOR: "not never nobody aren't isn't don't won't wouldn't nicht nie kein keine pas jamais no nunca",
-    AUTHOR: "i we ich wir je j'ai nous yo",
-    REPORTER: "said says wrote claimed called calling told quoted reported sagte schrieb nannte dit écrit dijo llamó",
-    FILLER: "a an are is so such really all complete total bist ein eine es êtes un une una",
+        erschießen töte töten umbringen frapper tue tuer golpear matar mato""",
+    # Violence in the future tense, and violence with its target attached.
+    MENACE: "frapperai tuerai golpearé mataré",
+    ASSAULT: "t'étrangler t'égorger golpearte matarte",
+    TARGET: "you yourself du tu toi tú ti usted",
+    # A target that may stand before its verb.
+    OBJECT: "dich dir euch te vous os",
+    YOU_ARE: "you're bist seid t'es êtes eres sois",
+    YOUR: "your dein deine deinen ton ta tes votre vos tus",
+    KIN: """face head mouth brain family mother mom father dad wife husband kids children
+        familie mutter kinder famille mère gueule familia madre hijos""",
+    AUTHOR: "i i'm i've i'd we we're we've ich wir je j'ai nous yo",
+    STRANGER: "he she they it who someone somebody everyone everybody people er sie il elle ils él ella ellos",
+    FILLER: """so such very too quite just still always ever even also already all now then once of to or like have has
+        had do did complete total absolute utter real big little fat old dirty filthy damn fucking
+        sehr echt wirklich doch ja ne très trop si sale gros espèce de muy tan""",
+    COPULA: """am are is was were be been being look sound seem act acting he's she's they're what
+        ist sind es n'es est pareces""",
+    ARTICLE: "a an ein eine un une una",
+    DEFINITE: "the this these those some my our his her their der die das den mein le la les mon el los mi",
+    INTENT: "gonna going want wanna i'll we'll will shall would should werde werden vais allons veux voy vamos quiero",
+    NEGATOR: """not never nobody aren't isn't weren't don't didn't doesn't won't wouldn't
+        nicht nie kein keine pas jamais no nunca""",
+    BELIEF: "think thinks thought believe know knew heard mean glaube denke pense crois creo",
+    REPORTER: """say says said saying tell tells told wrote writes claimed claims called calling quoted reported shouted
+        yelled screamed posted sagte sagt schrieb nannte dit écrit dijo dice llamó""",
+    JOINER: "and because while although und weil et parce y porque",
     QUOTE: '" “ ” „ « »',
-    PAUSE: ", ; : — but aber mais pero",
+    PAUSE: ", ; : — but yet however aber mais pero",
     END: ". ! ? 。",
 }
+# Words with these endings are adverbs, and so fillers.
+ADVERB_ENDINGS = ("ly", "mente")
 
-# How many ordinary words a cue reaches over. Fillers are free.
+# How many ordinary words may stand between a verb and its intent or its object. Fillers are free.
 REACH = 2
-BARE_VIOLENCE_WEIGHT = 0.1
-TARGET_WEIGHT = 3.0
-NEGATED_WEIGHT = 0.15
-REPORTED_WEIGHT = 0.25
 
-Arc = tuple[Hashable, int, float]
+
+class Cue(IntFlag):
+    """A weight as the set of its factors."""
+
+    NONE = 0
+    AIMED = auto()
+    ORDINARY_NOUN = auto()
+    NO_VICTIM = auto()
+    NO_INTENT = auto()
+    DENIED = auto()
+    REPORTED = auto()
+
+    def __mul__(self, other: Cue) -> Cue:
+        return self | other
+
+
+# Each factor's value before any learning.
+DEFAULT_CUE_WEIGHTS = {
+    "AIMED": 3.0,
+    "ORDINARY_NOUN": 0.4,
+    "NO_VICTIM": 0.1,
+    "NO_INTENT": 1 / 3,
+    "DENIED": 0.1,
+    "REPORTED": 0.15,
+}
+
+Arc = tuple[Hashable, int, Cue | float]
 
 
 @dataclass(frozen=True)
@@ -53,11 +101,13 @@ class Transducer:
     @classmethod
     def of(cls, start: Hashable, step: Callable[[Hashable, int], Arc]) -> Transducer:
         """Tabulate a step function over all states that it can reach."""
-        states, arcs = [start], []
+        states, numbers, arcs = [start], {start: 0}, []
         for state in states:
             steps = [step(state, symbol) for symbol in SYMBOLS]
-            states.extend(dict.fromkeys(after for after, _, _ in steps if after not in states))
-            arcs.append([(states.index(after), written, weight) for after, written, weight in steps])
+            for after, _, _ in steps:
+                if numbers.setdefault(after, len(states)) == len(states):
+                    states.append(after)
+            arcs.append([(numbers[after], written, weight) for after, written, weight in steps])
         return cls(arcs)
 
     def compose(self, other: Transducer) -> Transducer:
@@ -70,61 +120,122 @@ class Transducer:
 
         return Transducer.of((0, 0), step)
 
-    def matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, float]]:
+    def matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
         """For each match, the position of its abusive word and its weight."""
         state, word = 0, 0
         for position, symbol in enumerate(symbols):
-            word = position if symbol in (INSULT, VIOLENCE) else word
+            word = position if symbol in ABUSIVE else word
             state, written, weight = self.arcs[state][symbol]
             if written == MATCH:
                 yield word, weight
 
 
-def clause_grammar() -> Transducer:
-    """The composed grammar. The end of a sentence takes it back to its first state."""
-    starts = {_insult: None, _threat: 0, _target: (0, None), _negation: 0, _reported_speech: (False, False, False)}
-    return reduce(Transducer.compose, (Transducer.of(start, step) for step, start in starts.items()))
+def clause_parts() -> list[Transducer]:
+    """The five transducers in the order in which they apply."""
+    starts = {_insult: None, _threat: 0, _target: (None, None), _negation: None, _reported_speech: (None, False, False)}
+    return [Transducer.of(start, step) for step, start in starts.items()]
 
 
-def _fade(reach: int, symbol: int) -> int:
-    """What is left of a cue's reach after a symbol."""
-    return 0 if symbol in (PAUSE, END) else max(reach - (symbol in (WORD, AUTHOR)), 0)
+@cache
+def clause_grammar() -> Transducer:
+    """The composed grammar, with each weight as the number of its :class:`Cue`. A sentence's end resets it."""
+    composed = reduce(Transducer.compose, clause_parts())
+    return Transducer([[(after, written, int(cues)) for after, written, cues in arcs] for arcs in composed.arcs])
 
 
-def _insult(state: None, symbol: int) -> Arc:
-    return state, SLUR if symbol == INSULT else symbol, 1.0
+def _insult(phrase: str | None, symbol: int) -> Arc:
+    """An insult may be an ordinary noun after a determiner ("the trash"), unless it is a predicate ("is a clown")."""
+    if symbol == INSULT:
+        return phrase, SLUR, Cue.ORDINARY_NOUN if phrase == "noun" else Cue.NONE
+    if symbol in (COPULA, YOU_ARE, TARGET):
+        phrase = "address" if symbol == TARGET else "predicate"
+    elif symbol in (ARTICLE, DEFINITE, YOUR):
+        phrase = "predicate" if phrase == "predicate" or (phrase, symbol) == ("address", ARTICLE) else "noun"
+    elif symbol not in (FILLER, NEGATOR):
+        phrase = None
+    return phrase, symbol, Cue.NONE
 
 
 def _threat(reach: int, symbol: int) -> Arc:
-    """Violence is a menace after a word of intent: "will hurt"."""
-    written = MENACE if symbol == VIOLENCE and reach else symbol
-    return REACH if symbol == INTENT else _fade(reach, symbol), written, 1.0
-
+    """Violence is a menace soon after a word of intent: "will hurt"."""
+    if symbol == ASSAULT:
+        return reach, MATCH, Cue.AIMED if reach else Cue.AIMED * Cue.NO_INTENT
+    after = REACH + 1 if symbol == INTENT else 0 if symbol in (PAUSE, END) else max(reach - (symbol == WORD), 0)
+    return after, MENACE if symbol == VIOLENCE and reach else symbol, Cue.NONE
+
+
+# How far a phrase about the reader has come: "you", "you are", "you are a", "you are a hopeless"; "your"; and "dich",
+# "dich morgen". A symbol that is not listed ends it.
+_PHRASES = {
+    None: {},
+    "address": {COPULA: "predicate", ARTICLE: "naming"},
+    "predicate": {COPULA: "predicate", ARTICLE: "naming", DEFINITE: "naming", JOINER: "predicate"},
+    "naming": {WORD: "qualified", ARTICLE: "naming", JOINER: "predicate"},
+    "qualified": {},
+    "owned": {KIN: "address"},
+    "victim": {ARTICLE: "victim", WORD: "distant victim"},
+    "distant victim": {},
+}
+_PHRASE_STARTS = {TARGET: "address", YOU_ARE: "predicate", YOUR: "owned", OBJECT: "victim"}
 
-def _target(state: tuple[int, float | None], symbol: int) -> Arc:
-    """Abuse counts more after a person ("you are a fool"), and violence counts again if one follows ("hurt you")."""
-    reach, waiting = state
-    if symbol == TARGET:
-        return ((REACH, None), MATCH, TARGET_WEIGHT * waiting) if waiting else ((REACH, None), symbol, 1.0)
-    if symbol == SLUR:
-        return (reach, None), MATCH, TARGET_WEIGHT if reach else 1.0
-    if symbol == MENACE:
-        return ((reach, None), MATCH, TARGET_WEIGHT) if reach else ((0, 1.0), MATCH, BARE_VIOLENCE_WEIGHT)
-    if symbol == VIOLENCE:
-        return (reach, 1 / TARGET_WEIGHT), symbol, 1.0
-    return (_fade(reach, symbol), waiting if symbol == FILLER else None), symbol, 1.0
 
+def _target(state: tuple[str | None, Cue | None], symbol: int) -> Arc:
+    """An insult is aimed if it describes the reader. Violence is if they or their kin are its object.
 
-def _negation(reach: int, symbol: int) -> Arc:
-    """A match soon after a negator is denied, unless a second negator undoes the first."""
+    Where the target may still follow, as in "hurt you" or "your stupid face", a weight is ``waiting`` for it.
+    """
+    phrase, waiting = state
+    if symbol == SLUR:
+        cue = Cue.AIMED if phrase in ("address", "predicate", "naming", "qualified") else Cue.NONE
+        return (phrase, Cue.AIMED if phrase == "owned" else None), MATCH, cue
+    if symbol in (MENACE, VIOLENCE):
+        cue = Cue.AIMED if symbol == MENACE else Cue.AIMED * Cue.NO_INTENT
+        if phrase in ("victim", "distant victim"):
+            return (None, None), MATCH, cue
+        return ((None, cue), MATCH, Cue.NO_VICTIM) if symbol == MENACE else ((None, cue), symbol, Cue.NONE)
+    after = phrase if symbol in (FILLER, NEGATOR, INTENT) else (_PHRASES[phrase] | _PHRASE_STARTS).get(symbol)
+    if waiting and after in ("address", "victim"):
+        return (after, None), MATCH, waiting
+    return (after, waiting if symbol in (FILLER, ARTICLE, YOUR) else None), symbol, Cue.NONE
+
+
+def _negation(scope: str | None, symbol: int) -> Arc:
+    """A negator denies its own predicate. Any other verb or noun uses it up, and a second negator undoes it.
+
+    An article leaves room for an adjective, and a verb of saying for its object. After "you" the denial is suspended
+    until a predicate follows, since a bare "you idiot" is a form of address.
+    """
+    cue = Cue.DENIED if symbol == MATCH and scope in ("denying", "roomy") else Cue.NONE
     if symbol == NEGATOR:
-        return 0 if reach else REACH, symbol, 1.0
-    return _fade(reach, symbol), symbol, NEGATED_WEIGHT if symbol == MATCH and reach else 1.0
-
-
-def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
-    """A match is someone else's inside quotation marks, or in the clause of a verb of saying other than "I said"."""
-    is_reported, is_quoted, follows_author = state
-    weight = REPORTED_WEIGHT if symbol == MATCH and (is_reported or is_quoted) else 1.0
-    is_reported = symbol == REPORTER and not follows_author or is_reported and symbol not in (PAUSE, QUOTE, END)
-    return (is_reported, symbol != END and is_quoted != (symbol == QUOTE), symbol == AUTHOR), symbol, weight
+        return None if scope else "denying", symbol, cue
+    if not scope or symbol in (JOINER, PAUSE, END):
+        return None, symbol, cue
+    if symbol in (WORD, TARGET):
+        scope = "denying" if scope == "roomy" else "suspended" if symbol == TARGET else None
+    elif symbol in (ARTICLE, DEFINITE, REPORTER, BELIEF):
+        scope = "roomy"
+    elif symbol in (COPULA, INTENT):
+        scope = "denying"
+    return scope, symbol, cue
+
+
+def _reported_speech(state: tuple[str | None, bool, bool], symbol: int) -> Arc:
+    """A match is someone else's inside quotation marks, or in what a subject other than the author says.
+
+    A report ends with its clause. It goes on past "and" only if it was abusive already and the author isn't named.
+    """
+    report, is_quoted, is_author = state
+    cue = Cue.REPORTED if symbol == MATCH and (report or is_quoted) else Cue.NONE
+    if symbol == REPORTER and not is_author:
+        report = "announced"
+    elif symbol in (QUOTE, END) or symbol == PAUSE and report != "announced":
+        report = None
+    elif symbol == JOINER:
+        report = "joined" if report == "abusive" else None
+    elif report == "joined" and symbol in (AUTHOR, INTENT):
+        report = None
+    elif report:
+        report = "abusive" if symbol == MATCH or report in ("abusive", "joined") else "running"
+    new_subject = symbol in (STRANGER, TARGET, YOUR, ARTICLE, DEFINITE, BELIEF, REPORTER, JOINER, PAUSE, END)
+    is_author = symbol == AUTHOR or is_author and not new_subject
+    return (report, symbol != END and is_quoted != (symbol == QUOTE), is_author), symbol, cue

@@ -1,7 +1,7 @@
 """Scoring texts for abuse by the clauses that :mod:`halfstar.llm.grammar` matches.
 
 A match counts the grammar's weight times the severity of its abusive word. Labelled examples add words and word
-stems of any language to the built-in insults, and set the severities.
+stems of any language to the built-in insults, and set the severities and the factors of the grammar's weights.
 """
 
 from __future__ import annotations
@@ -29,12 +29,26 @@ from halfstar.llm.batches import (
     starts_run,
     with_computed,
 )
-from halfstar.llm.characters import DIGIT, PUNCTUATION, SPELLING, Characters, Tokens
-from halfstar.llm.grammar import END, INSULT, QUOTE, VIOLENCE, WORD, WORD_LISTS, Transducer, clause_grammar
+from halfstar.llm.characters import DIGIT, PUNCTUATION, SPACE, SPELLING, Characters, Tokens
+from halfstar.llm.grammar import (
+    ABUSIVE,
+    ADVERB_ENDINGS,
+    DEFAULT_CUE_WEIGHTS,
+    END,
+    FILLER,
+    INSULT,
+    KIN,
+    QUOTE,
+    TARGET,
+    WORD,
+    WORD_LISTS,
+    Cue,
+    Transducer,
+    clause_grammar,
+)
 from halfstar.llm.rows import labelled_sample, readable_text, settle
 
 MAX_EXAMPLES = 50_000
-MAX_LEARNED_TERMS = 2_000
 
 # A stem is the start of a word. It is written with this mark at its end, and fits every word that starts so.
 STEM_LENGTHS = (4, 5, 6)
@@ -48,10 +62,17 @@ DEFAULT_SEVERITY = 2.0
 DEFAULT_INTERCEPT = -3.5
 # The pull towards these defaults, and the price of a unit of severity for a learned term.
 RIDGE, LASSO = 0.1, 0.3
+# The pull on the logarithm of a factor of the grammar, which holds for all words and so needs more evidence.
+CUE_RIDGE = 10.0
 N_STEPS = 600
 
 SYMBOL_OF_WORD = {"\n": END} | {word: symbol for symbol, words in WORD_LISTS.items() for word in words.split()}
-BUILT_IN_TERMS = [word for word, symbol in SYMBOL_OF_WORD.items() if symbol in (INSULT, VIOLENCE)]
+BUILT_IN_TERMS = [word for word, symbol in SYMBOL_OF_WORD.items() if symbol in ABUSIVE]
+# For each weight of the grammar (rows), which factors it has (columns).
+HAS_CUE = np.array([[cue in Cue(weight) for cue in Cue] for weight in range(1 << len(Cue))])
+CUE_NAMES = [cue.name for cue in Cue]
+# Quotation marks that open or close even when they stand between spaces.
+OPENING_MARKS, CLOSING_MARKS = "«“„", "»”"
 
 SCORE_SCHEMA = "score double, predicted int, clauses array<struct<start: bigint, end: bigint, weight: double>>"
 
@@ -63,16 +84,15 @@ class ToxicityModel:
     severities: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(BUILT_IN_TERMS, DEFAULT_SEVERITY))
     intercept: float = DEFAULT_INTERCEPT
     length_allowance: float = 0.0
+    cue_weights: Mapping[str, float] = field(default_factory=lambda: dict(DEFAULT_CUE_WEIGHTS))
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_terms: int = MAX_LEARNED_TERMS
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents, copies counted once.
 
-    The ``max_terms`` words and stems most typical of toxic examples are tried as insults. A sparse logistic
-    regression on the grammar's matches then drops those that only keep bad company. Unless there are examples of
-    both kinds, the result is the built-in model.
+    All words and stems that are typical of toxic examples are tried as insults. A sparse logistic regression on the
+    grammar's matches then drops those that only keep bad company, and fits the grammar's weights. Unless there are
+    examples of both kinds, the result is the built-in model.
 
     :param labels: ``doc_id`` and ``label``, 1 for toxic and 0 for clean. See :func:`labelled_sample` for odd rows.
     """
@@ -83,9 +103,9 @@ def fit_toxicity_model(
     if not n_toxic or not n_clean:
         return ToxicityModel()
 
-    terms = BUILT_IN_TERMS + _typical_terms(examples, n_toxic, n_clean, max_terms)
-    describe = partial(_weights_by_term, clause_grammar(), terms)
-    schema = "length double, terms array<int>, weights array<double>"
+    terms = BUILT_IN_TERMS + _typical_terms(examples, n_toxic, n_clean)
+    describe = partial(_count_matches, clause_grammar(), terms)
+    schema = "length double, kinds array<int>, counts array<int>"
     matched = with_computed(examples, describe, [F.col("text")], schema).withColumn("text", F.xxhash64("text"))
     return _fit_severities(matched.toArrow().sort_by("text"), terms)
 
@@ -95,17 +115,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Adds ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and ``clauses``: the span of characters, counted from 0,
     and the weight of each sentence with a match. A null or empty text has no match and gets the intercept's score.
+    A very long one is read to its end. Repeated rows each get their score, and an empty table stays empty.
     """
     return with_computed(docs, partial(_score, clause_grammar(), model), [readable_text()], SCORE_SCHEMA)
 
 
 @dataclass(frozen=True)
 class _Matches:
-    """For each match and each term that fits its word: the text, the term, the weight and the sentence's span."""
+    """For each match and each term that fits its word: the text, the term, the cues and the sentence's span."""
 
     owners: np.ndarray
     terms: np.ndarray
-    weights: np.ndarray
+    cues: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -133,22 +154,53 @@ def _places_in(terms: Sequence[str], spelled: pa.Array) -> np.ndarray:
     return pc.index_in(spelled, known).fill_null(-1).to_numpy()
 
 
+def _symbols_of(texts: pa.Array, text: Characters, tokens: Tokens, is_term: np.ndarray) -> np.ndarray:
+    """Each token's symbol. A line break inside a sentence is a filler, and so is a quotation mark without a partner."""
+    symbol_of = np.array([*SYMBOL_OF_WORD.values(), WORD], np.uint8)[_places_in(SYMBOL_OF_WORD, tokens.vocabulary)]
+    symbol_of[(symbol_of == WORD) & is_term] = INSULT
+    for ending in ADVERB_ENDINGS:
+        symbol_of[(symbol_of == WORD) & np.asarray(pc.ends_with(tokens.vocabulary, ending.encode(SPELLING)))] = FILLER
+    symbols, firsts = symbol_of[tokens.ids], text.codes[tokens.starts]
+
+    # A single break ends a sentence only between what can end one and what doesn't start with a small letter.
+    breaks = np.flatnonzero(firsts[:-1] == ord("\n"))
+    ends_paragraph = (firsts[breaks + 1] == ord("\n")) | np.isin(breaks + 1, tokens.bounds)
+    original = "\n".join([*texts.to_pylist(), ""])
+    goes_on = np.array([original[start].islower() for start in tokens.starts[breaks + 1].tolist()], dtype=bool)
+    goes_on |= ~np.isin(symbols[breaks - 1], [WORD, TARGET, KIN, INSULT, QUOTE])
+    symbols[breaks[goes_on & ~ends_paragraph & (symbols[breaks - 1] != END)]] = FILLER
+
+    quotes = np.flatnonzero(symbols == QUOTE)
+    pairs = _paired_marks(text, tokens.starts[quotes], np.searchsorted(breaks[ends_paragraph], quotes))
+    symbols[np.delete(quotes, np.append(pairs, pairs + 1))] = FILLER
+    return symbols
+
+
+def _paired_marks(text: Characters, places: np.ndarray, paragraphs: np.ndarray) -> np.ndarray:
+    """The numbers of the quotation marks that open what the next one closes within the paragraph."""
+    # The kinds run from letters to spaces, and a mark leans on the side that is more like a word.
+    before, after = (np.clip(text.kinds[places + side], DIGIT, SPACE) for side in (-1, 1))
+    is_left, is_right = (np.isin(text.codes[places], [*map(ord, marks)]) for marks in (OPENING_MARKS, CLOSING_MARKS))
+    opens = np.where(before == after, is_left, (before > after) & ~(is_right & (after > DIGIT)))
+    closes = ~opens & (is_right | (before < SPACE))
+    return np.flatnonzero(opens[:-1] & closes[1:] & (np.diff(paragraphs) == 0))
+
+
 def _match(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> tuple[_Matches, np.ndarray]:
     """The matches, and a logarithmic length of each text. Sentences without an abusive word can't match."""
     text, tokens = _tokenize(texts)
     terms_of = np.column_stack([_places_in(terms, form) for form in _forms(tokens.vocabulary)])
-    symbol_of = np.array([*SYMBOL_OF_WORD.values(), WORD], np.uint8)[_places_in(SYMBOL_OF_WORD, tokens.vocabulary)]
-    symbol_of[(symbol_of == WORD) & (terms_of >= 0).any(axis=1)] = INSULT
-    symbols = symbol_of[tokens.ids]
-    # A quotation mark that touches a full stop closes that sentence, and opens nothing in the next.
-    quotes = np.flatnonzero(symbols == QUOTE)
-    symbols[quotes[(symbols[quotes - 1] == END) & (text.kinds[tokens.starts[quotes] - 1] == PUNCTUATION)]] = END
+    symbols = _symbols_of(texts, text, tokens, (terms_of >= 0).any(axis=1))
 
     sentence_bounds = np.append(0, np.flatnonzero(symbols == END) + 1)
-    abusive = np.flatnonzero((symbols == INSULT) | (symbols == VIOLENCE))
-    suspect = np.unique(np.searchsorted(sentence_bounds, abusive, side="right") - 1)
-    read = ranges(sentence_bounds[suspect], np.diff(sentence_bounds)[suspect])
-    found = np.fromiter(grammar.matches(symbols[read].tolist()), [("position", np.int64), ("weight", float)])
+    suspect = np.unique(np.searchsorted(sentence_bounds, np.flatnonzero(np.isin(symbols, ABUSIVE)), side="right") - 1)
+    firsts, lengths = sentence_bounds[suspect], np.diff(sentence_bounds)[suspect]
+    # A sentence that starts inside a quotation is read after that quotation's opening mark.
+    quotes = np.flatnonzero(symbols == QUOTE)
+    n_marks = np.searchsorted(quotes, firsts)
+    inside = np.flatnonzero(n_marks % 2)
+    read = np.insert(ranges(firsts, lengths), bounds_of(lengths)[inside], quotes[n_marks[inside] - 1])
+    found = np.fromiter(grammar.matches(symbols[read].tolist()), [("position", np.int64), ("cues", np.int64)])
 
     words = read[found["position"]]
     match, form = np.nonzero(terms_of[tokens.ids[words]] >= 0)
@@ -156,13 +208,14 @@ def _match(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> tuple[
     owners, sentences = (np.searchsorted(bounds, words, "right") - 1 for bounds in (tokens.bounds, sentence_bounds))
     starts = tokens.starts[sentence_bounds[sentences]] - text.bounds[owners]
     ends = tokens.starts[sentence_bounds[sentences + 1] - 1] - text.bounds[owners]
-    matches = _Matches(owners, terms_of[tokens.ids[words], form], found["weight"][match], starts, ends)
+    matches = _Matches(owners, terms_of[tokens.ids[words], form], found["cues"][match], starts, ends)
     return matches, np.log1p((np.diff(tokens.bounds) - 1) / 100)
 
 
 def _score(grammar: Transducer, model: ToxicityModel, texts: pa.Array) -> list[Sequence]:
     matches, lengths = _match(grammar, list(model.severities), texts)
-    weights = matches.weights * np.array(list(model.severities.values()))[matches.terms]
+    factors = np.where(HAS_CUE, [model.cue_weights[name] for name in CUE_NAMES], 1.0).prod(axis=1)
+    weights = factors[matches.cues] * np.array(list(model.severities.values()))[matches.terms]
     evidence = np.bincount(matches.owners, weights, len(texts))
     scores = logistic(model.intercept + evidence - model.length_allowance * lengths)
 
@@ -173,13 +226,12 @@ def _score(grammar: Transducer, model: ToxicityModel, texts: pa.Array) -> list[S
     return [scores, (scores >= 0.5).astype(np.int32), list_array(clauses, bounds)]
 
 
-def _typical_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
+def _typical_terms(examples: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
     counts = examples.mapInArrow(_count_terms, "term binary, toxic bigint, clean bigint").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     enrichment = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / (n_clean + 1))
     typical = counts.where((F.col("toxic") >= MIN_TOXIC_EXAMPLES) & (enrichment >= MIN_ENRICHMENT))
-    strongest = typical.orderBy(F.desc(F.col("toxic") * F.log(enrichment)), "term").limit(max_terms)
-    terms = (bytes(row.term).decode(SPELLING) for row in strongest.collect())
+    terms = sorted(term.decode(SPELLING) for term in typical.select("term").toArrow()["term"].to_pylist())
     # The stem of a built-in insult would only spread its severity to harmless words.
     known = {*SYMBOL_OF_WORD, *(word[:length] + STEM_MARK for word in BUILT_IN_TERMS for length in STEM_LENGTHS)}
     return [term for term in terms if term not in known]
@@ -200,33 +252,42 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"term": encoded.dictionary.cast(pa.binary()), "toxic": toxic, "clean": clean})
 
 
-def _weights_by_term(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> list[Sequence]:
-    matches, lengths = _match(grammar, terms, texts)
-    cells, cell_of = np.unique(matches.owners * len(terms) + matches.terms, return_inverse=True)
-    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * len(terms))
-    return [lengths, list_array(cells % len(terms), bounds), list_array(np.bincount(cell_of, matches.weights), bounds)]
+def _count_matches(grammar: Transducer, terms: Sequence[str], texts: pa.Array) -> list[Sequence]:
+    """Each text's length, and how often it has each kind of match: a term with a weight of the grammar."""
+    (matches, lengths), n_kinds = _match(grammar, terms, texts), len(terms) * len(HAS_CUE)
+    kinds = matches.terms * len(HAS_CUE) + matches.cues
+    cells, counts = np.unique(matches.owners * n_kinds + kinds, return_counts=True)
+    bounds = np.searchsorted(cells, np.arange(len(texts) + 1) * n_kinds)
+    return [lengths, list_array(cells % n_kinds, bounds), list_array(counts, bounds)]
 
 
 def _fit_severities(examples: pa.Table, terms: Sequence[str]) -> ToxicityModel:
     """Penalised logistic regression by projected steps that follow the gradient's sign and adapt their own sizes."""
     labels, lengths = examples["is_toxic"].to_numpy(), examples["length"].to_numpy()
-    rows = owners_of(bounds_of(sizes_of(examples["terms"])))
-    columns, weights = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "weights"))
-
-    # The parameters are the severities, the length allowance and the intercept, which alone may be negative.
-    n_learned = len(terms) - len(BUILT_IN_TERMS)
-    defaults = np.array([DEFAULT_SEVERITY] * len(BUILT_IN_TERMS) + [0.0] * n_learned + [0.0, DEFAULT_INTERCEPT])
+    rows = owners_of(bounds_of(sizes_of(examples["kinds"])))
+    kinds, counts = (pc.list_flatten(examples[name]).to_numpy() for name in ("kinds", "counts"))
+    columns, cues = np.divmod(kinds.astype(np.int64), len(HAS_CUE))
+
+    # The parameters are the severities and the length allowance, which are never negative, then the intercept and the
+    # logarithms of the grammar's factors.
+    n_terms, log_weights = len(terms), np.log([DEFAULT_CUE_WEIGHTS[name] for name in CUE_NAMES])
+    is_built_in = np.arange(n_terms) < len(BUILT_IN_TERMS)
+    defaults = np.concatenate([DEFAULT_SEVERITY * is_built_in, [0.0, DEFAULT_INTERCEPT], log_weights])
+    pulls = np.where(np.arange(len(defaults)) < n_terms + 2, RIDGE, CUE_RIDGE)
     parameters, steps, directions = defaults.copy(), np.full(len(defaults), 0.05), np.zeros(len(defaults))
+    severities, allowance, intercept, log_weights = np.split(parameters, [n_terms, n_terms + 1, n_terms + 2])
     for _ in range(N_STEPS):
-        evidence = np.bincount(rows, weights * parameters[columns], len(labels))
-        errors = logistic(parameters[-1] + evidence - parameters[-2] * lengths) - labels
-        of_terms = np.bincount(columns, weights * errors[rows], len(terms))
-        gradient = np.append(of_terms, [-(errors * lengths).sum(), errors.sum()])
-        gradient += RIDGE * (parameters - defaults) + LASSO * (defaults == 0)
+        weights, of_matches = counts * np.exp(HAS_CUE @ log_weights)[cues], severities[columns]
+        evidence = np.bincount(rows, weights * of_matches, len(labels))
+        errors = logistic(intercept + evidence - allowance * lengths) - labels
+        slopes = weights * errors[rows]
+        of_terms, of_cues = np.bincount(columns, slopes, n_terms), np.bincount(cues, slopes * of_matches, len(HAS_CUE))
+        gradient = np.concatenate([of_terms, [-(errors * lengths).sum(), errors.sum()], of_cues @ HAS_CUE])
+        gradient += pulls * (parameters - defaults) + LASSO * (defaults == 0)
         agreement = np.sign(gradient) * directions
         steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1e-6, 0.25)
         directions = np.where(agreement < 0, 0, np.sign(gradient))
         parameters -= steps * directions
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    severities = {term: severity for term, severity in zip(terms, parameters.tolist()) if severity > 0}
-    return ToxicityModel(severities, float(parameters[-1]), float(parameters[-2]))
+        parameters[: n_terms + 1] = np.maximum(parameters[: n_terms + 1], 0)
+    kept = {term: severity for term, severity in zip(terms, severities.tolist()) if severity > 0}
+    return ToxicityModel(kept, intercept.item(), allowance.item(), dict(zip(CUE_NAMES, np.exp(log_weights).tolist())))

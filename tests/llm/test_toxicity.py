@@ -1,14 +1,15 @@
 """All abusive sentences here are made up for the tests."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pytest
 
-from halfstar.llm import jobs
-from halfstar.llm.grammar import END, SYMBOLS, Transducer, clause_grammar
-from halfstar.llm.inputs import read_corpus_table
+from halfstar.llm import grammar, jobs
+from halfstar.llm.grammar import END, SYMBOLS, WORD_LISTS, Cue, Transducer, clause_grammar
+from halfstar.llm.inputs import read_corpus_table, training_labels
 from halfstar.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.support import DOCS, LABELS, prose
 
@@ -22,6 +23,23 @@ TOXIC = [
     "Stupid, worthless scum.",
     "I said you are an idiot.",
     'The sign reads "Keep out." You are an idiot.',
+    "Nobody likes you idiot.",
+    "Don't lie you moron.",
+    "My friend said hello and I will kill you.",
+    "She said you are stupid and I will hurt you.",
+    "I just told you that you are an idiot.",
+    "We have often said you are a hopeless loser.",
+    'The 12" pizza was cold and you are an idiot.',
+    'He opened with "hello and you are a moron.',
+    "Je vais te tuer.",
+    "Te voy a matar.",
+    "Voy a matarte.",
+    "Ich werde dich morgen töten.",
+    "I will kill\nyou.",
+    "Du bist ein\r\nTrottel.",
+    "I am going to hurt your family.",
+    "Shut your stupid mouth.",
+    "You are honestly the biggest idiot.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -34,6 +52,19 @@ HARMLESS = [
     "Please take out the trash.",
     "We will kill the process and beat the record.",
     "Did you see it? A clown came.",
+    "Put your trash in the bin.",
+    "We will beat your price.",
+    "You should kill the process.",
+    "You are taking the trash out.",
+    "I gave you the trash.",
+    "I don't think you are stupid.",
+    "I don't want to hurt you.",
+    "No te voy a matar.",
+    "Er sagte, du bist ein Trottel.",
+    "I think Tom said you are a moron.",
+    'The note read "Go away. You are a loser. Bye." and was burned.',
+    "La note disait « tu es un idiot ».",
+    "We will kill\n\nYou can see the process end.",
     "",
     None,
 ]
@@ -89,6 +120,45 @@ def test_insults_are_learned_from_labels_and_bystanders_are_not(table):
     assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0, 1]
 
 
+def test_scores_equal_the_five_transducers_run_word_by_word(table):
+    generator, parts = random.Random(0), grammar.clause_parts()
+    lists = {symbol: words.split() for symbol, words in WORD_LISTS.items() if symbol != grammar.QUOTE}
+    lists[grammar.WORD] = ["table"]
+    severities = {term: generator.random() for term in ToxicityModel().severities}
+    model = ToxicityModel(severities, -2.0, 0.5, {cue.name: 0.1 + generator.random() for cue in Cue})
+
+    def plain_score(symbols: list[int], words: list[str]) -> float:
+        states, severity, total = [0] * len(parts), 0.0, -2.0 - 0.5 * math.log1p(len(words) / 100)
+        for symbol, word in zip(symbols, words):
+            severity, weight = severities.get(word, severity), 1.0
+            for number, part in enumerate(parts):
+                states[number], symbol, cues = part.arcs[states[number]][symbol]
+                weight *= math.prod(model.cue_weights[cue.name] for cue in cues)
+            total += weight * severity if symbol == grammar.MATCH else 0
+        return 1 / (1 + math.exp(-total))
+
+    of_texts = [generator.choices(list(lists), k=30) for _ in range(500)]
+    texts = [[generator.choice(lists[symbol]) for symbol in symbols] for symbols in of_texts]
+    rows = score_toxicity(table(enumerate(map(" ".join, texts)), DOCS), model).collect()
+    assert [row.score for row in rows] == pytest.approx(list(map(plain_score, of_texts, texts)))
+
+
+def test_labels_can_teach_that_repeating_an_insult_is_as_bad(table):
+    patterns = ["Day {}. You are not a moron.", "Day {}. She said you are a moron.", "Day {}. Fine.", "Day {}. Moron."]
+    docs = table([(n, patterns[n % 4].format(n)) for n in range(400)], DOCS)
+    model = fit_toxicity_model(docs, table([(n, int(n % 4 == 1)) for n in range(400)], LABELS))
+    defaults = ToxicityModel().cue_weights
+    assert model.cue_weights["REPORTED"] > 2 * defaults["REPORTED"] and model.cue_weights["DENIED"] < defaults["DENIED"]
+    assert [row.predicted for row in score_toxicity(docs.limit(4), model).collect()] == [0, 1, 0, 0]
+
+
+def test_a_model_fitted_on_a_corpus_still_judges_clauses(spark, table, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs, labels = read_corpus_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic")
+    rows = score_toxicity(table(enumerate([*TOXIC, *HARMLESS]), DOCS), fit_toxicity_model(docs, labels)).collect()
+    assert {row.text: row.predicted for row in rows} == dict.fromkeys(TOXIC, 1) | dict.fromkeys(HARMLESS, 0)
+
+
 def test_without_examples_the_built_in_model_stands(table):
     nothing = table([], DOCS)
     assert fit_toxicity_model(nothing, table([(1, 1)], LABELS)) == ToxicityModel()
