@@ -82,12 +82,12 @@ class TokenFile:
             self.bits, self.n_ids, self._ids_per_block = header["bits"], header["n_ids"], header["ids_per_block"]
             n_docs, n_blocks = header["n_docs"], -(-self.n_ids // self._ids_per_block)
             tables = np.frombuffer(data, "<i8", 2 * n_docs + n_blocks + 2, HEADER_BYTES)
-            self._checksums = np.frombuffer(data, "<u4", n_blocks, HEADER_BYTES + tables.nbytes)
+            self._crcs = np.frombuffer(data, "<u4", n_blocks, HEADER_BYTES + tables.nbytes)
         except (ValueError, KeyError) as error:
             raise DamagedTokenFileError(f"not a whole token file: {error}") from error
         self.doc_ids, self.bounds, self._offsets = np.split(tables, [n_docs, 2 * n_docs + 1])
         self.is_unnamed = np.arange(n_docs) < header["n_unnamed"]
-        self._payload = data[HEADER_BYTES + tables.nbytes + self._checksums.nbytes :]
+        self._payload = data[HEADER_BYTES + tables.nbytes + self._crcs.nbytes :]
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids at a range of the file's positions, as unsigned 32-bit integers."""
@@ -95,7 +95,7 @@ class TokenFile:
             raise IndexError(f"{start} to {stop} is outside a file of {self.n_ids} ids")
         first, end = start // self._ids_per_block, -(-stop // self._ids_per_block)
         for block in range(first, end):
-            if zlib.crc32(self._payload[self._offsets[block] : self._offsets[block + 1]]) != self._checksums[block]:
+            if zlib.crc32(self._payload[self._offsets[block] : self._offsets[block + 1]]) != self._crcs[block]:
                 raise DamagedTokenFileError(f"block {block} fails its checksum")
         skipped = first * self._ids_per_block
         blocks = self._payload[self._offsets[first] : self._offsets[end]]

@@ -95,7 +95,8 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, replacing a column of that name.
 
-    No string is a special token. Null and empty texts have no tokens, and repeated rows are each encoded.
+    No string is a special token. Null and empty texts have no tokens, and repeated rows are each encoded. A very long
+    text is encoded whole, in one task, and an empty table stays empty.
     """
     return with_computed(docs, lambda texts: [tokenizer.encode(texts)], [readable_text()], "token_ids array<int>")
 

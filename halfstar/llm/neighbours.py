@@ -51,7 +51,8 @@ class ForestIndex:
     """The trees, and ``entries``: each ``vec_id`` and ``embedding`` with its ``leaves``, one in each tree.
 
     Rows without an id, and vectors that are null, zero or hold a null or non-finite number, take no part, whether
-    indexed or asked. Shorter vectors are filled up with zeros. Rows that share an id count as one.
+    indexed or asked. Shorter vectors are filled up with zeros. Rows that share an id count as one. An empty table
+    gives an index that finds nothing, and no queries give no rows.
     """
 
     forest: Forest

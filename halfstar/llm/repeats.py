@@ -72,7 +72,7 @@ def cut_repeats(
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts earlier: in a document of a smaller
     ``doc_id``, or earlier in the same one. Strings may overlap, never cross documents, and are judged on the input.
     A null text is empty. Rows that share an id count as one (see :func:`one_row_per_id`), and rows without an id
-    take no part and stay whole.
+    take no part and stay whole. A very long text is searched to its end, and an empty table stays empty.
 
     :param whole_characters: spare a character that is only partly repeated, so that ``kept`` is valid UTF-8.
     :param earlier: further rows of ``text`` that count as coming before all documents.

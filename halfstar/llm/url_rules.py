@@ -29,7 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A rule fits its host and all subdomains if the URL's path starts with the rule's. The longest rule, written as
     host and path, wins; of two as long the one with the longer host, and of two equal rules a block. If none
-    fits, the rule is null and the verdict ``default``.
+    fits, the rule is null and the verdict ``default``. Repeated rows each get theirs, a very long URL is matched whole,
+    and an empty table of pages stays empty.
 
     With the host written backwards, a domain is a prefix of its subdomains. One range join thus finds the ruled
     domains of each distinct address, and a second finds the fitting paths within each of them.

@@ -61,7 +61,8 @@ def brute_force(docs: list[tuple]) -> tuple[list[tuple], list[tuple]]:
 def test_odd_texts_in_many_blocks_equal_brute_force(spark, table):
     generator = random.Random(0)
     texts = [prose(generator, 4, language) for language in SYLLABLES for _ in range(30)]
-    texts += [None, "", " ", "lost ▁ space", "<|endoftext|> <s>", "🙂漢\0\r\n\t  x ", "?" * 50_001, prose(generator, 3000)]
+    texts += [None, "", " ", "lost ▁ space", "<|endoftext|> <s>", "🙂漢\0\r\n\t  x "]
+    texts += ["?" * 50_001, prose(generator, 3000)]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
     docs = table([(*row, 1, 2) for row in rows], f"{DOCS}, block int, groups int").repartition(3)
     encoders = JsonEncoder.load(tokenizer_file(BYTE_LEVEL_FILE), False), PieceEncoder.load(tokenizer_file(PIECE_FILE))

@@ -1,11 +1,13 @@
+import math
 import random
 import zlib
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
 from halfstar.llm import jobs
-from halfstar.llm.additive_model import fit_additive_model
+from halfstar.llm.additive_model import LEAF_PENALTY, LEARNING_RATE, N_BINS, TREE_DEPTH, fit_additive_model
 from halfstar.llm.inputs import read_corpus_table, training_labels
 from halfstar.llm.quality import FEATURES, fit_quality_model, score_quality, with_quality_features
 from tests.llm.support import DOCS, LABELS, prose
@@ -24,6 +26,50 @@ def test_a_pair_table_learns_what_no_single_feature_tells():
     assert accuracy(with_pair) > 0.95 and accuracy(fit_additive_model(features[:3000], labels[:3000], n_pairs=0)) < 0.6
 
 
+def test_the_boosted_tables_equal_trees_grown_row_by_row():
+    generator = np.random.default_rng(1)
+    features = generator.normal(size=(200, 3))
+    labels = (features[:, 0] * features[:, 1] + features[:, 2] + generator.normal(size=200) > 0).astype(float)
+    bins = [[sum(x > np.quantile(column, np.arange(1, N_BINS) / N_BINS)) for x in column] for column in features.T]
+    log_odds, everyone = [math.log((sum(labels) + 0.5) / (200.5 - sum(labels)))] * 200, set(range(200))
+
+    def value_and_gain(leaf: set) -> tuple[float, float]:
+        chances = {row: 1 / (1 + math.exp(-log_odds[row])) for row in leaf}
+        residual = sum(labels[row] - chance for row, chance in chances.items())
+        value = residual / (sum(chance * (1 - chance) for chance in chances.values()) + LEAF_PENALTY)
+        return value, value * residual
+
+    def gain(leaves: list[set]) -> float:
+        return sum(value_and_gain(leaf)[1] for leaf in leaves)
+
+    def cuts(rows: set, feature: int) -> list[list[set]]:
+        ends = sorted({bins[feature][row] for row in rows})[:-1]
+        return [[left, rows - left] for left in ({row for row in rows if bins[feature][row] <= end} for end in ends)]
+
+    def tree(feature: int, rows: set = everyone, depth: int = TREE_DEPTH) -> list[set]:
+        if not depth or not cuts(rows, feature):
+            return [rows]
+        return [leaf for side in max(cuts(rows, feature), key=gain) for leaf in tree(feature, side, depth - 1)]
+
+    def quadrants(pair: tuple[int, int]) -> list[set]:
+        crossed = product(*(cuts(everyone, feature) for feature in pair))
+        return max(([a & b for a, b in product(*sides)] for sides in crossed), key=gain)
+
+    def add(leaves: list[set]) -> None:
+        for leaf in leaves:
+            step = LEARNING_RATE * value_and_gain(leaf)[0]
+            for row in leaf:
+                log_odds[row] += step
+
+    for feature in [0, 1, 2] * 3:
+        add(tree(feature))
+    best_pair = max(combinations(range(3), 2), key=lambda pair: gain(quadrants(pair)))
+    for _ in range(3):
+        add(quadrants(best_pair))
+    model = fit_additive_model(features, labels, n_pairs=1, n_cycles=3)
+    assert model.probabilities(features) == pytest.approx([1 / (1 + math.exp(-x)) for x in log_odds])
+
+
 def test_features_of_a_text_worked_by_hand(table):
     docs = table([(1, "Go go go 42!\nOk.\n\nOk."), (2, None), (3, "")], DOCS)
     worked, null, empty = (dict(zip(FEATURES, row.features)) for row in with_quality_features(docs).collect())

@@ -25,6 +25,6 @@ def test_settling_leaves_the_sessions_settings_as_they_were(spark):
 
 
 def test_each_job_is_a_command():
-    assert len(cli.find_jobs([jobs])) == 10
+    assert len(cli.find_jobs([jobs])) == 13
     options = cli.build_parser([jobs]).parse_args(["mixing_rates", "--data-dir=corpus", "--temperature=3"])
     assert (options.job, options.temperature) == (jobs.mixing_rates, 3.0)
