@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of the corpus's tables. All
-but the last return the columns that they got. Extra columns pass through, whatever their names.
+but the last return the columns that they got. Extra columns pass through, whatever their names. Every stage reads
+whole texts, however long, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -19,14 +20,20 @@ from halfstar.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` calls toxic. Null and empty texts stay."""
+    """Drop the documents that a model learned from ``labels`` calls toxic.
+
+    Null and empty texts stay, a very long one is read to its end, and an empty table stays empty.
+    """
     model = fit_toxicity_model(docs, training_labels(spark, sf_dir, "toxic"))
     scored = score_toxicity(_set_aside(docs), model)
     return _restore(scored.where("predicted = 0"), docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one row of each id. Texts without words stay."""
+    """Keep the smallest id of each group of near copies, and one row of each id.
+
+    Texts without words stay, a very long one is compared whole, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -34,6 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages that occurred earlier out of ``text``, in whole characters, and count ``n_chars`` anew.
 
     A document of which nothing is left goes. Documents without a repeat, null and empty ones too, stay as they are.
+    A very long text is searched to its end, and an empty table stays empty.
     """
     cut = cut_repeats(_set_aside(docs), whole_characters=True).where("size(spans) = 0 OR length(kept) > 0")
     is_cut, kept = F.size("spans") > 0, F.col("kept").cast("string")
@@ -47,13 +55,23 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat documents until each language has tokens in proportion to the root of its share.
 
-    The corpus keeps its size. Membership is read from the text, so a document needs no ``lang``.
+    The corpus keeps its size. Membership is read from the text, so a document needs no ``lang``. A very long text
+    counts with all its words, a null or empty one is drawn like an average document, and an empty table stays empty.
     """
     return fit_mixture(docs, DomainClassifier.fit(domain_examples(docs, "lang"))).resample(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's ``text`` by its ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    """Replace each row's ``text`` by its ``token_ids`` and ``n_tokens``.
+
+    A column that has one of those names already is kept, with ``input_`` put before it until the name is free. A null
+    or empty text has no tokens, a very long one has all of its own, and an empty table stays empty.
+    """
+    for name in ("token_ids", "n_tokens"):
+        free, taken = name, {column.lower() for column in docs.columns}
+        while free in taken:
+            free = f"input_{free}"
+        docs = docs.withColumnRenamed(name, free)
     return encode(docs, load_tokenizer()).withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
 
