@@ -9,8 +9,9 @@ import corpus_pipeline
 from halfstar.llm.inputs import load_tokenizer
 from tests.llm.support import prose
 
-# The last two columns have names that operators also use.
-COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, kept string"
+# These columns have names that operators also use.
+CLASHING = "score string, kept string, n_tokens string, token_ids string, input_token_ids string"
+COLUMNS = f"doc_id bigint, text string, lang string, source string, n_chars bigint, {CLASHING}"
 LABELS = "doc_id bigint, quality int, toxic int"
 
 
@@ -42,7 +43,8 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(run):
     # The letters before the passage share their last byte, so its second occurrence starts inside a character.
     texts |= {100: f"{texts[1]} You are an idiot.", 101: texts[2], 102: f"{texts[3]} Ta.", 103: None, 104: ""}
     texts |= {105: f"First é{passage}", 106: f"{prose(generator, 10)} ©{passage}", 107: texts[4][:300], None: "No id"}
-    rows = [(n, text, languages.get(n), None, text and len(text) or 0, "mine", "mine") for n, text in texts.items()]
+    texts[108] = "".join(generator.choices("abcdefghijklmnopqrstuvwxyz-", k=400_000))
+    rows = [(n, text, languages.get(n), None, text and len(text) or 0, *["mine"] * 5) for n, text in texts.items()]
     clean, distinct, cut, mixed, encoded = run([*rows, rows[0]])
 
     assert {row.doc_id for row in clean} == set(texts) - {100}
@@ -59,6 +61,7 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(run):
     decoded = load_tokenizer().decode(pa.array([row.token_ids for row in encoded], pa.list_(pa.int32())))
     assert sorted(decoded.to_pylist()) == sorted((row.text or "").encode() for row in mixed)
     assert all(row.n_tokens == len(row.token_ids) for row in encoded)
+    assert all(row.input_n_tokens == row.input_token_ids == row.input_input_token_ids == "mine" for row in encoded)
 
 
 def test_an_empty_corpus_stays_empty(run):
