@@ -5,6 +5,10 @@ The vectors are sorted by their cells in a grid of that width on the leading pri
 joined with itself recursively, and two intervals are dropped as soon as their bounding boxes are too far apart.
 Spark runs the recursion down to blocks, and tasks continue it inside each pair of blocks.
 
+They do so twice. A first task takes all close pairs of blocks between two *tiles* of many blocks, and gets each block
+once, as two bytes per leading coordinate. It names the points that have a near one in the other block. Only those are
+then fetched in full and joined exactly.
+
 How much is dropped depends on the data. Vectors that spread less than epsilon along every axis leave the grid
 nothing to separate, and the work is then quadratic, though evenly spread.
 """
@@ -14,7 +18,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -23,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.sql_text import sql_slots
-from halfstar.llm.batches import list_array, with_computed
+from halfstar.llm.batches import binary_array, bytes_of, list_array, with_computed
 from halfstar.llm.linkage import smallest_reachable, unite
-from halfstar.llm.rows import one_row_per_id, settle
+from halfstar.llm.rows import deal, narrow_to, one_row_per_id, settle
 from halfstar.llm.vectors import as_matrix, is_usable, unit_rows
 from halfstar.operators.joins import lookup
 
@@ -35,10 +38,15 @@ THRESHOLD = 0.95
 N_AXES = 24
 MAX_BLOCK_SIZE = 8_192
 MAX_COMPONENTS_PER_BLOCK = 1 << 21
+MAX_COORDINATES_PER_TILE = 1 << 24
+# Points are screened on enough further axes for their mean squared distance to be so many times that of a link.
+SCREENING_MARGIN = 7
 FAN_OUT_BITS = 3
 LEAF_SIZE = 256
 # Covers the rounding of coordinates, which are single precision, in a squared distance.
 SLACK = 1e-4
+# A coordinate lies between -2 and 2, and is sent as a 16-bit number of these steps.
+STEP = 1 / 16_000
 
 
 @dataclass(frozen=True)
@@ -53,6 +61,11 @@ class _Grid:
     def squared_reach(self) -> float:
         return 2 - 2 * self.threshold + SLACK
 
+    @property
+    def squared_rough_reach(self) -> float:
+        """The same for coordinates that were rounded to steps."""
+        return (math.sqrt(self.squared_reach) + STEP * math.sqrt(self.axes.shape[1])) ** 2
+
     def units(self, embeddings: pa.Array) -> np.ndarray:
         return unit_rows(as_matrix(embeddings, len(self.mean)))
 
@@ -69,7 +82,7 @@ def embedding_components(
     (whether that is its own). Copies are joined once, and tasks report counts and spanning links, never all pairs.
 
     Vectors that are null, zero or hold a null or non-finite number have no links, nor have rows without an id, which
-    are kept. Shorter vectors are filled up with zeros. Rows that share an id count as one.
+    are kept. Shorter vectors are filled up with zeros. Rows that share an id count as one. An empty table gives none.
 
     :param embeddings: ``vec_id`` and ``embedding``; other columns are ignored.
     """
@@ -77,13 +90,14 @@ def embedding_components(
     usable = rows.where(is_usable())
     points = settle(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("n")), "points")
     grid = _fit_grid(points, threshold)
-    ordered, n_blocks = _in_grid_order(points, grid, min(block_size, MAX_COMPONENTS_PER_BLOCK // len(grid.mean)))
+    block_size = min(block_size, MAX_COMPONENTS_PER_BLOCK // len(grid.mean))
+    ordered, n_blocks = _in_grid_order(points, grid, block_size)
 
-    blocks = ordered.groupBy("block").agg(F.expr("sort_array(collect_list((position, node, n, embedding))) AS points"))
-    tasks = _close_blocks(ordered, n_blocks, grid)
-    for side in "ab":
-        tasks = tasks.join(blocks.toDF(side, f"points_{side}").hint("merge"), side)
-    found = settle(tasks.mapInArrow(partial(_join_blocks, grid), "node bigint, root bigint, n bigint"), "grid-links")
+    near = _screen(ordered, _close_blocks(ordered, n_blocks, grid), grid, n_blocks, block_size)
+    vectors = narrow_to(ordered.select("position", "block", "node", "n", "embedding"), "position", near)
+    tasks = near.join(vectors, "position").groupBy("a", "b")
+    found = tasks.applyInArrow(lambda points: _join_blocks(grid, points), "node bigint, root bigint, n bigint")
+    found = settle(found, "grid-links")
 
     linked = found.groupBy("node").agg(F.sum("n").alias("n_others"))
     linked = linked.join(smallest_reachable(found.selectExpr("node AS a", "root AS b")), "node")
@@ -113,20 +127,26 @@ def _fit_grid(points: DataFrame, threshold: float) -> _Grid:
     moments.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     moments /= max(moments[-1, -1], 1)
     mean = moments[-1, :-1]
-    axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean), UPLO="L").eigenvectors
-    return _Grid(mean, axes[:, ::-1][:, :N_AXES].copy(), threshold)
+    variances, axes = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean), UPLO="L")
+    n_needed = np.count_nonzero(np.cumsum(variances[::-1]) < SCREENING_MARGIN * (1 - threshold)) + 1
+    return _Grid(mean, axes[:, ::-1][:, : max(n_needed, N_AXES)].copy(), threshold)
 
 
 def _in_grid_order(points: DataFrame, grid: _Grid, block_size: int) -> tuple[DataFrame, int]:
-    """The points with their ``coordinates``, ``position`` in the grid order and ``block``, and the number of blocks."""
+    """The points with their ``position`` in the grid order and their ``block``, and the number of blocks.
 
-    def locate(embeddings: pa.Array) -> list[pa.Array]:
-        coordinates = grid.coordinates(grid.units(embeddings))
-        cells = np.floor(coordinates / math.sqrt(grid.squared_reach)).astype(np.int32)
-        bounds = np.arange(len(embeddings) + 1) * coordinates.shape[1]
-        return [list_array(coordinates.ravel(), bounds), list_array(cells.ravel(), bounds)]
+    They have ``coordinates`` on the axes of the grid, and ``steps`` on all those of the screening.
+    """
 
-    located = with_computed(points, locate, [F.col("embedding")], "coordinates array<float>, cells array<int>")
+    def locate(embeddings: pa.Array) -> list[pa.Array]:
+        coordinates, rows = grid.coordinates(grid.units(embeddings)), np.arange(len(embeddings) + 1)
+        steps, leading = np.rint(coordinates / STEP).astype(np.int16), coordinates[:, :N_AXES]
+        cells = np.floor(leading / math.sqrt(grid.squared_reach)).astype(np.int32)
+        lists = [list_array(values.ravel(), rows * leading.shape[1]) for values in (leading, cells)]
+        return [*lists, binary_array(steps.ravel(), rows * steps.shape[1])]
+
+    schema = "coordinates array<float>, cells array<int>, steps binary"
+    located = with_computed(points, locate, [F.col("embedding")], schema)
     # The order is total, so a task that runs again numbers its rows the same.
     numbered = located.orderBy("cells", "node").drop("cells")
     numbered = numbered.withColumns({"part": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
@@ -141,7 +161,7 @@ def _in_grid_order(points: DataFrame, grid: _Grid, block_size: int) -> tuple[Dat
 
 def _close_blocks(ordered: DataFrame, n_blocks: int, grid: _Grid) -> DataFrame:
     """The pairs of blocks ``a <= b`` that may hold a link, found by splitting the pairs of intervals that may."""
-    axes = range(grid.axes.shape[1])
+    axes = range(grid.axes.shape[1])[:N_AXES]
 
     def boxes_of(rows: DataFrame, interval: str, low: str, high: str) -> DataFrame:
         lows, highs = (F.expr(sql_slots(end, len(axes))) for end in (f"min({low}[{{0}}])", f"max({high}[{{0}}])"))
@@ -160,60 +180,93 @@ def _close_blocks(ordered: DataFrame, n_blocks: int, grid: _Grid) -> DataFrame:
     return pairs
 
 
-def _join_blocks(grid: _Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _screen(ordered: DataFrame, close: DataFrame, grid: _Grid, n_blocks: int, block_size: int) -> DataFrame:
+    """For each close pair of blocks ``a`` and ``b``, the ``position`` of every point that may have a link in it."""
+    # Tiles are as large as a task can hold, unless that leaves too few pairs of them to keep the cores busy.
+    n_tiles = math.ceil(math.sqrt(2 * ordered.sparkSession.sparkContext.defaultParallelism))
+    per_tile = max(min(math.ceil(n_blocks / n_tiles), MAX_COORDINATES_PER_TILE // (block_size * grid.axes.shape[1])), 1)
+    n_tasks = math.comb(math.ceil(n_blocks / per_tile) + 1, 2)
+    row, column = f"(b DIV {per_tile})", f"(a DIV {per_tile})"
+    close = close.withColumn("task", F.expr(f"int({row} * ({row} + 1) DIV 2 + {column})"))
+
+    def pack(points: pa.Table) -> pa.Table:
+        steps, _ = bytes_of(points.sort_by("position")["steps"].combine_chunks())
+        return pa.table({"block": points["block"][:1], "steps": [steps.tobytes()]})
+
+    def screen(pairs: pa.Table, blocks: pa.Table) -> pa.Table:
+        steps = dict(zip(blocks["block"].to_pylist(), blocks["steps"]))
+        found = []
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            parts = {block: np.frombuffer(steps[block].as_buffer(), np.int16) for block in (a, b)}
+            coordinates = np.concatenate(list(parts.values())).reshape(-1, grid.axes.shape[1]) * np.float32(STEP)
+            n_first, is_near = len(parts[a]) // grid.axes.shape[1], np.zeros(len(coordinates), dtype=bool)
+            for rows, columns in _Sequence(coordinates, grid.squared_rough_reach).near_points(n_first):
+                is_near[rows] = is_near[columns] = True
+            near = np.flatnonzero(is_near)
+            found.append(np.where(near < n_first, a * block_size + near, b * block_size + near - n_first))
+        return pa.table({"a": pairs["a"], "b": pairs["b"], "positions": pa.array(found, pa.list_(pa.int64()))})
+
+    blocks = ordered.select("block", "position", "steps").groupBy("block")
+    blocks = blocks.applyInArrow(pack, "block bigint, steps binary")
+    orders = close.selectExpr("task AS receiver", "explode(array(a, b)) AS block").distinct()
+    sent = deal(orders.join(blocks.hint("merge"), "block"), "receiver", n_tasks).groupBy("receiver")
+    tasks = deal(close, "task", n_tasks).groupBy("task").cogroup(sent)
+    near = tasks.applyInArrow(screen, "a bigint, b bigint, positions array<bigint>")
+    return settle(near.selectExpr("a", "b", "explode(positions) AS position"), "near-points")
+
+
+def _join_blocks(grid: _Grid, points: pa.Table) -> pa.Table:
     """For each point with links in a pair of blocks: the ``n`` vectors linked, and a ``root`` that they connect to."""
-    for batch in batches:
-        for a, b, first, second in zip(*(batch[name] for name in ("a", "b", "points_a", "points_b"))):
-            points = first.values if a == b else pa.concat_arrays([first.values, second.values])
-            join = _SequenceJoin(grid, grid.units(points.field("embedding")), points.field("n").to_numpy())
-            join.intervals(slice(0, len(first)), slice(len(points) - len(second), len(points)))
-            nodes, linked = points.field("node").to_numpy(), np.flatnonzero(join.n_links)
-            yield pa.record_batch({"node": nodes[linked], "root": nodes[join.roots[linked]], "n": join.n_links[linked]})
-
-
-class _SequenceJoin:
-    """Counts the links between intervals of a sequence of points, and tracks which points they connect."""
-
-    def __init__(self, grid: _Grid, units: np.ndarray, n_copies: np.ndarray):
-        self.grid, self.units, self.n_copies = grid, units, n_copies
-        self.coordinates = grid.coordinates(units)
-        self.n_links, self.roots = np.zeros(len(units), np.int64), np.arange(len(units))
+    points = points.sort_by("position")
+    units, n_copies, blocks = grid.units(points["embedding"]), points["n"].to_numpy(), points["block"].to_numpy()
+    n_links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+    sequence = _Sequence(grid.coordinates(units), grid.squared_reach)
+    for rows, columns in sequence.near_points(np.count_nonzero(blocks == blocks[0])):
+        is_link = (units[rows] @ units[columns].T >= grid.threshold) & (rows[:, None] < columns)
+        n_links[rows] += is_link @ n_copies[columns]
+        n_links[columns] += n_copies[rows] @ is_link
+        of_rows, of_columns = np.nonzero(is_link & (roots[rows, None] != roots[columns]))
+        roots = unite(roots, rows[of_rows], columns[of_columns])
+    nodes, linked = points["node"].to_numpy(), np.flatnonzero(n_links)
+    return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "n": n_links[linked]})
+
+
+class _Sequence:
+    """The coordinates of one or two blocks of points in grid order, joined recursively."""
+
+    def __init__(self, coordinates: np.ndarray, squared_reach: float):
+        self.coordinates, self.squared_reach = coordinates, squared_reach
         self.boxes: dict[slice, tuple[np.ndarray, np.ndarray]] = {}
         # The product of a row of one and a row of the other is the squared distance along the axes.
-        squares = (self.coordinates**2).sum(axis=1)
-        self.left_factors = np.column_stack([-2 * self.coordinates, squares, np.ones_like(squares)])
-        self.right_factors = np.column_stack([self.coordinates, np.ones_like(squares), squares])
+        squares = (coordinates**2).sum(axis=1)
+        self.left_factors = np.column_stack([-2 * coordinates, squares, np.ones_like(squares)])
+        self.right_factors = np.column_stack([coordinates, np.ones_like(squares), squares])
 
-    def intervals(self, a: slice, b: slice) -> None:
-        """Join two intervals that are the same or disjoint."""
+    def near_points(self, n_first: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leaf by leaf, the points of the first block and of the second, or the same, that are within reach of any."""
+        n_points = len(self.coordinates)
+        return self._join(slice(0, n_first), slice(n_first % n_points, n_points))
+
+    def _join(self, a: slice, b: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         (low_a, high_a), (low_b, high_b) = self._box(a), self._box(b)
         gaps = np.maximum(np.maximum(low_a - high_b, low_b - high_a), 0)
-        if gaps @ gaps > self.grid.squared_reach:
+        if gaps @ gaps > self.squared_reach:
             return
         halves = [(x, y) for x in _halves(a) for y in _halves(b) if x.start <= y.start]
-        if len(halves) == 1:
-            self._compare(a, b)
-        else:
+        if len(halves) > 1:
             for x, y in halves:
-                self.intervals(x, y)
+                yield from self._join(x, y)
+            return
+        is_near = self.left_factors[a] @ self.right_factors[b].T <= self.squared_reach
+        is_near = np.triu(is_near, 1) if a == b else is_near
+        if is_near.any():
+            yield a.start + np.flatnonzero(is_near.any(axis=1)), b.start + np.flatnonzero(is_near.any(axis=0))
 
     def _box(self, interval: slice) -> tuple[np.ndarray, np.ndarray]:
         if interval not in self.boxes:
             self.boxes[interval] = self.coordinates[interval].min(axis=0), self.coordinates[interval].max(axis=0)
         return self.boxes[interval]
 
-    def _compare(self, a: slice, b: slice) -> None:
-        is_near = self.left_factors[a] @ self.right_factors[b].T <= self.grid.squared_reach
-        is_near = np.triu(is_near, 1) if a == b else is_near
-        if not is_near.any():
-            return
-        rows, columns = a.start + np.flatnonzero(is_near.any(axis=1)), b.start + np.flatnonzero(is_near.any(axis=0))
-        is_link = (self.units[rows] @ self.units[columns].T >= self.grid.threshold) & (rows[:, None] < columns)
-        self.n_links[rows] += is_link @ self.n_copies[columns]
-        self.n_links[columns] += self.n_copies[rows] @ is_link
-        of_rows, of_columns = np.nonzero(is_link & (self.roots[rows, None] != self.roots[columns]))
-        self.roots = unite(self.roots, rows[of_rows], columns[of_columns])
-
 
 def _halves(interval: slice) -> list[slice]:
     middle = (interval.start + interval.stop) // 2

@@ -104,6 +104,17 @@ def test_the_grid_join_equals_brute_force_and_skips_distant_blocks(table, monkey
     assert shares[0] < 0.6
 
 
+def test_of_evenly_spread_vectors_few_but_the_near_copies_are_fetched_in_full(table, monkeypatch):
+    generator = np.random.default_rng(0)
+    vectors = generator.normal(size=(2000, 256))
+    vectors[-50:] = vectors[:50] + 0.25 * generator.normal(size=(50, 256))
+    screen, fetched = grid_join._screen, []
+    monkeypatch.setattr(grid_join, "_screen", lambda *given: fetched.append(screen(*given)) or fetched[0])
+    found = embedding_components(table(enumerate(vectors.tolist()), VECTORS), block_size=64)
+    assert_same_rows(found, [(n, int(n % 1950 < 50), n % 1950, n < 1950) for n in range(2000)])
+    assert 100 <= fetched[0].count() < 120
+
+
 def test_the_grid_join_of_nothing(table):
     assert embedding_components(table([], VECTORS)).collect() == []
 
