@@ -22,6 +22,8 @@ from halfstar.sources.tables import small_table
 log = logging.getLogger(__name__)
 
 N_BUCKETS = 1 << 16
+# Up to so many weights, about 100 MB in memory, are broadcast. Beyond that the words are shuffled to them.
+MAX_BROADCAST_WEIGHTS = 1 << 21
 # The part of each domain's word distribution that is spread evenly.
 SMOOTHING = 0.05
 
@@ -71,8 +73,12 @@ class DomainClassifier:
         """
         words = docs.select(document_key().alias("key"), "text").select("key", _words())
         words = words.select("key", (F.col("at") == 0).alias("starts_row"), _bucket())
-        usual = self.weights.groupBy("bucket").agg(F.sum("n").alias("n"))
-        of_domains = lookup(words, self.weights.drop("n"), "bucket", counts=usual).groupBy("key", "domain").agg(
+        if self.weights.count() <= MAX_BROADCAST_WEIGHTS:
+            weighed = words.join(F.broadcast(self.weights), "bucket", "left")
+        else:
+            usual = self.weights.groupBy("bucket").agg(F.sum("n").alias("n"))
+            weighed = lookup(words, self.weights, "bucket", counts=usual)
+        of_domains = weighed.groupBy("key", "domain").agg(
             F.expr("count_if(starts_row AND is_first IS NOT FALSE) AS n_rows"),
             F.expr("count_if(bucket IS NOT NULL AND is_first IS NOT FALSE) AS n_words"),
             F.sum("gain").alias("gain"),

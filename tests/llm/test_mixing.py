@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from halfstar.llm import jobs
+from halfstar.llm import jobs, mixing
 from halfstar.llm.mixing import N_BUCKETS, SMOOTHING, DomainClassifier, fit_mixture
 from tests.llm.support import DOCS, PYTHON_NODES, SYLLABLES, many_languages, prose, words
 from tests.support import NO_BROADCAST, executed_plans, settings
@@ -109,7 +109,8 @@ def plain_posteriors(examples: list[tuple], texts: list[str], bucket_of: dict[st
     return np.array(rows)
 
 
-def test_two_hundred_domains_equal_brute_force_without_a_broadcast(spark, table):
+def test_two_hundred_domains_equal_brute_force_without_a_broadcast(spark, table, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_WEIGHTS", 0)
     examples = many_languages(200)
     texts = [text for text, _ in examples] + [f"{a} {b}" for (a, _), (b, _) in zip(examples, examples[7:100])]
     vocabulary = table([(word,) for word in set(" ".join(texts).split())], "word string")
