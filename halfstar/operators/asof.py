@@ -1,44 +1,16 @@
-"""Matching each row with the next or the last event of the same key."""
+"""Matching each row with the last event of the same key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import MICROS_PER_SECOND, floor_div
-from halfstar.operators.joins import lookup
 
 # A key's times are sorted in spans of this length.
 SPAN_MICROS = 60 * MICROS_PER_SECOND
 
 
-def with_next_event(rows: DataFrame, events: DataFrame, keys: Sequence[str], max_wait: int) -> DataFrame:
-    """Keep every row and add the other columns of the first event 0 to ``max_wait`` seconds after its ``ts``.
-
-    ``wait_seconds`` is added too. Rows with a null key or time match nothing. Events must be unique by keys and time.
-
-    A range join would pair all rows and events of a busy key. Instead both are sorted together within spans of
-    ``max_wait`` seconds, and a span holds a bounded number of distinct seconds.
-    """
-    moment = [*keys, "ts"]
-    payload = [column for column in events.columns if column not in moment]
-    span = floor_div(F.col("ts"), max_wait)
-    asked = rows.select(*moment).dropna().distinct().withColumn("span", span)
-    offered = events.dropna(subset=moment).select(
-        *moment, F.explode(F.array(span, span - 1)).alias("span"), F.struct("ts", *payload).alias("event")
-    )
-    backwards = Window.partitionBy(*keys, "span").orderBy(F.desc("ts"), F.isnull("event"))
-    matches = (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .withColumn("next", F.last("event", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(f"event IS NULL AND next.ts - ts <= {max_wait}")
-        .selectExpr(*moment, *(f"next.{column}" for column in payload), "next.ts - ts AS wait_seconds")
-    )
-    return lookup(rows, matches, moment)
-
-
 def last_marks(moments: DataFrame, marks: DataFrame, key: str) -> DataFrame:
     """For each distinct key and ``time`` of the moments, the ``mark``: the key's greatest marked time up to then.
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.operators.catalog import catalog_history, enrich_as_of

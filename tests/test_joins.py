@@ -3,7 +3,6 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.operators.asof import with_next_event
 from halfstar.operators.joins import lookup
 from halfstar.operators.tiles import cut_into_tiles, tiled_join
 from tests.support import NO_BROADCAST, assert_same_rows, physical_plan, rows_of, settings
@@ -59,21 +58,6 @@ def test_keys_of_different_types_are_refused(skewed, names):
         lookup(skewed, names.selectExpr("int(key) AS key"), "key")
 
 
-def test_next_event_matches_a_search_through_all_events(table):
-    rows = [(key, ts) for key in (1, 2, None) for ts in (*range(-25, 40, 3), 5, None, 2**63 - 1)]
-    events = [(key, ts, f"{key}@{ts}") for key in (1, None) for ts in (-11, -10, 5, 9, 33)]
-
-    def next_event(key, ts):
-        if key is None or ts is None:
-            return None, None
-        found = [(name, at - ts) for other, at, name in events if other == key and 0 <= at - ts <= 10]
-        return found[0] if found else (None, None)
-
-    asked, offered = table(rows, "key int, ts bigint"), table(events, "key int, ts bigint, name string")
-    result = with_next_event(asked, offered, ["key"], max_wait=10)
-    assert_same_rows(result, [(*row, *next_event(*row)) for row in rows])
-
-
 def test_a_key_that_is_large_on_both_sides_is_joined_in_bounded_tiles(spark):
     left = spark.range(300).selectExpr("IF(id < 200, 0, nullif(id, 299)) AS key", "id AS a")
     right = spark.range(300).selectExpr("IF(id < 100, 0, nullif(id, 299)) AS key", "id AS b")

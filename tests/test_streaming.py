@@ -14,6 +14,8 @@ from halfstar.sources import tables
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import ingest, learning, popularity, results_sql, scoring
+from halfstar.streaming.keyed_state import next_events
+from halfstar.streaming.runner import StreamRunner
 from tests import brute_force
 from tests.odd_tables import MARCH, at
 from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, check_side_by_side, fetch, settings
@@ -108,6 +110,25 @@ def test_late_rows_revise_answers_after_a_flood_of_one_user_and_movie(spark, tab
     assert_same_rows(outcomes, [*revised, (2, None, None, None), (4, None, None, None)])
 
 
+def test_next_event_matches_a_search_through_all_events(spark, table, tmp_path):
+    moments = [(user, 7, ts) for user in (1, 2, None) for ts in (*range(-25, 90, 3), 5, None, 2**63 - 1)]
+    events = [(user, 7, ts, 100 + ts, 3.0) for user in (1, None) for ts in (-11, -10, 5, 9, 33, 87)]
+
+    def stream(name, rows, more=""):
+        schema = f"user_id bigint, item_id bigint, ts bigint{more}"
+        table(rows, schema).write.parquet(str(tmp_path / name))
+        return spark.readStream.schema(schema).parquet(str(tmp_path / name))
+
+    asked, offered = stream("moments", moments), stream("events", events, ", event_id bigint, rating double")
+    runner = StreamRunner(spark, "next_events", None, None)
+    runner.run(next_events(asked, offered, max_wait=10), runner.store.table("found").write, "update")
+    expected = []
+    for user, item, ts in {moment for moment in moments if None not in moment}:
+        later = [(*about, at - ts) for other, _, at, *about in events if other == user and 0 <= at - ts <= 10]
+        expected += [(user, item, ts, *first) for first in later[:1]]
+    assert_same_rows(runner.store.read("found"), expected)
+
+
 def test_windows_reach_back_before_1970(spark, table, tmp_path):
     events = table([(1, 1, 7, 3.0, -5, at(-1)), (2, 2, 7, 3.0, 0, at(0))], SCHEMAS["rating_feed"])
     events.write.parquet(str(tmp_path / "rating_feed.parquet"))
