@@ -31,9 +31,9 @@ STRINGS_PER_CALL = 32
 
 PIECE_SPACE = "▁"
 
-# A word of Latin letters with at most a full stop or comma, and the bytes of a token that could join two of its parts.
-PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-JOINS_PLAIN_PARTS = re.compile(rb"([A-Za-z]|(^|\xc3)[\x80-\xbf])[., ]|[.,] ")
+# Latin letters with single marks and line breaks, and the bytes of a token that could join two parts of such words.
+PLAIN_WORD = r"^([ \n][A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?)+$"
+JOINS_PLAIN_PARTS = re.compile(rb"([A-Za-z]|(^|\xc3)[\x80-\xbf])[.,;:!? \n]|[.,;:!?][ \n]|\n[A-Za-z\xc3]")
 
 Encode = Callable[[pa.Array], pa.Array]
 

@@ -34,6 +34,13 @@ def test_ids_are_those_of_the_library_on_whole_texts(with_libraries, texts):
         assert encode(pa.array(["", *texts], pa.string())[1:]).to_pylist() == list(map(library, texts))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(*map(st.sampled_from, (" \n", ["the", "É", "ÿß", "sth"], ["", *".,;:!?"]))).map("".join)))
+def test_plain_words_need_no_split(with_libraries, words):
+    for encode, library in with_libraries:
+        assert encode(pa.array(["".join(words)])).to_pylist() == [library("".join(words))]
+
+
 def test_forgetting_words_changes_nothing(with_libraries, monkeypatch):
     monkeypatch.setattr(encoders, "MAX_REMEMBERED_BYTES", 100)
     for text in (" ".join(f"w{number * step}" for number in range(500)) for step in (1, 2, 3)):
