@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 
@@ -60,14 +59,13 @@ def unpack(packed: np.ndarray, bits: int, n_ids: int) -> np.ndarray:
 
 def build_file(doc_ids: Sequence[int | None], bounds: np.ndarray, ids: np.ndarray, bits: int, **notes: int) -> bytes:
     """The file of one or more documents, given in order. The notes are kept in its header."""
-    payload = pack(ids, bits)
-    offsets = np.append(np.arange(0, len(payload), IDS_PER_BLOCK * bits // 8), len(payload))
-    checksums = np.array([zlib.crc32(payload[start:stop]) for start, stop in pairwise(offsets)], "<u4")
+    blocks = [pack(ids[start : start + IDS_PER_BLOCK], bits) for start in range(0, len(ids), IDS_PER_BLOCK)]
+    offsets, checksums = np.cumsum([0, *map(len, blocks)]), np.array([*map(zlib.crc32, blocks)], "<u4")
     sizes = {"n_docs": len(doc_ids), "n_unnamed": doc_ids.count(None), "n_ids": len(ids)}
     header = {"format": FORMAT, "bits": bits, "ids_per_block": IDS_PER_BLOCK, **sizes}
     header |= {"first_id": doc_ids[0], "last_id": doc_ids[-1], **notes}
     tables = np.concatenate([[doc_id or 0 for doc_id in doc_ids], bounds, offsets]).astype("<i8")
-    return b"".join([json.dumps(header, separators=",:").encode().ljust(HEADER_BYTES), tables, checksums, payload])
+    return b"".join([json.dumps(header, separators=",:").encode().ljust(HEADER_BYTES), tables, checksums, *blocks])
 
 
 class TokenFile:

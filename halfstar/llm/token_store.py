@@ -17,7 +17,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import binary_array, bytes_of, cut_by_size, once_per_worker, releasing_memory, sizes_of
+from halfstar.llm.batches import (
+    binary_array,
+    bytes_of,
+    cut_by_size,
+    once_per_worker,
+    release_memory,
+    releasing_memory,
+    sizes_of,
+)
 from halfstar.llm.bit_packing import HEADER_BYTES, TokenFile, bits_for, build_file
 from halfstar.llm.encoders import Encode, Encoder
 from halfstar.llm.rows import readable_text, settle
@@ -27,7 +35,7 @@ from halfstar.sources.filesystem import escape_glob
 
 IDS_PER_FILE = 1 << 22
 TEXT_BYTES_PER_PIECE = 2 << 20
-IDS_PER_BATCH = 1 << 20
+IDS_PER_BATCH = 1 << 18
 
 HEADER_SCHEMA = "part int, number int, n_ids bigint, first_id bigint, last_id bigint"
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -60,7 +68,8 @@ class TokenStore:
         started = once_per_worker(docs.sparkSession, encoder.start)
 
         def encode_into_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _build_files(id_type, bits, ids_per_file, _encoded(started(), end_id, id_type, batches))
+            yield from _build_files(id_type, bits, ids_per_file, _encoded(started(), end_id, id_type, batches))
+            release_memory()
 
         files = ordered.mapInArrow(encode_into_files, "content binary")
         # The text writer stores a value's bytes as they are, followed by a line feed that readers pass over.
@@ -125,13 +134,17 @@ def _build_files(
 
 def _in_runs(batches: Iterator[pa.RecordBatch], bytes_per_run: int) -> Iterator[pa.RecordBatch]:
     """The rows in order, regrouped so that each run has about so many bytes of ``ids``."""
-    waiting: list[pa.RecordBatch] = []
+    waiting, n_waiting = [], 0
     for batch in batches:
-        rows = pa.concat_batches([*waiting, batch])
-        runs = [rows[start:stop] for start, stop in cut_by_size(sizes_of(rows["ids"]), bytes_per_run)]
-        yield from runs[:-1]
-        waiting = runs[-1:]
-    yield from waiting
+        sizes = sizes_of(batch["ids"])
+        for start, stop in cut_by_size(sizes, bytes_per_run):
+            waiting.append(batch[start:stop])
+            n_waiting += sizes[start:stop].sum()
+            if n_waiting >= bytes_per_run:
+                yield pa.concat_batches(waiting)
+                waiting, n_waiting = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _read_documents(between: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
