@@ -11,6 +11,7 @@ from halfstar.operators.effects import MONTH, catalog_features
 from halfstar.operators.joins import lookup
 from halfstar.sources.filesystem import Location
 from halfstar.sources.tables import read_table, stream_table
+from halfstar.streaming.keyed_state import first_of_each
 
 MAX_DELAY_HOURS = 48
 # Hot movies are spotted among so many events. That decides where events are joined, never which are.
@@ -27,12 +28,12 @@ def stream_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_redeliveries(events: DataFrame) -> DataFrame:
-    """Each ``event_id`` of a stream once.
+    """Each ``event_id`` of a stream once. A flood of copies is thinned out where it is read, before the shuffle.
 
     All ids are remembered. A watermark would bound that state, but it would also silently drop the events of a file
     whose upload was delayed.
     """
-    return events.dropDuplicates(["event_id"])
+    return first_of_each(events, ["event_id"])
 
 
 def with_catalog_column(events: DataFrame, data_dir: str, column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stateful steps that no aggregate expresses, because a late row takes back an earlier answer.
+"""Stateful steps that no aggregate expresses: passing a key on once, and taking back an earlier answer.
 
 Each key's state has a bounded size, however many rows it gets. Its rows are thinned out before they are shuffled.
 """
@@ -6,9 +6,7 @@ Each key's state has a bounded size, however many rows it gets. Its rows are thi
 from __future__ import annotations
 
 import sys
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -19,14 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from halfstar.functions.dates import floor_div
-
 # Ship this code with each task, so that executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR = ("user_id", "item_id")
-# A user and movie have one state for each span of so many waiting times.
-WAITS_PER_SPAN = 8
 
 
 def rating_changes(events: DataFrame) -> DataFrame:
@@ -51,38 +45,17 @@ def rating_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def next_events(moments: DataFrame, events: DataFrame, max_wait: int) -> DataFrame:
-    """For each ``user_id``, ``item_id`` and ``ts`` of the moments, that pair's first event within ``max_wait``.
-
-    A row adds ``event_id``, ``rating`` and ``wait_seconds``, and comes again whenever an earlier event turns up. Of
-    events in the same second, the lowest id is first. Either side may be any time late, which a stream-to-stream join
-    allows only by pairing all rows of a key. Moments with a null, or without such an event, give no row.
-    """
-    span_seconds = WAITS_PER_SPAN * max_wait
-    asked = moments.select(*PAIR, "ts").dropna().withColumn("span", floor_div(F.col("ts"), span_seconds))
-    spans = F.array_distinct(F.array(*(floor_div(F.col("ts") - wait, span_seconds) for wait in (0, max_wait))))
-    offered = events.withColumns({"span": F.explode(spans), "is_event": F.lit(True)})
-    offered = offered.select(*PAIR, "span", "ts", "is_event", "event_id", "rating")
-    both = offered.union(asked.selectExpr(*PAIR, "span", "ts", "false", "0L", "0D"))
-    return (
-        _first_in_each_batch(both, [*PAIR, "span", "ts", "is_event"], [("event_id", "ascending")])
-        .groupBy(*PAIR, "span")
-        .applyInPandasWithState(
-            partial(_match, max_wait),
-            outputStructType="user_id long, item_id long, ts long, event_id long, rating double, wait_seconds long",
-            stateStructType="asked array<long>, seconds array<long>, event_ids array<long>, ratings array<double>",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
+def first_of_each(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key of a stream, from the first batch that has it. All keys are remembered."""
+    return _first_in_each_batch(rows, keys).dropDuplicates(list(keys))
 
 
-def _first_in_each_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]]) -> DataFrame:
+def _first_in_each_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Keep each key's first row of every Arrow batch, so that a flood of one key doesn't reach its task."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.sort_by(order)
+            ordered = batch.sort_by(order) if order else batch
             places = pa.table(ordered.select(keys)).append_column("place", [np.arange(len(batch))])
             firsts = places.group_by(list(keys), use_threads=False).aggregate([("place", "min")])
             yield ordered.take(firsts["place_min"].to_numpy())
@@ -100,23 +73,3 @@ def _revise(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     if standing is None or newest[:3] > standing[:3]:
         state.update(newest)
         yield pd.DataFrame({"item_id": [key[1]], "before": [standing[3] if standing else np.nan], "after": [newest[3]]})
-
-
-def _match(max_wait: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    asked, seconds, *about = state.get if state.exists else ([], [], [], [])
-    asked, events = set(asked), dict(zip(seconds, zip(*about)))
-
-    def answers() -> set[tuple]:
-        times = sorted(events)
-        found = ((ts, times[place]) for ts in asked if (place := bisect_left(times, ts)) < len(times))
-        return {(*key[:2], ts, *events[time], time - ts) for ts, time in found if time - ts <= max_wait}
-
-    given = answers()
-    for ts, is_event, *event in _rows_of(frames, "ts", "is_event", "event_id", "rating"):
-        if is_event:
-            events[ts] = min(tuple(event), events.get(ts, tuple(event)))
-        else:
-            asked.add(ts)
-    state.update((list(asked), list(events), *([event[field] for event in events.values()] for field in (0, 1))))
-    if changed := answers() - given:
-        yield pd.DataFrame(list(changed), columns=[*PAIR, "ts", "event_id", "rating", "wait_seconds"])

@@ -18,11 +18,10 @@ from halfstar.plans.serving import current_model
 from halfstar.sources.store import Store
 from halfstar.sources.tables import read_table, stream_table
 from halfstar.streaming.feed import is_on_time, stream_feed, stream_valid_events
-from halfstar.streaming.keyed_state import next_events
-from halfstar.streaming.runner import StreamRunner, append_updates, read_latest
+from halfstar.streaming.next_event import MOMENT, best_answers, next_events
+from halfstar.streaming.runner import StreamRunner
 
 MAX_WAIT_SECONDS = SECONDS_PER_DAY
-MOMENT = ("user_id", "item_id", "ts")
 
 
 def stream_score_requests(
@@ -81,7 +80,7 @@ def stream_request_outcomes(
 
     def save(rows: DataFrame, batch_no: int) -> None:
         arrived = partial(requests.write, rows.where("request_id IS NOT NULL").select("request_id", *MOMENT), batch_no)
-        found = partial(append_updates, outcomes, rows.where("request_id IS NULL").drop("request_id"), batch_no)
+        found = partial(outcomes.write, rows.where("request_id IS NULL").drop("request_id"), batch_no)
         run_together(spark, [arrived, found])
 
     asked = stream_table(spark, data_dir, "score_requests").select("request_id", *MOMENT)
@@ -92,6 +91,6 @@ def stream_request_outcomes(
 
 def read_request_outcomes(store: Store) -> DataFrame:
     """Each ``request_id`` with the ``event_id``, ``rating`` and ``wait_seconds`` of its outcome so far, or nulls."""
-    outcomes = read_latest(store.table("outcomes"), MOMENT)
+    outcomes = best_answers(store.table("outcomes").read_all())
     matched = lookup(store.table("requests").read_all(), outcomes, MOMENT)
     return matched.select("request_id", "event_id", "rating", "wait_seconds")

@@ -1,5 +1,6 @@
 """Streams get their input in several deliveries, and are stopped between writing a batch and recording it."""
 
+import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,8 @@ from halfstar.sources import tables
 from halfstar.sources.store import Store
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import ingest, learning, popularity, results_sql, scoring
-from halfstar.streaming.keyed_state import next_events
+from halfstar.streaming.feed import drop_redeliveries, stream_feed
+from halfstar.streaming.next_event import best_answers, next_events
 from halfstar.streaming.runner import StreamRunner
 from tests import brute_force
 from tests.odd_tables import MARCH, at
@@ -129,6 +131,44 @@ def test_next_event_matches_a_search_through_all_events(spark, table, tmp_path):
     assert_same_rows(runner.store.read("found"), expected)
 
 
+def test_ties_and_late_rows_on_both_sides_give_the_answers_of_a_full_search(spark, table, tmp_path):
+    generator, moment = random.Random(0), "user_id bigint, item_id bigint, ts bigint"
+    moments = [(generator.randrange(3), 7, generator.randrange(-150, 150)) for _ in range(600)]
+    ids = generator.sample(range(10_000), 240)
+    events = [(generator.randrange(3), 7, 7 * generator.randrange(-20, 20), event, event / 8) for event in ids]
+    # One user asks and rates in every second, which fills the spans to their bound.
+    moments += [(9, 7, ts) for ts in range(70)]
+    events += [(9, 7, ts, 20_000 - 2 * ts - copy, 1.0 + copy) for ts in range(70) for copy in range(2)]
+    inputs = {"moments": (moments, moment), "events": (events, f"{moment}, event_id bigint, rating double")}
+    for delivery in range(3):
+        for name, (rows, schema) in inputs.items():
+            table(rows[delivery::3], schema).write.mode("append").parquet(str(tmp_path / name))
+        streams = [spark.readStream.schema(ddl).parquet(str(tmp_path / name)) for name, (_, ddl) in inputs.items()]
+        runner = StreamRunner(spark, "next_events", str(tmp_path / "out"), None)
+        runner.run(next_events(*streams, max_wait=10), runner.store.table("found").write, "update")
+
+    expected = []
+    for user, item, ts in set(moments):
+        later = sorted((at - ts, *about) for other, _, at, *about in events if other == user and 0 <= at - ts <= 10)
+        expected += [(user, item, ts, *about, wait) for wait, *about in later[:1]]
+    found = best_answers(runner.store.table("found").read_all()).collect()
+    assert_same_rows([row for row in found if row[:3] in moments], expected)
+
+
+def test_a_flood_of_one_event_is_thinned_out_before_the_shuffle(spark, table, tmp_path):
+    events = [(1, 1, 7, 3.0, None, at(0))] * 50_000 + [(2**62 + n, 1, 7, None, n, at(n)) for n in range(10)]
+    table(events, SCHEMAS["rating_feed"]).write.parquet(str(tmp_path / "rating_feed.parquet"))
+    writer = drop_redeliveries(stream_feed(spark, str(tmp_path))).writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() < 20
+    kept = spark.read.parquet(str(tmp_path / "out")).drop("received_at")
+    assert_same_rows(kept, {event[:5] for event in events})
+
+
 def test_windows_reach_back_before_1970(spark, table, tmp_path):
     events = table([(1, 1, 7, 3.0, -5, at(-1)), (2, 2, 7, 3.0, 0, at(0))], SCHEMAS["rating_feed"])
     events.write.parquet(str(tmp_path / "rating_feed.parquet"))
