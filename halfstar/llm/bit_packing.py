@@ -7,6 +7,7 @@ A file needs only NumPy to be read, and may be mapped into memory. All numbers a
     bounds      int64 for each document and one more: where its ids begin among those of the file
     offsets     int64 for each block and one more: where its bytes begin in the payload
     checksums   uint32 for each block: the CRC-32 of its bytes
+    seal        uint32: the CRC-32 of all of the above
     payload     the blocks, each with ``ids_per_block`` ids of ``bits`` bits, lowest bit first
 """
 
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-FORMAT = "packed-tokens-1"
+FORMAT = "packed-tokens-2"
 HEADER_BYTES = 256
 IDS_PER_BLOCK = 1 << 13
 # Eight ids of any width fill whole bytes, so each of eight lanes has the same place in every such row.
@@ -65,7 +66,8 @@ def build_file(doc_ids: Sequence[int | None], bounds: np.ndarray, ids: np.ndarra
     header = {"format": FORMAT, "bits": bits, "ids_per_block": IDS_PER_BLOCK, **sizes}
     header |= {"first_id": doc_ids[0], "last_id": doc_ids[-1], **notes}
     tables = np.concatenate([[doc_id or 0 for doc_id in doc_ids], bounds, offsets]).astype("<i8")
-    return b"".join([json.dumps(header, separators=",:").encode().ljust(HEADER_BYTES), tables, checksums, *blocks])
+    front = b"".join([json.dumps(header, separators=",:").encode().ljust(HEADER_BYTES), tables, checksums])
+    return b"".join([front, zlib.crc32(front).to_bytes(4, "little"), *blocks])
 
 
 class TokenFile:
@@ -81,20 +83,27 @@ class TokenFile:
             n_docs, n_blocks = header["n_docs"], -(-self.n_ids // self._ids_per_block)
             tables = np.frombuffer(data, "<i8", 2 * n_docs + n_blocks + 2, HEADER_BYTES)
             self._crcs = np.frombuffer(data, "<u4", n_blocks, HEADER_BYTES + tables.nbytes)
-        except (ValueError, KeyError) as error:
+            seal_at = HEADER_BYTES + tables.nbytes + self._crcs.nbytes
+            if zlib.crc32(data[:seal_at]) != np.frombuffer(data, "<u4", 1, seal_at)[0]:
+                raise ValueError("its header and tables fail their checksum")
+        except (ArithmeticError, KeyError, TypeError, ValueError) as error:
             raise DamagedTokenFileError(f"not a whole token file: {error}") from error
         self.doc_ids, self.bounds, self._offsets = np.split(tables, [n_docs, 2 * n_docs + 1])
         self.is_unnamed = np.arange(n_docs) < header["n_unnamed"]
-        self._payload = data[HEADER_BYTES + tables.nbytes + self._crcs.nbytes :]
+        self._payload = data[seal_at + 4 :]
+
+    def check(self, blocks: slice = slice(None)) -> None:
+        """Raise :class:`DamagedTokenFileError` if one of the blocks, by default all, fails its checksum."""
+        for block in range(len(self._crcs))[blocks]:
+            if zlib.crc32(self._payload[self._offsets[block] : self._offsets[block + 1]]) != self._crcs[block]:
+                raise DamagedTokenFileError(f"block {block} fails its checksum")
 
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids at a range of the file's positions, as unsigned 32-bit integers."""
         if not 0 <= start <= stop <= self.n_ids:
             raise IndexError(f"{start} to {stop} is outside a file of {self.n_ids} ids")
         first, end = start // self._ids_per_block, -(-stop // self._ids_per_block)
-        for block in range(first, end):
-            if zlib.crc32(self._payload[self._offsets[block] : self._offsets[block + 1]]) != self._crcs[block]:
-                raise DamagedTokenFileError(f"block {block} fails its checksum")
+        self.check(slice(first, end))
         skipped = first * self._ids_per_block
         blocks = self._payload[self._offsets[first] : self._offsets[end]]
         return unpack(blocks, self.bits, stop - skipped)[start - skipped :]

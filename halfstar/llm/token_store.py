@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import (
@@ -26,7 +26,7 @@ from halfstar.llm.batches import (
     releasing_memory,
     sizes_of,
 )
-from halfstar.llm.bit_packing import HEADER_BYTES, TokenFile, bits_for, build_file
+from halfstar.llm.bit_packing import HEADER_BYTES, DamagedTokenFileError, TokenFile, bits_for, build_file
 from halfstar.llm.encoders import Encode, Encoder
 from halfstar.llm.rows import readable_text, settle
 from halfstar.operators.joins import lookup
@@ -90,12 +90,35 @@ class TokenStore:
         :param between: the least and the greatest ``doc_id`` wanted. Other files aren't opened, nor other blocks
             unpacked.
         """
+        is_wanted = between and (F.col("last_id") >= between[0]) & ~(F.col("first_id") > between[1]).eqNullSafe(True)
+        return self._placed_files(is_wanted).mapInArrow(partial(_read_documents, between), DOCUMENT_SCHEMA)
+
+    def stream(self, start: int = 0, stop: int = 2**63 - 1) -> DataFrame:
+        """The ids from position ``start`` up to ``stop``, across documents and files, as pieces with their ``start``.
+
+        This is how a training run goes on from a number of tokens. The ``ids`` are as in :meth:`documents`. Only the
+        files and blocks of the range are read, and positions outside the stream give nothing.
+        """
+        is_wanted = (F.col("start") < stop) & (F.col("start") + F.col("n_ids") > start)
+        return self._placed_files(is_wanted).mapInArrow(partial(_read_range, start, stop), "start bigint, ids binary")
+
+    def damaged_files(self) -> DataFrame:
+        """The ``file_name`` and ``damage`` of each indexed file that is missing, cut short or altered.
+
+        It checks a copied store without unpacking any id. A sound store gives no row.
+        """
+        found = self._files().mapInArrow(_inspect, "file_name string, n_found bigint, damage string")
+        mismatch = F.when(F.col("n_found") != F.col("n_ids"), "it has another number of ids than the index says")
+        damage = F.coalesce("damage", F.when(F.isnull("n_found"), "it is missing or empty"), mismatch)
+        return self.index().join(found, "file_name", "left").select("file_name", damage.alias("damage")).dropna()
+
+    def _placed_files(self, is_wanted: Column | None) -> DataFrame:
+        """The ``content`` and ``start`` of all files, or of those whose row of the index meets a condition."""
         files, index = self._files(), self.index()
-        if between:
-            index = index.where((F.col("last_id") >= between[0]) & ~(F.col("first_id") > between[1]).eqNullSafe(True))
+        if is_wanted is not None:
+            index = index.where(is_wanted)
             files = files.where(F.col("file_name").between(*index.agg(F.min("file_name"), F.max("file_name")).first()))
-        placed = lookup(files, index.select("file_name", "start"), "file_name", "inner")
-        return placed.mapInArrow(partial(_read_documents, between), DOCUMENT_SCHEMA)
+        return lookup(files, index.select("file_name", "start"), "file_name", "inner")
 
     def _files(self) -> DataFrame:
         files = self.spark.read.format("binaryFile").load(escape_glob(f"{self.path}/ids"))
@@ -147,6 +170,31 @@ def _in_runs(batches: Iterator[pa.RecordBatch], bytes_per_run: int) -> Iterator[
         yield pa.concat_batches(waiting)
 
 
+def _read_range(start: int, stop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in releasing_memory(batches):
+        for content, file_start in zip(batch["content"], batch["start"].to_pylist()):
+            file = TokenFile(content.as_buffer())
+            end = min(stop - file_start, file.n_ids)
+            for at in range(max(start - file_start, 0), end, IDS_PER_BATCH):
+                ids = file.ids(at, min(at + IDS_PER_BATCH, end))
+                yield pa.record_batch({"start": [file_start + at], "ids": [ids.tobytes()]})
+
+
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def finding(content: pa.Scalar) -> dict:
+        try:
+            file = TokenFile(content.as_buffer())
+            file.check()
+        except DamagedTokenFileError as error:
+            return {"damage": str(error)}
+        return {"n_found": file.n_ids}
+
+    schema = pa.schema({"n_found": pa.int64(), "damage": pa.string()})
+    for batch in releasing_memory(batches):
+        findings = pa.RecordBatch.from_pylist(list(map(finding, batch["content"])), schema)
+        yield findings.add_column(0, "file_name", batch["file_name"])
+
+
 def _read_documents(between: tuple[int, int] | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in releasing_memory(batches):
         for content, file_start in zip(batch["content"], batch["start"].to_pylist()):

@@ -1,4 +1,5 @@
 import random
+import shutil
 import zlib
 from itertools import accumulate
 
@@ -51,6 +52,47 @@ def test_any_range_is_read_from_its_own_blocks():
         cut_short.ids(0, len(ids) + 1)
 
 
+def test_no_flipped_bit_goes_unnoticed():
+    # The file is damaged on purpose.
+    content = build_file([None, 7, 9], np.array([0, 2, 3, 10]), np.arange(10), 11)
+    for bit in range(8 * len(content)):
+        altered = (int.from_bytes(content) ^ 1 << bit).to_bytes(len(content))
+        with pytest.raises(DamagedTokenFileError):
+            TokenFile(altered).check()
+
+
+@pytest.fixture
+def small_store(table, tmp_path):
+    """A store of many files, and its whole stream as the library encodes it."""
+    generator = random.Random(1)
+    texts = [prose(generator, 5) for _ in range(100)] + [None, "", prose(generator, 15_000)]
+    encoder = PieceEncoder.load(tokenizer_file(PIECE_FILE))
+    store = TokenStore.write(table(enumerate(texts), DOCS), str(tmp_path / "store"), encoder, 2, ids_per_file=1000)
+    return store, [token for text in texts for token in (*piece_model().encode(text or ""), 2)]
+
+
+def test_any_range_of_the_stream_is_read_across_documents_and_files(small_store):
+    store, ids = small_store
+    seam = store.index().orderBy("start").collect()[2].start
+    for start, stop in [(-5, len(ids) + 5), (seam - 1, seam + 1), (seam, seam + 3000), (9, 9), (len(ids), 2**62)]:
+        pieces = sorted(store.stream(start, stop).collect())
+        found = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces]
+        assert [token for piece in found for token in piece] == ids[max(start, 0) : stop]
+        assert [piece.start for piece in pieces] == list(accumulate(map(len, found), initial=max(start, 0)))[:-1]
+
+
+def test_damaged_files_are_named(small_store, tmp_path):
+    store, _ = small_store
+    assert store.damaged_files().isEmpty()
+    # A copy that is damaged on purpose: one file is left out, one emptied, one cut short and one replaced.
+    names = [row.file_name for row in store.index().orderBy("start").collect()]
+    copy = shutil.copytree(store.path, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc", names[0])) / "ids"
+    for name, content in zip(names[1:], [b"", (copy / names[2]).read_bytes()[:-9], (copy / names[-1]).read_bytes()]):
+        (copy / name).write_bytes(content)
+    damaged = TokenStore(store.spark, str(copy.parent)).damaged_files()
+    assert_same_rows(damaged.select("file_name"), zip(names[:4]))
+
+
 def test_odd_rows_come_back_in_order_from_many_files(spark, table, tmp_path):
     generator = random.Random(0)
     rows = [(doc_id, prose(generator, 5)) for doc_id in generator.sample(range(-500, 500), 300)]
