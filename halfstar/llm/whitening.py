@@ -17,11 +17,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import list_array, with_computed
 from halfstar.llm.vectors import as_matrix
+from halfstar.sources.filesystem import escape_glob
+from halfstar.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,11 @@ MAX_PASSES = 5
 # From this smallest eigenvalue of the Gram matrix, relative to the largest, a plain factor finishes the job.
 NEARLY_ORTHONORMAL = 0.25
 
+SAVED_SCHEMA = (
+    "n bigint, unit double, origin array<double>, offset array<double>, "
+    "components array<double>, spreads array<double>, explained array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Centre:
@@ -61,6 +68,19 @@ class Whitening:
     spreads: np.ndarray
     explained: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """What :meth:`save` wrote, to the last bit."""
+        n, unit, *arrays = spark.read.parquet(escape_glob(path)).first()
+        origin, offset, components, spreads, explained = (np.array(values, float) for values in arrays)
+        return cls(n, Centre(origin, offset, unit), components.reshape(len(origin), len(spreads)), spreads, explained)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new Parquet folder, so that later deliveries and queries get the same coordinates."""
+        arrays = (self.centre.origin, self.centre.offset, self.components, self.spreads, self.explained)
+        row = (self.n, self.centre.unit, *(np.ravel(values).tolist() for values in arrays))
+        small_table(spark, [row], SAVED_SCHEMA).write.parquet(path)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``whitened``, replacing such a column: each ``embedding`` on the components, scaled to variance 1.
 

@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from halfstar.llm import jobs
-from halfstar.llm.whitening import fit_whitening, solve_by
+from halfstar.llm.whitening import Whitening, fit_whitening, solve_by
 from tests.llm.support import VECTORS
 
 
@@ -60,6 +60,18 @@ def test_vectors_that_do_not_differ_give_no_component(vectors, n):
     assert [row.whitened for row in whitening.transform(rows).collect()] == [[]] * n
 
 
+@pytest.mark.parametrize("n_fitted", [0, 300])
+def test_a_saved_fit_whitens_later_vectors_alike(spark, vectors, tmp_path, n_fitted):
+    matrix, path = 1e6 + with_spreads(np.array([5.0, 3.0, 1.0, 1e-4])), str(tmp_path / "fit [1]")
+    fitted = fit_whitening(vectors(matrix[:n_fitted]), n_components=3)
+    fitted.save(spark, path)
+    loaded, later = Whitening.load(spark, path), vectors(matrix[300:])
+    assert loaded.n == n_fitted and np.array_equal(loaded.components, fitted.components)
+    assert np.array_equal(loaded.explained, fitted.explained)
+    found, expected = ([row.whitened for row in sorted(fit.transform(later).collect())] for fit in (loaded, fitted))
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
+
+
 def test_the_job_equals_a_decomposition_of_all_rows(spark, data_root):
     source = pq.read_table(data_root / "sf0.01" / "embeddings.parquet").sort_by("vec_id")
     x = np.floor(64 * np.array(source["embedding"].to_pylist())).astype(np.int64) + 1_000_000
