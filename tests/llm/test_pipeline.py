@@ -1,6 +1,7 @@
 """The whole pipeline on a made-up corpus with planted cases. Its abusive sentence is invented for the test."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -64,5 +65,19 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest_alone(run):
     assert all(row.input_n_tokens == row.input_token_ids == row.input_input_token_ids == "mine" for row in encoded)
 
 
+def test_two_hundred_languages_are_mixed_by_the_roots_of_their_shares(run):
+    generator, rows = random.Random(0), []
+    for number in range(200):
+        letters = [chr(0x4E00 + 4 * number + step) for step in range(4)]
+        for _ in range(16 if number % 2 else 4):
+            text = " ".join("".join(generator.choices(letters, k=2)) for _ in range(30))
+            rows.append((len(rows), text, f"l{number:03}", "common" if number % 2 else "rare", 89, *["mine"] * 5))
+    *_, cut, mixed, encoded = run(rows)
+
+    assert len(cut) == len(rows) and len({row.lang for row in encoded}) == 200
+    expected = {"common": len(rows) * 2 / 3, "rare": len(rows) / 3}
+    assert dict(Counter(row.source for row in mixed)) == pytest.approx(expected, rel=0.05)
+
+
 def test_an_empty_corpus_stays_empty(run):
     assert run([]) == [[]] * 5
