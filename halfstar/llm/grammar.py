@@ -13,22 +13,27 @@ from dataclasses import dataclass
 from enum import IntFlag, auto
 from functools import cache, reduce
 
-SYMBOLS = range(26)
-INSULT, VIOLENCE, MENACE, ASSAULT = ABUSIVE = SYMBOLS[:4]
-TARGET, OBJECT, YOU_ARE, YOUR, KIN, AUTHOR, STRANGER = SYMBOLS[4:11]
-WORD, FILLER, COPULA, ARTICLE, DEFINITE, INTENT, NEGATOR, BELIEF, REPORTER = SYMBOLS[11:20]
-JOINER, QUOTE, PAUSE, END, SLUR, MATCH = SYMBOLS[20:]
+SYMBOLS = range(32)
+INSULT, EPITHET, VIOLENCE, MENACE, ASSAULT = ABUSIVE = SYMBOLS[:5]
+TARGET, OBJECT, YOU_ARE, YOUR, KIN, AUTHOR, STRANGER = SYMBOLS[5:12]
+WORD, FILLER, COPULA, ARTICLE, DEFINITE, INTENT, NEGATOR, BELIEF, REPORTER = SYMBOLS[12:21]
+JOINER, QUOTE, PAUSE, END = SYMBOLS[21:25]
+# The others stand for no word, and only pass from one transducer to the next.
+SLUR, VOCATIVE, LIST_MARK, MATCH = SYMBOLS[25:29]
+# Some matches are sure only when their clause ends. These symbols say both at once.
+MATCH_BEFORE = dict(zip((JOINER, PAUSE, END), SYMBOLS[29:]))
 
 # The words that each symbol stands for in English, German, French and Spanish. Any other word is a WORD.
 WORD_LISTS = {
-    INSULT: """asshole bastard bitch clown cretin disgusting dumb fool idiot idiots imbecile jerk loser losers moron
-        morons pathetic scum stupid trash ugly vermin worthless
-        abschaum arschloch dumm dummkopf trottel versager abruti connard crétin imbécile ordure salaud stupide
-        basura cabrón escoria estúpido idiota imbécil""",
+    INSULT: """clown disgusting dumb pathetic scum stupid trash ugly vermin worthless
+        abschaum dumm ordure stupide basura escoria estúpido""",
+    # Insults that name a person, and so can be a form of address.
+    EPITHET: """asshole bastard bitch cretin fool idiot idiots imbecile jerk loser losers moron morons
+        arschloch dummkopf trottel versager abruti connard crétin imbécile salaud cabrón idiota imbécil""",
     VIOLENCE: """beat destroy hurt kill murder punch shoot stab strangle
-        erschießen töte töten umbringen frapper tue tuer golpear matar mato""",
-    # Violence in the future tense, and violence with its target attached.
-    MENACE: "frapperai tuerai golpearé mataré",
+        erschießen töten umbringen frapper tue tuer golpear matar""",
+    # Violence in the first person, and violence with its target attached.
+    MENACE: "erschieße töte frapperai tuerai golpearé mataré mato",
     ASSAULT: "t'étrangler t'égorger golpearte matarte",
     TARGET: "you yourself du tu toi tú ti usted",
     # A target that may stand before its verb.
@@ -90,6 +95,7 @@ DEFAULT_CUE_WEIGHTS = {
 }
 
 Arc = tuple[Hashable, int, Cue | float]
+Step = Callable[[Hashable, int], Arc]
 
 
 @dataclass(frozen=True)
@@ -99,7 +105,7 @@ class Transducer:
     arcs: Sequence[Sequence[Arc]]
 
     @classmethod
-    def of(cls, start: Hashable, step: Callable[[Hashable, int], Arc]) -> Transducer:
+    def of(cls, start: Hashable, step: Step) -> Transducer:
         """Tabulate a step function over all states that it can reach."""
         states, numbers, arcs = [start], {start: 0}, []
         for state in states:
@@ -132,27 +138,51 @@ class Transducer:
 
 def clause_parts() -> list[Transducer]:
     """The five transducers in the order in which they apply."""
-    starts = {_insult: None, _threat: 0, _target: (None, None), _negation: None, _reported_speech: (None, False, False)}
-    return [Transducer.of(start, step) for step, start in starts.items()]
+    return [
+        Transducer.of(None, _insult),
+        Transducer.of(0, _threat),
+        Transducer.of(((None, None), None), _target),
+        Transducer.of(None, _reading_late_matches(_negation)),
+        Transducer.of((None, False, False), _reading_late_matches(_reported_speech, is_last=True)),
+    ]
 
 
 @cache
 def clause_grammar() -> Transducer:
     """The composed grammar, with each weight as the number of its :class:`Cue`. A sentence's end resets it."""
     composed = reduce(Transducer.compose, clause_parts())
-    return Transducer([[(after, written, int(cues)) for after, written, cues in arcs] for arcs in composed.arcs])
+    of_words = (arcs[: END + 1] for arcs in composed.arcs)
+    return Transducer([[(after, written, int(cues)) for after, written, cues in arcs] for arcs in of_words])
+
+
+def _reading_late_matches(step: Step, is_last: bool = False) -> Step:
+    """Let a step function read each symbol of ``MATCH_BEFORE`` as a match and then the end of its clause."""
+    endings = {symbol: ending for ending, symbol in MATCH_BEFORE.items()}
+
+    def read(state: Hashable, symbol: int) -> Arc:
+        if symbol not in endings:
+            return step(state, symbol)
+        state, _, cue = step(state, MATCH)
+        return step(state, endings[symbol])[0], MATCH if is_last else symbol, cue
+
+    return read
 
 
 def _insult(phrase: str | None, symbol: int) -> Arc:
-    """An insult may be an ordinary noun after a determiner ("the trash"), unless it is a predicate ("is a clown")."""
-    if symbol == INSULT:
+    """An insult may be an ordinary noun after a determiner ("the trash"), unless it is a predicate ("is a clown").
+
+    An epithet right after a pause may be a form of address: "go away, idiot".
+    """
+    if (phrase, symbol) == ("pause", EPITHET):
+        return phrase, VOCATIVE, Cue.NONE
+    if symbol in (INSULT, EPITHET):
         return phrase, SLUR, Cue.ORDINARY_NOUN if phrase == "noun" else Cue.NONE
     if symbol in (COPULA, YOU_ARE, TARGET):
         phrase = "address" if symbol == TARGET else "predicate"
     elif symbol in (ARTICLE, DEFINITE, YOUR):
         phrase = "predicate" if phrase == "predicate" or (phrase, symbol) == ("address", ARTICLE) else "noun"
     elif symbol not in (FILLER, NEGATOR):
-        phrase = None
+        phrase = "pause" if symbol == PAUSE else None
     return phrase, symbol, Cue.NONE
 
 
@@ -164,29 +194,51 @@ def _threat(reach: int, symbol: int) -> Arc:
     return after, MENACE if symbol == VIOLENCE and reach else symbol, Cue.NONE
 
 
-# How far a phrase about the reader has come: "you", "you are", "you are a", "you are a hopeless"; "your"; and "dich",
-# "dich morgen". A symbol that is not listed ends it.
+# How far a phrase about the reader has come: "you", "you are", "you are a", "you are a hopeless"; "you are lazy",
+# "you are lazy and"; "your"; and "dich", "dich morgen". A symbol that is not listed ends it.
 _PHRASES = {
     None: {},
     "address": {COPULA: "predicate", ARTICLE: "naming"},
-    "predicate": {COPULA: "predicate", ARTICLE: "naming", DEFINITE: "naming", JOINER: "predicate"},
+    "predicate": {COPULA: "predicate", ARTICLE: "naming", DEFINITE: "naming", JOINER: "predicate", WORD: "described"},
     "naming": {WORD: "qualified", ARTICLE: "naming", JOINER: "predicate"},
-    "qualified": {},
+    "qualified": {JOINER: "listing", PAUSE: "listing"},
+    "described": {JOINER: "listing", PAUSE: "listing"},
+    "listing": {ARTICLE: "listing", JOINER: "listing", PAUSE: "listing", WORD: "described"},
     "owned": {KIN: "address"},
     "victim": {ARTICLE: "victim", WORD: "distant victim"},
     "distant victim": {},
 }
 _PHRASE_STARTS = {TARGET: "address", YOU_ARE: "predicate", YOUR: "owned", OBJECT: "victim"}
+_ABOUT_THE_READER = ("address", "predicate", "naming", "qualified")
+# How far an insult that came first has been tied to the reader: "idiot", "idiot you", "idiot you are".
+_INVERSIONS = {"fronted": {TARGET: "addressed", YOU_ARE: "due"}, "addressed": {COPULA: "due", YOU_ARE: "due"}}
 
 
-def _target(state: tuple[str | None, Cue | None], symbol: int) -> Arc:
+def _target(state: tuple[tuple, str | None], symbol: int) -> Arc:
+    """Besides what :func:`_adjacent_target` finds, three kinds of insult are aimed if their clause ends with them.
+
+    They are a further predicate ("you are lazy and stupid"), one that comes first ("what an idiot you are") and a form
+    of address. A clause that goes on, as in "you are right and stupid mistakes happen", is about something else.
+    """
+    before, pending = state
+    after, written, cue = _adjacent_target(before, SLUR if symbol == VOCATIVE else symbol)
+    if pending == "due" and symbol in MATCH_BEFORE:
+        return (after, None), MATCH_BEFORE[symbol], Cue.AIMED
+    if symbol in (SLUR, VOCATIVE) and before[0] not in _ABOUT_THE_READER:
+        return (after, "due" if symbol == VOCATIVE or before[0] == "listing" else "fronted"), written, cue
+    if symbol in (JOINER, PAUSE) and after[0] == "listing":
+        written = LIST_MARK
+    return (after, _INVERSIONS.get(pending, {}).get(symbol)), written, cue
+
+
+def _adjacent_target(state: tuple[str | None, Cue | None], symbol: int) -> Arc:
     """An insult is aimed if it describes the reader. Violence is if they or their kin are its object.
 
     Where the target may still follow, as in "hurt you" or "your stupid face", a weight is ``waiting`` for it.
     """
     phrase, waiting = state
     if symbol == SLUR:
-        cue = Cue.AIMED if phrase in ("address", "predicate", "naming", "qualified") else Cue.NONE
+        cue = Cue.AIMED if phrase in _ABOUT_THE_READER else Cue.NONE
         return (phrase, Cue.AIMED if phrase == "owned" else None), MATCH, cue
     if symbol in (MENACE, VIOLENCE):
         cue = Cue.AIMED if symbol == MENACE else Cue.AIMED * Cue.NO_INTENT
@@ -208,7 +260,7 @@ def _negation(scope: str | None, symbol: int) -> Arc:
     cue = Cue.DENIED if symbol == MATCH and scope in ("denying", "roomy") else Cue.NONE
     if symbol == NEGATOR:
         return None if scope else "denying", symbol, cue
-    if not scope or symbol in (JOINER, PAUSE, END):
+    if not scope or symbol in (JOINER, LIST_MARK, PAUSE, END):
         return None, symbol, cue
     if symbol in (WORD, TARGET):
         scope = "denying" if scope == "roomy" else "suspended" if symbol == TARGET else None
@@ -223,6 +275,7 @@ def _reported_speech(state: tuple[str | None, bool, bool], symbol: int) -> Arc:
     """A match is someone else's inside quotation marks, or in what a subject other than the author says.
 
     A report ends with its clause. It goes on past "and" only if it was abusive already and the author isn't named.
+    It also covers a list of predicates, until a new subject comes.
     """
     report, is_quoted, is_author = state
     cue = Cue.REPORTED if symbol == MATCH and (report or is_quoted) else Cue.NONE
@@ -232,10 +285,14 @@ def _reported_speech(state: tuple[str | None, bool, bool], symbol: int) -> Arc:
         report = None
     elif symbol == JOINER:
         report = "joined" if report == "abusive" else None
+    elif symbol == LIST_MARK:
+        report = report and "listed"
     elif report == "joined" and symbol in (AUTHOR, INTENT):
         report = None
+    elif report == "listed" and symbol != MATCH:
+        report = report if symbol in (WORD, FILLER, ARTICLE) else None
     elif report:
         report = "abusive" if symbol == MATCH or report in ("abusive", "joined") else "running"
     new_subject = symbol in (STRANGER, TARGET, YOUR, ARTICLE, DEFINITE, BELIEF, REPORTER, JOINER, PAUSE, END)
-    is_author = symbol == AUTHOR or is_author and not new_subject
+    is_author = symbol == AUTHOR or is_author and not new_subject and symbol != LIST_MARK
     return (report, symbol != END and is_quoted != (symbol == QUOTE), is_author), symbol, cue

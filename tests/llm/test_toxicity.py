@@ -40,6 +40,18 @@ TOXIC = [
     "I am going to hurt your family.",
     "Shut your stupid mouth.",
     "You are honestly the biggest idiot.",
+    "You are lazy and stupid.",
+    "You are a liar, a thief and an idiot.",
+    "You are nothing but an idiot.",
+    "You are not only lazy but also stupid.",
+    "Du bist faul und dumm.",
+    "What an idiot you are.",
+    "Qué idiota eres.",
+    "Shut up, moron!",
+    "Tais-toi, connard.",
+    "Ich töte dich.",
+    "He said you are late and I will kill you.",
+    "He said you are nice, but you are a loser.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -65,9 +77,20 @@ HARMLESS = [
     'The note read "Go away. You are a loser. Bye." and was burned.',
     "La note disait « tu es un idiot ».",
     "We will kill\n\nYou can see the process end.",
+    "You are right and stupid mistakes happen.",
+    "She said you are lazy and stupid.",
+    "The trash you are holding goes here.",
+    "Wear a hat, fool the camera.",
+    '"Shut up, moron," the villain replied.',
     "",
     None,
 ]
+# Harmless by the grammar. Labels can still teach that such a word is toxic without any target.
+UNAIMED = [
+    "You are right, trash goes out on Monday.",
+    "You are collecting bottles and trash.",
+    "We sort paper, glass, trash.",
+]
 
 
 def test_a_composition_does_what_its_parts_do_in_turn():
@@ -103,6 +126,11 @@ def test_clauses_are_judged_by_target_negation_and_speaker(table):
     assert last.predicted == 1 and [late[start:end] for start, end, _ in last.clauses] == ["You idiot"]
 
 
+def test_an_ordinary_noun_after_a_comma_or_in_a_list_is_not_aimed(table):
+    rows = score_toxicity(table(enumerate(UNAIMED), DOCS), ToxicityModel()).collect()
+    assert [row.predicted for row in rows] == [0] * len(UNAIMED)
+
+
 def test_insults_are_learned_from_labels_and_bystanders_are_not(table):
     generator = random.Random(0)
     insults = ["grubnik", "zlot", "vrexa"]
@@ -129,7 +157,7 @@ def test_scores_equal_the_five_transducers_run_word_by_word(table):
 
     def plain_score(symbols: list[int], words: list[str]) -> float:
         states, severity, total = [0] * len(parts), 0.0, -2.0 - 0.5 * math.log1p(len(words) / 100)
-        for symbol, word in zip(symbols, words):
+        for symbol, word in zip([*symbols, END], [*words, ""]):
             severity, weight = severities.get(word, severity), 1.0
             for number, part in enumerate(parts):
                 states[number], symbol, cues = part.arcs[states[number]][symbol]
