@@ -31,11 +31,14 @@ from halfstar.llm.encoders import Encode, Encoder
 from halfstar.llm.rows import readable_text, settle
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import with_running_count
+from halfstar.session import session_defaults
 from halfstar.sources.filesystem import escape_glob
 
 IDS_PER_FILE = 1 << 22
 TEXT_BYTES_PER_PIECE = 2 << 20
 IDS_PER_BATCH = 1 << 18
+# A batch of texts is held several times over outside the heap, by the JVM and by the worker.
+WRITE_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * TEXT_BYTES_PER_PIECE)}
 
 HEADER_SCHEMA = "part int, number int, n_ids bigint, first_id bigint, last_id bigint"
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
@@ -74,7 +77,8 @@ class TokenStore:
         files = ordered.mapInArrow(encode_into_files, "content binary")
         # The text writer stores a value's bytes as they are, followed by a line feed that readers pass over.
         writer = files.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-        writer.text(f"{path}/ids", compression="none")
+        with session_defaults(docs.sparkSession, WRITE_DEFAULTS):
+            writer.text(f"{path}/ids", compression="none")
         store = cls(docs.sparkSession, path)
         store._describe_files().write.parquet(f"{path}/index")
         return store
