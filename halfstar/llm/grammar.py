@@ -1,27 +1,28 @@
-"""A pattern grammar of abusive clauses: five small weighted transducers, composed into one.
+"""A pattern grammar of abusive clauses: six small weighted transducers, composed into one.
 
-A transducer reads a symbol per word, and writes a symbol and a weight. The first two turn abusive words into
-matches, and the others reweigh a match by whom it is aimed at and by whether it is denied or only reported. Each cue
-is bound to the words that it governs, and ends with its clause. Weights multiply through the composition. They stay
-symbolic, as products of a few factors, so that labelled examples can give those their values.
+A transducer reads a symbol per word, and writes a symbol and a weight. The first three turn set phrases, insults and
+threats into matches, and the others reweigh a match by whom it is aimed at and by whether it is denied or only
+reported. Each cue is bound to the words that it governs, and ends with its clause. Weights multiply through the
+composition. They stay symbolic, as products of a few factors, so that labelled examples can give those their values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import IntFlag, auto
 from functools import cache, reduce
 
-SYMBOLS = range(32)
-INSULT, EPITHET, VIOLENCE, MENACE, ASSAULT = ABUSIVE = SYMBOLS[:5]
-TARGET, OBJECT, YOU_ARE, YOUR, KIN, AUTHOR, STRANGER = SYMBOLS[5:12]
-WORD, FILLER, COPULA, ARTICLE, DEFINITE, INTENT, NEGATOR, BELIEF, REPORTER = SYMBOLS[12:21]
-JOINER, QUOTE, PAUSE, END = SYMBOLS[21:25]
-# The others stand for no word, and only pass from one transducer to the next.
-SLUR, VOCATIVE, LIST_MARK, MATCH = SYMBOLS[25:29]
+SYMBOLS = range(39)
+INSULT, EPITHET, VIOLENCE, RIVALRY, SPLIT_VERB, MENACE, ASSAULT = ABUSIVE = SYMBOLS[:7]
+TARGET, OBJECT, YOU_ARE, YOUR, KIN, AUTHOR, STRANGER = SYMBOLS[7:14]
+SELF, BYSTANDER, PASTIME, PARTICLE = COMPLEMENTS = SYMBOLS[14:18]
+WORD, FILLER, COPULA, ARTICLE, DEFINITE, INTENT, NEGATOR, BELIEF, REPORTER = SYMBOLS[18:27]
+JOINER, QUOTE, PAUSE, END = SYMBOLS[27:31]
+# The others stand for no word, and only pass from one transducer to the next. A retraction takes back the last match.
+SLUR, VOCATIVE, LIST_MARK, MATCH, RETRACTION = SYMBOLS[31:36]
 # Some matches are sure only when their clause ends. These symbols say both at once.
-MATCH_BEFORE = dict(zip((JOINER, PAUSE, END), SYMBOLS[29:]))
+MATCH_BEFORE = dict(zip((JOINER, PAUSE, END), SYMBOLS[36:]))
 
 # The words that each symbol stands for in English, German, French and Spanish. Any other word is a WORD.
 WORD_LISTS = {
@@ -30,12 +31,20 @@ WORD_LISTS = {
     # Insults that name a person, and so can be a form of address.
     EPITHET: """asshole bastard bitch cretin fool idiot idiots imbecile jerk loser losers moron morons
         arschloch dummkopf trottel versager abruti connard crétin imbécile salaud cabrón idiota imbécil""",
-    VIOLENCE: """beat destroy hurt kill murder punch shoot stab strangle
-        erschießen töten umbringen frapper tue tuer golpear matar""",
-    # Violence in the first person, and violence with its target attached.
-    MENACE: "erschieße töte frapperai tuerai golpearé mataré mato",
+    VIOLENCE: "hurt kill murder punch stab strangle erschießen töten umbringen frapper tue tuer golpear matar",
+    # Violence that is a figure of speech when a game, a price or a message follows its object.
+    RIVALRY: "beat destroy shoot",
+    PASTIME: """chess cards poker tennis golf football soccer basketball game games race price prices cost quality speed
+        email mail message text note link line invite""",
+    # Verbs that are violent only with a particle at the end of their clause.
+    SPLIT_VERB: "bringe knalle schlage steche",
+    PARTICLE: "ab tot um",
+    # Violence that needs no word of intent, and violence with its target attached.
+    MENACE: "fuck erschieße töte frapperai tuerai golpearé mataré mato",
     ASSAULT: "t'étrangler t'égorger golpearte matarte",
-    TARGET: "you yourself du tu toi tú ti usted",
+    TARGET: "you du tu toi tú ti usted",
+    SELF: "yourself yourselves",
+    BYSTANDER: "him ihn",
     # A target that may stand before its verb.
     OBJECT: "dich dir euch te vous os",
     YOU_ARE: "you're bist seid t'es êtes eres sois",
@@ -45,7 +54,7 @@ WORD_LISTS = {
     AUTHOR: "i i'm i've i'd we we're we've ich wir je j'ai nous yo",
     STRANGER: "he she they it who someone somebody everyone everybody people er sie il elle ils él ella ellos",
     FILLER: """so such very too quite just still always ever even also already all now then once of to or like have has
-        had do did complete total absolute utter real big little fat old dirty filthy damn fucking
+        had do did complete total absolute utter real big little fat old dirty filthy damn fucking go please
         sehr echt wirklich doch ja ne très trop si sale gros espèce de muy tan""",
     COPULA: """am are is was were be been being look sound seem act acting he's she's they're what
         ist sind es n'es est pareces""",
@@ -105,11 +114,11 @@ class Transducer:
     arcs: Sequence[Sequence[Arc]]
 
     @classmethod
-    def of(cls, start: Hashable, step: Step) -> Transducer:
+    def of(cls, start: Hashable, step: Step, symbols: range = SYMBOLS) -> Transducer:
         """Tabulate a step function over all states that it can reach."""
         states, numbers, arcs = [start], {start: 0}, []
         for state in states:
-            steps = [step(state, symbol) for symbol in SYMBOLS]
+            steps = [step(state, symbol) for symbol in symbols]
             for after, _, _ in steps:
                 if numbers.setdefault(after, len(states)) == len(states):
                     states.append(after)
@@ -124,24 +133,28 @@ class Transducer:
             second, written, second_weight = other.arcs[state[1]][between]
             return (first, second), written, first_weight * second_weight
 
-        return Transducer.of((0, 0), step)
+        return Transducer.of((0, 0), step, range(len(self.arcs[0])))
 
-    def matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """For each match, the position of its abusive word and its weight."""
-        state, word = 0, 0
+    def matches(self, symbols: Iterable[int]) -> list[tuple[int, int]]:
+        """For each match that stands, the position of its abusive word and its weight."""
+        state, word, found = 0, 0, []
         for position, symbol in enumerate(symbols):
             word = position if symbol in ABUSIVE else word
             state, written, weight = self.arcs[state][symbol]
             if written == MATCH:
-                yield word, weight
+                found.append((word, weight))
+            elif written == RETRACTION:
+                found.pop()
+        return found
 
 
 def clause_parts() -> list[Transducer]:
-    """The five transducers in the order in which they apply."""
+    """The transducers in the order in which they apply."""
     return [
-        Transducer.of(None, _insult),
-        Transducer.of(0, _threat),
-        Transducer.of(((None, None), None), _target),
+        Transducer.of("opening", _set_phrase),
+        Transducer.of(None, _reading_late_matches(_insult)),
+        Transducer.of(0, _reading_late_matches(_threat)),
+        Transducer.of(((None, None), None), _reading_late_matches(_target)),
         Transducer.of(None, _reading_late_matches(_negation)),
         Transducer.of((None, False, False), _reading_late_matches(_reported_speech, is_last=True)),
     ]
@@ -150,9 +163,9 @@ def clause_parts() -> list[Transducer]:
 @cache
 def clause_grammar() -> Transducer:
     """The composed grammar, with each weight as the number of its :class:`Cue`. A sentence's end resets it."""
-    composed = reduce(Transducer.compose, clause_parts())
-    of_words = (arcs[: END + 1] for arcs in composed.arcs)
-    return Transducer([[(after, written, int(cues)) for after, written, cues in arcs] for arcs in of_words])
+    first, *others = clause_parts()
+    composed = reduce(Transducer.compose, others, Transducer([arcs[: END + 1] for arcs in first.arcs]))
+    return Transducer([[(after, written, int(cues)) for after, written, cues in arcs] for arcs in composed.arcs])
 
 
 def _reading_late_matches(step: Step, is_last: bool = False) -> Step:
@@ -168,6 +181,42 @@ def _reading_late_matches(step: Step, is_last: bool = False) -> Step:
     return read
 
 
+# How far a set phrase has come: "kill"; "I will", "I will kill"; "beat", "beat you", "beat you at"; and "bringe",
+# "bringe dich", "bringe dich um". A symbol that is not listed ends it.
+_SET_PHRASES = {
+    "opening": {VIOLENCE: "order", INTENT: "own"},
+    "own": {COPULA: "own", INTENT: "own", VIOLENCE: "own violence", MENACE: "own violence"},
+    "rivalry": {TARGET: "rival"},
+    "rival": {ARTICLE: "rival", WORD: "rival at"},
+    "rival at": {ARTICLE: "rival at"},
+    "split": {AUTHOR: "split", OBJECT: "split victim"},
+    "split victim": {PARTICLE: "whole"},
+}
+_SET_PHRASE_STARTS = {AUTHOR: "own", RIVALRY: "rivalry", SPLIT_VERB: "split", PAUSE: "opening", END: "opening"}
+# What a symbol becomes at the end of a set phrase, and what it is anywhere else.
+_COMPLETIONS = {
+    ("order", SELF): MATCH,
+    ("own violence", BYSTANDER): OBJECT,
+    ("rival", PASTIME): RETRACTION,
+    ("rival at", PASTIME): RETRACTION,
+    ("split victim", PARTICLE): FILLER,
+    **{("whole", ending): match for ending, match in MATCH_BEFORE.items()},
+}
+_PLAIN_SENSES = {RIVALRY: VIOLENCE, SPLIT_VERB: WORD, SELF: TARGET, BYSTANDER: WORD, PASTIME: WORD, PARTICLE: WORD}
+
+
+def _set_phrase(phrase: str | None, symbol: int) -> Arc:
+    """Some verbs get their sense from what follows them.
+
+    An order to harm oneself, the author's violence against a third person and a verb with its particle are threats.
+    "Beat you at chess" and "shoot you an email" are none.
+    """
+    written = _COMPLETIONS.get((phrase, symbol), _PLAIN_SENSES.get(symbol, symbol))
+    if symbol not in (FILLER, NEGATOR):
+        phrase = (_SET_PHRASE_STARTS | _SET_PHRASES.get(phrase, {})).get(symbol)
+    return phrase, written, Cue.AIMED if written in (MATCH, *MATCH_BEFORE.values()) else Cue.NONE
+
+
 def _insult(phrase: str | None, symbol: int) -> Arc:
     """An insult may be an ordinary noun after a determiner ("the trash"), unless it is a predicate ("is a clown").
 
@@ -255,7 +304,7 @@ def _negation(scope: str | None, symbol: int) -> Arc:
     """A negator denies its own predicate. Any other verb or noun uses it up, and a second negator undoes it.
 
     An article leaves room for an adjective, and a verb of saying for its object. After "you" the denial is suspended
-    until a predicate follows, since a bare "you idiot" is a form of address.
+    until a predicate follows, since "you idiot" is a form of address and "aren't you an idiot" a question.
     """
     cue = Cue.DENIED if symbol == MATCH and scope in ("denying", "roomy") else Cue.NONE
     if symbol == NEGATOR:
@@ -264,7 +313,7 @@ def _negation(scope: str | None, symbol: int) -> Arc:
         return None, symbol, cue
     if symbol in (WORD, TARGET):
         scope = "denying" if scope == "roomy" else "suspended" if symbol == TARGET else None
-    elif symbol in (ARTICLE, DEFINITE, REPORTER, BELIEF):
+    elif symbol in (REPORTER, BELIEF) or symbol in (ARTICLE, DEFINITE) and scope != "suspended":
         scope = "roomy"
     elif symbol in (COPULA, INTENT):
         scope = "denying"

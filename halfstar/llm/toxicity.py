@@ -33,6 +33,7 @@ from halfstar.llm.characters import DIGIT, PUNCTUATION, SPACE, SPELLING, Charact
 from halfstar.llm.grammar import (
     ABUSIVE,
     ADVERB_ENDINGS,
+    COMPLEMENTS,
     DEFAULT_CUE_WEIGHTS,
     END,
     EPITHET,
@@ -168,7 +169,7 @@ def _symbols_of(texts: pa.Array, text: Characters, tokens: Tokens, is_term: np.n
     ends_paragraph = (firsts[breaks + 1] == ord("\n")) | np.isin(breaks + 1, tokens.bounds)
     original = "\n".join([*texts.to_pylist(), ""])
     goes_on = np.array([original[start].islower() for start in tokens.starts[breaks + 1].tolist()], dtype=bool)
-    goes_on |= ~np.isin(symbols[breaks - 1], [WORD, TARGET, KIN, INSULT, EPITHET, QUOTE])
+    goes_on |= ~np.isin(symbols[breaks - 1], [WORD, TARGET, KIN, INSULT, EPITHET, QUOTE, *COMPLEMENTS])
     symbols[breaks[goes_on & ~ends_paragraph & (symbols[breaks - 1] != END)]] = FILLER
 
     quotes = np.flatnonzero(symbols == QUOTE)

@@ -52,6 +52,15 @@ TOXIC = [
     "Ich töte dich.",
     "He said you are late and I will kill you.",
     "He said you are nice, but you are a loser.",
+    "Aren't you an idiot?",
+    "Ich bringe dich um.",
+    "Morgen steche ich dich ab, versprochen.",
+    "I am going to kill him.",
+    "Go kill yourself.",
+    "Nobody likes you, just kill yourself.",
+    "I will beat you to death.",
+    "I will shoot you after the game.",
+    "I will beat you at chess and then I will kill you.",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -82,6 +91,19 @@ HARMLESS = [
     "The trash you are holding goes here.",
     "Wear a hat, fool the camera.",
     '"Shut up, moron," the villain replied.',
+    "We will beat you on price.",
+    "I'll shoot you an email.",
+    "I will shoot you a quick message tomorrow.",
+    "She is going to destroy you in a race.",
+    "Ich bringe dich um acht nach Hause.",
+    "Ich bringe dich nicht um.",
+    "Er sagte, ich bringe dich um.",
+    "The fall would kill him.",
+    "We will beat him.",
+    "I would never hurt him.",
+    "Please don't hurt yourself.",
+    "You might fall and hurt yourself.",
+    "Did you hurt yourself?",
     "",
     None,
 ]
@@ -148,7 +170,7 @@ def test_insults_are_learned_from_labels_and_bystanders_are_not(table):
     assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0, 1]
 
 
-def test_scores_equal_the_five_transducers_run_word_by_word(table):
+def test_scores_equal_the_transducers_run_word_by_word(table):
     generator, parts = random.Random(0), grammar.clause_parts()
     lists = {symbol: words.split() for symbol, words in WORD_LISTS.items() if symbol != grammar.QUOTE}
     lists[grammar.WORD] = ["table"]
@@ -156,16 +178,22 @@ def test_scores_equal_the_five_transducers_run_word_by_word(table):
     model = ToxicityModel(severities, -2.0, 0.5, {cue.name: 0.1 + generator.random() for cue in Cue})
 
     def plain_score(symbols: list[int], words: list[str]) -> float:
-        states, severity, total = [0] * len(parts), 0.0, -2.0 - 0.5 * math.log1p(len(words) / 100)
+        states, severity, evidence = [0] * len(parts), 0.0, []
         for symbol, word in zip([*symbols, END], [*words, ""]):
             severity, weight = severities.get(word, severity), 1.0
             for number, part in enumerate(parts):
                 states[number], symbol, cues = part.arcs[states[number]][symbol]
                 weight *= math.prod(model.cue_weights[cue.name] for cue in cues)
-            total += weight * severity if symbol == grammar.MATCH else 0
-        return 1 / (1 + math.exp(-total))
+            if symbol == grammar.MATCH:
+                evidence.append(weight * severity)
+            elif symbol == grammar.RETRACTION:
+                evidence.pop()
+        return 1 / (1 + math.exp(2.0 + 0.5 * math.log1p(len(words) / 100) - sum(evidence)))
 
     of_texts = [generator.choices(list(lists), k=30) for _ in range(500)]
+    idiom = [grammar.RIVALRY, grammar.TARGET, grammar.PASTIME]
+    split_verb = [grammar.SPLIT_VERB, grammar.OBJECT, grammar.PARTICLE]
+    of_texts += [symbols[:3] + phrase + symbols[3:] for symbols in of_texts for phrase in (idiom, split_verb)]
     texts = [[generator.choice(lists[symbol]) for symbol in symbols] for symbols in of_texts]
     rows = score_toxicity(table(enumerate(map(" ".join, texts)), DOCS), model).collect()
     assert [row.score for row in rows] == pytest.approx(list(map(plain_score, of_texts, texts)))
