@@ -11,7 +11,7 @@ import os
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, chain
 from pathlib import Path
 
@@ -35,7 +35,10 @@ PIECE_SPACE = "▁"
 PLAIN_WORD = r"^([ \n][A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?)+$"
 JOINS_PLAIN_PARTS = re.compile(rb"([A-Za-z]|(^|\xc3)[\x80-\xbf])[.,;:!? \n]|[.,;:!?][ \n]|\n[A-Za-z\xc3]")
 
+MARKS = ".,;:!?"
+
 Encode = Callable[[pa.Array], pa.Array]
+FindCuts = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -82,7 +85,8 @@ class JsonEncoder:
             both = pa.concat_arrays([others, _encode_in_runs(of_plain, n_bytes, words.filter(is_plain))])
             return both.take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
 
-        return _WordMemory(encode_words).encode
+        added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return _WordMemory(encode_words, _starts_word if set(added) & set(MARKS) else _starts_word_or_mark).encode
 
     def _is_wordwise(self) -> bool:
         config = json.loads(self.definition)
@@ -133,7 +137,7 @@ class PieceEncoder:
         pieces = model.id_to_piece(list(range(len(model))))
         if not keeps_spaces or any(PIECE_SPACE in piece.lstrip(PIECE_SPACE) for piece in pieces):
             return encode
-        memory = _WordMemory(lambda words: encode(pc.binary_replace_slice(words, 0, 1, b"")))
+        memory = _WordMemory(lambda words: encode(pc.binary_replace_slice(words, 0, 1, b"")), _starts_word)
         return lambda texts: memory.encode(with_space(texts))
 
 
@@ -148,27 +152,38 @@ def with_space(texts: pa.Array) -> pa.Array:
 class _WordMemory:
     """Encodes texts word by word, and remembers the ids of the words that it has seen."""
 
-    def __init__(self, encode_words: Encode):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Encode, find_cuts: FindCuts):
+        self._encode_words, self._find_cuts = encode_words, find_cuts
         self._words, self._ids, self._uses = pa.array([], pa.large_binary()), _as_lists([]), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         while self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget_the_rarest()
         data, bounds = bytes_of(texts)
-        is_cut = _starts_word(data, bounds)
+        is_cut = self._find_cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        n_known, self._words = len(self._words), numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[n_known:])])
-        self._uses = np.bincount(numbered.indices) + np.pad(self._uses - 1, (0, len(self._words) - n_known))
-        of_words = self._ids.take(numbered.indices[n_known:])
+        words = binary_array(data, cuts).dictionary_encode()
+        places = self._learn(words.dictionary)
+        self._uses[places] += np.bincount(words.indices)
+        of_words = self._ids.take(places).take(words.indices)
         return list_array(of_words.values, of_words.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words in the memory, to which the unknown ones are added."""
+        # The memory is looked up in the words, whose hash table is small enough for the processor's cache.
+        matches = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._words, self._uses = pa.concat_arrays([self._words, new]), np.pad(self._uses, (0, len(new)))
+        return places
+
     def _forget_the_rarest(self) -> None:
-        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3]
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3])
         self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
 
@@ -200,6 +215,20 @@ def _starts_word(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _starts_word_or_mark(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Also a mark after an ASCII letter, and a line break after a visible ASCII character.
+
+    The byte-level split pattern always cuts there, so a word is remembered once, whatever follows it.
+    """
+    starts = _starts_word(data, bounds)
+    marks = np.flatnonzero(reduce(np.logical_or, (data[1:] == mark for mark in MARKS.encode())))
+    lowered = data[marks] | 0x20
+    starts[marks[(lowered >= ord("a")) & (lowered <= ord("z"))] + 1] = True
+    breaks = np.flatnonzero(data[1:] == ord("\n"))
+    starts[breaks[(data[breaks] > 0x20) & (data[breaks] < 0x7F)] + 1] = True
+    return starts
+
+
 def _as_lists(ids: Sequence[Sequence[int]]) -> pa.Array:
     return pa.array(ids, pa.list_(pa.int32()))
 

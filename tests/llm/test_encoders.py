@@ -41,6 +41,13 @@ def test_plain_words_need_no_split(with_libraries, words):
         assert encode(pa.array(["".join(words)])).to_pylist() == [library("".join(words))]
 
 
+def test_a_special_token_with_a_mark_in_it_stays_whole():
+    library = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL_FILE))
+    library.add_special_tokens(["<|tool.call|>"])
+    text = "Ask, then<|tool.call|> wait.\nDone?!"
+    assert JsonEncoder(library.to_str()).start()(pa.array([text])).to_pylist() == [library.encode(text).ids]
+
+
 def test_forgetting_words_changes_nothing(with_libraries, monkeypatch):
     monkeypatch.setattr(encoders, "MAX_REMEMBERED_BYTES", 100)
     for text in (" ".join(f"w{number * step}" for number in range(500)) for step in (1, 2, 3)):
