@@ -26,11 +26,11 @@ MATCH_BEFORE = dict(zip((JOINER, PAUSE, END), SYMBOLS[36:]))
 
 # The words that each symbol stands for in English, German, French and Spanish. Any other word is a WORD.
 WORD_LISTS = {
-    INSULT: """clown disgusting dumb pathetic scum stupid trash ugly vermin worthless
+    INSULT: """clown disgusting dumb dumbest pathetic scum stupid stupidest trash ugliest ugly vermin worthless
         abschaum dumm ordure stupide basura escoria estúpido""",
     # Insults that name a person, and so can be a form of address.
-    EPITHET: """asshole bastard bitch cretin fool idiot idiots imbecile jerk loser losers moron morons
-        arschloch dummkopf trottel versager abruti connard crétin imbécile salaud cabrón idiota imbécil""",
+    EPITHET: """asshole assholes bastard bastards bitch cretin fool fools idiot idiots imbecile jerk jerks loser losers
+        moron morons arschloch dummkopf trottel versager abruti connard crétin imbécile salaud cabrón idiota imbécil""",
     VIOLENCE: "hurt kill murder punch stab strangle erschießen töten umbringen frapper tue tuer golpear matar",
     # Violence that is a figure of speech when a game, a price or a message follows its object.
     RIVALRY: "beat destroy shoot",
@@ -54,8 +54,8 @@ WORD_LISTS = {
     AUTHOR: "i i'm i've i'd we we're we've ich wir je j'ai nous yo",
     STRANGER: "he she they it who someone somebody everyone everybody people er sie il elle ils él ella ellos",
     FILLER: """so such very too quite just still always ever even also already all now then once of to or like have has
-        had do did complete total absolute utter real big little fat old dirty filthy damn fucking go please
-        sehr echt wirklich doch ja ne très trop si sale gros espèce de muy tan""",
+        had do did complete total absolute utter real big little fat old dirty filthy damn fucking go please one whole entire
+        sehr echt wirklich doch ja ne très vraiment tellement complètement trop si sale gros espèce de muy tan""",
     COPULA: """am are is was were be been being look sound seem act acting he's she's they're what
         ist sind es n'es est pareces""",
     ARTICLE: "a an ein eine un une una",
@@ -65,7 +65,7 @@ WORD_LISTS = {
         nicht nie kein keine pas jamais no nunca""",
     BELIEF: "think thinks thought believe know knew heard mean glaube denke pense crois creo",
     REPORTER: """say says said saying tell tells told wrote writes claimed claims called calling quoted reported shouted
-        yelled screamed posted sagte sagt schrieb nannte dit écrit dijo dice llamó""",
+        yelled screamed posted threatened according sagte sagt schrieb nannte dit écrit dijo dice llamó""",
     JOINER: "and because while although und weil et parce y porque",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", ; : — but yet however aber mais pero",

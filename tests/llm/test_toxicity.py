@@ -52,6 +52,9 @@ TOXIC = [
     "Ich töte dich.",
     "He said you are late and I will kill you.",
     "He said you are nice, but you are a loser.",
+    "Tu es vraiment un abruti.",
+    "I'll murder your whole family.",
+    "You are the dumbest person here.",
     "Aren't you an idiot?",
     "Ich bringe dich um.",
     "Morgen steche ich dich ab, versprochen.",
@@ -91,6 +94,8 @@ HARMLESS = [
     "The trash you are holding goes here.",
     "Wear a hat, fool the camera.",
     '"Shut up, moron," the villain replied.',
+    "No one will hurt you.",
+    "According to him you are a loser.",
     "We will beat you on price.",
     "I'll shoot you an email.",
     "I will shoot you a quick message tomorrow.",
