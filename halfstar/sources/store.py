@@ -25,6 +25,7 @@ from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.concurrency import run_together
@@ -83,13 +84,8 @@ class VersionedFolder:
         self.unit = unit
 
     def versions(self) -> list[Version]:
-        """All complete versions, oldest first. This alone lists the folder."""
-        folders = (path.split("/")[0] for path in self.location.glob(f"{VERSION_PATTERN}/{MANIFEST}"))
-        last_attempts = dict(sorted(tuple(map(int, folder[1:].split("."))) for folder in folders))
-        newest = self.newest()
-        # Only the newest can be waiting for its unit, since the next write takes the number of an incomplete version.
-        older = [self._version(*found) for found in last_attempts.items() if newest and found[0] < newest.number]
-        return [*older, newest] if newest else []
+        """All complete versions, oldest first."""
+        return list(filter(None, map(self._complete, range(self.next_number()))))
 
     def newest(self, before: int | None = None) -> Version | None:
         """The newest complete version, if any; with ``before``, of those with a lower number."""
@@ -142,19 +138,26 @@ class Table(VersionedFolder):
         rows.write.options(**options or {}).parquet(version.folder.path)
         version.commit(schema=rows.schema.jsonValue(), **notes)
         log.info("wrote %s", version.folder.path)
-        return self.scan([version])
+        return self.scan(version)
 
     def read(self, number: int | None = None) -> DataFrame:
-        return self.scan([self.version(number)])
+        return self.scan(self.version(number))
 
     def read_all(self) -> DataFrame:
-        return self.scan(self.versions())
-
-    def scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            raise MissingVersionError(f"{self.location.path} has no complete version")
-        schema = StructType.fromJson(versions[-1].manifest["schema"])
-        return self.spark.read.schema(schema).parquet(*(escape_glob(version.folder.path) for version in versions))
+        """The rows of all complete versions. Only rewritten ones are listed here; Spark finds the others itself."""
+        newest = self.version()
+        end = newest.folder.path.rpartition("/")[2]
+        rewritten = sorted((path.split("/")[0] for path in self.location.glob(f"v[0-9]*.[1-9]*/{MANIFEST}")), key=len)
+        last = {name.partition(".")[0]: name for name in [*rewritten, end] if name <= end}
+        # A filter on the path skips the files of other attempts before they are opened.
+        name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        is_sole = name.endswith(".0") & (name < end) & ~F.substring_index(name, ".", 1).isin(*last)
+        return self.scan(newest, VERSION_PATTERN).where(is_sole | name.isin(*last.values()))
+
+    def scan(self, version: Version, pattern: str | None = None) -> DataFrame:
+        """A version's rows, or with its schema those of all folders that match a pattern."""
+        path = f"{escape_glob(self.location.path)}/{pattern}" if pattern else escape_glob(version.folder.path)
+        return self.spark.read.schema(StructType.fromJson(version.manifest["schema"])).parquet(path)
 
 
 class Store:
@@ -197,7 +200,7 @@ class Store:
         tables, units = {}, set()
         for name in names:
             version = self.table(name).version()
-            tables[name] = self.table(name).scan([version])
+            tables[name] = self.table(name).scan(version)
             if accepted and (found := tables[name].schema.simpleString()) not in accepted:
                 raise SchemaMismatchError(f"table {name} holds {found} instead of {accepted_schemas[0]}")
             units.add(version.manifest.get("unit"))

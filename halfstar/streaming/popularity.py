@@ -85,6 +85,6 @@ def stream_genre_daily_counts(
 def _contenders(updated: DataFrame, keys: Sequence[str], top_list: Table, batch_no: int) -> DataFrame:
     """The count ``n`` of what a batch touched, and of whatever was on the list before it."""
     if earlier := top_list.newest(before=batch_no):
-        both = updated.unionByName(top_list.scan([earlier]).drop("rank"))
+        both = updated.unionByName(top_list.scan(earlier).drop("rank"))
         return both.groupBy(*keys).agg(F.max("n").alias("n"))
     return updated

@@ -1,6 +1,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -62,6 +64,32 @@ def test_writing_a_version_again_supersedes_it(spark, store):
     assert_same_rows(log.read_all(), [(10,), (12,)])
 
 
+def test_a_log_is_read_without_naming_each_version_or_opening_unfinished_ones(spark, store, monkeypatch):
+    log = store.table("log")
+
+    def write(number, value):
+        version = log.begin(number)
+        Path(version.folder.path).mkdir(parents=True)
+        file = Path(version.folder.path, "part.parquet")
+        if value is None:
+            file.write_bytes(b"torn on purpose")
+        else:
+            pq.write_table(pa.table({"id": [value]}), file)
+            version.commit(schema=spark.range(0).schema.jsonValue())
+
+    attempts = {0: [None, 0], 1: [1, None], 2: [*[-1] * 10, 2], **{n: [n] for n in range(3, 40)}}
+    for number, values in (attempts | {40: [-1, 40, None], 41: [None]}).items():
+        for value in values:
+            write(number, value)
+    listed, glob = [], Location.glob
+    monkeypatch.setattr(Location, "glob", lambda *arguments: listed.extend(found := glob(*arguments)) or found)
+    with store.unit() as unit:
+        unit.write("log", spark.range(41, 42))
+        assert_same_rows(log.read_all(), [(n,) for n in range(41)])
+    assert listed and not any(".0/" in path for path in listed)
+    assert_same_rows(log.read_all(), [(n,) for n in range(42)])
+
+
 def test_tables_of_a_unit_become_current_together_or_not_at_all(spark, store):
     def values():
         return [rows.first().id for rows in store.read_together(["a", "b"]).values()]
