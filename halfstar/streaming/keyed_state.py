@@ -5,9 +5,10 @@ Each key's state has a bounded size, however many rows it gets. Its rows are thi
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR = ("user_id", "item_id")
+RECENCY = ("is_dated", "ts", "event_id")
 
 
 def rating_changes(events: DataFrame) -> DataFrame:
@@ -29,12 +31,14 @@ def rating_changes(events: DataFrame) -> DataFrame:
     The event with the greatest ``ts`` stands, null being lowest and ties going to the higher ``event_id``. A null
     rating is none, so it withdraws the one before. Copies and outdated events change nothing.
     """
-    # pandas would turn a column of integers with a null into floats.
     ranked = events.selectExpr(*PAIR, "ts IS NOT NULL AS is_dated", "coalesce(ts, 0) AS ts", "event_id", "rating")
-    order = [(column, "descending") for column in ("is_dated", "ts", "event_id")]
+    order = [(column, "descending") for column in RECENCY]
+    # Spark converts each column to pandas once per key, which costs far more than the work on it. So there are two.
+    pair, event = (F.to_json(F.struct(*names), {"ignoreNullFields": "true"}) for names in (PAIR, (*RECENCY, "rating")))
     return (
         _first_in_each_batch(ranked, PAIR, order)
-        .groupBy(*PAIR)
+        .select(pair.alias("pair"), event.alias("event"))
+        .groupBy("pair")
         .applyInPandasWithState(
             _revise,
             outputStructType="item_id bigint, before double, after double",
@@ -63,13 +67,11 @@ def _first_in_each_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[t
     return rows.mapInArrow(thin_out, rows.schema)
 
 
-def _rows_of(frames: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
-    return chain.from_iterable(zip(*(frame[column].tolist() for column in columns)) for frame in frames)
-
-
 def _revise(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(_rows_of(frames, "is_dated", "ts", "event_id", "rating"), key=lambda event: event[:3])
+    recency = itemgetter(*RECENCY)
+    newest = max((json.loads(event) for frame in frames for event in frame["event"].tolist()), key=recency)
     standing = state.get if state.exists else None
-    if standing is None or newest[:3] > standing[:3]:
-        state.update(newest)
-        yield pd.DataFrame({"item_id": [key[1]], "before": [standing[3] if standing else np.nan], "after": [newest[3]]})
+    if standing is None or recency(newest) > standing[:3]:
+        before, after = standing[3] if standing else np.nan, float(newest.get("rating", np.nan))
+        state.update((*recency(newest), after))
+        yield pd.DataFrame({"item_id": [json.loads(key[0]).get("item_id")], "before": [before], "after": [after]})
