@@ -29,8 +29,8 @@ WORD_LISTS = {
     INSULT: """clown disgusting dumb dumbest pathetic scum stupid stupidest trash ugliest ugly vermin worthless
         abschaum dumm ordure stupide basura escoria estúpido""",
     # Insults that name a person, and so can be a form of address.
-    EPITHET: """asshole assholes bastard bastards bitch cretin fool fools idiot idiots imbecile jerk jerks loser losers
-        moron morons arschloch dummkopf trottel versager abruti connard crétin imbécile salaud cabrón idiota imbécil""",
+    EPITHET: """asshole assholes bastard bastards bitch cretin fool fools idiot idiots imbecile jerk jerks loser
+        losers moron morons arschloch dummkopf trottel versager abruti connard crétin imbécile salaud cabrón idiota imbécil""",
     VIOLENCE: "hurt kill murder punch stab strangle erschießen töten umbringen frapper tue tuer golpear matar",
     # Violence that is a figure of speech when a game, a price or a message follows its object.
     RIVALRY: "beat destroy shoot",
@@ -65,7 +65,8 @@ WORD_LISTS = {
         nicht nie kein keine pas jamais no nunca""",
     BELIEF: "think thinks thought believe know knew heard mean glaube denke pense crois creo",
     REPORTER: """say says said saying tell tells told wrote writes claimed claims called calling quoted reported shouted
-        yelled screamed posted threatened according sagte sagt schrieb nannte dit écrit dijo dice llamó""",
+        yelled screamed posted threatened according
+        sagte sagt schrieb nannte dit écrit dijo dice llamó""",
     JOINER: "and because while although und weil et parce y porque",
     QUOTE: '" “ ” „ « »',
     PAUSE: ", ; : — but yet however aber mais pero",
