@@ -16,7 +16,7 @@ from halfstar.plans.similarity import rating_graph_components
 from halfstar.plans.similarity_sql import MOVIE_NEIGHBOURS, NEIGHBOUR_PREDICTIONS
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_SCHEMA, read_tables
-from tests.support import assert_matches_sql, assert_same_rows, fetch
+from tests.support import assert_matches_sql, assert_same_rows, fetch, physical_plan
 
 ENTRIES = "user_id bigint, item_id bigint, x double"
 
@@ -62,7 +62,17 @@ def test_more_blocks_send_no_more_entries_and_only_less_memory_makes_more_tasks(
     for rows in others:
         assert_same_rows(rows, usual)
     few, many, cramped = (rows.selectExpr("count(DISTINCT task)", "sum(size(item_id))").first() for rows in sent)
-    assert many == few and few[1] <= few[0] * 8_000 and cramped[0] > 200
+    assert many == few and few[1] == few[0] * 600 and cramped == few
+
+
+def test_bands_grow_with_the_entries_and_are_not_shuffled_to_each_other(table, monkeypatch):
+    entries = table([(user, item, 1.0) for user in range(3) for item in range(400)], ENTRIES)
+    n_bands = entries.sparkSession.sparkContext.defaultParallelism + 2
+    route, sent = co_rating._histories_per_task, []
+    monkeypatch.setattr(co_rating, "_histories_per_task", lambda *given: sent.append(route(*given)) or sent[-1])
+    assert co_rating_products(entries, 3, Blocking(entries_per_task=-(-1200 // n_bands))).count() == 400 * 399 // 2
+    assert sent[0].select("task").distinct().count() <= n_bands
+    assert physical_plan(sent[0]).count("Exchange") == 1
 
 
 def test_neighbours_are_the_same_when_many_movies_are_cut_into_shards(spark, odd_dir):
