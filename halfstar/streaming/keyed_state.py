@@ -1,6 +1,6 @@
 """Stateful steps that no aggregate expresses: passing a key on once, and taking back an earlier answer.
 
-Each key's state has a bounded size, however many rows it gets. Its rows are thinned out before they are shuffled.
+What is kept of a key has a bounded size, however many rows it gets. Its rows are thinned out before they are shuffled.
 """
 
 from __future__ import annotations
@@ -23,26 +23,32 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR = ("user_id", "item_id")
 RECENCY = ("is_dated", "ts", "event_id")
+# Spark calls Python once per entry of the state, which costs far more than the work on a pair. So pairs share one.
+STATE_BUCKETS = 1 << 14
 
 
-def rating_changes(events: DataFrame) -> DataFrame:
+def rating_changes(events: DataFrame, n_buckets: int = STATE_BUCKETS) -> DataFrame:
     """``item_id`` with the rating ``before`` and ``after``, whenever a batch changes which one of a user stands.
 
     The event with the greatest ``ts`` stands, null being lowest and ties going to the higher ``event_id``. A null
     rating is none, so it withdraws the one before. Copies and outdated events change nothing.
+
+    :param n_buckets: over how many entries of the state the pairs of user and movie are hashed. A batch rewrites the
+        entries that it touches. The number must stay the same for as long as a checkpoint is used.
     """
     ranked = events.selectExpr(*PAIR, "ts IS NOT NULL AS is_dated", "coalesce(ts, 0) AS ts", "event_id", "rating")
     order = [(column, "descending") for column in RECENCY]
-    # Spark converts each column to pandas once per key, which costs far more than the work on it. So there are two.
+    # Spark converts each column to pandas once per entry, and ids among nulls to doubles. So there are two, of text.
     pair, event = (F.to_json(F.struct(*names), {"ignoreNullFields": "true"}) for names in (PAIR, (*RECENCY, "rating")))
     return (
         _first_in_each_batch(ranked, PAIR, order)
         .select(pair.alias("pair"), event.alias("event"))
-        .groupBy("pair")
+        .withColumn("bucket", F.pmod(F.xxhash64("pair"), F.lit(n_buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             _revise,
             outputStructType="item_id bigint, before double, after double",
-            stateStructType="is_dated boolean, ts bigint, event_id bigint, rating double",
+            stateStructType="standing string",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
@@ -68,10 +74,19 @@ def _first_in_each_batch(rows: DataFrame, keys: Sequence[str], order: Sequence[t
 
 
 def _revise(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    recency = itemgetter(*RECENCY)
-    newest = max((json.loads(event) for frame in frames for event in frame["event"].tolist()), key=recency)
-    standing = state.get if state.exists else None
-    if standing is None or recency(newest) > standing[:3]:
-        before, after = standing[3] if standing else np.nan, float(newest.get("rating", np.nan))
-        state.update((*recency(newest), after))
-        yield pd.DataFrame({"item_id": [json.loads(key[0]).get("item_id")], "before": [before], "after": [after]})
+    recency, before = itemgetter(*RECENCY), {}
+    standing = json.loads(state.get[0]) if state.exists else {}
+    for frame in frames:
+        for pair, event in zip(frame["pair"].tolist(), map(json.loads, frame["event"].tolist())):
+            known = standing.get(pair)
+            if known is None or recency(event) > tuple(known[:3]):
+                before.setdefault(pair, known[3] if known else None)
+                standing[pair] = (*recency(event), event.get("rating"))
+    if before:
+        state.update((json.dumps(standing, separators=(",", ":")),))
+        changes = {
+            "item_id": np.array([json.loads(pair).get("item_id") for pair in before], dtype=object),
+            "before": np.array(list(before.values()), dtype=float),
+            "after": np.array([standing[pair][3] for pair in before], dtype=float),
+        }
+        yield pd.DataFrame(changes)
