@@ -1,10 +1,12 @@
-"""Fitting the additive model of :mod:`halfstar.operators.effects`. Three choices keep that cheap at scale.
+"""Fitting the additive model of :mod:`halfstar.operators.effects`. Four choices keep that cheap at scale.
 
 * Neighbouring terms other than the user share one aggregation of the ratings, so any model takes at most
   three passes over them.
 * A term's table holds ``n`` and the sum, not the effect. Models that differ only in their shrinkage are fitted
   in the same passes, each with a slot in an array of sums, and share a slot while their earlier terms agree.
-* Every table is materialized, so plans grow with the number of terms instead of doubling with each.
+* Every table is read from files, so plans grow with the number of terms instead of doubling with each.
+* The users' totals of many models are larger than the ratings. So the ratings are kept in buckets by user instead,
+  and those totals are summed in the bucket whenever they are needed.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql_text import sql_array
 from halfstar.functions.stars import on_scale
 from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, USER, Effect, EffectModel, Term, attach_effects, slot_sql
-from halfstar.operators.joins import gather_by
-from halfstar.sources.scratch import materialize, materialize_and_measure
+from halfstar.operators.joins import buckets_for, fits_broadcast, gather_by
+from halfstar.sources.scratch import materialize, materialize_and_measure, materialize_in_buckets
 
 # From this many sums on, a partial aggregate is several times the size of the rating that it may come from.
 WIDE_FROM_SLOTS = 16
+MARGIN = "_margin"
 
 
 def fit_effects(
@@ -61,16 +64,28 @@ def fit_variants(
 
     ratings = ratings.where(on_scale())
     models = [base] * len(variants) if base else []
-    for neighbours in passes:
+    attached: set[Term] = set()
+    for position, neighbours in enumerate(passes):
         keys = list(dict.fromkeys(term.key for term in neighbours))
+        later_keys = [term.key for term in chain.from_iterable(passes[position + 1 :])]
         name = neighbours[0].name if len(neighbours) == 1 else "cell"
-        earlier = chain.from_iterable(model.effects for model in models)
-        rows = attach_effects(ratings, earlier, catalog, keys, were_fitted=not (base and base.effects))
-        if models:
-            residuals = [f"rating - ({model.sql})" for model in models]
-            if keys == [USER.key] and len(set(residuals)) >= WIDE_FROM_SLOTS:
-                rows = gather_by(rows, USER.key, keys_from=ratings)
-            cells, slots = _totals(rows, keys, name, "1L", residuals)
+        earlier = [effect for model in models for effect in model.effects if effect.term not in attached]
+        residuals = [f"rating - ({model.sql})" for model in models]
+        is_wide, by_user = len(set(residuals)) >= WIDE_FROM_SLOTS, keys == [USER.key]
+        n_buckets = buckets_for(ratings, USER.key) if by_user and is_wide else None
+        wanted = [*keys, *later_keys] if n_buckets else keys
+        rows = attach_effects(ratings, earlier, catalog, wanted, were_fitted=not (base and base.effects))
+        if n_buckets:
+            attached |= {effect.term for effect in earlier}
+            totals = sorted(column for term in attached for column in (term.count_column, term.sum_column))
+            rows = rows.select(*dict.fromkeys([*wanted, "rating", *totals])).repartition(n_buckets, USER.key)
+            rows = ratings = materialize_in_buckets(rows, USER.key, n_buckets, "ratings-by-user")
+        elif by_user and is_wide:
+            rows = gather_by(rows, USER.key, keys_from=ratings)
+        if is_wide and len(keys) > 1:
+            cells, slots = _totals_in_margins(rows, keys, residuals)
+        elif models:
+            cells, slots = _totals(rows, keys, name, "1L", residuals, in_place=is_wide and bool(n_buckets))
         else:
             cells, mean = _totals_around_mean(rows, keys, name)
             models, slots = [mean] * len(variants), [None] * len(variants)
@@ -103,24 +118,45 @@ def _totals_of_cells(
 ) -> tuple[DataFrame, list[int | None]]:
     """A term's totals, after taking out of each cell what the terms already fitted on the cells explain."""
     removed = [[effect for effect in effects if effect.term.name not in term.ignores] for effects in fitted]
-    residuals = [
-        " - ".join([slot_sql("cell_sum", slot), *(f"cell_n * ({effect.sql})" for effect in effects)])
-        for slot, effects in zip(cell_slots, removed)
-    ]
-    return _totals(attach_effects(cells, chain.from_iterable(removed)), [term.key], term.name, "cell_n", residuals)
+    explained = [[f"cell_n * ({effect.sql})" for effect in effects] for effects in removed]
+    sums, weight = [slot_sql("cell_sum", slot) for slot in cell_slots], "cell_n"
+    if MARGIN in cells.columns:
+        cells, weight = cells.where(f"{MARGIN} IN ('', '{term.key}')"), f"IF({MARGIN} = '', cell_n, 0)"
+        of_cells = (" - ".join(["0D", *parts]) for parts in explained)
+        residuals = [f"IF({MARGIN} = '', {of_cell}, {total})" for of_cell, total in zip(of_cells, sums)]
+    else:
+        residuals = [" - ".join([total, *parts]) for total, parts in zip(sums, explained)]
+    return _totals(attach_effects(cells, chain.from_iterable(removed)), [term.key], term.name, weight, residuals)
+
+
+def _totals_in_margins(rows: DataFrame, keys: list[str], values: list[str]) -> tuple[DataFrame, list[int | None]]:
+    """Cells with their counts alone, and the sums for each key by itself, which is named in ``MARGIN``.
+
+    There are far more cells than values of one key, and every task would send all the sums for each cell it meets.
+    """
+    names = {formula: f"value_{place}" for place, formula in enumerate(dict.fromkeys(values))}
+    rows = rows.selectExpr(*keys, *(f"{formula} AS {name}" for formula, name in names.items()))
+    rows = rows.withColumn(MARGIN, F.explode(F.lit(["", *keys])))
+    rows = rows.withColumns({key: F.when(F.col(MARGIN).isin("", key), F.col(key)) for key in keys})
+    summed = [f"IF({MARGIN} = '', NULL, {names[value]})" for value in values]
+    return _totals(rows, [*keys, MARGIN], "cell", "1L", summed)
 
 
 def _totals(
-    rows: DataFrame, keys: list[str], name: str, weight: str, values: list[str]
+    rows: DataFrame, keys: list[str], name: str, weight: str, values: list[str], in_place: bool = False
 ) -> tuple[DataFrame, list[int | None]]:
-    """Materialize the sums of the values per key, and give each value's slot. Equal formulas share one."""
+    """Materialize the sums of the values per key, and give each value's slot. Equal formulas share one.
+
+    :param in_place: the rows are in buckets by the keys, so the sums are left unwritten unless they seem small. The
+        planner takes an array for one value, and mustn't broadcast them on that guess.
+    """
     formulas = list(dict.fromkeys(values))
     if len(formulas) == 1:
         sums, slots = f"sum({formulas[0]})", [None] * len(values)
     else:
         sums, slots = sql_array(f"sum({formula})" for formula in formulas), list(map(formulas.index, values))
     totals = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS {name}_n"), F.expr(f"{sums} AS {name}_sum"))
-    return materialize(totals, f"{name}-totals"), slots
+    return totals if in_place and not fits_broadcast(totals) else materialize(totals, f"{name}-totals"), slots
 
 
 def _totals_around_mean(rows: DataFrame, keys: list[str], name: str) -> tuple[DataFrame, EffectModel]:

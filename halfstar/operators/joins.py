@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.session import shuffle_partitions
@@ -25,14 +25,22 @@ VAST = 100
 
 SALT = "_salt"
 
+# About a million ratings in Parquet. Sizes err upwards, so the number of buckets is bounded as well.
+BYTES_PER_BUCKET = 8 << 20
+MAX_BUCKETS_PER_PARTITION = 32
+
 
 def fits_broadcast(table: DataFrame, n_pieces: int = 1) -> bool:
     """Whether the table's size, as the planner knows it, is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     :param n_pieces: ask this of one of so many equal pieces of the table.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit * n_pieces
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession) * n_pieces
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -92,13 +100,26 @@ def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFram
     return join_matching_nulls(table, F.broadcast(wanted.distinct()), keys, "semi")
 
 
+def buckets_for(rows: DataFrame, key: str) -> int | None:
+    """In how many buckets to keep the rows by a key; None if they are too few for it to pay, or if a key is hot."""
+    return None if fits_broadcast(rows) or salts_per_key(rows, [key]) is not None else _partitions_for(rows)
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    """One for each core, and more once each would hold too much."""
+    spark = rows.sparkSession
+    by_size = min(estimated_bytes(rows) // BYTES_PER_BUCKET, MAX_BUCKETS_PER_PARTITION * shuffle_partitions(spark))
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def gather_by(rows: DataFrame, key: str, keys_from: DataFrame) -> DataFrame:
     """Bring the rows of each key together, except that hot keys stay spread out.
 
     This pays before an aggregate with many sums and few rows per key. Without it, tasks find little to combine
     and shuffle a wide partial result for almost every narrow row.
     """
-    n_partitions, n_salts = shuffle_partitions(rows.sparkSession), salts_per_key(keys_from, [key])
+    n_partitions = max(shuffle_partitions(rows.sparkSession), _partitions_for(keys_from))
+    n_salts = salts_per_key(keys_from, [key])
     if n_salts is None:
         return rows.repartition(n_partitions, key)
     salted = _salt_name(rows)

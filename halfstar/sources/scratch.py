@@ -57,6 +57,24 @@ def materialize(
     return (reader or rows.sparkSession).read.schema(schema or rows.schema).parquet(escape_glob(path))
 
 
+def materialize_in_buckets(rows: DataFrame, key: str, n_buckets: int, label: str) -> DataFrame:
+    """Like :func:`materialize` for rows after ``repartition(n_buckets, key)``, and the files keep that partitioning.
+
+    So later joins and aggregates by the key don't shuffle them. Only a table can tell Spark of buckets. It is an
+    external one, whose name is dropped at once.
+    """
+    spark, name = rows.sparkSession, f"halfstar_{uuid.uuid4().hex}"
+    path = scratch_path(spark, label)
+    if escape_glob(path) != path:
+        # A table's location would be read as a pattern.
+        return materialize(rows, label)
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_and_measure(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also give the values of some aggregates of the rows as they are written."""
     observation = Observation()
