@@ -10,10 +10,10 @@ from pyspark.sql.types import StructField, StructType
 
 from halfstar.functions.catalog import genre_labels
 from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import buckets_for, fits_broadcast, gather_by, lookup
 from halfstar.operators.ranking import leading_rows
 from halfstar.operators.sampling import DEFAULT_SEED
-from halfstar.sources.scratch import materialize, materialize_and_measure
+from halfstar.sources.scratch import materialize, materialize_and_measure, materialize_in_buckets
 from halfstar.sources.tables import small_table
 
 N_CLUSTERS = 8
@@ -21,10 +21,23 @@ MAX_ITERATIONS = 100
 
 
 def count_genres(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``user_id``, ``genre`` and the number ``n`` of the user's valid ratings in it; materialized."""
+    """``user_id``, ``genre`` and the number ``n`` of the user's valid ratings in it; materialized.
+
+    Many ratings are first dealt out by user, so that no task counts, or later collects, more than a bucket's worth.
+    """
     labels = catalog.select("item_id", genre_labels(F.col("genres")).alias("labels"))
-    rated = lookup(ratings.where(on_scale()), labels, "item_id").select("user_id", F.explode("labels").alias("genre"))
-    return materialize(rated.groupBy("user_id", "genre").agg(F.count("*").alias("n")), "genre-counts")
+    ratings = ratings.where(on_scale())
+    rated = lookup(ratings, labels, "item_id").select("user_id", "labels")
+
+    def count(rows: DataFrame) -> DataFrame:
+        pairs = rows.select("user_id", F.explode("labels").alias("genre"))
+        return pairs.groupBy("user_id", "genre").agg(F.count("*").alias("n"))
+
+    if n_buckets := buckets_for(ratings, "user_id"):
+        counts = count(rated.repartition(n_buckets, "user_id"))
+        return materialize_in_buckets(counts, "user_id", n_buckets, "genre-counts")
+    gathered = rated if fits_broadcast(ratings) else gather_by(rated, "user_id", keys_from=ratings)
+    return materialize(count(gathered), "genre-counts")
 
 
 def cluster_users(genre_counts: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = DEFAULT_SEED) -> DataFrame:
