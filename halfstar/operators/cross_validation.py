@@ -1,7 +1,8 @@
 """Cross-validation of the movie and user model, for all folds and shrinkage values in the same passes.
 
 Each movie's row carries its totals without each fold. A rating is repeated for the folds that it helps to predict
-only after the shuffles, on its way into a partial aggregate.
+only after the shuffles, on its way into a partial aggregate. Many ratings are kept in buckets by user, where the
+users' wide totals meet them without a shuffle.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.metrics import rmse
 from halfstar.functions.sql_text import sql_array, sql_double, sql_slots
 from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import gather_by, lookup
+from halfstar.operators.joins import buckets_for, gather_by, lookup
+from halfstar.operators.layout import JOIN_IN_PLACE
 from halfstar.operators.tuning import LAM_GRID, Loss
-from halfstar.sources.scratch import materialize_and_measure
+from halfstar.session import session_defaults
+from halfstar.sources.scratch import materialize_and_measure, materialize_in_buckets
 
 N_FOLDS = 5
 
@@ -32,9 +35,14 @@ def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds
     rows = ratings.where(on_scale()).selectExpr("user_id", "item_id", "rating", fold)
     movies, means = _totals_without_each_fold(rows, n_folds)
     joined = lookup(rows, movies, "item_id")
+    if n_buckets := buckets_for(ratings, "user_id"):
+        gathered = joined.drop("item_id").repartition(n_buckets, "user_id")
+        gathered = joined = materialize_in_buckets(gathered, "user_id", n_buckets, "ratings-by-user")
+    else:
+        gathered = gather_by(joined, "user_id", keys_from=rows)
 
     every_fold = F.expr(f"explode(sequence(0, {n_folds - 1}))")
-    fitted = gather_by(joined, "user_id", keys_from=rows).withColumn("held_out", every_fold).where("held_out != fold")
+    fitted = gathered.withColumn("held_out", every_fold).where("held_out != fold")
     user_sums = sql_array(f"sum(deviation - item_sum / (item_n + {sql_double(lam)}))" for lam in lams)
     users = (
         _centre_on_refit(fitted, "held_out", means)
@@ -50,7 +58,8 @@ def cross_validate(ratings: DataFrame, lams: Sequence[float] = LAM_GRID, n_folds
         .groupBy("slot")
         .agg(F.count("*"), rmse(effects, label="deviation"))
     )
-    losses = {slot: Loss(n, error) for slot, n, error in totals.collect()}
+    with session_defaults(ratings.sparkSession, JOIN_IN_PLACE):
+        losses = {slot: Loss(n, error) for slot, n, error in totals.collect()}
     return [losses.get(slot, Loss()) for slot in range(len(lams))]
 
 
