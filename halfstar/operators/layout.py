@@ -10,14 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import on_scale
-from halfstar.operators.joins import estimated_bytes, fits_broadcast, salt, salts_per_key
-from halfstar.session import session_defaults, shuffle_partitions
+from halfstar.operators.joins import fits_broadcast, salt, salts_per_key
+from halfstar.operators.user_blocks import block_of, count_blocks
+from halfstar.session import session_defaults
 
 # Lets a join on the block and a key use a partitioning by the block alone.
 JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-BLOCKS_PER_PARTITION = 4
-# Adaptive execution can't merge the partitions of a cache, so small inputs get fewer from the start.
-MIN_BYTES_PER_PARTITION = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -42,8 +40,9 @@ class Layout:
         else:
             salts = F.sequence(F.lit(0), F.lit(0) if self.n_salts is None else self.n_salts - 1)
             addressed = table.withColumn("block", F.explode(salts))
-            addressed = addressed.withColumn("block", _block_of(F.col("block"), self.n_partitions))
-        return self.rows.join(addressed.repartition(self.n_partitions, "block").hint("shuffle_hash"), ["block", key])
+            addressed = addressed.withColumn("block", block_of(F.col("block"), self.n_partitions))
+        addressed = addressed.repartitionById(self.n_partitions, "block")
+        return self.rows.join(addressed.hint("shuffle_hash"), ["block", key])
 
     def totals(self, joined: DataFrame, key: str, *aggregates: Column) -> DataFrame:
         """Aggregate the result of :meth:`with_table` per key. Only the partial sums of movies and hot users move."""
@@ -58,12 +57,10 @@ class Layout:
 @contextmanager
 def laid_out(ratings: DataFrame) -> Iterator[Layout]:
     """Shuffle the ratings once for the length of a block. A lost partition is simply computed again."""
-    spark = ratings.sparkSession
-    n_partitions = min(shuffle_partitions(spark), 2 + estimated_bytes(ratings) // MIN_BYTES_PER_PARTITION)
-    ratings = ratings.where(on_scale())
-    n_salts = salts_per_key(ratings, ["user_id"])
-    block = _block_of(F.lit(0) if n_salts is None else salt(n_salts), n_partitions).alias("block")
-    rows = ratings.select("user_id", "item_id", "rating", block).repartition(n_partitions, "block").persist()
+    spark, ratings = ratings.sparkSession, ratings.where(on_scale())
+    n_partitions, n_salts = count_blocks(ratings), salts_per_key(ratings, ["user_id"])
+    block = block_of(F.lit(0) if n_salts is None else salt(n_salts), n_partitions).alias("block")
+    rows = ratings.select("user_id", "item_id", "rating", block).repartitionById(n_partitions, "block").persist()
     routes = rows.select("item_id", "block").distinct().repartition(n_partitions, "item_id").persist()
     try:
         # The planner only relies on a cache's partitioning once the cache is filled.
@@ -73,8 +70,3 @@ def laid_out(ratings: DataFrame) -> Iterator[Layout]:
     finally:
         routes.unpersist()
         rows.unpersist()
-
-
-def _block_of(salt_value: Column, n_partitions: int) -> Column:
-    """There are several blocks for each partition, so that hashing them fills the partitions about evenly."""
-    return F.pmod(F.xxhash64("user_id", salt_value), F.lit(BLOCKS_PER_PARTITION * n_partitions))
