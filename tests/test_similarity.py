@@ -72,7 +72,7 @@ def test_bands_grow_with_the_entries_and_are_not_shuffled_to_each_other(table, m
     monkeypatch.setattr(co_rating, "_histories_per_task", lambda *given: sent.append(route(*given)) or sent[-1])
     assert co_rating_products(entries, 3, Blocking(entries_per_task=-(-1200 // n_bands))).count() == 400 * 399 // 2
     assert sent[0].select("task").distinct().count() <= n_bands
-    assert physical_plan(sent[0]).count("Exchange") == 1
+    assert physical_plan(sent[0]).count("Exchange") == 0
 
 
 def test_neighbours_are_the_same_when_many_movies_are_cut_into_shards(spark, odd_dir):
