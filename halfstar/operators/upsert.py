@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import broadcast_limit, fits_broadcast, join_matching_nulls
+from halfstar.operators.joins import bitmap_words, fits_broadcast, join_matching_nulls, split_by_bitmap
 from halfstar.operators.ranking import greatest_per_key
 from halfstar.sources.store import Table
 
-# A word's number and its 64 bits.
-BYTES_PER_WORD = 16
-
 
 def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Write the table's next version with the greatest row of each key by ``order``, null being lowest.
@@ -27,28 +24,13 @@ def upsert(table: Table, changes: DataFrame, keys: Sequence[str], order: Sequenc
     if fits_broadcast(changed):
         changed = F.broadcast(changed)
         contested, unchanged = (join_matching_nulls(stored, changed, keys, how) for how in ("semi", "anti"))
-    elif (n_words := broadcast_limit(changes.sparkSession) // BYTES_PER_WORD) > 0:
-        contested, unchanged = _split_by_bitmap(stored, changed, n_words)
+    elif n_words := bitmap_words(changes.sparkSession):
+        contested, unchanged = split_by_bitmap(stored, changed, n_words)
     else:
         return table.write(greatest_per_key(stored.unionByName(changes), keys, order))
     return table.write(unchanged.unionByName(greatest_per_key(contested.unionByName(changes), keys, order)))
 
 
-def _split_by_bitmap(stored: DataFrame, changed: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that may have one of the changed keys, and those that surely don't.
-
-    Each changed key sets a bit of a bitmap of fixed size. A row that meets another key's bit is merely merged too.
-    """
-    # Equal numbers of different types hash differently.
-    common = stored.select(*changed.columns).union(changed).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
-    place = {"_word": F.pmod(F.shiftright(key_hash, 6), F.lit(n_words)), "_bit": key_hash.bitwiseAND(63).cast("int")}
-    bitmap = changed.withColumns(place).groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit)) AS _mask"))
-    marked = stored.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
-    is_set = F.expr("getbit(coalesce(_mask, 0L), _bit) = 1")
-    return marked.where(is_set).select(*stored.columns), marked.where(~is_set).select(*stored.columns)
-
-
 def cut_into_deliveries(changes: DataFrame, column: str, n_deliveries: int) -> list[DataFrame]:
     """All rows, cut into consecutive ranges of an integer column that is never null."""
     low, high = changes.agg(F.min(column), F.max(column)).first()

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from halfstar.session import build_session
 from halfstar.sources.tables import small_table
+from tests.long_tail import write_long_tail_tables
 from tests.odd_tables import write_odd_tables
 
 TEST_SETTINGS = {
@@ -46,6 +47,14 @@ def odd_dir(data_root, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def long_tail_dir(tmp_path_factory) -> str:
+    """Tables whose users and movies are too many for ``LITTLE_BROADCAST``."""
+    folder = tmp_path_factory.mktemp("long-tail")
+    write_long_tail_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Makes a DataFrame from rows and a schema."""

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.sources.tables import SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LITTLE_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
