@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import on_scale
 from halfstar.operators.co_rating import co_rating_products, shared_members, with_both_movies
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import buckets_for, lookup
 from halfstar.sources.scratch import materialize
 
 MIN_AUDIENCE = 10
@@ -27,10 +27,8 @@ def shared_audiences(ratings: DataFrame, min_jaccard: float = MIN_JACCARD, min_s
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
     witnesses = max(1, min(WITNESSES, int(min_jaccard * min_size)))
-    raters = materialize(ratings.where(on_scale()).select("user_id", "item_id").distinct(), "raters")
-    # Activity in a few hundred steps at most, so that no movie's raters ever have to be sorted.
-    levels = materialize(raters.groupBy("user_id").agg(F.expr("int(4 * log2(count(*))) AS level")), "activity")
-    levelled = lookup(raters, levels, "user_id")
+    levelled = _with_levels(ratings.where(on_scale()).select("user_id", "item_id"))
+    raters = levelled.drop("level")
 
     # The smallest partner that a movie can have needs the smallest overlap.
     smallest_partner = f"greatest({min_size}, {sql_double(min_jaccard)} * size)"
@@ -53,6 +51,20 @@ def shared_audiences(ratings: DataFrame, min_jaccard: float = MIN_JACCARD, min_s
     return pairs.where(f"jaccard >= {sql_double(min_jaccard)}")
 
 
+def _with_levels(pairs: DataFrame) -> DataFrame:
+    """Each user and movie once, with the user's ``level`` of activity; materialized.
+
+    There are a few hundred levels at most, so that no movie's raters ever have to be sorted.
+    """
+    level = "int(4 * log2({})) AS level".format
+    if n_partitions := buckets_for(pairs, "user_id"):
+        raters = pairs.repartition(n_partitions, "user_id").distinct()
+        return materialize(raters.selectExpr("*", level("count(*) OVER (PARTITION BY user_id)")), "levelled-raters")
+    raters = materialize(pairs.distinct(), "raters")
+    levels = materialize(raters.groupBy("user_id").agg(F.expr(level("count(*)"))), "activity")
+    return materialize(lookup(raters, levels, "user_id"), "levelled-raters")
+
+
 def _overlap_needed(size_a: str, size_b: str, min_jaccard: float) -> str:
     """The fewest common users with which two audiences qualify. Floating-point error can only lower it."""
     return f"ceil({sql_double(min_jaccard / (1 + min_jaccard) * (1 - 1e-9))} * ({size_a} + {size_b}))"
