@@ -148,6 +148,14 @@ def catalog_features(catalog: DataFrame) -> DataFrame:
     return catalog.select("item_id", "genres", release_year(F.col("title")).alias("release_year"))
 
 
+def feature_tables(catalog: DataFrame | None, keys: set[str]) -> list[DataFrame]:
+    """The table that gives each movie those of the keys which come from the catalog, if any do."""
+    from_catalog = [key for key in CATALOG_KEYS if key in keys]
+    if from_catalog and catalog is None:
+        raise ValueError(f"a catalog is needed to derive {' and '.join(from_catalog)}")
+    return [catalog_features(catalog).select("item_id", *from_catalog)] if from_catalog else []
+
+
 def attach_effects(
     rows: DataFrame,
     effects: Iterable[Effect],
@@ -171,11 +179,8 @@ def attach_effects(
             counts[term.key] = table.selectExpr(term.key, f"{term.count_column} AS n")
 
     missing = {*tables, *extra_keys} - set(rows.columns)
-    if from_catalog := [key for key in CATALOG_KEYS if key in missing]:
-        if catalog is None:
-            raise ValueError(f"a catalog is needed to derive {' and '.join(from_catalog)}")
-        features = catalog_features(catalog).select("item_id", *from_catalog)
-        tables = {"item_id": [features, *tables.pop("item_id", [])], **tables}
+    if features := feature_tables(catalog, missing):
+        tables = {"item_id": [*features, *tables.pop("item_id", [])], **tables}
 
     joined = rows.withColumn(MONTH.key, month_of_year(F.col("ts"))) if MONTH.key in missing else rows
     origins = dict.fromkeys(rows.columns, rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -32,6 +32,9 @@ MAX_BUCKETS_PER_PARTITION = 32
 # A word's number and its 64 bits.
 BYTES_PER_WORD = 16
 
+# By at most this share of a table's rows is the line between popular and rare keys off.
+RANK_ERROR = 1e-4
+
 
 def fits_broadcast(table: DataFrame, n_pieces: int = 1) -> bool:
     """Whether the table's size, as the planner knows it, is within ``spark.sql.autoBroadcastJoinThreshold``.
@@ -95,6 +98,45 @@ def lookup(
     return rows if n_salts is None else rows.drop(salted)
 
 
+def lookup_by_popularity(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    rearrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    *,
+    match_null: bool = False,
+) -> DataFrame:
+    """A left :func:`lookup` in a materialized table with one row per key, which shuffles only the rows of rare keys.
+
+    Of a table that is too large to broadcast, the most used keys still are.
+
+    :param weight: the table's column that tells about how many rows have the key; never null. It isn't joined.
+    :param rearrange: moves the rows, and may add columns. The result keeps that layout, and since the broadcast comes
+        afterwards, only the rows of rare keys carry the table's columns on the way.
+    """
+
+    def through_shuffle(some_rows: DataFrame, part: DataFrame) -> DataFrame:
+        counts = part.select(*keys, F.col(weight).alias("n"))
+        return lookup(some_rows, part.drop(weight), keys, match_null=match_null, keys_from=rows, counts=counts)
+
+    if fits_broadcast(table):
+        return lookup(rearrange(rows), table.drop(weight), keys, match_null=match_null)
+    share = broadcast_limit(table.sparkSession) / max(estimated_bytes(table), 1) - RANK_ERROR
+    bounds = table.approxQuantile(weight, [1 - share], RANK_ERROR) if share > 0 else []
+    if not bounds:
+        return rearrange(through_shuffle(rows, table))
+
+    late_names = {name: f"_popular_{name}" for name in table.drop(*keys, weight).columns}
+    popular = table.where(F.col(weight) > bounds[0]).drop(weight).withColumnsRenamed(late_names)
+    popular_keys = F.broadcast(popular.select(*keys))
+    of_popular, of_rare = (_join(rows, popular_keys, keys, how, match_null) for how in ("semi", "anti"))
+    of_rare = through_shuffle(of_rare, table.where(F.col(weight) <= bounds[0]))
+    moved = rearrange(of_rare.unionByName(of_popular, allowMissingColumns=True))
+    joined = _join(moved, F.broadcast(popular), keys, "left", match_null)
+    return joined.withColumns({name: F.coalesce(name, late) for name, late in late_names.items()}).select(moved.columns)
+
+
 def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut a vast table down to the keys of a few rows, such as a stream's batch, so that a join needn't shuffle it."""
     wanted = rows.select(*keys)

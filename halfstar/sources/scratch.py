@@ -68,7 +68,7 @@ def materialize_in_buckets(rows: DataFrame, key: str, n_buckets: int, label: str
     if escape_glob(path) != path:
         # A table's location would be read as a pattern.
         return materialize(rows, label)
-    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path, compression="zstd")
     try:
         return spark.table(name)
     finally:
