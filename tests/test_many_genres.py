@@ -1,8 +1,10 @@
 """Sweeps in which the sums of all genre combinations are too many to broadcast."""
 
+import re
+
 from halfstar.operators import tuning
 from halfstar.plans import selection, selection_sql
-from tests.support import LITTLE_BROADCAST, assert_matches_sql, settings
+from tests.support import LITTLE_BROADCAST, assert_matches_sql, executed_plans, settings
 
 
 def test_rows_of_popular_genres_carry_no_sums_to_their_users(spark, long_tail_dir, monkeypatch):
@@ -11,3 +13,10 @@ def test_rows_of_popular_genres_carry_no_sums_to_their_users(spark, long_tail_di
     with settings(spark, LITTLE_BROADCAST):
         assert_matches_sql(selection.best_lambda(spark, long_tail_dir), selection_sql.BEST_LAMBDA, long_tail_dir)
     assert 0 < sent[0].selectExpr("count(genres_sum) / count(*)").first()[0] < 0.7
+
+
+def test_comparing_models_shuffles_no_sums_of_users(spark, long_tail_dir):
+    with settings(spark, LITTLE_BROADCAST), executed_plans(spark) as plans:
+        result = selection.model_comparison(spark, long_tail_dir)
+    assert_matches_sql(result, selection_sql.MODEL_COMPARISON, long_tail_dir)
+    assert not any(re.search(r"Exchange hashpartitioning.*\n.*Project.*user_sum", plan) for plan in plans)
