@@ -13,7 +13,7 @@ from halfstar.concurrency import run_together
 from halfstar.functions.dates import utc_date_of_instant
 from halfstar.functions.stars import on_scale
 from halfstar.operators.comparison import fit_as_published
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_TERMS, EffectModel, Term
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, ID_KEYS, ID_TERMS, MONTH, EffectModel, Term
 from halfstar.operators.evaluation import summarize_error
 from halfstar.operators.fitting import fit_effects
 from halfstar.operators.insights import effect_changes, list_effects
@@ -91,7 +91,7 @@ def tuned_model_serving(spark: SparkSession, data_dir: str, output_dir: str | No
     sweep = sweep_shrinkage(train, tuning, catalog)
     fitted = fit_as_published(train.union(tuning), catalog, sweep.models[0].mu, sweep.lams[sweep.chosen])
     judged = score_holdout(fitted, read_table(spark, data_dir, "validation_ratings"), catalog)
-    judged = materialize(judged.select(*RATING_COLUMNS, "prediction"), "judged")
+    judged = materialize(judged.select(*ID_KEYS, MONTH.key, "rating", "prediction"), "judged")
     with store.unit() as unit:
         save_model(fitted, unit, validation_rmse=summarize_error(judged).first().rmse)
         again = score_requests(load_model(unit), judged.withColumnRenamed("prediction", "before"), catalog)

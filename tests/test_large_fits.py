@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.operators import fitting
-from halfstar.plans import models, models_sql
+from halfstar.plans import models, models_sql, serving, serving_sql
 from tests.support import LITTLE_BROADCAST, assert_matches_sql, settings
 
 
@@ -26,3 +26,7 @@ def check(spark, long_tail_dir, monkeypatch):
 
 def test_a_single_fit_moves_the_ratings_once(check):
     check(models.clamped_evaluation, models_sql.CLAMPED_EVALUATION, n_fits=1)
+
+
+def test_a_served_model_is_tuned_and_refitted_with_one_move_each(check):
+    check(serving.tuned_model_serving, serving_sql.TUNED_MODEL_SERVING, n_fits=2)
