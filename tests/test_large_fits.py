@@ -3,7 +3,7 @@
 import pytest
 
 from halfstar.operators import fitting
-from halfstar.plans import models, models_sql, serving, serving_sql
+from halfstar.plans import evaluation, evaluation_sql, models, models_sql, serving, serving_sql
 from tests.support import LITTLE_BROADCAST, assert_matches_sql, settings
 
 
@@ -30,3 +30,7 @@ def test_a_single_fit_moves_the_ratings_once(check):
 
 def test_a_served_model_is_tuned_and_refitted_with_one_move_each(check):
     check(serving.tuned_model_serving, serving_sql.TUNED_MODEL_SERVING, n_fits=2)
+
+
+def test_the_published_model_is_tuned_and_refitted_with_one_move_each(check):
+    check(evaluation.final_as_published, evaluation_sql.FINAL_AS_PUBLISHED, n_fits=2)
