@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import instant, month_of_year
 from halfstar.operators.asof import last_marks
 from halfstar.operators.effects import catalog_features
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import fits_broadcast, lookup, lookup_by_popularity
 from halfstar.operators.ranking import greatest_per_key
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import CATALOG_COLUMNS
@@ -24,6 +24,13 @@ def enrich(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup(rows, catalog.select(*CATALOG_COLUMNS), "item_id")
 
 
+def enrich_in_place(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Like :func:`enrich` for rows that are cheap to read again. Those of popular movies aren't shuffled."""
+    if fits_broadcast(catalog):
+        return enrich(rows, catalog)
+    return lookup_by_popularity(rows, materialize(count_by_movie(rows, catalog), "movie-counts"), ["item_id"], "n")
+
+
 def with_features(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``rated_at``, ``rating_month`` and the movie's ``release_year``."""
     dated = ratings.withColumns({"rated_at": instant(F.col("ts")), "rating_month": month_of_year(F.col("ts"))})
