@@ -15,8 +15,8 @@ from halfstar.functions.metrics import rmse
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import clamp, on_scale
 from halfstar.operators.effects import DEFAULT_LAM
-from halfstar.operators.joins import fits_broadcast, lookup
-from halfstar.sources.scratch import materialize
+from halfstar.operators.joins import buckets_for, fits_broadcast, lookup, lookup_by_popularity
+from halfstar.sources.scratch import materialize, materialize_in_buckets
 from halfstar.sources.tables import small_table
 
 
@@ -27,30 +27,31 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     """
     year = F.year(utc_date(F.col("ts"))).alias("year")
     rows = ratings.where(on_scale() & clock_was_set(F.col("ts"))).select("user_id", "item_id", "rating", year)
-    active_years = materialize(rows.groupBy("user_id").agg(F.collect_set("year").alias("active")), "active-years")
-    with_years = lookup(rows, active_years, "user_id")
-    if not fits_broadcast(active_years):
-        # That join shuffles all rows, and its result is read three times.
-        with_years = materialize(with_years, "ratings-with-years")
+    with_years = _with_active_years(rows)
     # A row is tested in its own year, and goes into its user's effect for each later one.
-    uses = with_years.withColumn("test_year", F.explode("active")).where("test_year >= year")
+    uses = with_years.withColumn("test_year", F.explode("active")).drop("active").where("test_year >= year")
 
     movies = materialize(_movie_totals(uses), "movie-totals")
     one_row_per_year = _refits(movies)
-    seen_movies = movies.where("n_before > 0").drop("n", "total")
+    histories = movies.drop("n", "total")
 
     def with_movie_effect(source: DataFrame) -> DataFrame:
-        joined = lookup(source, seen_movies, ["item_id", "test_year"]).join(F.broadcast(one_row_per_year), "test_year")
-        effect = f"(total_before - n_before * mu) / (n_before + {sql_double(lam)})"
+        joined = lookup_by_popularity(source, histories, ["item_id", "test_year"], "n_uses")
+        joined = joined.join(F.broadcast(one_row_per_year), "test_year")
+        effect = f"IF(n_before > 0, (total_before - n_before * mu) / (n_before + {sql_double(lam)}), NULL)"
         return joined.withColumn("movie_effect", F.expr(effect))
 
     users = (
         with_movie_effect(uses.where("test_year > year"))
         .groupBy("user_id", "test_year")
         .agg(F.expr(f"sum(rating - mu - movie_effect) / (count(*) + {sql_double(lam)}) AS user_effect"))
+        .groupBy("user_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(test_year, user_effect))) AS by_year"))
+    )
+    tested = lookup(with_years.drop("active"), materialize(users, "users"), "user_id", keys_from=rows)
+    scored = with_movie_effect(
+        tested.selectExpr("item_id", "rating", "year AS test_year", "try_element_at(by_year, year) AS user_effect")
     )
-    tested = rows.withColumnRenamed("year", "test_year")
-    scored = lookup(with_movie_effect(tested), materialize(users, "users"), ["user_id", "test_year"], keys_from=tested)
     return scored.groupBy("test_year", "n_fit").agg(
         F.count("*").alias("n"),
         F.expr("count_if(movie_effect IS NULL OR user_effect IS NULL) AS n_cold"),
@@ -59,10 +60,24 @@ def backtest_by_year(ratings: DataFrame, lam: float = DEFAULT_LAM) -> DataFrame:
     )
 
 
+def _with_active_years(rows: DataFrame) -> DataFrame:
+    """Add all years in which the row's user is ``active``. Many rows stay in buckets by user, unless a user is hot."""
+    if n_buckets := buckets_for(rows, "user_id"):
+        active = "array_sort(collect_set(year) OVER (PARTITION BY user_id)) AS active"
+        with_years = rows.repartition(n_buckets, "user_id").selectExpr("*", active)
+        return materialize_in_buckets(with_years, "user_id", n_buckets, "ratings-with-years")
+    active_years = materialize(rows.groupBy("user_id").agg(F.collect_set("year").alias("active")), "active-years")
+    with_years = lookup(rows, active_years, "user_id")
+    # Without a broadcast that join shuffles all rows, and its result is read several times.
+    return with_years if fits_broadcast(active_years) else materialize(with_years, "ratings-with-years")
+
+
 def _movie_totals(uses: DataFrame) -> DataFrame:
-    """Per movie and test year, the count and total of its ratings in that year, and before it."""
+    """Per movie and test year, its ``n_uses``, and the count and total of its ratings in that year, and before it."""
     in_year = uses.groupBy("item_id", "test_year").agg(
-        F.expr("count_if(year = test_year) AS n"), F.expr("sum(IF(year = test_year, rating, 0)) AS total")
+        F.count("*").alias("n_uses"),
+        F.expr("count_if(year = test_year) AS n"),
+        F.expr("sum(IF(year = test_year, rating, 0)) AS total"),
     )
     earlier = "OVER (PARTITION BY item_id ORDER BY test_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return in_year.selectExpr("*", f"sum(n) {earlier} AS n_before", f"sum(total) {earlier} AS total_before")
