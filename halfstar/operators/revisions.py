@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import on_scale
+from halfstar.operators.joins import together_by
 from halfstar.operators.ranking import greatest_per_key
 from halfstar.sources.tables import CATALOG_COLUMNS, RATING_COLUMNS
 
@@ -35,7 +36,8 @@ def is_sound() -> Column:
 def standing_ratings(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Each user's latest rating of each movie, unless it was withdrawn."""
     events = as_events(history).unionByName(feed.select(*RATING_COLUMNS, "event_id")).where(is_sound())
-    return greatest_per_key(events, *LATEST_RATING).where("rating IS NOT NULL").select(*RATING_COLUMNS)
+    latest = greatest_per_key(together_by(events, "user_id"), *LATEST_RATING)
+    return latest.where("rating IS NOT NULL").select(*RATING_COLUMNS)
 
 
 def standing_catalog(catalog: DataFrame, changes: DataFrame) -> DataFrame:
