@@ -12,7 +12,7 @@ from halfstar.functions.metrics import count_missing, rmse, score_band, strict_r
 from halfstar.functions.stars import BIN_WIDTH, MAX_RATING, MIN_RATING, bin_number, clamp, on_scale
 from halfstar.operators.effects import DEFAULT_LAM, ID_TERMS, ITEM, USER, EffectModel, Term, was_fitted
 from halfstar.operators.fitting import fit_variants
-from halfstar.operators.joins import lookup, with_known_size
+from halfstar.operators.joins import fits_broadcast, lookup, may_match, with_known_size
 from halfstar.operators.profiling import QUANTILE_ACCURACY
 from halfstar.operators.reports import merge_single_rows
 from halfstar.operators.scoring import score_holdout
@@ -96,7 +96,9 @@ def error_by_overlap(train: DataFrame, scored: DataFrame) -> DataFrame:
     pair = ["user_id", "item_id"]
     scored = materialize(scored.select(*pair, "rating", "prediction"), "scored")
     asked = with_known_size(scored.select(*pair).distinct())
-    repeated = lookup(train.where(on_scale()), asked, pair, "semi").select(*pair, "rating").distinct()
+    train = train.where(on_scale())
+    suspects = train if fits_broadcast(asked) else may_match(train, asked)
+    repeated = lookup(suspects, asked, pair, "semi", keys_from=train).select(*pair, "rating").distinct()
     repeated = materialize(repeated, "repeated")
 
     same_pair = repeated.select(*pair).distinct().withColumn("by_pair", F.lit("same_pair"))
