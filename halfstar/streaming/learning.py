@@ -13,8 +13,8 @@ from halfstar.concurrency import run_together
 from halfstar.functions.dates import utc_date_of_instant
 from halfstar.functions.sql_text import sql_double
 from halfstar.functions.stars import MAX_RATING, MIN_RATING, clamp, on_scale
-from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, Effect, EffectModel, Term
-from halfstar.operators.joins import join_matching_nulls, lookup
+from halfstar.operators.effects import ALL_TERMS, DEFAULT_LAM, USER, Effect, EffectModel, Term
+from halfstar.operators.joins import fits_broadcast, lookup
 from halfstar.operators.ranking import greatest_per_key
 from halfstar.operators.saved_models import load_model
 from halfstar.plans.serving import current_model
@@ -80,7 +80,7 @@ def stream_online_model(
         append_updates(lessons, reduce(DataFrame.union, map(_first_lessons, start.effects)), 0)
 
     valid = with_model_keys(stream_feed(spark, data_dir).where(on_scale()), data_dir)
-    valid = valid.withColumn("day", utc_date_of_instant(F.col("received_at")))
+    valid = valid.withColumn("day", utc_date_of_instant(F.col("received_at"))).drop("received_at")
     recalled = _recall(valid, start.terms, lessons)
 
     def predict_and_learn(rows: DataFrame, batch_no: int) -> None:
@@ -100,6 +100,9 @@ def stream_online_model(
             values = days.select(*keys, F.try_divide("morning_total", F.col("morning_n") + effect.lam).alias("effect"))
             scored = lookup(scored, values, keys, match_null=True, keys_from=events)
             scored = scored.withColumn("prediction", F.expr("prediction + coalesce(effect, 0)")).drop("effect")
+            if effect.term.key == USER.key and not fits_broadcast(values):
+                # Otherwise every later term would shuffle the events by movie and by user again.
+                scored = materialize(scored, "scored-events")
             latest = greatest_per_key(days.withColumn("day", F.col("counted_on")), keys[:1], ["day"])
             learned.append(_as_lessons(latest, effect.term))
         answers = scored.select("event_id", *RATING_COLUMNS, "day", clamp(F.col("prediction")).alias("prediction"))
@@ -134,10 +137,11 @@ def _learn_by_day(scored: DataFrame, known: DataFrame, effect: Effect) -> DataFr
     """For each key value and ``day`` of a batch, the totals before and after the day that it is ``counted_on``."""
     key = effect.term.key
     residuals = (F.count("*").alias("new_n"), F.expr("sum(rating - prediction) AS new_total"))
-    added = scored.groupBy(key, "day").agg(*residuals)
-    days = join_matching_nulls(added, known.withColumnRenamed("day", "known_day"), [key], "left")
-    days = days.withColumn("counted_on", F.greatest("day", "known_day"))
-    so_far = Window.partitionBy(key).orderBy(F.unix_date("counted_on"))
+    # Within a struct null equals null. Unlike a null-safe join, a plain one spares the window a shuffle.
+    added = scored.groupBy(key, "day").agg(*residuals).withColumn("boxed_key", F.struct(key))
+    known = known.withColumnRenamed("day", "known_day").withColumn("boxed_key", F.struct(key)).drop(key)
+    days = added.join(known, "boxed_key", "left").withColumn("counted_on", F.greatest("day", "known_day"))
+    so_far = Window.partitionBy("boxed_key").orderBy(F.unix_date("counted_on"))
     earlier, totals = so_far.rangeBetween(Window.unboundedPreceding, -1), {}
     for name in ("n", "total"):
         at_dawn = F.expr(f"IF(counted_on = known_day, morning_{name}, {name})")
