@@ -1,9 +1,11 @@
 """Refitting users and movies in turn on packed ratings."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from halfstar.operators.block_sums import Rule
+from halfstar.operators import user_blocks
+from halfstar.operators.block_sums import Rule, as_table, finish_shelf, item_parts, open_block, pack_block
 from halfstar.operators.segments import recommend_by_audience
 from halfstar.operators.user_blocks import in_user_blocks
 from halfstar.sources.tables import RATING_SCHEMA
@@ -36,6 +38,37 @@ def test_blocks_give_the_plain_sums_also_for_hot_users_and_rare_movies(table, pa
     np.testing.assert_allclose(of_users, sum(users.values()))
 
 
+def test_a_user_is_sent_to_a_shelf_once_however_many_rare_movies_they_rated():
+    generator = np.random.default_rng(0)
+    rule = Rule(lambda others, values: np.column_stack([others, values]), lambda sums: sums, pairwise=True)
+    parts, expected = [], np.zeros((9000, 55))
+    for n in (3000, 10_000, 6000):
+        users, movies, values = np.arange(n) % 50, generator.integers(0.9 * n, size=n), generator.integers(1, 11, n) / 2
+        movies[::10] = 7
+        columns = {"user_id": users, "item_id": movies, "value": values, "is_hot": [False] * n, "block": [0] * n}
+        rated, vectors = np.unique(movies), generator.normal(size=(50, 9))
+        block, _ = open_block(pack_block(pa.table(columns), 1), as_table("item_id", rated, np.ones((len(rated), 1))))
+        parts += item_parts(block, vectors, rule).to_batches()
+        assert parts[-1].nbytes < 16 * n
+        terms = rule.terms(vectors[users], values)
+        np.add.at(expected, movies, np.multiply(*(terms[:, places] for places in np.triu_indices(10))))
+
+    found = pa.Table.from_batches(finish_shelf(iter(parts), rule)).drop_null().to_pydict()
+    assert found["item_id"] == np.flatnonzero(expected.any(axis=1)).tolist()
+    np.testing.assert_allclose(found["vector"], expected[found["item_id"]], atol=1e-9)
+
+
+def test_shelves_grow_in_number_with_the_movies_and_not_with_the_blocks(spark, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    ratings = spark.range(0, 200 * n_cores, 1, 2).selectExpr("id AS user_id", "id % 100 AS item_id", "3D AS rating")
+    monkeypatch.setattr(user_blocks, "MAX_RATINGS_PER_BLOCK", 100)
+    with in_user_blocks(ratings, "rating") as blocks:
+        assert (blocks.n_blocks, blocks.n_shelves) == (2 * n_cores, n_cores)
+    monkeypatch.setattr(user_blocks, "MAX_MOVIES_PER_SHELF", 1)
+    with in_user_blocks(ratings, "rating") as blocks:
+        assert blocks.n_shelves > 90
+
+
 def test_no_weights_per_audience_travel_with_the_ratings(spark, table):
     ratings = table(brute_force.random_ratings(300, n_users=30, n_items=40), RATING_SCHEMA)
     with executed_plans(spark) as plans:
