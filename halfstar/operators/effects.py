@@ -9,8 +9,9 @@ This module holds fitted models and applies them to rows; :mod:`halfstar.operato
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.catalog import release_year
 from halfstar.functions.dates import month_of_year
 from halfstar.functions.sql_text import sql_double
-from halfstar.operators.joins import fits_broadcast, lookup, with_known_size
+from halfstar.operators.joins import broadcast_limit, fits_broadcast, lookup, lookup_by_popularity, with_known_size
+from halfstar.sources.scratch import materialize
 
 # The shrinkage that jobs use unless they tune their own.
 DEFAULT_LAM = 4.75
@@ -26,6 +28,8 @@ DEFAULT_LAM = 4.75
 ID_KEYS = ("item_id", "user_id")
 CATALOG_KEYS = ("genres", "release_year")
 
+POPULARITY = "_popularity"
+
 
 @dataclass(frozen=True)
 class Term:
@@ -161,6 +165,17 @@ def feature_tables(catalog: DataFrame | None, keys: set[str]) -> list[DataFrame]
     return [catalog_features(catalog).select("item_id", *from_catalog)] if from_catalog else []
 
 
+def movie_columns(tables: Sequence[DataFrame], counted: Term) -> DataFrame:
+    """Tables with a row per movie as one, materialized. Its ``POPULARITY`` is the count of the given term."""
+    movies = reduce(lambda left, right: left.join(right, ITEM.key, "full"), tables)
+    return materialize(movies.withColumn(POPULARITY, F.zeroifnull(counted.count_column)), "movie-columns")
+
+
+def with_month(rows: DataFrame, keys: set[str]) -> DataFrame:
+    """Derive the month of rating if it is among the keys."""
+    return rows.withColumn(MONTH.key, month_of_year(F.col("ts"))) if MONTH.key in keys else rows
+
+
 def attach_effects(
     rows: DataFrame,
     effects: Iterable[Effect],
@@ -173,12 +188,16 @@ def attach_effects(
     The effects may belong to several models that were fitted together; each table is still joined once.
     Keys that the rows lack, ``extra_keys`` included, are derived from ``ts`` and from the catalog.
 
+    If the movies are too many to broadcast, the popular ones still are. Their rows are shuffled at most to meet their
+    users, and get the movie's columns only afterwards.
+
     :param were_fitted: the effects were fitted on these very rows, so their counts tell which keys are hot. For a
         stream they are the best guess.
     """
     tables: dict[str, list[DataFrame]] = {}
     counts: dict[str, DataFrame] = {}
-    for term, table in {effect.term: effect.table for effect in effects}.items():
+    by_term = {effect.term: effect.table for effect in effects}
+    for term, table in by_term.items():
         tables.setdefault(term.key, []).append(table)
         if were_fitted or rows.isStreaming:
             counts[term.key] = table.selectExpr(term.key, f"{term.count_column} AS n")
@@ -187,10 +206,19 @@ def attach_effects(
     if features := feature_tables(catalog, missing):
         tables = {"item_id": [*features, *tables.pop("item_id", [])], **tables}
 
-    joined = rows.withColumn(MONTH.key, month_of_year(F.col("ts"))) if MONTH.key in missing else rows
+    joined = with_month(rows, missing)
     origins = dict.fromkeys(rows.columns, rows)
     added = [name for key in tables for table in tables[key] for name in table.columns if name != key]
     columns, order = [*joined.columns, *added], _join_order(tables)
+    counted = next((term for term in by_term if term.key == ITEM.key), None)
+    if counted and pays_to_split(rows, tables[ITEM.key]):
+
+        def with_users(moved: DataFrame) -> DataFrame:
+            return lookup(moved, tables.get(USER.key, []), USER.key, keys_from=rows, counts=counts.get(USER.key))
+
+        movies = movie_columns(tables[ITEM.key], counted)
+        joined = lookup_by_popularity(joined, movies, [ITEM.key], POPULARITY, with_users, probe=not were_fitted)
+        order = [key for key in order if key not in ID_KEYS]
     for key in order:
         # Hot keys are cheapest to find where their column first appears.
         origins = dict.fromkeys(joined.columns, joined) | origins
@@ -199,6 +227,13 @@ def attach_effects(
     return joined if order == list(tables) else joined.select(*(f"`{name}`" for name in columns))
 
 
+def pays_to_split(rows: DataFrame, tables: Sequence[DataFrame]) -> bool:
+    """Whether to broadcast a part of these tables: neither they nor the rows are small, and broadcasts are allowed."""
+    if rows.isStreaming or broadcast_limit(rows.sparkSession) <= 0:
+        return False
+    return not all(map(fits_broadcast, tables)) and not fits_broadcast(rows)
+
+
 def _join_order(tables: dict[str, list[DataFrame]]) -> list[str]:
     """If only the users' tables need a shuffle, it comes first, while the rows are still narrow."""
     large = [key for key, key_tables in tables.items() if not all(map(fits_broadcast, key_tables))]

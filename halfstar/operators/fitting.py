@@ -14,27 +14,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from itertools import chain, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import month_of_year
 from halfstar.functions.sql_text import sql_array
 from halfstar.functions.stars import on_scale
 from halfstar.operators.effects import (
     ALL_TERMS,
     DEFAULT_LAM,
     ITEM,
-    MONTH,
+    POPULARITY,
     USER,
     Effect,
     EffectModel,
     Term,
     attach_effects,
     feature_tables,
+    movie_columns,
     slot_sql,
+    with_month,
 )
 from halfstar.operators.joins import buckets_for, fits_broadcast, gather_by, lookup_by_popularity
 from halfstar.sources.scratch import materialize, materialize_and_measure, materialize_in_buckets
@@ -42,7 +42,6 @@ from halfstar.sources.scratch import materialize, materialize_and_measure, mater
 # From this many sums on, a partial aggregate is several times the size of the rating that it may come from.
 WIDE_FROM_SLOTS = 16
 MARGIN = "_margin"
-POPULARITY = "_popularity"
 
 
 def fit_effects(
@@ -123,7 +122,7 @@ def _in_buckets_by_user(
     """Each ``rating`` with the keys and with the columns of the movies' terms, laid out by user."""
     missing = keys - set(ratings.columns)
     tables = [*of_movies.values(), *feature_tables(catalog, missing)]
-    rows = ratings.withColumn(MONTH.key, month_of_year(F.col("ts"))) if MONTH.key in missing else ratings
+    rows = with_month(ratings, missing)
     rows = rows.select(*(name for name in rows.columns if name in {*keys, ITEM.key, "rating"}))
 
     def into_buckets(moved: DataFrame) -> DataFrame:
@@ -131,9 +130,8 @@ def _in_buckets_by_user(
 
     if not of_movies:
         return into_buckets(lookup(rows, tables, ITEM.key))
-    movies = reduce(lambda left, right: left.join(right, ITEM.key, "full"), tables)
-    movies = movies.withColumn(POPULARITY, F.zeroifnull(next(iter(of_movies)).count_column))
-    return lookup_by_popularity(rows, materialize(movies, "movie-columns"), [ITEM.key], POPULARITY, into_buckets)
+    movies = movie_columns(tables, next(iter(of_movies)))
+    return lookup_by_popularity(rows, movies, [ITEM.key], POPULARITY, into_buckets)
 
 
 def _fit_on_cells(

@@ -106,6 +106,7 @@ def lookup_by_popularity(
     rearrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     *,
     match_null: bool = False,
+    probe: bool = False,
 ) -> DataFrame:
     """A left :func:`lookup` in a materialized table with one row per key, which shuffles only the rows of rare keys.
 
@@ -114,10 +115,11 @@ def lookup_by_popularity(
     :param weight: the table's column that tells about how many rows have the key; never null. It isn't joined.
     :param rearrange: moves the rows, and may add columns. The result keeps that layout, and since the broadcast comes
         afterwards, only the rows of rare keys carry the table's columns on the way.
+    :param probe: look for hot keys in the rows, because the weights were counted on others.
     """
 
     def through_shuffle(some_rows: DataFrame, part: DataFrame) -> DataFrame:
-        counts = part.select(*keys, F.col(weight).alias("n"))
+        counts = None if probe else part.select(*keys, F.col(weight).alias("n"))
         return lookup(some_rows, part.drop(weight), keys, match_null=match_null, keys_from=rows, counts=counts)
 
     if fits_broadcast(table):
@@ -134,7 +136,8 @@ def lookup_by_popularity(
     of_rare = through_shuffle(of_rare, table.where(F.col(weight) <= bounds[0]))
     moved = rearrange(of_rare.unionByName(of_popular, allowMissingColumns=True))
     joined = _join(moved, F.broadcast(popular), keys, "left", match_null)
-    return joined.withColumns({name: F.coalesce(name, late) for name, late in late_names.items()}).select(moved.columns)
+    filled = joined.withColumns({name: F.coalesce(name, late) for name, late in late_names.items()})
+    return filled.drop(*late_names.values())
 
 
 def trim_for(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

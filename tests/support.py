@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pytest
@@ -96,6 +97,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def sent_to_users(module: ModuleType) -> Iterator[list[DataFrame]]:
+    """Gives a list of the rows for which a module looks up their users during the block."""
+    join, sent = module.lookup, []
+
+    def watched(rows: DataFrame, tables: object, on: str, *given: object, **hints: object) -> DataFrame:
+        if on == "user_id":
+            sent.append(rows)
+        return join(rows, tables, on, *given, **hints)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, "lookup", watched)
+        yield sent
+
+
 def check_side_by_side(request: pytest.FixtureRequest, check: Callable[[Callable], None]) -> dict[Callable, Future]:
     """Run a check for each ``job`` parameter selected in the requesting module, several at a time."""
     cases = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
