@@ -4,7 +4,7 @@ import re
 
 from halfstar.operators import tuning
 from halfstar.plans import selection, selection_sql
-from tests.support import LITTLE_BROADCAST, assert_matches_sql, executed_plans, settings
+from tests.support import LITTLE_BROADCAST, assert_matches_sql, executed_plans, sent_to_users, settings
 
 
 def test_rows_of_popular_genres_carry_no_sums_to_their_users(spark, long_tail_dir, monkeypatch):
@@ -15,6 +15,13 @@ def test_rows_of_popular_genres_carry_no_sums_to_their_users(spark, long_tail_di
     assert 0 < sent[0].selectExpr("count(genres_sum) / count(*)").first()[0] < 0.7
 
 
+def test_rows_of_popular_movies_carry_no_movie_columns_to_their_users(spark, long_tail_dir):
+    with settings(spark, LITTLE_BROADCAST), sent_to_users(tuning) as sent:
+        result = selection.model_comparison(spark, long_tail_dir)
+    assert_matches_sql(result, selection_sql.MODEL_COMPARISON, long_tail_dir)
+    assert 0 < sent[-1].selectExpr("count(item_sum) / count(*)").first()[0] < 0.7
+
+
 def test_comparing_models_shuffles_no_sums_of_users(spark, long_tail_dir):
     with settings(spark, LITTLE_BROADCAST), executed_plans(spark) as plans:
         result = selection.model_comparison(spark, long_tail_dir)
