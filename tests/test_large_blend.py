@@ -1,5 +1,6 @@
+from halfstar.operators import effects
 from halfstar.plans.selection import effect_blend_weights
-from tests.support import LITTLE_BROADCAST, assert_same_rows, executed_plans, rows_of, settings
+from tests.support import LITTLE_BROADCAST, assert_same_rows, executed_plans, rows_of, sent_to_users, settings
 
 
 def test_blend_weights_are_the_same_from_ratings_in_buckets(spark, long_tail_dir):
@@ -7,3 +8,9 @@ def test_blend_weights_are_the_same_from_ratings_in_buckets(spark, long_tail_dir
     with settings(spark, LITTLE_BROADCAST), executed_plans(spark) as plans:
         assert_same_rows(effect_blend_weights(spark, long_tail_dir), expected)
     assert any("Bucketed: true" in plan for plan in plans)
+
+
+def test_tuning_rows_of_popular_movies_reach_their_users_bare(spark, long_tail_dir):
+    with settings(spark, LITTLE_BROADCAST), sent_to_users(effects) as sent:
+        effect_blend_weights(spark, long_tail_dir)
+    assert 0 < sent[-1].selectExpr("count(item_sum) / count(*)").first()[0] < 0.5
