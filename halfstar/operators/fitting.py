@@ -1,7 +1,7 @@
 """Fitting the additive model of :mod:`halfstar.operators.effects`. Four choices keep that cheap at scale.
 
-* Neighbouring terms other than the user share one aggregation of the ratings, so any model takes at most
-  three passes over them.
+* Neighbouring terms other than the user share one aggregation of the ratings, so a model takes at most three
+  passes over them. Only the genres of a large catalog get a fourth, as they would multiply the groups.
 * A term's table holds ``n`` and the sum, not the effect. Models that differ only in their shrinkage are fitted
   in the same passes, each with a slot in an array of sums, and share a slot while their earlier terms agree.
 * Every table is read from files, so plans grow with the number of terms instead of doubling with each.
@@ -24,15 +24,19 @@ from halfstar.functions.stars import on_scale
 from halfstar.operators.effects import (
     ALL_TERMS,
     DEFAULT_LAM,
+    GENRES,
     ITEM,
+    MONTH,
     POPULARITY,
     USER,
+    YEAR,
     Effect,
     EffectModel,
     Term,
     attach_effects,
     feature_tables,
     movie_columns,
+    pays_to_split,
     slot_sql,
     with_month,
 )
@@ -80,10 +84,14 @@ def fit_variants(
     ratings = ratings.where(on_scale())
     models = [base] * len(variants) if base else []
     attached: set[Term] = set()
-    n_buckets = None
-    for position, neighbours in enumerate(passes):
+    n_buckets = apart = None
+    while passes:
+        neighbours, *passes = passes
+        if n_buckets and len(variants) < WIDE_FROM_SLOTS and _genres_multiply_cells(neighbours, ratings, catalog):
+            apart, *others = neighbours
+            neighbours, passes = [apart], [others, *passes]
         keys = list(dict.fromkeys(term.key for term in neighbours))
-        later_keys = [term.key for term in chain.from_iterable(passes[position + 1 :])]
+        later_keys = [term.key for term in chain.from_iterable(passes)]
         name = neighbours[0].name if len(neighbours) == 1 else "cell"
         earlier = [effect for model in models for effect in model.effects if effect.term not in attached]
         residuals = [f"rating - ({model.sql})" for model in models]
@@ -93,7 +101,10 @@ def fit_variants(
             wanted = {*keys, *later_keys, *(effect.term.key for effect in earlier)}
             ratings, attached = _in_buckets_by_user(ratings, of_movies, catalog, wanted, n_buckets), set(of_movies)
             earlier = [effect for effect in earlier if effect.term not in attached]
-        rows = attach_effects(ratings, earlier, catalog, keys, were_fitted=not (base and base.effects))
+        plain = [effect for effect in earlier if effect.term != apart]
+        rows = attach_effects(ratings, plain, catalog, keys, were_fitted=not (base and base.effects))
+        if of_genres := next((effect for effect in earlier if effect.term == apart), None):
+            rows = _attach_by_popularity(rows, of_genres)
         if by_user and is_wide and not n_buckets:
             rows = gather_by(rows, USER.key, keys_from=ratings)
         if is_wide and len(keys) > 1:
@@ -116,6 +127,25 @@ def _check_ignored_terms(neighbours: list[Term]) -> None:
             raise ValueError(f"term {term.name} can only ignore earlier terms on its side of the user term")
 
 
+def _genres_multiply_cells(neighbours: list[Term], ratings: DataFrame, catalog: DataFrame | None) -> bool:
+    """Whether to fit the genres before their neighbours, in a pass of their own.
+
+    Years and months are few however large the catalog is, but its genre combinations grow with it. With all three as
+    a cell's key, tasks merge ever fewer rows and in the end shuffle a partial sum for almost every rating.
+    """
+    first, *others = neighbours
+    if first.key != GENRES.key or not others or catalog is None:
+        return False
+    are_separable = all(term.key in (YEAR.key, MONTH.key) and first.name not in term.ignores for term in others)
+    return are_separable and pays_to_split(ratings, [catalog])
+
+
+def _attach_by_popularity(rows: DataFrame, effect: Effect) -> DataFrame:
+    """Add the columns of an effect that was fitted on these rows. At most the rows of its rare keys are shuffled."""
+    table = effect.table.withColumn(POPULARITY, F.col(effect.term.count_column))
+    return lookup_by_popularity(rows, table, [effect.term.key], POPULARITY, match_null=True)
+
+
 def _in_buckets_by_user(
     ratings: DataFrame, of_movies: Mapping[Term, DataFrame], catalog: DataFrame | None, keys: set[str], n_buckets: int
 ) -> DataFrame:

@@ -1,5 +1,12 @@
+import re
+
 from halfstar.operators import effects
+from halfstar.operators.effects import ALL_TERMS, GENRES
+from halfstar.operators.fitting import fit_variants
+from halfstar.operators.joins import fits_broadcast
 from halfstar.plans.selection import effect_blend_weights
+from halfstar.sources.scratch import materialize
+from halfstar.sources.tables import read_tables
 from tests.support import LITTLE_BROADCAST, assert_same_rows, executed_plans, rows_of, sent_to_users, settings
 
 
@@ -14,3 +21,34 @@ def test_tuning_rows_of_popular_movies_reach_their_users_bare(spark, long_tail_d
     with settings(spark, LITTLE_BROADCAST), sent_to_users(effects) as sent:
         effect_blend_weights(spark, long_tail_dir)
     assert 0 < sent[-1].selectExpr("count(item_sum) / count(*)").first()[0] < 0.5
+
+
+def shuffles_genres_by_month(plans):
+    return any(re.search(r"Exchange hashpartitioning\(genres#[^)]*rating_month#", plan) for plan in plans)
+
+
+def test_only_a_small_catalog_has_its_genres_summed_by_year_and_month(spark, long_tail_dir):
+    with executed_plans(spark) as plans:
+        expected = rows_of(effect_blend_weights(spark, long_tail_dir))
+    assert shuffles_genres_by_month(plans)
+    with settings(spark, LITTLE_BROADCAST), executed_plans(spark) as plans:
+        assert_same_rows(effect_blend_weights(spark, long_tail_dir), expected)
+    assert not shuffles_genres_by_month(plans)
+
+
+def test_effects_are_the_same_when_genres_are_too_many_to_broadcast(spark, long_tail_dir):
+    ratings, catalog = read_tables(spark, long_tail_dir, "ratings", "movies")
+    # Made up: most movies have genres of their own.
+    genres = "IF(item_id % 3 = 0, genres, concat(genres, '|', item_id)) AS genres"
+    catalog = catalog.selectExpr("item_id", "title", genres)
+    variants = [dict.fromkeys(ALL_TERMS, 4.75), {term: 2 for term in ALL_TERMS if term != GENRES}]
+    inputs = ratings, materialize(catalog, "catalog"), ALL_TERMS, variants
+    expected = fit_variants(*inputs)
+    with settings(spark, LITTLE_BROADCAST), executed_plans(spark) as plans:
+        models = fit_variants(*inputs)
+        assert not fits_broadcast(models[0][GENRES].table)
+    for model, wanted in zip(models, expected, strict=True):
+        assert model.terms == wanted.terms
+        for term in model.terms:
+            assert_same_rows(model[term].by_key(), rows_of(wanted[term].by_key()))
+    assert not shuffles_genres_by_month(plans)
